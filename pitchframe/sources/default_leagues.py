@@ -1,0 +1,48 @@
+"""The league registry that applies when a landing folder comes without one."""
+
+from __future__ import annotations
+
+# Real competitions: canonical id, name in the fm, sw and fb feeds, country as sw writes it,
+# country code as fm writes it, and the first season for which sw has events. Blank means none.
+_LEAGUES = """\
+ENG-Premier League|ENG-Premier League|Premier League|Premier League|England|ENG|
+ENG-Championship|ENG-Championship|Championship|Championship|England|ENG|
+ENG-League One|ENG-League One|League One|League One|England|ENG|
+ENG-FA Cup|ENG-FA Cup|FA Cup|FA Cup|England|ENG|2013-2014
+ENG-EFL Cup|ENG-EFL Cup|League Cup|EFL Cup|England|ENG|
+ESP-La Liga|ESP-LaLiga|Primera División|La Liga|Spain|ESP|
+ESP-La Liga 2|ESP-LaLiga2|Segunda División|La Liga|Spain|ESP|
+ITA-Serie A|ITA-Serie A|Serie A|Serie A|Italy|ITA|
+ITA-Serie B|ITA-Serie B|Serie B|Serie B|Italy|ITA|
+GER-Bundesliga|GER-Bundesliga|Bundesliga|Fußball-Bundesliga|Germany|GER|
+GER-2 Bundesliga|GER-2. Bundesliga|2. Bundesliga|2. Fußball-Bundesliga|Germany|GER|
+FRA-Ligue 1|FRA-Ligue 1|Ligue 1|Ligue 1|France|FRA|
+FRA-Ligue 2|FRA-Ligue 2|Ligue 2||France|FRA|
+DEN-Superliga|DEN-Superligaen|Superliga|Danish Superliga|Denmark|DEN|2018-2019
+DEN-1 Division|DEN-1. Division|1. Division||Denmark|DEN|2021-2022
+DEN-2 Division|DEN-2. Division|2. Division||Denmark|DEN|
+DEN-DBU Pokalen|DEN-DBU Pokalen|DBU Pokalen||Denmark|DEN|2021-2022
+NED-Eredivisie||Eredivisie||Netherlands|NED|2013-2014
+NED-Eerste Divisie||Eerste Divisie||Netherlands|NED|2013-2014
+BEL-First Division A||First Division A||Belgium|BEL|2013-2014
+AUT-Bundesliga||Bundesliga||Austria|AUT|2013-2014
+AUT-2 Liga||2. Liga||Austria|AUT|2020-2021
+USA-MLS||MLS||USA|USA|2013
+JPN-J League|JPN-J. League|J1 League||Japan|JPN|2015
+KOR-K League 1|KOR-K League 1|K League 1||Korea Republic|KOR|2018
+POR-Liga Portugal|POR-Liga Portugal|Primeira Liga||Portugal|POR|2013-2014
+POR-Liga Portugal 2|POR-Liga Portugal 2|Segunda Liga||Portugal|POR|2018-2019
+CZE-Czech Liga|CZE-Czech Liga|Czech Liga||Czechia|CZE|2019-2020
+SWE-Allsvenskan||Allsvenskan||Sweden|SWE|2016
+NOR-Eliteserien||Eliteserien||Norway|NOR|2014
+INT-Champions League|INT-Champions League|UEFA Champions League||UEFA|INT|
+INT-Champions League Qualification|INT-Champions League Qualification|||International|INT|
+INT-Europa League|INT-Europa League|UEFA Europa League||UEFA|INT|
+INT-Europa League Qualification|INT-Europa League Qualification|||UEFA|INT|
+INT-Conference League|INT-Conference League|UEFA Conference League||UEFA|INT|
+INT-Conference League Qualification|INT-Conference League Qualification|||UEFA|INT|
+"""
+
+DEFAULT_LEAGUES = tuple(
+    tuple(value or None for value in line.split("|")) for line in _LEAGUES.splitlines()
+)
