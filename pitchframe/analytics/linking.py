@@ -16,43 +16,47 @@ FIXTURE = ("league", "matchDate", "homeTeam", "awayTeam")
 
 
 def stack_feeds(fm_schedule: DataFrame, sw_matches: DataFrame) -> DataFrame:
-    """The rows of both match tables under one set of columns, with their `feed`.
+    """The rows of both match tables under one set of columns, with their `feed` and `completed`.
 
     fm's matchDate is a time: it becomes `kickoff`, and matchDate is its UTC date.
     """
-    dated = fm_schedule.withColumns({"kickoff": F.col("matchDate"), "matchDate": utc_date("matchDate")})
-    return union_batches(dated.selectExpr("'fm' AS feed", "*"), sw_matches.selectExpr("'sw' AS feed", "*"))
 
+    def tagged(matches: DataFrame, feed: str) -> DataFrame:
+        completed = F.coalesce(is_completed("matchStatus", feed), F.lit(False))
+        return matches.withColumns({"feed": F.lit(feed), "completed": completed})
 
-def with_completed(stacked: DataFrame) -> DataFrame:
-    """Add `completed` to `stack_feeds`, by the statuses of each row's own feed."""
-    by_feed = F.when(F.col("feed") == "fm", is_completed("matchStatus", "fm"))
-    completed = by_feed.otherwise(is_completed("matchStatus", "sw"))
-    return stacked.withColumn("completed", F.coalesce(completed, F.lit(False)))
+    return union_batches(tagged(_by_day(fm_schedule), "fm"), tagged(sw_matches, "sw"))
 
 
-def match_links(stacked: DataFrame) -> DataFrame:
+def match_links(fm_schedule: DataFrame, sw_matches: DataFrame) -> DataFrame:
     """One row per fixture (league, date and team names) with its id in each feed, and a `status`.
 
     The status is fm_only, sw_only, ambiguous (a feed has several ids), score_conflict or linked.
-    fm's score includes extra time, so it is compared with sw's total. One aggregate over both
-    feeds does the work of a join, and repeated rows cannot multiply.
+    fm's score includes extra time, so it is compared with sw's total. Each feed is reduced to one
+    row per fixture before the join, so repeated rows cannot multiply.
     """
-    sides = stacked.dropna(subset=["matchId", *FIXTURE]).selectExpr(
-        *FIXTURE,
-        "if(feed = 'fm', matchId, NULL) AS fm",
-        "if(feed = 'sw', matchId, NULL) AS sw",
-        """if(feed = 'fm', scoreHomeFullTime || ':' || scoreAwayFullTime,
-                           scoreHomeTotal || ':' || scoreAwayTotal) AS score""",
-    )
+
+    def fixtures(matches: DataFrame, feed: str, kind: str) -> DataFrame:
+        score = f"scoreHome{kind} || ':' || scoreAway{kind}"
+        return (
+            matches.dropna(subset=["matchId", *FIXTURE])
+            .groupBy(*FIXTURE)
+            .agg(
+                F.expr(f"min(matchId) AS {feed}MatchId"),
+                F.expr(f"min(matchId) != max(matchId) AS {feed}Several"),
+                F.expr(f"array(min({score}), max({score})) AS {feed}Scores"),
+            )
+        )
+
     status = """CASE
-        WHEN min(sw) IS NULL THEN 'fm_only'
-        WHEN min(fm) IS NULL THEN 'sw_only'
-        WHEN min(fm) != max(fm) OR min(sw) != max(sw) THEN 'ambiguous'
-        WHEN min(score) != max(score) THEN 'score_conflict'
+        WHEN swMatchId IS NULL THEN 'fm_only'
+        WHEN fmMatchId IS NULL THEN 'sw_only'
+        WHEN fmSeveral OR swSeveral THEN 'ambiguous'
+        WHEN array_min(fmScores || swScores) != array_max(fmScores || swScores) THEN 'score_conflict'
         ELSE 'linked' END"""
-    return sides.groupBy(*FIXTURE).agg(
-        F.expr("min(fm) AS fmMatchId"), F.expr("min(sw) AS swMatchId"), F.expr(f"{status} AS status")
+    fm, sw = fixtures(_by_day(fm_schedule), "fm", "FullTime"), fixtures(sw_matches, "sw", "Total")
+    return fm.join(sw, list(FIXTURE), "full").selectExpr(
+        *FIXTURE, "fmMatchId", "swMatchId", f"{status} AS status"
     )
 
 
@@ -81,27 +85,31 @@ def suggest_aliases(links: DataFrame) -> DataFrame:
     )
 
 
-def likely_spellings(stacked: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """For each fm team name that sw lacks in that league, the sw names that look like it."""
-    names = (
-        stacked.selectExpr("feed", "league", "explode(array(homeTeam, awayTeam)) AS name")
-        .groupBy("league", "name")
-        .agg(F.expr("every(feed = 'fm') AS isLeft"))
+def team_listings(fm_schedule: DataFrame, sw_matches: DataFrame) -> DataFrame:
+    """Each distinct feed, league, teamId and name on either side of any match."""
+    sides = "stack(2, homeTeamId, homeTeam, awayTeamId, awayTeam) AS (teamId, name)"
+    fm, sw = (
+        matches.selectExpr(f"'{feed}' AS feed", "league", sides).distinct()
+        for feed, matches in (("fm", fm_schedule), ("sw", sw_matches))
     )
+    return fm.union(sw)
+
+
+def likely_spellings(listings: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """For each fm name in `team_listings` that sw lacks in that league, the sw names like it."""
+    names = listings.groupBy("league", "name").agg(F.expr("every(feed = 'fm') AS isLeft"))
     pairs = similar_names(materialize(names), "league", threshold)
     return pairs.toDF("league", "fmName", "swName", "similarity")
 
 
-def club_identities(stacked: DataFrame) -> DataFrame:
-    """Group the team ids of both feeds into clubs: ids that share a name, over any number of steps.
+def club_identities(listings: DataFrame) -> DataFrame:
+    """Group the ids of `team_listings` into clubs: ids that share a name, over any number of steps.
 
     A club goes by the least `feed:teamId` in it. Every id is tied to the least id of each of its
     names, so a name that many share adds one edge per id and not one per pair.
     """
-    sides = "stack(2, homeTeamId, homeTeam, awayTeamId, awayTeam) AS (teamId, name)"
-    named = materialize(
-        stacked.selectExpr("feed", sides).where("teamId IS NOT NULL").distinct()
-    ).withColumn("node", F.expr("feed || ':' || teamId"))
+    identified = listings.where("teamId IS NOT NULL").drop("league")
+    named = materialize(identified).withColumn("node", F.expr("feed || ':' || teamId"))
     least = named.where("name != ''").groupBy("name").agg(F.expr("min(node) AS least"))
     components = connected_components(named.join(least, "name").select("node", "least"))
     clubs = components.join(components.groupBy("component").count(), "component")
@@ -118,3 +126,8 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     return aliases.join(ends, "alias").selectExpr(
         "alias", "team", "finalTeam", "int(hops) AS hops", "hops IS NULL AS cyclic"
     )
+
+
+def _by_day(fm_schedule: DataFrame) -> DataFrame:
+    day = {"kickoff": F.col("matchDate"), "matchDate": utc_date("matchDate")}
+    return fm_schedule.withColumns(day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchframe.functions.values import ColumnOrName, as_date, column
+from pitchframe.functions.values import DAY, ColumnOrName, column, has_form
 
 CATALOG_KEYS = {"fm": "allLeagues.json", "sw": "leagues.json"}
 
@@ -17,7 +17,7 @@ KEY_FORMS = {
     "events": ("events/", ".html"),
 }
 
-_EVENT_KEY = r"(?s)\Aevents/([^_]+)_(\d{4}-\d\d-\d\d) (.*)_([^_]+)\.html\z"
+_EVENT_KEY = rf"(?s)events/[^_]+_{DAY} .*_[^_]+\.html"
 
 
 def payload_key(kind: str, *parts: ColumnOrName) -> Column:
@@ -52,11 +52,16 @@ def parse_event_key(key: ColumnOrName) -> dict[str, Column]:
     The league ends at the first underscore and the id starts after the last, so a match name may
     hold underscores and a league never claims the files of one with a longer id.
     """
-    date = as_date(F.regexp_extract(key, _EVENT_KEY, 2))
+    head, tail = F.substring_index(key, "_", 1), F.substring_index(key, "_", -1)
+    title = F.substr(key, F.length(head) + 2, F.length(key) - F.length(head) - F.length(tail) - 2)
+    date = F.when(has_form(key, _EVENT_KEY), F.try_to_date(F.substring(title, 1, 10)))
+    parts = {
+        "league": F.substr(head, F.lit(len("events/") + 1)),
+        "match": F.substr(title, F.lit(len("YYYY-MM-DD ") + 1)),
+        "matchId": F.left(tail, F.length(tail) - len(".html")),
+    }
     sound = F.isnotnull(date)
-    groups = {"league": 1, "match": 3, "matchId": 4}
-    parts = {name: F.when(sound, F.regexp_extract(key, _EVENT_KEY, n)) for name, n in groups.items()}
-    return {**parts, "matchDate": date}
+    return {**{name: F.when(sound, part) for name, part in parts.items()}, "matchDate": date}
 
 
 def payload_kind(key: ColumnOrName) -> Column:

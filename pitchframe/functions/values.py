@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_TIME = rf"\A{_DAY}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+
+_SECONDS = r"(:\d\d(\.\d+)?)"
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_FULL_TIME = rf"{DAY}[T ]\d\d:\d\d{_SECONDS}{_ZONE}"
+_ANY_TIME = rf"{DAY}[T ]\d\d:\d\d{_SECONDS}?{_ZONE}?"
 
 
 def column(value: ColumnOrName) -> Column:
@@ -35,6 +39,11 @@ def if_present(value: Column) -> Column:
     return F.explode(F.array_compact(F.array(value)))
 
 
+def has_form(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
 def as_int(text: ColumnOrName) -> Column:
     """A 32-bit integer."""
     return column(text).try_cast("int")
@@ -47,7 +56,7 @@ def finite(number: ColumnOrName) -> Column:
 
 def as_date(text: ColumnOrName) -> Column:
     """A real date written exactly as YYYY-MM-DD."""
-    return F.try_to_date(F.regexp_substr(text, F.lit(rf"\A{_DAY}\z")))
+    return F.when(has_form(text, DAY), F.try_to_date(text))
 
 
 def as_feed_date(text: ColumnOrName) -> Column:
@@ -57,10 +66,11 @@ def as_feed_date(text: ColumnOrName) -> Column:
 
 def as_timestamp(text: ColumnOrName) -> Column:
     """An ISO 8601 date and time. Seconds, fraction and offset are optional; UTC is the default."""
-    iso = F.regexp_substr(text, F.lit(_ISO_TIME))
-    with_seconds = F.regexp_replace(iso, r"\A(.{16})(?!:)", "$1:00")
-    with_zone = F.regexp_replace(with_seconds, r"\A.{19}(\.\d+)?\z", "$0Z")
-    return F.try_to_timestamp(with_zone)
+    with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
+    completed = F.regexp_replace(with_seconds, r"\A.{19}(\.\d+)?\z", "$0Z")
+    return F.when(has_form(text, _FULL_TIME), F.try_to_timestamp(text)).when(
+        has_form(text, _ANY_TIME), F.try_to_timestamp(completed)
+    )
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

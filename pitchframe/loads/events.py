@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.operators.events import unnest_events
 from pitchframe.operators.extract import extract_payloads, latest_downloads
 from pitchframe.operators.incremental import event_backlog, event_manifest, high_water_marks
 from pitchframe.operators.landings import only_wanted
 from pitchframe.operators.reshape import union_batches
 from pitchframe.readers import SwReader
 from pitchframe.runtime import materialize
-from pitchframe.sources.tables import BatchLog, cluster_for_write
+from pitchframe.sources.tables import BatchLog
 
 
 class EventLoad:
@@ -35,7 +34,7 @@ class EventLoad:
 
     def events(self) -> DataFrame:
         """The stored events, with the `batch` that added them."""
-        return self._events.read(self.reader.events(keep_json=True).schema)
+        return self._events.read(self.reader.events().schema)
 
     def run(self, responses: DataFrame) -> DataFrame:
         """Land the downloads that the backlog asks for, append their events, and report per league."""
@@ -85,8 +84,7 @@ class EventLoad:
         self._write_batch(only_wanted(recent, new) if batch else files, batch)
 
     def _write_batch(self, files: DataFrame, batch: int) -> None:
-        by_league = cluster_for_write(self.reader.event_files(files), ["league"])
-        self._events.append(unnest_events(by_league, keep_json=True), batch)
+        self._events.append(self.reader.events(files), batch)
 
 
 def _report(leagues: DataFrame, *figures: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from pitchframe.runtime import materialize
 def assign_roles(profiles: DataFrame, roles: int = 4, seed: int = 0) -> DataFrame:
     """Add each player's `role`, a k-means cluster. Roles count from 1, from defence to attack."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    clusters = min(roles, profiles.select(*PROFILE).distinct().count())
+    if clusters < 2:
         return profiles.withColumn("role", F.lit(1))
     points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-    clustered = KMeans(k=roles, seed=seed, maxIter=100, tol=5e-4).fit(points).transform(points)
+    clustered = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4).fit(points).transform(points)
     depths = clustered.groupBy("prediction").agg(F.avg("meanX").alias("depth")).collect()
     back_to_front = [cluster for cluster, _ in sorted(depths, key=lambda row: row.depth)]
     role = F.array_position(F.lit(back_to_front), F.col("prediction")).cast("int")

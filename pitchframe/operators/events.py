@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from pitchframe.functions.documents import DOUBLE, INT, TEXT, list_of, read_json
 from pitchframe.functions.keys import parse_event_key
 from pitchframe.functions.pitch import QUALIFIER_IDS, on_pitch
-from pitchframe.functions.values import finite
+from pitchframe.functions.values import finite, let
 from pitchframe.operators.landings import keep_latest
 from pitchframe.operators.reshape import (
     Field,
@@ -111,21 +111,45 @@ def clean_event_log(files: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) ->
     needed = {"eventId", *(name for each in columns for name in _DERIVED_FROM.get(each, [each]))}
     fields = {name: field for name, field in _LOG_FIELDS.items() if name in needed}
     listed = read_json("body", EVENT_LIST, ArrayType(record_shape(fields.values())))
-    packed = files.withColumn("events", listed).drop("body")
-    preference = [F.expr("coalesce(array_size(events), 0) > 0"), "fetchedAt", "fileKey"]
-    chosen = keep_latest(packed, ["matchId"], preference)
-
-    events = conform_columns(unnest(chosen, "events", "record").drop("events"), fields)
-    log = keep_latest(events.where("eventId IS NOT NULL"), ["matchId", "eventId"], ["position"])
-    if "timeMin" in fields:
-        log = log.withColumn("clock", F.expr("60L * timeMin + timeSec"))
-    if "qualifiers" in fields:
-        log = log.withColumns({name: _qualifier(name) for name in columns if name in QUALIFIER_IDS})
-    if "seq" in columns:
-        as_played = map(F.asc_nulls_last, ("periodId", "clock", "position"))
-        in_match = Window.partitionBy("matchId").orderBy(*as_played)
-        log = log.withColumn("seq", F.row_number().over(in_match))
-    return log.select("matchId", *columns)
+    tidied = let(listed, lambda events: _tidy(events, in_order="seq" in columns))
+    packed = files.select("league", "matchId", "matchDate", "fetchedAt", "fileKey", tidied.alias("events"))
+    chosen = keep_latest(packed, ["matchId"], [F.isnotnull("events"), "fetchedAt", "fileKey"])
+
+    log = conform_columns(unnest(chosen, "events", "record", position="seq"), fields)
+    derived = {name: _qualifier(name) for name in columns if name in QUALIFIER_IDS}
+    if "clock" in columns:
+        derived["clock"] = _clock(F.col("timeMin"), F.col("timeSec"))
+    return log.withColumns(derived).select("matchId", *columns)
+
+
+def _tidy(events: Column, in_order: bool) -> Column:
+    """The last event of each id, in playing order if asked for. Null for a list without events.
+
+    Sorting small keys within the list costs a fraction of two windows over the exploded rows.
+    """
+
+    def last_of_each_id(by_id: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            following = F.get(by_id, index + 1)
+            return F.isnotnull(entry["id"]) & ~F.equal_null(entry["id"], following["id"])
+
+        return F.filter(by_id, is_last)["place"]
+
+    def sort_key(place: Column) -> Column:
+        event, never = F.get(events, place), F.lit(2**63 - 1)
+        moment = (event["periodId"], _clock(event["timeMin"], event["timeSec"]))
+        return F.struct(*(F.coalesce(part, never) for part in moment), place.alias("place"))
+
+    count = F.array_size(events)
+    numbered = F.arrays_zip(events["id"].alias("id"), F.sequence(F.lit(0), count - 1).alias("place"))
+    places = let(F.sort_array(numbered), last_of_each_id)
+    if in_order:
+        places = F.sort_array(F.transform(places, sort_key))["place"]
+    return F.when(count > 0, F.transform(places, lambda place: F.get(events, place)))
+
+
+def _clock(minute: Column, second: Column) -> Column:
+    return minute.cast("long") * 60 + second
 
 
 def _qualifier(name: str) -> Column:

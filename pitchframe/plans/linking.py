@@ -17,8 +17,8 @@ def all_matches_union(spark: SparkSession, data_dir: str) -> DataFrame:
         *("homeTeam", "awayTeam", "scoreHomeFullTime", "scoreAwayFullTime"),
         *("stage", "venue", "matchAttendance", "matchVar"),
     )
-    stacked = _both_feeds(spark, data_dir, *identity, "matchTime", "matchStatus", *details)
-    return linking.with_completed(stacked).select(
+    feeds = _both_feeds(spark, data_dir, *identity, "matchTime", "matchStatus", *details)
+    return linking.stack_feeds(*feeds).select(
         "feed", *identity, "kickoff", "matchTime", "matchStatus", "completed", *details
     )
 
@@ -26,7 +26,7 @@ def all_matches_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_feed_match_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fm match linked to its sw twin, with one-sided matches and score conflicts marked."""
     columns = (*linking.FIXTURE, "matchId", "scoreHomeTotal", "scoreAwayTotal")
-    return linking.match_links(_both_feeds(spark, data_dir, *columns))
+    return linking.match_links(*_both_feeds(spark, data_dir, *columns))
 
 
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +36,20 @@ def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_team_names(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Likely sw spellings of the fm team names that no alias resolves, by the names alone."""
-    stacked = _both_feeds(spark, data_dir, "league", "homeTeam", "awayTeam")
-    return linking.likely_spellings(stacked, threshold)
+    return linking.likely_spellings(_team_listings(spark, data_dir), threshold)
 
 
 def team_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity per club across both feeds, through aliases, renamings and changed ids."""
-    columns = ("homeTeam", "homeTeamId", "awayTeam", "awayTeamId")
-    return linking.club_identities(_both_feeds(spark, data_dir, *columns))
+    return linking.club_identities(_team_listings(spark, data_dir))
 
 
-def _both_feeds(spark: SparkSession, data_dir: str, *sw_columns: str) -> DataFrame:
+def _team_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("league", "homeTeam", "homeTeamId", "awayTeam", "awayTeamId")
+    return linking.team_listings(*_both_feeds(spark, data_dir, *columns))
+
+
+def _both_feeds(spark: SparkSession, data_dir: str, *sw_columns: str) -> list[DataFrame]:
     landing = Landing.from_tables(spark, data_dir)
-    tables = concurrently(spark, FmReader(landing).schedule, lambda: SwReader(landing).matches(sw_columns))
-    return linking.stack_feeds(*tables)
+    fm, sw = FmReader(landing), SwReader(landing)
+    return concurrently(spark, fm.schedule, lambda: sw.matches(sw_columns))

@@ -24,7 +24,7 @@ from pitchframe.operators.registry import (
     select_seasons,
 )
 from pitchframe.operators.reshape import union_batches
-from pitchframe.runtime import as_lookup, concurrently
+from pitchframe.runtime import as_lookup, concurrently, spread
 from pitchframe.sources.landing import FILE_TABLES, Landing
 from pitchframe.sources.tables import write_table
 
@@ -41,6 +41,9 @@ class Reader(ABC):
 
     feed: ClassVar[str]
 
+    # Tables too large to be worth a shuffle: the tasks that parse their rows also write them.
+    bulk_tables: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, landing: Landing, leagues: Selection = None, seasons: Selection = None):
         self.landing = landing
         self.spark = landing.spark
@@ -103,7 +106,9 @@ class Reader(ABC):
         """
         if landings is None:
             landings = self.landing[f"{self.feed}_season_files"]
-        return attach_payloads(self.keyed_seasons, only_wanted(landings, self.keyed_seasons))
+        if self._is_narrowed():
+            landings = only_wanted(landings, self.keyed_seasons)
+        return attach_payloads(self.keyed_seasons, spread(landings, "fileKey", "pageNo"))
 
     @cached_property
     def keyed_seasons(self) -> DataFrame:
@@ -160,7 +165,8 @@ class Reader(ABC):
         scope = self._leagues_behind(name).select("league")
         if "season" in partition_by and self.seasons is not None:
             scope = scope.withColumn("season", F.explode(F.lit(self.seasons).cast("array<string>")))
-        stored = write_table(rows, f"{out_dir}/{name}", partition_by, scope)
+        cluster = name not in self.bulk_tables
+        stored = write_table(rows, f"{out_dir}/{name}", partition_by, scope, cluster=cluster)
         seasons = self.seasons if "season" in partition_by else None
         return select_seasons(self._of_chosen_leagues(stored), seasons)
 
@@ -168,6 +174,9 @@ class Reader(ABC):
         """The leagues whose stored rows a rebuild of `table` replaces."""
         return self.chosen_registry()
 
+    def _is_narrowed(self) -> bool:
+        return self._chosen is not None or self.seasons is not None
+
     def _of_chosen_leagues(self, rows: DataFrame) -> DataFrame:
         return rows if self._chosen is None else rows.where(F.col("league").isin(self._chosen))
 

@@ -37,7 +37,7 @@ from pitchframe.operators.reshape import (
     unnest_records,
 )
 from pitchframe.readers.base import Reader
-from pitchframe.runtime import as_lookup
+from pitchframe.runtime import as_lookup, spread
 from pitchframe.sources.landing import Landing
 
 MATCH_LIST = "matches.allMatches"
@@ -92,10 +92,9 @@ class FmReader(Reader):
 
         `team` is one canonical name or several. Raises ValueError if they completed no match.
         """
-        completed = self._completed(team)
-        if team is not None and completed.isEmpty():
+        if team is not None and self._completed(team).isEmpty():
             raise ValueError(f"The chosen leagues and seasons have no completed match of {team!r}.")
-        return with_document(order_table(self._games_of(completed, team), "schedule"))
+        return with_document(order_table(self.games(team), "schedule"))
 
     def catalog(self) -> DataFrame:
         entries = unnest_fm_catalog(self._catalog_payload(), self.site)
@@ -127,11 +126,20 @@ class FmReader(Reader):
 
     def games(self, team: Selection = None) -> DataFrame:
         """Completed matches whose file has landed. `details` is null unless it is sound JSON."""
-        return self._games_of(self._completed(team), team)
+        completed = self._completed(team)
+        games = self.with_details(completed, few=team is not None or self._is_narrowed())
+        return games.select(*completed.columns, F.when(is_json("body"), games.body).alias("details"))
 
-    def with_details(self, matches: DataFrame) -> DataFrame:
-        """The matches whose detail file has landed, with its current `body`."""
-        return attach_payloads(_with_match_key(matches), self.landing["match_files"])
+    def with_details(self, matches: DataFrame, few: bool = False) -> DataFrame:
+        """The matches whose detail file has landed, with its current `body`.
+
+        If they are likely to be `few`, all other files are dropped before any body is shuffled.
+        """
+        wanted, landings = _with_match_key(matches), self.landing["match_files"]
+        if few:
+            wanted = as_lookup(wanted)
+            landings = only_wanted(landings, wanted)
+        return attach_payloads(wanted, spread(landings, "fileKey"))
 
     def wanted_files(self) -> DataFrame:
         completed = _with_match_key(completed_matches(self.records(), self.feed))
@@ -151,21 +159,9 @@ class FmReader(Reader):
             "league", "listed", "leagueId", season_label("listed"), season_url("leagueUrl", "listed")
         ).toDF("league", "seasonId", "leagueId", "season", "seasonUrl")
 
-    def _is_narrowed(self, team: Selection) -> bool:
-        return any(choice is not None for choice in (team, self._chosen, self.seasons))
-
     def _completed(self, team: Selection) -> DataFrame:
         completed = filter_by_team(completed_matches(self.schedule(), self.feed), team)
-        keyed = _with_match_key(completed.select(*GAME_KEYS, "matchDate", "homeTeam", "awayTeam"))
-        return as_lookup(keyed) if self._is_narrowed(team) else keyed
-
-    def _games_of(self, completed: DataFrame, team: Selection) -> DataFrame:
-        landings = self.landing["match_files"]
-        if self._is_narrowed(team):
-            landings = only_wanted(landings, completed)
-        details = F.when(is_json("body"), F.col("body")).alias("details")
-        keys = [name for name in completed.columns if name != "fileKey"]
-        return attach_payloads(completed, landings).select(*keys, details)
+        return completed.select(*GAME_KEYS, "matchDate", "homeTeam", "awayTeam")
 
 
 def with_document(games: DataFrame) -> DataFrame:

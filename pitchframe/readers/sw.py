@@ -40,6 +40,7 @@ class SwReader(Reader):
     """Reads the sw feed. Team names stay as the feed writes them."""
 
     feed = "sw"
+    bulk_tables = ("events",)
 
     truncate_games = staticmethod(truncate_games)
 
@@ -114,18 +115,11 @@ class SwReader(Reader):
 
         `files` stands in for the landed ones, and may be a stream.
         """
-        if files is None:
-            files = self.landing["event_files"]
-        if self._chosen is not None:
-            # Unlike the parsed league, a prefix of the key can be pushed down to the scan.
-            prefixes = (F.startswith("fileKey", F.lit(f"events/{id_}_")) for id_ in self._chosen)
-            files = files.where(reduce(or_, prefixes))
-        leagues = self.chosen_registry()
-        return spread(select_leagues(with_match_keys(files), leagues))
+        return spread(self._chosen_files(files))
 
-    def events(self, keep_json: bool = False) -> DataFrame:
-        """Every landed event with its declared fields and, with `keep_json`, its whole text."""
-        return unnest_events(self.event_files(), keep_json=keep_json)
+    def events(self, files: DataFrame | None = None) -> DataFrame:
+        """The rows of the event table: the declared fields, and the whole `event` as JSON."""
+        return unnest_events(spread(self._chosen_files(files), "league"), keep_json=True)
 
     def clean_events(self, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
         """One ordered log per match, without doubled files or repeated events."""
@@ -138,9 +132,18 @@ class SwReader(Reader):
             "matches": self.matches(),
             "reviews": self.reviews(),
             "backlog": self.backlog(),
-            "events": self.events(keep_json=True),
+            "events": self.events(),
         }
 
+    def _chosen_files(self, files: DataFrame | None) -> DataFrame:
+        if files is None:
+            files = self.landing["event_files"]
+        if self._chosen is not None:
+            # Unlike the parsed league, a prefix of the key can be pushed down to the scan.
+            prefixes = (F.startswith("fileKey", F.lit(f"events/{id_}_")) for id_ in self._chosen)
+            files = files.where(reduce(or_, prefixes))
+        return select_leagues(with_match_keys(files), self.chosen_registry())
+
     def _leagues_behind(self, table: str) -> DataFrame:
         leagues = super()._leagues_behind(table)
         return leagues.join(high_water_marks(self.manifest()), "league") if table == "events" else leagues

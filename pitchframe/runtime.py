@@ -96,9 +96,15 @@ def reads_little(rows: DataFrame) -> bool:
     return size < core_count(rows) * _SMALLEST_SPLIT_BYTES
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal documents out to all cores before parsing, unless the scan already does."""
-    return documents.repartition(core_count(documents)) if reads_little(documents) else documents
+def spread(documents: DataFrame, *keys: str) -> DataFrame:
+    """Deal documents out to all cores before parsing, evenly or by `keys`, if they are few.
+
+    Spark sizes tasks by compressed bytes, which understates the work in JSON about twentyfold.
+    Larger inputs fill the cores anyway and are left alone.
+    """
+    if not reads_little(documents):
+        return documents
+    return documents.repartition(core_count(documents), *keys)
 
 
 def core_count(rows: DataFrame) -> int:

@@ -100,7 +100,7 @@ class Landing:
             payloads = scan_payloads(spark, root, *FILE_TABLES[table]).withColumns(
                 {"landingId": F.xxhash64("feed", "fileKey", "fetchedAt"), "pageNo": F.expr("1L")}
             )
-            return payloads.select(*_column_names(table))
+            return payloads.select(*map(_camel_case, _column_names(table)))
 
         return cls(spark, load)
 
@@ -124,7 +124,7 @@ def _camel_cased(rows: DataFrame) -> DataFrame:
 
 
 def _column_names(table: str) -> list[str]:
-    return [_camel_case(field.split()[0]) for field in TABLE_SCHEMAS[table].split(",")]
+    return [field.split()[0] for field in TABLE_SCHEMAS[table].split(",")]
 
 
 def _literal_table(spark: SparkSession, table: str, rows: Sequence[tuple]) -> DataFrame:

@@ -20,7 +20,8 @@ class Table:
     """A folder of Parquet or JSON files that is changed one partition at a time.
 
     The schema is kept beside the data in `_table.json`, so an empty table stays typed and a
-    partition such as `season=2024` comes back as text.
+    partition such as `season=2024` comes back as text. Rows are shuffled by partition before they
+    are written, unless `cluster` is off: that trades more files for no shuffle.
 
     Spark swaps overwritten partitions one by one, so a job that dies then could lose some.
     Changes to an existing table are therefore written in full to `{path}.pending` first, and the
@@ -33,11 +34,13 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        cluster: bool = True,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.cluster = cluster
         self._pending = f"{self.path}.pending"
 
     @classmethod
@@ -154,8 +157,8 @@ class Table:
         self._describe(rows.schema)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = cluster_for_write(rows, self.partition_by).write
-        writer.option("partitionOverwriteMode", "dynamic").save(
+        arranged = _clustered(rows, self.partition_by) if self.cluster else rows
+        arranged.write.option("partitionOverwriteMode", "dynamic").save(
             self.path, format=self.file_format, mode=mode, partitionBy=self.partition_by
         )
 
@@ -238,10 +241,10 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     scope: DataFrame | None = None,
-    file_format: str = "parquet",
+    **layout,
 ) -> DataFrame:
     """Store `rows` as `Table.replace` does, and return the whole stored table."""
-    table = Table(rows.sparkSession, path, partition_by, file_format)
+    table = Table(rows.sparkSession, path, partition_by, **layout)
     table.replace(rows, scope)
     return table.read()
 
@@ -251,7 +254,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return Table.open(spark, path).read()
 
 
-def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files.
 
     Rebalancing splits a large partition over many tasks. It would also pack a small table into

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchframe.operators.events import unnest_events
 from pitchframe.operators.incremental import event_manifest, high_water_marks
 from pitchframe.readers import SwReader
 from pitchframe.sources.tables import Table
@@ -21,14 +20,13 @@ def ingest_events(
     file sink's commit log hides whatever a failed batch has written.
     """
     path = f"{out_dir}/events"
-    events = unnest_events(reader.event_files(files), keep_json=True)
-    writer = events.writeStream.format("parquet").partitionBy("league").option("path", path)
-    return start(writer, path, every)
+    writer = reader.events(files).writeStream.format("parquet").partitionBy("league")
+    return start(writer.option("path", path), path, every)
 
 
 def ingested_events(reader: SwReader, out_dir: str) -> DataFrame:
     """What `ingest_events` has committed so far."""
-    schema = reader.events(keep_json=True).schema
+    schema = reader.events().schema
     return reader.spark.read.schema(schema).parquet(f"{out_dir}/events").select(*schema.names)
 
 

@@ -25,8 +25,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def records(table: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with times in UTC and without a zone."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return [{name: _plain(value) for name, value in row.items()} for row in arrow.to_pylist()]
+    listed = _arrow(table).to_pylist()
+    return [{name: _plain(value) for name, value in row.items()} for row in listed]
 
 
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -42,13 +42,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """The frame has the columns, types and rows that the statement gives."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
+def assert_matches_sql(table: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
+    """The table has the columns, types and rows that the statement gives."""
+    actual, expected = _arrow(table), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows(actual), rows(expected))
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
