@@ -5,7 +5,8 @@ cut. Within a well-formed document, a value of the wrong kind is null and spoils
 
 Neither of Spark's readers does both. `from_json` is fast but loses a whole list to one element of
 the wrong kind; casting a variant forgives that, at more than twice the cost. So every document goes
-through `from_json`, and only those it complains about are read again as variants.
+through `from_json`. Only those it complains about are read again: with their numbers as text, and if
+that is not enough, as variants.
 """
 
 from __future__ import annotations
@@ -65,15 +66,16 @@ def read_json(
         document = object_of(**{step: document})
     names = json_names or {}
     envelope = f"`values` ARRAY<{_ddl(document, names)}>, closed BOOLEAN, misfit STRING"
+    if _numbers_as_text(shape) != shape:
+        reread = read_json(text, path, _numbers_as_text(shape), names)
+    else:
+        reread = F.try_variant_get(parse_document(text), ".".join(["$", *steps]), _ddl(shape, names))
 
     def choose(parsed: Column) -> Column:
         values = parsed["values"]
         direct = F.get(values, 0)
         for step in steps:
             direct = direct[step]
-        reread = F.try_variant_get(
-            parse_document(text), ".".join(["$", *steps]), _ddl(shape, names, numbers_as_text=True)
-        )
         return F.when(F.isnotnull(parsed["misfit"]), reread.try_cast(shape)).when(
             parsed["closed"] & (F.array_size(values) == 1), direct.cast(shape)
         )
@@ -124,11 +126,19 @@ def _enclose(text: ColumnOrName) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
 
 
-def _ddl(shape: DataType, names: Mapping[str, str], numbers_as_text: bool = False) -> str:
+def _numbers_as_text(shape: DataType) -> DataType:
+    if isinstance(shape, StructType):
+        return object_of(**{field.name: _numbers_as_text(field.dataType) for field in shape})
+    if isinstance(shape, ArrayType):
+        return ArrayType(_numbers_as_text(shape.elementType))
+    return TEXT if isinstance(shape, NumericType) else shape
+
+
+def _ddl(shape: DataType, names: Mapping[str, str]) -> str:
     if isinstance(shape, StructType):
         spelled = (names.get(name, name).replace("`", "``") for name in shape.names)
-        shapes = (_ddl(field.dataType, names, numbers_as_text) for field in shape)
-        return f"STRUCT<{','.join(map('`{}`:{}'.format, spelled, shapes))}>"
+        fields = (f"`{name}`:{_ddl(field.dataType, names)}" for name, field in zip(spelled, shape))
+        return f"STRUCT<{','.join(fields)}>"
     if isinstance(shape, ArrayType):
-        return f"ARRAY<{_ddl(shape.elementType, names, numbers_as_text)}>"
-    return "STRING" if numbers_as_text and isinstance(shape, NumericType) else shape.simpleString()
+        return f"ARRAY<{_ddl(shape.elementType, names)}>"
+    return shape.simpleString()

@@ -13,7 +13,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchframe.functions.values import ColumnOrName, column, let
+from pitchframe.functions.values import ColumnOrName, column, has_form, let
 
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+(?>{_VALUE}))*+"
@@ -103,9 +103,13 @@ def jsonp_argument(response: ColumnOrName, callback: ColumnOrName) -> Column:
     Any name will do if `callback` is null. Only white space and `;` may follow the call.
     """
     opening = F.concat(F.coalesce(callback, F.lit("")), F.lit("("))
-    start = F.nullifzero(F.position(opening, response)) + F.length(opening)
-    rest = F.rtrim(F.substr(response, start), F.lit("; \t\r\n\f\v"))
-    return let(rest, lambda text: F.when(text.endswith(")"), F.left(text, F.length(text) - 1)))
+    head = F.call_function("substring_index", response, opening, F.lit(1))
+    tail = F.substring_index(response, ")", -1)
+    # Counted in bytes, the cut needs no pass over the characters. Without a call, no length is left.
+    skipped = F.octet_length(F.concat(head, opening))
+    length = F.octet_length(response) - skipped - F.octet_length(tail) - 1
+    inner = F.substr(column(response).cast("binary"), skipped + 1, length).cast("string")
+    return F.when((length >= 0) & has_form(tail, r"[\s;]*"), inner)
 
 
 def _tokens(page: ColumnOrName, mentioning: str) -> Column:

@@ -43,7 +43,9 @@ class Classifier:
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=penalty, maxIter=100, tol=1e-5
         )
-        return cls(features, learner.fit(observed.union(prior).toDF("features", "label", "weight")))
+        training = observed.union(prior).toDF("features", "label", "weight")
+        # Every iteration of the fit runs a task per partition, so there should be no idle ones.
+        return cls(features, learner.fit(training.hint("rebalance")))
 
     def predict(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add a column per class, named in order: chances strictly between 0 and 1 that add to 1."""

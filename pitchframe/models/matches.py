@@ -76,12 +76,12 @@ def predict_attendance(results: DataFrame, test_from: date = TEST_FROM) -> DataF
     """The `predicted` attendance of every match that the model did not learn from.
 
     It learns from matches before `test_from` with a matchAttendance above 0; without any there are
-    no rows. `usage` is test where the true figure is known, else imputed. The model is linear in
-    log attendance: in the crowds that both teams draw at home, the league's, and the day of the week.
+    no rows. `usage` is test where the true figure is known, else imputed. Log attendance is linear
+    in the usual crowds of the home team and of the league, the visitors' record, and the weekend.
     """
     matches = materialize(
         results.selectExpr(
-            *("matchId", "league", "homeTeamId", "awayTeamId"),
+            "*",
             "int(weekday(matchDate) >= 5) AS weekend",
             "if(matchAttendance > 0, matchAttendance, NULL) AS attendance",
             f"if(matchDate < DATE '{test_from}', ln(matchAttendance), NULL) AS label",
@@ -92,29 +92,26 @@ def predict_attendance(results: DataFrame, test_from: date = TEST_FROM) -> DataF
     if usual is None:
         return matches.limit(0).selectExpr(*outputs, "double(NULL) AS predicted")
 
-    described = matches = matches.withColumn("excess", F.col("label") - usual)
-    draws = {"host": ("homeTeamId", "homeTeamId"), "guest": ("homeTeamId", "awayTeamId")}
-    for name, (learned_by, applied_to) in {**draws, "competition": ("league", "league")}.items():
-        described = _with_mean_excess(described, matches, learned_by, applied_to, name)
-    assembler = VectorAssembler(inputCols=[*draws, "competition", "weekend"], outputCol="features")
-    described = assembler.transform(materialize(described))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(described.where("label IS NOT NULL"))
+    visitors = _records_before(matches).toDF("awayTeamId", "matchDate", "away")
+    matches = matches.withColumn("excess", F.col("label") - usual)
+    described = matches.join(visitors, ["awayTeamId", "matchDate"])
+    for name, key in (("host", "homeTeamId"), ("competition", "league")):
+        described = _with_mean_excess(described, matches, key, name)
+    inputs = ["host", "competition", "margin", "weekend"]
+    narrow = described.select("*", "away.margin").selectExpr(*outputs, "label", *inputs)
+    points = VectorAssembler(inputCols=inputs, outputCol="features").transform(materialize(narrow))
+
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(points.where("label IS NOT NULL"))
     bounded = f"least(greatest(prediction, {lowest - 1!r}D), {highest + 1!r}D)"
-    predictions = model.transform(described.where("label IS NULL"))
-    return predictions.selectExpr(*outputs, f"exp({bounded}) AS predicted")
+    predictions = model.transform(points.where("label IS NULL"))
+    return predictions.selectExpr("matchId", "usage", "attendance", f"exp({bounded}) AS predicted")
 
 
-def _with_mean_excess(
-    rows: DataFrame, matches: DataFrame, learned_by: str, applied_to: str, name: str
-) -> DataFrame:
-    """Add the mean `excess` of the other matches whose `learned_by` is this row's `applied_to`.
+def _with_mean_excess(rows: DataFrame, matches: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the mean `excess` of the other matches with the same `key`, or 0 without any.
 
-    A row's own figure is left out, so training rows look like later ones. Without others it is 0.
+    A row's own figure is left out, so that training rows look like later ones.
     """
-    sums = matches.groupBy(F.col(learned_by).alias(applied_to)).agg(
-        F.expr("sum(excess) AS total"), F.expr("count(excess) AS known")
-    )
-    own = "excess" if learned_by == applied_to else "NULL"
-    mean = f"try_divide(total - coalesce({own}, 0), known - int({own} IS NOT NULL))"
-    joined = rows.join(sums, applied_to, "left")
-    return joined.withColumn(name, F.expr(f"coalesce({mean}, 0)")).drop("total", "known")
+    sums = matches.groupBy(key).agg(F.expr("sum(excess) AS total"), F.expr("count(excess) AS known"))
+    mean = "try_divide(total - coalesce(excess, 0), known - int(excess IS NOT NULL))"
+    return rows.join(sums, key).withColumn(name, F.zeroifnull(F.expr(mean))).drop("total", "known")

@@ -140,9 +140,11 @@ def _tidy(events: Column, in_order: bool) -> Column:
         moment = (event["periodId"], _clock(event["timeMin"], event["timeSec"]))
         return F.struct(*(F.coalesce(part, never) for part in moment), place.alias("place"))
 
-    count = F.array_size(events)
-    numbered = F.arrays_zip(events["id"].alias("id"), F.sequence(F.lit(0), count - 1).alias("place"))
-    places = let(F.sort_array(numbered), last_of_each_id)
+    ids, count = events["id"], F.array_size(events)
+    every_place = F.sequence(F.lit(0), count - 1)
+    by_id = F.sort_array(F.arrays_zip(ids.alias("id"), every_place.alias("place")))
+    all_distinct = F.array_size(F.array_except(ids, F.array(F.lit(None)))) == count
+    places = F.when(all_distinct, every_place).otherwise(let(by_id, last_of_each_id))
     if in_order:
         places = F.sort_array(F.transform(places, sort_key))["place"]
     return F.when(count > 0, F.transform(places, lambda place: F.get(events, place)))

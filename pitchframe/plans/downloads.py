@@ -63,8 +63,8 @@ def extract_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The stored `payloads` has a partition of accepted ones and a quarantine of rejected ones.
     """
     extracted = extract.with_outcome(extract.extract_payloads(_responses(spark, data_dir)))
-    stored = write_table(extracted, f"{output_folder(spark, out_dir)}/payloads", ["outcome"])
-    return stored.drop("body", "outcome")
+    path = f"{output_folder(spark, out_dir)}/payloads"
+    return write_table(extracted, path, ["outcome"], cluster=False).drop("body", "outcome")
 
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pitchframe.operators.registry import (
     select_seasons,
 )
 from pitchframe.operators.reshape import union_batches
-from pitchframe.runtime import as_lookup, concurrently, spread
+from pitchframe.runtime import as_lookup, concurrently, spread_by
 from pitchframe.sources.landing import FILE_TABLES, Landing
 from pitchframe.sources.tables import write_table
 
@@ -108,7 +108,7 @@ class Reader(ABC):
             landings = self.landing[f"{self.feed}_season_files"]
         if self._is_narrowed():
             landings = only_wanted(landings, self.keyed_seasons)
-        return attach_payloads(self.keyed_seasons, spread(landings, "fileKey", "pageNo"))
+        return attach_payloads(self.keyed_seasons, spread_by(landings, "fileKey", "pageNo"))
 
     @cached_property
     def keyed_seasons(self) -> DataFrame:

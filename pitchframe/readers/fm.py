@@ -37,7 +37,7 @@ from pitchframe.operators.reshape import (
     unnest_records,
 )
 from pitchframe.readers.base import Reader
-from pitchframe.runtime import as_lookup, spread
+from pitchframe.runtime import as_lookup, spread_by
 from pitchframe.sources.landing import Landing
 
 MATCH_LIST = "matches.allMatches"
@@ -139,7 +139,7 @@ class FmReader(Reader):
         if few:
             wanted = as_lookup(wanted)
             landings = only_wanted(landings, wanted)
-        return attach_payloads(wanted, spread(landings, "fileKey"))
+        return attach_payloads(wanted, spread_by(landings, "fileKey"))
 
     def wanted_files(self) -> DataFrame:
         completed = _with_match_key(completed_matches(self.records(), self.feed))

@@ -31,7 +31,7 @@ from pitchframe.operators.registry import select_leagues, translate_league
 from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers.base import Reader
 from pitchframe.readers.sw_matches import WIDE_COLUMNS, parse_matches
-from pitchframe.runtime import spread
+from pitchframe.runtime import spread, spread_by
 
 REVIEW_KEYS = ("league", "leagueId", "season", "seasonId", "match", "matchId", "matchDate")
 
@@ -119,7 +119,8 @@ class SwReader(Reader):
 
     def events(self, files: DataFrame | None = None) -> DataFrame:
         """The rows of the event table: the declared fields, and the whole `event` as JSON."""
-        return unnest_events(spread(self._chosen_files(files), "league"), keep_json=True)
+        dealt = spread_by(self._chosen_files(files), "league", otherwise=spread)
+        return unnest_events(dealt, keep_json=True)
 
     def clean_events(self, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
         """One ordered log per match, without doubled files or repeated events."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
 
 # Spark does not cut a scan into splits smaller than this, however well the files compress.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_TINY_INPUT_BYTES = 2 * _SMALLEST_SPLIT_BYTES
 
 
 def build_session(
@@ -87,24 +89,34 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(probe, rows.schema))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are too small to give every core a split of its own."""
+def input_bytes(rows: DataFrame) -> float:
+    """The size of all files behind `rows`; infinite for a stream."""
     if rows.isStreaming:
-        return False
+        return math.inf
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
-    return size < core_count(rows) * _SMALLEST_SPLIT_BYTES
+    return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
 
 
-def spread(documents: DataFrame, *keys: str) -> DataFrame:
-    """Deal documents out to all cores before parsing, evenly or by `keys`, if they are few.
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal documents out evenly before parsing, if their scan would leave cores idle.
 
-    Spark sizes tasks by compressed bytes, which understates the work in JSON about twentyfold.
-    Larger inputs fill the cores anyway and are left alone.
+    Spark sizes tasks by compressed bytes, which understates the work in JSON about tenfold.
     """
-    if not reads_little(documents):
-        return documents
-    return documents.repartition(core_count(documents), *keys)
+    cores = core_count(documents)
+    idle_cores = input_bytes(documents) < cores * _SMALLEST_SPLIT_BYTES
+    return documents.repartition(cores) if idle_cores else documents
+
+
+def spread_by(
+    rows: DataFrame, *keys: str, otherwise: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Deal a tiny input out to all cores by `keys`, where Spark would pack it into one task.
+
+    It is so small that even a single key fits a task. A larger one is left to `otherwise`.
+    """
+    if input_bytes(rows) < _TINY_INPUT_BYTES:
+        return rows.repartition(core_count(rows), *keys)
+    return otherwise(rows) if otherwise else rows
 
 
 def core_count(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchframe.runtime import core_count, reads_little
+from pitchframe.runtime import materialize, spread_by
 from pitchframe.sources import files
 
 
@@ -76,6 +76,10 @@ class Table:
         if not self.exists():
             self._create(rows)
             return
+        if not self.partition_by:
+            # The old rows go first in an unpartitioned overwrite, so the new ones must be safe.
+            self._create(materialize(rows))
+            return
         stored = self.read_for_update()
         if scope is not None:
             stored = stored.join(scope, scope.columns, "left_semi")
@@ -149,10 +153,16 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """One value per folder, so no more than a listing of the table holds."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions, so it can only be replaced whole.")
         values = rows.select(*self.partition_by).distinct().select(self._partition())
         return [value for (value,) in values.collect()]
 
     def _create(self, rows: DataFrame) -> None:
+        own = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by))
+        foreign = [n for n in files.child_names(self.spark, self.path) if not n.startswith(own)]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]!r}.")
         self._write(rows, "overwrite")
         self._describe(rows.schema)
 
@@ -168,9 +178,7 @@ class Table:
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}.")
         rows.write.parquet(self._pending, mode="overwrite")
-        emptied = []
-        if self.partition_by:
-            emptied = sorted(set(partitions) - set(self._partitions_of(self._pending_rows())))
+        emptied = sorted(set(partitions) - set(self._partitions_of(self._pending_rows())))
         files.write_text(self.spark, f"{self._pending}/_READY", json.dumps(emptied))
         self._publish_pending()
 
@@ -262,9 +270,7 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """
     if not partition_by:
         return rows
-    if reads_little(rows):
-        return rows.repartition(core_count(rows), *partition_by)
-    return rows.hint("rebalance", *partition_by)
+    return spread_by(rows, *partition_by, otherwise=lambda r: r.hint("rebalance", *partition_by))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

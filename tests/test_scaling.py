@@ -9,13 +9,13 @@ import pytest
 
 from pitchframe import SwReader
 from pitchframe.plans import jobs
-from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, scratch_path
+from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, scratch_path, spread_by
 
 
 @pytest.fixture
 def plan_of(capsys, monkeypatch):
     """The plan of a frame, as it is when the input is too large to be spread over the cores."""
-    monkeypatch.setattr("pitchframe.runtime.reads_little", lambda rows: False)
+    monkeypatch.setattr("pitchframe.runtime.input_bytes", lambda rows: 10**14)
 
     def explain(frame) -> str:
         frame.explain("formatted")
@@ -67,6 +67,13 @@ def test_only_lookups_of_a_checked_size_are_broadcast(cramped, plan_of):
     assert "Broadcast" not in plan_of(facts.join(as_lookup(cramped.range(2)), "id"))
 
 
+def test_a_large_cluster_does_not_make_a_large_input_count_as_tiny(spark, monkeypatch):
+    monkeypatch.setattr("pitchframe.runtime.core_count", lambda rows: 8000)
+    monkeypatch.setattr("pitchframe.runtime.input_bytes", lambda rows: 1 << 30)
+    rows = spark.range(1)
+    assert spread_by(rows, "id") is rows
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     written = materialize(spark.range(3)).inputFiles()
     assert written and all(spark.conf.get(CHECKPOINT_DIR) in path for path in written)

@@ -37,6 +37,21 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         read_table(spark, tmp_path)
 
 
+def test_an_unpartitioned_table_can_be_replaced_again_and_again(spark, tmp_path):
+    for number in range(3):
+        assert rows(write_table(frame(spark, "id INT", (number,)), tmp_path)) == [(number,)]
+    with pytest.raises(Exception, match="planned failure"):
+        write_table(spark.range(1).selectExpr("int(raise_error('planned failure')) AS id"), tmp_path)
+    assert rows(read_table(spark, tmp_path)) == [(2,)]
+
+
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(frame(spark, "id INT", (1,)), tmp_path)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_replace_empties_its_scope_and_leaves_the_rest(spark, table):
     untouched = data_files(Path(table.path, "season=2023"))
     scope = frame(spark, "season STRING", ("2024",), ("it's 20/25",))
