@@ -56,8 +56,9 @@ def season_summary(results: DataFrame) -> DataFrame:
         F.expr("count_if(result = 'H') AS homeWins"),
         F.expr("count_if(result = 'D') AS draws"),
     )
+    level = "CASE grouping_id() WHEN 0 THEN 'season' WHEN 1 THEN 'league' ELSE 'all' END"
     summary = histogram.rollup("league", "season").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'season' WHEN 1 THEN 'league' ELSE 'all' END AS level"),
+        F.expr(f"{level} AS level"),
         F.expr("sum(matches) AS matches"),
         F.expr("sum(goals) / sum(matches) AS goalsPerMatch"),
         F.expr("sum(homeWins) / sum(matches) AS homeWinShare"),

@@ -52,7 +52,8 @@ def match_links(fm_schedule: DataFrame, sw_matches: DataFrame) -> DataFrame:
         WHEN swMatchId IS NULL THEN 'fm_only'
         WHEN fmMatchId IS NULL THEN 'sw_only'
         WHEN fmSeveral OR swSeveral THEN 'ambiguous'
-        WHEN array_min(fmScores || swScores) != array_max(fmScores || swScores) THEN 'score_conflict'
+        WHEN array_min(fmScores || swScores) != array_max(fmScores || swScores)
+            THEN 'score_conflict'
         ELSE 'linked' END"""
     fm, sw = fixtures(_by_day(fm_schedule), "fm", "FullTime"), fixtures(sw_matches, "sw", "Total")
     return fm.join(sw, list(FIXTURE), "full").selectExpr(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchframe.functions.pitch import (
@@ -63,11 +63,11 @@ def possessions(events: DataFrame, max_gap_seconds: int = 30) -> DataFrame:
         subset=["teamId", "periodId", "clock"]
     )
     previous = F.lag(F.struct("teamId", "periodId", "clock", "typeId")).over(as_played())
-    starts = F.expr(
-        f"""(before.teamId = teamId AND before.periodId = periodId
-        AND clock - before.clock <= {max_gap_seconds} AND before.typeId NOT IN {SHOTS}) IS NOT TRUE"""
-    )
-    ending = f"CASE max_by(typeId, seq) WHEN {GOAL} THEN 'goal' WHEN {MISS} THEN 'shot' ELSE 'lost' END"
+    continues = f"""before.teamId = teamId AND before.periodId = periodId
+        AND clock - before.clock <= {max_gap_seconds} AND before.typeId NOT IN {SHOTS}"""
+    starts = F.expr(f"({continues}) IS NOT TRUE")
+    ending = f"""CASE max_by(typeId, seq)
+        WHEN {GOAL} THEN 'goal' WHEN {MISS} THEN 'shot' ELSE 'lost' END"""
     return (
         on_ball.withColumn("before", previous)
         .withColumn("possession", F.count_if(starts).over(as_played()).cast("int"))
@@ -144,7 +144,9 @@ def zone_activity(events: DataFrame) -> DataFrame:
         .groupBy("league", "typeId", zone_x("x").alias("zoneX"), zone_y("y").alias("zoneY"))
         .agg(F.expr("count(*) AS events"), F.expr(f"count_if(outcome = {SUCCESS}) AS successful"))
     )
-    return counted.selectExpr("*", "events / sum(events) OVER (PARTITION BY league, typeId) AS share")
+    return counted.selectExpr(
+        "*", "events / sum(events) OVER (PARTITION BY league, typeId) AS share"
+    )
 
 
 SHOT_INPUTS = (
@@ -159,16 +161,16 @@ def shots_in_context(events: DataFrame) -> DataFrame:
     assist = f"""if(before.typeId = {PASS} AND before.outcome = {SUCCESS}
         AND before.teamId = teamId AND before.periodId = periodId, before.playerId, NULL)"""
 
-    def goals_so_far(*scope: str):
+    def goals_so_far(*scope: str) -> Column:
         in_order = Window.partitionBy(*scope).orderBy("seq")
         return F.count_if("goal").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    own_goals = goals_so_far("matchId", "teamId")
+    by_this_team = goals_so_far("matchId", "teamId")
     return only_shots(events.withColumn("before", F.lag(previous).over(as_played()))).select(
         *("matchId", "eventId", "league", "matchDate", "teamId", "playerId", "bodyPart", "goal"),
         goal_distance("x", "y").alias("distance"),
-        own_goals.alias("goalsFor"),
-        (goals_so_far("matchId") - own_goals).alias("goalsAgainst"),
+        by_this_team.alias("goalsFor"),
+        (goals_so_far("matchId") - by_this_team).alias("goalsAgainst"),
         F.expr(f"{assist} AS assistPlayerId"),
     )
 

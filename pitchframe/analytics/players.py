@@ -45,7 +45,9 @@ def season_totals(events: DataFrame, results: DataFrame) -> DataFrame:
 
 def best_scorers(totals: DataFrame, count: int = 10) -> DataFrame:
     """The first `count` scorers of each league season: by goals, then by fewer matches."""
-    best_first = Window.partitionBy("league", "season").orderBy(F.desc("goals"), "matches", "playerId")
+    best_first = Window.partitionBy("league", "season").orderBy(
+        F.desc("goals"), "matches", "playerId"
+    )
     ranked = totals.where("goals > 0").withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= count).selectExpr(
         *("league", "season", "rank", "playerId", "goals", "shots", "matches"),
@@ -93,8 +95,9 @@ def distinct_players(events: DataFrame, precision: int = 14) -> DataFrame:
         .agg(F.expr("count(*) AS events"), F.hll_sketch_agg("playerId", precision).alias("sketch"))
         .withColumn("month", month_label("start"))
     )
+    level = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'league' ELSE 'all' END"
     levels = monthly.rollup("league", "month").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'league' ELSE 'all' END AS level"),
+        F.expr(f"{level} AS level"),
         F.expr("sum(events) AS events"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS players"),
     )

@@ -21,7 +21,9 @@ MATCH_RULES = {
     "repeated_id": "listings > 1",
     "no_date": "matchDate IS NULL",
     "bad_teams": "(homeTeamId != awayTeamId) IS NOT TRUE",
-    "no_score": "matchStatus = 'Played' AND (scoreHomeFullTime IS NULL OR scoreAwayFullTime IS NULL)",
+    "no_score": (
+        "matchStatus = 'Played' AND (scoreHomeFullTime IS NULL OR scoreAwayFullTime IS NULL)"
+    ),
     "half_time_above_full_time": (
         "scoreHomeHalfTime > scoreHomeFullTime OR scoreAwayHalfTime > scoreAwayFullTime"
     ),
@@ -99,9 +101,9 @@ def with_broken_rules(matches: DataFrame) -> DataFrame:
 def rule_violations(matches: DataFrame, offenders: DataFrame) -> DataFrame:
     """Per league, season and broken rule: the `violations` among the rows `checked`."""
     season = ["league", "season"]
-    violations = offenders.selectExpr(*season, "explode(brokenRules) AS rule").groupBy(*season, "rule")
-    checked = matches.groupBy(*season).agg(F.expr("count(*) AS checked"))
-    return violations.agg(F.expr("count(*) AS violations")).join(checked, season)
+    broken = offenders.selectExpr(*season, "explode(brokenRules) AS rule")
+    violations = broken.groupBy(*season, "rule").agg(F.expr("count(*) AS violations"))
+    return violations.join(matches.groupBy(*season).agg(F.expr("count(*) AS checked")), season)
 
 
 def coverage_by_season(matches: DataFrame, files: DataFrame, registry: DataFrame) -> DataFrame:

@@ -122,7 +122,10 @@ def colley(results: DataFrame) -> DataFrame:
         )
     )
     links = meetings.selectExpr(
-        "teamId AS node", "opponentId AS neighbour", "matches AS weight", "(wins - losses) / 2 AS load"
+        "teamId AS node",
+        "opponentId AS neighbour",
+        "matches AS weight",
+        "(wins - losses) / 2 AS load",
     )
     # Measured from the average of 0.5, the equations lose their constant term.
     ratings = solve_laplacian(links, ridge=2).selectExpr("node AS teamId", "value + 0.5 AS rating")
@@ -130,4 +133,6 @@ def colley(results: DataFrame) -> DataFrame:
         *(F.expr(f"sum({name}) AS {name}") for name in ("matches", "wins", "losses"))
     )
     opponents = "(2 + matches) * rating - 1 - (wins - losses) / 2"
-    return totals.join(ratings, "teamId").selectExpr("*", f"({opponents}) / matches AS scheduleStrength")
+    return totals.join(ratings, "teamId").selectExpr(
+        "*", f"({opponents}) / matches AS scheduleStrength"
+    )

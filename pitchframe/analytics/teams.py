@@ -23,7 +23,9 @@ def recent_form(results: DataFrame, matches: int = 5) -> DataFrame:
 
     def form(by_date: WindowSpec) -> dict[str, Column]:
         earlier = by_date.rowsBetween(-matches, -1)
-        sums = {"formPoints": "points", "formGoalsFor": "goalsFor", "formGoalsAgainst": "goalsAgainst"}
+        sums = {
+            "formPoints": "points", "formGoalsFor": "goalsFor", "formGoalsAgainst": "goalsAgainst"
+        }
         return {
             "formMatches": F.count("points").over(earlier).cast("int"),
             **{name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in sums.items()},

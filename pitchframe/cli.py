@@ -47,7 +47,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_job(args, _job_options(parser, args))
     elif args.command == "read":
         choice = {"leagues": args.leagues, "seasons": args.seasons}
-        reader = _READERS[args.feed].from_folder(build_session(), args.input, args.aliases, **choice)
+        reader = _READERS[args.feed].from_folder(
+            build_session(), args.input, args.aliases, **choice
+        )
         for name, stored in reader.store(args.output).items():
             print(f"{name}: {stored.count()} rows")
     else:
@@ -87,7 +89,9 @@ def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> d
     for setting in args.set:
         name, equals, text = setting.partition("=")
         if name not in accepted or not equals:
-            parser.error(f"cannot set {setting!r}; {args.job} takes: {', '.join(accepted) or 'nothing'}")
+            parser.error(
+                f"cannot set {setting!r}; {args.job} takes: {', '.join(accepted) or 'nothing'}"
+            )
         options[name] = _value(text)
     return options
 

@@ -5,8 +5,8 @@ cut. Within a well-formed document, a value of the wrong kind is null and spoils
 
 Neither of Spark's readers does both. `from_json` is fast but loses a whole list to one element of
 the wrong kind; casting a variant forgives that, at more than twice the cost. So every document goes
-through `from_json`. Only those it complains about are read again: with their numbers as text, and if
-that is not enough, as variants.
+through `from_json`. Only those it complains about are read again: with their numbers as text, and
+if that is not enough, as variants.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ def read_json(
     if _numbers_as_text(shape) != shape:
         reread = read_json(text, path, _numbers_as_text(shape), names)
     else:
-        reread = F.try_variant_get(parse_document(text), ".".join(["$", *steps]), _ddl(shape, names))
+        reread = F.try_variant_get(
+            parse_document(text), ".".join(["$", *steps]), _ddl(shape, names)
+        )
 
     def choose(parsed: Column) -> Column:
         values = parsed["values"]

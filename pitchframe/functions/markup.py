@@ -105,7 +105,7 @@ def jsonp_argument(response: ColumnOrName, callback: ColumnOrName) -> Column:
     opening = F.concat(F.coalesce(callback, F.lit("")), F.lit("("))
     head = F.call_function("substring_index", response, opening, F.lit(1))
     tail = F.substring_index(response, ")", -1)
-    # Counted in bytes, the cut needs no pass over the characters. Without a call, no length is left.
+    # A cut in bytes needs no pass over the characters. Without a call the length is negative.
     skipped = F.octet_length(F.concat(head, opening))
     length = F.octet_length(response) - skipped - F.octet_length(tail) - 1
     inner = F.substr(column(response).cast("binary"), skipped + 1, length).cast("string")

@@ -37,7 +37,7 @@ class EventLoad:
         return self._events.read(self.reader.events().schema)
 
     def run(self, responses: DataFrame) -> DataFrame:
-        """Land the downloads that the backlog asks for, append their events, and report per league."""
+        """Land the backlog's downloads, append their events, and report per league."""
         files_before = self.files()
         self._append_events(files_before)
         first_new_batch = self._events.next_batch()

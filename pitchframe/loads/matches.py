@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchframe.analytics.history import (
     LATEST_VALUES,
@@ -41,12 +40,13 @@ class MatchStore:
         states = as_match_states(self._log.read(logged.schema))
         states = states.withColumn("season", season_of_key("fileKey"))
         if self._table.exists():
-            absorbed = self._table.read_for_update().agg(F.expr("coalesce(max(batch), -1)")).first()[0]
+            stored = self._table.read_for_update()
+            (absorbed,) = stored.selectExpr("coalesce(max(batch), -1)").first()
             states = states.where(f"batch > {absorbed}")
         self._table.merge(states, ["matchId"], _combine)
 
     def read(self) -> DataFrame:
-        """Each match's latest values, when it was first and last listed, and by how many landings."""
+        """Each match's latest values, when it was first and last listed, and how often."""
         return self._table.read().drop("landingId", "batch", "season")
 
 

@@ -95,7 +95,10 @@ def state_chances(states: DataFrame, train_before: date | None = None) -> DataFr
     model = Classifier.fit(undecided, _features(), classes=len(_CHANCES))
     return model.predict(counts.select("state").distinct(), *_CHANCES).selectExpr(
         "state",
-        *(f"if(state.kind = 'goal', {int(name == 'scores')}, {name}) AS {name}" for name in _CHANCES),
+        *(
+            f"if(state.kind = 'goal', {int(name == 'scores')}, {name}) AS {name}"
+            for name in _CHANCES
+        ),
     )
 
 
@@ -126,7 +129,10 @@ def rank_players(values: DataFrame) -> DataFrame:
             F.expr("avg(value) AS valuePerAction"),
             F.expr("sum(offensiveValue) AS offensiveValue"),
             F.expr("sum(defensiveValue) AS defensiveValue"),
-            *(F.expr(f"sum(if(typeId IN {ids}, value, 0)) AS {n}Value") for n, ids in types.items()),
+            *(
+                F.expr(f"sum(if(typeId IN {ids}, value, 0)) AS {n}Value")
+                for n, ids in types.items()
+            ),
         )
     )
     ranked = number_rows(totals.withColumn("cost", F.expr("-valueAdded")), ["cost", "playerId"])
@@ -139,7 +145,9 @@ def held_out_fit(events: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     Gives predicted and observed rates of scoring and conceding, and the log loss.
     """
     states = materialize(action_states(events))
-    later = _examples(states).where((F.col("matchDate") >= test_from) & F.expr("state.kind != 'goal'"))
+    later = _examples(states).where(
+        (F.col("matchDate") >= test_from) & F.expr("state.kind != 'goal'")
+    )
     return (
         later.join(F.broadcast(state_chances(states, test_from)), "state")
         .groupBy("state.kind")

@@ -34,9 +34,11 @@ class Classifier:
     ) -> Classifier:
         """Learn from rows with a `label` from 0 to `classes` - 1 and a `weight`.
 
-        One featureless example of each class is added, so a class that never occurred stays possible.
+        One featureless example of each class is added, so an unseen class stays possible.
         """
-        observed = examples.select(_vector(features), F.expr("double(label)"), F.expr("double(weight)"))
+        observed = examples.select(
+            _vector(features), F.expr("double(label)"), F.expr("double(weight)")
+        )
         prior = examples.sparkSession.range(classes, numPartitions=1).select(
             _vector([F.lit(0)] * len(features)), F.expr("double(id)"), F.lit(0.5)
         )
@@ -48,7 +50,7 @@ class Classifier:
         return cls(features, learner.fit(training.hint("rebalance")))
 
     def predict(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Add a column per class, named in order: chances strictly between 0 and 1 that add to 1."""
+        """Add a named column per class: chances strictly between 0 and 1 that add to 1."""
         scored = self.model.transform(rows.withColumn("features", _vector(self.features)))
         chances = vector_to_array(F.col("probability"))
         scale = 1 - len(names) * _SMALLEST_CHANCE

@@ -40,7 +40,9 @@ def predict_outcomes(results: DataFrame, test_from: date = TEST_FROM) -> DataFra
     training, test = matches.where(~later), matches.where(later)
     chances = ("pHome", "pDraw", "pAway")
     if training.isEmpty():
-        return test.limit(0).selectExpr("matchId", "result", *(f"double(NULL) AS {p}" for p in chances))
+        return test.limit(0).selectExpr(
+            "matchId", "result", *(f"double(NULL) AS {p}" for p in chances)
+        )
     binned = training.selectExpr(
         "rint(marginEdge * 50) / 50 AS marginEdge",
         "rint(winEdge * 50) / 50 AS winEdge",
@@ -66,7 +68,8 @@ def _records_before(results: DataFrame) -> DataFrame:
             F.expr("sum(int(won) - int(lost)) AS balance"),
         )
     )
-    earlier = Window.partitionBy("teamId").orderBy("matchDate").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy("teamId").orderBy("matchDate")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     played = F.sum("matches").over(earlier) + _NEUTRAL_MATCHES
     rates = (F.zeroifnull(F.sum(n).over(earlier) / played).alias(n) for n in ("margin", "balance"))
     return days.select("teamId", "matchDate", F.struct(*rates))
@@ -112,6 +115,8 @@ def _with_mean_excess(rows: DataFrame, matches: DataFrame, key: str, name: str)
 
     A row's own figure is left out, so that training rows look like later ones.
     """
-    sums = matches.groupBy(key).agg(F.expr("sum(excess) AS total"), F.expr("count(excess) AS known"))
+    sums = matches.groupBy(key).agg(
+        F.expr("sum(excess) AS total"), F.expr("count(excess) AS known")
+    )
     mean = "try_divide(total - coalesce(excess, 0), known - int(excess IS NOT NULL))"
     return rows.join(sums, key).withColumn(name, F.zeroifnull(F.expr(mean))).drop("total", "known")

@@ -24,7 +24,9 @@ def expected_goals(events: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     shots = materialize(
         only_shots(events)
         .dropna(subset=["x", "y"])
-        .selectExpr("matchId", "eventId", "goal", "matchDate", "x", "y", "bodyPart <=> 'head' AS header")
+        .selectExpr(
+            "matchId", "eventId", "goal", "matchDate", "x", "y", "bodyPart <=> 'head' AS header"
+        )
     )
     later = F.col("matchDate") >= test_from
     training, test = shots.where(~later), shots.where(later)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -112,7 +112,9 @@ def clean_event_log(files: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) ->
     fields = {name: field for name, field in _LOG_FIELDS.items() if name in needed}
     listed = read_json("body", EVENT_LIST, ArrayType(record_shape(fields.values())))
     tidied = let(listed, lambda events: _tidy(events, in_order="seq" in columns))
-    packed = files.select("league", "matchId", "matchDate", "fetchedAt", "fileKey", tidied.alias("events"))
+    packed = files.select(
+        "league", "matchId", "matchDate", "fetchedAt", "fileKey", tidied.alias("events")
+    )
     chosen = keep_latest(packed, ["matchId"], [F.isnotnull("events"), "fetchedAt", "fileKey"])
 
     log = conform_columns(unnest(chosen, "events", "record", position="seq"), fields)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.documents import TEXT, json_member, json_object, list_length, members
 from pitchframe.functions.markup import jsonp_argument, option_values, script_contents
 from pitchframe.functions.values import if_present, let
-from pitchframe.operators.landings import keep_latest
+from pitchframe.operators.landings import FILE_IDENTITY, keep_latest
 from pitchframe.operators.reshape import unnest
 
 SEASON_SELECTOR_ID = "seasonlist"
@@ -25,7 +25,6 @@ SEASON_SELECTOR_ID = "seasonlist"
 JSONP_LISTS = {"allMatches": "match", "allEvents": "liveData.event"}
 
 REJECTED = "rejected"
-FILE_IDENTITY = ("feed", "fileKey", "pageNo")
 RESPONSE_KEYS = ("responseId", *FILE_IDENTITY, "fetchedAt")
 
 

@@ -153,7 +153,10 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
     outgoing = edges.groupBy("graph", "source").agg(F.expr("sum(weight) AS total"))
     shares = materialize(
         edges.join(outgoing, ["graph", "source"]).select(
-            "graph", F.expr("source AS node"), "target", (F.expr("weight / total") * damping).alias("share")
+            "graph",
+            F.expr("source AS node"),
+            "target",
+            (F.expr("weight / total") * damping).alias("share"),
         )
     )
     nodes = edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()

@@ -44,4 +44,5 @@ def apply_to_bundles(
     """
     bundles = max(core_count(rows), rows.count() // _ROWS_PER_BUNDLE)
     bundled = rows.withColumn("_bundle", F.pmod(F.xxhash64(key), bundles).cast("int"))
-    return bundled.repartitionById(bundles, "_bundle").groupBy("_bundle").applyInPandas(solve, schema)
+    one_per_task = bundled.repartitionById(bundles, "_bundle")
+    return one_per_task.groupBy("_bundle").applyInPandas(solve, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.values import ColumnOrName
 
+FILE_IDENTITY = ("feed", "fileKey", "pageNo")
 LANDING_ORDER = ("fetchedAt", "landingId")
 
 # Orders the records of all landings: by landing, then by place in its list.
@@ -28,7 +29,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 def current_landings(landings: DataFrame) -> DataFrame:
     """The latest landing of each file or page, once. An older one never stands in for it."""
-    identity = [name for name in ("feed", "fileKey", "pageNo") if name in landings.columns]
+    identity = [name for name in FILE_IDENTITY if name in landings.columns]
     return keep_latest(landings, identity, LANDING_ORDER)
 
 

@@ -80,7 +80,7 @@ def split_contestants(
 
 
 def pivot_periods(matches: DataFrame, count: int = 4) -> DataFrame:
-    """`matchPeriod{n}...` columns for the first `count` `periods`, numbered by place in the list."""
+    """`matchPeriod{n}...` columns for the first `count` `periods`, numbered by their place."""
     for index in range(count):
         named = {prefixed(f"matchPeriod{index + 1}", n): f for n, f in PERIOD_FIELDS.items()}
         matches = conform_columns(matches.withColumn("record", F.get("periods", index)), named)

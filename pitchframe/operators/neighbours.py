@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pitchframe.runtime import core_count, materialize
@@ -27,9 +27,9 @@ def nearest_neighbours(
 
     `key` is unique text and `axes` are non-null numbers of about unit scale.
 
-    A k-d tree, cut at the medians of a sample, divides space into cells of about `cell_size` points.
-    Each point finds its neighbours in its own cell. The farthest of those bounds the search, and the
-    point then visits only the other cells within that distance.
+    A k-d tree, cut at the medians of a bounded sample, divides space into cells of about
+    `cell_size` points. Each point finds its neighbours in its own cell. The farthest of those
+    bounds the search, and the point then visits only the other cells within that distance.
     """
     axes = list(axes)
     points = materialize(points.select(F.col(key).alias("_id"), *axes))
@@ -49,6 +49,7 @@ def nearest_neighbours(
         return pd.Series(cells_within(np.stack(at), np.zeros(len(at)))[1])
 
     def search_home(cell: pd.DataFrame) -> pd.DataFrame:
+        """The pairs found in this cell, then a row without a peer for each visit elsewhere."""
         found = closest(cell.assign(radius=np.inf), cell)
         bounds = found.groupby("_id")["distance"].max() if len(cell) > count else {}
         cell["radius"] = cell["_id"].map(bounds).fillna(np.inf)
@@ -57,10 +58,7 @@ def nearest_neighbours(
         visits = seeking.iloc[rows].assign(_cell=cells)[cells != cell["_cell"].iat[0]]
         return pd.concat([found, visits], ignore_index=True)
 
-    def search_away(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        return closest(visitors, residents)
-
-    def by_cell(rows: DataFrame):
+    def by_cell(rows: DataFrame) -> GroupedData:
         return rows.repartition(tasks, "_cell").groupBy("_cell")
 
     pair = "_id STRING, peerId STRING, distance DOUBLE"
@@ -68,7 +66,7 @@ def nearest_neighbours(
     placed = routed.withColumn("_cell", home_cell("_at")).drop("_at")
     at_home = materialize(by_cell(placed).applyInPandas(search_home, f"{pair}, {visit}"))
     visitors = at_home.where("peerId IS NULL").drop("peerId", "distance")
-    away = by_cell(visitors).cogroup(by_cell(placed)).applyInPandas(search_away, pair)
+    away = by_cell(visitors).cogroup(by_cell(placed)).applyInPandas(closest, pair)
 
     candidates = away.union(at_home.where("peerId IS NOT NULL").select(*away.columns))
     rank = F.row_number().over(Window.partitionBy("_id").orderBy("distance", "peerId"))
@@ -92,7 +90,8 @@ def _tree(sample: np.ndarray, depth: int) -> Callable:
         rows, nodes = np.arange(len(at)), np.ones(len(at), int)
         for _ in range(depth):
             offset = at[rows, axis[nodes]] - cut[nodes]
-            taken, side = np.column_stack([offset <= radius[rows], offset > -radius[rows]]).nonzero()
+            reaches = np.column_stack([offset <= radius[rows], offset > -radius[rows]])
+            taken, side = reaches.nonzero()
             rows, nodes = rows[taken], 2 * nodes[taken] + side
         return rows, nodes
 

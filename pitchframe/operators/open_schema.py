@@ -5,20 +5,23 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType
 
-from pitchframe.functions.documents import DOUBLE, TEXT, read_json
+from pitchframe.functions.documents import DOUBLE, TEXT, object_of, read_json
 from pitchframe.operators.events import EVENT_FIELDS, EVENT_LIST, MATCH_KEYS
 from pitchframe.operators.reshape import Field, quoted_path, record_shape, unnest
 
-Steps = tuple[str, ...]
+# The names that lead to a value; `_ELEMENT` stands for the step into a list.
+Steps = tuple[str | None, ...]
+_ELEMENT = None
 
 # Field names that hold data, such as ids, would give a table too wide to plan or to use.
-MAX_COLUMNS = 2000
+MAX_FIELDS = 2000
 
 _LEADING = (*MATCH_KEYS, "fileKey", "position")
 
@@ -35,7 +38,7 @@ def schema_profile(files: DataFrame) -> DataFrame:
     Objects are entered to any depth and lists are not. An explicit null counts as a type.
     """
     return (
-        _field_counts(files)
+        _field_counts(files, enter_lists=False)
         .groupBy("path", "jsonType")
         .agg(
             F.expr("sum(events) AS events"),
@@ -49,15 +52,17 @@ def schema_profile(files: DataFrame) -> DataFrame:
 def infer_fields(files: DataFrame) -> dict[Steps, DataType]:
     """The type of every field that occurs in any event. Declared fields come first.
 
-    A declared field keeps its type. Any other is BIGINT, DOUBLE or BOOLEAN if all its values are,
-    and else text, so that no value is lost. Lists are JSON text.
+    A declared field keeps its type. Any other is a BIGINT, DOUBLE, BOOLEAN or typed list if all its
+    values are, and else text, so that no value is lost.
     """
-    found = _field_counts(files).groupBy("steps").agg(F.collect_set("kind")).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The events have over {MAX_COLUMNS} fields; keep them as JSON instead.")
+    census = _field_counts(files, enter_lists=True).groupBy("steps").agg(F.collect_set("kind"))
+    found = census.take(MAX_FIELDS + 1)
+    if len(found) > MAX_FIELDS:
+        raise ValueError(f"The events have over {MAX_FIELDS} fields; keep them as JSON instead.")
     kinds = {tuple(json.loads(steps)): set(seen) - {"null"} for steps, seen in found}
     declared = {steps: shape for steps, shape in _DECLARED.items() if steps in kinds}
-    return declared | {s: _common_type(kinds[s]) for s in sorted(kinds) if s not in declared}
+    others = sorted(steps for steps in kinds if _ELEMENT not in steps and steps not in declared)
+    return declared | {steps: _value_type(steps, kinds) for steps in others}
 
 
 def flatten_events(files: DataFrame, fields: dict[Steps, DataType] | None = None) -> DataFrame:
@@ -67,22 +72,22 @@ def flatten_events(files: DataFrame, fields: dict[Steps, DataType] | None = None
     from an earlier one gets a number, as in `X_2`.
     """
     fields = infer_fields(files) if fields is None else fields
-    # Feed names may differ only in case or hold any character, so they are parsed under stand-ins.
+    # Feed names may differ only in case or hold dots, so paths are parsed under stand-ins.
     names = dict.fromkeys(step for steps in fields for step in steps)
-    stand_in = {name: f"f{index}" for index, name in enumerate(names)}
+    stand_in = {name: f"_field{index}_" for index, name in enumerate(names)}
     spelling = {alias: name for name, alias in stand_in.items()}
 
     # A field that is a value in one event and an object in another cannot be both in one schema.
-    layers: dict[int, list[Field]] = defaultdict(list, {0: []})
+    layers: dict[str, list[Field]] = defaultdict(list, layer0=[])
     values = []
     for steps, shape in fields.items():
-        layer = sum(steps[:length] in fields for length in range(1, len(steps)))
+        layer = f"layer{sum(steps[:length] in fields for length in range(1, len(steps)))}"
         path = ".".join(stand_in[step] for step in steps)
         layers[layer].append(Field(path, shape=shape))
-        values.append(f"event.layer{layer}.{path}")
+        values.append(f"event.{layer}.{path}")
 
     parses = [
-        read_json("body", EVENT_LIST, ArrayType(record_shape(each)), spelling).alias(f"layer{layer}")
+        read_json("body", EVENT_LIST, ArrayType(record_shape(each)), spelling).alias(layer)
         for layer, each in layers.items()
     ]
     labels = _distinct_names([".".join(steps) for steps in fields], taken=_LEADING)
@@ -91,6 +96,24 @@ def flatten_events(files: DataFrame, fields: dict[Steps, DataType] | None = None
     )
 
 
+def _value_type(steps: Steps, kinds: dict[Steps, set[str]]) -> DataType:
+    if kinds.get(steps) == {"array"}:
+        return ArrayType(_nested_type((*steps, _ELEMENT), kinds))
+    return _common_type(kinds.get(steps, set()))
+
+
+def _nested_type(steps: Steps, kinds: dict[Steps, set[str]]) -> DataType:
+    """The type of a value inside a list, where objects stay whole."""
+    depth = len(steps)
+    below = (path[depth] for path in kinds if len(path) > depth and path[:depth] == steps)
+    members = sorted(set(below) - {_ELEMENT})
+    if not members:
+        return _value_type(steps, kinds)
+    if kinds.get(steps) or len(set(map(str.lower, members))) < len(members):
+        return TEXT
+    return object_of(**{name: _nested_type((*steps, name), kinds) for name in members})
+
+
 def _common_type(kinds: set[str]) -> DataType:
     if kinds == {"integer"}:
         return LongType()
@@ -110,20 +133,20 @@ def _distinct_names(names: Sequence[str], taken: Sequence[str]) -> Iterator[str]
         yield label
 
 
-def _field_counts(files: DataFrame) -> DataFrame:
+def _field_counts(files: DataFrame, enter_lists: bool) -> DataFrame:
     """Partial counts of events and files per field, kind of value and match date.
 
     Descending to any depth has no native expression, so tasks count in Python. Only the counts
     come back; the events never become rows.
     """
     return files.select("matchDate", "body").mapInArrow(
-        _field_counter(),
+        _field_counter(enter_lists),
         "steps STRING, path STRING, kind STRING, jsonType STRING, matchDate DATE, "
         "events BIGINT, files BIGINT",
     )
 
 
-def _field_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _field_counter(enter_lists: bool) -> Callable:
     """The task function, as a closure so that workers need not have this package installed."""
     kinds = {
         str: ("string", "string"),
@@ -144,21 +167,19 @@ def _field_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             return []
         return [event for event in events if type(event) is dict] if type(events) is list else []
 
-    def leaves(objects: list[dict], above: Steps) -> Iterator[tuple[Steps, str, str, int]]:
-        columns = defaultdict(list)
-        for each in objects:
-            for name, value in each.items():
-                columns[name].append(value)
-        for name, values in columns.items():
-            types = set(map(type, values))
-            for value_type in types:
-                alike = values if len(types) == 1 else [v for v in values if type(v) is value_type]
-                if value_type is dict:
-                    yield from leaves(alike, (*above, name))
-                elif value_type is int and max(map(abs, alike)) >= 2**63:
-                    yield (*above, name), "huge", "number", len(alike)
-                else:
-                    yield (*above, name), *kinds[value_type], len(alike)
+    def leaves(values: list, steps: Steps) -> Iterator[tuple[Steps, str, str, int]]:
+        types = set(map(type, values))
+        for value_type in types:
+            alike = values if len(types) == 1 else [v for v in values if type(v) is value_type]
+            if value_type is dict:
+                for name in set().union(*alike):
+                    yield from leaves([v[name] for v in alike if name in v], (*steps, name))
+            elif value_type is int and max(map(abs, alike)) >= 2**63:
+                yield steps, "huge", "number", len(alike)
+            else:
+                yield steps, *kinds[value_type], len(alike)
+            if value_type is list and enter_lists:
+                yield from leaves(list(chain.from_iterable(alike)), (*steps, _ELEMENT))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +187,7 @@ def _field_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             for date, body in zip(batch["matchDate"].to_pylist(), batch["body"]):
                 in_file = {}
                 for steps, kind, json_type, number in leaves(events_in(body.as_py()), ()):
-                    path = ".".join(steps)
+                    path = ".".join("[]" if step is _ELEMENT else step for step in steps)
                     key = in_file[path, json_type] = (steps, path, kind, json_type, date)
                     events[key] += number
                 files.update(in_file.values())

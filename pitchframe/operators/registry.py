@@ -27,7 +27,9 @@ def league_registry(wide: DataFrame, feed: str | None = None) -> DataFrame:
     if feed not in (None, *feeds.values()):
         raise ValueError(f"Unknown feed {feed!r}; the registry has {sorted(feeds.values())}.")
     wanted = [feed] if feed else list(feeds.values())
-    long = wide.withColumnsRenamed(feeds).unpivot(["league", *details], wanted, "feed", "sourceName")
+    long = wide.withColumnsRenamed(feeds).unpivot(
+        ["league", *details], wanted, "feed", "sourceName"
+    )
     return long.where("sourceName IS NOT NULL").select("league", "feed", "sourceName", *details)
 
 
@@ -96,7 +98,9 @@ def team_aliases(alias_files: DataFrame) -> DataFrame:
     teams = alias_files.select(
         "fileId", F.posexplode(members("body")).alias("place", "team", "aliases")
     )
-    listed = teams.withColumn("alias", F.explode(F.try_variant_get("aliases", "$", "array<string>")))
+    listed = teams.withColumn(
+        "alias", F.explode(F.try_variant_get("aliases", "$", "array<string>"))
+    )
     last = keep_latest(listed.where("alias IS NOT NULL"), ["alias"], ["fileId", "place"])
     return last.select("alias", "team")
 

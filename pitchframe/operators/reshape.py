@@ -87,7 +87,9 @@ def flatten_records(payloads: DataFrame, path: str, shape: StructType) -> DataFr
     return records.selectExpr("* EXCEPT (record)", *leaves)
 
 
-def project_columns(rows: DataFrame, schema: StructType | str, keep_rest: bool = False) -> DataFrame:
+def project_columns(
+    rows: DataFrame, schema: StructType | str, keep_rest: bool = False
+) -> DataFrame:
     """The columns of `schema`, in its order and types; absent ones are null.
 
     With `keep_rest`, all other columns follow.

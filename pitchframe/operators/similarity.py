@@ -46,7 +46,9 @@ def similar_names(names: DataFrame, block: str, threshold: float) -> DataFrame:
     return (
         left.join(right, [block, "signature"])
         .where(f"{shared} >= {slack / (1 + slack)}D * {total}")
-        .selectExpr(block, "leftName", "rightName", f"{shared} / ({total} - {shared}) AS similarity")
+        .selectExpr(
+            block, "leftName", "rightName", f"{shared} / ({total} - {shared}) AS similarity"
+        )
         .distinct()
         .where(F.col("similarity") >= threshold)
     )

@@ -25,7 +25,9 @@ from pitchframe.plans import (
     sw,
 )
 
-_MODULES = (registry, fm, sw, runs, events, downloads, quality, linking, results, play, models, steps)
+_MODULES = (
+    registry, fm, sw, runs, events, downloads, quality, linking, results, play, models, steps
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

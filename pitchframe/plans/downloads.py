@@ -1,4 +1,4 @@
-"""Jobs on either side of the downloader: what it should fetch, and what to make of its responses."""
+"""Jobs around the downloader: what it should fetch, and what to make of its responses."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from pitchframe.loads.events import EventLoad
 from pitchframe.loads.payloads import PayloadStore
 from pitchframe.operators import extract
 from pitchframe.operators.incremental import BACKLOG_KEYS
+from pitchframe.operators.landings import FILE_IDENTITY
 from pitchframe.operators.ordering import number_rows
 from pitchframe.operators.registry import Selection, as_choices
 from pitchframe.readers import FmReader, SwReader
-from pitchframe.runtime import output_folder, spread
+from pitchframe.runtime import concurrently, output_folder, spread
 from pitchframe.sources.landing import Landing
 from pitchframe.sources.tables import write_table
 
@@ -35,7 +36,11 @@ def fetch_plan(
     """
     landing = Landing.from_tables(spark, data_dir)
     forced = F.expr("kind = 'season'") & F.col("season").isin(as_choices(running_seasons) or [])
-    fm, sw = (reader(landing).fetch_plan(as_of, max_age, forced) for reader in (FmReader, SwReader))
+    fm, sw = concurrently(
+        spark,
+        lambda: FmReader(landing).fetch_plan(as_of, max_age, forced),
+        lambda: SwReader(landing).fetch_plan(as_of, max_age, forced),
+    )
     return fm.union(sw)
 
 
@@ -87,7 +92,7 @@ def land_responses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = PayloadStore(spark, f"{output_folder(spark, out_dir)}/payload_store")
     store.seed(Landing.from_tables(spark, data_dir))
     store.land(extract.latest_downloads(extract.extract_payloads(_responses(spark, data_dir))))
-    return store.table.read().select(*extract.FILE_IDENTITY, "action", "fetchedAt", "responseId")
+    return store.table.read().select(*FILE_IDENTITY, "action", "fetchedAt", "responseId")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

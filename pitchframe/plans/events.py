@@ -18,7 +18,8 @@ def sw_events(
 ) -> DataFrame:
     """Every landed event, keyed from its file's name. The stored `events` keeps each whole too."""
     reader = SwReader.from_tables(spark, data_dir, leagues=leagues)
-    return reader.store_table("events", reader.events(), output_folder(spark, out_dir)).drop("event")
+    stored = reader.store_table("events", reader.events(), output_folder(spark, out_dir))
+    return stored.drop("event")
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,17 +37,22 @@ def fm_schedule(
 
 def fm_schedule_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of all leagues numbered in one calendar order, undated ones last."""
-    return number_rows(FmReader.from_tables(spark, data_dir).schedule(SCHEDULE_ORDER), SCHEDULE_ORDER)
+    schedule = FmReader.from_tables(spark, data_dir).schedule(columns=SCHEDULE_ORDER)
+    return number_rows(schedule, SCHEDULE_ORDER)
 
 
 def fm_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The detail document of every completed match. The stored `games` also has it as a variant."""
     reader = FmReader.from_tables(spark, data_dir)
-    stored = reader.store_table("games", with_document(reader.games()), output_folder(spark, out_dir))
+    stored = reader.store_table(
+        "games", with_document(reader.games()), output_folder(spark, out_dir)
+    )
     return stored.select(*GAME_KEYS, "details")
 
 
-def fm_team_games(spark: SparkSession, data_dir: str, teams: Selection = FOLLOWED_TEAMS) -> DataFrame:
+def fm_team_games(
+    spark: SparkSession, data_dir: str, teams: Selection = FOLLOWED_TEAMS
+) -> DataFrame:
     """The completed games of some teams with their details, in any league and under any alias."""
     return FmReader.from_tables(spark, data_dir).games(teams)
 

@@ -12,13 +12,17 @@ from pitchframe.models.classifier import TEST_FROM
 from pitchframe.readers import SwReader
 
 
-def expected_goals_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def expected_goals_model(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """The chance of a goal for each later shot, learned from earlier ones."""
     events = SwReader.from_tables(spark, data_dir).clean_events(shots.EXPECTED_GOAL_INPUTS)
     return shots.expected_goals(events, test_from)
 
 
-def match_outcome_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def match_outcome_model(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """The chances of a home win, draw and away win for each later match, from earlier results."""
     return matches.predict_outcomes(SwReader.from_tables(spark, data_dir).results(), test_from)
 
@@ -35,7 +39,9 @@ def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.assign_roles(playing_profiles(events))
 
 
-def action_value_model(spark: SparkSession, data_dir: str, train_before: date | None = None) -> DataFrame:
+def action_value_model(
+    spark: SparkSession, data_dir: str, train_before: date | None = None
+) -> DataFrame:
     """Players ranked by how much their actions change the chances of scoring and conceding."""
     events = SwReader.from_tables(spark, data_dir).clean_events(actions.ACTION_INPUTS)
     return actions.rank_players(actions.value_actions(events, train_before))
@@ -44,6 +50,6 @@ def action_value_model(spark: SparkSession, data_dir: str, train_before: date |
 def action_value_calibration(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
-    """How far to trust the action values: predicted against observed goal rates in later matches."""
+    """How far to trust the action values: predicted and observed goal rates in later matches."""
     events = SwReader.from_tables(spark, data_dir).clean_events(actions.ACTION_INPUTS)
     return actions.held_out_fit(events, test_from)

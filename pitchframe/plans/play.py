@@ -17,7 +17,9 @@ def team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return play.team_totals(_log(spark, data_dir, play.TEAM_TOTAL_INPUTS))
 
 
-def possession_sequences(spark: SparkSession, data_dir: str, max_gap_seconds: int = 30) -> DataFrame:
+def possession_sequences(
+    spark: SparkSession, data_dir: str, max_gap_seconds: int = 30
+) -> DataFrame:
     """Each match cut into possessions, with how each one ended."""
     return play.possessions(_log(spark, data_dir, play.POSSESSION_INPUTS), max_gap_seconds)
 

@@ -34,12 +34,16 @@ def payload_health(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         f"{output_folder(spark, out_dir)}/payload_quarantine",
     )
     return verdicts.groupBy("tableName", "state").agg(
-        F.expr("count(*) AS files"), F.expr("sum(bytes) AS bytes"), F.expr("sum(records) AS records")
+        F.expr("count(*) AS files"),
+        F.expr("sum(bytes) AS bytes"),
+        F.expr("sum(records) AS records"),
     )
 
 
-def match_quality_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Missing and contradictory values in sw matches, by rule. Offenders go to `match_quarantine`."""
+def match_quality_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Missing and contradictory match values, by rule. Offenders go to `match_quarantine`."""
     reader = SwReader.from_tables(spark, data_dir)
     matches = materialize(reader.matches([*quality.RULE_INPUTS, "fileKey", "pageNo", "position"]))
     offenders = write_table(
@@ -57,7 +61,7 @@ def event_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event files that are misnamed, doubled or of no known match, and so distort marks and counts."""
+    """Misnamed, doubled and orphaned event files, which distort marks and counts."""
     reader = SwReader.from_tables(spark, data_dir)
     matches = reader.matches(["league", "matchId", "matchDate", "match"])
     return quality.audit_event_files(reader.manifest(), matches, reader.registry)

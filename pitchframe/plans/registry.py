@@ -23,7 +23,7 @@ def team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aliases of aliases followed to their end, to expose the chains and cycles that need repair."""
+    """Aliases of aliases followed to their end, to expose chains and cycles."""
     return resolve_alias_chains(team_aliases(spark, data_dir))
 
 

@@ -7,6 +7,7 @@ SELECT 'fm' AS feed, league, season, "match", matchId, matchDate::DATE AS matchD
 FROM fm_schedule
 UNION ALL
 SELECT 'sw', league, season, "match", matchId, matchDate, NULL, matchTime, matchStatus,
-    coalesce(matchStatus = 'Played', false), homeTeam, awayTeam, scoreHomeFullTime, scoreAwayFullTime,
+    coalesce(matchStatus = 'Played', false), homeTeam, awayTeam, scoreHomeFullTime,
+    scoreAwayFullTime,
     stage, venue, matchAttendance, matchVar
 FROM sw_matches

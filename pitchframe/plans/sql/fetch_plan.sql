@@ -7,9 +7,11 @@ WITH leagues AS (
 ), wanted (feed, fileKey, kind, forced) AS (
     VALUES ('fm', 'allLeagues.json', 'catalog', false), ('sw', 'leagues.json', 'catalog', false)
     UNION SELECT feed, 'leagues/' || league || '.json', 'league', false FROM leagues
-    UNION SELECT feed, 'seasons/' || league || '_' || season || '.html', 'season', season = '2024-2025'
+    UNION SELECT feed, 'seasons/' || league || '_' || season || '.html', 'season',
+        season = '2024-2025'
     FROM seasons
-    UNION SELECT 'fm', 'matches/' || league || '_' || season || '_' || matchId || '.html', 'match', false
+    UNION SELECT 'fm', 'matches/' || league || '_' || season || '_' || matchId || '.html', 'match',
+        false
     FROM fm_schedule WHERE matchStatus IN ('FT', 'AET', 'Pen')
 ), landed (feed, fileKey, kind, fetched_at) AS (
     SELECT feed, file_key, 'catalog', fetched_at FROM catalog_files

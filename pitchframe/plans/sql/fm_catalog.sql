@@ -3,7 +3,8 @@ WITH sections AS (
     SELECT unnest(json_keys(doc)) AS section, unnest(doc -> '$.*') AS content
     FROM current_catalogs WHERE feed = 'fm' AND file_key = 'allLeagues.json'
 ), blocks AS (
-    SELECT unnest(if(section = 'international', (content -> '$[*]')[:1], content -> '$[*]')) AS block
+    SELECT unnest(if(section = 'international', (content -> '$[*]')[:1], content -> '$[*]'))
+        AS block
     FROM sections WHERE section NOT IN ('favourite', 'popular', 'userSettings')
 ), entries AS (
     SELECT block ->> 'ccode' AS leagueRegion, unnest(block -> '$.leagues[*]') AS entry FROM blocks

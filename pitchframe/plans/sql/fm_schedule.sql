@@ -5,7 +5,8 @@ SELECT league, leagueId, season, seasonId,
     homeName AS homeTeam, homeTeamId, awayName AS awayTeam, awayTeamId,
     home AS scoreHomeFullTime, away AS scoreAwayFullTime, 'https://fm.example' || pageUrl AS url
 FROM (
-    SELECT fm_records.*, coalesce(h.team, homeTeam) AS homeName, coalesce(a.team, awayTeam) AS awayName
+    SELECT fm_records.*, coalesce(h.team, homeTeam) AS homeName,
+        coalesce(a.team, awayTeam) AS awayName
     FROM fm_records
     LEFT JOIN team_aliases AS h ON h.alias = homeTeam
     LEFT JOIN team_aliases AS a ON a.alias = awayTeam

@@ -5,7 +5,8 @@ WITH verdicts AS (
         count(matchId) OVER (PARTITION BY matchId) > 1 AS repeated_id,
         matchDate IS NULL AS no_date,
         coalesce(homeTeamId = awayTeamId, true) AS bad_teams,
-        matchStatus = 'Played' AND (scoreHomeFullTime IS NULL OR scoreAwayFullTime IS NULL) AS no_score,
+        matchStatus = 'Played' AND (scoreHomeFullTime IS NULL OR scoreAwayFullTime IS NULL)
+            AS no_score,
         scoreHomeHalfTime > scoreHomeFullTime OR scoreAwayHalfTime > scoreAwayFullTime
             AS half_time_above_full_time,
         (scoreHomeTotal > scoreAwayTotal AND matchWinner != 'home')

@@ -1,6 +1,7 @@
 -- Season and event payloads counted by state.
 WITH landings AS (
-    SELECT DISTINCT 'fm_season_files' AS tableName, '$.matches.allMatches' AS path, * FROM fm_season_files
+    SELECT DISTINCT 'fm_season_files' AS tableName, '$.matches.allMatches' AS path, *
+    FROM fm_season_files
     UNION ALL BY NAME
     SELECT DISTINCT 'sw_season_files' AS tableName, '$.allMatches' AS path, * FROM sw_season_files
     UNION ALL BY NAME
@@ -9,7 +10,8 @@ WITH landings AS (
     SELECT tableName, strlen(body) AS size, json_extract(try_cast(body AS JSON), path) AS listed,
         CASE
             WHEN row_number() OVER (
-                PARTITION BY tableName, file_key, page_no ORDER BY fetched_at DESC, landing_id DESC) > 1
+                PARTITION BY tableName, file_key, page_no ORDER BY fetched_at DESC,
+                landing_id DESC) > 1
                 THEN 'superseded'
             WHEN coalesce(body, '') = '' THEN 'empty'
             WHEN NOT json_valid(body) THEN 'malformed'

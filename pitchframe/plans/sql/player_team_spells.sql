@@ -9,7 +9,8 @@ SELECT playerId, (row_number() OVER career)::INT AS spell, teamId,
     lag(teamId) OVER career AS previousTeamId,
     min(matchDate) AS firstDate, max(matchDate) AS lastDate, count(*) AS matches
 FROM (
-    SELECT *, n - row_number() OVER (PARTITION BY playerId, teamId ORDER BY n) AS island FROM appearances
+    SELECT *, n - row_number() OVER (PARTITION BY playerId, teamId ORDER BY n) AS island
+    FROM appearances
 )
 GROUP BY playerId, teamId, island
 WINDOW career AS (PARTITION BY playerId ORDER BY min(n))

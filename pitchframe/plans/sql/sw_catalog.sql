@@ -10,7 +10,8 @@ WITH continents AS (
         generate_subscripts(json_extract(a, '$.countries[*]'), 1) AS j
     FROM continents
 ), comps AS (
-    SELECT *, unnest(b -> '$.comps[*]') AS c, generate_subscripts(json_extract(b, '$.comps[*]'), 1) AS k
+    SELECT *, unnest(b -> '$.comps[*]') AS c,
+        generate_subscripts(json_extract(b, '$.comps[*]'), 1) AS k
     FROM countries
 ), firsts AS (
     SELECT a ->> 'id' AS continentId, a ->> 'name' AS continent,

@@ -2,7 +2,8 @@
 WITH landings AS (
     SELECT *, try_cast(body AS JSON) -> '$.allMatches[*]' AS records,
         row_number() OVER (
-            PARTITION BY file_key, page_no ORDER BY fetched_at DESC, landing_id DESC) = 1 AS is_current
+            PARTITION BY file_key, page_no ORDER BY fetched_at DESC, landing_id DESC) = 1
+                AS is_current
     FROM (SELECT DISTINCT * FROM sw_season_files)
 ), listed AS (
     SELECT file_key, landing_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, is_current,
@@ -14,7 +15,8 @@ WITH landings AS (
     FROM listed
 )
 SELECT *, info ->> '$.id' AS matchId, details ->> '$.matchStatus' AS matchStatus,
-    try_cast(regexp_extract(replace(info ->> '$.date', 'Z', ''), '^\d{4}-\d\d-\d\d$') AS DATE) AS matchDate,
+    try_cast(regexp_extract(replace(info ->> '$.date', 'Z', ''), '^\d{4}-\d\d-\d\d$') AS DATE)
+        AS matchDate,
     info ->> '$.contestant[0].id' AS homeTeamId, info ->> '$.contestant[1].id' AS awayTeamId,
     try_cast(details ->> '$.scores.ft.home' AS INT) AS scoreHomeFullTime,
     try_cast(details ->> '$.scores.ft.away' AS INT) AS scoreAwayFullTime

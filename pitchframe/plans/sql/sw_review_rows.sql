@@ -1,7 +1,8 @@
 -- Video reviews and placeholders, with their match's status.
 SELECT league, leagueId, season, seasonId, "match", matchId, matchDate,
     try_cast(v ->> '$.periodId' AS INT) AS matchPeriod, v ->> '$.timeMinSec' AS matchTimestamp,
-    v ->> '$.optaEventId' AS optaEventId, v ->> '$.optaEventUnderReviewId' AS optaEventUnderReviewId,
+    v ->> '$.optaEventId' AS optaEventId,
+    v ->> '$.optaEventUnderReviewId' AS optaEventUnderReviewId,
     v ->> '$.playerName' AS player, v ->> '$.playerId' AS playerId, v ->> '$.type' AS type,
     v ->> '$.decision' AS decision, v ->> '$.outcome' AS outcome, v ->> '$.contestantId' AS teamId,
     matchStatus, reviews IS NULL AS placeholder

@@ -3,7 +3,8 @@ WITH officials AS (
     SELECT record_no, map(list(role), list([officialId, firstName, lastName])) AS o
     FROM sw_record_officials GROUP BY record_no
 ), periods AS (
-    SELECT record_no, list(struct_pack(startTime, endTime, lengthMin, lengthSec) ORDER BY position) AS p
+    SELECT record_no, list(struct_pack(startTime, endTime, lengthMin, lengthSec) ORDER BY position)
+        AS p
     FROM sw_record_periods GROUP BY record_no
 )
 SELECT league, leagueId, info ->> '$.competition.competitionFormat' AS leagueFormat,
@@ -21,7 +22,8 @@ SELECT league, leagueId, info ->> '$.competition.competitionFormat' AS leagueFor
     p[2].startTime AS matchPeriod2StartTime, p[2].endTime AS matchPeriod2EndTime,
     p[2].lengthMin AS matchPeriod2LengthMin, p[2].lengthSec AS matchPeriod2LengthSec,
     season, seasonId,
-    try_cast(replace(info ->> '$.tournamentCalendar.startDate', 'Z', '') AS DATE) AS seasonStartDate,
+    try_cast(replace(info ->> '$.tournamentCalendar.startDate', 'Z', '') AS DATE)
+        AS seasonStartDate,
     try_cast(replace(info ->> '$.tournamentCalendar.endDate', 'Z', '') AS DATE) AS seasonEndDate,
     info ->> '$.stage.name' AS stage, info ->> '$.stage.id' AS stageId,
     info ->> '$.stage.formatId' AS stageFormatId,

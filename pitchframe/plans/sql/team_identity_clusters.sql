@@ -1,6 +1,7 @@
 -- Team ids joined into clubs by the transitive closure of shared names.
 WITH RECURSIVE named AS (
-    SELECT feed, teamId, feed || ':' || teamId AS node, name FROM team_names WHERE teamId IS NOT NULL
+    SELECT feed, teamId, feed || ':' || teamId AS node, name FROM team_names
+    WHERE teamId IS NOT NULL
 ), reach (feed, teamId, node) AS (
     SELECT feed, teamId, node FROM named
     UNION

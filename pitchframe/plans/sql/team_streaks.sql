@@ -6,7 +6,8 @@ WITH numbered AS (
 ), islands AS (
     SELECT *, n - row_number() OVER (PARTITION BY teamId, kind ORDER BY n) AS island
     FROM numbered
-    JOIN (VALUES ('winning', 3), ('unbeaten', 3), ('unbeaten', 1), ('losing', 0)) AS kinds (kind, earned)
+    JOIN (VALUES ('winning', 3), ('unbeaten', 3), ('unbeaten', 1), ('losing', 0))
+        AS kinds (kind, earned)
         USING (earned)
 )
 SELECT teamId, kind, count(*) AS matches, min(matchDate) AS startDate, max(matchDate) AS endDate,

@@ -1,7 +1,8 @@
 -- The usable results with all columns of their records.
 SELECT *, scoreHomeFullTime AS homeGoals, scoreAwayFullTime AS awayGoals,
     ['A', 'D', 'H'][sign(homeGoals - awayGoals) + 2] AS result,
-    coalesce(scoreHomeTotal, homeGoals) AS homeScore, coalesce(scoreAwayTotal, awayGoals) AS awayScore
+    coalesce(scoreHomeTotal, homeGoals) AS homeScore,
+    coalesce(scoreAwayTotal, awayGoals) AS awayScore
 FROM (
     SELECT * FROM sw_wide_records WHERE matchId IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY matchId ORDER BY origin DESC) = 1

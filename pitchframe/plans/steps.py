@@ -60,7 +60,9 @@ def attach_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fm match records under the feed's own dotted field names."""
     pages = FmReader.from_tables(spark, data_dir).season_pages().select("fileKey", "pageNo", "body")
-    return reshape.flatten_records(pages, fm.MATCH_LIST, reshape.record_shape(fm.MATCH_FIELDS.values()))
+    return reshape.flatten_records(
+        pages, fm.MATCH_LIST, reshape.record_shape(fm.MATCH_FIELDS.values())
+    )
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def parse_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fm score as written and as read."""
     home, away = derive.split_score("scoreStr")
-    return _fm_records(spark, data_dir).select(*_MATCH, "scoreStr", home.alias("home"), away.alias("away"))
+    return _fm_records(spark, data_dir).select(
+        *_MATCH, "scoreStr", home.alias("home"), away.alias("away")
+    )
 
 
 def game_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +129,16 @@ def completed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.completed_matches(FmReader.from_tables(spark, data_dir).schedule(), "fm")
 
 
-def filter_by_team(spark: SparkSession, data_dir: str, teams: Selection = FOLLOWED_TEAMS) -> DataFrame:
+def filter_by_team(
+    spark: SparkSession, data_dir: str, teams: Selection = FOLLOWED_TEAMS
+) -> DataFrame:
     """The fm fixtures and results of some teams, played or not."""
     return matches.filter_by_team(FmReader.from_tables(spark, data_dir).schedule(), teams)
 
 
-def select_seasons(spark: SparkSession, data_dir: str, seasons: Selection = FOLLOWED_SEASONS) -> DataFrame:
+def select_seasons(
+    spark: SparkSession, data_dir: str, seasons: Selection = FOLLOWED_SEASONS
+) -> DataFrame:
     """The core sw matches of some seasons, in all leagues."""
     return SwReader.from_tables(spark, data_dir, seasons=seasons).matches(matches.CORE_COLUMNS)
 

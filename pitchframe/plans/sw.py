@@ -76,7 +76,9 @@ def sw_matches_upsert(
     return store.read()
 
 
-def match_change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_change_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every version of each match's date, status and score, stored as `match_history`."""
     seen = sightings_in(Landing.from_tables(spark, data_dir)["sw_season_files"])
     return write_table(change_history(seen), f"{output_folder(spark, out_dir)}/match_history")

@@ -128,7 +128,9 @@ class FmReader(Reader):
         """Completed matches whose file has landed. `details` is null unless it is sound JSON."""
         completed = self._completed(team)
         games = self.with_details(completed, few=team is not None or self._is_narrowed())
-        return games.select(*completed.columns, F.when(is_json("body"), games.body).alias("details"))
+        return games.select(
+            *completed.columns, F.when(is_json("body"), games.body).alias("details")
+        )
 
     def with_details(self, matches: DataFrame, few: bool = False) -> DataFrame:
         """The matches whose detail file has landed, with its current `body`.
@@ -156,7 +158,11 @@ class FmReader(Reader):
 
     def _describe_seasons(self, listed: DataFrame) -> DataFrame:
         return listed.select(
-            "league", "listed", "leagueId", season_label("listed"), season_url("leagueUrl", "listed")
+            "league",
+            "listed",
+            "leagueId",
+            season_label("listed"),
+            season_url("leagueUrl", "listed"),
         ).toDF("league", "seasonId", "leagueId", "season", "seasonUrl")
 
     def _completed(self, team: Selection) -> DataFrame:

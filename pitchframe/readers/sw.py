@@ -22,7 +22,6 @@ from pitchframe.operators.incremental import (
     event_backlog,
     event_candidates,
     event_manifest,
-    high_water_marks,
 )
 from pitchframe.operators.matches import CORE_COLUMNS, truncate_games, unnest_var
 from pitchframe.operators.open_schema import flatten_events
@@ -147,7 +146,9 @@ class SwReader(Reader):
 
     def _leagues_behind(self, table: str) -> DataFrame:
         leagues = super()._leagues_behind(table)
-        return leagues.join(high_water_marks(self.manifest()), "league") if table == "events" else leagues
+        if table != "events":
+            return leagues
+        return leagues.join(self.manifest().select("league").distinct(), "league")
 
     def _describe_seasons(self, listed: DataFrame) -> DataFrame:
         described = listed.withColumns(parse_season_url("listed"))

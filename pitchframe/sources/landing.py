@@ -7,6 +7,7 @@ delivered twice; `pitchframe.operators.landings` sorts that out.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -88,21 +89,19 @@ class Landing:
 
         The default registry applies. Of `alias_paths` later files win and absent ones are skipped.
         """
+        scan = partial(scan_payloads, spark, root)
+        return cls(spark, partial(_from_payloads, spark, scan, alias_paths))
 
-        def load(table: str) -> DataFrame:
-            if table == "league_registry":
-                return _literal_table(spark, table, DEFAULT_LEAGUES)
-            if table == "alias_files":
-                return _alias_files(spark, alias_paths)
-            if table == "raw_responses":
-                return _literal_table(spark, table, ())
-            # A folder holds one landing and one page of each file.
-            payloads = scan_payloads(spark, root, *FILE_TABLES[table]).withColumns(
-                {"landingId": F.xxhash64("feed", "fileKey", "fetchedAt"), "pageNo": F.expr("1L")}
-            )
-            return payloads.select(*map(_camel_case, _column_names(table)))
+    @classmethod
+    def from_payloads(cls, payloads: DataFrame, alias_paths: Sequence[str] = ()) -> Landing:
+        """As `from_folder`, from a table of files: a compacted folder or the payload store."""
 
-        return cls(spark, load)
+        def select(feed: str | None, kind: str) -> DataFrame:
+            of_kind = payloads.where(f"kind = '{kind}'")
+            return of_kind.where(f"feed = '{feed}'") if feed else of_kind
+
+        spark = payloads.sparkSession
+        return cls(spark, partial(_from_payloads, spark, select, alias_paths))
 
 
 def stream_table(
@@ -114,6 +113,26 @@ def stream_table(
     return _camel_cased(arriving.parquet(folder))
 
 
+def _from_payloads(
+    spark: SparkSession,
+    select: Callable[[str | None, str], DataFrame],
+    alias_paths: Sequence[str],
+    table: str,
+) -> DataFrame:
+    """An input table, where `select(feed, kind)` gives the one landing that each file has."""
+    if table == "league_registry":
+        return _literal_table(spark, table, DEFAULT_LEAGUES)
+    if table == "alias_files":
+        return _alias_files(spark, alias_paths)
+    if table == "raw_responses":
+        return _literal_table(spark, table, ())
+    payloads = select(*FILE_TABLES[table])
+    if "pageNo" not in payloads.columns:
+        payloads = payloads.withColumn("pageNo", F.expr("1L"))
+    landings = payloads.withColumn("landingId", F.xxhash64("fileKey", "pageNo", "fetchedAt"))
+    return landings.select(*map(_camel_case, _column_names(table)))
+
+
 def _camel_case(name: str) -> str:
     first, *rest = name.split("_")
     return first + "".join(word.capitalize() for word in rest)

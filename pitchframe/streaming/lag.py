@@ -32,7 +32,9 @@ def watch_event_lag(
     maxima, so repeating a batch changes nothing.
     """
     listed = parse_matches(landings, ["matchId", "matchStatus", "matchDate", "fetchedAt"])
-    results = completed_matches(listed, "sw").selectExpr("matchId", "matchDate", "fetchedAt AS resultAt")
+    results = completed_matches(listed, "sw").selectExpr(
+        "matchId", "matchDate", "fetchedAt AS resultAt"
+    )
     arrivals = event_manifest(files).selectExpr("matchId", "fetchedAt AS eventsAt")
     table = Table(landings.sparkSession, f"{out_dir}/event_lag", ["firstYear"])
     combine = partial(_combine, max_lag_days)

@@ -16,7 +16,9 @@ from pitchframe.streaming.base import start
 _HOURLY = "feed STRING, hourStart TIMESTAMP, responses BIGINT, rejected BIGINT, items BIGINT"
 
 
-def extract_responses(responses: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def extract_responses(
+    responses: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append each response once to `{out_dir}/payloads`, partitioned by `outcome`.
 
     The partition `rejected` is the quarantine: it keeps the body and the reason.
@@ -46,7 +48,7 @@ def apply_responses(out_dir: str, responses: DataFrame, batch: int) -> None:
 
 
 def hourly_failure_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per feed and UTC hour of the fetch: responses so far, accepted and rejected, and their items."""
+    """Per feed and UTC hour: the responses so far, accepted and rejected, and their items."""
     counts = BatchLog(spark, f"{out_dir}/hourly").read(_HOURLY)
     return counts.groupBy("feed", "hourStart").agg(
         F.expr("sum(responses) AS responses"),

@@ -57,7 +57,7 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def write_tables(folder: Path, **tables) -> str:
-    """All input tables. By default both feeds list `LEAGUES` with `SEASONS`, and the rest is empty."""
+    """All input tables. Those not given are the `listings`, or empty."""
     contents = {**listings(), **tables}
     for table in TABLE_SCHEMAS:
         write_rows(folder / f"{table}.parquet", table, contents.get(table, ()))
@@ -91,7 +91,9 @@ def listings() -> dict[str, list[tuple]]:
     }
 
 
-def fm_record(match_id, home="Harbour", away="Hill", status="FT", time="2024-03-01T17:00:00Z") -> dict:
+def fm_record(
+    match_id, home="Harbour", away="Hill", status="FT", time="2024-03-01T17:00:00Z"
+) -> dict:
     return {
         "id": match_id,
         "roundName": 1,
@@ -114,7 +116,9 @@ def sw_record(
             "description": f"{home} vs {away}",
             "contestant": [{"id": home.lower(), "name": home}, {"id": away.lower(), "name": away}],
         },
-        "liveData": {"matchDetails": {"matchStatus": status, "scores": {"ft": score, "total": score}}},
+        "liveData": {
+            "matchDetails": {"matchStatus": status, "scores": {"ft": score, "total": score}}
+        },
     }
 
 

@@ -1,7 +1,7 @@
 """Small input tables with far more dirt than any feed has. All of it is made up for the tests.
 
 Any value at any depth may be missing, null or of the wrong kind. Bodies are cut off or followed by
-junk, rows repeat, landings tie, and one team, one match and one page hold a large share of the rows.
+junk, rows repeat, landings tie, and one team, one match and one page hold many of the rows.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from pathlib import Path
 from tests import builders
 from tests.builders import LEAGUES, SEASONS, day
 
-_TEAMS = ["Gridedavik Rovers", "Harbour", "Hill Town", "A/B_Works", "Émigré FC", "St. Oak's", "Vale"]
+_TEAMS = [
+    "Gridedavik Rovers", "Harbour", "Hill Town", "A/B_Works", "Émigré FC", "St. Oak's", "Vale"
+]
 _SPELLINGS = {"Harbour": "HARBOUR", "Hill Town": "Hill-Town", "Vale": "Old Vale"}
 _DATES = ["2023-08-05", "2023-10-29", "2023-12-31", "2024-02-29", "2024-03-01", "2024-11-02"]
 _KICKOFFS = ["{}T17:00:00Z", "{}T23:30:00-02:00", "{} 17:00:00", "{}T17:00:00.250Z", "TBD", ""]
 _ROLES = ["Main", "Main", "main", "Assistant VAR Official", "Fourth official", "Goal line judge"]
+_SELECTOR = "<DIV id=seasonlist><option value='/soccer/x-2024/s1/fixtures?a&amp;b'><option>"
 _MISFITS = [None, "n/a", "", 7, [], {}]
 
 
@@ -57,23 +60,35 @@ class _Generator:
         return self.chance.sample(repeated, len(repeated))
 
     def fm_record(self, fixture: dict) -> dict:
-        home, away = (self.pick([t, t, _SPELLINGS.get(t, t)]) for t in (fixture["home"], fixture["away"]))
+        home, away = (
+            self.pick([t, t, _SPELLINGS.get(t, t)]) for t in (fixture["home"], fixture["away"])
+        )
         time = self.pick([_KICKOFFS[0], self.pick([*_KICKOFFS, "01 Mar 2024 17:00"])])
         status = self.pick(["FT", "FT", "AET", "Pen", "PP", "ft"])
-        record = builders.fm_record(2**33 + fixture["id"], home, away, status, time.format(fixture["date"]))
-        record["status"]["scoreStr"] = self.pick(["2 - 1", "1-1", " 0  -  3 ", "1 - ?", "1 - 2 - 3"])
+        record = builders.fm_record(
+            2**33 + fixture["id"], home, away, status, time.format(fixture["date"])
+        )
+        record["status"]["scoreStr"] = self.pick(
+            ["2 - 1", "1-1", " 0  -  3 ", "1 - ?", "1 - 2 - 3"]
+        )
         return record
 
     def sw_record(self, fixture: dict) -> dict:
         goals = self.chance.choices([0, 1, 2, 3, -1], [8, 8, 8, 4, 1], k=2)
         status = "Played" if self.chance.random() < 0.9 else "Fixture"
         date = fixture["date"] if self.chance.random() < 0.95 else "2023-02-30"
-        record = builders.sw_record(f"m{fixture['id']}", fixture["home"], fixture["away"], goals, date, status)
+        record = builders.sw_record(
+            f"m{fixture['id']}", fixture["home"], fixture["away"], goals, date, status
+        )
         info, live = record["matchInfo"], record["liveData"]
         info["series"] = {"name": self.pick(["North", None])}
         pair = {fixture["home"], fixture["away"]}
         related = self.pick([f["id"] for f in self.fixtures if {f["home"], f["away"]} == pair])
-        period = {"start": f"{fixture['date']}T17:00:00Z", "end": f"{fixture['date']} 17:47:05", "lengthMin": 47}
+        period = {
+            "start": f"{fixture['date']}T17:00:00Z",
+            "end": f"{fixture['date']} 17:47:05",
+            "lengthMin": 47,
+        }
         live["matchDetails"] |= {
             "winner": self.pick(["home", "away", "draw"]),
             "leg": self.pick([1, 2]),
@@ -82,12 +97,16 @@ class _Generator:
             "period": [period] * self.pick([0, 2, 5]),
         }
         for kind in ("ht", "pen"):
-            live["matchDetails"]["scores"][kind] = {"home": self.pick([0, 1]), "away": self.pick([0, 1])}
+            live["matchDetails"]["scores"][kind] = {
+                "home": self.pick([0, 1]), "away": self.pick([0, 1])
+            }
         for parent in (info, live):
             if self.chance.random() < 0.3:
                 parent["var"] = self.pick(["1", "0", None])
             if self.chance.random() < 0.4:
-                parent["VAR"] = [self.review() for _ in range(self.pick([0, 1, 2]))] * self.pick([1, 2])
+                parent["VAR"] = [
+                    self.review() for _ in range(self.pick([0, 1, 2]))
+                ] * self.pick([1, 2])
             if self.chance.random() < 0.6:
                 officials = [self.official() for _ in range(self.pick([0, 2, 4]))]
                 crowd = self.pick([self.chance.randint(-500, 9000)] * 4 + ["12,345", 0])
@@ -107,17 +126,23 @@ class _Generator:
     def official(self) -> dict:
         number = self.chance.randrange(5)
         first = self.pick([f"First{number}", None])
-        return {"id": f"r{number}", "type": self.pick(_ROLES), "firstName": first, "lastName": "Last"}
+        return {
+            "id": f"r{number}", "type": self.pick(_ROLES), "firstName": first, "lastName": "Last"
+        }
 
     def pages(self, record, wrap) -> list[tuple]:
-        files = [(league, season, page) for league in LEAGUES for season in SEASONS for page in (1, 3)]
+        files = [
+            (league, season, page) for league in LEAGUES for season in SEASONS for page in (1, 3)
+        ]
         landings = []
         for number, (league, season, page) in enumerate(files * 2 + files[:1] * 18):
             where = {"league": league, "season": season}
             own = [f for f in self.fixtures if f["where"] == where and f["id"] % 2 == page // 2]
             listed = [f for f in own if self.chance.random() < 0.9] + own[:1] + self.fixtures[:1]
             body = self.body(wrap([record(fixture) for fixture in listed]))
-            landings.append((number, f"seasons/{league}_{season}.html", page, body, self.fetch_time()))
+            landings.append(
+                (number, f"seasons/{league}_{season}.html", page, body, self.fetch_time())
+            )
         return self.with_copies(landings)
 
     def fetch_time(self):
@@ -129,7 +154,12 @@ class _Generator:
             second = max(second + self.pick([0, 2, 5, 30, 31, -9]), 0)
             team = self.pick([team, team, fixture["home"], fixture["away"]])
             x, y, end_x, end_y = (self.coordinate() for _ in range(4))
-            values = {1: str(end_x), 2: end_y, 3: self.pick(["foot", "head"]), 4: self.pick(["red", "yellow"])}
+            values = {
+                1: str(end_x),
+                2: end_y,
+                3: self.pick(["foot", "head"]),
+                4: self.pick(["red", "yellow"]),
+            }
             qualifiers = [{"id": id_, "value": value} for id_, value in values.items()]
             event = builders.event(
                 self.pick([number] * 9 + [0]),
@@ -160,8 +190,13 @@ class _Generator:
         keys = [self.event_key(fixture) for fixture in played]
         keys += [self.event_key(fixture, match="Renamed") for fixture in played[::5]]
         keys += [self.event_key(played[0], match=f"Copy_{number}") for number in range(20)]
-        keys += [self.event_key(played[1], league="AVL-Crown"), self.event_key(played[1], date="2023-02-30")]
-        keys += [builders.event_file_key("m999"), keys[0] + ".part", "events/copy.json", "events/_.html"]
+        keys += [
+            self.event_key(played[1], league="AVL-Crown"),
+            self.event_key(played[1], date="2023-02-30"),
+        ]
+        keys += [
+            builders.event_file_key("m999"), keys[0] + ".part", "events/copy.json", "events/_.html"
+        ]
         return [
             (key, self.body({"allEvents": self.events(fixture)}), self.fetch_time())
             for key, fixture in zip(keys, played * 3)
@@ -172,10 +207,16 @@ class _Generator:
         for number, fixture in enumerate(self.fixtures[::2] + self.fixtures[::5]):
             values = [4, "2.5", -1.25, "55%", "1e3", True]
             stats = [
-                {"key": self.pick(["shots", "Shots", "xg"]), "home": self.pick(values), "away": self.pick(values)}
+                {
+                    "key": self.pick(["shots", "Shots", "xg"]),
+                    "home": self.pick(values),
+                    "away": self.pick(values),
+                }
                 for _ in range(4)
             ]
-            key = "matches/{league}_{season}_{id}.html".format(id=2**33 + fixture["id"], **fixture["where"])
+            key = "matches/{league}_{season}_{id}.html".format(
+                id=2**33 + fixture["id"], **fixture["where"]
+            )
             landings.append((number, key, self.body({"stats": stats}), self.fetch_time()))
         return self.with_copies(landings)
 
@@ -183,17 +224,34 @@ class _Generator:
         asked = []
         for fixture in self.fixtures[::2] * 2:
             argument = self.body({"liveData": {"event": self.events(fixture)[:5]}})
-            body = self.pick(["cb({})", "/**/ cb({}) ;\n", "cb({});", "other({})", "cb({}) x"]).format(argument)
-            asked.append(("sw", self.event_key(fixture), None, "allEvents", self.pick(["cb", None]), body))
+            body = self.pick(
+                ["cb({})", "/**/ cb({}) ;\n", "cb({});", "other({})", "cb({}) x"]
+            ).format(argument)
+            asked.append(
+                ("sw", self.event_key(fixture), None, "allEvents", self.pick(["cb", None]), body)
+            )
         catalog = builders.listings()["catalog_files"][1][3]
         for league in LEAGUES * 3:
             season = f"seasons/{league}_{self.pick(SEASONS)}.html"
-            selector = "<DIV id=seasonlist><option value='/soccer/x-2024/s1/fixtures?a&amp;b'><option>"
             script = f"<script type='application/json'>{self.body(catalog)}</script>"
             asked += [
                 ("fm", season, self.pick([1, 2]), None, None, self.body({"matches": {}})),
-                ("sw", season, self.pick([1, 2]), "allMatches", "c.b", f"c.b({self.body({'match': []})})"),
-                ("sw", f"leagues/{league}.json", None, "allAvailableSeasons", None, self.pick([selector, ""])),
+                (
+                    "sw",
+                    season,
+                    self.pick([1, 2]),
+                    "allMatches",
+                    "c.b",
+                    f"c.b({self.body({'match': []})})",
+                ),
+                (
+                    "sw",
+                    f"leagues/{league}.json",
+                    None,
+                    "allAvailableSeasons",
+                    None,
+                    self.pick([_SELECTOR, ""]),
+                ),
                 ("sw", "leagues.json", None, "continents", None, script * self.pick([1, 2])),
             ]
         return self.with_copies([(n, *row, self.fetch_time()) for n, row in enumerate(asked)])
@@ -201,12 +259,26 @@ class _Generator:
     def tables(self) -> dict[str, list[tuple]]:
         listings = builders.listings()
         listed_twice = {"allAvailableSeasons": ["2024", None, "2024", "2023/2024", "2024/2025"]}
-        aliases = {"Harbour": ["HARBOUR", None], "Hill": ["Vale"], "Vale": ["Hill", "Dale"], "x": '["y"]'}
+        aliases = {
+            "Harbour": ["HARBOUR", None], "Hill": ["Vale"], "Vale": ["Hill", "Dale"], "x": '["y"]'
+        }
         return {
-            "league_registry": [*listings["league_registry"], ("ZZ-Gone", "ZZ-Gone", "", "Gone", None, "ZZ", None)],
-            "league_files": [*listings["league_files"], (9, "fm", f"leagues/{LEAGUES[1]}.json", listed_twice, day(0))],
-            "alias_files": [(1, {"Zed": ["HARBOUR"], "Self": ["Self", "Me"]}), (2, aliases), (3, '{"a": ["b"]'), (4, None)],
-            "fm_season_files": self.pages(self.fm_record, lambda records: {"matches": {"allMatches": records}}),
+            "league_registry": [
+                *listings["league_registry"], ("ZZ-Gone", "ZZ-Gone", "", "Gone", None, "ZZ", None)
+            ],
+            "league_files": [
+                *listings["league_files"],
+                (9, "fm", f"leagues/{LEAGUES[1]}.json", listed_twice, day(0)),
+            ],
+            "alias_files": [
+                (1, {"Zed": ["HARBOUR"], "Self": ["Self", "Me"]}),
+                (2, aliases),
+                (3, '{"a": ["b"]'),
+                (4, None),
+            ],
+            "fm_season_files": self.pages(
+                self.fm_record, lambda records: {"matches": {"allMatches": records}}
+            ),
             "sw_season_files": self.pages(self.sw_record, lambda records: {"allMatches": records}),
             "match_files": self.match_files(),
             "event_files": self.event_files(),

@@ -25,7 +25,8 @@ from tests.builders import event, event_file, frame, sw_page, sw_record, write_t
 from tests.compare import assert_same_rows, records, rows, run_sql
 
 PROFILES_SQL = standalone("""
-    SELECT playerId, count(*) AS actions, avg(x / 100) AS meanX, avg((typeId = 1)::INT) AS passShare,
+    SELECT playerId, count(*) AS actions, avg(x / 100) AS meanX,
+        avg((typeId = 1)::INT) AS passShare,
         avg((typeId IN (2, 3))::INT) AS defenceShare, avg((typeId IN (4, 5))::INT) AS shotShare
     FROM clean_events WHERE typeId BETWEEN 1 AND 5 AND x IS NOT NULL AND playerId IS NOT NULL
     GROUP BY playerId HAVING count(*) >= 10""")
@@ -36,7 +37,10 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=[("spark", "small_tables"), ("spark", "odd_tables"), ("cramped", "mixed_league")], ids="-".join)
+@pytest.fixture(
+    params=[("spark", "small_tables"), ("spark", "odd_tables"), ("cramped", "mixed_league")],
+    ids="-".join,
+)
 def setting(request) -> tuple:
     return tuple(map(request.getfixturevalue, request.param))
 
@@ -45,7 +49,9 @@ def setting(request) -> tuple:
 def mixed_league(tmp_path) -> str:
     """One league with a large group of teams, led by a very busy one, and two small groups."""
     chance = random.Random(1)
-    pairs = [("Hub", chance.choice("ABCD")) for _ in range(15)] + [chance.sample("ABCD", 2) for _ in range(15)]
+    pairs = [("Hub", chance.choice("ABCD")) for _ in range(15)] + [
+        chance.sample("ABCD", 2) for _ in range(15)
+    ]
     pairs += [("P", "Q"), ("Q", "P"), ("X", "Y")]
     played = [
         sw_record(f"m{n}", *pair, chance.choices(range(3), k=2), f"2024-03-0{chance.randint(1, 3)}")
@@ -57,23 +63,39 @@ def mixed_league(tmp_path) -> str:
 def test_components_of_chains_hubs_and_loops(any_session):
     chance = random.Random(2)
     chain = chance.sample(range(100, 200), 100)
-    edges = [*itertools.pairwise(chain), *((300, spoke) for spoke in range(250, 299)), (1, 2), (2, 1), (7, 7)]
+    edges = [
+        *itertools.pairwise(chain),
+        *((300, spoke) for spoke in range(250, 299)),
+        (1, 2),
+        (2, 1),
+        (7, 7),
+    ]
     chance.shuffle(edges)
-    expected = [(n, 100) for n in chain] + [(n, 250) for n in [*range(250, 299), 300]] + [(1, 1), (2, 1)]
-    assert_same_rows(rows(connected_components(frame(any_session, "a BIGINT, b BIGINT", *edges))), expected)
+    expected = [(n, 100) for n in chain] + [
+        (n, 250) for n in [*range(250, 299), 300]
+    ] + [(1, 1), (2, 1)]
+    assert_same_rows(
+        rows(connected_components(frame(any_session, "a BIGINT, b BIGINT", *edges))), expected
+    )
 
 
 def test_pointers_are_followed_through_long_chains_and_into_cycles(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(70)]
     others = [("a", "b"), ("b", "a"), ("tail", "a"), ("self", "self"), ("near", "self")]
     expected = [(f"c{n}", "c70", 70 - n) for n in range(70)]
-    expected += [(node, None, None) for node in ("a", "b", "tail")] + [("self", "self", 0), ("near", "self", 1)]
-    assert_same_rows(rows(follow_pointers(frame(spark, "a STRING, b STRING", *chain, *others))), expected)
+    expected += [(node, None, None) for node in ("a", "b", "tail")] + [
+        ("self", "self", 0), ("near", "self", 1)
+    ]
+    assert_same_rows(
+        rows(follow_pointers(frame(spark, "a STRING, b STRING", *chain, *others))), expected
+    )
 
 
 def test_rows_are_numbered_without_gaps_when_most_are_equal(cramped):
     values = ["same"] * 300 + [None] * 5 + ["a", "Z", "é", "zz"]
-    numbered = number_rows(frame(cramped, "value STRING", *((value,) for value in values)), ["value"])
+    numbered = number_rows(
+        frame(cramped, "value STRING", *((value,) for value in values)), ["value"]
+    )
     expected = ["Z", "a", *["same"] * 300, "zz", "é", *[None] * 5]
     assert sorted(rows(numbered)) == list(enumerate(expected, start=1))
 
@@ -81,20 +103,28 @@ def test_rows_are_numbered_without_gaps_when_most_are_equal(cramped):
 def test_elo_replays_every_league_in_order(setting):
     spark, tables = setting
     rating, expected = defaultdict(lambda: 1500.0), []
-    for match in sorted(records(run_sql(tables, definition("match_results"))), key=lambda m: (m["matchDate"], m["matchId"])):
+    for match in sorted(
+        records(run_sql(tables, definition("match_results"))), key=lambda m: (
+            m["matchDate"], m["matchId"]
+        )
+    ):
         home, away = ((match["league"], match[side]) for side in ("homeTeamId", "awayTeamId"))
         before = rating[home], rating[away]
         chance = 1 / (1 + 10 ** ((before[1] - before[0] - 60) / 400))
         gain = 20 * ({"H": 1, "D": 0.5, "A": 0}[match["result"]] - chance)
         rating[home] += gain
         rating[away] -= gain
-        expected.append((match["matchId"], *home, away[1], *before, chance, rating[home], rating[away]))
+        expected.append(
+            (match["matchId"], *home, away[1], *before, chance, rating[home], rating[away])
+        )
     assert_same_rows(rows(results.elo_ratings(spark, tables)), expected)
 
 
 def test_colley_ratings_solve_their_equations(setting):
     spark, tables = setting
-    played = rows(run_sql(tables, definition("match_results")), "homeTeamId", "awayTeamId", "result")
+    played = rows(
+        run_sql(tables, definition("match_results")), "homeTeamId", "awayTeamId", "result"
+    )
     teams = sorted({team for match in played for team in match[:2]})
     met, beat = np.zeros((2, len(teams), len(teams)), int)
     for home, away, result in played:
@@ -119,21 +149,35 @@ def exact_page_ranks(edges: list[tuple]) -> list[tuple]:
             weights[nodes.index(source), nodes.index(target)] = weight
         spread = np.where(weights.any(1, keepdims=True), weights, 1)
         moves = spread / spread.sum(1, keepdims=True)
-        rank = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
-        ranks += zip(itertools.repeat(graph), nodes, *(a.tolist() for a in (weights.sum(1), weights.sum(0), rank)))
+        rank = np.linalg.solve(
+            np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))
+        )
+        ranks += zip(
+            itertools.repeat(graph),
+            nodes,
+            *(a.tolist() for a in (weights.sum(1), weights.sum(0), rank)),
+        )
     return ranks
 
 
 def test_pass_centrality_is_page_rank(spark, tables):
-    edges = rows(run_sql(tables, definition("pass_network")), "teamId", "passerId", "receiverId", "passes")
-    assert_same_rows(rows(play.player_pass_centrality(spark, tables)), exact_page_ranks(edges), 1e-8)
+    edges = rows(
+        run_sql(tables, definition("pass_network")), "teamId", "passerId", "receiverId", "passes"
+    )
+    assert_same_rows(
+        rows(play.player_pass_centrality(spark, tables)), exact_page_ranks(edges), 1e-8
+    )
 
 
 def test_page_rank_of_a_graph_too_large_for_a_task(cramped):
     chance = random.Random(3)
-    edges = [("large", a, b, chance.randint(2, 3)) for a in "abcdefgh" for b in "abcdefghz" if a != b]
+    edges = [
+        ("large", a, b, chance.randint(2, 3)) for a in "abcdefgh" for b in "abcdefghz" if a != b
+    ]
     edges += [("small", "a", "b", 1)]
-    ranks = page_rank(frame(cramped, "graph STRING, source STRING, target STRING, weight BIGINT", *edges))
+    ranks = page_rank(
+        frame(cramped, "graph STRING, source STRING, target STRING, weight BIGINT", *edges)
+    )
     assert_same_rows(rows(ranks), [(*row[:2], row[-1]) for row in exact_page_ranks(edges)], 1e-8)
 
 
@@ -154,14 +198,19 @@ def test_threat_is_the_limit_of_playing_on(spark, tables):
         threat = np.zeros(50)
         for _ in range(3000):
             threat = (goals + moves @ threat) / np.maximum(actions, 1)
-        expected += [(league, *divmod(z, 5), int(actions[z]), int(goals[z]), float(threat[z])) for z in range(50)]
+        expected += [
+            (league, *divmod(z, 5), int(actions[z]), int(goals[z]), float(threat[z]))
+            for z in range(50)
+        ]
     assert_same_rows(rows(play.expected_threat_grid(spark, tables)), expected)
 
 
 def test_passing_in_a_closed_loop_threatens_nothing(spark, tmp_path):
     back_to_start = [{"id": 1, "value": "50"}, {"id": 2, "value": "50"}]
     events = [event(1, qualifier=back_to_start), event(2, type_id=5, x=100)]
-    grid = play.expected_threat_grid(spark, write_tables(tmp_path, event_files=[event_file("m1", events)]))
+    grid = play.expected_threat_grid(
+        spark, write_tables(tmp_path, event_files=[event_file("m1", events)])
+    )
     assert sorted(rows(grid.where("actions > 0"), "zoneX", "threat")) == [(5, 0.0), (9, 1.0)]
 
 
@@ -172,7 +221,9 @@ def assert_exact_neighbours(found: list[tuple], points: dict, count: int) -> Non
         expected += [(name, rank, float(d)) for rank, d in enumerate(distances, start=1)]
     assert_same_rows([(name, rank, distance) for name, rank, _, distance in found], expected)
     assert len({(name, peer) for name, _, peer, _ in found if name != peer}) == len(found)
-    assert all(math.isclose(math.dist(points[a], points[b]), d, abs_tol=1e-9) for a, _, b, d in found)
+    assert all(
+        math.isclose(math.dist(points[a], points[b]), d, abs_tol=1e-9) for a, _, b, d in found
+    )
 
 
 def test_similar_players_are_the_true_nearest(spark, tables):
@@ -183,10 +234,16 @@ def test_similar_players_are_the_true_nearest(spark, tables):
 @pytest.mark.parametrize("size", [1, 3, 600])
 def test_neighbours_with_tiny_cells_an_outlier_and_many_equal_points(spark, size):
     chance = random.Random(4)
-    points = {f"p{n}": (chance.random(), chance.random()) if n % 3 else (0.5, 0.5) for n in range(size)}
+    points = {
+        f"p{n}": (chance.random(), chance.random()) if n % 3 else (0.5, 0.5) for n in range(size)
+    }
     points["p0"] = (9.0, 9.0)
-    table = frame(spark, "id STRING, a DOUBLE, b DOUBLE", *((name, *at) for name, at in points.items()))
-    assert_exact_neighbours(rows(nearest_neighbours(table, "id", ["a", "b"], 5, cell_size=6)), points, 5)
+    table = frame(
+        spark, "id STRING, a DOUBLE, b DOUBLE", *((name, *at) for name, at in points.items())
+    )
+    assert_exact_neighbours(
+        rows(nearest_neighbours(table, "id", ["a", "b"], 5, cell_size=6)), points, 5
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
@@ -197,10 +254,21 @@ def test_the_name_join_misses_no_pair(spark, threshold):
 
     chance = random.Random(5)
     stems = ["".join(chance.choices("abC0 é", k=chance.randint(0, 24))) for _ in range(120)]
-    left, right = set(stems), {stem[chance.randint(0, 1) :] + chance.choice(["", "a", "-ab"]) for stem in stems}
-    pairs = [(a, b, len(grams(a) & grams(b)) / len(grams(a) | grams(b))) for a in left for b in right if grams(a)]
-    names = [("x", name, side is left) for side in (left, right) for name in side] + [("x", None, True)]
-    found = similar_names(frame(spark, "block STRING, name STRING, isLeft BOOLEAN", *names), "block", threshold)
+    left, right = set(stems), {
+        stem[chance.randint(0, 1) :] + chance.choice(["", "a", "-ab"]) for stem in stems
+    }
+    pairs = [
+        (a, b, len(grams(a) & grams(b)) / len(grams(a) | grams(b)))
+        for a in left
+        for b in right
+        if grams(a)
+    ]
+    names = [
+        ("x", name, side is left) for side in (left, right) for name in side
+    ] + [("x", None, True)]
+    found = similar_names(
+        frame(spark, "block STRING, name STRING, isLeft BOOLEAN", *names), "block", threshold
+    )
     assert_same_rows(rows(found.drop("block")), [pair for pair in pairs if pair[2] >= threshold])
 
 
@@ -217,8 +285,10 @@ def test_distinct_player_estimates_are_close(spark, tables):
 
 
 def test_pass_length_quantiles_are_within_a_percent_of_their_rank(spark, tables):
-    exact = """SELECT league, coalesce(outcome = 1, false) AS completed, list(length ORDER BY length) AS lengths
-        FROM (SELECT *, sqrt(pow((endX - x) * 1.05, 2) + pow((endY - y) * 0.68, 2)) AS length FROM clean_events)
+    exact = """SELECT league, coalesce(outcome = 1, false) AS completed,
+            list(length ORDER BY length) AS lengths
+        FROM (SELECT *, sqrt(pow((endX - x) * 1.05, 2) + pow((endY - y) * 0.68, 2)) AS length
+            FROM clean_events)
         WHERE typeId = 1 AND length IS NOT NULL GROUP BY ALL"""
     truth = {row[:2]: row[2] for row in rows(run_sql(tables, standalone(exact)))}
     found = rows(play.approx_pass_length_quantiles(spark, tables))
@@ -228,4 +298,6 @@ def test_pass_length_quantiles_are_within_a_percent_of_their_rank(spark, tables)
         assert passes == len(lengths)
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
             low, high = math.floor((share - 0.01) * passes), math.ceil((share + 0.01) * passes)
-            assert lengths[max(low, 1) - 1] - 1e-9 <= estimate <= lengths[min(high, passes) - 1] + 1e-9
+            assert lengths[max(low, 1) - 1] - 1e-9 <= estimate <= lengths[
+                min(high, passes) - 1
+            ] + 1e-9

@@ -27,7 +27,16 @@ def test_list_describes_every_job(run):
 
 def test_a_result_is_shown_or_stored(run, spark, odd_tables, tmp_path):
     assert CROWN in run("run", "fm_leagues", "--input", odd_tables)
-    run("run", "select_leagues", "--input", odd_tables, "--output", tmp_path, "--set", f'leagues=["{CUP}"]')
+    run(
+        "run",
+        "select_leagues",
+        "--input",
+        odd_tables,
+        "--output",
+        tmp_path,
+        "--set",
+        f'leagues=["{CUP}"]',
+    )
     assert set(rows(read_table(spark, tmp_path / "select_leagues"), "league")) == {(CUP,)}
 
 
@@ -37,8 +46,12 @@ def test_an_unknown_parameter_is_refused(run, odd_tables):
 
 
 def test_an_empty_landing_folder_gives_empty_tables(run, tmp_path):
-    printed = run("read", "fm", "--input", tmp_path, "--output", tmp_path, "--leagues", "DEN-Superliga")
-    assert printed.splitlines() == [f"{name}: 0 rows" for name in ("leagues", "seasons", "schedule", "games")]
+    printed = run(
+        "read", "fm", "--input", tmp_path, "--output", tmp_path, "--leagues", "DEN-Superliga"
+    )
+    assert printed.splitlines() == [
+        f"{name}: 0 rows" for name in ("leagues", "seasons", "schedule", "games")
+    ]
 
 
 def test_a_stream_stops_when_it_has_caught_up(run, spark, tmp_path):

@@ -33,15 +33,20 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def outputs(request):
-    """The output of each selected case. Small jobs mostly wait on planning, so several run at once."""
+    """Each selected case's output. Small jobs mostly wait on planning, so several run at once."""
 
     def run(name, session, tables):
         return jobs()[name](session, tables).toArrow()
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {
-        case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in selected
+        case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:]))
+        for case in selected
     }
     pool.shutdown(cancel_futures=True)
 

@@ -21,7 +21,9 @@ from tests.compare import assert_same_rows, records, rows
 
 SCRIPTS = {
     "<SCRIPT id='a>b' TYPE=application/json>1</script >": ["1"],
-    '<script type="application/json">"<!--"</script><script type="application/json">2</script>': ['"<!--"', "2"],
+    '<script type="application/json">"<!--"</script><script type="application/json">2</script>': [
+        '"<!--"', "2"
+    ],
     '<!-- <script type="application/json">1</script> -->': [],
     '<!-- never closed <script type="application/json">1</script>': [],
     '<script data-type="application/json">1</script>': [],
@@ -32,8 +34,10 @@ SCRIPTS = {
 }
 
 SELECTORS = {
-    "<div id=seasonlist><div><option value=a></div><option value='b'></div><option value=c>": ["a", "b"],
-    '<DIV class="x" ID="seasonlist"><OPTION data-value="x" VALUE=" a>b "><option><option value>': [" a>b ", "", ""],
+    "<div id=seasonlist><div><option value=a></div><option value='b'></div><option>": ["a", "b"],
+    '<DIV class="x" ID="seasonlist"><OPTION data-value="x" VALUE=" a>b "><option><option value>': [
+        " a>b ", "", ""
+    ],
     '<div id="seasonlist"></div><div id="seasonlist"><option value="later"></div>': [],
     '<div id="seasonlist"><!-- </div><option value="x"> --><option value="a">': ["a"],
     '<div id="seasonlist"><script>"</div>"</script><optional value="x"><option value="a">': ["a"],
@@ -75,7 +79,9 @@ def test_entities_are_decoded_once(spark):
 
 
 def test_the_callback_is_matched_literally(spark):
-    assert evaluate(spark, markup.jsonp_argument("text", F.lit("c.b")), CALLS) == list(CALLS.values())
+    assert evaluate(
+        spark, markup.jsonp_argument("text", F.lit("c.b")), CALLS
+    ) == list(CALLS.values())
 
 
 def test_long_pages_are_read_to_their_end(spark):
@@ -85,7 +91,11 @@ def test_long_pages_are_read_to_their_end(spark):
 
 
 def test_merged_scripts_keep_their_values_as_written(spark, tmp_path):
-    scripts = [{"v": [1], "keep": "27", "swap": {"a": 1}}, {"other": 1}, {"v": 'é"', "swap": [75.0, None], 'q"': None}]
+    scripts = [
+        {"v": [1], "keep": "27", "swap": {"a": 1}},
+        {"other": 1},
+        {"v": 'é"', "swap": [75.0, None], 'q"': None},
+    ]
     page = "".join(f'<script type="application/json">{json.dumps(s)}</script>' for s in scripts)
     tables = write_tables(tmp_path, raw_responses=[(1, "sw", "k", None, "v", None, page, day(0))])
     [row] = records(downloads.extract_embedded_json(spark, tables))
@@ -127,7 +137,12 @@ def test_season_links(spark, tables):
 
 def test_jsonp(spark, tables):
     expected = [
-        (response["response_id"], response["var_name"], len(listed), canonical({response["var_name"]: listed}))
+        (
+            response["response_id"],
+            response["var_name"],
+            len(listed),
+            canonical({response["var_name"]: listed}),
+        )
         for response in brute_force.responses(tables)
         if (listed := brute_force.jsonp_list(response)) is not None
     ]
@@ -143,18 +158,24 @@ def test_every_response_is_accepted_or_quarantined(spark, tables, tmp_path):
     rejected = []
     for row in found:
         response = given[row["responseId"]]
-        payload = row["payload"] if row["method"] in ("passthrough", "rejected") else json.loads(row["payload"])
+        payload = row["payload"] if row["method"] in (
+            "passthrough", "rejected"
+        ) else json.loads(row["payload"])
         assert (row["method"], payload, row["items"]) == brute_force.extraction(response)
         assert (row["error"] is None) == (payload is not None)
         if payload is None:
-            rejected.append((row["responseId"], "no_payload" if response["body"] else "empty", response["body"]))
+            rejected.append(
+                (row["responseId"], "no_payload" if response["body"] else "empty", response["body"])
+            )
     quarantine = read_table(spark, f"{tmp_path}/payloads").where("outcome = 'rejected'")
     assert_same_rows(rows(quarantine, "responseId", "error", "body"), rejected)
 
 
 def downloaded(tables: str, var_name: str) -> list[tuple[int, dict]]:
     accepted = brute_force.accepted_downloads(tables)
-    return sorted((row["response_id"], row["payload"]) for row in accepted if row["var_name"] == var_name)
+    return sorted(
+        (row["response_id"], row["payload"]) for row in accepted if row["var_name"] == var_name
+    )
 
 
 def test_downloaded_catalogues_are_unnested_deduplicated_and_translated(spark, tables):
@@ -172,7 +193,10 @@ def test_downloaded_catalogues_are_unnested_deduplicated_and_translated(spark, t
     firsts = {entry[1]: entry for entry in reversed(entries) if entry[1] is not None}
     assert_same_rows(rows(steps.dedupe_leagues(spark, tables), *columns), list(firsts.values()))
 
-    ids = {(row["sw_name"], row["country_name"]): row["league"] for row in read_rows(tables, "league_registry")}
+    ids = {
+        (row["sw_name"], row["country_name"]): row["league"]
+        for row in read_rows(tables, "league_registry")
+    }
     translated = [(*entry, None if None in entry[2:] else ids.get(entry[2:])) for entry in entries]
     assert_same_rows(rows(steps.translate_league(spark, tables)), translated)
 

@@ -1,4 +1,4 @@
-"""Column expressions on hand-picked and generated values. Broken inputs are made up for the tests."""
+"""Column expressions on hand-picked and generated values. The broken inputs are made up."""
 
 from __future__ import annotations
 
@@ -25,8 +25,12 @@ def check(spark, expression, cases: dict):
 
 def test_only_one_well_formed_value_is_json(spark):
     sound = ["{}", ' {"a": [1]}\n', "3", '"text"', "null", "[1, 2]"]
-    broken = [None, "", " ", "{} {}", "{},{}", "{}]", "{}]}", "{} junk", "{'a': 1}", "[NaN]", "[1,]"]
-    check(spark, documents.is_json("text"), dict.fromkeys(sound, True) | dict.fromkeys(broken, False))
+    broken = [
+        None, "", " ", "{} {}", "{},{}", "{}]", "{}]}", "{} junk", "{'a': 1}", "[NaN]", "[1,]"
+    ]
+    check(
+        spark, documents.is_json("text"), dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
+    )
 
 
 def test_broken_documents_hold_no_records(spark):
@@ -65,7 +69,9 @@ def test_names_that_differ_only_in_case_stay_apart(spark):
 
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**40), 2**40) | st.text('aé"\\]} ', max_size=4),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("ab"), inner, max_size=1),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.sampled_from("ab"), inner, max_size=1
+    ),
     max_leaves=6,
 )
 damaged_documents = st.builds(
@@ -88,15 +94,21 @@ def test_reading_agrees_with_the_standard_parser(spark, texts):
 
 
 def test_dates_must_be_real_and_whole(spark):
-    unreadable = ["2023-02-30Z", "2023-7-1", "2023", " 2023-07-21", "2023-07-21T10:00", "0000-01-01", None]
+    unreadable = [
+        "2023-02-30Z", "2023-7-1", "2023", " 2023-07-21", "2023-07-21T10:00", "0000-01-01", None
+    ]
     readable = {"2023-07-21Z": date(2023, 7, 21), "2024-02-29": date(2024, 2, 29)}
     check(spark, values.as_feed_date("text"), readable | dict.fromkeys(unreadable))
 
 
 def test_kickoffs_are_read_as_utc_unless_they_say_otherwise(spark):
-    five = ["2023-07-21T17:00:00Z", "2023-07-21 17:00:00", "2023-07-21T17:00", "2023-07-21T19:00+02:00"]
+    five = [
+        "2023-07-21T17:00:00Z", "2023-07-21 17:00:00", "2023-07-21T17:00", "2023-07-21T19:00+02:00"
+    ]
     cases = {
-        **dict.fromkeys([*five, "2023-07-21T19:00:00+0200", "21 Jul 2023 17:00"], datetime(2023, 7, 21, 17)),
+        **dict.fromkeys(
+            [*five, "2023-07-21T19:00:00+0200", "21 Jul 2023 17:00"], datetime(2023, 7, 21, 17)
+        ),
         "2023-07-21T17:00:00.250": datetime(2023, 7, 21, 17, 0, 0, 250_000),
         "2024-07-19T23:30:00-02:00": datetime(2024, 7, 20, 1, 30),
         **dict.fromkeys(["", "TBD", "2023", "2023-02-30T17:00:00Z", "30 Feb 2023 17:00", None]),
@@ -107,7 +119,9 @@ def test_kickoffs_are_read_as_utc_unless_they_say_otherwise(spark):
 
 
 def test_each_side_of_a_score_is_read_on_its_own(spark):
-    cases = {"2 - 1": [2, 1], "10-0": [10, 0], "1 - ?": [1, None], "x": [None, None], None: [None, None]}
+    cases = {
+        "2 - 1": [2, 1], "10-0": [10, 0], "1 - ?": [1, None], "x": [None, None], None: [None, None]
+    }
     check(spark, F.array(*matches.split_score("text")), cases)
 
 
@@ -121,8 +135,12 @@ def test_game_id_needs_both_teams_but_no_date(spark):
 def test_season_links_give_id_label_and_end_year(spark):
     parts = matches.parse_season_url("text")
     cases = {
-        "/en/soccer/cup-2024/ab1234/fixtures": ["/en/soccer/cup-2024/ab1234/results", "ab1234", "2024", "2024"],
-        "/soccer/x-2023-2024/s/results": ["/soccer/x-2023-2024/s/results", "s", "2023-2024", "2024"],
+        "/en/soccer/cup-2024/ab1234/fixtures": [
+            "/en/soccer/cup-2024/ab1234/results", "ab1234", "2024", "2024"
+        ],
+        "/soccer/x-2023-2024/s/results": [
+            "/soccer/x-2023-2024/s/results", "s", "2023-2024", "2024"
+        ],
         "/soccer/cup/s/fixtures": ["/soccer/cup/s/results", None, None, None],
         "": ["", None, None, None],
     }
@@ -140,8 +158,16 @@ def test_payload_keys_and_kinds(spark):
 
 def test_malformed_event_keys_give_nothing(spark):
     malformed = [
-        *("events/X_2023-02-30 A vs B_m1.html", "events/X_undated_m1.html", "Events/X_2024-07-19 A_m1.html"),
-        *("events/_2024-07-19 A_m1.html", "events/X_2024-07-19 A_.html", "events/X_2024-07-19 A_m1.html\n"),
+        *(
+            "events/X_2023-02-30 A vs B_m1.html",
+            "events/X_undated_m1.html",
+            "Events/X_2024-07-19 A_m1.html",
+        ),
+        *(
+            "events/_2024-07-19 A_m1.html",
+            "events/X_2024-07-19 A_.html",
+            "events/X_2024-07-19 A_m1.html\n",
+        ),
     ]
     parts = F.array(*(part.cast("string") for part in keys.parse_event_key("text").values()))
     check(spark, parts, dict.fromkeys(malformed, [None] * 4))
@@ -156,14 +182,22 @@ def test_parsing_an_event_key_inverts_building_it(spark, matches_):
     table = frame(spark, "league STRING, match STRING, id STRING, date DATE", *matches_)
     key = keys.event_key("league", "date", "match", "id")
     expected = [(league, match.replace("/", ""), id_, day) for league, match, id_, day in matches_]
-    assert rows(table.withColumns(keys.parse_event_key(key)), "league", "match", "matchId", "matchDate") == expected
+    assert rows(
+        table.withColumns(keys.parse_event_key(key)), "league", "match", "matchId", "matchDate"
+    ) == expected
 
 
 def test_zone_borders_belong_to_the_higher_zone(spark):
-    check(spark, pitch.zone_x(F.expr("double(text)")), {"0": 0, "9.9": 0, "10": 1, "100": 9, None: None})
+    check(
+        spark,
+        pitch.zone_x(F.expr("double(text)")),
+        {"0": 0, "9.9": 0, "10": 1, "100": 9, None: None},
+    )
 
 
 def test_goal_geometry_from_the_penalty_spot(spark):
     x, y = F.lit(100 - 11 / 1.05), F.lit(50.0)
-    [seen] = evaluate(spark, F.array(pitch.goal_distance(x, y), F.degrees(pitch.goal_angle(x, y))), [""])
+    [seen] = evaluate(
+        spark, F.array(pitch.goal_distance(x, y), F.degrees(pitch.goal_angle(x, y))), [""]
+    )
     assert seen == pytest.approx([11, 36.8], abs=0.02)

@@ -45,16 +45,28 @@ def test_event_load_equals_reading_all_files_before_and_after(spark, request, ta
         for row in brute_force.accepted_downloads(before)
         if row["feed"] == "sw" and row["file_key"] in wanted
     }
-    contents = {name: [tuple(row.values()) for row in read_rows(before, name)] for name in TABLE_SCHEMAS}
+    contents = {
+        name: [tuple(row.values()) for row in read_rows(before, name)] for name in TABLE_SCHEMAS
+    }
     contents["event_files"] += added.values()
     moments = before, write_tables(tmp_path / "after", **contents)
 
     counts = [Counter(wanted[key] for key in added)]
     for name in ("sw_events", "sw_event_backlog"):
-        counts += [Counter(run_sql(moment, definition(name))["league"].to_pylist()) for moment in moments]
-    marks = [dict(rows(run_sql(m, definition("high_water_marks")), "league", "latestDate")) for m in moments]
-    leagues = [row["league"] for row in read_rows(before, "league_registry") if row["sw_name"] is not None]
-    expected = [(league, *(c[league] for c in counts), *(m.get(league) for m in marks)) for league in leagues]
+        counts += [
+            Counter(run_sql(moment, definition(name))["league"].to_pylist()) for moment in moments
+        ]
+    marks = [
+        dict(rows(run_sql(m, definition("high_water_marks")), "league", "latestDate"))
+        for m in moments
+    ]
+    leagues = [
+        row["league"] for row in read_rows(before, "league_registry") if row["sw_name"] is not None
+    ]
+    expected = [
+        (league, *(c[league] for c in counts), *(m.get(league) for m in marks))
+        for league in leagues
+    ]
     assert added
     assert_same_rows(rows(downloads.sw_events_incremental_load(spark, before)), expected)
 
@@ -66,7 +78,9 @@ def pending_events(tmp_path) -> str:
     keys = {match: event_file_key(match, date=when) for match, when in dates.items()}
     return write_tables(
         tmp_path / "in",
-        sw_season_files=[sw_page(1, [sw_record(match, date=when) for match, when in dates.items()])],
+        sw_season_files=[
+            sw_page(1, [sw_record(match, date=when) for match, when in dates.items()])
+        ],
         event_files=[event_file("m2", [event("landed")], date=dates["m2"])],
         raw_responses=[
             event_response(1, keys["m1"], [event("behind the mark")]),
@@ -113,8 +127,12 @@ def expected_store(tables: str) -> list[tuple]:
     for row in brute_force.accepted_downloads(tables):
         file = (row["feed"], row["file_key"], row["page_no"])
         if file not in held or (file not in frozen and row["fetched_at"] >= held[file][1]):
-            store[file] = ("replaced" if file in held else "inserted", row["fetched_at"], row["response_id"])
-    return [(*file, action, at.replace(tzinfo=None), id_) for file, (action, at, id_) in store.items()]
+            store[file] = (
+                "replaced" if file in held else "inserted", row["fetched_at"], row["response_id"]
+            )
+    return [
+        (*file, action, at.replace(tzinfo=None), id_) for file, (action, at, id_) in store.items()
+    ]
 
 
 def test_landing_downloads_twice_changes_nothing(spark, small_tables, tmp_path):
@@ -129,19 +147,43 @@ def test_landing_downloads_twice_changes_nothing(spark, small_tables, tmp_path):
 def test_a_stopped_landing_can_be_run_again(spark, odd_tables, tmp_path, step):
     with crash(Table, step):
         downloads.land_responses(spark, odd_tables, tmp_path)
-    assert_same_rows(rows(downloads.land_responses(spark, odd_tables, tmp_path)), expected_store(odd_tables))
+    assert_same_rows(
+        rows(downloads.land_responses(spark, odd_tables, tmp_path)), expected_store(odd_tables)
+    )
 
 
 def test_the_store_holds_the_surviving_body(spark, tmp_path):
     landed = [(n, f"matches/{n}.html", "old", day(5)) for n in (4, 5)]
     responses = [(n, "fm", f"matches/{n}.html", None, None, None, "new", day(n)) for n in (4, 5, 6)]
-    downloads.land_responses(spark, write_tables(tmp_path, match_files=landed, raw_responses=responses), tmp_path)
-    stored = read_table(spark, tmp_path / "payload_store").where("kind = 'match'").orderBy("fileKey")
-    assert rows(stored, "action", "body") == [("kept", "old"), ("replaced", "new"), ("inserted", "new")]
+    downloads.land_responses(
+        spark, write_tables(tmp_path, match_files=landed, raw_responses=responses), tmp_path
+    )
+    stored = read_table(
+        spark, tmp_path / "payload_store"
+    ).where("kind = 'match'").orderBy("fileKey")
+    assert rows(stored, "action", "body") == [
+        ("kept", "old"), ("replaced", "new"), ("inserted", "new")
+    ]
+
+
+def test_readers_see_landed_downloads(spark, tmp_path):
+    _, key, page, body, at = fm_page(2, [fm_record("new")])
+    tables = write_tables(
+        tmp_path,
+        fm_season_files=[fm_page(1, [fm_record("old")]), fm_page(0, [fm_record("kept")], page=2)],
+        raw_responses=[(1, "fm", key, page, None, None, body, at)],
+    )
+    downloads.land_responses(spark, tables, tmp_path)
+    stored = Landing.from_payloads(read_table(spark, tmp_path / "payload_store"))
+    registry = Landing.from_tables(spark, tables)["league_registry"]
+    schedule = FmReader(stored.replacing(league_registry=registry)).read_schedule()
+    assert rows(schedule, "matchId") == [("kept",), ("new",)]
 
 
 def test_match_store_ignores_order_overlap_replays_and_crashes(spark, odd_tables, tmp_path):
-    landings, store = Landing.from_tables(spark, odd_tables)["sw_season_files"], MatchStore(spark, tmp_path)
+    landings, store = Landing.from_tables(
+        spark, odd_tables
+    )["sw_season_files"], MatchStore(spark, tmp_path)
     store.merge(landings.where(landings.fetchedAt > day(100)))
     with crash(Table, "merge"):
         store.merge(landings.where("landingId < 20"))
@@ -159,7 +201,9 @@ def test_refresh_replaces_only_the_seasons_that_landed_again(spark, tmp_path):
         fm_page(3, [fm_record(3, status="PP")], page=2),
         fm_page(4, [fm_record(4)], season="2024-2025"),
     ]
-    later = [fm_page(10, [fm_record(3), fm_record(5)], page=2), fm_page(11, "<html>", season="2024-2025")]
+    later = [
+        fm_page(10, [fm_record(3), fm_record(5)], page=2), fm_page(11, "<html>", season="2024-2025")
+    ]
     fm.fm_schedule(spark, write_tables(tmp_path / "first", fm_season_files=first), tmp_path)
     untouched = set(tmp_path.glob("schedule/*/season=2023-2024/part-*"))
 
@@ -180,22 +224,41 @@ def test_the_schedule_is_stored_unless_told_not_to(spark, odd_tables, tmp_path):
     assert not list(tmp_path.iterdir())
     for _ in range(2):
         fm.fm_schedule(spark, odd_tables, tmp_path)
-    assert_matches_sql(read_table(spark, tmp_path / "schedule"), odd_tables, definition("fm_schedule"))
+    assert_matches_sql(
+        read_table(spark, tmp_path / "schedule"), odd_tables, definition("fm_schedule")
+    )
 
 
 def test_rebuilding_events_keeps_other_leagues_and_undeclared_fields(spark, tmp_path):
-    both = [event_file("m1", [event("old")]), event_file("m2", [event("kept", spin={"rpm": 9})], league=CROWN_2)]
+    both = [
+        event_file("m1", [event("old")]),
+        event_file("m2", [event("kept", spin={"rpm": 9})], league=CROWN_2),
+    ]
     events.sw_events(spark, write_tables(tmp_path / "both", event_files=both), tmp_path)
-    events.sw_events(spark, write_tables(tmp_path / "one", event_files=[event_file("m1", [event("new")])]), tmp_path)
-    stored = read_table(spark, tmp_path / "events").selectExpr("id", "get_json_object(event, '$.spin.rpm')")
+    events.sw_events(
+        spark,
+        write_tables(tmp_path / "one", event_files=[event_file("m1", [event("new")])]),
+        tmp_path,
+    )
+    stored = read_table(spark, tmp_path / "events").selectExpr(
+        "id", "get_json_object(event, '$.spin.rpm')"
+    )
     assert sorted(rows(stored)) == [("kept", "9"), ("new", None)]
 
 
 def test_failed_payloads_and_matches_are_quarantined(spark, tmp_path):
-    pages = [sw_page(1, "cut {"), sw_page(2, [sw_record("ok"), sw_record(None, date="TBC")]), sw_page(3, "{}", page=2)]
+    pages = [
+        sw_page(1, "cut {"),
+        sw_page(2, [sw_record("ok"), sw_record(None, date="TBC")]),
+        sw_page(3, "{}", page=2),
+    ]
     tables = write_tables(tmp_path, sw_season_files=pages, event_files=[event_file("m1", "")])
     quality.payload_health(spark, tables, tmp_path)
     quality.match_quality_checks(spark, tables, tmp_path)
-    payloads = rows(read_table(spark, tmp_path / "payload_quarantine"), "fileKey", "pageNo", "reason")
+    payloads = rows(
+        read_table(spark, tmp_path / "payload_quarantine"), "fileKey", "pageNo", "reason"
+    )
     assert set(payloads) == {(pages[2][1], 2, "no_list"), (event_file_key("m1"), None, "empty")}
-    assert rows(read_table(spark, tmp_path / "match_quarantine"), "position", "brokenRules") == [(2, ["no_id", "no_date"])]
+    assert rows(read_table(spark, tmp_path / "match_quarantine"), "position", "brokenRules") == [
+        (2, ["no_id", "no_date"])
+    ]

@@ -41,7 +41,9 @@ def results(spark, small_tables):
 
 
 def test_expected_goals_beat_distance_bands(spark, small_tables):
-    known = table(run_sql(small_tables, definition("shots_with_game_state"))).dropna(subset="distance")
+    known = table(
+        run_sql(small_tables, definition("shots_with_game_state"))
+    ).dropna(subset="distance")
     training, test = split(known.assign(band=known["distance"] // 5))
     bands = training.groupby("band")["goal"]
     scored = table(models.expected_goals_model(spark, small_tables))
@@ -80,8 +82,13 @@ def test_attendance_beats_the_home_teams_usual_crowd(spark, small_tables):
     assert scored["predicted"].between(1, 1e6).all()
 
     logs, both = np.log(training["matchAttendance"]), test.merge(scored)
-    baseline = both["homeTeamId"].map(logs.groupby(training["homeTeamId"]).mean()).fillna(logs.mean())
-    errors = [((guess - np.log(both["attendance"])) ** 2).mean() for guess in (np.log(both["predicted"]), baseline)]
+    baseline = both["homeTeamId"].map(
+        logs.groupby(training["homeTeamId"]).mean()
+    ).fillna(logs.mean())
+    errors = [
+        ((guess - np.log(both["attendance"])) ** 2).mean()
+        for guess in (np.log(both["predicted"]), baseline)
+    ]
     assert errors[0] < errors[1]
 
 
@@ -91,7 +98,9 @@ def test_roles_are_tighter_than_quartiles_of_depth(spark, small_tables):
     players = table(found)
     profile = players[list(PROFILE)]
     centres = profile.groupby(players["role"]).mean()
-    nearest = np.linalg.norm(profile.to_numpy()[:, None] - centres.to_numpy(), axis=2).argmin(axis=1) + 1
+    nearest = np.linalg.norm(
+        profile.to_numpy()[:, None] - centres.to_numpy(), axis=2
+    ).argmin(axis=1) + 1
 
     def spread(groups):
         return ((profile - profile.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
@@ -102,24 +111,34 @@ def test_roles_are_tighter_than_quartiles_of_depth(spark, small_tables):
 
 
 def test_later_goals_do_not_reach_the_shot_model(events):
-    swapped = F.expr(f"if(matchDate >= DATE '{TEST_FROM}' AND typeId IN (4, 5), 9 - typeId, typeId)")
-    before, after = (shots.expected_goals(log).drop("goal") for log in (events, events.withColumn("typeId", swapped)))
+    swapped = F.expr(
+        f"if(matchDate >= DATE '{TEST_FROM}' AND typeId IN (4, 5), 9 - typeId, typeId)"
+    )
+    before, after = (
+        shots.expected_goals(log).drop("goal")
+        for log in (events, events.withColumn("typeId", swapped))
+    )
     assert_same_rows(rows(after), rows(before), 1e-4)
 
 
 def test_a_prediction_ignores_results_from_its_own_day_on(results):
     days = sorted(day for (day,) in rows(results.select("matchDate")) if day >= TEST_FROM)
     cut = F.lit(days[len(days) // 2])
-    changed = results.withColumn("homeGoals", F.when(F.col("matchDate") >= cut, 9).otherwise(F.col("homeGoals")))
+    changed = results.withColumn(
+        "homeGoals", F.when(F.col("matchDate") >= cut, 9).otherwise(F.col("homeGoals"))
+    )
     so_far = results.where(F.col("matchDate") <= cut)
-    before, after = (matches.predict_outcomes(r).join(so_far, "matchId", "left_semi") for r in (results, changed))
+    before, after = (
+        matches.predict_outcomes(r).join(so_far, "matchId", "left_semi") for r in (results, changed)
+    )
     assert_same_rows(rows(after), rows(before), 1e-4)
 
 
 def test_later_crowds_do_not_reach_the_attendance_model(results):
     inflated = F.expr(f"if(matchDate >= DATE '{TEST_FROM}', 5, 1) * matchAttendance")
     before, after = (
-        matches.predict_attendance(r).drop("attendance") for r in (results, results.withColumn("matchAttendance", inflated))
+        matches.predict_attendance(r).drop("attendance")
+        for r in (results, results.withColumn("matchAttendance", inflated))
     )
     assert_same_rows(rows(after), rows(before), 1e-6)
 
@@ -134,21 +153,31 @@ def test_action_model_is_calibrated_and_beats_constant_rates(spark, small_tables
 
 
 def test_action_values_reward_goals_and_punish_lost_balls(events):
-    values = table(actions.value_actions(events).join(events.drop("playerId", "typeId"), ["matchId", "eventId"]))
+    values = table(
+        actions.value_actions(events).join(
+            events.drop("playerId", "typeId"), ["matchId", "eventId"]
+        )
+    )
     passes = values[values["typeId"] == 1]
     completed, forward = passes["outcome"] == 1, passes["endX"] > passes["x"]
     assert values.groupby("typeId")["value"].mean().idxmax() == 5
     assert values.query("typeId == 4")["value"].mean() < 0
     assert passes[~completed]["value"].mean() < 0 < passes[completed & forward]["value"].mean()
-    assert passes[completed & ~forward]["value"].mean() < passes[completed & forward]["value"].mean()
+    assert passes[
+        completed & ~forward
+    ]["value"].mean() < passes[completed & forward]["value"].mean()
 
 
 def test_players_are_ranked_by_the_sum_of_their_values(spark, odd_tables):
     ranked = table(models.action_value_model(spark, odd_tables)).sort_values("rank")
     assert list(ranked["rank"]) == list(range(1, len(ranked) + 1))
     assert ranked["valueAdded"].is_monotonic_decreasing and ranked["playerId"].is_unique
-    for parts in (["offensiveValue", "defensiveValue"], ["passValue", "tackleValue", "foulValue", "shotValue"]):
-        assert ranked[parts].sum(axis=1).to_numpy() == pytest.approx(ranked["valueAdded"].to_numpy())
+    for parts in (
+        ["offensiveValue", "defensiveValue"], ["passValue", "tackleValue", "foulValue", "shotValue"]
+    ):
+        assert ranked[parts].sum(axis=1).to_numpy() == pytest.approx(
+            ranked["valueAdded"].to_numpy()
+        )
 
 
 def test_one_training_match_is_enough_for_unseen_teams(spark, tmp_path):
@@ -157,16 +186,23 @@ def test_one_training_match_is_enough_for_unseen_teams(spark, tmp_path):
     tables = write_tables(tmp_path, sw_season_files=[sw_page(1, [early, later])])
     [(match, _, *chances)] = rows(models.match_outcome_model(spark, tables))
     assert match == "m2" and min(chances) > 0.1 and sum(chances) == pytest.approx(1)
-    assert rows(models.attendance_model(spark, tables)) == [("m2", "imputed", None, pytest.approx(500))]
+    assert rows(models.attendance_model(spark, tables)) == [
+        ("m2", "imputed", None, pytest.approx(500))
+    ]
     assert models.match_outcome_model(spark, tables, test_from=date(2020, 1, 1)).isEmpty()
 
 
 def test_no_shot_model_without_both_goals_and_misses(spark, tmp_path):
-    files = [event_file("m1", [event(1, type_id=4)], date="2023-05-01"), event_file("m2", [event(1, type_id=5)])]
+    files = [
+        event_file("m1", [event(1, type_id=4)], date="2023-05-01"),
+        event_file("m2", [event(1, type_id=5)]),
+    ]
     assert models.expected_goals_model(spark, write_tables(tmp_path, event_files=files)).isEmpty()
 
 
 def test_fewer_players_than_roles(spark, tmp_path):
     log = [event(n, player=f"p{n % 2}", x=90 - 80 * (n % 2)) for n in range(20)]
-    found = models.player_role_clusters(spark, write_tables(tmp_path, event_files=[event_file("m1", log)]))
+    found = models.player_role_clusters(
+        spark, write_tables(tmp_path, event_files=[event_file("m1", log)])
+    )
     assert sorted(rows(found, "playerId", "role")) == [("p0", 2), ("p1", 1)]

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from pitchframe import FmReader, SwReader, read_table
+from pitchframe import FmReader, Landing, SwReader, read_table
 from pitchframe.loads.payloads import compact_folder
 from pitchframe.operators.matches import CORE_COLUMNS
 from pitchframe.operators.registry import translate_league
@@ -21,7 +21,6 @@ from tests.builders import (
     CROWN_2,
     CUP,
     day,
-    event,
     event_file,
     event_file_key,
     fm_page,
@@ -79,19 +78,30 @@ def test_fm_catalogue_sections(fm):
         "notAList": block("object"),
     }
     reader = fm(catalog_files=[(1, "fm", "allLeagues.json", catalog, day(0))])
-    assert rows(reader.read_leagues(), "leagueId", "leagueUrl") == [("first", None), ("new", None), ("new", None)]
+    assert rows(reader.read_leagues(), "leagueId", "leagueUrl") == [
+        ("first", None), ("new", None), ("new", None)
+    ]
 
 
 def test_a_broken_current_catalogue_hides_the_older_one(fm):
     catalog = {"countries": [{"ccode": "AVL", "leagues": [{"name": "Crown League"}]}]}
-    landings = [(1, "fm", "allLeagues.json", catalog, day(0)), (2, "fm", "allLeagues.json", None, day(0))]
+    landings = [
+        (1, "fm", "allLeagues.json", catalog, day(0)), (2, "fm", "allLeagues.json", None, day(0))
+    ]
     assert fm(catalog_files=landings).read_leagues().isEmpty()
 
 
 def test_the_first_listing_of_an_sw_competition_decides_its_country(sw):
     crown, cup = {"id": "c0", "name": "Crown League"}, {"id": "c2", "name": "Lantern Cup"}
-    countries = [{"name": "Abroad", "comps": [crown]}, {"name": "Avelmark", "comps": [crown, cup, cup | {"id": None}]}]
-    reader = sw(catalog_files=[(1, "sw", "leagues.json", {"continents": [{"countries": countries}]}, day(0))])
+    countries = [
+        {"name": "Abroad", "comps": [crown]},
+        {"name": "Avelmark", "comps": [crown, cup, cup | {"id": None}]},
+    ]
+    reader = sw(
+        catalog_files=[
+            (1, "sw", "leagues.json", {"continents": [{"countries": countries}]}, day(0))
+        ]
+    )
     assert rows(reader.read_leagues(), "league", "leagueId") == [(CUP, "c2")]
     with pytest.raises(ValueError, match="level"):
         translate_league(reader.catalog(), reader.registry, level="continent")
@@ -107,10 +117,14 @@ def test_games_by_kickoff_under_canonical_names(fm):
     reader = fm(
         fm_season_files=[fm_page(1, listed)],
         alias_files=[(1, {"Wrong": ["The Port"], "Harbour": ["The Port"], "Further": ["Harbour"]})],
-        match_files=[(n, f"matches/{CROWN}_2024_{n}.html", {"a": {"b": n}}, day(0)) for n in range(1, 5)],
+        match_files=[
+            (n, f"matches/{CROWN}_2024_{n}.html", {"a": {"b": n}}, day(0)) for n in range(1, 5)
+        ],
     )
     assert column(reader.read_schedule(), "matchId") == ["3", "2", "4", "1"]
-    games = reader.read_games("Harbour").selectExpr("match", "variant_get(document, '$.a.b', 'int')")
+    games = reader.read_games("Harbour").selectExpr(
+        "match", "variant_get(document, '$.a.b', 'int')"
+    )
     assert rows(games) == [("2024-03-01 Vale-Harbour", 2), ("Harbour-Hill", 1)]
     assert column(reader.read_games(["Harbour", "Vale"]), "matchId") == ["3", "2", "1"]
     with pytest.raises(ValueError, match="Idle"):
@@ -119,7 +133,10 @@ def test_games_by_kickoff_under_canonical_names(fm):
 
 def with_parts(match_id, info=None, live=None, **options) -> dict:
     record = sw_record(match_id, **options)
-    return {"matchInfo": record["matchInfo"] | (info or {}), "liveData": record["liveData"] | (live or {})}
+    return {
+        "matchInfo": record["matchInfo"] | (info or {}),
+        "liveData": record["liveData"] | (live or {}),
+    }
 
 
 def officials(*people) -> dict:
@@ -127,7 +144,9 @@ def officials(*people) -> dict:
 
 
 def test_the_wide_match_table(sw):
-    twice = officials({"type": "Main", "id": "r1", "firstName": "Kim"}, {"type": "Main", "id": "r2"})
+    twice = officials(
+        {"type": "Main", "id": "r1", "firstName": "Kim"}, {"type": "Main", "id": "r2"}
+    )
     periods = {"matchDetails": {"period": [{"id": 9 - n, "lengthMin": n} for n in range(1, 6)]}}
     moved = {"matchDetailsExtra": {"attendance": "900"}}
     listed = [
@@ -137,9 +156,13 @@ def test_the_wide_match_table(sw):
     reader = sw(sw_season_files=[sw_page(1, listed)])
     early, late = records(reader.read_matches())
     assert len(early) == 93
-    assert (early["matchId"], early["matchAttendance"], early["matchPeriod1LengthMin"]) == ("early", 900, None)
+    assert (
+        early["matchId"], early["matchAttendance"], early["matchPeriod1LengthMin"]
+    ) == ("early", 900, None)
     assert (late["homeTeamId"], late["awayTeamId"], late["matchAttendance"]) == ("solo", None, None)
-    assert (late["refMainId"], late["refMainFirstName"], late["matchPeriod4LengthMin"]) == ("r2", "Kim", 4)
+    assert (
+        late["refMainId"], late["refMainFirstName"], late["matchPeriod4LengthMin"]
+    ) == ("r2", "Kim", 4)
 
     core = reader.read_matches(truncated=True)
     assert tuple(core.columns) == CORE_COLUMNS and column(core, "matchId") == ["early", "late"]
@@ -149,7 +172,11 @@ def test_the_wide_match_table(sw):
 
 def test_reviews_placeholders_and_their_order(sw):
     listed = [
-        with_parts("a", live={"VAR": [{"timeMinSec": clock} for clock in ("100:05", "45:10", "45:9")]}, home="A"),
+        with_parts(
+            "a",
+            live={"VAR": [{"timeMinSec": clock} for clock in ("100:05", "45:10", "45:9")]},
+            home="A",
+        ),
         with_parts("empty list", {"var": "1"}, {"VAR": []}),
         with_parts("b", live={"var": "0"}, home="B"),
         with_parts("c", live=officials({"type": "Assistant VAR Official", "id": "r1"}), home="C"),
@@ -162,21 +189,33 @@ def test_reviews_placeholders_and_their_order(sw):
 
 def test_the_backlog_starts_at_the_mark_of_exactly_its_league(sw):
     listed = [sw_record(f"m{n}", "A/B", date=f"2024-03-0{n}") for n in (3, 2, 1)]
-    landed = [event_file("other", None, date="2024-03-02"), event_file("x", None, league=CROWN_2, date="2025-01-01")]
+    landed = [
+        event_file("other", None, date="2024-03-02"),
+        event_file("x", None, league=CROWN_2, date="2025-01-01"),
+    ]
     reader = sw(sw_season_files=[sw_page(1, listed)], event_files=landed)
     keys = [event_file_key(f"m{n}", date=f"2024-03-0{n}", match="AB vs Hill") for n in (2, 3)]
     assert column(reader.read_backlog(), "fileKey") == keys
     given = reader.matches([*CORE_COLUMNS, "matchTime"]).where("matchId != 'm3'")
-    assert rows(reader.read_backlog(given, backfill=True), "matchId", "behindMark") == [("m1", True), ("m2", False)]
+    assert rows(reader.read_backlog(given, backfill=True), "matchId", "behindMark") == [
+        ("m1", True), ("m2", False)
+    ]
 
 
 @pytest.mark.parametrize(
     "max_age, refresh, state",
-    [(30, False, "fresh"), (timedelta(days=30, seconds=-1), False, "stale"), (None, False, "fresh"), (0, True, "forced")],
+    [
+        (30, False, "fresh"),
+        (timedelta(days=30, seconds=-1), False, "stale"),
+        (None, False, "fresh"),
+        (0, True, "forced"),
+    ],
 )
 def test_files_go_stale_only_beyond_the_maximum_age(sw, max_age, refresh, state):
     plan = sw().fetch_plan(day(30), max_age, refresh)
-    assert set(rows(plan, "kind", "state")) == {("catalog", state), ("league", state), ("season", "missing")}
+    assert set(rows(plan, "kind", "state")) == {
+        ("catalog", state), ("league", state), ("season", "missing")
+    }
 
 
 def test_other_maximum_ages_are_refused(sw):
@@ -187,8 +226,25 @@ def test_other_maximum_ages_are_refused(sw):
 
 
 def test_every_event_field_gets_a_typed_column(sw):
-    first = {"id": 2**40, "x": "1.5", "X": True, "league": "own", "a": {"b c": 1, "d`": [1]}, "n": 1, "mixed": 1}
-    second = {"x": "n/a", "a": 5, "n": 0.5, "mixed": "one", "none": None, "huge": 2**70, "empty": {}}
+    first = {
+        "id": 2**40,
+        "x": "1.5",
+        "X": True,
+        "league": "own",
+        "a": {"b c": 1, "d`": [1]},
+        "n": 1,
+        "mixed": 1,
+    }
+    second = {
+        "x": "n/a",
+        "a": 5,
+        "n": 0.5,
+        "mixed": "one",
+        "none": None,
+        "huge": 2**70,
+        "empty": {},
+        "tags": [{"k": 0.5, "v": [1, "a"]}],
+    }
     flat = sw(event_files=[event_file("m2", [second, 7]), event_file("m1", [first])]).read_events()
     assert flat.columns[:6] == ["league", "match", "matchId", "matchDate", "fileKey", "position"]
     found = records(flat)
@@ -199,7 +255,10 @@ def test_every_event_field_gets_a_typed_column(sw):
         "league_2": ("string", "own", None, None),
         "a": ("bigint", None, 5, None),
         "a.b c": ("bigint", 1, None, None),
-        "a.d`": ("string", "[1]", None, None),
+        "a.d`": ("array<bigint>", [1], None, None),
+        "tags": (
+            "array<struct<k:double,v:array<string>>>", None, [{"k": 0.5, "v": ["1", "a"]}], None
+        ),
         "n": ("double", 1.0, 0.5, None),
         "mixed": ("string", "1", "one", None),
         "none": ("string", None, None, None),
@@ -212,17 +271,29 @@ def test_flattened_events_have_every_profiled_path_and_the_declared_values(spark
     paths = run_sql(small_tables, definition("event_schema_profile"))["path"].to_pylist()
     assert set(flat.columns[6:]) == set(paths)
     declared = run_sql(small_tables, definition("sw_events")).drop_columns("qualifierCount")
-    assert_same_rows(rows(flat.withColumnRenamed("player.id", "playerId"), *declared.schema.names), rows(declared))
+    assert_same_rows(
+        rows(flat.withColumnRenamed("player.id", "playerId"), *declared.schema.names),
+        rows(declared),
+    )
 
 
 def test_projection_and_union_fill_gaps_with_nulls(spark):
     table = frame(spark, "`a.b` STRING, n STRING", ("x", "3"))
-    assert records(project_columns(table, "n INT, gap DATE", keep_rest=True)) == [{"n": 3, "gap": None, "a.b": "x"}]
-    assert rows(union_batches(table, table, table.select("n"))) == [("x", "3"), ("x", "3"), (None, "3")]
+    assert records(project_columns(table, "n INT, gap DATE", keep_rest=True)) == [
+        {"n": 3, "gap": None, "a.b": "x"}
+    ]
+    assert rows(union_batches(table, table, table.select("n"))) == [
+        ("x", "3"), ("x", "3"), (None, "3")
+    ]
 
 
 STORED_TABLES = {
-    "fm": {"leagues": "fm_leagues", "seasons": "fm_seasons", "schedule": "fm_schedule", "games": "fm_games"},
+    "fm": {
+        "leagues": "fm_leagues",
+        "seasons": "fm_seasons",
+        "schedule": "fm_schedule",
+        "games": "fm_games",
+    },
     "sw": {
         **{"leagues": "sw_leagues", "seasons": "sw_seasons", "matches": "sw_matches"},
         **{"reviews": "sw_var_reviews", "backlog": "sw_event_backlog", "events": "sw_events"},
@@ -231,7 +302,9 @@ STORED_TABLES = {
 
 
 @pytest.mark.parametrize("feed, run", [("fm", runs.fm_selected_run), ("sw", runs.sw_selected_run)])
-def test_a_selected_run_stores_the_chosen_rows_and_can_be_repeated(spark, odd_tables, tmp_path, feed, run):
+def test_a_selected_run_stores_the_chosen_rows_and_can_be_repeated(
+    spark, odd_tables, tmp_path, feed, run
+):
     reports = [rows(run(spark, odd_tables, tmp_path)) for _ in range(2)]
     counts = []
     for name, job in STORED_TABLES[feed].items():
@@ -242,8 +315,13 @@ def test_a_selected_run_stores_the_chosen_rows_and_can_be_repeated(spark, odd_ta
         ]
         stored = read_table(spark, tmp_path / name)
         shared = [column for column in stored.columns if column in expected[0]]
-        assert_same_rows(rows(stored.select(*shared)), [tuple(map(row.get, shared)) for row in expected])
-        counts += [(name, league, sum(row["league"] == league for row in expected)) for league in (CROWN, CUP)]
+        assert_same_rows(
+            rows(stored.select(*shared)), [tuple(map(row.get, shared)) for row in expected]
+        )
+        counts += [
+            (name, league, sum(row["league"] == league for row in expected))
+            for league in (CROWN, CUP)
+        ]
     for report in reports:
         assert_same_rows(report, counts)
 
@@ -251,12 +329,17 @@ def test_a_selected_run_stores_the_chosen_rows_and_can_be_repeated(spark, odd_ta
 @pytest.fixture
 def landing_folder(tmp_path):
     """Made-up payloads for real leagues of the default registry."""
-    countries = [{"name": name, "comps": [{"id": name, "name": "Bundesliga"}]} for name in ("Germany", "Austria", "Denmark")]
+    countries = [
+        {"name": name, "comps": [{"id": name, "name": "Bundesliga"}]}
+        for name in ("Germany", "Austria", "Denmark")
+    ]
     contents = {
         "sw/leagues.json": {"continents": [{"countries": countries}]},
         "sw/events/POR-Liga Portugal_2024-07-19 A_B vs C+ 100%_m1.html": {"allEvents": [{"id": 1}]},
         "sw/events/POR-Liga Portugal 2_2024-07-20 É vs F_m2.html": {"allEvents": [{"id": 2}]},
-        "fm/allLeagues.json": {"countries": [{"ccode": "DEN", "leagues": [{"id": 1, "name": "Superligaen"}]}]},
+        "fm/allLeagues.json": {
+            "countries": [{"ccode": "DEN", "leagues": [{"id": 1, "name": "Superligaen"}]}]
+        },
         "fm/leagues/DEN-Superliga.json": {"allAvailableSeasons": ["2023/2024"]},
         "fm/seasons/DEN-Superliga_2023-2024.html": {"matches": {"allMatches": [fm_record(1)]}},
         "aliases.json": {"Harbour FC": ["Harbour"]},
@@ -270,10 +353,14 @@ def landing_folder(tmp_path):
 
 
 def test_readers_work_on_a_landing_folder_with_the_default_registry(spark, landing_folder):
-    fm = FmReader.from_folder(spark, landing_folder, [landing_folder / "aliases.json", landing_folder / "absent.json"])
+    fm = FmReader.from_folder(
+        spark, landing_folder, [landing_folder / "aliases.json", landing_folder / "absent.json"]
+    )
     sw = SwReader.from_folder(spark, landing_folder)
     assert (len(fm.available_leagues()), len(sw.available_leagues())) == (28, 33)
-    assert rows(fm.read_schedule(), "league", "match") == [("DEN-Superliga", "2024-03-01 Harbour FC-Hill")]
+    assert rows(fm.read_schedule(), "league", "match") == [
+        ("DEN-Superliga", "2024-03-01 Harbour FC-Hill")
+    ]
     assert fm.read_games().isEmpty()
     assert column(sw.read_leagues(), "league") == ["AUT-Bundesliga", "GER-Bundesliga"]
     chosen = SwReader.from_folder(spark, landing_folder, leagues="POR-Liga Portugal")
@@ -282,10 +369,24 @@ def test_readers_work_on_a_landing_folder_with_the_default_registry(spark, landi
 
 def test_a_landing_folder_is_compacted_file_for_file(spark, landing_folder, tmp_path):
     stored = records(compact_folder(spark, landing_folder, tmp_path / "payloads"))
-    assert sorted(row["kind"] for row in stored) == ["catalog", "catalog", "events", "events", "league", "season"]
+    assert sorted(row["kind"] for row in stored) == [
+        "catalog", "catalog", "events", "events", "league", "season"
+    ]
     for row in stored:
         content = (landing_folder / row["feed"] / row["fileKey"]).read_bytes()
-        assert (row["body"].encode(), row["bytes"], row["fetchedAt"]) == (content, len(content), day(3).replace(tzinfo=None))
+        assert (row["body"].encode(), row["bytes"], row["fetchedAt"]) == (
+            content, len(content), day(3).replace(tzinfo=None)
+        )
     assert (tmp_path / "payloads/feed=sw/kind=events").is_dir()
     assert scan_payloads(spark, landing_folder, "fm", "match").isEmpty()
-    assert column(scan_event_files(spark, landing_folder, ["POR-Liga Portugal"]), "matchId") == ["m1"]
+    assert column(
+        scan_event_files(spark, landing_folder, ["POR-Liga Portugal"]), "matchId"
+    ) == ["m1"]
+
+
+def test_readers_work_on_a_compacted_folder(spark, landing_folder, tmp_path):
+    landing = Landing.from_payloads(compact_folder(spark, landing_folder, tmp_path / "payloads"))
+    assert column(FmReader(landing).read_schedule(), "match") == ["2024-03-01 Harbour-Hill"]
+    only_austria = landing["league_registry"].where("countryCode = 'AUT'")
+    reader = SwReader(landing.replacing(league_registry=only_austria))
+    assert column(reader.read_leagues(), "league") == ["AUT-Bundesliga"]

@@ -33,18 +33,30 @@ def shuffles(plan: str) -> int:
     [
         *[("event_qualifiers", 0), ("sw_matches", 1), ("sw_var_reviews", 1), ("unwrap_jsonp", 1)],
         *[("clean_events", 1), ("possession_sequences", 1), ("shots_with_game_state", 1)],
-        *[("team_match_stats", 1), ("pass_network", 2), ("match_results", 2), ("goal_reconciliation", 3)],
+        *[
+            ("team_match_stats", 1),
+            ("pass_network", 2),
+            ("match_results", 2),
+            ("goal_reconciliation", 3),
+        ],
     ],
 )
-def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, small_tables, plan_of, name, most_shuffles):
+def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(
+    spark, small_tables, plan_of, name, most_shuffles
+):
     plan = plan_of(jobs()[name](spark, small_tables))
     assert shuffles(plan) <= most_shuffles
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["match_results", "var_summary", "pitch_zone_activity"])
-def test_filters_do_not_make_a_body_be_parsed_twice(spark, small_tables, plan_of, name):
-    assert plan_of(jobs()[name](spark, small_tables)).count("from_json(") == 1
+@pytest.mark.parametrize(
+    "name, rereads", [("match_results", 0), ("var_summary", 0), ("pitch_zone_activity", 1)]
+)
+def test_filters_do_not_make_a_body_be_parsed_twice(spark, small_tables, plan_of, name, rereads):
+    """One operator parses. Events have numbers, so it also holds the reread of misfit files."""
+    plan = plan_of(jobs()[name](spark, small_tables))
+    parses = [line.count("from_json(") for line in plan.splitlines() if "from_json(" in line]
+    assert parses == [1 + rereads]
 
 
 def test_the_latest_version_is_chosen_before_each_shuffle_too(spark, small_tables, plan_of):

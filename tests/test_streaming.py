@@ -61,7 +61,9 @@ def halves(tables: str, table: str) -> list[list[tuple]]:
 def test_ingested_events_equal_the_batch_table(spark, odd_tables, inbox, tmp_path):
     reader = SwReader.from_tables(spark, odd_tables)
     for delivery in [*halves(odd_tables, "event_files"), []]:
-        events.ingest_events(reader, inbox.deliver("event_files", *delivery), tmp_path).awaitTermination()
+        events.ingest_events(
+            reader, inbox.deliver("event_files", *delivery), tmp_path
+        ).awaitTermination()
     stored = events.ingested_events(reader, tmp_path).drop("event")
     assert_matches_sql(stored, odd_tables, definition("sw_events"))
 
@@ -91,7 +93,9 @@ def test_a_late_file_is_counted_but_does_not_lower_the_mark(spark, inbox, tmp_pa
 
 
 def test_only_newer_landings_replace_a_page(spark, inbox, tmp_path):
-    first = [fm_page(5, [fm_record(1), fm_record(2)]), fm_page(6, [fm_record(3)], season="2023-2024")]
+    first = [
+        fm_page(5, [fm_record(1), fm_record(2)]), fm_page(6, [fm_record(3)], season="2023-2024")
+    ]
     tables = write_tables(tmp_path, fm_season_files=first)
     reader = FmReader.from_tables(spark, tables)
 
@@ -99,14 +103,21 @@ def test_only_newer_landings_replace_a_page(spark, inbox, tmp_path):
         return sorted(id_ for (id_,) in rows(read_table(spark, tmp_path / "schedule"), "matchId"))
 
     def after(*delivery):
-        schedule.maintain_schedule(reader, inbox.deliver("fm_season_files", *delivery), tmp_path).awaitTermination()
+        schedule.maintain_schedule(
+            reader, inbox.deliver("fm_season_files", *delivery), tmp_path
+        ).awaitTermination()
         return stored()
 
     assert after(*first, first[0]) == ["1", "2", "3"]
     with crash(Table, "upsert"):
-        after(fm_page(7, [fm_record(2), fm_record(2)], at=day(5)), fm_page(8, "cut {", season="2023-2024"))
+        after(
+            fm_page(7, [fm_record(2), fm_record(2)], at=day(5)),
+            fm_page(8, "cut {", season="2023-2024"),
+        )
     assert after(fm_page(9, [fm_record(9)], at=day(1)), *first) == ["2", "2"]
-    schedule.apply_landings(reader, tmp_path, Landing.from_tables(spark, tables)["fm_season_files"], 0)
+    schedule.apply_landings(
+        reader, tmp_path, Landing.from_tables(spark, tables)["fm_season_files"], 0
+    )
     assert stored() == ["2", "2"]
 
 
@@ -114,21 +125,29 @@ def test_standings_take_back_corrected_and_withdrawn_results(spark, inbox, tmp_p
     reader = SwReader.from_tables(spark, write_tables(tmp_path))
 
     def after(*delivery):
-        standings.maintain_standings(reader, inbox.deliver("sw_season_files", *delivery), tmp_path).awaitTermination()
+        standings.maintain_standings(
+            reader, inbox.deliver("sw_season_files", *delivery), tmp_path
+        ).awaitTermination()
         return sorted(rows(read_table(spark, tmp_path / "standings"), "season", "teamId", "points"))
 
     original = sw_page(1, [sw_record("m1", "A", "B"), sw_record("m2", "C", "A")])
     moved = sw_page(2, [sw_record("m1", "A", "B", (0, 0))], season="2024-2025")
-    assert after(original, moved) == [("2024", "a", 0), ("2024", "c", 3), ("2024-2025", "a", 1), ("2024-2025", "b", 1)]
+    assert after(original, moved) == [
+        ("2024", "a", 0), ("2024", "c", 3), ("2024-2025", "a", 1), ("2024-2025", "b", 1)
+    ]
     with crash(Table, "upsert", call=2):
         after(sw_page(3, [], season="2024-2025"))
     assert after(moved) == [("2024", "a", 3), ("2024", "b", 0), ("2024", "c", 3)]
-    assert after(sw_page(4, [sw_record("m1", "A", "B", (0, 1))])) == [("2024", "a", 0), ("2024", "b", 3)]
+    assert after(sw_page(4, [sw_record("m1", "A", "B", (0, 1))])) == [
+        ("2024", "a", 0), ("2024", "b", 3)
+    ]
 
 
 def test_each_response_counts_once_across_batches(spark, odd_tables, inbox, tmp_path):
     def extract(*delivery):
-        responses.extract_responses(inbox.deliver("raw_responses", *delivery), tmp_path).awaitTermination()
+        responses.extract_responses(
+            inbox.deliver("raw_responses", *delivery), tmp_path
+        ).awaitTermination()
 
     first, second = halves(odd_tables, "raw_responses")
     with crash(files, "write_text", call=2):
@@ -143,14 +162,18 @@ def test_each_response_counts_once_across_batches(spark, odd_tables, inbox, tmp_
     expected = []
     for hour, found in hours.items():
         total, failed = len(found), sum(method == "rejected" for method, _, _ in found)
-        expected.append((*hour, total, total - failed, failed, failed / total, sum(n or 0 for *_, n in found)))
+        expected.append(
+            (*hour, total, total - failed, failed, failed / total, sum(n or 0 for *_, n in found))
+        )
     assert_same_rows(rows(responses.hourly_failure_rates(spark, tmp_path)), expected)
     assert spark.read.parquet(f"{tmp_path}/payloads").count() == sum(map(len, hours.values()))
 
 
 def test_a_match_is_revised_when_its_other_side_arrives(spark, inbox, tmp_path):
     def after(pages, event_files):
-        streams = inbox.deliver("sw_season_files", *pages), inbox.deliver("event_files", *event_files)
+        streams = inbox.deliver("sw_season_files", *pages), inbox.deliver(
+            "event_files", *event_files
+        )
         lag.watch_event_lag(*streams, tmp_path).awaitTermination()
         return sorted(rows(lag.event_lag(spark, tmp_path), "matchId", "lagDays", "state"))
 
@@ -158,6 +181,11 @@ def test_a_match_is_revised_when_its_other_side_arrives(spark, inbox, tmp_path):
         return sw_record(match_id, date="2024-01-01", status=status)
 
     page = sw_page(400, [played("m1"), played("m2", "Fixture"), played("m3")])
-    assert after([page], [event_file("m2", None, day(7.99))]) == [("m1", None, "missing"), ("m3", None, "missing")]
-    revised = after([page, sw_page(2, [played("m2")])], [event_file("m1", "", day(8)), event_file("m3", [], day(-1))])
+    assert after([page], [event_file("m2", None, day(7.99))]) == [
+        ("m1", None, "missing"), ("m3", None, "missing")
+    ]
+    revised = after(
+        [page, sw_page(2, [played("m2")])],
+        [event_file("m1", "", day(8)), event_file("m3", [], day(-1))],
+    )
     assert revised == [("m1", 8, "late"), ("m2", 7, "on_time"), ("m3", -1, "on_time")]

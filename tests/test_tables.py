@@ -22,13 +22,24 @@ def data_files(folder: Path) -> set[Path]:
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
     stored = Table(spark, tmp_path / "table", ["season"])
-    stored.replace(frame(spark, SCHEMA, ("2023", 1, "a"), ("2024", 2, "a"), ("it's 20/25", None, "a"), (None, 4, "a")))
+    stored.replace(
+        frame(
+            spark,
+            SCHEMA,
+            ("2023", 1, "a"),
+            ("2024", 2, "a"),
+            ("it's 20/25", None, "a"),
+            (None, 4, "a"),
+        )
+    )
     return stored
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_types_and_column_order_survive(spark, tmp_path, file_format):
-    write_table(frame(spark, SCHEMA, ("007", 1, "a")), tmp_path, ["season"], file_format=file_format)
+    write_table(
+        frame(spark, SCHEMA, ("007", 1, "a")), tmp_path, ["season"], file_format=file_format
+    )
     assert rows(read_table(spark, tmp_path)) == [("007", 1, "a")]
 
 
@@ -41,7 +52,9 @@ def test_an_unpartitioned_table_can_be_replaced_again_and_again(spark, tmp_path)
     for number in range(3):
         assert rows(write_table(frame(spark, "id INT", (number,)), tmp_path)) == [(number,)]
     with pytest.raises(Exception, match="planned failure"):
-        write_table(spark.range(1).selectExpr("int(raise_error('planned failure')) AS id"), tmp_path)
+        write_table(
+            spark.range(1).selectExpr("int(raise_error('planned failure')) AS id"), tmp_path
+        )
     assert rows(read_table(spark, tmp_path)) == [(2,)]
 
 
@@ -67,7 +80,9 @@ def test_replace_without_a_scope_can_empty_the_table(spark, table):
 
 def test_upsert_moves_withdraws_and_matches_null_keys(spark, table):
     untouched = data_files(Path(table.path, "season=2023"))
-    table.upsert(frame(spark, SCHEMA, ("2024", None, "moved")), ["id"], frame(spark, "id INT", (4,)))
+    table.upsert(
+        frame(spark, SCHEMA, ("2024", None, "moved")), ["id"], frame(spark, "id INT", (4,))
+    )
     assert set(rows(table.read())) == {("2023", 1, "a"), ("2024", 2, "a"), ("2024", None, "moved")}
     assert data_files(Path(table.path, "season=2023")) == untouched
 
