@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.matches import is_completed
 from pitchframe.functions.values import utc_date
 from pitchframe.operators.graph import connected_components, follow_pointers
+from pitchframe.operators.joins import with_group_values
 from pitchframe.operators.reshape import union_batches
 from pitchframe.operators.similarity import similar_names
 from pitchframe.runtime import materialize
@@ -111,9 +112,9 @@ def club_identities(listings: DataFrame) -> DataFrame:
     """
     identified = listings.where("teamId IS NOT NULL").drop("league")
     named = materialize(identified).withColumn("node", F.expr("feed || ':' || teamId"))
-    least = named.where("name != ''").groupBy("name").agg(F.expr("min(node) AS least"))
-    components = connected_components(named.join(least, "name").select("node", "least"))
-    clubs = components.join(components.groupBy("component").count(), "component")
+    tied = with_group_values(named.where("name != ''"), ["name"], F.expr("min(node) AS least"))
+    components = connected_components(tied.select("node", "least"))
+    clubs = with_group_values(components, ["component"], F.expr("count(*) AS count"))
     members = named.select("feed", "teamId", "node").distinct()
     return members.join(clubs, "node", "left").selectExpr(
         "feed", "teamId", "coalesce(component, node) AS clusterId", "coalesce(count, 1) AS members"

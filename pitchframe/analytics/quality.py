@@ -9,6 +9,8 @@ from pitchframe.functions.documents import is_json, list_length
 from pitchframe.functions.keys import file_safe
 from pitchframe.functions.pitch import tallies
 from pitchframe.operators.events import EVENT_LIST
+from pitchframe.operators.joins import with_group_values
+from pitchframe.operators.landings import current_landings, keep_latest
 from pitchframe.operators.matches import completed_matches
 from pitchframe.operators.reshape import union_batches
 from pitchframe.runtime import materialize, spread
@@ -75,13 +77,12 @@ def judge_payloads(landings: DataFrame, list_path: str) -> DataFrame:
     }
     verdicts = spread(landings).withColumns(measures).withColumn("state", state).drop("body")
     if "landingId" in landings.columns:
-        page = ["fileKey", "pageNo"]
-        newest = landings.groupBy(*page).agg(F.expr("max(struct(fetchedAt, landingId)) AS newest"))
+        current = current_landings(landings).selectExpr("landingId", "true AS current")
         verdicts = (
-            verdicts.distinct()
-            .join(newest, page)
-            .withColumn("state", F.expr("if(landingId = newest.landingId, state, 'superseded')"))
-            .drop("newest")
+            verdicts.dropDuplicates(["landingId"])
+            .join(current, "landingId", "left")
+            .withColumn("state", F.expr("if(current, state, 'superseded')"))
+            .drop("current")
         )
     return verdicts.withColumn("records", F.expr("if(state = 'ok', records, 0)"))
 
@@ -91,11 +92,9 @@ def with_broken_rules(matches: DataFrame) -> DataFrame:
 
     `matches` is read twice, so it should be materialized.
     """
-    listings = matches.groupBy("matchId").agg(F.expr("count(*) AS listings")).where("listings > 1")
+    counted = with_group_values(matches, ["matchId"], F.expr("count(*) AS listings"))
     verdicts = ", ".join(f"if({broken}, '{rule}', NULL)" for rule, broken in MATCH_RULES.items())
-    return matches.join(listings, "matchId", "left").selectExpr(
-        *matches.columns, f"array_compact(array({verdicts})) AS brokenRules"
-    )
+    return counted.selectExpr(*matches.columns, f"array_compact(array({verdicts})) AS brokenRules")
 
 
 def rule_violations(matches: DataFrame, offenders: DataFrame) -> DataFrame:
@@ -142,20 +141,19 @@ def audit_event_files(manifest: DataFrame, matches: DataFrame, registry: DataFra
     listed = materialize(matches.withColumn("match", file_safe("match")).select(*name))
     files = manifest.join(registry.selectExpr("league", "true AS registered"), "league", "left")
     newest = (
-        files.where("registered")
-        .groupBy("matchId")
-        .agg(F.expr("max(struct(fetchedAt, fileKey)).fileKey AS newest"))
+        keep_latest(files.where("registered"), ["matchId"], ["fetchedAt", "fileKey"])
+        .join(listed.selectExpr("matchId", "true AS known").distinct(), "matchId", "left")
+        .join(listed.selectExpr(*name, "true AS named").distinct(), name, "left")
+        .selectExpr("fileKey", "true AS newest", "known", "named")
     )
     problem = """CASE
         WHEN league IS NULL THEN 'unparsed_name'
         WHEN registered IS NULL THEN 'unknown_league'
-        WHEN fileKey != newest THEN 'superseded'
+        WHEN newest IS NULL THEN 'superseded'
         WHEN known IS NULL THEN 'unknown_match'
         WHEN named IS NULL THEN 'name_differs' END"""
     return (
-        files.join(newest, "matchId", "left")
-        .join(listed.selectExpr("matchId", "true AS known").distinct(), "matchId", "left")
-        .join(listed.selectExpr(*name, "true AS named").distinct(), name, "left")
+        files.join(newest, "fileKey", "left")
         .selectExpr("fileKey", "league", "matchId", f"{problem} AS problem")
         .where("problem IS NOT NULL")
     )

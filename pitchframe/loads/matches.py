@@ -36,7 +36,7 @@ class MatchStore:
     def merge(self, landings: DataFrame) -> None:
         """Absorb sw season landings, in any order. Those seen before change nothing."""
         known = self._log.read("landingId BIGINT").select("landingId").distinct()
-        logged = self._log.append(sightings_in(landings.join(known, "landingId", "left_anti")))
+        logged = self._log.append(sightings_in(landings).join(known, "landingId", "left_anti"))
         states = as_match_states(self._log.read(logged.schema))
         states = states.withColumn("season", season_of_key("fileKey"))
         if self._table.exists():

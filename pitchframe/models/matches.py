@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.models.classifier import TEST_FROM, Classifier
+from pitchframe.operators.joins import with_group_values
 from pitchframe.operators.results import team_results
 from pitchframe.runtime import materialize
 
@@ -95,11 +96,11 @@ def predict_attendance(results: DataFrame, test_from: date = TEST_FROM) -> DataF
     if usual is None:
         return matches.limit(0).selectExpr(*outputs, "double(NULL) AS predicted")
 
-    visitors = _records_before(matches).toDF("awayTeamId", "matchDate", "away")
-    matches = matches.withColumn("excess", F.col("label") - usual)
-    described = matches.join(visitors, ["awayTeamId", "matchDate"])
+    described = matches.withColumn("excess", F.col("label") - usual)
     for name, key in (("host", "homeTeamId"), ("competition", "league")):
-        described = _with_mean_excess(described, matches, key, name)
+        described = _with_mean_excess(described, key, name)
+    visitors = _records_before(matches).toDF("awayTeamId", "matchDate", "away")
+    described = described.join(visitors, ["awayTeamId", "matchDate"])
     inputs = ["host", "competition", "margin", "weekend"]
     narrow = described.select("*", "away.margin").selectExpr(*outputs, "label", *inputs)
     points = VectorAssembler(inputCols=inputs, outputCol="features").transform(materialize(narrow))
@@ -110,13 +111,12 @@ def predict_attendance(results: DataFrame, test_from: date = TEST_FROM) -> DataF
     return predictions.selectExpr("matchId", "usage", "attendance", f"exp({bounded}) AS predicted")
 
 
-def _with_mean_excess(rows: DataFrame, matches: DataFrame, key: str, name: str) -> DataFrame:
+def _with_mean_excess(matches: DataFrame, key: str, name: str) -> DataFrame:
     """Add the mean `excess` of the other matches with the same `key`, or 0 without any.
 
     A row's own figure is left out, so that training rows look like later ones.
     """
-    sums = matches.groupBy(key).agg(
-        F.expr("sum(excess) AS total"), F.expr("count(excess) AS known")
-    )
+    sums = F.expr("sum(excess) AS total"), F.expr("count(excess) AS known")
     mean = "try_divide(total - coalesce(excess, 0), known - int(excess IS NOT NULL))"
-    return rows.join(sums, key).withColumn(name, F.zeroifnull(F.expr(mean))).drop("total", "known")
+    summed = with_group_values(matches, [key], *sums)
+    return summed.selectExpr(*matches.columns, f"coalesce({mean}, 0) AS {name}")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.groups import apply_to_bundles, split_by_size
-from pitchframe.runtime import materialize, max_group_rows
+from pitchframe.operators.joins import with_group_values
+from pitchframe.runtime import as_lookup, materialize, max_group_rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pointers = materialize(_contract_locally(edges.toDF("node", "parent").where("node != parent")))
     while not _is_star_forest(pointers):
-        pointers = materialize(_contract_locally(_small_star(_large_star(pointers))))
+        pointers = materialize(_large_star(pointers))
+        pointers = materialize(_contract_locally(_small_star(pointers)))
     members = pointers.selectExpr("explode(array(node, parent)) AS node", "parent AS component")
     return members.distinct()
 
@@ -36,8 +38,7 @@ def _is_star_forest(pointers: DataFrame) -> bool:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.expr("least(min(parent), node) AS least"))
-    return edges.join(least, "node")
+    return with_group_values(edges, ["node"], F.expr("least(min(parent), node) AS least"))
 
 
 def _large_star(pointers: DataFrame) -> DataFrame:
@@ -150,17 +151,11 @@ def _page_rank_in_tasks(edges: DataFrame, damping: float, tolerance: float) -> D
 
 
 def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outgoing = edges.groupBy("graph", "source").agg(F.expr("sum(weight) AS total"))
-    shares = materialize(
-        edges.join(outgoing, ["graph", "source"]).select(
-            "graph",
-            F.expr("source AS node"),
-            "target",
-            (F.expr("weight / total") * damping).alias("share"),
-        )
-    )
+    outgoing = with_group_values(edges, ["graph", "source"], F.expr("sum(weight) AS total"))
+    share = f"{damping}D * weight / total AS share"
+    shares = materialize(outgoing.selectExpr("graph", "source AS node", "target", share))
     nodes = edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
-    sizes = nodes.groupBy("graph").count()
+    sizes = as_lookup(nodes.groupBy("graph").count())
     ranks = materialize(nodes.join(sizes, "graph").selectExpr("graph", "node", "1 / count AS rank"))
     change = np.inf
     while change >= tolerance:
@@ -174,7 +169,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
         )
         # What did not flow along an edge is spread evenly: the teleport and the idle nodes' rank.
         rest = received.groupBy("graph").agg(F.expr("(1 - sum(inflow)) / count(*) AS rest"))
-        ranks = received.join(rest, "graph").withColumn("rank", F.expr("inflow + rest"))
+        ranks = received.join(as_lookup(rest), "graph").withColumn("rank", F.expr("inflow + rest"))
         moved = ranks.groupBy("graph").agg(F.expr("sum(abs(rank - previous)) AS change"))
         change = moved.agg(F.max("change")).first()[0]
     return ranks.select("graph", "node", "rank")

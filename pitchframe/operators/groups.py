@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.runtime import core_count, max_group_rows
+from pitchframe.runtime import as_lookup, core_count, max_group_rows
 
 _ROWS_PER_BUNDLE = 100_000
 
@@ -31,6 +31,7 @@ def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
     large = large_groups(rows, [key])
     if large.isEmpty():
         return rows, None
+    large = as_lookup(large)
     return rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")
 
 

@@ -83,7 +83,7 @@ def normalize_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = reader.records().selectExpr(
         *_MATCH, "homeTeam AS listedHome", "awayTeam AS listedAway", "homeTeam", "awayTeam"
     )
-    return registry.normalize_teams(listed, registry.team_aliases(reader.landing["alias_files"]))
+    return registry.normalize_teams(listed, reader.aliases)
 
 
 def parse_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:

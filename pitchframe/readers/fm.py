@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from pitchframe.operators.reshape import (
     unnest_records,
 )
 from pitchframe.readers.base import Reader
-from pitchframe.runtime import as_lookup, spread_by
+from pitchframe.runtime import as_lookup, concurrently, spread_by
 from pitchframe.sources.landing import Landing
 
 MATCH_LIST = "matches.allMatches"
@@ -100,6 +101,11 @@ class FmReader(Reader):
         entries = unnest_fm_catalog(self._catalog_payload(), self.site)
         return translate_league(entries, self.registry, level="code")
 
+    @cached_property
+    def aliases(self) -> DataFrame:
+        """The (alias, team) pairs of all alias files, ready to be joined to large tables."""
+        return as_lookup(team_aliases(self.landing["alias_files"]))
+
     def records(self, landings: DataFrame | None = None) -> DataFrame:
         """One row per listed match, with its season, its page and its fields still as text."""
         shape = record_shape(MATCH_FIELDS.values())
@@ -110,8 +116,10 @@ class FmReader(Reader):
         self, columns: Sequence[str] = CORE_COLUMNS, landings: DataFrame | None = None
     ) -> DataFrame:
         """Fixtures and results under canonical team names. `columns` may name any of `records`."""
-        records = self.records(landings)
-        named = normalize_teams(records, team_aliases(self.landing["alias_files"]))
+        records, aliases = concurrently(
+            self.spark, lambda: self.records(landings), lambda: self.aliases
+        )
+        named = normalize_teams(records, aliases)
         home_goals, away_goals = split_score("scoreStr")
         typed = named.withColumns(
             {

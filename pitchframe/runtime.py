@@ -75,17 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if they prove to be few; otherwise leave them to a shuffle join.
+    """`rows`, ready to be joined to large tables: broadcast if they prove to be few, else stored.
 
     Spark cannot estimate how many rows come out of parsed documents, so it would shuffle a large
-    table to join it with a few hundred of them. Small results are also computed only once,
-    however many plans use them.
+    table to join it with a few hundred of them. Beyond the limit the join shuffles, and a
+    stored side is one that Spark can split hot keys against.
     """
     spark = rows.sparkSession
     most = int(spark.conf.get(MAX_LOOKUP_ROWS, "100000"))
     probe = rows.limit(most + 1).toArrow()
     if probe.num_rows > most:
-        return rows
+        return materialize(rows)
     return F.broadcast(spark.createDataFrame(probe, rows.schema))
 
 

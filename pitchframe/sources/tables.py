@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchframe.operators.joins import having_keys, lacking_keys
 from pitchframe.runtime import materialize, spread_by
 from pitchframe.sources import files
 
@@ -271,19 +272,3 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     if not partition_by:
         return rows
     return spread_by(rows, *partition_by, otherwise=lambda r: r.hint("rebalance", *partition_by))
-
-
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns; null equals null."""
-    return _join_on_keys(rows, keys, "left_semi")
-
-
-def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `having_keys` leaves out."""
-    return _join_on_keys(rows, keys, "left_anti")
-
-
-def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = " AND ".join(f"`{name}` <=> `_key_{name}`" for name in keys.columns)
-    wanted = keys.distinct().toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(wanted, F.expr(same), how)

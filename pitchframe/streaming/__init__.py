@@ -4,5 +4,5 @@ Payloads can be months late, so no job has a watermark and none drops a row. Eac
 running query. With `every` (such as "5 minutes") it keeps running; without, it works off what has
 arrived and stops. Started again with the same `out_dir`, it goes on where it left off.
 
-Catalogues, league files and the registry are read when a stream starts; restart it for new seasons.
+Catalogues, league files and aliases are read when a stream starts; restart it to pick up changes.
 """

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.analytics.competitions import standings
+from pitchframe.operators.joins import having_keys, lacking_keys
 from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers import SwReader
 from pitchframe.runtime import as_lookup, materialize
-from pitchframe.sources.tables import BatchLog, Table, having_keys, lacking_keys
+from pitchframe.sources.tables import BatchLog, Table
 from pitchframe.streaming.base import PAGE, accept_newer_pages, start
 
 
@@ -39,10 +40,14 @@ def apply_landings(reader: SwReader, out_dir: str, landings: DataFrame, batch: i
     current = lacking_keys(stored, replaced).unionByName(fresh)
 
     # A match can be listed in several seasons, and only its latest record anywhere counts.
-    listings = stored.unionByName(fresh).join(changed, "matchId", "left_semi")
+    listings = _of_matches(stored.unionByName(fresh), changed)
     affected = as_lookup(listings.select(*season).distinct())
-    rivals = current.join(current.join(affected, season, "left_semi"), "matchId", "left_semi")
+    rivals = _of_matches(current, current.join(affected, season, "left_semi"))
     tables = standings(usable_results(rivals).join(affected, season, "left_semi"))
 
     Table(reader.spark, path, ["season"]).upsert(tables, season, withdrawn=affected)
     records.upsert(fresh, PAGE, withdrawn=replaced)
+
+
+def _of_matches(records: DataFrame, others: DataFrame) -> DataFrame:
+    return records.join(others.select("matchId").distinct(), "matchId", "left_semi")

@@ -19,6 +19,7 @@ SIZE_AWARE = [
     *("alias_chain_resolution", "fm_schedule_ordered", "fm_team_games", "sw_event_backlog"),
     *("league_standings", "team_form", "team_streaks", "player_team_spells"),
     *("match_change_history", "team_identity_clusters", "similar_team_names"),
+    *("match_quality_checks", "event_file_audit", "payload_health"),
 ]
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe import SwReader
+from pitchframe.operators.joins import with_group_values
+from pitchframe.operators.ordering import Timeline
 from pitchframe.plans import jobs
 from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, scratch_path, spread_by
 
@@ -79,6 +83,24 @@ def test_only_lookups_of_a_checked_size_are_broadcast(cramped, plan_of):
     assert "Broadcast" not in plan_of(facts.join(as_lookup(cramped.range(2)), "id"))
 
 
+def test_a_hot_key_is_not_gathered_in_one_task(cramped):
+    rows = materialize(cramped.range(0, 900, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key"))
+    counted = with_group_values(rows, ["key"], F.expr("count(*) AS size"))
+    placed = Counter(map(tuple, counted.select("size", F.spark_partition_id()).collect()))
+    hot = [number for (size, _), number in placed.items() if size == 300]
+    assert (placed.total(), sum(hot)) == (900, 300) and max(hot) < 100
+
+
+def test_a_hot_timeline_spans_many_tasks(cramped):
+    rows = cramped.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    numbered = Timeline.of(rows, ["key"], ["id"]).with_running_counts(number=F.lit(True)).frame()
+    hot = [
+        row for row in numbered.withColumn("task", F.spark_partition_id()).collect() if not row.key
+    ]
+    assert sorted((row.id, row.number) for row in hot) == [(3 * n, n + 1) for n in range(300)]
+    assert len({row.task for row in hot}) > 1
+
+
 def test_a_large_cluster_does_not_make_a_large_input_count_as_tiny(spark, monkeypatch):
     monkeypatch.setattr("pitchframe.runtime.core_count", lambda rows: 8000)
     monkeypatch.setattr("pitchframe.runtime.input_bytes", lambda rows: 1 << 30)
