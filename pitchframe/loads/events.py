@@ -10,7 +10,7 @@ from pitchframe.operators.incremental import event_backlog, event_manifest, high
 from pitchframe.operators.landings import only_wanted
 from pitchframe.operators.reshape import union_batches
 from pitchframe.readers import SwReader
-from pitchframe.runtime import materialize
+from pitchframe.runtime import concurrently, materialize
 from pitchframe.sources.tables import BatchLog
 
 
@@ -39,19 +39,24 @@ class EventLoad:
     def run(self, responses: DataFrame) -> DataFrame:
         """Land the backlog's downloads, append their events, and report per league."""
         files_before = self.files()
-        self._append_events(files_before)
+        before = event_manifest(files_before)
+        _, backlog = concurrently(
+            self.reader.spark,
+            lambda: self._append_events(files_before),
+            lambda: materialize(event_backlog(self.reader.event_candidates(), before)),
+        )
         first_new_batch = self._events.next_batch()
 
-        candidates = materialize(self.reader.event_candidates())
-        backlog = materialize(event_backlog(candidates, event_manifest(files_before)))
         answers = extract_payloads(only_wanted(responses.where("feed = 'sw'"), backlog))
         wanted = backlog.select("fileKey", "league").dropDuplicates(["fileKey"])
         downloads = latest_downloads(answers, ["fileKey"]).join(wanted, "fileKey")
         added = self._downloads.append(downloads.select("league", *files_before.columns))
         self._append_events(added.drop("league"))
 
-        before, after = event_manifest(files_before), event_manifest(self.files())
-        events = self.events().groupBy("league", "batch").count()
+        after = event_manifest(self.files())
+        events = self._events.read(
+            "fileKey STRING, league STRING"
+        ).groupBy("league", "batch").count()
         return _report(
             self.reader.chosen_registry(),
             added.selectExpr("league", "1L AS filesAdded"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.keys import CATALOG_KEYS, KEY_FORMS, parse_event_key, payload_kind
+from pitchframe.runtime import core_count, input_bytes
 from pitchframe.sources import files
 
 # Where each kind of payload lies below a feed's folder.
@@ -19,6 +20,7 @@ _PLACES = {
 FEEDS = tuple(CATALOG_KEYS)
 KINDS = tuple(_PLACES)
 
+_BYTES_PER_TASK = 32 << 20
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -39,7 +41,11 @@ def scan_payloads(
         wanted = (f"{root}/{name}/{place}" for place in places)
         present = [path for path in wanted if files.exists(spark, path)]
         scans.append(_as_payloads(spark.read.format("binaryFile").load(present), name))
-    return reduce(DataFrame.unionByName, scans)
+    payloads = reduce(DataFrame.unionByName, scans)
+    # Spark would start a task for every 32 files, however small they are.
+    return payloads.coalesce(
+        max(2 * core_count(payloads), input_bytes(payloads) // _BYTES_PER_TASK)
+    )
 
 
 def scan_event_files(

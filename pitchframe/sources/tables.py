@@ -84,7 +84,7 @@ class Table:
         stored = self.read_for_update()
         if scope is not None:
             stored = stored.join(scope, scope.columns, "left_semi")
-        self._rewrite(rows, self._partitions_of(stored))
+        self._rewrite(rows, self._partitions_of(stored), others_too=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
@@ -94,24 +94,22 @@ class Table:
         self._publish_pending()
         self._write(rows, "append")
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-    ) -> None:
-        """Put `rows` in the place of the stored rows with the same keys; null equals null.
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Put `rows` in the place of the stored rows that agree with a row of `keys`.
 
-        Stored rows with a key in `withdrawn` go too. Only partitions that gain or lose a row are
-        rewritten. Both frames are read more than once, so they should be cheap to compute.
+        Null equals null. Only partitions that gain or lose a row are rewritten. If `keys` has the
+        partition columns, it tells which those are, and no other partition is even read.
         """
         if not self.exists():
             self._create(rows)
             return
         stored = self.read_for_update()
-        outdated = rows.select(*keys)
-        if withdrawn is not None:
-            outdated = outdated.union(withdrawn.select(*keys))
-        touched = self._partitions_of(having_keys(stored, outdated).unionByName(rows))
+        located = set(self.partition_by) <= set(keys.columns)
+        touched = self._partitions_of(
+            keys if located else having_keys(stored, keys).unionByName(rows)
+        )
         if touched:
-            kept = lacking_keys(stored.where(self._partition().isin(touched)), outdated)
+            kept = lacking_keys(stored.where(self._partition().isin(touched)), keys)
             self._rewrite(kept.unionByName(rows), touched)
 
     def merge(
@@ -173,13 +171,18 @@ class Table:
             self.path, format=self.file_format, mode=mode, partitionBy=self.partition_by
         )
 
-    def _rewrite(self, rows: DataFrame, partitions: list[str]) -> None:
-        """Make `rows` the whole content of `partitions` and of any others that they fall in."""
+    def _rewrite(self, rows: DataFrame, partitions: list[str], others_too: bool = False) -> None:
+        """Make `rows` the whole content of `partitions`, and if allowed of `others_too`."""
         expected = {field.name: field.dataType.simpleString() for field in self._schema()}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}.")
         rows.write.parquet(self._pending, mode="overwrite")
-        emptied = sorted(set(partitions) - set(self._partitions_of(self._pending_rows())))
+        filled = set(self._partitions_of(self._pending_rows()))
+        if not others_too and not filled <= set(partitions):
+            raise ValueError(
+                f"Rows fall outside their keys' partitions: {filled - set(partitions)}."
+            )
+        emptied = sorted(set(partitions) - filled)
         files.write_text(self.spark, f"{self._pending}/_READY", json.dumps(emptied))
         self._publish_pending()
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.operators.matches import CORE_COLUMNS
 from pitchframe.readers import FmReader
-from pitchframe.runtime import materialize
 from pitchframe.sources.tables import BatchLog, Table
 from pitchframe.streaming.base import PAGE, accept_newer_pages, start
 
@@ -26,5 +25,6 @@ def apply_landings(reader: FmReader, out_dir: str, landings: DataFrame, batch: i
     """Replace all rows of each page that has a newer landing. A broken one empties its page."""
     pages = accept_newer_pages(landings, BatchLog(reader.spark, f"{out_dir}/schedule.pages"), batch)
     newer = landings.join(pages, "landingId", "left_semi")
-    rows = materialize(reader.schedule([*CORE_COLUMNS, *PAGE], newer))
-    Table(reader.spark, f"{out_dir}/schedule", ["season"]).upsert(rows, PAGE, withdrawn=pages)
+    replaced = pages.join(reader.keyed_seasons, "fileKey").select("season", *PAGE)
+    table = Table(reader.spark, f"{out_dir}/schedule", ["season"])
+    table.upsert(reader.schedule([*CORE_COLUMNS, *PAGE], newer), replaced)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.analytics.competitions import standings
-from pitchframe.operators.joins import having_keys, lacking_keys
 from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers import SwReader
-from pitchframe.runtime import as_lookup, materialize
+from pitchframe.runtime import materialize
 from pitchframe.sources.tables import BatchLog, Table
 from pitchframe.streaming.base import PAGE, accept_newer_pages, start
 
@@ -27,26 +26,26 @@ def maintain_standings(
 def apply_landings(reader: SwReader, out_dir: str, landings: DataFrame, batch: int) -> None:
     """Recompute the tables of the league seasons that a batch of landings affects.
 
-    The records of all current pages are kept beside the standings, so no body is parsed twice. They
-    are updated last: until then a replay of the batch still sees which results it takes back.
+    The records of all current pages are kept beside the standings, so no body is parsed twice. The
+    affected seasons are logged before those change, as a replay could not find them afterwards.
     """
-    path, season = f"{out_dir}/standings", ["league", "season"]
-    pages = accept_newer_pages(landings, BatchLog(reader.spark, f"{path}.pages"), batch)
+    spark, path, season = reader.spark, f"{out_dir}/standings", ["league", "season"]
+    pages = accept_newer_pages(landings, BatchLog(spark, f"{path}.pages"), batch)
     newer = landings.join(pages, "landingId", "left_semi")
     fresh = materialize(reader.matches([*RESULT_INPUTS, *PAGE], newer))
-    records = Table(reader.spark, f"{path}.records", ["season"])
-    stored, replaced = records.read_for_update(like=fresh), pages.select(*PAGE)
-    changed = having_keys(stored, replaced).unionByName(fresh)
-    current = lacking_keys(stored, replaced).unionByName(fresh)
+    records = Table(spark, f"{path}.records", ["season"])
+    before = records.read_for_update(like=fresh)
 
     # A match can be listed in several seasons, and only its latest record anywhere counts.
-    listings = _of_matches(stored.unionByName(fresh), changed)
-    affected = as_lookup(listings.select(*season).distinct())
-    rivals = _of_matches(current, current.join(affected, season, "left_semi"))
-    tables = standings(usable_results(rivals).join(affected, season, "left_semi"))
+    changed = before.join(pages, list(PAGE), "left_semi").unionByName(fresh)
+    listings = _of_matches(before, changed).unionByName(fresh)
+    affected = BatchLog(spark, f"{path}.seasons").append(listings.select(*season).distinct(), batch)
+    records.upsert(fresh, pages.join(reader.keyed_seasons, "fileKey").select("season", *PAGE))
 
-    Table(reader.spark, path, ["season"]).upsert(tables, season, withdrawn=affected)
-    records.upsert(fresh, PAGE, withdrawn=replaced)
+    after = records.read()
+    rivals = _of_matches(after, after.join(affected, season, "left_semi"))
+    tables = standings(usable_results(rivals).join(affected, season, "left_semi"))
+    Table(spark, path, ["season"]).upsert(tables, affected)
 
 
 def _of_matches(records: DataFrame, others: DataFrame) -> DataFrame:

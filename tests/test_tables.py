@@ -81,12 +81,21 @@ def test_replace_without_a_scope_can_empty_the_table(spark, table):
 def test_upsert_moves_withdraws_and_matches_null_keys(spark, table):
     untouched = data_files(Path(table.path, "season=2023"))
     table.upsert(
-        frame(spark, SCHEMA, ("2024", None, "moved")), ["id"], frame(spark, "id INT", (4,))
+        frame(spark, SCHEMA, ("2024", None, "moved")), frame(spark, "id INT", (None,), (4,))
     )
     assert set(rows(table.read())) == {("2023", 1, "a"), ("2024", 2, "a"), ("2024", None, "moved")}
     assert data_files(Path(table.path, "season=2023")) == untouched
 
 
+def test_keys_with_partitions_confine_an_upsert_to_those(spark, table):
+    keys = frame(spark, "season STRING, id INT", ("2024", 1))
+    with pytest.raises(ValueError, match="2023"):
+        table.upsert(frame(spark, SCHEMA, ("2023", 7, "stray")), keys)
+    table.upsert(frame(spark, SCHEMA, ("2024", 1, "b")), keys)
+    stored = set(rows(table.read().where("season IN ('2023', '2024')")))
+    assert stored == {("2023", 1, "a"), ("2024", 1, "b"), ("2024", 2, "a")}
+
+
 def test_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="columns"):
         table.replace(frame(spark, "season STRING, id STRING", ("2024", "x")))
@@ -94,7 +103,7 @@ def test_other_columns_are_refused(spark, table):
 
 def test_the_next_writer_finishes_an_interrupted_change(spark, table):
     with crash(Table, "_empty"):
-        table.upsert(frame(spark, SCHEMA, ("2024", 1, "moved")), ["id"])
+        table.upsert(frame(spark, SCHEMA, ("2024", 1, "moved")), frame(spark, "id INT", (1,)))
     assert table.read().where("id = 1").count() == 2
     assert rows(table.read_for_update().where("id = 1")) == [("2024", 1, "moved")]
 
