@@ -69,7 +69,8 @@ def extract_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     extracted = extract.with_outcome(extract.extract_payloads(_responses(spark, data_dir)))
     path = f"{output_folder(spark, out_dir)}/payloads"
-    return write_table(extracted, path, ["outcome"], cluster=False).drop("body", "outcome")
+    stored = write_table(extracted, path, ["outcome"], scope="all", cluster=False)
+    return stored.drop("body", "outcome")
 
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.functions.keys import CATALOG_KEYS, payload_key
+from pitchframe.functions.keys import CATALOG_KEYS, KEY_FORMS, payload_key
 from pitchframe.operators.catalog import unnest_seasons
 from pitchframe.operators.incremental import stale_payloads
 from pitchframe.operators.landings import LANDING_ORDER, attach_payloads, only_wanted
@@ -85,8 +86,12 @@ class Reader(ABC):
         """The season table, from league rows with one `listed` season each."""
 
     @abstractmethod
-    def tables(self) -> dict[str, DataFrame]:
-        """Everything that `store` writes, by table name."""
+    def _parsed_tables(self) -> dict[str, DataFrame]:
+        """The tables that `store` builds from payloads, besides leagues and seasons."""
+
+    @abstractmethod
+    def _derived_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """The tables that `store` builds on those, instead of parsing the same payloads again."""
 
     def league_table(self) -> DataFrame:
         """The catalogue's entries for the chosen leagues. One that it lacks is left out."""
@@ -107,7 +112,7 @@ class Reader(ABC):
         if landings is None:
             landings = self.landing[f"{self.feed}_season_files"]
         if self._is_narrowed():
-            landings = only_wanted(landings, self.keyed_seasons)
+            landings = only_wanted(self._by_key_prefix(landings, "season"), self.keyed_seasons)
         return attach_payloads(self.keyed_seasons, spread_by(landings, "fileKey", "pageNo"))
 
     @cached_property
@@ -154,10 +159,17 @@ class Reader(ABC):
         return plan.selectExpr(f"'{self.feed}' AS feed", "fileKey", "kind", "fetchedAt", "state")
 
     def store(self, out_dir: str) -> dict[str, DataFrame]:
-        """Write all of `tables` below `out_dir`, and return what is stored for the choice."""
-        tables = self.tables()
+        """Write all of the feed's tables below `out_dir`; return what is stored for the choice."""
+        tables = {
+            "leagues": self.league_table(),
+            "seasons": self.season_table(),
+            **self._parsed_tables(),
+        }
         writes = (partial(self.store_table, name, rows, out_dir) for name, rows in tables.items())
-        return dict(zip(tables, concurrently(self.spark, *writes)))
+        stored = dict(zip(tables, concurrently(self.spark, *writes)))
+        for name, rows in self._derived_tables(stored).items():
+            stored[name] = self.store_table(name, rows, out_dir)
+        return stored
 
     def store_table(self, name: str, rows: DataFrame, out_dir: str) -> DataFrame:
         """Write one table by league and season, replacing only the partitions of the choice."""
@@ -180,6 +192,14 @@ class Reader(ABC):
     def _of_chosen_leagues(self, rows: DataFrame) -> DataFrame:
         return rows if self._chosen is None else rows.where(F.col("league").isin(self._chosen))
 
+    def _by_key_prefix(self, files: DataFrame, kind: str) -> DataFrame:
+        """The files whose key starts with a chosen league. Unlike a join, this reaches the scan."""
+        if self._chosen is None:
+            return files
+        folder, _ = KEY_FORMS[kind]
+        key = F.col("fileKey")
+        return files.where(reduce(or_, (key.startswith(f"{folder}{id_}_") for id_ in self._chosen)))
+
     def _own(self, table: str) -> DataFrame:
         """The rows of a landing table that belong to this feed."""
         rows = self.landing[table]

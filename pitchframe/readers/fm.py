@@ -93,9 +93,10 @@ class FmReader(Reader):
 
         `team` is one canonical name or several. Raises ValueError if they completed no match.
         """
-        if team is not None and self._completed(team).isEmpty():
+        schedule = self.schedule()
+        if team is not None and _completed(schedule, team).isEmpty():
             raise ValueError(f"The chosen leagues and seasons have no completed match of {team!r}.")
-        return with_document(order_table(self.games(team), "schedule"))
+        return with_document(order_table(self.games(team, schedule), "schedule"))
 
     def catalog(self) -> DataFrame:
         entries = unnest_fm_catalog(self._catalog_payload(), self.site)
@@ -132,13 +133,15 @@ class FmReader(Reader):
         titled = typed.withColumn("match", game_id("matchDate", "homeTeam", "awayTeam"))
         return titled.select(*columns)
 
-    def games(self, team: Selection = None) -> DataFrame:
-        """Completed matches whose file has landed. `details` is null unless it is sound JSON."""
-        completed = self._completed(team)
+    def games(self, team: Selection = None, schedule: DataFrame | None = None) -> DataFrame:
+        """Completed matches whose file has landed, taken from `schedule` if one is given.
+
+        `details` is the file's body, or null unless that is sound JSON.
+        """
+        completed = _completed(self.schedule() if schedule is None else schedule, team)
         games = self.with_details(completed, few=team is not None or self._is_narrowed())
-        return games.select(
-            *completed.columns, F.when(is_json("body"), games.body).alias("details")
-        )
+        details = F.when(is_json("body"), F.col("body"))
+        return games.select(*completed.columns, details.alias("details"))
 
     def with_details(self, matches: DataFrame, few: bool = False) -> DataFrame:
         """The matches whose detail file has landed, with its current `body`.
@@ -148,7 +151,7 @@ class FmReader(Reader):
         wanted, landings = _with_match_key(matches), self.landing["match_files"]
         if few:
             wanted = as_lookup(wanted)
-            landings = only_wanted(landings, wanted)
+            landings = only_wanted(self._by_key_prefix(landings, "match"), wanted)
         return attach_payloads(wanted, spread_by(landings, "fileKey"))
 
     def wanted_files(self) -> DataFrame:
@@ -156,13 +159,11 @@ class FmReader(Reader):
         details = completed.selectExpr("'match' AS kind", "fileKey", "league", "season")
         return union_batches(super().wanted_files(), details)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "leagues": self.league_table(),
-            "seasons": self.keyed_seasons.drop("fileKey"),
-            "schedule": self.schedule(),
-            "games": with_document(self.games()),
-        }
+    def _parsed_tables(self) -> dict[str, DataFrame]:
+        return {"schedule": self.schedule()}
+
+    def _derived_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {"games": with_document(self.games(schedule=stored["schedule"]))}
 
     def _describe_seasons(self, listed: DataFrame) -> DataFrame:
         return listed.select(
@@ -173,15 +174,16 @@ class FmReader(Reader):
             season_url("leagueUrl", "listed"),
         ).toDF("league", "seasonId", "leagueId", "season", "seasonUrl")
 
-    def _completed(self, team: Selection) -> DataFrame:
-        completed = filter_by_team(completed_matches(self.schedule(), self.feed), team)
-        return completed.select(*GAME_KEYS, "matchDate", "homeTeam", "awayTeam")
-
 
 def with_document(games: DataFrame) -> DataFrame:
     """Add `details` as a variant, in which `variant_get` reaches any field without parsing."""
     return games.withColumn("document", F.try_parse_json("details"))
 
 
+def _completed(schedule: DataFrame, team: Selection) -> DataFrame:
+    completed = filter_by_team(completed_matches(schedule, FmReader.feed), team)
+    return completed.select(*GAME_KEYS, "matchDate", "homeTeam", "awayTeam")
+
+
 def _with_match_key(matches: DataFrame) -> DataFrame:
     return matches.withColumn("fileKey", payload_key("match", "league", "season", "matchId"))

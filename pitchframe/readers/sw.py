@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,24 +123,17 @@ class SwReader(Reader):
         """One ordered log per match, without doubled files or repeated events."""
         return clean_event_log(self.event_files(), columns)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "leagues": self.league_table(),
-            "seasons": self.keyed_seasons.drop("fileKey"),
-            "matches": self.matches(),
-            "reviews": self.reviews(),
-            "backlog": self.backlog(),
-            "events": self.events(),
-        }
+    def _parsed_tables(self) -> dict[str, DataFrame]:
+        return {"matches": self.matches(), "reviews": self.reviews(), "events": self.events()}
+
+    def _derived_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {"backlog": self.backlog(stored["matches"])}
 
     def _chosen_files(self, files: DataFrame | None) -> DataFrame:
         if files is None:
             files = self.landing["event_files"]
-        if self._chosen is not None:
-            # Unlike the parsed league, a prefix of the key can be pushed down to the scan.
-            prefixes = (F.startswith("fileKey", F.lit(f"events/{id_}_")) for id_ in self._chosen)
-            files = files.where(reduce(or_, prefixes))
-        return select_leagues(with_match_keys(files), self.chosen_registry())
+        keyed = with_match_keys(self._by_key_prefix(files, "events"))
+        return select_leagues(keyed, self.chosen_registry())
 
     def _leagues_behind(self, table: str) -> DataFrame:
         leagues = super()._leagues_behind(table)

@@ -7,15 +7,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchframe.operators.joins import having_keys, lacking_keys
+from pitchframe.operators.reshape import quoted_path
 from pitchframe.runtime import materialize, spread_by
 from pitchframe.sources import files
 
+Scope = DataFrame | Literal["all"] | None
+
+# Spark gives empty text the folder of null, so it is stored under this name instead.
+_EMPTY_TEXT = "__EMPTY_TEXT__"
+
 
 class Table:
     """A folder of Parquet or JSON files that is changed one partition at a time.
@@ -58,7 +65,8 @@ class Table:
         """The stored rows."""
         schema = self._schema()
         stored = self.spark.read.load(self.path, format=self.file_format, schema=schema)
-        return stored.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+        in_order = stored.select(*(quoted_path([name]) for name in schema.names))
+        return self._respell_partitions(in_order, _EMPTY_TEXT, "")
 
     def read_for_update(self, like: DataFrame | None = None) -> DataFrame:
         """The stored rows, after completing any change that was cut short.
@@ -68,11 +76,11 @@ class Table:
         self._publish_pending()
         return self.read() if like is None or self.exists() else like.limit(0)
 
-    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, scope: Scope = None) -> None:
         """Replace the partitions that `rows` fall in, and empty the other partitions in `scope`.
 
-        `scope` holds values of some or all partition columns; None is the whole table. The files
-        of partitions outside it stay as they are.
+        `scope` holds values of some or all partition columns, or is "all" for the whole table. The
+        files of partitions outside it stay as they are.
         """
         if not self.exists():
             self._create(rows)
@@ -82,9 +90,9 @@ class Table:
             self._create(materialize(rows))
             return
         stored = self.read_for_update()
-        if scope is not None:
+        if isinstance(scope, DataFrame):
             stored = stored.join(scope, scope.columns, "left_semi")
-        self._rewrite(rows, self._partitions_of(stored), others_too=True)
+        self._rewrite(rows, [] if scope is None else self._partitions_of(stored), others_too=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
@@ -158,21 +166,28 @@ class Table:
         return [value for (value,) in values.collect()]
 
     def _create(self, rows: DataFrame) -> None:
-        own = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by))
-        foreign = [n for n in files.child_names(self.spark, self.path) if not n.startswith(own)]
-        if foreign:
-            raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]!r}.")
+        claim = f"{self._pending}/_CLAIMED"
+        if not files.exists(self.spark, claim):
+            found = files.child_names(self.spark, self.path)
+            if found and not self.exists():
+                raise FileExistsError(f"{self.path} is not a table: it holds {max(found)!r}.")
+            files.write_text(self.spark, claim)
         self._write(rows, "overwrite")
         self._describe(rows.schema)
 
+    def _respell_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        texts = [name for name in self.partition_by if (name, "string") in rows.dtypes]
+        return rows.withColumns({n: F.expr(f"if(`{n}` = '{old}', '{new}', `{n}`)") for n in texts})
+
     def _write(self, rows: DataFrame, mode: str) -> None:
+        rows = self._respell_partitions(rows, "", _EMPTY_TEXT)
         arranged = _clustered(rows, self.partition_by) if self.cluster else rows
         arranged.write.option("partitionOverwriteMode", "dynamic").save(
             self.path, format=self.file_format, mode=mode, partitionBy=self.partition_by
         )
 
     def _rewrite(self, rows: DataFrame, partitions: list[str], others_too: bool = False) -> None:
-        """Make `rows` the whole content of `partitions`, and if allowed of `others_too`."""
+        """Make `rows` the whole content of `partitions`. Only with `others_too` may they stray."""
         expected = {field.name: field.dataType.simpleString() for field in self._schema()}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}.")
@@ -207,7 +222,8 @@ class Table:
         spec = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
         statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
         for values in partitions:
-            self.spark.sql(statement, args=values, target=target, nothing=nothing)
+            stored = {name: _EMPTY_TEXT if value == "" else value for name, value in values.items()}
+            self.spark.sql(statement, args=stored, target=target, nothing=nothing)
 
 
 class BatchLog:
@@ -252,7 +268,7 @@ def write_table(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    scope: DataFrame | None = None,
+    scope: Scope = None,
     **layout,
 ) -> DataFrame:
     """Store `rows` as `Table.replace` does, and return the whole stored table."""

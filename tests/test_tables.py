@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -59,10 +60,10 @@ def test_an_unpartitioned_table_can_be_replaced_again_and_again(spark, tmp_path)
 
 
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    (tmp_path / "part-of-another-table").write_text("keep me")
+    with pytest.raises(FileExistsError, match="part-of-another-table"):
         write_table(frame(spark, "id INT", (1,)), tmp_path)
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "part-of-another-table").exists()
 
 
 def test_replace_empties_its_scope_and_leaves_the_rest(spark, table):
@@ -73,8 +74,23 @@ def test_replace_empties_its_scope_and_leaves_the_rest(spark, table):
     assert data_files(Path(table.path, "season=2023")) == untouched
 
 
-def test_replace_without_a_scope_can_empty_the_table(spark, table):
+def test_empty_text_and_null_are_different_partitions(spark, table):
+    for _ in range(2):
+        table.replace(frame(spark, SCHEMA, ("", 1, "empty"), (None, 2, "null")), scope="all")
+        assert set(rows(table.read())) == {("", 1, "empty"), (None, 2, "null")}
+    table.replace(frame(spark, SCHEMA), frame(spark, "season STRING", ("",)))
+    assert rows(table.read()) == [(None, 2, "null")]
+
+
+def test_a_filter_on_a_partition_column_prunes_folders(table, capsys):
+    table.read().where("season = '2024'").explain("formatted")
+    assert re.search(r"PartitionFilters: .*2024", capsys.readouterr().out)
+
+
+def test_only_the_scope_all_can_empty_the_table(spark, table):
     table.replace(frame(spark, SCHEMA))
+    assert table.read().count() == 4
+    table.replace(frame(spark, SCHEMA), scope="all")
     assert table.read().isEmpty() and table.read().columns == ["season", "id", "note"]
 
 
