@@ -58,11 +58,11 @@ def registry_gaps(catalog: DataFrame, registry: DataFrame) -> DataFrame:
     return union_batches(unregistered, unlisted).distinct()
 
 
-def judge_payloads(landings: DataFrame, list_path: str) -> DataFrame:
+def assess_payloads(landings: DataFrame, list_path: str) -> DataFrame:
     """Each distinct landing's `state`, `bytes` and `records`, in place of its body.
 
     The state is the first that applies of superseded, empty, malformed, no_list (at `list_path`),
-    empty_list and ok. Bodies are judged where they are read; only the verdicts are shuffled.
+    empty_list and ok. Bodies are assessed where they are read; only the verdicts are shuffled.
     """
     state = (
         F.when(F.expr("records > 0"), "ok")

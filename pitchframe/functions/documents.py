@@ -7,11 +7,14 @@ Neither of Spark's readers does both. `from_json` is fast but loses a whole list
 the wrong kind; casting a variant forgives that, at more than twice the cost. So every document goes
 through `from_json`. Only those it complains about are read again: with their numbers as text, and
 if that is not enough, as variants.
+
+Every `text` here is a column name or a SQL expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,18 +31,15 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from pitchframe.functions.values import ColumnOrName, let
+from pitchframe.functions.values import let_sql
 
 TEXT = StringType()
 INT = IntegerType()
 DOUBLE = DoubleType()
 ANY = VariantType()
 
-_STRICT_SYNTAX = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_SYNTAX = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit')"""
 
 
 def object_of(**fields: DataType) -> StructType:
@@ -52,80 +52,68 @@ def list_of(**fields: DataType) -> ArrayType:
     return ArrayType(object_of(**fields))
 
 
+def members_of(shape: DataType) -> MapType:
+    """The shape of a JSON object with any names, which stay in the order they were written in."""
+    return MapType(TEXT, shape)
+
+
 def read_json(
-    text: ColumnOrName, path: str, shape: DataType, json_names: Mapping[str, str] | None = None
+    text: str, path: str, shape: DataType, json_names: Mapping[str, str] | None = None
 ) -> Column:
     """The value at a dotted `path` (empty for the whole document), read as `shape`.
 
     Numbers and strings stand in for each other. `json_names` gives the JSON spelling of fields
     that `shape` must call something else, as Spark cannot tell `var` from `VAR` in one struct.
     """
-    steps = path.split(".") if path else []
-    document = shape
-    for step in reversed(steps):
-        document = object_of(**{step: document})
-    names = json_names or {}
-    envelope = f"`values` ARRAY<{_ddl(document, names)}>, closed BOOLEAN, misfit STRING"
-    if _numbers_as_text(shape) != shape:
-        reread = read_json(text, path, _numbers_as_text(shape), names)
-    else:
-        reread = F.try_variant_get(
-            parse_document(text), ".".join(["$", *steps]), _ddl(shape, names)
-        )
-
-    def choose(parsed: Column) -> Column:
-        values = parsed["values"]
-        direct = F.get(values, 0)
-        for step in steps:
-            direct = direct[step]
-        return F.when(F.isnotnull(parsed["misfit"]), reread.try_cast(shape)).when(
-            parsed["closed"] & (F.array_size(values) == 1), direct.cast(shape)
-        )
-
-    return let(F.from_json(_enclose(text), envelope, _STRICT_SYNTAX), choose)
-
-
-def parse_document(text: ColumnOrName) -> Column:
-    """The whole document as a variant."""
+    return F.expr(read_json_sql(text, path, shape, json_names))
 
-    def only_value(parsed: Column) -> Column:
-        closed = F.try_variant_get(parsed, "$.closed", "boolean")
-        second = F.try_variant_get(parsed, "$.values[1]", "variant")
-        return F.when(
-            closed & F.isnull(second), F.try_variant_get(parsed, "$.values[0]", "variant")
-        )
 
-    return let(F.try_parse_json(_enclose(text)), only_value)
-
-
-def is_json(text: ColumnOrName) -> Column:
+def read_json_sql(
+    text: str, path: str, shape: DataType, json_names: Mapping[str, str] | None = None
+) -> str:
+    """`read_json` as SQL, to go inside a larger expression."""
+    steps, names = path.split(".") if path else [], json_names or {}
+    document = reduce(lambda inner, step: object_of(**{step: inner}), reversed(steps), shape)
+    envelope = f"items ARRAY<{_ddl(document, names)}>, closed BOOLEAN, misfit STRING"
+    if _numbers_as_text(shape) != shape:
+        reread = read_json_sql(text, path, _numbers_as_text(shape), names)
+    else:
+        place = _literal(".".join(["$", *steps]))
+        reread = f"try_variant_get({_variant(text)}, {place}, {_literal(_ddl(shape, names))})"
+    direct, result = ".".join(["_read.items[0]", *steps]), _ddl(shape, {})
+    return let_sql(
+        "_read",
+        f"from_json({_enclose(text)}, {_literal(envelope)}, {_STRICT_SYNTAX})",
+        f"""CASE WHEN _read.misfit IS NOT NULL THEN try_cast({reread} AS {result})
+            WHEN _read.closed AND size(_read.items) = 1 THEN cast({direct} AS {result}) END""",
+    )
+
+
+def is_json(text: str) -> Column:
     """Whether the text is exactly one well-formed JSON value."""
-    return F.isnotnull(parse_document(text))
+    return F.expr(f"{_variant(text)} IS NOT NULL")
 
 
-def list_length(text: ColumnOrName, path: str) -> Column:
+def list_length(text: str, path: str) -> Column:
     """The length of the list at `path`, null if there is none. Elements are skipped, not built."""
     return F.array_size(read_json(text, path, list_of()))
 
 
-def members(text: ColumnOrName, shape: DataType = ANY) -> Column:
-    """The top-level members of a JSON object as a map, in the order they were written."""
-    return read_json(text, "", MapType(TEXT, shape))
-
-
-def json_member(name: Column, json_text: Column) -> Column:
-    """`"name":value`, for a value that is JSON text already."""
-    return F.concat(F.to_json(name.cast(ANY)), F.lit(":"), json_text)
+def _variant(text: str) -> str:
+    """The whole document as a variant."""
+    is_alone = """try_variant_get(_whole, '$.closed', 'boolean')
+        AND try_variant_get(_whole, '$.items[1]') IS NULL"""
+    only = f"if({is_alone}, try_variant_get(_whole, '$.items[0]'), NULL)"
+    return let_sql("_whole", f"try_parse_json({_enclose(text)})", only)
 
 
-def json_object(member_text: Column) -> Column:
-    """An object around comma-separated members."""
-    return F.concat(F.lit("{"), member_text, F.lit("}"))
+def _enclose(text: str) -> str:
+    """Spark's readers stop after the first value; inside an envelope, trailing text shows up."""
+    return f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
 
 
-def _enclose(text: ColumnOrName) -> Column:
-    """Spark's readers stop after the first value; inside an envelope, trailing text shows up."""
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _numbers_as_text(shape: DataType) -> DataType:

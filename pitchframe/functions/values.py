@@ -31,6 +31,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def let_sql(name: str, value: str, use: str) -> str:
+    """`let` in SQL, where `use` calls the value `name`."""
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
+
+
 def if_present(value: Column) -> Column:
     """A generator that keeps the row, with `value`, unless that is null.
 

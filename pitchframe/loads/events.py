@@ -54,9 +54,8 @@ class EventLoad:
         self._append_events(added.drop("league"))
 
         after = event_manifest(self.files())
-        events = self._events.read(
-            "fileKey STRING, league STRING"
-        ).groupBy("league", "batch").count()
+        stored = self._events.read("fileKey STRING, league STRING")
+        events = stored.groupBy("league", "batch").count()
         return _report(
             self.reader.chosen_registry(),
             added.selectExpr("league", "1L AS filesAdded"),

@@ -145,11 +145,13 @@ def held_out_fit(events: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     Gives predicted and observed rates of scoring and conceding, and the log loss.
     """
     states = materialize(action_states(events))
+    # At most one row per kind and grid point.
+    chances = F.broadcast(state_chances(states, test_from))
     later = _examples(states).where(
         (F.col("matchDate") >= test_from) & F.expr("state.kind != 'goal'")
     )
     return (
-        later.join(F.broadcast(state_chances(states, test_from)), "state")
+        later.join(chances, "state")
         .groupBy("state.kind")
         .agg(
             F.expr("count(*) AS states"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pitchframe.functions.documents import TEXT, list_of, members, read_json
+from pitchframe.functions.documents import ANY, TEXT, list_of, members_of, read_json
 from pitchframe.functions.matches import FM_SITE, qualified_name, site_url
 
 # Sections of the fm catalogue that hold a visitor's preferences instead of the list of leagues.
@@ -23,7 +23,8 @@ def unnest_fm_catalog(payloads: DataFrame, site: str = FM_SITE) -> DataFrame:
     Every section that is a list is read, known or not, except `SKIPPED_SECTIONS`. Of the
     international section only the first block counts. Entries listed twice stay.
     """
-    sections = payloads.select(F.explode(members("body")).alias("section", "content"))
+    by_name = read_json("body", "", members_of(ANY))
+    sections = payloads.select(F.explode(by_name).alias("section", "content"))
     listed = F.try_variant_get("content", "$", _FM_BLOCKS.simpleString())
     blocks = sections.where(f"section NOT IN {SKIPPED_SECTIONS}").select(
         "section", F.posexplode(listed).alias("place", "block")

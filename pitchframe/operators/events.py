@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pitchframe.functions.documents import DOUBLE, INT, TEXT, list_of, read_json
+from pitchframe.functions.documents import DOUBLE, INT, TEXT, list_of, read_json, read_json_sql
 from pitchframe.functions.keys import parse_event_key
 from pitchframe.functions.pitch import QUALIFIER_IDS, on_pitch
-from pitchframe.functions.values import finite, let
+from pitchframe.functions.values import finite, let_sql
 from pitchframe.operators.landings import keep_latest
 from pitchframe.operators.reshape import (
     Field,
@@ -55,6 +55,9 @@ _LOG_FIELDS = {
     "qualifiers": _QUALIFIERS,
 }
 
+# Sorts an unknown period or clock after all known ones.
+_LAST = 2**63 - 1
+
 # The parsed fields behind each derived column of the clean log.
 _DERIVED_FROM = {
     "seq": ("periodId", "timeMin", "timeSec"),
@@ -110,8 +113,8 @@ def clean_event_log(files: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) ->
     """
     needed = {"eventId", *(name for each in columns for name in _DERIVED_FROM.get(each, [each]))}
     fields = {name: field for name, field in _LOG_FIELDS.items() if name in needed}
-    listed = read_json("body", EVENT_LIST, ArrayType(record_shape(fields.values())))
-    tidied = let(listed, lambda events: _tidy(events, in_order="seq" in columns))
+    listed = read_json_sql("body", EVENT_LIST, ArrayType(record_shape(fields.values())))
+    tidied = _tidy(listed, in_order="seq" in columns)
     packed = files.select(
         "league", "matchId", "matchDate", "fetchedAt", "fileKey", tidied.alias("events")
     )
@@ -120,40 +123,31 @@ def clean_event_log(files: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) ->
     log = conform_columns(unnest(chosen, "events", "record", position="seq"), fields)
     derived = {name: _qualifier(name) for name in columns if name in QUALIFIER_IDS}
     if "clock" in columns:
-        derived["clock"] = _clock(F.col("timeMin"), F.col("timeSec"))
+        derived["clock"] = F.expr("60L * timeMin + timeSec")
     return log.withColumns(derived).select("matchId", *columns)
 
 
-def _tidy(events: Column, in_order: bool) -> Column:
+def _tidy(listed: str, in_order: bool) -> Column:
     """The last event of each id, in playing order if asked for. Null for a list without events.
 
     Sorting small keys within the list costs a fraction of two windows over the exploded rows.
     """
-
-    def last_of_each_id(by_id: Column) -> Column:
-        def is_last(entry: Column, index: Column) -> Column:
-            following = F.get(by_id, index + 1)
-            return F.isnotnull(entry["id"]) & ~F.equal_null(entry["id"], following["id"])
-
-        return F.filter(by_id, is_last)["place"]
-
-    def sort_key(place: Column) -> Column:
-        event, never = F.get(events, place), F.lit(2**63 - 1)
-        moment = (event["periodId"], _clock(event["timeMin"], event["timeSec"]))
-        return F.struct(*(F.coalesce(part, never) for part in moment), place.alias("place"))
-
-    ids, count = events["id"], F.array_size(events)
-    every_place = F.sequence(F.lit(0), count - 1)
-    by_id = F.sort_array(F.arrays_zip(ids.alias("id"), every_place.alias("place")))
-    all_distinct = F.array_size(F.array_except(ids, F.array(F.lit(None)))) == count
-    places = F.when(all_distinct, every_place).otherwise(let(by_id, last_of_each_id))
+    every_place = "sequence(0, size(_all) - 1)"
+    last_of_each_id = let_sql(
+        "_sorted",
+        "sort_array(transform(_all, (e, i) -> named_struct('id', e.id, 'place', i)))",
+        "filter(_sorted, (e, i) -> e.id IS NOT NULL AND NOT e.id <=> get(_sorted, i + 1).id).place",
+    )
+    ids_are_unique = "size(array_except(_all.id, array(NULL))) = size(_all)"
+    places = f"if({ids_are_unique}, {every_place}, {last_of_each_id})"
     if in_order:
-        places = F.sort_array(F.transform(places, sort_key))["place"]
-    return F.when(count > 0, F.transform(places, lambda place: F.get(events, place)))
-
-
-def _clock(minute: Column, second: Column) -> Column:
-    return minute.cast("long") * 60 + second
+        sort_key = f"""named_struct(
+            'period', coalesce(_all[i].periodId, {_LAST}),
+            'clock', coalesce(60L * _all[i].timeMin + _all[i].timeSec, {_LAST}),
+            'place', i)"""
+        places = f"sort_array(transform({places}, i -> {sort_key})).place"
+    kept = f"if(size(_all) > 0, transform({places}, i -> _all[i]), NULL)"
+    return F.expr(let_sql("_all", listed, kept))
 
 
 def _qualifier(name: str) -> Column:

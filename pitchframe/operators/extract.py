@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.documents import TEXT, json_member, json_object, list_length, members
+from pitchframe.functions.documents import ANY, TEXT, list_length, members_of, read_json_sql
 from pitchframe.functions.markup import jsonp_argument, option_values, script_contents
-from pitchframe.functions.values import if_present, let
+from pitchframe.functions.values import if_present, let, let_sql
 from pitchframe.operators.landings import FILE_IDENTITY, keep_latest
 from pitchframe.operators.reshape import unnest
 
@@ -34,11 +34,10 @@ def extract_embedded_json(responses: DataFrame) -> DataFrame:
     A later key replaces the earlier value whole. Malformed scripts are skipped, and a page without
     a usable one gives no row.
     """
-    pages = _asking(responses).withColumn("found", if_present(_scripts()))
-    merged = pages.withColumn("merged", _merge(F.col("found")))
-    return merged.select(
+    pages = _with_scripts(_asking(responses)).withColumn("merged", if_present(F.col("merged")))
+    return pages.select(
         "responseId",
-        F.array_size("found").alias("scripts"),
+        F.array_size("scripts").alias("scripts"),
         F.array_join(F.sort_array("merged.key"), ",").alias("topKeys"),
         _merged_items().alias("items"),
         _merged_text().alias("payload"),
@@ -77,7 +76,7 @@ def extract_payloads(responses: DataFrame) -> DataFrame:
         WHEN listed IS NOT NULL THEN 'jsonp'
         ELSE '{REJECTED}' END"""
     tried = (
-        responses.withColumn("merged", F.when(asks, _merge(_scripts())))
+        _with_scripts(responses)
         .withColumn("links", F.when(asks & F.isnull("merged"), _links()))
         .withColumn("argument", F.when(undecided, jsonp_argument("body", "callback")))
         .withColumn("listed", _argument_items())
@@ -114,50 +113,42 @@ def _asking(responses: DataFrame) -> DataFrame:
     return responses.where("varName IS NOT NULL")
 
 
-def _unless_empty(items: Column) -> Column:
-    return let(items, lambda found: F.when(F.array_size(found) > 0, found))
+def _with_scripts(pages: DataFrame) -> DataFrame:
+    """Add the `scripts` that have `varName` as a key, and their `merged` members; null if none.
 
-
-def _scripts() -> Column:
-    def has_wanted_key(script: Column) -> Column:
-        return F.map_contains_key(members(script), F.col("varName"))
-
-    return _unless_empty(F.filter(script_contents("body", "application/json"), has_wanted_key))
+    A member is a key with the JSON text of its last value.
+    """
+    as_variants, as_texts = (read_json_sql("script", "", members_of(s)) for s in (ANY, TEXT))
+    wanted = f"filter(scripts, script -> map_contains_key({as_variants}, varName))"
+    # Read as text, a number keeps its form but a string loses its quotes.
+    written = f"""zip_with(map_entries({as_texts}), map_values({as_variants}), (entry, parsed) ->
+        named_struct('key', entry.key, 'text', if(schema_of_variant(parsed) = 'STRING',
+            to_json(parsed), coalesce(entry.value, 'null'))))"""
+    merged = let_sql(
+        "_all",
+        f"flatten(transform(scripts, script -> {written}))",
+        "transform(array_distinct(_all.key), k -> element_at(filter(_all, m -> m.key = k), -1))",
+    )
+    candidates = F.when(F.isnotnull("varName"), script_contents("body", "application/json"))
+    return (
+        pages.withColumn("scripts", candidates)
+        .withColumn("scripts", F.expr(wanted))
+        .withColumn("merged", F.expr(f"if(size(scripts) > 0, {merged}, NULL)"))
+    )
 
 
 def _links() -> Column:
-    return _unless_empty(option_values("body", SEASON_SELECTOR_ID))
-
-
-def _merge(scripts: Column) -> Column:
-    """The last (key, JSON text) of each top-level key in `scripts`."""
-
-    def as_written(entry: Column, parsed: Column) -> Column:
-        # Read as text, a number keeps its form but a string loses its quotes.
-        quoted = F.when(F.schema_of_variant(parsed) == "STRING", F.to_json(parsed))
-        text = F.coalesce(quoted, entry["value"], F.lit("null"))
-        return F.named_struct(F.lit("key"), entry["key"], F.lit("text"), text)
-
-    def entries(script: Column) -> Column:
-        texts, values = F.map_entries(members(script, TEXT)), F.map_values(members(script))
-        return F.zip_with(texts, values, as_written)
-
-    def last_of_each(found: Column) -> Column:
-        return F.transform(
-            F.array_distinct(found["key"]),
-            lambda key: F.element_at(F.filter(found, lambda entry: entry["key"] == key), -1),
-        )
-
-    return let(F.flatten(F.transform(scripts, entries)), last_of_each)
+    found = option_values("body", SEASON_SELECTOR_ID)
+    return let(found, lambda links: F.when(F.array_size(links) > 0, links))
 
 
 def _merged_items() -> Column:
-    return F.expr("json_array_length(get(filter(merged, entry -> entry.key = varName), 0).text)")
+    return F.expr("json_array_length(get(filter(merged, m -> m.key = varName), 0).text)")
 
 
 def _merged_text() -> Column:
-    written = F.transform("merged", lambda entry: json_member(entry["key"], entry["text"]))
-    return json_object(F.array_join(written, ","))
+    written = "transform(merged, m -> to_json(cast(m.key AS VARIANT)) || ':' || m.text)"
+    return F.expr(f"'{{' || array_join({written}, ',') || '}}'")
 
 
 def _argument_items() -> Column:
@@ -174,4 +165,6 @@ def _by_list(read: Callable[[str], Column]) -> Column:
 
 
 def _under_var_name(json_text: Column) -> Column:
-    return json_object(json_member(F.col("varName"), json_text))
+    return F.concat(
+        F.expr("'{' || to_json(cast(varName AS VARIANT)) || ':'"), json_text, F.lit("}")
+    )

@@ -73,18 +73,22 @@ def split_contestants(
     matches: DataFrame, fields: Mapping[str, Field] = CONTESTANT_FIELDS
 ) -> DataFrame:
     """Home and away columns from the first two `contestants`. A missing side is null."""
-    for index, side in enumerate(SIDES):
-        named = {side + name: field for name, field in fields.items()}
-        matches = conform_columns(matches.withColumn("record", F.get("contestants", index)), named)
-    return matches
+    columns = {
+        side + name: field.of(f"get(contestants, {index})")
+        for index, side in enumerate(SIDES)
+        for name, field in fields.items()
+    }
+    return matches.withColumns(columns)
 
 
 def pivot_periods(matches: DataFrame, count: int = 4) -> DataFrame:
     """`matchPeriod{n}...` columns for the first `count` `periods`, numbered by their place."""
-    for index in range(count):
-        named = {prefixed(f"matchPeriod{index + 1}", n): f for n, f in PERIOD_FIELDS.items()}
-        matches = conform_columns(matches.withColumn("record", F.get("periods", index)), named)
-    return matches
+    columns = {
+        prefixed(f"matchPeriod{index + 1}", name): field.of(f"get(periods, {index})")
+        for index in range(count)
+        for name, field in PERIOD_FIELDS.items()
+    }
+    return matches.withColumns(columns)
 
 
 def unnest_periods(matches: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from pitchframe.runtime import core_count, materialize
 
+# Together these bound the sample that the tree is cut from at about two million points.
 _SAMPLES_PER_CELL = 32
 _MAX_DEPTH = 16
+
 _CELLS_PER_TASK = 256
 _DISTANCES_AT_ONCE = 1 << 20
 

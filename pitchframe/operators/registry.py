@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.documents import members
+from pitchframe.functions.documents import ANY, members_of, read_json
 from pitchframe.operators.landings import keep_latest
 
 Selection = str | int | Iterable[str | int] | None
@@ -95,9 +95,8 @@ def team_aliases(alias_files: DataFrame) -> DataFrame:
 
     An alias under several teams goes to the last: by file, then by place in the file.
     """
-    teams = alias_files.select(
-        "fileId", F.posexplode(members("body")).alias("place", "team", "aliases")
-    )
+    entries = read_json("body", "", members_of(ANY))
+    teams = alias_files.select("fileId", F.posexplode(entries).alias("place", "team", "aliases"))
     listed = teams.withColumn(
         "alias", F.explode(F.try_variant_get("aliases", "$", "array<string>"))
     )

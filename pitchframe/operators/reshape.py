@@ -33,8 +33,8 @@ class Field:
         return [self.path, self.fallback] if self.fallback else [self.path]
 
     def of(self, record: str) -> Column:
-        """The field's value in the struct column `record`."""
-        found = ", ".join(quoted_path([record, *place.split(".")]) for place in self.places)
+        """The field's value in `record`, which is a column name or a SQL expression."""
+        found = ", ".join(f"{record}.{quoted_path(place.split('.'))}" for place in self.places)
         value = f"coalesce({found})" if self.fallback else found
         parsed = F.expr(f"{value}.`{self.member}`" if self.member else value)
         return self.read(parsed) if self.read else parsed
@@ -66,7 +66,7 @@ def unnest(
 ) -> DataFrame:
     """One row per element of `items`, as column `name`, with its `position` counted from 1."""
     exploded = rows.select("*", F.posexplode(items).alias("_index", name))
-    return exploded.withColumn(position, F.expr("_index + 1")).drop("_index")
+    return exploded.selectExpr("* EXCEPT (_index)", f"_index + 1 AS {position}")
 
 
 def conform_columns(

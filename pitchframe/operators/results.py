@@ -25,7 +25,7 @@ RESULT_INPUTS = (
 def usable_results(matches: DataFrame) -> DataFrame:
     """One row per match whose latest record is a complete result. Further columns are kept.
 
-    The latest record is chosen first and judged second, so a result that the feed withdrew does
+    The latest record is chosen first and tested second, so a result that the feed withdrew does
     not come back from an older record. Goals are those after 90 minutes; `result` is H, D or A.
     """
     latest = keep_latest(matches.where("matchId IS NOT NULL"), ["matchId"], RECORD_ORDER)

@@ -10,6 +10,9 @@ from pitchframe.runtime import spread_by
 # Three ASCII letters or digits, read as a number in base 36.
 _TRIGRAM_CODES = 36**3
 
+# Names with more trigrams than this would have too many pairs, and join on single ones.
+_MOST_FOR_PAIRS = 60
+
 _TRIGRAMS = """array_distinct(regexp_extract_all(
     lower(regexp_replace(name, '[^A-Za-z0-9]', '')), '(?=(...))', 1))"""
 
@@ -57,12 +60,16 @@ def similar_names(names: DataFrame, block: str, threshold: float) -> DataFrame:
 def _signatures(tokenized: DataFrame, block: str, threshold: float, side: str) -> DataFrame:
     """A row per pair of prefix tokens, with the number of tokens after the second.
 
-    A name so short that one shared token is enough also pairs each token with itself.
+    A single token is paired with itself. Singles are used by names so short that one shared token
+    is enough, and by names long enough to match one that has no pairs.
     """
+    singles = f"needed = 1 OR size(tokens) >= {threshold * _MOST_FOR_PAIRS}D"
+    partners = f"""slice(tokens, 1, if(size(tokens) <= {_MOST_FOR_PAIRS}, second, 0))
+        || slice(tokens, second + 1, if({singles}, 1, 0))"""
     return (
         tokenized.selectExpr("*", f"int(ceil({threshold}D * size(tokens))) AS needed")
         .selectExpr("*", "explode(sequence(0, size(tokens) - greatest(needed - 1, 1))) AS second")
-        .selectExpr("*", "explode(slice(tokens, 1, second + if(needed = 1, 1, 0))) AS firstToken")
+        .selectExpr("*", f"explode({partners}) AS firstToken")
         .selectExpr(
             block,
             "xxhash64(firstToken, tokens[second]) AS signature",

@@ -23,11 +23,11 @@ _EXPECTED_LISTS = {
 def payload_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Season and event payloads counted by state. Unusable ones go to `payload_quarantine`."""
     landing = Landing.from_tables(spark, data_dir)
-    judged = (
-        quality.judge_payloads(landing[table], path).withColumn("tableName", F.lit(table))
+    assessed = (
+        quality.assess_payloads(landing[table], path).withColumn("tableName", F.lit(table))
         for table, path in _EXPECTED_LISTS.items()
     )
-    verdicts = materialize(union_batches(*judged))
+    verdicts = materialize(union_batches(*assessed))
     unusable = verdicts.where(F.col("state").isin(*quality.UNUSABLE_STATES))
     write_table(
         unusable.selectExpr("tableName", "fileKey", "pageNo", "fetchedAt", "state AS reason"),

@@ -6,7 +6,7 @@ WITH landings AS (
     SELECT DISTINCT 'sw_season_files' AS tableName, '$.allMatches' AS path, * FROM sw_season_files
     UNION ALL BY NAME
     SELECT 'event_files' AS tableName, '$.allEvents' AS path, * FROM event_files
-), judged AS (
+), assessed AS (
     SELECT tableName, strlen(body) AS size, json_extract(try_cast(body AS JSON), path) AS listed,
         CASE
             WHEN row_number() OVER (
@@ -23,4 +23,4 @@ WITH landings AS (
 )
 SELECT tableName, state, count(*) AS files, coalesce(sum(size), 0)::BIGINT AS bytes,
     sum(if(state = 'ok', json_array_length(listed), 0))::BIGINT AS records
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL

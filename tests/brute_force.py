@@ -6,8 +6,16 @@ import json
 import re
 from html.parser import HTMLParser
 
+from pitchframe.plans.definitions import standalone
 from tests.builders import read_rows
 
+PROFILES_SQL = standalone("""
+    SELECT playerId, count(*) AS actions, avg(x / 100) AS meanX,
+        avg((typeId = 1)::INT) AS passShare,
+        avg((typeId IN (2, 3))::INT) AS defenceShare, avg((typeId IN (4, 5))::INT) AS shotShare
+    FROM clean_events WHERE typeId BETWEEN 1 AND 5 AND x IS NOT NULL AND playerId IS NOT NULL
+    GROUP BY playerId HAVING count(*) >= 10""")
+
 _JSONP_LISTS = {"allMatches": ["match"], "allEvents": ["liveData", "event"]}
 
 

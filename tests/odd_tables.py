@@ -19,7 +19,7 @@ _TEAMS = [
 _SPELLINGS = {"Harbour": "HARBOUR", "Hill Town": "Hill-Town", "Vale": "Old Vale"}
 _DATES = ["2023-08-05", "2023-10-29", "2023-12-31", "2024-02-29", "2024-03-01", "2024-11-02"]
 _KICKOFFS = ["{}T17:00:00Z", "{}T23:30:00-02:00", "{} 17:00:00", "{}T17:00:00.250Z", "TBD", ""]
-_ROLES = ["Main", "Main", "main", "Assistant VAR Official", "Fourth official", "Goal line judge"]
+_ROLES = ["Main", "Main", "main", "Assistant VAR Official", "Fourth official", "Goal line official"]
 _SELECTOR = "<DIV id=seasonlist><option value='/soccer/x-2024/s1/fixtures?a&amp;b'><option>"
 _MISFITS = [None, "n/a", "", 7, [], {}]
 

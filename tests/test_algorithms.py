@@ -21,16 +21,10 @@ from pitchframe.operators.ordering import number_rows
 from pitchframe.operators.similarity import similar_names
 from pitchframe.plans import play, results
 from pitchframe.plans.definitions import definition, standalone
+from tests.brute_force import PROFILES_SQL
 from tests.builders import event, event_file, frame, sw_page, sw_record, write_tables
 from tests.compare import assert_same_rows, records, rows, run_sql
 
-PROFILES_SQL = standalone("""
-    SELECT playerId, count(*) AS actions, avg(x / 100) AS meanX,
-        avg((typeId = 1)::INT) AS passShare,
-        avg((typeId IN (2, 3))::INT) AS defenceShare, avg((typeId IN (4, 5))::INT) AS shotShare
-    FROM clean_events WHERE typeId BETWEEN 1 AND 5 AND x IS NOT NULL AND playerId IS NOT NULL
-    GROUP BY playerId HAVING count(*) >= 10""")
-
 
 @pytest.fixture(params=["odd_tables", "small_tables"])
 def tables(request) -> str:
@@ -254,6 +248,8 @@ def test_the_name_join_misses_no_pair(spark, threshold):
 
     chance = random.Random(5)
     stems = ["".join(chance.choices("abC0 é", k=chance.randint(0, 24))) for _ in range(120)]
+    rambling = "".join(chance.choices("abcdefghijklmnop", k=3000))
+    stems += [rambling[:length] for length in (*range(20, 100, 3), 2500, 3000)]
     left, right = set(stems), {
         stem[chance.randint(0, 1) :] + chance.choice(["", "a", "-ab"]) for stem in stems
     }

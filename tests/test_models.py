@@ -16,9 +16,9 @@ from pitchframe.models.classifier import TEST_FROM
 from pitchframe.plans import models
 from pitchframe.plans.definitions import definition, standalone
 from pitchframe.runtime import materialize
+from tests.brute_force import PROFILES_SQL
 from tests.builders import event, event_file, sw_page, sw_record, write_tables
 from tests.compare import assert_same_rows, records, rows, run_sql
-from tests.test_algorithms import PROFILES_SQL
 
 
 def table(source) -> pd.DataFrame:
