@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.matches import is_completed
 from pitchframe.functions.values import utc_date
 from pitchframe.operators.graph import connected_components, follow_pointers
-from pitchframe.operators.joins import with_group_values
+from pitchframe.operators.joins import salted_join, with_group_values
+from pitchframe.operators.ordering import Timeline
 from pitchframe.operators.reshape import union_batches
 from pitchframe.operators.similarity import similar_names
 from pitchframe.runtime import materialize
@@ -74,17 +75,19 @@ def suggest_aliases(links: DataFrame) -> DataFrame:
             "status", "league", "matchDate", known_and_other
         )
     )
+    fixture = ["league", "matchDate", "side", "known"]
     fm, sw = (
-        unlinked.where(f"status = '{feed}_only'").withColumnRenamed("other", f"{feed}Name")
+        unlinked.where(f"status = '{feed}_only'").selectExpr(*fixture, f"other AS {feed}Name")
         for feed in ("fm", "sw")
     )
-    best_first = Window.partitionBy("fmName").orderBy(F.desc("support"), "swName")
-    return (
-        fm.join(sw, ["league", "matchDate", "side", "known"])
+    supported = (
+        salted_join(fm, sw, fixture)
         .groupBy("fmName", "swName")
-        .agg(F.expr("count(*) AS support"))
-        .withColumn("rank", F.row_number().over(best_first))
+        .agg(F.expr("count(*) AS support"), F.expr("-count(*) AS doubt"))
     )
+    best_first = Timeline.of(supported, ["fmName"], ["doubt", "swName"])
+    ranked = best_first.with_running_counts(rank=F.lit(True)).frame()
+    return ranked.selectExpr("fmName", "swName", "support", "int(rank) AS rank")
 
 
 def team_listings(fm_schedule: DataFrame, sw_matches: DataFrame) -> DataFrame:

@@ -8,25 +8,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.groups import large_groups
-from pitchframe.runtime import as_lookup
+from pitchframe.runtime import as_lookup, max_group_rows
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add `aggregates` over each row's group; null where a key is null.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` a shuffle join, because both of its sides grow with the data.
+
+    Spark would go by the size of the compressed files, and broadcast far more than it means to.
+    """
+    return rows.hint("merge")
+
 
-    A window would put a hot group in one task. So would a plain join, since Spark does not split
-    skewed partitions when the other side is an aggregate on the same key. Here the few hot groups
-    get their values by broadcast, and only the other rows are shuffled. `rows` is read several
-    times, so it should be materialized.
+def join_hot_keys_apart(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a `lookup` with one row per key, which gathers no hot key.
+
+    Spark does not split skewed partitions when the other side is an aggregate or window on the
+    same key. Here the few hot keys get their lookup row by broadcast, and only the other rows are
+    shuffled. `rows` is read several times, so it should be materialized.
     """
     keys = list(keys)
-    values = rows.groupBy(*keys).agg(*aggregates)
     hot = large_groups(rows, keys)
     if hot.isEmpty():
-        return rows.join(values, keys, "left")
+        return rows.join(lookup, keys, how)
     hot = as_lookup(hot)
-    in_place = having_keys(rows, hot).join(as_lookup(having_keys(values, hot)), keys, "left")
-    return lacking_keys(rows, hot).join(values, keys, "left").union(in_place)
+    in_place = having_keys(rows, hot).join(as_lookup(having_keys(lookup, hot)), keys, how)
+    return lacking_keys(rows, hot).join(lookup, keys, how).union(in_place)
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add `aggregates` over each row's group, null where a key is, without a window per group."""
+    return join_hot_keys_apart(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many join in which a key with very many pairs is shared out among tasks.
+
+    Spark measures skew in bytes going in, so it misses a key that is small on both sides but has a
+    huge product. Such a key's left rows are dealt into parts, and each part meets all right rows.
+    """
+    keys = list(keys)
+    sides = left.selectExpr(*keys, "true AS isLeft").union(right.selectExpr(*keys, "false"))
+    pairs = "count_if(isLeft) * count_if(NOT isLeft)"
+    parts = f"least(ceil({pairs} / {max_group_rows(left.sparkSession)}), count_if(isLeft))"
+    hot = sides.groupBy(*keys).agg(F.expr(f"{parts} AS _parts")).where("_parts > 1")
+    if hot.isEmpty():
+        return left.join(right, keys)
+    hot, salted = as_lookup(hot), [*keys, "_salt"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, keys, "left").fillna({"_parts": 1}).withColumn("_salt", salt)
+        return marked.drop("_parts").repartition(tasks, *salted)
+
+    one_part = F.pmod(F.xxhash64(*left.columns), "_parts")
+    every_part = F.expr("explode(sequence(0L, _parts - 1))")
+    return deal(left, one_part).join(deal(right, every_part), salted).drop("_salt")
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.runtime import spread_by
+from pitchframe.operators.joins import salted_join
+from pitchframe.runtime import materialize, spread_by
 
 # Three ASCII letters or digits, read as a number in base 36.
 _TRIGRAM_CODES = 36**3
@@ -34,7 +35,7 @@ def similar_names(names: DataFrame, block: str, threshold: float) -> DataFrame:
     # At most one row per possible trigram, whatever the number of names.
     rarity = F.broadcast(grams.groupBy("gram").count())
     token = F.expr(f"count * {_TRIGRAM_CODES} + bigint(conv(gram, 36, 10))")
-    tokenized = (
+    tokenized = materialize(
         grams.join(rarity, "gram")
         .groupBy(block, "name", "isLeft")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
@@ -47,7 +48,7 @@ def similar_names(names: DataFrame, block: str, threshold: float) -> DataFrame:
     within_reach = f"2 + least(leftRest, rightRest) >= {slack / (1 + slack)}D * {total}"
     shared = f"if({within_reach}, size(array_intersect(leftTokens, rightTokens)), 0)"
     return (
-        left.join(right, [block, "signature"])
+        salted_join(left, right, [block, "signature"])
         .where(f"{shared} >= {slack / (1 + slack)}D * {total}")
         .selectExpr(
             block, "leftName", "rightName", f"{shared} / ({total} - {shared}) AS similarity"

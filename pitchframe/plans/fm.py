@@ -61,5 +61,5 @@ def fm_team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season averages of whatever statistics the detail documents hold."""
     reader = FmReader.from_tables(spark, data_dir)
     completed = completed_matches(reader.records(), reader.feed)
-    games = completed.select("league", "season", "matchId", "homeTeamId", "awayTeamId").distinct()
+    games = completed.select("league", "season", "matchId", "homeTeamId", "awayTeamId")
     return detail_statistics(reader.with_details(games))

@@ -21,7 +21,8 @@ from pitchframe.functions.matches import (
     split_score,
 )
 from pitchframe.operators.catalog import unnest_fm_catalog
-from pitchframe.operators.landings import attach_payloads, only_wanted
+from pitchframe.operators.joins import join_hot_keys_apart, never_broadcast
+from pitchframe.operators.landings import attach_payloads, current_landings, only_wanted
 from pitchframe.operators.matches import CORE_COLUMNS, completed_matches, filter_by_team
 from pitchframe.operators.ordering import order_table
 from pitchframe.operators.registry import (
@@ -38,7 +39,7 @@ from pitchframe.operators.reshape import (
     unnest_records,
 )
 from pitchframe.readers.base import Reader
-from pitchframe.runtime import as_lookup, concurrently, spread_by
+from pitchframe.runtime import as_lookup, concurrently, materialize, spread_by
 from pitchframe.sources.landing import Landing
 
 MATCH_LIST = "matches.allMatches"
@@ -139,26 +140,27 @@ class FmReader(Reader):
         `details` is the file's body, or null unless that is sound JSON.
         """
         completed = _completed(self.schedule() if schedule is None else schedule, team)
-        games = self.with_details(completed, few=team is not None or self._is_narrowed())
+        wanted, landings = materialize(_with_match_key(completed)), self._match_files()
+        if team is not None or self.seasons is not None:
+            landings = only_wanted(landings, wanted)
+        current = current_landings(spread_by(landings, "fileKey"))
+        games = join_hot_keys_apart(wanted, never_broadcast(current), ["fileKey"])
         details = F.when(is_json("body"), F.col("body"))
         return games.select(*completed.columns, details.alias("details"))
 
-    def with_details(self, matches: DataFrame, few: bool = False) -> DataFrame:
-        """The matches whose detail file has landed, with its current `body`.
-
-        If they are likely to be `few`, all other files are dropped before any body is shuffled.
-        """
-        wanted, landings = _with_match_key(matches), self.landing["match_files"]
-        if few:
-            wanted = as_lookup(wanted)
-            landings = only_wanted(self._by_key_prefix(landings, "match"), wanted)
-        return attach_payloads(wanted, spread_by(landings, "fileKey"))
+    def with_details(self, matches: DataFrame) -> DataFrame:
+        """Each distinct row of `matches` whose detail file has landed, with its current `body`."""
+        landings = spread_by(self._match_files(), "fileKey")
+        return attach_payloads(never_broadcast(_with_match_key(matches.distinct())), landings)
 
     def wanted_files(self) -> DataFrame:
         completed = _with_match_key(completed_matches(self.records(), self.feed))
         details = completed.selectExpr("'match' AS kind", "fileKey", "league", "season")
         return union_batches(super().wanted_files(), details)
 
+    def _match_files(self) -> DataFrame:
+        return self._by_key_prefix(self.landing["match_files"], "match")
+
     def _parsed_tables(self) -> dict[str, DataFrame]:
         return {"schedule": self.schedule()}
 

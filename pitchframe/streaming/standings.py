@@ -49,4 +49,5 @@ def apply_landings(reader: SwReader, out_dir: str, landings: DataFrame, batch: i
 
 
 def _of_matches(records: DataFrame, others: DataFrame) -> DataFrame:
-    return records.join(others.select("matchId").distinct(), "matchId", "left_semi")
+    """Stored, the ids have a known size, so the records are not shuffled for a few of them."""
+    return records.join(materialize(others.select("matchId").distinct()), "matchId", "left_semi")

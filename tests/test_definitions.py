@@ -20,6 +20,7 @@ SIZE_AWARE = [
     *("league_standings", "team_form", "team_streaks", "player_team_spells"),
     *("match_change_history", "team_identity_clusters", "similar_team_names"),
     *("match_quality_checks", "event_file_audit", "payload_health"),
+    *("alias_suggestions", "fm_games"),
 ]
 
 

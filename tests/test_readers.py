@@ -131,6 +131,16 @@ def test_games_by_kickoff_under_canonical_names(fm):
         reader.read_games("Idle")
 
 
+def test_a_match_listed_very_often_keeps_all_its_games(cramped, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        fm_season_files=[fm_page(1, [fm_record(1)] * 40 + [fm_record(2), fm_record(3)])],
+        match_files=[(n, f"matches/{CROWN}_2024_{n}.html", f"[{n}]", day(0)) for n in (1, 2)],
+    )
+    games = FmReader.from_tables(cramped, tables).read_games()
+    assert column(games, "details") == ["[1]"] * 40 + ["[2]"]
+
+
 def with_parts(match_id, info=None, live=None, **options) -> dict:
     record = sw_record(match_id, **options)
     return {

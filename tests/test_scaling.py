@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchframe import SwReader
-from pitchframe.operators.joins import with_group_values
+from pitchframe.operators.joins import salted_join, with_group_values
 from pitchframe.operators.ordering import Timeline
 from pitchframe.plans import jobs
 from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, scratch_path, spread_by
@@ -91,6 +91,14 @@ def test_a_hot_key_is_not_gathered_in_one_task(cramped):
     assert (placed.total(), sum(hot)) == (900, 300) and max(hot) < 100
 
 
+def test_the_pairs_of_a_hot_key_are_shared_among_tasks(cramped):
+    left = cramped.range(90).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS a")
+    right = left.toDF("key", "b")
+    found = salted_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == sorted(map(tuple, left.join(right, "key").collect()))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
 def test_a_hot_timeline_spans_many_tasks(cramped):
     rows = cramped.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     numbered = Timeline.of(rows, ["key"], ["id"]).with_running_counts(number=F.lit(True)).frame()
