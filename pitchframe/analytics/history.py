@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.operators.landings import LANDING_ORDER, keep_latest
+from pitchframe.operators.landings import LANDING_ORDER, current_landings, keep_latest
 from pitchframe.operators.ordering import Timeline
 
 TRACKED = ("matchDate", "matchStatus", "scoreHomeFullTime", "scoreAwayFullTime")
@@ -42,6 +42,16 @@ def change_history(seen: DataFrame) -> DataFrame:
     )
 
 
+def no_longer_listed(seen: DataFrame, landings: DataFrame) -> DataFrame:
+    """The last sighting of each match that none of the current `landings` lists."""
+    current = current_landings(landings).selectExpr("landingId", "true AS current")
+    marked = seen.join(current, "landingId", "left")
+    last = keep_latest(marked, ["matchId"], ["current", *LANDING_ORDER])
+    return last.where("current IS NULL").selectExpr(
+        "matchId", *LATEST_VALUES, "fetchedAt AS lastSeen"
+    )
+
+
 def as_match_states(seen: DataFrame) -> DataFrame:
     """Sightings, numbered by `batch`, in the form that `combine_match_states` folds."""
     return seen.selectExpr(

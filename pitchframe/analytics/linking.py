@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.matches import is_completed
@@ -63,6 +63,36 @@ def match_links(fm_schedule: DataFrame, sw_matches: DataFrame) -> DataFrame:
     )
 
 
+def shifted_links(links: DataFrame, max_days: int = 3) -> DataFrame:
+    """One-sided fixtures of `match_links` that agree in all but a date up to `max_days` apart.
+
+    A pair counts only if each is the other's nearest, the earlier one winning a tie. An fm fixture
+    looks up each nearby day, so it meets at most that many sw fixtures.
+    """
+    teams = ["league", "homeTeam", "awayTeam"]
+    unlinked = materialize(links.where("status IN ('fm_only', 'sw_only')"))
+    fm, sw = (
+        unlinked.where(f"status = '{feed}_only'").selectExpr(
+            *teams, f"{feed}MatchId", f"matchDate AS {feed}Date"
+        )
+        for feed in ("fm", "sw")
+    )
+    nearby = F.expr(f"explode(sequence(fmDate - {max_days}, fmDate + {max_days}))")
+    pairs = fm.withColumn("swDate", nearby).join(sw, [*teams, "swDate"])
+    apart = F.datediff("swDate", "fmDate")
+
+    def is_nearest(own: str, other: str) -> Column:
+        nearest_first = Window.partitionBy(*teams, own).orderBy(F.abs(apart), other)
+        return F.row_number().over(nearest_first) == 1
+
+    mutual = is_nearest("fmDate", "swDate") & is_nearest("swDate", "fmDate")
+    return (
+        pairs.withColumn("mutual", mutual)
+        .where("mutual")
+        .select(*teams, "fmMatchId", "swMatchId", "fmDate", "swDate", apart.alias("daysApart"))
+    )
+
+
 def suggest_aliases(links: DataFrame) -> DataFrame:
     """Pairs of an fm and an sw name that played the same opponent on the same side and day.
 

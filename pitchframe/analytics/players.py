@@ -1,6 +1,6 @@
 """Season totals, careers and playing profiles of players.
 
-Each `*_INPUTS` constant names the columns of the clean event log that the function after it reads.
+Each `*_INPUTS` constant names the columns of the clean event log that the code after it reads.
 """
 
 from __future__ import annotations
@@ -15,30 +15,32 @@ from pitchframe.operators.graph import page_rank
 from pitchframe.operators.ordering import Timeline
 from pitchframe.runtime import materialize
 
-SEASON_TOTAL_INPUTS = ("playerId", "teamId", "typeId", "outcome", "card")
+TOTAL_INPUTS = ("playerId", "teamId", "typeId", "outcome", "card")
+
+_COUNTS = (
+    *("passes", "completedPasses", "tackles", "fouls"),
+    *("shots", "goals", "yellowCards", "redCards"),
+)
+
+
+def match_totals(events: DataFrame) -> DataFrame:
+    """Each player's event counts in each match, for each team that the log has them act for."""
+    by_player = events.where("playerId IS NOT NULL").groupBy("matchId", "playerId", "teamId")
+    return by_player.agg(*tallies(*_COUNTS))
 
 
 def season_totals(events: DataFrame, results: DataFrame) -> DataFrame:
     """Each player's matches, teams and event counts per league season, as the results date them."""
-    counts = (
-        *("passes", "completedPasses", "tackles", "fouls"),
-        *("shots", "goals", "yellowCards", "redCards"),
-    )
     # Marking one row per match here spares the final aggregate a second distinct count.
     first_in_match = "row_number() OVER (PARTITION BY matchId, playerId ORDER BY teamId) = 1"
-    appearances = (
-        events.where("playerId IS NOT NULL")
-        .groupBy("matchId", "playerId", "teamId")
-        .agg(*tallies(*counts))
-        .withColumn("first", F.expr(first_in_match))
-    )
+    appearances = match_totals(events).withColumn("first", F.expr(first_in_match))
     return (
         appearances.join(results.select("matchId", "league", "season"), "matchId")
         .groupBy("league", "season", "playerId")
         .agg(
             F.expr("count_if(first) AS matches"),
             F.expr("count(DISTINCT teamId) AS teams"),
-            *(F.expr(f"sum({name}) AS {name}") for name in counts),
+            *(F.expr(f"sum({name}) AS {name}") for name in _COUNTS),
         )
     )
 

@@ -181,3 +181,23 @@ def reconcile_goals(results: DataFrame, events: DataFrame) -> DataFrame:
         )
         .withColumn("agrees", F.expr(agrees))
     )
+
+
+def doubtful_event_files(manifest: DataFrame, results: DataFrame, events: DataFrame) -> DataFrame:
+    """The latest event file of each result whose log is unusable, and the `reason`.
+
+    That is no_events if none of the match's files has any, or goals_differ. The inputs are as for
+    `reconcile_goals`.
+    """
+    results = materialize(results)
+    latest = keep_latest(manifest, ["matchId"], ["fetchedAt", "fileKey"])
+    checked = reconcile_goals(results, events).select("matchId", "agrees")
+    return (
+        latest.join(results, "matchId", "left_semi")
+        .join(checked, "matchId", "left")
+        .where("agrees IS NOT TRUE")
+        .selectExpr(
+            *("matchId", "league", "fileKey", "fetchedAt"),
+            "if(agrees IS NULL, 'no_events', 'goals_differ') AS reason",
+        )
+    )

@@ -29,6 +29,11 @@ def cross_feed_match_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.match_links(*_both_feeds(spark, data_dir, *columns))
 
 
+def date_shifted_links(spark: SparkSession, data_dir: str, max_days: int = 3) -> DataFrame:
+    """Links between matches that the feeds date a few days apart, which exact linking misses."""
+    return linking.shifted_links(cross_feed_match_links(spark, data_dir), max_days)
+
+
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New aliases, from fixtures on which the feeds agree in all but one team's name."""
     return linking.suggest_aliases(cross_feed_match_links(spark, data_dir))

@@ -54,10 +54,15 @@ def shots_with_game_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return play.shots_in_context(_log(spark, data_dir, play.SHOT_INPUTS))
 
 
+def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who played for each team in each match, with their passes, shots, goals and cards."""
+    return players.match_totals(_log(spark, data_dir, players.TOTAL_INPUTS))
+
+
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's totals per league season."""
     reader = SwReader.from_tables(spark, data_dir)
-    return players.season_totals(reader.clean_events(players.SEASON_TOTAL_INPUTS), reader.results())
+    return players.season_totals(reader.clean_events(players.TOTAL_INPUTS), reader.results())
 
 
 def top_scorers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.analytics import quality
 from pitchframe.operators.events import EVENT_LIST
+from pitchframe.operators.registry import select_leagues
 from pitchframe.operators.reshape import union_batches
 from pitchframe.readers import SwReader, fm, sw_matches
 from pitchframe.runtime import materialize, output_folder
@@ -72,3 +73,13 @@ def goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = SwReader.from_tables(spark, data_dir)
     results = reader.results("scoreHomeTotal", "scoreAwayTotal")
     return quality.reconcile_goals(results, reader.clean_events(["typeId", "teamId"]))
+
+
+def event_redownloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event files to fetch again because they are empty or incomplete. The backlog never will."""
+    reader = SwReader.from_tables(spark, data_dir)
+    manifest = select_leagues(reader.manifest(), reader.registry)
+    results = reader.results("scoreHomeTotal", "scoreAwayTotal")
+    return quality.doubtful_event_files(
+        manifest, results, reader.clean_events(["typeId", "teamId"])
+    )

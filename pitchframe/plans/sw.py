@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.analytics.history import change_history
+from pitchframe.analytics.history import change_history, no_longer_listed
 from pitchframe.functions.values import instant
 from pitchframe.loads.matches import MatchStore, sightings_in
 from pitchframe.operators.matches import CORE_COLUMNS, unnest_officials, unnest_periods
@@ -82,3 +82,9 @@ def match_change_history(
     """Every version of each match's date, status and score, stored as `match_history`."""
     seen = sightings_in(Landing.from_tables(spark, data_dir)["sw_season_files"])
     return write_table(change_history(seen), f"{output_folder(spark, out_dir)}/match_history")
+
+
+def vanished_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches that a newer or broken page has dropped, and so are missing from the match table."""
+    landings = Landing.from_tables(spark, data_dir)["sw_season_files"]
+    return no_longer_listed(sightings_in(landings), landings)

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A row holds a whole document, so the default batch of 4,096 rows can reach gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Streams and iterative jobs run the same plans again and again; the default cache is too small.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs more than planning the wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

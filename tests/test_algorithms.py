@@ -10,10 +10,12 @@ import math
 import random
 import re
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 
+from pitchframe.analytics.linking import shifted_links
 from pitchframe.analytics.players import PROFILE
 from pitchframe.operators.graph import connected_components, follow_pointers, page_rank
 from pitchframe.operators.neighbours import nearest_neighbours
@@ -268,6 +270,16 @@ def test_the_name_join_misses_no_pair(spark, threshold):
     assert_same_rows(rows(found.drop("block")), [pair for pair in pairs if pair[2] >= threshold])
 
 
+def test_shifted_fixtures_link_only_to_each_others_nearest(spark):
+    listed = [("fm", 10), ("fm", 13), ("sw", 12), ("sw", 14), ("fm", 20), ("sw", 24)]
+    links = frame(
+        spark,
+        "matchDate DATE, fmMatchId STRING, swMatchId STRING, status STRING",
+        *((date(2024, 3, day), f"f{day}", f"s{day}", f"{feed}_only") for feed, day in listed),
+    ).selectExpr("*", "'X' AS league", "'A' AS homeTeam", "'B' AS awayTeam")
+    assert rows(shifted_links(links), "fmMatchId", "swMatchId", "daysApart") == [("f13", "s12", -1)]
+
+
 def test_distinct_player_estimates_are_close(spark, tables):
     exact = """SELECT league, month, count(*) AS events, count(DISTINCT playerId) AS players
         FROM (SELECT *, strftime(matchDate, '%Y-%m') AS month FROM sw_events)

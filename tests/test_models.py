@@ -180,6 +180,26 @@ def test_players_are_ranked_by_the_sum_of_their_values(spark, odd_tables):
         )
 
 
+def test_odd_rows_get_sound_predictions(spark, odd_tables):
+    def later(name: str) -> pd.DataFrame:
+        return split(table(run_sql(odd_tables, definition(name))))[1]
+
+    scored = table(models.expected_goals_model(spark, odd_tables))
+    assert len(scored) == later("shots_with_game_state")["distance"].count()
+    assert scored["xg"].between(0, 1, inclusive="neither").all()
+
+    outcomes = table(models.match_outcome_model(spark, odd_tables))
+    assert sorted(outcomes["matchId"]) == sorted(later("match_results")["matchId"])
+    assert outcomes[["pHome", "pDraw", "pAway"]].sum(axis=1).to_numpy() == pytest.approx(1)
+
+    crowds = table(models.attendance_model(spark, odd_tables))
+    assert set(crowds["matchId"]) > set(outcomes["matchId"]) and crowds["matchId"].is_unique
+    assert crowds["predicted"].between(1, 1e5).all()
+
+    roles = models.player_role_clusters(spark, odd_tables).drop("role")
+    assert_same_rows(rows(roles), rows(run_sql(odd_tables, PROFILES_SQL)))
+
+
 def test_one_training_match_is_enough_for_unseen_teams(spark, tmp_path):
     early, later = sw_record("m1", date="2023-05-01"), sw_record("m2", "New", "Newer")
     early["liveData"]["matchDetailsExtra"] = {"attendance": 500}

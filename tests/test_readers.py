@@ -276,11 +276,13 @@ def test_every_event_field_gets_a_typed_column(sw):
     }
 
 
-def test_flattened_events_have_every_profiled_path_and_the_declared_values(spark, small_tables):
-    flat = events.events_flattened(spark, small_tables)
-    paths = run_sql(small_tables, definition("event_schema_profile"))["path"].to_pylist()
-    assert set(flat.columns[6:]) == set(paths)
-    declared = run_sql(small_tables, definition("sw_events")).drop_columns("qualifierCount")
+@pytest.mark.parametrize("name", ["odd_tables", "small_tables"])
+def test_flattened_events_have_every_profiled_path_and_the_declared_values(spark, request, name):
+    tables = request.getfixturevalue(name)
+    flat = events.events_flattened(spark, tables)
+    paths = run_sql(tables, definition("event_schema_profile"))["path"].to_pylist()
+    assert {label.removesuffix("_2") for label in flat.columns[6:]} == set(paths)
+    declared = run_sql(tables, definition("sw_events")).drop_columns("qualifierCount")
     assert_same_rows(
         rows(flat.withColumnRenamed("player.id", "playerId"), *declared.schema.names),
         rows(declared),
