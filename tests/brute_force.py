@@ -105,9 +105,8 @@ def extraction(response: dict) -> tuple[str, object, int | None]:
     """The method, payload and number of items of a response."""
     name = response["var_name"]
     if name is None:
-        return (
-            "passthrough", response["body"], None
-        ) if response["body"] else ("rejected", None, None)
+        body = response["body"] or None
+        return "passthrough" if body else "rejected", body, None
     if scripts := kept_scripts(response):
         merged = {key: value for script in scripts for key, value in script.items()}
         return "embedded", merged, len(merged[name]) if isinstance(merged[name], list) else None

@@ -19,9 +19,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(
-                str(path / "*.parquet" if path.is_dir() else path)
-            ).create_view(table)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(pattern)).create_view(table)
         return pa.table(database.sql(statement))
 
 

@@ -104,9 +104,8 @@ class _Generator:
             if self.chance.random() < 0.3:
                 parent["var"] = self.pick(["1", "0", None])
             if self.chance.random() < 0.4:
-                parent["VAR"] = [
-                    self.review() for _ in range(self.pick([0, 1, 2]))
-                ] * self.pick([1, 2])
+                reviews = [self.review() for _ in range(self.pick([0, 1, 2]))]
+                parent["VAR"] = reviews * self.pick([1, 2])
             if self.chance.random() < 0.6:
                 officials = [self.official() for _ in range(self.pick([0, 2, 4]))]
                 crowd = self.pick([self.chance.randint(-500, 9000)] * 4 + ["12,345", 0])
@@ -224,9 +223,8 @@ class _Generator:
         asked = []
         for fixture in self.fixtures[::2] * 2:
             argument = self.body({"liveData": {"event": self.events(fixture)[:5]}})
-            body = self.pick(
-                ["cb({})", "/**/ cb({}) ;\n", "cb({});", "other({})", "cb({}) x"]
-            ).format(argument)
+            call = self.pick(["cb({})", "/**/ cb({}) ;\n", "cb({});", "other({})", "cb({}) x"])
+            body = call.format(argument)
             asked.append(
                 ("sw", self.event_key(fixture), None, "allEvents", self.pick(["cb", None]), body)
             )

@@ -67,9 +67,8 @@ def test_components_of_chains_hubs_and_loops(any_session):
         (7, 7),
     ]
     chance.shuffle(edges)
-    expected = [(n, 100) for n in chain] + [
-        (n, 250) for n in [*range(250, 299), 300]
-    ] + [(1, 1), (2, 1)]
+    expected = [(n, 100) for n in chain] + [(n, 250) for n in [*range(250, 299), 300]]
+    expected += [(1, 1), (2, 1)]
     assert_same_rows(
         rows(connected_components(frame(any_session, "a BIGINT, b BIGINT", *edges))), expected
     )
@@ -261,9 +260,8 @@ def test_the_name_join_misses_no_pair(spark, threshold):
         for b in right
         if grams(a)
     ]
-    names = [
-        ("x", name, side is left) for side in (left, right) for name in side
-    ] + [("x", None, True)]
+    names = [("x", name, side is left) for side in (left, right) for name in side]
+    names.append(("x", None, True))
     found = similar_names(
         frame(spark, "block STRING, name STRING, isLeft BOOLEAN", *names), "block", threshold
     )
@@ -306,6 +304,5 @@ def test_pass_length_quantiles_are_within_a_percent_of_their_rank(spark, tables)
         assert passes == len(lengths)
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
             low, high = math.floor((share - 0.01) * passes), math.ceil((share + 0.01) * passes)
-            assert lengths[max(low, 1) - 1] - 1e-9 <= estimate <= lengths[
-                min(high, passes) - 1
-            ] + 1e-9
+            shortest, longest = lengths[max(low, 1) - 1], lengths[min(high, passes) - 1]
+            assert shortest - 1e-9 <= estimate <= longest + 1e-9

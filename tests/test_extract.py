@@ -158,9 +158,8 @@ def test_every_response_is_accepted_or_quarantined(spark, tables, tmp_path):
     rejected = []
     for row in found:
         response = given[row["responseId"]]
-        payload = row["payload"] if row["method"] in (
-            "passthrough", "rejected"
-        ) else json.loads(row["payload"])
+        verbatim = row["method"] in ("passthrough", "rejected")
+        payload = row["payload"] if verbatim else json.loads(row["payload"])
         assert (row["method"], payload, row["items"]) == brute_force.extraction(response)
         assert (row["error"] is None) == (payload is not None)
         if payload is None:

@@ -158,9 +158,8 @@ def test_the_store_holds_the_surviving_body(spark, tmp_path):
     downloads.land_responses(
         spark, write_tables(tmp_path, match_files=landed, raw_responses=responses), tmp_path
     )
-    stored = read_table(
-        spark, tmp_path / "payload_store"
-    ).where("kind = 'match'").orderBy("fileKey")
+    store = read_table(spark, tmp_path / "payload_store")
+    stored = store.where("kind = 'match'").orderBy("fileKey")
     assert rows(stored, "action", "body") == [
         ("kept", "old"), ("replaced", "new"), ("inserted", "new")
     ]
@@ -181,9 +180,8 @@ def test_readers_see_landed_downloads(spark, tmp_path):
 
 
 def test_match_store_ignores_order_overlap_replays_and_crashes(spark, odd_tables, tmp_path):
-    landings, store = Landing.from_tables(
-        spark, odd_tables
-    )["sw_season_files"], MatchStore(spark, tmp_path)
+    landings = Landing.from_tables(spark, odd_tables)["sw_season_files"]
+    store = MatchStore(spark, tmp_path)
     store.merge(landings.where(landings.fetchedAt > day(100)))
     with crash(Table, "merge"):
         store.merge(landings.where("landingId < 20"))

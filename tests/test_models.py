@@ -41,9 +41,8 @@ def results(spark, small_tables):
 
 
 def test_expected_goals_beat_distance_bands(spark, small_tables):
-    known = table(
-        run_sql(small_tables, definition("shots_with_game_state"))
-    ).dropna(subset="distance")
+    all_shots = table(run_sql(small_tables, definition("shots_with_game_state")))
+    known = all_shots.dropna(subset="distance")
     training, test = split(known.assign(band=known["distance"] // 5))
     bands = training.groupby("band")["goal"]
     scored = table(models.expected_goals_model(spark, small_tables))
@@ -82,9 +81,8 @@ def test_attendance_beats_the_home_teams_usual_crowd(spark, small_tables):
     assert scored["predicted"].between(1, 1e6).all()
 
     logs, both = np.log(training["matchAttendance"]), test.merge(scored)
-    baseline = both["homeTeamId"].map(
-        logs.groupby(training["homeTeamId"]).mean()
-    ).fillna(logs.mean())
+    usual = logs.groupby(training["homeTeamId"]).mean()
+    baseline = both["homeTeamId"].map(usual).fillna(logs.mean())
     errors = [
         ((guess - np.log(both["attendance"])) ** 2).mean()
         for guess in (np.log(both["predicted"]), baseline)
@@ -98,9 +96,8 @@ def test_roles_are_tighter_than_quartiles_of_depth(spark, small_tables):
     players = table(found)
     profile = players[list(PROFILE)]
     centres = profile.groupby(players["role"]).mean()
-    nearest = np.linalg.norm(
-        profile.to_numpy()[:, None] - centres.to_numpy(), axis=2
-    ).argmin(axis=1) + 1
+    distances = np.linalg.norm(profile.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    nearest = distances.argmin(axis=1) + 1
 
     def spread(groups):
         return ((profile - profile.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
@@ -163,9 +160,8 @@ def test_action_values_reward_goals_and_punish_lost_balls(events):
     assert values.groupby("typeId")["value"].mean().idxmax() == 5
     assert values.query("typeId == 4")["value"].mean() < 0
     assert passes[~completed]["value"].mean() < 0 < passes[completed & forward]["value"].mean()
-    assert passes[
-        completed & ~forward
-    ]["value"].mean() < passes[completed & forward]["value"].mean()
+    by_direction = passes[completed].groupby(forward)["value"].mean()
+    assert by_direction[False] < by_direction[True]
 
 
 def test_players_are_ranked_by_the_sum_of_their_values(spark, odd_tables):
