@@ -17,7 +17,7 @@ from pitchframe.operators.landings import keep_latest
 from pitchframe.operators.linear import solve_laplacian
 from pitchframe.operators.ordering import Timeline
 from pitchframe.operators.results import team_results
-from pitchframe.runtime import materialize, max_group_rows
+from pitchframe.runtime import materialize, max_group_rows, release
 
 _MATCH = ("matchId", "league", "homeTeamId", "awayTeamId")
 _RATINGS = ("homeBefore", "awayBefore", "expectedHome", "homeAfter", "awayAfter")
@@ -74,7 +74,9 @@ def _replay_in_stretches(matches: DataFrame, replay: Replay) -> list[DataFrame]:
         stretches.append(materialize(replay(stretch)))
         after = stretches[-1].selectExpr("league", *MATCH_ORDER, standing)
         known = after if ratings is None else after.union(ratings)
+        outdated = [] if ratings is None else [ratings]
         ratings = materialize(keep_latest(known, ["league", "teamId"], MATCH_ORDER))
+        release(*outdated)
     return stretches
 
 

@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregates. Every iteration is written to shared scratch space."""
+"""Graph algorithms as joins and aggregates. Only the latest iteration stays in scratch space."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators.groups import apply_to_bundles, split_by_size
 from pitchframe.operators.joins import with_group_values
-from pitchframe.runtime import as_lookup, materialize, max_group_rows
+from pitchframe.runtime import advance, as_lookup, materialize, max_group_rows, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pointers = materialize(_contract_locally(edges.toDF("node", "parent").where("node != parent")))
     while not _is_star_forest(pointers):
-        pointers = materialize(_large_star(pointers))
-        pointers = materialize(_contract_locally(_small_star(pointers)))
+        pointers = advance(pointers, _large_star)
+        pointers = advance(pointers, lambda stars: _contract_locally(_small_star(stars)))
     members = pointers.selectExpr("explode(array(node, parent)) AS node", "parent AS component")
     return members.distinct()
 
@@ -97,24 +97,28 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     before, walking = None, walks.where("NOT arrived").count()
     # While any finite chain is unfinished, some node arrives in each iteration.
     while walking not in (0, before):
-        onward = walks.toDF("end", "nextEnd", "nextHops", "nextArrived")
-        advanced = (
-            walks.where("NOT arrived")
-            .join(onward, "end", "left")
-            .selectExpr(
-                "node",
-                "coalesce(nextEnd, end) AS end",
-                "hops + coalesce(nextHops, 0) AS hops",
-                "coalesce(nextArrived, true) AS arrived",
-            )
-        )
-        walks = materialize(walks.where("arrived").unionByName(advanced))
+        walks = advance(walks, _walk_twice_as_far)
         before, walking = walking, walks.where("NOT arrived").count()
     return walks.selectExpr(
         "node", "if(arrived, end, NULL) AS end", "if(arrived, hops, NULL) AS hops"
     )
 
 
+def _walk_twice_as_far(walks: DataFrame) -> DataFrame:
+    onward = walks.toDF("end", "nextEnd", "nextHops", "nextArrived")
+    further = (
+        walks.where("NOT arrived")
+        .join(onward, "end", "left")
+        .selectExpr(
+            "node",
+            "coalesce(nextEnd, end) AS end",
+            "hops + coalesce(nextHops, 0) AS hops",
+            "coalesce(nextArrived, true) AS arrived",
+        )
+    )
+    return walks.where("arrived").unionByName(further)
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank within each of many graphs: (graph, node, rank), the ranks of a graph adding to 1.
 
@@ -157,7 +161,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
     nodes = edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
     sizes = as_lookup(nodes.groupBy("graph").count())
     ranks = materialize(nodes.join(sizes, "graph").selectExpr("graph", "node", "1 / count AS rank"))
-    change = np.inf
+    change, behind_ranks = np.inf, [ranks]
     while change >= tolerance:
         sent = shares.join(ranks, ["graph", "node"]).selectExpr(
             "graph", "target AS node", "rank * share AS inflow", "0D AS rank"
@@ -169,7 +173,10 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
         )
         # What did not flow along an edge is spread evenly: the teleport and the idle nodes' rank.
         rest = received.groupBy("graph").agg(F.expr("(1 - sum(inflow)) / count(*) AS rest"))
-        ranks = received.join(as_lookup(rest), "graph").withColumn("rank", F.expr("inflow + rest"))
+        rest = as_lookup(rest)
+        release(*behind_ranks)
+        behind_ranks = [received, rest]
+        ranks = received.join(rest, "graph").withColumn("rank", F.expr("inflow + rest"))
         moved = ranks.groupBy("graph").agg(F.expr("sum(abs(rank - previous)) AS change"))
         change = moved.agg(F.max("change")).first()[0]
     return ranks.select("graph", "node", "rank")

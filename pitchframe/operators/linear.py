@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators.graph import connected_components
 from pitchframe.operators.groups import apply_to_bundles, split_by_size
-from pitchframe.runtime import materialize
+from pitchframe.runtime import materialize, release
 
 
 def solve_laplacian(links: DataFrame, ridge: float, tolerance: float = 1e-9) -> DataFrame:
@@ -59,12 +59,14 @@ def _solve_by_joins(links: DataFrame, ridge: float, tolerance: float) -> DataFra
         .agg((F.sum("weight") + float(ridge)).alias("diagonal"), F.sum("load").alias("residual"))
         .selectExpr("*", "0D AS value", "0D AS direction", "0D AS image")
     )
-    step, previous = 1.0, np.inf
+    step, previous, stage = 1.0, np.inf, state
     while True:
         scaled = state.selectExpr("node AS neighbour", "residual / diagonal AS scaled")
         pulls = links.join(scaled, "neighbour").groupBy("node")
         pulled = state.join(pulls.agg(F.expr("sum(weight * scaled) AS pull")), "node")
         state = materialize(pulled.withColumn("product", F.expr("residual - pull")).drop("pull"))
+        release(stage)
+        stage = state
         energy, curvature, worst = state.selectExpr(
             "sum(residual * residual / diagonal)",
             "sum(product * residual / diagonal)",

@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.pitchframe.maxGroupRows"
-MAX_LOOKUP_ROWS = "spark.pitchframe.maxLookupRows"
+MAX_LOOKUP_BYTES = "spark.pitchframe.maxLookupBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -31,6 +35,10 @@ SESSION_DEFAULTS = {
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TINY_INPUT_BYTES = 2 * _SMALLEST_SPLIT_BYTES
 
+# The scratch folder that this process wrote for each intermediate frame.
+_stage_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,22 +81,50 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stage_folders[stored] = path
+    _step_folders.get([]).append(path)
+    return stored
+
+
+def release(*stages: DataFrame) -> None:
+    """Delete the scratch tables of frames from `materialize` or `as_lookup` that nothing needs.
+
+    Any other frame is left alone, so nothing but this process's own scratch tables can go.
+    """
+    for stage in stages:
+        if stage in _stage_folders:
+            files.remove(stage.sparkSession, _stage_folders.pop(stage))
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialize `step(state)`, then release `state` and all that the step stored on its way."""
+    helpers = []
+    token = _step_folders.set(helpers)
+    try:
+        rows = step(state)
+    finally:
+        _step_folders.reset(token)
+    stored = materialize(rows)
+    release(state)
+    for folder in helpers:
+        files.remove(state.sparkSession, folder)
+    return stored
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """`rows`, ready to be joined to large tables: broadcast if they prove to be few, else stored.
+    """`rows`, computed once and ready to be joined to large tables: broadcast only if small.
 
-    Spark cannot estimate how many rows come out of parsed documents, so it would shuffle a large
-    table to join it with a few hundred of them. Beyond the limit the join shuffles, and a
-    stored side is one that Spark can split hot keys against.
+    Spark cannot estimate what comes out of parsed documents, and judges a stored table by its
+    compressed size. So the rows' bytes are counted while they are stored. Beyond the limit the
+    join shuffles, and a stored side is one that Spark can split hot keys against.
     """
-    spark = rows.sparkSession
-    most = int(spark.conf.get(MAX_LOOKUP_ROWS, "100000"))
-    probe = rows.limit(most + 1).toArrow()
-    if probe.num_rows > most:
-        return materialize(rows)
-    return F.broadcast(spark.createDataFrame(probe, rows.schema))
+    size = Observation()
+    stored = materialize(rows.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS n")))
+    limit = int(rows.sparkSession.conf.get(MAX_LOOKUP_BYTES, str(32 << 20)))
+    lookup = stored.hint("broadcast" if (size.get["n"] or 0) <= limit else "merge")
+    _stage_folders[lookup] = _stage_folders.pop(stored)
+    return lookup
 
 
 def input_bytes(rows: DataFrame) -> float:

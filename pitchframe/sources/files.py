@@ -49,3 +49,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds. Only for folders that this process has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pitchframe import build_session
-from pitchframe.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, MAX_LOOKUP_ROWS
+from pitchframe.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, MAX_LOOKUP_BYTES
 from tests.odd_tables import write_odd_tables
 
 
@@ -34,7 +34,7 @@ def cramped(spark):
     """A session with such low size limits that small data takes the paths meant for large data."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "12")
-    session.conf.set(MAX_LOOKUP_ROWS, "1")
+    session.conf.set(MAX_LOOKUP_BYTES, "24")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "12")
@@ -47,14 +47,20 @@ def any_session(request):
     return request.getfixturevalue(request.param)
 
 
+def _sample_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

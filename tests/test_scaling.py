@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchframe import SwReader
+from pitchframe.operators.graph import connected_components
 from pitchframe.operators.joins import salted_join, with_group_values
 from pitchframe.operators.ordering import Timeline
 from pitchframe.plans import jobs
-from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, scratch_path, spread_by
+from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, release, scratch_path, spread_by
 
 
 @pytest.fixture
@@ -80,7 +82,31 @@ def test_a_choice_of_leagues_reaches_the_scan(spark, small_tables, plan_of):
 def test_only_lookups_of_a_checked_size_are_broadcast(cramped, plan_of):
     facts = cramped.range(100)
     assert "Broadcast" in plan_of(facts.join(as_lookup(cramped.range(1)), "id"))
-    assert "Broadcast" not in plan_of(facts.join(as_lookup(cramped.range(2)), "id"))
+    assert "Broadcast" not in plan_of(facts.join(as_lookup(cramped.range(4)), "id"))
+
+
+def test_a_lookup_is_judged_by_its_bytes_and_computed_once(cramped, plan_of):
+    computed = cramped.sparkContext.accumulator(0)
+
+    def counted(batches):
+        computed.add(1)
+        return batches
+
+    one_long_row = cramped.range(0, 1, 1, 1).selectExpr("id", "repeat('x', 50) AS body")
+    lookup = as_lookup(one_long_row.mapInArrow(counted, one_long_row.schema))
+    joined = cramped.range(100).join(lookup, "id")
+    assert "Broadcast" not in plan_of(joined)
+    assert (joined.count(), computed.value) == (1, 1)
+
+
+def test_iterations_release_their_own_stages_and_nothing_else(cramped, tmp_path):
+    scratch = Path(cramped.conf.get(CHECKPOINT_DIR))
+    cramped.range(0, 60, 1, 4).selectExpr("id", "id + 1 AS next").write.parquet(f"{tmp_path}/chain")
+    chain, before = cramped.read.parquet(f"{tmp_path}/chain"), set(scratch.glob("stage-*"))
+    components = connected_components(chain)
+    assert len(set(scratch.glob("stage-*")) - before) == 1
+    release(chain, components)
+    assert (chain.count(), components.where("component = 0").count()) == (60, 61)
 
 
 def test_a_hot_key_is_not_gathered_in_one_task(cramped):
