@@ -13,6 +13,7 @@ Every `text` here is a column name or a SQL expression.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 from functools import reduce
 
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
+    IntegralType,
     MapType,
     NumericType,
     StringType,
@@ -41,6 +43,12 @@ ANY = VariantType()
 _STRICT_SYNTAX = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit')"""
 
+# Spark's readers stop after the first value. So a text is read as the first element of a list,
+# and is whole only if the second is this mark, which no text can know.
+_MARK = f"end{secrets.token_hex(8)}"
+
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def object_of(**fields: DataType) -> StructType:
     """The shape of a JSON object."""
@@ -73,25 +81,64 @@ def read_json_sql(
 ) -> str:
     """`read_json` as SQL, to go inside a larger expression."""
     steps, names = path.split(".") if path else [], json_names or {}
+    untyped = _numbers_as_text(shape)
+    if untyped != shape:
+        reread = let_sql("_text", read_json_sql(text, path, untyped, names), typed("_text", shape))
+    else:
+        place, spelled = _literal(".".join(["$", *steps])), _literal(_ddl(shape, names))
+        found = f"try_variant_get({_variant(text)}, {place}, {spelled})"
+        reread = f"cast({found} AS {_ddl(shape, {})})"
+
     document = reduce(lambda inner, step: object_of(**{step: inner}), reversed(steps), shape)
-    envelope = f"items ARRAY<{_ddl(document, names)}>, closed BOOLEAN, misfit STRING"
-    if _numbers_as_text(shape) != shape:
-        reread = read_json_sql(text, path, _numbers_as_text(shape), names)
+    first, second = f"_read.{_MARK}[0]", f"get(_read.{_MARK}, 1)"
+    if steps:
+        document, is_whole = document.add(_MARK, TEXT), f"{second}.{_MARK} IS NOT NULL"
+    elif shape in (members_of(TEXT), members_of(ANY)):
+        is_whole = f"map_contains_key({second}, '{_MARK}')"
     else:
-        place = _literal(".".join(["$", *steps]))
-        reread = f"try_variant_get({_variant(text)}, {place}, {_literal(_ddl(shape, names))})"
-    direct, result = ".".join(["_read.items[0]", *steps]), _ddl(shape, {})
+        return reread
+    enclosed = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":""}}]}}')"""
+    envelope = f"{_MARK} ARRAY<{_ddl(document, names)}>, misfit STRING"
     return let_sql(
         "_read",
-        f"from_json({_enclose(text)}, {_literal(envelope)}, {_STRICT_SYNTAX})",
-        f"""CASE WHEN _read.misfit IS NOT NULL THEN try_cast({reread} AS {result})
-            WHEN _read.closed AND size(_read.items) = 1 THEN cast({direct} AS {result}) END""",
+        f"from_json({enclosed}, {_literal(envelope)}, {_STRICT_SYNTAX})",
+        f"""CASE WHEN _read.misfit IS NOT NULL THEN {reread}
+            WHEN {is_whole} THEN cast({".".join([first, *steps])} AS {_ddl(shape, {})}) END""",
     )
 
 
+def typed(value: str, shape: DataType) -> str:
+    """SQL that turns a value whose numbers are still text into `shape`.
+
+    Only decimal notation is a number, so `50f` and `NaN` are null. `1.0` is an integer too.
+    """
+    if _numbers_as_text(shape) == shape:
+        return value
+    if isinstance(shape, StructType):
+        fields = (f"'{f.name}', {typed(f'{value}.`{f.name}`', f.dataType)}" for f in shape)
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(shape, ArrayType):
+        return f"transform({value}, _item -> {typed('_item', shape.elementType)})"
+    number = f"if({value} RLIKE r'{_NUMBER}', try_cast({value} AS DOUBLE), NULL)"
+    if not isinstance(shape, IntegralType):
+        return number
+    whole, kind = f"if({number} % 1 = 0, {number}, NULL)", shape.simpleString()
+    return f"coalesce(try_cast({value} AS {kind}), try_cast({whole} AS {kind}))"
+
+
+def json_document(text: str) -> Column:
+    """The text as a variant, null unless it is exactly one well-formed JSON value."""
+    return F.expr(_variant(text))
+
+
+def json_elements(text: str, path: str) -> Column:
+    """The elements of the list at a dotted `path`, as variants."""
+    return F.try_variant_get(json_document(text), f"$.{path}", "array<variant>")
+
+
 def is_json(text: str) -> Column:
     """Whether the text is exactly one well-formed JSON value."""
-    return F.expr(f"{_variant(text)} IS NOT NULL")
+    return json_document(text).isNotNull()
 
 
 def list_length(text: str, path: str) -> Column:
@@ -101,15 +148,9 @@ def list_length(text: str, path: str) -> Column:
 
 def _variant(text: str) -> str:
     """The whole document as a variant."""
-    is_alone = """try_variant_get(_whole, '$.closed', 'boolean')
-        AND try_variant_get(_whole, '$.items[1]') IS NULL"""
-    only = f"if({is_alone}, try_variant_get(_whole, '$.items[0]'), NULL)"
-    return let_sql("_whole", f"try_parse_json({_enclose(text)})", only)
-
-
-def _enclose(text: str) -> str:
-    """Spark's readers stop after the first value; inside an envelope, trailing text shows up."""
-    return f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
+    is_whole = f"try_variant_get(_pair, '$[1]', 'string') = '{_MARK}'"
+    only = f"if({is_whole}, try_variant_get(_pair, '$[0]'), NULL)"
+    return let_sql("_pair", f"""try_parse_json(concat('[', {text}, ',"{_MARK}"]'))""", only)
 
 
 def _literal(text: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.values import (
     ColumnOrName,
+    as_date,
     as_feed_date,
     as_int,
     as_timestamp,
@@ -47,10 +48,11 @@ def match_description(date: ColumnOrName, description: ColumnOrName) -> Column:
 
 
 def parse_kickoff(text: ColumnOrName, patterns: Sequence[str] = KICKOFF_PATTERNS) -> Column:
-    """A time in ISO 8601 or in one of `patterns`, which have no zone and are read as UTC."""
+    """A time in ISO 8601, where a date alone is midnight, or in one of `patterns`, read as UTC."""
     in_utc = F.concat(text, F.lit(" Z"))
     others = [F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in patterns]
-    return F.coalesce(as_timestamp(text), *others)
+    midnight = F.timestamp_seconds(F.unix_date(as_date(text)).cast("long") * 86400)
+    return F.coalesce(as_timestamp(text), *others, midnight)
 
 
 def split_score(text: ColumnOrName) -> tuple[Column, Column]:

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pitchframe.functions.documents import DOUBLE, INT, TEXT, list_of, read_json, read_json_sql
+from pitchframe.functions.documents import (
+    DOUBLE,
+    INT,
+    TEXT,
+    list_of,
+    read_json,
+    read_json_sql,
+    typed,
+)
 from pitchframe.functions.keys import parse_event_key
 from pitchframe.functions.pitch import QUALIFIER_IDS, on_pitch
 from pitchframe.functions.values import finite, let_sql
@@ -77,7 +85,8 @@ def unnest_events(
     """One row per event of each file: match keys, fileKey, position, then `fields`.
 
     Nothing is deduplicated. With `keep_json`, the column `event` holds the whole event as JSON, so
-    that fields nobody has declared yet are not lost.
+    that fields nobody has declared yet are not lost. Cutting that text out takes a second scan that
+    builds no values, which costs far less than taking both from one variant.
     """
     keyed = files.select(*MATCH_KEYS, "fileKey", "body")
     shape = record_shape(fields.values())
@@ -152,5 +161,5 @@ def _tidy(listed: str, in_order: bool) -> Column:
 
 def _qualifier(name: str) -> Column:
     place = f"int(array_position(qualifiers.id, {QUALIFIER_IDS[name]}))"
-    value = F.expr(f"get(qualifiers, {place} - 1).value")
-    return on_pitch(value.try_cast("double")) if name in ("endX", "endY") else value
+    value = f"get(qualifiers, {place} - 1).value"
+    return on_pitch(F.expr(typed(value, DOUBLE))) if name in ("endX", "endY") else F.expr(value)

@@ -17,7 +17,7 @@ SELECT fm_seasons.*, file_key AS fileKey, page_no AS pageNo, position,
     r ->> '$.pageUrl' AS pageUrl,
     CASE
         WHEN regexp_full_match(utcTime,
-            '\d{4}-\d\d-\d\d[T ][\d:.]+') THEN try_cast(utcTime AS TIMESTAMP)
+            '\d{4}-\d\d-\d\d([T ][\d:.]+)?') THEN try_cast(utcTime AS TIMESTAMP)
         WHEN regexp_matches(utcTime, '^\d{4}-\d\d-\d\d[T ]')
             THEN try_cast(utcTime AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
         ELSE try_strptime(utcTime, '%d %b %Y %H:%M')

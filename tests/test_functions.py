@@ -49,6 +49,33 @@ def test_broken_documents_hold_no_records(spark):
     check(spark, documents.list_length("text", "a"), cases)
 
 
+def test_a_body_cannot_pass_by_closing_the_envelope(spark):
+    forged = [
+        '{"a":[{"id":1}]}],"x":[1',
+        '{"a":[{"id":2}]}],"closed":true} junk',
+        '{"a":[{"id":3}]},{}]} junk',
+        '{"a":[{"id":4}]},"end"] junk',
+        '{"a":[{"id":5}]}],"items":[{"a":[]}',
+    ]
+    check(spark, documents.is_json("text"), dict.fromkeys(forged, False))
+    check(spark, documents.list_length("text", "a"), dict.fromkeys(forged))
+    check(spark, documents.read_json("text", "", documents.members_of(TEXT)), dict.fromkeys(forged))
+
+
+def test_a_number_reads_the_same_whatever_stands_beside_it(spark):
+    leaves = {
+        **dict.fromkeys(['"50f"', '"7d"', '"0x1p3"', '"Infinity"'], (None, None)),
+        **dict.fromkeys(["1.0", '"1"', "1e0"], (1, 1.0)),
+        '".5"': (None, 0.5),
+    }
+    cases = {
+        f'{{"a": [{{"i": {leaf}, "d": {leaf}}}{beside}]}}': {"i": whole, "d": number}
+        for leaf, (whole, number) in leaves.items()
+        for beside in ("", ", 7", ', {"i": "2"}')
+    }
+    check(spark, documents.read_json("text", "a", list_of(i=INT, d=DOUBLE))[0], cases)
+
+
 def test_numbers_may_be_written_as_text(spark):
     leaves = ["3", '"3"', '"n/a"', '""', '"12,345"', "3.5", "true", "[3]", "3000000000", '"NaN"']
     texts = [f'{{"n": {leaf}}}' for leaf in leaves]
@@ -109,6 +136,7 @@ def test_kickoffs_are_read_as_utc_unless_they_say_otherwise(spark):
         **dict.fromkeys(
             [*five, "2023-07-21T19:00:00+0200", "21 Jul 2023 17:00"], datetime(2023, 7, 21, 17)
         ),
+        "2023-07-21": datetime(2023, 7, 21),
         "2023-07-21T17:00:00.250": datetime(2023, 7, 21, 17, 0, 0, 250_000),
         "2024-07-19T23:30:00-02:00": datetime(2024, 7, 20, 1, 30),
         **dict.fromkeys(["", "TBD", "2023", "2023-02-30T17:00:00Z", "30 Feb 2023 17:00", None]),
