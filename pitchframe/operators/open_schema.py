@@ -1,28 +1,30 @@
-"""Events as they are written: finding the fields that occur, and giving each a column."""
+"""Events as they are written: finding the fields that occur, and giving each a column.
+
+Spark tells the shape of every event, and only the few distinct shapes are taken apart into paths.
+Names from the feed never enter SQL text, where Spark would expand variables in them.
+"""
 
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType
 
-from pitchframe.functions.documents import DOUBLE, TEXT, object_of, read_json
+from pitchframe.functions.documents import DOUBLE, TEXT, json_elements, object_of, typed
 from pitchframe.operators.events import EVENT_FIELDS, EVENT_LIST, MATCH_KEYS
-from pitchframe.operators.reshape import Field, quoted_path, record_shape, unnest
+from pitchframe.operators.reshape import unnest
+from pitchframe.runtime import as_lookup, materialize
 
 # The names that lead to a value; `_ELEMENT` stands for the step into a list.
 Steps = tuple[str | None, ...]
 _ELEMENT = None
 
-# Field names that hold data, such as ids, would give a table too wide to plan or to use.
-MAX_FIELDS = 2000
-
 _LEADING = (*MATCH_KEYS, "fileKey", "position")
 
 _DECLARED = {
@@ -31,18 +33,30 @@ _DECLARED = {
     if not isinstance(field.shape, ArrayType)
 }
 
+# The escape of half a surrogate pair, after an even number of backslashes.
+_LONE_SURROGATE = (
+    r"(?i)(?<!\\)((?:\\\\)*+)"
+    r"(?:\\ud[89ab]\p{XDigit}{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..)\\ud[c-f]\p{XDigit}{2})"
+)
+
 
 def schema_profile(files: DataFrame) -> DataFrame:
     """Per dotted path and JSON type: the events and files that have it, and between which dates.
 
     Objects are entered to any depth and lists are not. An explicit null counts as a type.
     """
+    uses = materialize(_shapes(files).groupBy("fileKey", "matchDate", "shape").count())
+    json_type = "if(leaf.kind IN ('integer', 'fraction', 'huge'), 'number', leaf.kind)"
+    fields = f"""array_distinct(transform(filter(leaves, leaf -> leaf.path IS NOT NULL),
+        leaf -> named_struct('path', leaf.path, 'jsonType', {json_type}))) AS fields"""
+    paths = as_lookup(_with_leaves(uses).selectExpr("shape", fields))
     return (
-        _field_counts(files, enter_lists=False)
+        uses.join(paths, "shape")
+        .select("fileKey", "matchDate", "count", F.inline("fields"))
         .groupBy("path", "jsonType")
         .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("sum(files) AS files"),
+            F.expr("sum(count) AS events"),
+            F.expr("count(DISTINCT fileKey) AS files"),
             F.expr("min(matchDate) AS firstDate"),
             F.expr("max(matchDate) AS lastDate"),
         )
@@ -50,19 +64,36 @@ def schema_profile(files: DataFrame) -> DataFrame:
 
 
 def infer_fields(files: DataFrame) -> dict[Steps, DataType]:
-    """The type of every field that occurs in any event. Declared fields come first.
+    """The type of every field that occurs in any event, however many. Declared fields come first.
 
     A declared field keeps its type. Any other is a BIGINT, DOUBLE, BOOLEAN or typed list if all its
     values are, and else text, so that no value is lost.
     """
-    census = _field_counts(files, enter_lists=True).groupBy("steps").agg(F.collect_set("kind"))
-    found = census.take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The events have over {MAX_FIELDS} fields; keep them as JSON instead.")
+    census = _with_leaves(_shapes(files)).select(F.inline("leaves")).groupBy("steps")
+    found = census.agg(F.collect_set("kind")).collect()
     kinds = {tuple(json.loads(steps)): set(seen) - {"null"} for steps, seen in found}
+    members = defaultdict(set)
+    for steps in kinds:
+        for depth, step in enumerate(steps):
+            members[steps[:depth]] |= {step} - {_ELEMENT}
+
+    def value_type(steps: Steps) -> DataType:
+        if kinds.get(steps) == {"array"}:
+            return ArrayType(nested_type((*steps, _ELEMENT)))
+        return _common_type(kinds.get(steps, set()))
+
+    def nested_type(steps: Steps) -> DataType:
+        """Inside a list, objects stay whole."""
+        names = sorted(members[steps])
+        if not names:
+            return value_type(steps)
+        if kinds.get(steps) or len(set(map(str.lower, names))) < len(names):
+            return TEXT
+        return object_of(**{name: nested_type((*steps, name)) for name in names})
+
     declared = {steps: shape for steps, shape in _DECLARED.items() if steps in kinds}
     others = sorted(steps for steps in kinds if _ELEMENT not in steps and steps not in declared)
-    return declared | {steps: _value_type(steps, kinds) for steps in others}
+    return declared | {steps: value_type(steps) for steps in others}
 
 
 def flatten_events(files: DataFrame, fields: dict[Steps, DataType] | None = None) -> DataFrame:
@@ -72,46 +103,91 @@ def flatten_events(files: DataFrame, fields: dict[Steps, DataType] | None = None
     from an earlier one gets a number, as in `X_2`.
     """
     fields = infer_fields(files) if fields is None else fields
-    # Feed names may differ only in case or hold dots, so paths are parsed under stand-ins.
+    # Feed names may differ only in case or hold any character, so paths go by stand-ins.
     names = dict.fromkeys(step for steps in fields for step in steps)
-    stand_in = {name: f"_field{index}_" for index, name in enumerate(names)}
-    spelling = {alias: name for name, alias in stand_in.items()}
+    stand_in = {name: f"field{index}" for index, name in enumerate(names)}
 
-    # A field that is a value in one event and an object in another cannot be both in one schema.
-    layers: dict[str, list[Field]] = defaultdict(list, layer0=[])
+    # A field that is a value in one event and an object in another cannot be both in one struct.
+    layers: dict[str, dict] = defaultdict(dict)
     values = []
     for steps, shape in fields.items():
         layer = f"layer{sum(steps[:length] in fields for length in range(1, len(steps)))}"
-        path = ".".join(stand_in[step] for step in steps)
-        layers[layer].append(Field(path, shape=shape))
-        values.append(f"event.{layer}.{path}")
-
-    parses = [
-        read_json("body", EVENT_LIST, ArrayType(record_shape(each)), spelling).alias(layer)
-        for layer, each in layers.items()
+        node = layers[layer]
+        for step in steps[:-1]:
+            node = node.setdefault(step, {})
+        value = ".".join([layer, *(stand_in[step] for step in steps)])
+        may_be_text = _DECLARED.get(steps) == shape
+        node[steps[-1]] = TEXT if may_be_text else shape
+        values.append(typed(value, shape) if may_be_text else value)
+
+    structs = [
+        F.col("event").try_cast(_struct(tree, {})).cast(_struct(tree, stand_in)).alias(layer)
+        for layer, tree in layers.items()
     ]
+    # Behind a generator each struct is built once, and not again for each of its fields.
+    parsed = _events(files).select(F.inline(F.array(F.struct(*_LEADING, *structs))))
     labels = _distinct_names([".".join(steps) for steps in fields], taken=_LEADING)
-    return unnest(files, F.arrays_zip(*parses), "event").selectExpr(
-        *_LEADING, *(f"{value} AS {quoted_path([label])}" for value, label in zip(values, labels))
-    )
+    return parsed.selectExpr(*_LEADING, *values).toDF(*_LEADING, *labels)
+
+
+def _events(files: DataFrame) -> DataFrame:
+    """Each `event` as a variant. Half a surrogate pair cannot be stored, and becomes U+FFFD."""
+    body = F.col("body")
+    mended = F.when(body.contains("\\u"), F.regexp_replace(body, _LONE_SURROGATE, "$1�"))
+    storable = files.withColumn("body", mended.otherwise(body))
+    return unnest(storable, json_elements("body", EVENT_LIST), "event")
 
 
-def _value_type(steps: Steps, kinds: dict[Steps, set[str]]) -> DataType:
-    if kinds.get(steps) == {"array"}:
-        return ArrayType(_nested_type((*steps, _ELEMENT), kinds))
-    return _common_type(kinds.get(steps, set()))
+def _shapes(files: DataFrame) -> DataFrame:
+    return _events(files).select("fileKey", "matchDate", F.schema_of_variant("event").alias("shape"))
+
+
+def _with_leaves(shapes: DataFrame) -> DataFrame:
+    """Each distinct `shape` of an object, and the steps, path (none in lists) and kind of leaves."""
+    token = re.compile(r"(?P<name>`(?:[^`]|``)*`|\w+): |(?P<type>\w+(?:\(\d+,\d+\))?)<?|>")
+    is_huge = re.compile(r"DECIMAL\((19|[23]\d),0\)").fullmatch
+    kinds = {
+        "ARRAY": "array",
+        "BIGINT": "integer",
+        "BOOLEAN": "boolean",
+        "STRING": "string",
+        "VARIANT": "mixed",
+        "VOID": "null",
+    }
+
+    def leaves_of(shape: str) -> Iterator[tuple]:
+        entered, steps = [], ()
+        for found in token.finditer(shape):
+            name, kind = found["name"], found["type"]
+            if name:
+                steps = (*entered[-1], name[1:-1].replace("``", "`") if "`" in name else name)
+            elif not kind:
+                entered.pop()
+            elif kind == "OBJECT":
+                entered.append(steps)
+            else:
+                path = None if None in steps else ".".join(steps)
+                number = "huge" if is_huge(kind) else "fraction"
+                yield json.dumps(steps), path, kinds.get(kind, number)
+                if kind == "ARRAY":
+                    entered.append(steps)
+                    steps = (*steps, None)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaf = pa.struct(dict.fromkeys(("steps", "path", "kind"), pa.string()))
+        schema = pa.schema({"shape": pa.string(), "leaves": pa.list_(leaf)})
+        for batch in batches:
+            objects = [shape for shape in batch["shape"].to_pylist() if shape.startswith("OBJECT")]
+            yield pa.record_batch([objects, [[*leaves_of(each)] for each in objects]], schema=schema)
 
+    result = "shape STRING, leaves ARRAY<STRUCT<steps: STRING, path: STRING, kind: STRING>>"
+    return shapes.select("shape").distinct().mapInArrow(expand, result)
 
-def _nested_type(steps: Steps, kinds: dict[Steps, set[str]]) -> DataType:
-    """The type of a value inside a list, where objects stay whole."""
-    depth = len(steps)
-    below = (path[depth] for path in kinds if len(path) > depth and path[:depth] == steps)
-    members = sorted(set(below) - {_ELEMENT})
-    if not members:
-        return _value_type(steps, kinds)
-    if kinds.get(steps) or len(set(map(str.lower, members))) < len(members):
-        return TEXT
-    return object_of(**{name: _nested_type((*steps, name), kinds) for name in members})
+
+def _struct(node: dict | DataType, names: Mapping[str, str]) -> DataType:
+    if isinstance(node, DataType):
+        return node
+    return object_of(**{names.get(name, name): _struct(part, names) for name, part in node.items()})
 
 
 def _common_type(kinds: set[str]) -> DataType:
@@ -131,69 +207,3 @@ def _distinct_names(names: Sequence[str], taken: Sequence[str]) -> Iterator[str]
             label = f"{name}_{number}"
         used.add(label.lower())
         yield label
-
-
-def _field_counts(files: DataFrame, enter_lists: bool) -> DataFrame:
-    """Partial counts of events and files per field, kind of value and match date.
-
-    Descending to any depth has no native expression, so tasks count in Python. Only the counts
-    come back; the events never become rows.
-    """
-    return files.select("matchDate", "body").mapInArrow(
-        _field_counter(enter_lists),
-        "steps STRING, path STRING, kind STRING, jsonType STRING, matchDate DATE, "
-        "events BIGINT, files BIGINT",
-    )
-
-
-def _field_counter(enter_lists: bool) -> Callable:
-    """The task function, as a closure so that workers need not have this package installed."""
-    kinds = {
-        str: ("string", "string"),
-        int: ("integer", "number"),
-        float: ("fraction", "number"),
-        bool: ("boolean", "boolean"),
-        list: ("array", "array"),
-        type(None): ("null", "null"),
-    }
-
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
-    def events_in(body: str | None) -> list[dict]:
-        try:
-            events = json.loads(body, parse_constant=refuse)[EVENT_LIST]
-        except (TypeError, KeyError, ValueError, RecursionError):
-            return []
-        return [event for event in events if type(event) is dict] if type(events) is list else []
-
-    def leaves(values: list, steps: Steps) -> Iterator[tuple[Steps, str, str, int]]:
-        types = set(map(type, values))
-        for value_type in types:
-            alike = values if len(types) == 1 else [v for v in values if type(v) is value_type]
-            if value_type is dict:
-                for name in set().union(*alike):
-                    yield from leaves([v[name] for v in alike if name in v], (*steps, name))
-            elif value_type is int and max(map(abs, alike)) >= 2**63:
-                yield steps, "huge", "number", len(alike)
-            else:
-                yield steps, *kinds[value_type], len(alike)
-            if value_type is list and enter_lists:
-                yield from leaves(list(chain.from_iterable(alike)), (*steps, _ELEMENT))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            events, files = Counter(), Counter()
-            for date, body in zip(batch["matchDate"].to_pylist(), batch["body"]):
-                in_file = {}
-                for steps, kind, json_type, number in leaves(events_in(body.as_py()), ()):
-                    path = ".".join("[]" if step is _ELEMENT else step for step in steps)
-                    key = in_file[path, json_type] = (steps, path, kind, json_type, date)
-                    events[key] += number
-                files.update(in_file.values())
-            rows = [(json.dumps(key[0]), *key[1:], n, files[key]) for key, n in events.items()]
-            if rows:
-                names = ["steps", "path", "kind", "jsonType", "matchDate", "events", "files"]
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), names=names)
-
-    return count
