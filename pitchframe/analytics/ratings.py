@@ -19,6 +19,8 @@ from pitchframe.operators.ordering import Timeline
 from pitchframe.operators.results import team_results
 from pitchframe.runtime import materialize, max_group_rows, release
 
+START_RATING, HOME_ADVANTAGE = 1500.0, 60.0
+
 _MATCH = ("matchId", "league", "homeTeamId", "awayTeamId")
 _RATINGS = ("homeBefore", "awayBefore", "expectedHome", "homeAfter", "awayAfter")
 
@@ -26,7 +28,10 @@ Replay = Callable[[DataFrame], DataFrame]
 
 
 def elo(
-    results: DataFrame, start: float = 1500.0, k_factor: float = 20.0, home_advantage: float = 60.0
+    results: DataFrame,
+    start: float = START_RATING,
+    k_factor: float = 20.0,
+    home_advantage: float = HOME_ADVANTAGE,
 ) -> DataFrame:
     """Both teams' Elo ratings before and after each match. Every league has ratings of its own.
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchframe.plans import jobs
 from pitchframe.readers import FmReader, SwReader
 from pitchframe.runtime import build_session
-from pitchframe.sources.landing import stream_table
+from pitchframe.sources.landing import Landing, read_responses, stream_table
 from pitchframe.sources.tables import write_table
 from pitchframe.streaming.events import ingest_events, track_marks
 from pitchframe.streaming.lag import watch_event_lag
@@ -46,10 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "run":
         _run_job(args, _job_options(parser, args))
     elif args.command == "read":
-        choice = {"leagues": args.leagues, "seasons": args.seasons}
-        reader = _READERS[args.feed].from_folder(
-            build_session(), args.input, args.aliases, **choice
-        )
+        landing = _with_settings(Landing.from_folder(build_session(), args.input), args)
+        reader = _READERS[args.feed](landing.with_downloads(args.output), args.leagues, args.seasons)
         for name, stored in reader.store(args.output).items():
             print(f"{name}: {stored.count()} rows")
     else:
@@ -61,21 +59,32 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all batch jobs")
 
-    run = commands.add_parser("run", help="run a batch job on the input tables")
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--registry", help="a CSV file of leagues, in place of the input's")
+    settings.add_argument("--aliases", nargs="+", default=[], help="JSON files of team aliases")
+    settings.add_argument("--site", help="what fm links start with, such as https://fm.example")
+
+    run = commands.add_parser("run", parents=[settings], help="run a batch job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder of the input tables")
+    run.add_argument(
+        "--input", required=True, help="a folder of tables, a landing folder or a payload store"
+    )
+    run.add_argument("--responses", help="a Parquet table of downloads, in place of the input's")
     run.add_argument("--output", help="where to store tables; without it the first rows are shown")
     run.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job parameters")
 
-    read = commands.add_parser("read", help="store all tables of a feed from a landing folder")
+    read = commands.add_parser(
+        "read", parents=[settings], help="store all tables of a feed from a landing folder"
+    )
     read.add_argument("feed", choices=_READERS)
     read.add_argument("--input", required=True, help="the landing folder")
     read.add_argument("--output", required=True)
     read.add_argument("--leagues", nargs="+")
     read.add_argument("--seasons", nargs="+")
-    read.add_argument("--aliases", nargs="+", default=[], help="JSON files of team aliases")
 
-    stream = commands.add_parser("stream", help="keep a table current as input files arrive")
+    stream = commands.add_parser(
+        "stream", parents=[settings], help="keep a table current as input files arrive"
+    )
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--input", required=True, help="the folder of the input tables")
     stream.add_argument("--output", required=True)
@@ -93,6 +102,8 @@ def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> d
                 f"cannot set {setting!r}; {args.job} takes: {', '.join(accepted) or 'nothing'}"
             )
         options[name] = _value(text)
+    if "as_of" in accepted and not isinstance(options.get("as_of"), datetime):
+        parser.error(f"{args.job} needs the time to plan for: --set as_of=YYYY-MM-DDTHH:MM")
     return options
 
 
@@ -106,8 +117,16 @@ def _value(text: str):
         return text
 
 
+def _with_settings(landing: Landing, args: argparse.Namespace) -> Landing:
+    return landing.with_settings(args.registry, args.aliases, args.site)
+
+
 def _run_job(args: argparse.Namespace, options: dict) -> None:
-    result = jobs()[args.job](build_session(), args.input, **options)
+    spark = build_session()
+    landing = _with_settings(Landing.open(spark, args.input), args)
+    if args.responses:
+        landing = landing.replacing(raw_responses=read_responses(spark, args.responses))
+    result = jobs()[args.job](spark, landing, **options)
     if args.output and "out_dir" not in options:
         write_table(result, f"{args.output}/{args.job}")
     else:
@@ -116,6 +135,7 @@ def _run_job(args: argparse.Namespace, options: dict) -> None:
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     job, reader_type, tables = _STREAMS[args.stream]
-    readers = [reader_type.from_tables(spark, args.input)] if reader_type else []
+    landing = _with_settings(Landing.from_tables(spark, args.input), args)
+    readers = [reader_type(landing)] if reader_type else []
     arriving = [stream_table(spark, f"{args.input}/{table}.parquet", table) for table in tables]
     return job(*readers, *arriving, args.output, args.every)

@@ -10,85 +10,97 @@ from pitchframe.operators.incremental import event_backlog, event_manifest, high
 from pitchframe.operators.landings import only_wanted
 from pitchframe.operators.reshape import union_batches
 from pitchframe.readers import SwReader
-from pitchframe.runtime import concurrently, materialize
-from pitchframe.sources.tables import BatchLog
+from pitchframe.runtime import as_lookup, concurrently, materialize
+from pitchframe.sources.landing import event_downloads
+from pitchframe.sources.tables import BatchLog, Table
 
 
 class EventLoad:
-    """Keeps the table `{out_dir}/events` complete, adding each file's events exactly once.
+    """Keeps `{out_dir}/events`, the table that a full rebuild writes too, complete by appending.
 
-    Downloads land in `{out_dir}/files`, apart from the input. `{out_dir}/ledger` names the files of
-    each batch of events before that batch is written, so a restart knows what is left to do.
+    Downloads land in `{out_dir}/files`, apart from the input. The table itself tells which files
+    are loaded: each of its parts has all events of its files, so whatever a crash or a rebuild
+    leaves, the next run adds exactly what is missing. Files without events are noted beside it.
     """
 
     def __init__(self, reader: SwReader, out_dir: str):
         self.reader = reader
-        self._downloads = BatchLog(reader.spark, f"{out_dir}/files")
-        self._ledger = BatchLog(reader.spark, f"{out_dir}/ledger")
-        self._events = BatchLog(reader.spark, f"{out_dir}/events", ["league"])
+        self._out_dir = out_dir
+        self._downloads = event_downloads(reader.spark, out_dir)
+        self._table = Table(reader.spark, f"{out_dir}/events", ["league"], cluster=False)
+        self._eventless = BatchLog(reader.spark, f"{out_dir}/events.none")
 
     def files(self) -> DataFrame:
         """The event files of the input and of all earlier runs."""
-        given = self.reader.landing["event_files"].select("fileKey", "body", "fetchedAt")
-        return given.unionByName(self._downloads.read(given.schema).drop("batch"))
+        return self.reader.landing.with_downloads(self._out_dir)["event_files"]
 
     def events(self) -> DataFrame:
-        """The stored events, with the `batch` that added them."""
-        return self._events.read(self.reader.events().schema)
-
-    def run(self, responses: DataFrame) -> DataFrame:
-        """Land the backlog's downloads, append their events, and report per league."""
-        files_before = self.files()
-        before = event_manifest(files_before)
+        """The stored events. `added` marks those from files that a load has downloaded."""
+        downloaded = self._downloads.read("fileKey STRING").selectExpr("fileKey", "true AS added")
+        stored = self._table.read()
+        marked = stored.join(as_lookup(downloaded), "fileKey", "left")
+        return marked.select(*stored.columns, F.isnotnull("added").alias("added"))
+
+    def load(
+        self, responses: DataFrame, matches: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Land the backlog's downloads and append their events. Returns backlog and new files.
+
+        Given a table of `matches`, only they are candidates, and no season payload is read.
+        """
+        self._table.check_layout()
+        files = self.files()
         _, backlog = concurrently(
             self.reader.spark,
-            lambda: self._append_events(files_before),
-            lambda: materialize(event_backlog(self.reader.event_candidates(), before)),
+            lambda: self._append_missing(files),
+            lambda: materialize(
+                event_backlog(self.reader.event_candidates(matches), event_manifest(files))
+            ),
         )
-        first_new_batch = self._events.next_batch()
-
         answers = extract_payloads(only_wanted(responses.where("feed = 'sw'"), backlog))
         wanted = backlog.select("fileKey", "league").dropDuplicates(["fileKey"])
         downloads = latest_downloads(answers, ["fileKey"]).join(wanted, "fileKey")
-        added = self._downloads.append(downloads.select("league", *files_before.columns))
-        self._append_events(added.drop("league"))
-
+        added = self._downloads.append(downloads.select("league", "fileKey", "body", "fetchedAt"))
+        self._append_missing(added.drop("league"))
+        return backlog, added
+
+    def run(self, responses: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+        """`load`, and report each league's files, events, backlog and mark before and after."""
+        before = event_manifest(self.files())
+        backlog, added = self.load(responses, matches)
         after = event_manifest(self.files())
-        stored = self._events.read("fileKey STRING, league STRING")
-        events = stored.groupBy("league", "batch").count()
-        return _report(
+        per_file = self._table.read().groupBy("league", "fileKey").count()
+        events = per_file.join(added.selectExpr("fileKey", "true AS isNew"), "fileKey", "left")
+        report = _report(
             self.reader.chosen_registry(),
             added.selectExpr("league", "1L AS filesAdded"),
             events.selectExpr(
-                "league",
-                f"if(batch < {first_new_batch}, count, 0) AS eventsBefore",
-                "count AS eventsAfter",
+                "league", "if(isNew, 0, count) AS eventsBefore", "count AS eventsAfter"
             ),
             backlog.selectExpr("league", "1L AS backlogBefore"),
             event_backlog(backlog, after).selectExpr("league", "1L AS backlogAfter"),
             high_water_marks(before).selectExpr("league", "latestDate AS markBefore"),
             high_water_marks(after).selectExpr("league", "latestDate AS markAfter"),
         )
+        # The report must not change when the table does.
+        return materialize(report)
 
-    def _append_events(self, files: DataFrame) -> None:
-        """Finish a batch that was cut short, then add one for the files not yet in the ledger."""
-        loaded = self._ledger.read("fileKey STRING")
-        batch = self._events.next_batch()
-        if batch < self._ledger.next_batch():
-            self._write_batch(only_wanted(files, loaded.where(f"batch = {batch}")), batch)
-            batch += 1
+    def _append_missing(self, files: DataFrame) -> None:
+        if not self._table.exists():
+            self._table.replace(self.reader.events(files))
+            return
         names = self.reader.event_files(files.drop("body")).select("fileKey", "fetchedAt")
-        new = names.join(loaded, "fileKey", "left_anti")
+        known = self._table.read_for_update().select("fileKey").distinct()
+        known = known.union(self._eventless.read("fileKey STRING").drop("batch"))
+        new = as_lookup(names.join(known, "fileKey", "left_anti"))
         oldest = new.agg(F.min(F.unix_micros("fetchedAt"))).first()[0]
         if oldest is None:
             return
-        new = self._ledger.append(new, batch)
         # The time bound reaches the scan, which then skips the bodies of long-loaded files.
-        recent = files.where(f"fetchedAt >= timestamp_micros({oldest})")
-        self._write_batch(only_wanted(recent, new) if batch else files, batch)
-
-    def _write_batch(self, files: DataFrame, batch: int) -> None:
-        self._events.append(self.reader.events(files), batch)
+        missing = only_wanted(files.where(f"fetchedAt >= timestamp_micros({oldest})"), new)
+        self._table.append(self.reader.events(missing))
+        loaded = only_wanted(self._table.read().select("fileKey"), new).distinct()
+        self._eventless.append(new.select("fileKey").join(loaded, "fileKey", "left_anti"))
 
 
 def _report(leagues: DataFrame, *figures: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pitchframe.analytics.history import (
     combine_match_states,
     sightings,
 )
-from pitchframe.functions.keys import season_of_key
+from pitchframe.functions.keys import league_of_key, season_of_key
 from pitchframe.operators.landings import RECORD_ORDER
 from pitchframe.readers.sw_matches import parse_matches
 from pitchframe.runtime import spread
@@ -31,14 +31,15 @@ class MatchStore:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self._log = BatchLog(spark, f"{out_dir}/sightings")
-        self._table = Table(spark, f"{out_dir}/matches", ["season"])
+        self._table = Table(spark, f"{out_dir}/matches", ["league", "season"])
 
     def merge(self, landings: DataFrame) -> None:
         """Absorb sw season landings, in any order. Those seen before change nothing."""
+        seen = sightings_in(landings)
+        self._table.check_layout(_combine(as_match_states(seen.selectExpr("*", "0L AS batch"))))
         known = self._log.read("landingId BIGINT").select("landingId").distinct()
-        logged = self._log.append(sightings_in(landings).join(known, "landingId", "left_anti"))
-        states = as_match_states(self._log.read(logged.schema))
-        states = states.withColumn("season", season_of_key("fileKey"))
+        logged = self._log.append(seen.join(known, "landingId", "left_anti"))
+        states = _placed(as_match_states(self._log.read(logged.schema)))
         if self._table.exists():
             stored = self._table.read_for_update()
             (absorbed,) = stored.selectExpr("coalesce(max(batch), -1)").first()
@@ -47,8 +48,13 @@ class MatchStore:
 
     def read(self) -> DataFrame:
         """Each match's latest values, when it was first and last listed, and how often."""
-        return self._table.read().drop("landingId", "batch", "season")
+        return self._table.read().drop("landingId", "batch", "league", "season")
 
 
 def _combine(states: DataFrame) -> DataFrame:
-    return combine_match_states(states).withColumn("season", season_of_key("fileKey"))
+    return _placed(combine_match_states(states))
+
+
+def _placed(states: DataFrame) -> DataFrame:
+    partition = {"league": league_of_key("fileKey"), "season": season_of_key("fileKey")}
+    return states.withColumns(partition)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.values import ColumnOrName
+from pitchframe.operators.groups import split_by_size
+from pitchframe.operators.joins import having_keys
+from pitchframe.runtime import as_lookup
 
 FILE_IDENTITY = ("feed", "fileKey", "pageNo")
 LANDING_ORDER = ("fetchedAt", "landingId")
@@ -15,6 +18,8 @@ LANDING_ORDER = ("fetchedAt", "landingId")
 # Orders the records of all landings: by landing, then by place in its list.
 RECORD_ORDER = (*LANDING_ORDER, "position")
 
+_DOCUMENTS_PER_PART = 50_000
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the greatest by `order`.
@@ -47,3 +52,30 @@ def attach_payloads(parents: DataFrame, landings: DataFrame) -> DataFrame:
     A parent whose file has not landed gives no row; a parent listed twice gives its rows twice.
     """
     return current_landings(landings).join(parents, "fileKey")
+
+
+def attach_by_season(matches: DataFrame, landings: DataFrame) -> DataFrame:
+    """Add the current `body` of its `fileKey` to each row of the stored table `matches` that has one.
+
+    A body moves once. Matches and landings are stacked and shuffled by league season, a large one
+    in several parts, and a single window there both picks the landing and hands it to the matches.
+    The rows are then already grouped for writing. A key with very many matches is joined apart.
+    """
+    usual, crowded = split_by_size(matches, "fileKey")
+    season = F.substring_index("fileKey", "_", 2).alias("shelf")
+    parts = F.ceil(F.count("*") / _DOCUMENTS_PER_PART).alias("parts")
+    stacked = landings.select("fileKey", *LANDING_ORDER, "body").unionByName(
+        usual.selectExpr("fileKey", "struct(*) AS parent"), allowMissingColumns=True
+    )
+    placed = stacked.select("*", season).join(as_lookup(usual.groupBy(season).agg(parts)), "shelf")
+    placed = placed.withColumn("part", F.expr("pmod(xxhash64(fileKey), parts)"))
+    newest_first = Window.partitionBy("shelf", "part", "fileKey").orderBy(*map(F.desc, LANDING_ORDER))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    attached = placed.repartition("shelf", "part").select(
+        "parent", *(F.first(name).over(so_far).alias(name) for name in ("landingId", "body"))
+    )
+    found = attached.where("parent IS NOT NULL AND landingId IS NOT NULL").select("parent.*", "body")
+    if crowded is None:
+        return found
+    bodies = current_landings(having_keys(landings, as_lookup(crowded.select("fileKey").distinct())))
+    return found.unionByName(crowded.join(as_lookup(bodies.select("fileKey", "body")), "fileKey"))

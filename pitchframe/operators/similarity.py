@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import salted_join
-from pitchframe.runtime import materialize, spread_by
+from pitchframe.runtime import materialize, spread
 
 # Three ASCII letters or digits, read as a number in base 36.
 _TRIGRAM_CODES = 36**3
@@ -31,7 +31,7 @@ def similar_names(names: DataFrame, block: str, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
-    grams = spread_by(names, block, "name").selectExpr("*", f"explode({_TRIGRAMS}) AS gram")
+    grams = spread(names).selectExpr("*", f"explode({_TRIGRAMS}) AS gram")
     # At most one row per possible trigram, whatever the number of names.
     rarity = F.broadcast(grams.groupBy("gram").count())
     token = F.expr(f"count * {_TRIGRAM_CODES} + bigint(conv(gram, 36, 10))")

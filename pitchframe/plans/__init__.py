@@ -1,5 +1,6 @@
-"""Ready-made jobs. Each takes a session and the folder of the input tables, and returns a frame.
+"""Ready-made jobs. Each takes a session and its input, and returns a frame.
 
+The input, `data_dir`, is a folder of tables, a landing folder, a payload store or a `Landing`.
 Jobs that store tables also take `out_dir`. Without it they write to fresh scratch space.
 """
 

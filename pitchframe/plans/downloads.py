@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.loads.events import EventLoad
@@ -14,13 +14,16 @@ from pitchframe.operators.incremental import BACKLOG_KEYS
 from pitchframe.operators.landings import FILE_IDENTITY
 from pitchframe.operators.ordering import number_rows
 from pitchframe.operators.registry import Selection, as_choices
+from pitchframe.operators.reshape import union_batches
 from pitchframe.readers import FmReader, SwReader
-from pitchframe.runtime import concurrently, output_folder, spread
+from pitchframe.runtime import concurrently, materialize, output_folder, spread
 from pitchframe.sources.landing import Landing
-from pitchframe.sources.tables import write_table
+from pitchframe.sources.tables import read_table, write_table
 
-# The moment that `fetch_plan` plans for unless it is given another. It never reads the clock.
+# The moments that the jobs plan for unless they are given another. They never read the clock, and
+# the command line insists on a time.
 PLANNING_TIME = datetime(2025, 3, 1, tzinfo=UTC)
+CYCLE_TIME = datetime(2025, 3, 15, tzinfo=UTC)
 
 
 def fetch_plan(
@@ -34,34 +37,49 @@ def fetch_plan(
 
     The files of `running_seasons` are forced, since their results still change.
     """
-    landing = Landing.from_tables(spark, data_dir)
     forced = F.expr("kind = 'season'") & F.col("season").isin(as_choices(running_seasons) or [])
-    fm, sw = concurrently(
-        spark,
-        lambda: FmReader(landing).fetch_plan(as_of, max_age, forced),
-        lambda: SwReader(landing).fetch_plan(as_of, max_age, forced),
-    )
-    return fm.union(sw)
+    return _plan(Landing.open(spark, data_dir), as_of, max_age, forced)
 
 
 def sw_event_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event files to download next, numbered in fetch order, from each league's mark on."""
-    return number_rows(SwReader.from_tables(spark, data_dir).backlog(), BACKLOG_KEYS)
+    return number_rows(SwReader.open(spark, data_dir).backlog(), BACKLOG_KEYS)
 
 
 def sw_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing event file, including the old gaps that the backlog never asks for."""
-    return SwReader.from_tables(spark, data_dir).backlog(backfill=True)
+    return SwReader.open(spark, data_dir).backlog(backfill=True)
 
 
 def sw_events_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the backlog's downloads, append their events, and report each league's progress."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     return EventLoad(reader, output_folder(spark, out_dir)).run(reader.landing["raw_responses"])
 
 
+def own_matches_event_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    matches: DataFrame | str | None = None,
+) -> DataFrame:
+    """Load the missing events of your own match table, and return the whole stored event table.
+
+    `matches` is a frame or the path of a stored table. Without it, the matches with video
+    refereeing are taken. `added` marks the events of downloaded files.
+    """
+    reader = SwReader.open(spark, data_dir)
+    if matches is None:
+        matches = reader.matches([*BACKLOG_KEYS, "matchStatus", "matchVar"]).where("matchVar")
+    elif not isinstance(matches, DataFrame):
+        matches = read_table(spark, matches)
+    load = EventLoad(reader, output_folder(spark, out_dir))
+    load.load(reader.landing["raw_responses"], matches)
+    return load.events().drop("event")
+
+
 def extract_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The JSON payload of each response, or why it has none.
 
@@ -91,10 +109,72 @@ def unwrap_jsonp(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new downloads into the stored `payload_store`, and tell what became of each file."""
     store = PayloadStore(spark, f"{output_folder(spark, out_dir)}/payload_store")
-    store.seed(Landing.from_tables(spark, data_dir))
+    store.seed(Landing.open(spark, data_dir))
     store.land(extract.latest_downloads(extract.extract_payloads(_responses(spark, data_dir))))
     return store.table.read().select(*FILE_IDENTITY, "action", "fetchedAt", "responseId")
 
 
+def download_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = CYCLE_TIME,
+    max_age: int | timedelta | None = 30,
+) -> DataFrame:
+    """Plan the downloads, land all responses, plan again, and tell what changed for each file.
+
+    `out_dir` gets the `payload_store`, the `response_quarantine`, and the second plan as
+    `download_plan` for the downloader. The store is the input of the next cycle, and of any job.
+    """
+    landing, out_dir = Landing.open(spark, data_dir), output_folder(spark, out_dir)
+    before, extracted = concurrently(
+        spark,
+        lambda: materialize(_plan(landing, as_of, max_age, with_events=True)),
+        lambda: materialize(extract.extract_payloads(_responses(spark, landing))),
+    )
+    store = PayloadStore(spark, f"{out_dir}/payload_store")
+    store.seed(landing)
+    rejected = extracted.where("error IS NOT NULL").drop("method", "items", "payload")
+    write_table(rejected, f"{out_dir}/response_quarantine")
+    store.land(extract.latest_downloads(extracted))
+    after = _plan(Landing.open(spark, store.table.path), as_of, max_age, with_events=True)
+    after = write_table(after, f"{out_dir}/download_plan")
+
+    file = ["feed", "fileKey"]
+    of_this_cycle = extracted.selectExpr("responseId", "true AS isNew")
+    stored = store.table.read().where("responseId IS NOT NULL").join(of_this_cycle, "responseId")
+    facts = union_batches(
+        before.selectExpr(*file, "kind", "state AS stateBefore"),
+        after.selectExpr(*file, "kind", "state AS stateAfter"),
+        stored.select(*file, "isNew"),
+        store.table.read().select(*file, "fetchedAt"),
+    )
+    outcome = facts.groupBy(*file).agg(
+        *(F.max(name).alias(name) for name in ("kind", "stateBefore", "stateAfter")),
+        F.count("isNew").alias("landed"),
+        F.max("fetchedAt").alias("fetchedAt"),
+    )
+    return outcome.where("kind IS NOT NULL")
+
+
+def _plan(
+    landing: Landing,
+    as_of: datetime,
+    max_age: int | timedelta | None,
+    forced: bool | Column = False,
+    with_events: bool = False,
+) -> DataFrame:
+    sw = SwReader(landing)
+    plans = concurrently(
+        landing.spark,
+        lambda: FmReader(landing).fetch_plan(as_of, max_age, forced),
+        lambda: sw.fetch_plan(as_of, max_age, forced),
+    )
+    if with_events:
+        due = sw.backlog().select("fileKey").distinct()
+        plans.append(due.selectExpr("*", "'sw' AS feed", "'events' AS kind", "'missing' AS state"))
+    return union_batches(*plans)
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Landing.from_tables(spark, data_dir)["raw_responses"])
+    return spread(Landing.open(spark, data_dir)["raw_responses"])

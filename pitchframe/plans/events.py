@@ -16,34 +16,37 @@ from pitchframe.sources.landing import Landing
 def sw_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, leagues: Selection = None
 ) -> DataFrame:
-    """Every landed event, keyed from its file's name. The stored `events` keeps each whole too."""
-    reader = SwReader.from_tables(spark, data_dir, leagues=leagues)
-    stored = reader.store_table("events", reader.events(), output_folder(spark, out_dir))
-    return stored.drop("event")
+    """Every landed event, keyed from its file's name. The stored `events` keeps each whole too.
+
+    The files that incremental loads have landed in `out_dir` count, so a rebuild loses no event.
+    """
+    out_dir = output_folder(spark, out_dir)
+    reader = SwReader(Landing.open(spark, data_dir).with_downloads(out_dir), leagues)
+    return reader.store_table("events", reader.events(), out_dir).drop("event")
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, ordered log per match, without doubled files or outdated versions of events."""
-    return SwReader.from_tables(spark, data_dir).clean_events()
+    return SwReader.open(spark, data_dir).clean_events()
 
 
 def event_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifiers of all events as a long table, to filter and join on."""
-    return unnest_qualifiers(SwReader.from_tables(spark, data_dir).event_files())
+    return unnest_qualifiers(SwReader.open(spark, data_dir).event_files())
 
 
 def events_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events with a dotted, typed column for every field that any file has."""
-    return flatten_events(SwReader.from_tables(spark, data_dir).event_files())
+    return flatten_events(SwReader.open(spark, data_dir).event_files())
 
 
 def event_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which event fields occur, with which types, how often and since when, to spot drift."""
-    return schema_profile(SwReader.from_tables(spark, data_dir).event_files())
+    return schema_profile(SwReader.open(spark, data_dir).event_files())
 
 
 def event_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed event files with the keys in their names and their league's high-water mark."""
-    manifest = event_manifest(Landing.from_tables(spark, data_dir)["event_files"])
+    manifest = event_manifest(Landing.open(spark, data_dir)["event_files"])
     marked = with_marks(manifest, high_water_marks(manifest))
     return marked.select("fileKey", "league", "matchDate", "match", "matchId", "latestDate")

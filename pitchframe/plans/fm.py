@@ -8,7 +8,7 @@ from pitchframe.analytics.teams import detail_statistics
 from pitchframe.operators.matches import completed_matches
 from pitchframe.operators.ordering import SCHEDULE_ORDER, number_rows
 from pitchframe.operators.registry import Selection
-from pitchframe.readers.fm import GAME_KEYS, FmReader, with_document
+from pitchframe.readers.fm import GAME_KEYS, FmReader
 from pitchframe.runtime import output_folder
 
 # The teams whose games `fm_team_games` collects unless it is given others.
@@ -17,19 +17,19 @@ FOLLOWED_TEAMS = ("Gridedavik Rovers", "Sporting Cormivagate", "Wynrimuminde_Wor
 
 def fm_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered leagues in the fm catalogue, under their canonical ids."""
-    return FmReader.from_tables(spark, data_dir).league_table()
+    return FmReader.open(spark, data_dir).league_table()
 
 
 def fm_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons that fm offers for each registered league."""
-    return FmReader.from_tables(spark, data_dir).season_table()
+    return FmReader.open(spark, data_dir).season_table()
 
 
 def fm_schedule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store: bool = True
 ) -> DataFrame:
     """All fixtures and results under canonical names, stored as `schedule` unless told not to."""
-    reader = FmReader.from_tables(spark, data_dir)
+    reader = FmReader.open(spark, data_dir)
     if not store:
         return reader.schedule()
     return reader.store_table("schedule", reader.schedule(), output_folder(spark, out_dir))
@@ -37,16 +37,14 @@ def fm_schedule(
 
 def fm_schedule_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of all leagues numbered in one calendar order, undated ones last."""
-    schedule = FmReader.from_tables(spark, data_dir).schedule(columns=SCHEDULE_ORDER)
+    schedule = FmReader.open(spark, data_dir).schedule(columns=SCHEDULE_ORDER)
     return number_rows(schedule, SCHEDULE_ORDER)
 
 
 def fm_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The detail document of every completed match. The stored `games` also has it as a variant."""
-    reader = FmReader.from_tables(spark, data_dir)
-    stored = reader.store_table(
-        "games", with_document(reader.games()), output_folder(spark, out_dir)
-    )
+    reader = FmReader.open(spark, data_dir)
+    stored = reader.store_table("games", reader.games(), output_folder(spark, out_dir))
     return stored.select(*GAME_KEYS, "details")
 
 
@@ -54,12 +52,12 @@ def fm_team_games(
     spark: SparkSession, data_dir: str, teams: Selection = FOLLOWED_TEAMS
 ) -> DataFrame:
     """The completed games of some teams with their details, in any league and under any alias."""
-    return FmReader.from_tables(spark, data_dir).games(teams)
+    return FmReader.open(spark, data_dir).games(teams).drop("document")
 
 
 def fm_team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season averages of whatever statistics the detail documents hold."""
-    reader = FmReader.from_tables(spark, data_dir)
+    reader = FmReader.open(spark, data_dir)
     completed = completed_matches(reader.records(), reader.feed)
     games = completed.select("league", "season", "matchId", "homeTeamId", "awayTeamId")
     return detail_statistics(reader.with_details(games))

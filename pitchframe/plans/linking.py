@@ -55,6 +55,6 @@ def _team_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, *sw_columns: str) -> list[DataFrame]:
-    landing = Landing.from_tables(spark, data_dir)
+    landing = Landing.open(spark, data_dir)
     fm, sw = FmReader(landing), SwReader(landing)
     return concurrently(spark, fm.schedule, lambda: sw.matches(sw_columns))

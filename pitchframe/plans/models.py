@@ -16,7 +16,7 @@ def expected_goals_model(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """The chance of a goal for each later shot, learned from earlier ones."""
-    events = SwReader.from_tables(spark, data_dir).clean_events(shots.EXPECTED_GOAL_INPUTS)
+    events = SwReader.open(spark, data_dir).clean_events(shots.EXPECTED_GOAL_INPUTS)
     return shots.expected_goals(events, test_from)
 
 
@@ -24,18 +24,18 @@ def match_outcome_model(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """The chances of a home win, draw and away win for each later match, from earlier results."""
-    return matches.predict_outcomes(SwReader.from_tables(spark, data_dir).results(), test_from)
+    return matches.predict_outcomes(SwReader.open(spark, data_dir).results(), test_from)
 
 
 def attendance_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Predicted attendance for later matches, and for those whose figure is missing or unusable."""
-    results = SwReader.from_tables(spark, data_dir).results("matchAttendance")
+    results = SwReader.open(spark, data_dir).results("matchAttendance")
     return matches.predict_attendance(results, test_from)
 
 
 def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players grouped into four roles, learned from where and how they act."""
-    events = SwReader.from_tables(spark, data_dir).clean_events(PROFILE_INPUTS)
+    events = SwReader.open(spark, data_dir).clean_events(PROFILE_INPUTS)
     return roles.assign_roles(playing_profiles(events))
 
 
@@ -43,7 +43,7 @@ def action_value_model(
     spark: SparkSession, data_dir: str, train_before: date | None = None
 ) -> DataFrame:
     """Players ranked by how much their actions change the chances of scoring and conceding."""
-    events = SwReader.from_tables(spark, data_dir).clean_events(actions.ACTION_INPUTS)
+    events = SwReader.open(spark, data_dir).clean_events(actions.ACTION_INPUTS)
     return actions.rank_players(actions.value_actions(events, train_before))
 
 
@@ -51,5 +51,5 @@ def action_value_calibration(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """How far to trust the action values: predicted and observed goal rates in later matches."""
-    events = SwReader.from_tables(spark, data_dir).clean_events(actions.ACTION_INPUTS)
+    events = SwReader.open(spark, data_dir).clean_events(actions.ACTION_INPUTS)
     return actions.held_out_fit(events, test_from)

@@ -61,7 +61,7 @@ def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's totals per league season."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     return players.season_totals(reader.clean_events(players.TOTAL_INPUTS), reader.results())
 
 
@@ -77,7 +77,7 @@ def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many players appear per league and month, per league and overall."""
-    files = SwReader.from_tables(spark, data_dir).event_files()
+    files = SwReader.open(spark, data_dir).event_files()
     return players.distinct_players(unnest_events(files, {"playerId": EVENT_FIELDS["playerId"]}))
 
 
@@ -88,4 +88,4 @@ def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
 
 
 def _log(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return SwReader.from_tables(spark, data_dir).clean_events(columns)
+    return SwReader.open(spark, data_dir).clean_events(columns)

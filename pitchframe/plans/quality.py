@@ -23,7 +23,7 @@ _EXPECTED_LISTS = {
 
 def payload_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Season and event payloads counted by state. Unusable ones go to `payload_quarantine`."""
-    landing = Landing.from_tables(spark, data_dir)
+    landing = Landing.open(spark, data_dir)
     assessed = (
         quality.assess_payloads(landing[table], path).withColumn("tableName", F.lit(table))
         for table, path in _EXPECTED_LISTS.items()
@@ -45,7 +45,7 @@ def match_quality_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Missing and contradictory match values, by rule. Offenders go to `match_quarantine`."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     matches = materialize(reader.matches([*quality.RULE_INPUTS, "fileKey", "pageNo", "position"]))
     offenders = write_table(
         quality.with_broken_rules(matches).where("size(brokenRules) > 0"),
@@ -56,28 +56,28 @@ def match_quality_checks(
 
 def event_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each season's played matches have an event file, and how many have events."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     matches = reader.matches(["league", "season", "matchId", "matchStatus"])
     return quality.coverage_by_season(matches, reader.event_files(), reader.registry)
 
 
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misnamed, doubled and orphaned event files, which distort marks and counts."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     matches = reader.matches(["league", "matchId", "matchDate", "match"])
     return quality.audit_event_files(reader.manifest(), matches, reader.registry)
 
 
 def goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the goals in each match's event log add up to its published score."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     results = reader.results("scoreHomeTotal", "scoreAwayTotal")
     return quality.reconcile_goals(results, reader.clean_events(["typeId", "teamId"]))
 
 
 def event_redownloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files to fetch again because they are empty or incomplete. The backlog never will."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     manifest = select_leagues(reader.manifest(), reader.registry)
     results = reader.results("scoreHomeTotal", "scoreAwayTotal")
     return quality.doubtful_event_files(

@@ -14,12 +14,12 @@ from pitchframe.sources.landing import Landing
 
 def available_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leagues that can be chosen in each feed, with the name that the feed has for them."""
-    return registry.league_registry(Landing.from_tables(spark, data_dir)["league_registry"])
+    return registry.league_registry(Landing.open(spark, data_dir)["league_registry"])
 
 
 def team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup table from alias to canonical team name, out of all alias files."""
-    return registry.team_aliases(Landing.from_tables(spark, data_dir)["alias_files"])
+    return registry.team_aliases(Landing.open(spark, data_dir)["alias_files"])
 
 
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,6 @@ def untranslated_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
             reader.registry.withColumnRenamed(registered_country, "country"),
         ).selectExpr(f"'{reader.feed}' AS feed", "*")
 
-    landing = Landing.from_tables(spark, data_dir)
+    landing = Landing.open(spark, data_dir)
     fm = gaps(FmReader(landing), "leagueRegion", "countryCode")
     return fm.union(gaps(SwReader(landing), "country", "countryName"))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.analytics import competitions, officiating, ratings, teams
+from pitchframe.analytics import competitions, forecast, officiating, ratings, teams
 from pitchframe.operators.events import clean_event_log
+from pitchframe.operators.results import RESULT_INPUTS
 from pitchframe.readers import SwReader
 from pitchframe.runtime import materialize
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable result per played match: the base of standings, ratings and models."""
-    return SwReader.from_tables(spark, data_dir).results()
+    return SwReader.open(spark, data_dir).results()
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +23,13 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals, home advantage and attendance by league season, by league and overall."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     return competitions.season_summary(reader.results("matchAttendance"))
 
 
 def cup_tie_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who went through in each two-legged cup tie, checked against the feed."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     return competitions.cup_ties(reader.results(*competitions.TIE_INPUTS))
 
 
@@ -52,6 +53,12 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo(match_results(spark, data_dir))
 
 
+def season_forecast(spark: SparkSession, data_dir: str, simulations: int = 25_000) -> DataFrame:
+    """Each team's expected points in unfinished seasons, and its chances to end first and last."""
+    matches = SwReader.open(spark, data_dir).matches(RESULT_INPUTS)
+    return forecast.season_forecast(matches, simulations)
+
+
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams on one scale that allows for their opponents, with cups linking the leagues."""
     return ratings.colley(match_results(spark, data_dir))
@@ -59,7 +66,7 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each main referee's results, fouls and cards."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     events = reader.clean_events(officiating.DISCIPLINE_INPUTS)
     return officiating.referee_records(reader.results("refMainId"), events)
 
@@ -67,12 +74,12 @@ def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def var_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each league season uses video reviews, and how often they overturn a decision."""
     columns = ["league", "season", "matchId", "matchStatus", "matchVar", "reviews"]
-    return officiating.review_rates(SwReader.from_tables(spark, data_dir).matches(columns))
+    return officiating.review_rates(SwReader.open(spark, data_dir).matches(columns))
 
 
 def var_reviewed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video review with the event that it examined, and how long it took."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     reviews = materialize(officiating.linked_reviews(reader.reviews()))
     files = reader.event_files().join(reviews, "matchId", "left_semi")
     events = clean_event_log(files, officiating.REVIEWED_EVENT_INPUTS)

@@ -34,7 +34,7 @@ def dedupe_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical id, if any, that each downloaded catalogue entry would get."""
-    known = SwReader.from_tables(spark, data_dir).registry
+    known = SwReader.open(spark, data_dir).registry
     translated = registry.translate_league(_downloaded_competitions(spark, data_dir), known)
     return translated.select("responseId", "leagueId", "sourceName", "country", "league")
 
@@ -51,7 +51,7 @@ def parse_season_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing of which page each sw season is read from."""
-    return SwReader.from_tables(spark, data_dir).season_pages().selectExpr(
+    return SwReader.open(spark, data_dir).season_pages().selectExpr(
         *("league", "season", "fileKey", "pageNo", "landingId", "fetchedAt"),
         "octet_length(body) AS bytes",
     )
@@ -59,7 +59,7 @@ def attach_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fm match records under the feed's own dotted field names."""
-    pages = FmReader.from_tables(spark, data_dir).season_pages().select("fileKey", "pageNo", "body")
+    pages = FmReader.open(spark, data_dir).season_pages().select("fileKey", "pageNo", "body")
     return reshape.flatten_records(
         pages, fm.MATCH_LIST, reshape.record_shape(fm.MATCH_FIELDS.values())
     )
@@ -72,14 +72,14 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fm schedule in the layout of the wide sw table, for tools that are built on that."""
-    landing = Landing.from_tables(spark, data_dir)
+    landing = Landing.open(spark, data_dir)
     schedule = FmReader(landing).schedule().withColumn("matchDate", utc_date("matchDate"))
     return reshape.project_columns(schedule, SwReader(landing).matches().schema)
 
 
 def normalize_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fm match's team names as listed and after alias replacement."""
-    reader = FmReader.from_tables(spark, data_dir)
+    reader = FmReader.open(spark, data_dir)
     listed = reader.records().selectExpr(
         *_MATCH, "homeTeam AS listedHome", "awayTeam AS listedAway", "homeTeam", "awayTeam"
     )
@@ -102,7 +102,7 @@ def split_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fm match's title beside the kick-off and names that it is made of."""
-    reader = FmReader.from_tables(spark, data_dir)
+    reader = FmReader.open(spark, data_dir)
     return reader.schedule([*_MATCH, "matchDate", "homeTeam", "awayTeam", "match"])
 
 
@@ -126,26 +126,26 @@ def payload_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fm matches that count as completed."""
-    return matches.completed_matches(FmReader.from_tables(spark, data_dir).schedule(), "fm")
+    return matches.completed_matches(FmReader.open(spark, data_dir).schedule(), "fm")
 
 
 def filter_by_team(
     spark: SparkSession, data_dir: str, teams: Selection = FOLLOWED_TEAMS
 ) -> DataFrame:
     """The fm fixtures and results of some teams, played or not."""
-    return matches.filter_by_team(FmReader.from_tables(spark, data_dir).schedule(), teams)
+    return matches.filter_by_team(FmReader.open(spark, data_dir).schedule(), teams)
 
 
 def select_seasons(
     spark: SparkSession, data_dir: str, seasons: Selection = FOLLOWED_SEASONS
 ) -> DataFrame:
     """The core sw matches of some seasons, in all leagues."""
-    return SwReader.from_tables(spark, data_dir, seasons=seasons).matches(matches.CORE_COLUMNS)
+    return SwReader.open(spark, data_dir, seasons=seasons).matches(matches.CORE_COLUMNS)
 
 
 def select_leagues(spark: SparkSession, data_dir: str, leagues: Selection = None) -> DataFrame:
     """The event files that a choice of leagues would load; by default, all registered leagues."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     chosen = registry.select_leagues(reader.manifest(), reader.registry, leagues)
     return chosen.select("league", "fileKey")
 
@@ -180,7 +180,7 @@ def flag_var(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is read from the name of each event file."""
-    return SwReader.from_tables(spark, data_dir).manifest()
+    return SwReader.open(spark, data_dir).manifest()
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sw matches of the seasons for which the registry expects events."""
-    reader = SwReader.from_tables(spark, data_dir)
+    reader = SwReader.open(spark, data_dir)
     return incremental.event_coverage(reader.matches([*_MATCH, "matchStatus"]), reader.registry)
 
 
@@ -209,15 +209,15 @@ def skip_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fm_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FmReader.from_tables(spark, data_dir).records()
+    return FmReader.open(spark, data_dir).records()
 
 
 def _sw_matches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return SwReader.from_tables(spark, data_dir).matches([*_MATCH, *columns])
+    return SwReader.open(spark, data_dir).matches([*_MATCH, *columns])
 
 
 def _downloaded(spark: SparkSession, data_dir: str, var_name: str) -> DataFrame:
-    responses = Landing.from_tables(spark, data_dir)["raw_responses"]
+    responses = Landing.open(spark, data_dir)["raw_responses"]
     extracted = extract.extract_payloads(responses.where(F.col("varName") == var_name))
     return extracted.selectExpr("responseId", "payload AS body")
 

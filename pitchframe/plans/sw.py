@@ -22,37 +22,37 @@ _MATCH = ("league", "season", "matchId")
 
 def sw_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered competitions in the sw catalogue, same-named ones told apart by country."""
-    return SwReader.from_tables(spark, data_dir).league_table()
+    return SwReader.open(spark, data_dir).league_table()
 
 
 def sw_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons that sw offers for each registered league, read from their links."""
-    return SwReader.from_tables(spark, data_dir).season_table()
+    return SwReader.open(spark, data_dir).season_table()
 
 
 def sw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide match table: 93 columns of teams, scores, periods, venue, stage and officials."""
-    return SwReader.from_tables(spark, data_dir).matches()
+    return SwReader.open(spark, data_dir).matches()
 
 
 def sw_matches_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table cut to the 16 columns that it shares with the fm schedule."""
-    return SwReader.from_tables(spark, data_dir).matches(CORE_COLUMNS)
+    return SwReader.open(spark, data_dir).matches(CORE_COLUMNS)
 
 
 def sw_var_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video review, and a placeholder for matches with video refereeing but no list."""
-    return SwReader.from_tables(spark, data_dir).reviews()
+    return SwReader.open(spark, data_dir).reviews()
 
 
 def sw_match_officials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's officials by role, including roles that the wide table has no columns for."""
-    return unnest_officials(SwReader.from_tables(spark, data_dir).matches([*_MATCH, "officials"]))
+    return unnest_officials(SwReader.open(spark, data_dir).matches([*_MATCH, "officials"]))
 
 
 def sw_match_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's periods with their times, including those beyond the wide table's four."""
-    return unnest_periods(SwReader.from_tables(spark, data_dir).matches([*_MATCH, "periods"]))
+    return unnest_periods(SwReader.open(spark, data_dir).matches([*_MATCH, "periods"]))
 
 
 def sw_matches_upsert(
@@ -67,7 +67,7 @@ def sw_matches_upsert(
     is committed in parts.
     """
     store = MatchStore(spark, output_folder(spark, out_dir))
-    remaining = Landing.from_tables(spark, data_dir)["sw_season_files"]
+    remaining = Landing.open(spark, data_dir)["sw_season_files"]
     for end in sorted(batch_ends):
         in_batch = F.col("fetchedAt") < instant(end)
         store.merge(remaining.where(in_batch))
@@ -80,11 +80,11 @@ def match_change_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every version of each match's date, status and score, stored as `match_history`."""
-    seen = sightings_in(Landing.from_tables(spark, data_dir)["sw_season_files"])
+    seen = sightings_in(Landing.open(spark, data_dir)["sw_season_files"])
     return write_table(change_history(seen), f"{output_folder(spark, out_dir)}/match_history")
 
 
 def vanished_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches that a newer or broken page has dropped, and so are missing from the match table."""
-    landings = Landing.from_tables(spark, data_dir)["sw_season_files"]
+    landings = Landing.open(spark, data_dir)["sw_season_files"]
     return no_longer_listed(sightings_in(landings), landings)

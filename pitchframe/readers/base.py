@@ -25,8 +25,8 @@ from pitchframe.operators.registry import (
     select_seasons,
 )
 from pitchframe.operators.reshape import union_batches
-from pitchframe.runtime import as_lookup, concurrently, spread_by
-from pitchframe.sources.landing import FILE_TABLES, Landing
+from pitchframe.runtime import as_lookup, concurrently
+from pitchframe.sources.landing import FILE_TABLES, Landing, Source
 from pitchframe.sources.tables import write_table
 
 
@@ -42,7 +42,7 @@ class Reader(ABC):
 
     feed: ClassVar[str]
 
-    # Tables too large to be worth a shuffle: the tasks that parse their rows also write them.
+    # Tables whose documents are grouped before they are parsed, so writing needs no shuffle.
     bulk_tables: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, landing: Landing, leagues: Selection = None, seasons: Selection = None):
@@ -52,6 +52,11 @@ class Reader(ABC):
         self.seasons = as_choices(seasons)
         self._chosen = checked_leagues(self.registry, leagues)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: Source, **options) -> Self:
+        """A reader over whatever `Landing.open` accepts."""
+        return cls(Landing.open(spark, source), **options)
+
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **options) -> Self:
         """A reader over Parquet tables of landings."""
@@ -111,9 +116,8 @@ class Reader(ABC):
         """
         if landings is None:
             landings = self.landing[f"{self.feed}_season_files"]
-        if self._is_narrowed():
-            landings = only_wanted(self._by_key_prefix(landings, "season"), self.keyed_seasons)
-        return attach_payloads(self.keyed_seasons, spread_by(landings, "fileKey", "pageNo"))
+        wanted = only_wanted(self._by_key_prefix(landings, "season"), self.keyed_seasons)
+        return attach_payloads(self.keyed_seasons, wanted)
 
     @cached_property
     def keyed_seasons(self) -> DataFrame:
@@ -186,9 +190,6 @@ class Reader(ABC):
         """The leagues whose stored rows a rebuild of `table` replaces."""
         return self.chosen_registry()
 
-    def _is_narrowed(self) -> bool:
-        return self._chosen is not None or self.seasons is not None
-
     def _of_chosen_leagues(self, rows: DataFrame) -> DataFrame:
         return rows if self._chosen is None else rows.where(F.col("league").isin(self._chosen))
 

@@ -8,10 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.documents import is_json
+from pitchframe.functions.documents import json_document
 from pitchframe.functions.keys import payload_key
 from pitchframe.functions.matches import (
-    FM_SITE,
     KICKOFF_PATTERNS,
     game_id,
     parse_kickoff,
@@ -21,8 +20,8 @@ from pitchframe.functions.matches import (
     split_score,
 )
 from pitchframe.operators.catalog import unnest_fm_catalog
-from pitchframe.operators.joins import join_hot_keys_apart, never_broadcast
-from pitchframe.operators.landings import attach_payloads, current_landings, only_wanted
+from pitchframe.operators.joins import never_broadcast
+from pitchframe.operators.landings import attach_by_season, attach_payloads, only_wanted
 from pitchframe.operators.matches import CORE_COLUMNS, completed_matches, filter_by_team
 from pitchframe.operators.ordering import order_table
 from pitchframe.operators.registry import (
@@ -39,7 +38,7 @@ from pitchframe.operators.reshape import (
     unnest_records,
 )
 from pitchframe.readers.base import Reader
-from pitchframe.runtime import as_lookup, concurrently, materialize, spread_by
+from pitchframe.runtime import as_lookup, concurrently, materialize
 from pitchframe.sources.landing import Landing
 
 MATCH_LIST = "matches.allMatches"
@@ -61,20 +60,24 @@ GAME_KEYS = ("league", "season", "match", "matchId")
 
 
 class FmReader(Reader):
-    """Reads the fm feed. Links start with `site`; `kickoff_patterns` are tried after ISO 8601."""
+    """Reads the fm feed.
+
+    Links start with `site`, or else the landing's. `kickoff_patterns` are tried after ISO 8601.
+    """
 
     feed = "fm"
+    bulk_tables = ("games",)
 
     def __init__(
         self,
         landing: Landing,
         leagues: Selection = None,
         seasons: Selection = None,
-        site: str = FM_SITE,
+        site: str | None = None,
         kickoff_patterns: Sequence[str] = KICKOFF_PATTERNS,
     ):
         super().__init__(landing, leagues, seasons)
-        self.site = site
+        self.site = site or landing.site
         self.kickoff_patterns = kickoff_patterns
 
     def read_leagues(self) -> DataFrame:
@@ -97,7 +100,7 @@ class FmReader(Reader):
         schedule = self.schedule()
         if team is not None and _completed(schedule, team).isEmpty():
             raise ValueError(f"The chosen leagues and seasons have no completed match of {team!r}.")
-        return with_document(order_table(self.games(team, schedule), "schedule"))
+        return order_table(self.games(team, schedule), "schedule")
 
     def catalog(self) -> DataFrame:
         entries = unnest_fm_catalog(self._catalog_payload(), self.site)
@@ -137,21 +140,21 @@ class FmReader(Reader):
     def games(self, team: Selection = None, schedule: DataFrame | None = None) -> DataFrame:
         """Completed matches whose file has landed, taken from `schedule` if one is given.
 
-        `details` is the file's body, or null unless that is sound JSON.
+        `details` is the file's body and `document` the same as a variant, in which `variant_get`
+        reaches any field. Both are null unless the body is sound JSON.
         """
         completed = _completed(self.schedule() if schedule is None else schedule, team)
         wanted, landings = materialize(_with_match_key(completed)), self._match_files()
-        if team is not None or self.seasons is not None:
-            landings = only_wanted(landings, wanted)
-        current = current_landings(spread_by(landings, "fileKey"))
-        games = join_hot_keys_apart(wanted, never_broadcast(current), ["fileKey"])
-        details = F.when(is_json("body"), F.col("body"))
-        return games.select(*completed.columns, details.alias("details"))
+        if team is not None:
+            landings = only_wanted(landings, as_lookup(wanted.select("fileKey")))
+        games = attach_by_season(wanted, landings).withColumn("document", json_document("body"))
+        details = F.when(F.isnotnull("document"), F.col("body"))
+        return games.select(*completed.columns, details.alias("details"), "document")
 
     def with_details(self, matches: DataFrame) -> DataFrame:
         """Each distinct row of `matches` whose detail file has landed, with its current `body`."""
-        landings = spread_by(self._match_files(), "fileKey")
-        return attach_payloads(never_broadcast(_with_match_key(matches.distinct())), landings)
+        wanted = never_broadcast(_with_match_key(matches.distinct()))
+        return attach_payloads(wanted, self._match_files())
 
     def wanted_files(self) -> DataFrame:
         completed = _with_match_key(completed_matches(self.records(), self.feed))
@@ -165,7 +168,7 @@ class FmReader(Reader):
         return {"schedule": self.schedule()}
 
     def _derived_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return {"games": with_document(self.games(schedule=stored["schedule"]))}
+        return {"games": self.games(schedule=stored["schedule"])}
 
     def _describe_seasons(self, listed: DataFrame) -> DataFrame:
         return listed.select(
@@ -177,11 +180,6 @@ class FmReader(Reader):
         ).toDF("league", "seasonId", "leagueId", "season", "seasonUrl")
 
 
-def with_document(games: DataFrame) -> DataFrame:
-    """Add `details` as a variant, in which `variant_get` reaches any field without parsing."""
-    return games.withColumn("document", F.try_parse_json("details"))
-
-
 def _completed(schedule: DataFrame, team: Selection) -> DataFrame:
     completed = filter_by_team(completed_matches(schedule, FmReader.feed), team)
     return completed.select(*GAME_KEYS, "matchDate", "homeTeam", "awayTeam")

@@ -28,7 +28,7 @@ from pitchframe.operators.registry import select_leagues, translate_league
 from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers.base import Reader
 from pitchframe.readers.sw_matches import WIDE_COLUMNS, parse_matches
-from pitchframe.runtime import spread, spread_by
+from pitchframe.runtime import spread
 
 REVIEW_KEYS = ("league", "leagueId", "season", "seasonId", "match", "matchId", "matchDate")
 
@@ -115,9 +115,14 @@ class SwReader(Reader):
         return spread(self._chosen_files(files))
 
     def events(self, files: DataFrame | None = None) -> DataFrame:
-        """The rows of the event table: the declared fields, and the whole `event` as JSON."""
-        dealt = spread_by(self._chosen_files(files), "league", otherwise=spread)
-        return unnest_events(dealt, keep_json=True)
+        """The rows of the event table: the declared fields, and the whole `event` as JSON.
+
+        Whole files are grouped by league, a large league over many tasks. So a league is stored in
+        few parts, and each part has all events of its files.
+        """
+        chosen = self._chosen_files(files)
+        grouped = chosen if chosen.isStreaming else chosen.hint("rebalance", "league")
+        return unnest_events(grouped, keep_json=True)
 
     def clean_events(self, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
         """One ordered log per match, without doubled files or repeated events."""

@@ -25,6 +25,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A row holds a whole document, so the default batch of 4,096 rows can reach gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Compressed documents are much work for their size, and so is writing many small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Listing a table's leagues and seasons directly is faster than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams and iterative jobs run the same plans again and again; the default cache is too small.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs more than planning the wide tables.
@@ -33,7 +37,6 @@ SESSION_DEFAULTS = {
 
 # Spark does not cut a scan into splits smaller than this, however well the files compress.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_TINY_INPUT_BYTES = 2 * _SMALLEST_SPLIT_BYTES
 
 # The scratch folder that this process wrote for each intermediate frame.
 _stage_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
@@ -145,18 +148,6 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores) if idle_cores else documents
 
 
-def spread_by(
-    rows: DataFrame, *keys: str, otherwise: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """Deal a tiny input out to all cores by `keys`, where Spark would pack it into one task.
-
-    It is so small that even a single key fits a task. A larger one is left to `otherwise`.
-    """
-    if input_bytes(rows) < _TINY_INPUT_BYTES:
-        return rows.repartition(core_count(rows), *keys)
-    return otherwise(rows) if otherwise else rows
-
-
 def core_count(rows: DataFrame) -> int:
     """The number of tasks that the session of `rows` can run at once."""
     return rows.sparkSession.sparkContext.defaultParallelism

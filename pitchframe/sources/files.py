@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +57,10 @@ def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder with all that it holds. Only for folders that this process has made."""
     system, location = _locate(spark, path)
     system.delete(location, True)
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as PyArrow's file systems take it inside a task."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"\As3[an]:", "s3:", uri)

@@ -1,50 +1,90 @@
-"""Reading a landing folder, where each payload is the file `{feed}/{file key}`."""
+"""Reading a landing folder, where each payload is the file `{feed}/{file key}`.
+
+Page n of a season has `.page-{n}` after its key. A key that no file can be named after lies in its
+kind's folder as `{any name}.body`, with the key itself as the text of `{the same name}.key`.
+
+Executors list the folder into a table and open the files through PyArrow. Spark's own file source
+would hold the whole listing in one process, skip empty files, and fail on a name with a colon.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+import math
+import os
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.keys import CATALOG_KEYS, KEY_FORMS, parse_event_key, payload_kind
-from pitchframe.runtime import core_count, input_bytes
+from pitchframe.functions.values import has_form
+from pitchframe.runtime import core_count, materialize
 from pitchframe.sources import files
 
-# Where each kind of payload lies below a feed's folder.
-_PLACES = {
-    "catalog": list(CATALOG_KEYS.values()),
-    **{kind: [folder] for kind, (folder, _) in KEY_FORMS.items()},
-}
+# The folder of each kind of payload, below a feed's folder.
+_FOLDERS = {"catalog": "", **{kind: folder for kind, (folder, _) in KEY_FORMS.items()}}
 FEEDS = tuple(CATALOG_KEYS)
-KINDS = tuple(_PLACES)
+KINDS = tuple(_FOLDERS)
+
+BODY_SUFFIX, KEY_SUFFIX = ".body", ".key"
+_PAGE = r"\.page-(-?[0-9]+)\z"
+_PLAIN_NAME = r"(?s)(?!.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
 
 _BYTES_PER_TASK = 32 << 20
+_OPEN_COST_BYTES = 4 << 10
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def file_name(kind: Column, key: Column, page: Column) -> Column:
+    """The path below its feed's folder at which a downloader should land a payload."""
+    folder = F.create_map(*(F.lit(part) for pair in _FOLDERS.items() for part in pair))[kind]
+    name = F.substr(key, F.length(folder) + 1)
+    fits = key.startswith(folder) & has_form(name, _PLAIN_NAME) & (F.octet_length(name) <= 220)
+    is_plain = F.when(kind == "catalog", key.isin(*CATALOG_KEYS.values())).otherwise(fits)
+    stand_in = F.concat(folder, F.sha2(F.to_json(F.struct(key, page)), 256), F.lit(BODY_SUFFIX))
+    return F.concat_ws(".page-", F.when(is_plain, key).otherwise(stand_in), page.cast("string"))
+
+
 def scan_payloads(
     spark: SparkSession, root: str, feed: str | None = None, kind: str | None = None
 ) -> DataFrame:
-    """One row per landed file: feed, fileKey, kind, bytes, body and fetchedAt.
+    """One row per landed file: feed, fileKey, pageNo, kind, bytes, body and fetchedAt.
 
-    Each file is read whole, and its modification time is its fetch time. `feed` and `kind` decide
-    which folders are listed at all; absent folders give no rows. Files are opened only if `body`
-    is used. Like any Spark scan, this skips empty files and names that start with `_` or `.`.
+    Each file is read whole, an empty one too, and its modification time is its fetch time. `feed`
+    and `kind` decide which folders are listed at all; absent folders give no rows. Files are opened
+    only if `body` is used. Names that start with a dot are no payloads.
     """
     if feed not in (None, *FEEDS) or kind not in (None, *KINDS):
         raise ValueError(f"Expected a feed in {FEEDS} and a kind in {KINDS}: {feed!r}, {kind!r}.")
-    places = [place for each in ([kind] if kind else KINDS) for place in _PLACES[each]]
-    scans = []
-    for name in [feed] if feed else FEEDS:
-        wanted = (f"{root}/{name}/{place}" for place in places)
-        present = [path for path in wanted if files.exists(spark, path)]
-        scans.append(_as_payloads(spark.read.format("binaryFile").load(present), name))
-    payloads = reduce(DataFrame.unionByName, scans)
-    # Spark would start a task for every 32 files, however small they are.
-    return payloads.coalesce(
-        max(2 * core_count(payloads), input_bytes(payloads) // _BYTES_PER_TASK)
+    uri = files.task_uri(spark, str(root))
+    folders = [_FOLDERS[kind]] if kind else _FOLDERS.values()
+    places = [(name, folder) for name in ([feed] if feed else FEEDS) for folder in folders]
+    listing = materialize(_listing(spark, uri, places))
+    work = listing.agg(F.sum(F.col("bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        system, base = fs.FileSystem.from_uri(uri)
+        bodies = []
+        for path in paths.to_pylist():
+            with system.open_input_stream(f"{base}/{path}", compression=None) as file:
+                bodies.append(file.read())
+        return pa.array(bodies, pa.binary())
+
+    key = F.coalesce("spelledKey", F.regexp_replace("name", _PAGE, ""))
+    page = F.regexp_extract("name", _PAGE, 1).try_cast("long")
+    tasks = max(core_count(listing), math.ceil(work / _BYTES_PER_TASK))
+    return listing.repartition(tasks, "name").select(
+        "feed",
+        key.alias("fileKey"),
+        F.coalesce(page, F.when(payload_kind(key) == "season", 1)).alias("pageNo"),
+        payload_kind(key).alias("kind"),
+        "bytes",
+        content(F.concat_ws("/", "feed", "name")).cast("string").alias("body"),
+        F.timestamp_micros("micros").alias("fetchedAt"),
     )
 
 
@@ -60,16 +100,20 @@ def scan_event_files(
 def stream_payloads(
     spark: SparkSession, root: str, feed: str, kind: str, max_files_per_batch: int = 100_000
 ) -> DataFrame:
-    """The files of one subfolder as a stream. A file that is overwritten is not seen again."""
+    """The files of one subfolder as a stream. A file that is overwritten is not seen again.
+
+    This is Spark's file source, so it suits folders of plain keys and moderate size.
+    """
     folder, _ = KEY_FORMS[kind]
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    arriving = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _as_payloads(arriving.load(f"{root}/{feed}/{folder}"), feed)
-
-
-def _as_payloads(binary_files: DataFrame, feed: str) -> DataFrame:
+    # The checksum layer over local files cannot name its side file if the name has a colon.
+    unchecked = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    arriving = reader.options(maxFilesPerTrigger=max_files_per_batch, **unchecked)
     key = F.substring_index("path", f"/{feed}/", -1)
-    return binary_files.select(
+    return arriving.load(f"{root}/{feed}/{folder}").select(
         F.lit(feed).alias("feed"),
         key.alias("fileKey"),
         payload_kind(key).alias("kind"),
@@ -77,3 +121,44 @@ def _as_payloads(binary_files: DataFrame, feed: str) -> DataFrame:
         F.col("content").cast("string").alias("body"),
         F.col("modificationTime").alias("fetchedAt"),
     )
+
+
+def _listing(spark: SparkSession, uri: str, places: list[tuple[str, str]]) -> DataFrame:
+    """The files in some (feed, folder) places, each place listed by a task of its own."""
+    catalogs, body_suffix, key_suffix = set(CATALOG_KEYS.values()), BODY_SUFFIX, KEY_SUFFIX
+    text, number = pa.string(), pa.int64()
+    types = {"feed": text, "name": text, "spelledKey": text, "bytes": number, "micros": number}
+
+    def entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+        if system.get_file_info(folder).type != fs.FileType.Directory:
+            return
+        if not isinstance(system, fs.LocalFileSystem):
+            yield from system.get_file_info(fs.FileSelector(folder))
+            return
+        # A mounted folder can be read a piece at a time.
+        with os.scandir(folder) as found:
+            for some in batched(found, 10_000):
+                yield from system.get_file_info([entry.path for entry in some])
+
+    def rows(feed: str, folder: str) -> Iterator[tuple]:
+        system, base = fs.FileSystem.from_uri(uri)
+        place = f"{base}/{feed}/{folder}"
+        for entry in entries(system, place.rstrip("/")):
+            name, key = entry.base_name, None
+            if not entry.is_file or name.startswith(".") or name.endswith(key_suffix):
+                continue
+            stem, suffix, page = name.rpartition(body_suffix)
+            if suffix and (not page or page.removeprefix(".page-").lstrip("-").isdigit()):
+                with system.open_input_stream(place + stem + key_suffix) as file:
+                    key = file.read().decode()
+            elif not folder and name not in catalogs:
+                continue
+            yield feed, folder + name, key, entry.size, entry.mtime_ns // 1000
+
+    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place in (place for batch in batches for place in batch["id"].to_pylist()):
+            for some in batched(rows(*places[place]), 10_000):
+                yield pa.record_batch(list(map(list, zip(*some))), schema=pa.schema(types))
+
+    schema = "feed STRING, name STRING, spelledKey STRING, bytes BIGINT, micros BIGINT"
+    return spark.range(0, len(places), 1, len(places)).mapInArrow(list_places, schema)

@@ -1,4 +1,4 @@
-"""The inputs of all jobs, with declared schemas, from Parquet tables or from a landing folder.
+"""The inputs of all jobs, with declared schemas, from Parquet tables, a folder or a store.
 
 A row of a `*_files` table is one *landing* of a file. A file can land many times and a row can be
 delivered twice; `pitchframe.operators.landings` sorts that out.
@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.functions.matches import FM_SITE
+from pitchframe.runtime import materialize
 from pitchframe.sources import files
-from pitchframe.sources.default_leagues import DEFAULT_LEAGUES
-from pitchframe.sources.folder import scan_payloads
+from pitchframe.sources.folder import FEEDS, scan_payloads
+from pitchframe.sources.registry_file import read_registry
+from pitchframe.sources.tables import BatchLog, Table, read_table, write_table
 
 _PER_FEED = "landing_id BIGINT, feed STRING, file_key STRING, body STRING, fetched_at TIMESTAMP"
 _PAGED = "landing_id BIGINT, file_key STRING, page_no BIGINT, body STRING, fetched_at TIMESTAMP"
@@ -48,12 +52,19 @@ FILE_TABLES = {
     "event_files": ("sw", "events"),
 }
 
+# The hand-kept tables, which a payload store keeps beside its own folder.
+_SETTINGS = ("league_registry", "alias_files")
+
 
 class Landing:
-    """The input tables by name, as lazy frames with camelCase columns: `landing["event_files"]`."""
+    """The input tables by name, as lazy frames with camelCase columns: `landing["event_files"]`.
+
+    `site` is what the fm feed's relative links start with.
+    """
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], site: str = FM_SITE):
         self.spark = spark
+        self.site = site
         self._load = load
         self._loaded: dict[str, DataFrame] = {}
 
@@ -67,9 +78,53 @@ class Landing:
         unknown = sorted(set(tables) - set(TABLE_SCHEMAS))
         if unknown:
             raise ValueError(f"Unknown tables {unknown}; expected some of {sorted(TABLE_SCHEMAS)}.")
-        return Landing(
-            self.spark, lambda name: _camel_cased(tables[name]) if name in tables else self[name]
-        )
+
+        def load(name: str) -> DataFrame:
+            return _camel_cased(tables[name]) if name in tables else self[name]
+
+        return Landing(self.spark, load, self.site)
+
+    def with_settings(
+        self, registry: str | None = None, aliases: Sequence[str] = (), site: str | None = None
+    ) -> Landing:
+        """The same payloads under the user's own registry file, alias files or site, if given."""
+        tables = {}
+        if registry:
+            rows = read_registry(self.spark, registry)
+            tables["league_registry"] = _literal_table(self.spark, "league_registry", rows)
+        if aliases:
+            tables["alias_files"] = _alias_files(self.spark, aliases)
+        return Landing(self.spark, self.replacing(**tables).__getitem__, site or self.site)
+
+    def with_downloads(self, out_dir: str) -> Landing:
+        """The same inputs, and the event files that incremental loads have landed in `out_dir`."""
+        log = event_downloads(self.spark, out_dir)
+        if not log.batches():
+            return self
+        given = self["event_files"]
+        added = log.read(given.schema).drop("batch").join(given, "fileKey", "left_anti")
+        return self.replacing(event_files=given.unionByName(added))
+
+    def store_settings(self, store: str) -> None:
+        """Keep the registry and the aliases beside the payload table `store`, for `open`."""
+        for name in _SETTINGS:
+            write_table(self[name], f"{store}.{name}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, source: Source) -> Landing:
+        """The inputs at a path, be it a payload table, a landing folder or a folder of tables."""
+        if isinstance(source, Landing):
+            return source
+        path = str(source).rstrip("/")
+        if Table(spark, path).exists():
+            kept = [name for name in _SETTINGS if Table(spark, f"{path}.{name}").exists()]
+            # Copies, because landing more responses in the store writes these again.
+            settings = {name: materialize(read_table(spark, f"{path}.{name}")) for name in kept}
+            return cls.from_payloads(read_table(spark, path)).replacing(**settings)
+        has_tables = files.exists(spark, f"{path}/league_registry.parquet")
+        if not has_tables and any(files.exists(spark, f"{path}/{feed}") for feed in FEEDS):
+            return cls.from_folder(spark, path)
+        return cls.from_tables(spark, path)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Landing:
@@ -104,6 +159,20 @@ class Landing:
         return cls(spark, partial(_from_payloads, spark, select, alias_paths))
 
 
+# What a job takes as its input: a path for `Landing.open`, or a landing.
+Source = str | PathLike | Landing
+
+
+def event_downloads(spark: SparkSession, out_dir: str) -> BatchLog:
+    """Where incremental loads into `out_dir` land their event files."""
+    return BatchLog(spark, f"{out_dir}/files")
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of downloads with the columns of `raw_responses`."""
+    return _camel_cased(spark.read.schema(TABLE_SCHEMAS["raw_responses"]).parquet(str(path)))
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
@@ -121,7 +190,7 @@ def _from_payloads(
 ) -> DataFrame:
     """An input table, where `select(feed, kind)` gives the one landing that each file has."""
     if table == "league_registry":
-        return _literal_table(spark, table, DEFAULT_LEAGUES)
+        return _literal_table(spark, table, read_registry(spark))
     if table == "alias_files":
         return _alias_files(spark, alias_paths)
     if table == "raw_responses":

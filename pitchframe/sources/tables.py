@@ -1,11 +1,13 @@
 """Stored tables: plain partitioned folders that jobs rebuild, append to and merge into.
 
-Any engine can read them. One writer at a time is assumed.
+Any engine can read them. One writer at a time is assumed, and a writer that finds another layout in
+its folder refuses before it writes anything.
 """
 
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from pitchframe.operators.joins import having_keys, lacking_keys
 from pitchframe.operators.reshape import quoted_path
-from pitchframe.runtime import materialize, spread_by
+from pitchframe.runtime import materialize
 from pitchframe.sources import files
 
 Scope = DataFrame | Literal["all"] | None
@@ -24,6 +26,10 @@ Scope = DataFrame | Literal["all"] | None
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
 
+class LayoutError(FileExistsError, ValueError):
+    """A folder holds something else than what a job was about to write there."""
+
+
 class Table:
     """A folder of Parquet or JSON files that is changed one partition at a time.
 
@@ -61,6 +67,21 @@ class Table:
         """Whether a first write has completed."""
         return bool(files.read_text(self.spark, f"{self.path}/_table.json"))
 
+    def check_layout(self, rows: DataFrame | None = None) -> None:
+        """Raise LayoutError unless the folder is free, or holds this table and can take `rows`."""
+        if not self.exists():
+            found = files.child_names(self.spark, self.path)
+            if found and not files.exists(self.spark, f"{self._pending}/_CLAIMED"):
+                raise LayoutError(f"{self.path} is not a table: it holds {max(found)!r}.")
+            return
+        description = self._description()
+        found = description["format"], description["partitionBy"]
+        if found != (self.file_format, self.partition_by):
+            raise LayoutError(f"{self.path} is {found[0]} partitioned by {found[1]}.")
+        columns = {field.name: field.dataType.simpleString() for field in self._schema()}
+        if rows is not None and dict(rows.dtypes) != columns:
+            raise LayoutError(f"{self.path} has the columns {columns}, not {dict(rows.dtypes)}.")
+
     def read(self) -> DataFrame:
         """The stored rows."""
         schema = self._schema()
@@ -73,6 +94,7 @@ class Table:
 
         Given `like`, a table that does not exist yet reads as empty, with those columns.
         """
+        self.check_layout()
         self._publish_pending()
         return self.read() if like is None or self.exists() else like.limit(0)
 
@@ -99,6 +121,7 @@ class Table:
         if not self.exists():
             self._create(rows)
             return
+        self.check_layout(rows)
         self._publish_pending()
         self._write(rows, "append")
 
@@ -166,12 +189,8 @@ class Table:
         return [value for (value,) in values.collect()]
 
     def _create(self, rows: DataFrame) -> None:
-        claim = f"{self._pending}/_CLAIMED"
-        if not files.exists(self.spark, claim):
-            found = files.child_names(self.spark, self.path)
-            if found and not self.exists():
-                raise FileExistsError(f"{self.path} is not a table: it holds {max(found)!r}.")
-            files.write_text(self.spark, claim)
+        self.check_layout()
+        files.write_text(self.spark, f"{self._pending}/_CLAIMED")
         self._write(rows, "overwrite")
         self._describe(rows.schema)
 
@@ -181,16 +200,17 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = self._respell_partitions(rows, "", _EMPTY_TEXT)
-        arranged = _clustered(rows, self.partition_by) if self.cluster else rows
-        arranged.write.option("partitionOverwriteMode", "dynamic").save(
+        if self.cluster and self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        # With a work folder of its own, a job cannot publish the leftovers of one that was killed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+        writer.option("partitionOverwriteMode", "dynamic").save(
             self.path, format=self.file_format, mode=mode, partitionBy=self.partition_by
         )
 
     def _rewrite(self, rows: DataFrame, partitions: list[str], others_too: bool = False) -> None:
         """Make `rows` the whole content of `partitions`. Only with `others_too` may they stray."""
-        expected = {field.name: field.dataType.simpleString() for field in self._schema()}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}.")
+        self.check_layout(rows)
         rows.write.parquet(self._pending, mode="overwrite")
         filled = set(self._partitions_of(self._pending_rows()))
         if not others_too and not filled <= set(partitions):
@@ -234,6 +254,12 @@ class BatchLog:
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
 
+    def check_layout(self) -> None:
+        """Raise LayoutError if the folder holds anything but batches."""
+        for name in files.child_names(self.spark, self.path):
+            if name != "_committed" and not name.startswith("batch="):
+                raise LayoutError(f"{self.path} is not a log of batches: it holds {name!r}.")
+
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
         names = files.child_names(self.spark, f"{self.path}/_committed")
@@ -245,6 +271,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store `rows` as a batch, unless that batch is complete already, and return its rows."""
+        self.check_layout()
         batch = self.next_batch() if batch is None else batch
         folder, marker = f"{self.path}/batch={batch}", f"{self.path}/_committed/{batch}"
         if not files.exists(self.spark, marker):
@@ -280,14 +307,3 @@ def write_table(
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that a job has stored, with the column order and types it was written with."""
     return Table.open(spark, path).read()
-
-
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files.
-
-    Rebalancing splits a large partition over many tasks. It would also pack a small table into
-    one task that writes every folder in turn, so small tables are dealt out to all cores instead.
-    """
-    if not partition_by:
-        return rows
-    return spread_by(rows, *partition_by, otherwise=lambda r: r.hint("rebalance", *partition_by))

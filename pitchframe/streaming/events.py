@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.operators.incremental import event_manifest, high_water_marks
 from pitchframe.readers import SwReader
-from pitchframe.sources.tables import Table
+from pitchframe.sources.files import child_names
+from pitchframe.sources.tables import LayoutError, Table
 from pitchframe.streaming.base import start
 
 
@@ -17,9 +18,13 @@ def ingest_events(
     """Append the events of each arriving file to `{out_dir}/events`, exactly once.
 
     `files` comes from `stream_table` or `stream_payloads`. The job has no state and no shuffle; the
-    file sink's commit log hides whatever a failed batch has written.
+    file sink's commit log hides whatever a failed batch has written. That log would also hide an
+    event table stored by a batch job, so a folder that holds one is refused.
     """
     path = f"{out_dir}/events"
+    found = child_names(reader.spark, path)
+    if found and "_spark_metadata" not in found:
+        raise LayoutError(f"{path} was not written by this stream: it holds {max(found)!r}.")
     writer = reader.events(files).writeStream.format("parquet").partitionBy("league")
     return start(writer.option("path", path), path, every)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchframe.functions.keys import league_of_key
 from pitchframe.functions.values import utc_date
 from pitchframe.operators.incremental import event_manifest
 from pitchframe.operators.matches import completed_matches
@@ -17,6 +18,9 @@ from pitchframe.runtime import materialize
 from pitchframe.sources.tables import Table, read_table
 from pitchframe.streaming.base import start
 
+# A match stays with the league and the year in which it was first seen.
+_PARTITION = ("league", "firstYear")
+
 
 def watch_event_lag(
     landings: DataFrame,
@@ -31,24 +35,30 @@ def watch_event_lag(
     The streams are stacked and folded into the stored table instead. The fold takes only minima and
     maxima, so repeating a batch changes nothing.
     """
-    listed = parse_matches(landings, ["matchId", "matchStatus", "matchDate", "fetchedAt"])
-    results = completed_matches(listed, "sw").selectExpr(
-        "matchId", "matchDate", "fetchedAt AS resultAt"
+    fields = ["matchId", "matchStatus", "matchDate", "fetchedAt", "fileKey"]
+    results = completed_matches(parse_matches(landings, fields), "sw").selectExpr(
+        "matchId", "fileKey", "matchDate", "fetchedAt AS resultAt"
     )
-    arrivals = event_manifest(files).selectExpr("matchId", "fetchedAt AS eventsAt")
-    table = Table(landings.sparkSession, f"{out_dir}/event_lag", ["firstYear"])
+    arrivals = event_manifest(files).selectExpr("matchId", "fileKey", "fetchedAt AS eventsAt")
+    table = Table(landings.sparkSession, f"{out_dir}/event_lag", _PARTITION)
     combine = partial(_combine, max_lag_days)
 
     def fold(batch: DataFrame, _: int) -> None:
         table.merge(materialize(combine(batch)), ["matchId"], combine)
 
-    both = union_batches(results.dropna(), arrivals.dropna())
+    both = union_batches(results.dropna(), arrivals.dropna()).withColumns(
+        {
+            "league": league_of_key("fileKey"),
+            "firstYear": F.year(utc_date(F.coalesce("resultAt", "eventsAt"))),
+        }
+    )
     return start(both.writeStream.foreachBatch(fold), table.path, every)
 
 
 def event_lag(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each played match so far, with its lagDays and the `state` of its events."""
-    return read_table(spark, f"{out_dir}/event_lag").where("state != 'no_result'").drop("firstYear")
+    stored = read_table(spark, f"{out_dir}/event_lag")
+    return stored.where("state != 'no_result'").drop(*_PARTITION)
 
 
 def _combine(max_lag_days: int, sides: DataFrame) -> DataFrame:
@@ -63,8 +73,9 @@ def _combine(max_lag_days: int, sides: DataFrame) -> DataFrame:
             F.expr("max(matchDate) AS matchDate"),
             F.expr("min(resultAt) AS resultAt"),
             F.expr("min(eventsAt) AS eventsAt"),
+            F.expr("min(struct(firstYear, league)) AS home"),
         )
         .withColumn("lagDays", F.datediff(utc_date("eventsAt"), "matchDate"))
         .withColumn("state", F.expr(state))
-        .withColumn("firstYear", F.year(utc_date(F.least("resultAt", "eventsAt"))))
+        .selectExpr("* EXCEPT (home)", "home.*")
     )

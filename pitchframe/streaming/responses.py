@@ -23,6 +23,7 @@ def extract_responses(
 
     The partition `rejected` is the quarantine: it keeps the body and the reason.
     """
+    BatchLog(responses.sparkSession, f"{out_dir}/payloads").check_layout()
     writer = responses.writeStream.foreachBatch(partial(apply_responses, out_dir))
     return start(writer, f"{out_dir}/payloads", every)
 

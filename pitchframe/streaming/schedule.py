@@ -10,13 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchframe.operators.matches import CORE_COLUMNS
 from pitchframe.readers import FmReader
 from pitchframe.sources.tables import BatchLog, Table
-from pitchframe.streaming.base import PAGE, accept_newer_pages, start
+from pitchframe.streaming.base import (
+    PAGE,
+    PAGE_PARTITION,
+    accept_newer_pages,
+    page_keys,
+    start,
+    with_page_range,
+)
 
 
 def maintain_schedule(
     reader: FmReader, landings: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `{out_dir}/schedule` equal to the schedule of all fm season landings seen so far."""
+    Table(reader.spark, f"{out_dir}/schedule", PAGE_PARTITION).check_layout()
     writer = landings.writeStream.foreachBatch(partial(apply_landings, reader, out_dir))
     return start(writer, f"{out_dir}/schedule", every)
 
@@ -25,6 +33,6 @@ def apply_landings(reader: FmReader, out_dir: str, landings: DataFrame, batch: i
     """Replace all rows of each page that has a newer landing. A broken one empties its page."""
     pages = accept_newer_pages(landings, BatchLog(reader.spark, f"{out_dir}/schedule.pages"), batch)
     newer = landings.join(pages, "landingId", "left_semi")
-    replaced = pages.join(reader.keyed_seasons, "fileKey").select("season", *PAGE)
-    table = Table(reader.spark, f"{out_dir}/schedule", ["season"])
-    table.upsert(reader.schedule([*CORE_COLUMNS, *PAGE], newer), replaced)
+    rows = with_page_range(reader.schedule([*CORE_COLUMNS, *PAGE], newer))
+    table = Table(reader.spark, f"{out_dir}/schedule", PAGE_PARTITION)
+    table.upsert(rows, page_keys(pages, reader.keyed_seasons))

@@ -12,7 +12,14 @@ from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers import SwReader
 from pitchframe.runtime import materialize
 from pitchframe.sources.tables import BatchLog, Table
-from pitchframe.streaming.base import PAGE, accept_newer_pages, start
+from pitchframe.streaming.base import (
+    PAGE,
+    PAGE_PARTITION,
+    accept_newer_pages,
+    page_keys,
+    start,
+    with_page_range,
+)
 
 
 def maintain_standings(
@@ -32,20 +39,20 @@ def apply_landings(reader: SwReader, out_dir: str, landings: DataFrame, batch: i
     spark, path, season = reader.spark, f"{out_dir}/standings", ["league", "season"]
     pages = accept_newer_pages(landings, BatchLog(spark, f"{path}.pages"), batch)
     newer = landings.join(pages, "landingId", "left_semi")
-    fresh = materialize(reader.matches([*RESULT_INPUTS, *PAGE], newer))
-    records = Table(spark, f"{path}.records", ["season"])
+    fresh = materialize(with_page_range(reader.matches([*RESULT_INPUTS, *PAGE], newer)))
+    records = Table(spark, f"{path}.records", PAGE_PARTITION)
     before = records.read_for_update(like=fresh)
 
     # A match can be listed in several seasons, and only its latest record anywhere counts.
     changed = before.join(pages, list(PAGE), "left_semi").unionByName(fresh)
     listings = _of_matches(before, changed).unionByName(fresh)
     affected = BatchLog(spark, f"{path}.seasons").append(listings.select(*season).distinct(), batch)
-    records.upsert(fresh, pages.join(reader.keyed_seasons, "fileKey").select("season", *PAGE))
+    records.upsert(fresh, page_keys(pages, reader.keyed_seasons))
 
     after = records.read()
     rivals = _of_matches(after, after.join(affected, season, "left_semi"))
     tables = standings(usable_results(rivals).join(affected, season, "left_semi"))
-    Table(spark, path, ["season"]).upsert(tables, affected)
+    Table(spark, path, season).upsert(tables, affected)
 
 
 def _of_matches(records: DataFrame, others: DataFrame) -> DataFrame:

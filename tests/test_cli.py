@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from pitchframe import cli, read_table
 from pitchframe.plans import jobs
-from tests.builders import CROWN, CUP, event_file, write_rows
+from tests.builders import CROWN, CUP, event_file, fm_record, write_rows
 from tests.compare import rows
 
 
@@ -45,6 +47,29 @@ def test_an_unknown_parameter_is_refused(run, odd_tables):
         run("run", "fm_leagues", "--input", odd_tables, "--set", "colour=red")
 
 
+def test_a_plan_needs_its_time(run, odd_tables):
+    with pytest.raises(SystemExit):
+        run("run", "fetch_plan", "--input", odd_tables)
+
+
+def test_jobs_run_on_a_landing_folder_with_the_users_registry_and_site(run, spark, tmp_path):
+    contents = {
+        "allLeagues.json": {"all": [{"ccode": "XY", "leagues": [{"id": 1, "name": "First, Top"}]}]},
+        "leagues/Mine.json": {"allAvailableSeasons": ["2024"]},
+        "seasons/Mine_2024.html": {"matches": {"allMatches": [fm_record(1)]}},
+        "matches/Mine_2024_1.html": {"weather": "fair"},
+    }
+    for key, document in contents.items():
+        (tmp_path / "in/fm" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in/fm" / key).write_text(json.dumps(document))
+    (tmp_path / "leagues.csv").write_text('league,fm_name,country_code\nMine,"XY-First, Top",XY\n')
+    places = "--input", tmp_path / "in", "--output", tmp_path / "out"
+    own = "--registry", tmp_path / "leagues.csv", "--site", "https://mirror.example"
+    assert "true" in run("run", "both_feeds_run", *places, *own)
+    schedule = rows(read_table(spark, tmp_path / "out/fm/schedule"), "league", "url")
+    assert schedule == [("Mine", "https://mirror.example/matches/1")]
+
+
 def test_an_empty_landing_folder_gives_empty_tables(run, tmp_path):
     printed = run(
         "read", "fm", "--input", tmp_path, "--output", tmp_path, "--leagues", "DEN-Superliga"

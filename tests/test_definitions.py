@@ -73,6 +73,6 @@ def test_paths_for_large_data_give_the_same_rows(case, outputs, odd_tables):
 @cases(list(jobs()), "spark", "empty_tables")
 def test_empty_input_gives_a_typed_empty_table(case, outputs):
     output = outputs[case].result()
-    missing_catalogues = 2 if case[0] == "fetch_plan" else 0
+    missing_catalogues = 2 if case[0] in ("fetch_plan", "download_cycle") else 0
     assert output.num_rows == missing_catalogues
     assert output.schema.names and "null" not in map(str, output.schema.types)

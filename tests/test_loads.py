@@ -11,11 +11,11 @@ from pitchframe import FmReader, Landing, SwReader, read_table
 from pitchframe.loads.events import EventLoad
 from pitchframe.loads.matches import MatchStore
 from pitchframe.loads.schedule import refresh_schedule
-from pitchframe.plans import downloads, events, fm, quality
+from pitchframe.plans import downloads, events, fm, quality, runs, sw
 from pitchframe.plans.definitions import definition
 from pitchframe.sources import files
 from pitchframe.sources.landing import FILE_TABLES, TABLE_SCHEMAS
-from pitchframe.sources.tables import Table
+from pitchframe.sources.tables import LayoutError, Table
 from tests import brute_force
 from tests.builders import (
     CROWN,
@@ -34,6 +34,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
 from tests.crashes import crash
+from tests.stored import rewrites_only
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
@@ -108,7 +109,7 @@ def test_a_second_event_load_adds_nothing(spark, pending_events, tmp_path):
     assert set(tmp_path.glob("events/**/part-*")) == written
 
 
-@pytest.mark.parametrize("commit", [2, 3, 4, 5])
+@pytest.mark.parametrize("commit", [1, 2, 3, 4])
 def test_event_load_survives_a_crash_before_any_commit(spark, pending_events, tmp_path, commit):
     with crash(files, "write_text", call=commit):
         downloads.sw_events_incremental_load(spark, pending_events, tmp_path)
@@ -116,6 +117,78 @@ def test_event_load_survives_a_crash_before_any_commit(spark, pending_events, tm
     assert stored_event_ids(spark, pending_events, tmp_path) == ["landed", "new", "newer"]
 
 
+def test_rebuilds_and_loads_share_one_event_table(spark, pending_events, tmp_path):
+    def after(job) -> list[str]:
+        job(spark, pending_events, tmp_path)
+        return sorted(id_ for (id_,) in rows(read_table(spark, tmp_path / "events"), "id"))
+
+    assert after(events.sw_events) == ["landed"]
+    rebuilt = set(tmp_path.glob("events/**/part-*"))
+    with crash(Table, "append"):
+        after(downloads.sw_events_incremental_load)
+    assert after(downloads.sw_events_incremental_load) == ["landed", "new", "newer"]
+    assert rebuilt < set(tmp_path.glob("events/**/part-*"))
+    assert after(events.sw_events) == ["landed", "new", "newer"]
+    assert after(downloads.sw_events_incremental_load) == ["landed", "new", "newer"]
+
+
+def test_an_own_match_table_narrows_only_the_downloads(spark, pending_events, tmp_path):
+    matches = SwReader.open(spark, pending_events).matches()
+    landing = Landing.open(spark, pending_events)
+    without_seasons = landing.replacing(sw_season_files=spark.range(0))
+
+    def load(chosen):
+        stored = downloads.own_matches_event_load(spark, without_seasons, tmp_path, chosen)
+        return sorted(rows(stored, "id", "added"))
+
+    assert load(matches.limit(0)) == [("landed", False)]
+    fourth = matches.where("matchId = 'm4'")
+    assert load(fourth.union(fourth)) == [("landed", False), ("new", True), ("newer", True)]
+
+
+def test_a_job_refuses_a_table_of_another_layout(spark, pending_events, tmp_path):
+    runs.sw_run(spark, pending_events, tmp_path / "out")
+    before = set((tmp_path / "out").rglob("*"))
+    with pytest.raises(LayoutError):
+        sw.sw_matches_upsert(spark, pending_events, tmp_path / "out")
+    assert set((tmp_path / "out").rglob("*")) == before
+
+
+def test_a_download_cycle_plans_again_from_what_it_landed(spark, tmp_path):
+    _, season_key, page, body, at = fm_page(40, [fm_record("new")])
+    stale_key, events_key = fm_page(0, [], season="2023-2024")[1], event_file_key("m1")
+    tables = write_tables(
+        tmp_path / "in",
+        fm_season_files=[fm_page(0, [], season="2023-2024")],
+        sw_season_files=[sw_page(35, [sw_record("m1")])],
+        raw_responses=[
+            (1, "fm", season_key, page, None, None, body, at),
+            (2, "fm", season_key, page + 1, None, None, "{}", day(39)),
+            (3, "fm", stale_key, page, None, None, "", at),
+            event_response(4, events_key, []),
+        ],
+    )
+    for _ in range(2):
+        cycle = downloads.download_cycle(spark, tables, tmp_path, as_of=day(41))
+        states = {(feed, key): rest[1:4] for feed, key, *rest in rows(cycle)}
+        assert states["fm", season_key] == ["missing", "fresh", 2]
+        assert states["fm", f"matches/{CROWN}_2024_new.html"] == [None, "missing", 0]
+        assert states["fm", stale_key] == ["stale", "stale", 0]
+        assert states["sw", events_key] == ["missing", None, 1]
+    assert rows(read_table(spark, tmp_path / "response_quarantine"), "error") == [("empty",)]
+    from_store = downloads.fetch_plan(spark, tmp_path / "payload_store", day(41), 30, None)
+    assert_same_rows(rows(from_store), rows(read_table(spark, tmp_path / "download_plan")))
+
+
+def test_a_relanded_page_leaves_other_leagues_matches_untouched(spark, tmp_path):
+    pages = [sw_page(1, [sw_record("m1")]), sw_page(2, [sw_record("m2")], league=CROWN_2)]
+    tables = write_tables(tmp_path, sw_season_files=[*pages, sw_page(3, [sw_record("m1")])])
+    landings, store = Landing.open(spark, tables)["sw_season_files"], MatchStore(spark, tmp_path)
+    store.merge(landings.where("landingId < 3"))
+    with rewrites_only(CROWN, tmp_path / "matches"):
+        store.merge(landings)
+
+
 def expected_store(tables: str) -> list[tuple]:
     store, frozen = {}, set()
     for name, (feed, kind) in FILE_TABLES.items():

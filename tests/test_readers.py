@@ -289,6 +289,22 @@ def test_flattened_events_have_every_profiled_path_and_the_declared_values(spark
     )
 
 
+def test_any_number_of_fields_get_columns(sw):
+    wide = {f"f{number:04}": number for number in range(2_500)}
+    flat = sw(event_files=[event_file("m1", [wide])]).read_events()
+    assert dict(list(records(flat)[0].items())[6:]) == wide
+
+
+def test_awkward_field_names_keep_their_name_and_value(spark, tmp_path):
+    awkward = {"${system:java.version}": 7, "a, b: <c>": 8, "aZ": 9, "it's\\": 10}
+    listed = {"list": [{"${env:HOME}": 1}], "a\ud83d": 11, "😀": 12}
+    tables = write_tables(tmp_path, event_files=[event_file("m1", [awkward | listed])])
+    expected = awkward | {"list": [{"${env:HOME}": 1}], "a\ufffd": 11, "😀": 12}
+    [flat] = records(events.events_flattened(spark, tables))
+    assert dict(list(flat.items())[6:]) == expected
+    assert set(column(events.event_schema_profile(spark, tables), "path")) == set(expected)
+
+
 def test_projection_and_union_fill_gaps_with_nulls(spark):
     table = frame(spark, "`a.b` STRING, n STRING", ("x", "3"))
     assert records(project_columns(table, "n INT, gap DATE", keep_rest=True)) == [
@@ -396,6 +412,28 @@ def test_a_landing_folder_is_compacted_file_for_file(spark, landing_folder, tmp_
     ) == ["m1"]
 
 
+def test_empty_and_awkwardly_named_files_count_as_landed(spark, landing_folder):
+    start, folder = "POR-Liga Portugal_2024-", landing_folder / "sw/events"
+    too_long = f"events/{start}08-02 {'Long ' * 80}_m4.html"
+    (folder / f"{start}08-01 Final: A vs B_m3.html").write_text('{"allEvents": [{"id": 3}]}')
+    (folder / "stand-in.body").write_text('{"allEvents": [{"id": 4}]}')
+    (folder / "stand-in.key").write_text(too_long)
+    (folder / f"{start}09-09 Empty vs File_m5.html").touch()
+    (folder / "_no league.html").touch()
+    reader = SwReader.open(spark, landing_folder, leagues="POR-Liga Portugal")
+    assert column(reader.read_events(), "id") == ["1", "3", "4"]
+    manifest = reader.manifest()
+    assert {too_long, "events/_no league.html"} < set(column(manifest, "fileKey"))
+    assert str(manifest.agg({"matchDate": "max"}).first()[0]) == "2024-09-09"
+
+
+def test_a_season_in_a_folder_may_have_pages(spark, landing_folder):
+    page = landing_folder / "fm/seasons/DEN-Superliga_2023-2024.html.page-7"
+    page.write_text(json.dumps({"matches": {"allMatches": [fm_record(2)]}}))
+    schedule = FmReader.open(spark, landing_folder).schedule(["pageNo", "matchId"])
+    assert sorted(rows(schedule)) == [(1, "1"), (7, "2")]
+
+
 def test_readers_work_on_a_compacted_folder(spark, landing_folder, tmp_path):
     landing = Landing.from_payloads(compact_folder(spark, landing_folder, tmp_path / "payloads"))
     assert column(FmReader(landing).read_schedule(), "match") == ["2024-03-01 Harbour-Hill"]

@@ -10,12 +10,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pitchframe import SwReader
+from pitchframe import FmReader, Landing, SwReader
+from pitchframe.loads.payloads import current_files
 from pitchframe.operators.graph import connected_components
 from pitchframe.operators.joins import salted_join, with_group_values
 from pitchframe.operators.ordering import Timeline
 from pitchframe.plans import jobs
-from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, release, scratch_path, spread_by
+from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, release, scratch_path
 
 
 @pytest.fixture
@@ -135,11 +136,43 @@ def test_a_hot_timeline_spans_many_tasks(cramped):
     assert len({row.task for row in hot}) > 1
 
 
-def test_a_large_cluster_does_not_make_a_large_input_count_as_tiny(spark, monkeypatch):
-    monkeypatch.setattr("pitchframe.runtime.core_count", lambda rows: 8000)
-    monkeypatch.setattr("pitchframe.runtime.input_bytes", lambda rows: 1 << 30)
-    rows = spark.range(1)
-    assert spread_by(rows, "id") is rows
+def nodes_with_bodies(plan: str, kind: str) -> list[str]:
+    """The operators of that kind whose input has a column `body`."""
+    nodes = re.findall(rf"^\(\d+\) (?:{kind})\b.*\nInput .*", plan, re.MULTILINE)
+    return [node for node in nodes if "body#" in node]
+
+
+def test_events_are_grouped_by_league_whatever_their_size(spark, small_tables, plan_of):
+    plan = plan_of(SwReader.open(spark, small_tables).events())
+    assert shuffles(plan) == 1 and re.search(r"hashpartitioning\(league.*REBALANCE", plan)
+
+
+def test_a_match_document_is_moved_once_and_parsed_once(spark, small_tables, plan_of):
+    reader = FmReader.open(spark, small_tables)
+    plan = plan_of(reader.games())
+    assert len(nodes_with_bodies(plan, "Exchange|BroadcastExchange")) == 1
+    assert plan.count("parseJson(") == 1 and "games" in reader.bulk_tables
+
+
+def test_event_bodies_reach_the_payload_store_unshuffled(spark, small_tables, plan_of):
+    plan = plan_of(current_files(Landing.open(spark, small_tables)))
+    scans = [node for node in plan.split("\n\n") if "event_files" in node]
+    [body] = [name for scan in scans for name in re.findall(r"body#\d+", scan)]
+    assert not any(re.search(rf"{body}\b", node) for node in nodes_with_bodies(plan, "Exchange"))
+
+
+def test_no_python_operator_sees_an_event_body(spark, small_tables, monkeypatch):
+    frame_type, inputs = type(spark.range(0)), []
+    original = frame_type.mapInArrow
+
+    def watched(rows, *arguments):
+        inputs.append(rows.columns)
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    for name in ("event_schema_profile", "events_flattened"):
+        jobs()[name](spark, small_tables)
+    assert inputs == [["shape"], ["shape"]]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -10,11 +10,12 @@ from datetime import date
 import pytest
 
 from pitchframe import FmReader, Landing, SwReader, read_table
+from pitchframe.plans import jobs
 from pitchframe.plans.definitions import definition
 from pitchframe.sources import files
 from pitchframe.sources.folder import stream_payloads
 from pitchframe.sources.landing import stream_table
-from pitchframe.sources.tables import Table
+from pitchframe.sources.tables import LayoutError, Table
 from pitchframe.streaming import events, lag, responses, schedule, standings
 from tests import brute_force
 from tests.builders import (
@@ -34,6 +35,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.crashes import crash
+from tests.stored import rewrites_only
 
 
 class Inbox:
@@ -72,12 +74,12 @@ def test_events_are_ingested_straight_from_a_landing_folder(spark, tmp_path):
     reader = SwReader.from_tables(spark, write_tables(tmp_path))
     (tmp_path / "sw/events").mkdir(parents=True)
     for match_id in ("m1", "m2", "m2"):
-        key = event_file_key(match_id, match="A+ 100% vs É_B")
+        key = event_file_key(match_id, match="A+ 100%: É_B")
         (tmp_path / "sw" / key).write_text(json.dumps({"allEvents": [event(1)]}))
         arriving = stream_payloads(spark, str(tmp_path), "sw", "events")
         events.ingest_events(reader, arriving, tmp_path).awaitTermination()
     stored = rows(events.ingested_events(reader, tmp_path), "matchId", "match")
-    assert sorted(stored) == [("m1", "A+ 100% vs É_B"), ("m2", "A+ 100% vs É_B")]
+    assert sorted(stored) == [("m1", "A+ 100%: É_B"), ("m2", "A+ 100%: É_B")]
 
 
 def test_a_late_file_is_counted_but_does_not_lower_the_mark(spark, inbox, tmp_path):
@@ -189,3 +191,42 @@ def test_a_match_is_revised_when_its_other_side_arrives(spark, inbox, tmp_path):
         [event_file("m1", "", day(8)), event_file("m3", [], day(-1))],
     )
     assert revised == [("m1", 8, "late"), ("m2", 7, "on_time"), ("m3", -1, "on_time")]
+
+
+def test_a_relanded_page_leaves_the_files_of_other_leagues_untouched(spark, inbox, tmp_path):
+    landing = Landing.open(spark, write_tables(tmp_path))
+    fm, sw = FmReader(landing), SwReader(landing)
+
+    def deliver(*landed):
+        fm_pages = [fm_page(id_, [fm_record(league)], league) for id_, league in landed]
+        sw_pages = [sw_page(id_, [sw_record(league)], league) for id_, league in landed]
+        arriving = inbox.deliver("sw_season_files", *sw_pages)
+        for query in (
+            schedule.maintain_schedule(fm, inbox.deliver("fm_season_files", *fm_pages), tmp_path),
+            standings.maintain_standings(sw, arriving, tmp_path),
+            lag.watch_event_lag(arriving, inbox.deliver("event_files"), tmp_path),
+        ):
+            query.awaitTermination()
+
+    deliver((1, CROWN), (2, CROWN_2))
+    tables = ("schedule", "standings", "standings.records", "event_lag")
+    with rewrites_only(CROWN, *(tmp_path / name for name in tables)):
+        deliver((3, CROWN))
+
+
+def test_streams_and_batch_jobs_refuse_each_others_tables(spark, odd_tables, inbox, tmp_path):
+    fm, sw = FmReader.open(spark, odd_tables), SwReader.open(spark, odd_tables)
+    arriving = inbox.deliver("event_files", event_file("m1", [event(1)]))
+    for job, stream, inputs in (
+        ("sw_events", events.ingest_events, (sw, arriving)),
+        ("fm_schedule", schedule.maintain_schedule, (fm, inbox.deliver("fm_season_files"))),
+        ("extract_payloads", responses.extract_responses, (inbox.deliver("raw_responses"),)),
+    ):
+        jobs()[job](spark, odd_tables, tmp_path / "batch")
+        with pytest.raises(LayoutError):
+            stream(*inputs, tmp_path / "batch")
+    events.ingest_events(sw, arriving, tmp_path / "stream").awaitTermination()
+    for job in ("sw_events", "sw_events_incremental_load"):
+        with pytest.raises(LayoutError):
+            jobs()[job](spark, odd_tables, tmp_path / "stream")
+    assert events.ingested_events(sw, tmp_path / "stream").count() == 1
