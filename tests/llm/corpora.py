@@ -46,8 +46,8 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     sentences = []
     while words > 0:
         size = min(chance.randint(5, 12), words)
-        made = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(size))
-        sentences.append(" ".join(made).capitalize() + ".")
+        made = (chance.choices(SYLLABLES[lang], k=chance.randint(1, 4)) for _ in range(size))
+        sentences.append(" ".join(map("".join, made)).capitalize() + ".")
         words -= size
     return " ".join(sentences)
 

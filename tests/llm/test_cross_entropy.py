@@ -26,7 +26,8 @@ def plain_scores(corpus, target, order, smoothing=1000.0):
     marks = ["<end>"] * max(order - 1, 1)
 
     def padded(text):
-        return [*marks, *(word if word in vocabulary else "<unknown>" for word in words(text)), *marks]
+        known = (word if word in vocabulary else "<unknown>" for word in words(text))
+        return [*marks, *known, *marks]
 
     def count(texts):
         return Counter(

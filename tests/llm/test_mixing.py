@@ -47,7 +47,8 @@ def test_unseen_texts_are_classified_and_blends_are_soft(classifier):
 
 
 def test_expected_totals_meet_the_targets(spark, classifier):
-    mixture = fit_mixture(documents(spark, enumerate(TEXTS + BLENDS)), classifier, WEIGHTS, size=0.8)
+    docs = documents(spark, enumerate(TEXTS + BLENDS))
+    mixture = fit_mixture(docs, classifier, WEIGHTS, size=0.8)
     reached, tokens = totals(mixture), sum(len(text.split()) for text in TEXTS + BLENDS)
     assert reached == pytest.approx(mixture.expected)
     assert reached.sum() == pytest.approx(0.8 * tokens, rel=1e-3)

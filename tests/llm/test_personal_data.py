@@ -61,10 +61,12 @@ def test_base_spans_equal_the_plain_patterns(spark):
 
 
 def test_very_long_and_hostile_texts_are_searched_whole(spark):
-    runs = ["a" * 300_000, "7" * 300_000, "1 " * 100_000, "1." * 50_000, "+1" + " " * 100_000, "Aa " * 9_000]
+    runs = ["a" * 300_000, "7" * 300_000, "1 " * 100_000, "1." * 50_000]
+    runs += ["+1" + " " * 100_000, "Aa " * 9_000]
     texts = [f"{run}; end@example.org" for run in runs] + ["é x@example.org " * 20_000]
     texts.append("a@b" + ".c" * 100_000)
-    redacted = [text for _, text in sorted(rows(redact_personal_data(documents(spark, enumerate(texts))), "doc_id", "text"))]
+    result = redact_personal_data(documents(spark, enumerate(texts)))
+    redacted = [text for _, text in sorted(rows(result, "doc_id", "text"))]
     assert all(text.endswith("; [EMAIL]") for text in redacted[: len(runs)])
     assert redacted[len(runs) :] == ["é [EMAIL] " * 20_000, "[EMAIL]"]
 
@@ -109,7 +111,8 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     one_rule = np.ones((len(patterns), 1))
     priors, reliabilities, _ = estimate_reliabilities(one_rule, patterns, counts, np.array([0.6]))
-    assert reliabilities == pytest.approx(truth, abs=0.02) and priors == pytest.approx([0.3], abs=0.02)
+    assert reliabilities == pytest.approx(truth, abs=0.02)
+    assert priors == pytest.approx([0.3], abs=0.02)
 
 
 def test_an_empty_table(spark):

@@ -24,8 +24,9 @@ ODD = [*enumerate([*ODD_TEXTS, prose(9, 60_000)], 700), (None, None), (3, CLEAN[
 
 
 def corpus(spark, texts):
+    languages = {doc_id: LANGUAGES[doc_id % 9] for doc_id in CLEAN}
     described = [
-        (doc_id, text, LANGUAGES[doc_id % 9] if doc_id in CLEAN else None, None, text and len(text) or None)
+        (doc_id, text, languages.get(doc_id), None, len(text) if text else None)
         for doc_id, text in texts
     ]
     text, number = pa.string(), pa.int64()
@@ -65,12 +66,11 @@ def test_every_stages_decisions_take_effect(spark, data_dir):
     assert_same_rows(decoded, [(row["doc_id"], row["text"]) for row in mixed])
 
 
-@pytest.mark.parametrize(
-    ("name", "dropped"),
-    [("quality", 0), ("near_duplicates", 5), ("personal_data", 0), ("mixing", 0), ("sentence_pieces", 0)],
-)
-def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, dropped):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
+    # Five texts without words are one group, and a row comes twice.
+    dropped = 5 if name == "near_duplicates" else 0
     assert len(rows(stage(spark, corpus(spark, ODD), data_dir))) == len(ODD) - dropped
     assert rows(stage(spark, corpus(spark, []), data_dir)) == []
 

@@ -29,7 +29,8 @@ def labels(spark, marks):
 def test_fourier_features_approximate_the_gaussian_kernel():
     chance = np.random.default_rng(0)
     points = chance.normal(size=(20, 3))
-    mapped = FourierFeatures(np.zeros(3), np.ones(3), chance.normal(size=(3, 8_000)))(points)[:, :-1]
+    features = FourierFeatures(np.zeros(3), np.ones(3), chance.normal(size=(3, 8_000)))
+    mapped = features(points)[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2)
     assert abs(mapped @ mapped.T - kernel).max() < 0.05
 
@@ -67,7 +68,8 @@ def test_unlabelled_junk_is_dropped_and_odd_rows_are_scored(spark):
 
 def test_empty_tables(spark):
     assert score_quality(documents(spark, []), labels(spark, [(1, 1)])).isEmpty()
-    assert rows(score_quality(documents(spark, CORPUS[:2]), labels(spark, [])), "score") == [(0.5,)] * 2
+    untaught = score_quality(documents(spark, CORPUS[:2]), labels(spark, []))
+    assert rows(untaught, "score") == [(0.5,)] * 2
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark, large_tables):

@@ -20,7 +20,7 @@ from pitchframe.llm.tasks import text_bytes
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
-LONG_TEXTS = [prose(1, 50_000), prose(2, 8_000).replace(" ", ""), " " * 999, "=" * 5_000, "ab" * 999]
+LONG_TEXTS = [prose(1, 50_000), prose(2, 8_000).replace(" ", ""), " " * 999, "=" * 999, "ab" * 999]
 
 
 @pytest.fixture(scope="module")

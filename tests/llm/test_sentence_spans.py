@@ -38,9 +38,9 @@ def test_sentences_end_at_stops_and_line_breaks():
 
 def test_the_result_equals_a_search_of_all_runs(any_session):
     chance = random.Random(3)
-    pool = [prose(seed, size).replace(".", "") + "." for seed, size in enumerate([1, 2, 5, 9, 14, 26])]
-    texts = [chance.choice(" \n").join(chance.choices(pool, k=chance.randint(0, 12))) for _ in range(80)]
-    corpus = list(enumerate(texts))
+    pool = [prose(size, size).replace(".", "") + "." for size in (1, 2, 5, 9, 14, 26)]
+    drawn = (chance.choices(pool, k=chance.randint(0, 12)) for _ in range(80))
+    corpus = list(enumerate(chance.choice(" \n").join(sentences) for sentences in drawn))
     result = remove_repeated_spans(documents(any_session, corpus))
     expected = list(plain_texts(corpus))
     assert_same_rows(rows(result, "doc_id", "text", "n_sentences", "n_removed"), expected)
@@ -51,7 +51,8 @@ def test_a_shared_passage_stays_only_where_it_is_first(spark):
     parts = {seed: (prose(seed, 40), prose(1000 + seed, 30)) for seed in range(1, 60)}
     corpus = [(seed, f"{head}\n{passage} {tail}") for seed, (head, tail) in parts.items()]
     clean = [(seed, f"Yes. No. Yes. {prose(seed, 200)}") for seed in range(100, 140)]
-    result = {row["doc_id"]: row for row in records(remove_repeated_spans(documents(spark, corpus + clean)))}
+    cleaned = remove_repeated_spans(documents(spark, corpus + clean))
+    result = {row["doc_id"]: row for row in records(cleaned)}
     assert all(result[doc_id]["text"] == text for doc_id, text in [corpus[0], *clean])
     for seed, (head, tail) in list(parts.items())[1:]:
         assert result[seed]["text"] == f"{head}\n{tail}"

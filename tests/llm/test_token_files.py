@@ -23,6 +23,7 @@ from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*" \n\t\r  \x1c'.1aZé日", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
+TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,8 @@ def plain_stream(path: str, corpus, end_id: int):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 200), min_size=1, max_size=6), st.integers(3, 4))
 def test_no_code_within_the_limit_is_shorter(counts, max_bits):
-    lengths, used = limited_code_lengths(np.array(counts), max_bits).astype(int), [*filter(None, counts)]
+    lengths = limited_code_lengths(np.array(counts), max_bits).astype(int)
+    used = [count for count in counts if count]
     options = product(range(1, max_bits + 1), repeat=len(used))
     best = min(np.dot(used, each) for each in options if sum(2.0**-bits for bits in each) <= 1)
     assert np.dot(counts, lengths) == best and lengths.max() <= max_bits
@@ -76,7 +78,7 @@ def test_every_block_decodes_on_its_own(ids, block_ids):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_tokenizing_by_segments_changes_no_id(tokenizers, texts):
     bulk, library = tokenizers
     ids, offsets = bulk.encode(pa.array(texts))

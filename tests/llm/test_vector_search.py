@@ -18,6 +18,7 @@ from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import embeddings, least_reachable
 
 BROKEN = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
+MAGNITUDES = st.sampled_from([1, 300, 2**28])
 
 
 def is_finite(vector) -> bool:
@@ -29,7 +30,7 @@ def singles(matrix: np.ndarray) -> list[list[float]]:
 
 
 @settings(deadline=None)
-@given(st.integers(0, 10**6), st.integers(1, 150), st.integers(0, 9), st.sampled_from([1, 300, 2**28]))
+@given(st.integers(0, 10**6), st.integers(1, 150), st.integers(0, 9), MAGNITUDES)
 def test_a_block_finds_the_best_rows_and_breaks_ties_by_id(seed, count, width, largest):
     chance = np.random.default_rng(seed)
     values = chance.integers(-largest, largest + 1, (count + 1, width))
@@ -51,7 +52,8 @@ def test_search_equals_brute_force_on_odd_rows(spark, sizes):
     ]
     expected = []
     for query_id, query in (row for row in usable if row[0] % 5 == 0 or row[0] > 210):
-        others = [(-sum(map(math.prod, zip(query, v))), id_) for id_, v in usable if id_ != query_id]
+        scored = ((-sum(map(math.prod, zip(query, vector))), id_) for id_, vector in usable)
+        others = [(loss, id_) for loss, id_ in scored if id_ != query_id]
         best = enumerate(sorted(others)[:5], 1)
         expected += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in best]
     table = embeddings(spark, [*data, (None, normal[1], 0)])
@@ -71,7 +73,8 @@ def test_the_search_job_matches_its_sql(spark, large_tables):
         database.read_parquet(f"{large_tables}/embeddings.parquet").create_view("embeddings")
         expected = pa.table(database.sql(queries.BEST_MATCHES_SQL))
     found = queries.best_matches(spark, large_tables).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(rows(found), rows(expected))
 
 
@@ -79,7 +82,8 @@ def plain_groups(data, threshold: float):
     def cosine(a, b):
         return math.sumprod(a, b) / (math.hypot(*a) * math.hypot(*b)) if len(a) == len(b) else -1
 
-    usable = [at for at, row in enumerate(data) if None not in row and is_finite(row[1]) and any(row[1])]
+    complete = (at for at, row in enumerate(data) if None not in row)
+    usable = [at for at in complete if is_finite(data[at][1]) and any(data[at][1])]
     links = [
         (a, b)
         for a, b in combinations(usable, 2)
