@@ -28,9 +28,10 @@ def season_forecast(matches: DataFrame, simulations: int = 25_000) -> DataFrame:
     `matches` has the `RESULT_INPUTS`. A remaining match is drawn as often as its league's results
     are, and otherwise won as the teams' latest Elo ratings expect. Expected points are exact. The
     chances come from simulated seasons, with a standard error of at most 0.5 / sqrt(`simulations`);
-    teams level on points share a place. A task sees one row per pairing, however often it is played.
+    teams level on points share a place. A task gets one row per pairing, not per match.
     """
-    latest = materialize(keep_latest(matches.where("matchId IS NOT NULL"), ["matchId"], RECORD_ORDER))
+    identified = matches.where("matchId IS NOT NULL")
+    latest = materialize(keep_latest(identified, ["matchId"], RECORD_ORDER))
     results = materialize(usable_results(latest))
     pairings = materialize(_pairings(latest, results))
 

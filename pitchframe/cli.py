@@ -47,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_job(args, _job_options(parser, args))
     elif args.command == "read":
         landing = _with_settings(Landing.from_folder(build_session(), args.input), args)
-        reader = _READERS[args.feed](landing.with_downloads(args.output), args.leagues, args.seasons)
+        landing = landing.with_downloads(args.output)
+        reader = _READERS[args.feed](landing, args.leagues, args.seasons)
         for name, stored in reader.store(args.output).items():
             print(f"{name}: {stored.count()} rows")
     else:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.values import ColumnOrName
 from pitchframe.operators.groups import split_by_size
-from pitchframe.operators.joins import having_keys
 from pitchframe.runtime import as_lookup
 
 FILE_IDENTITY = ("feed", "fileKey", "pageNo")
@@ -55,7 +54,7 @@ def attach_payloads(parents: DataFrame, landings: DataFrame) -> DataFrame:
 
 
 def attach_by_season(matches: DataFrame, landings: DataFrame) -> DataFrame:
-    """Add the current `body` of its `fileKey` to each row of the stored table `matches` that has one.
+    """The rows of the stored table `matches` whose `fileKey` has landed, with its current `body`.
 
     A body moves once. Matches and landings are stacked and shuffled by league season, a large one
     in several parts, and a single window there both picks the landing and hands it to the matches.
@@ -69,13 +68,15 @@ def attach_by_season(matches: DataFrame, landings: DataFrame) -> DataFrame:
     )
     placed = stacked.select("*", season).join(as_lookup(usual.groupBy(season).agg(parts)), "shelf")
     placed = placed.withColumn("part", F.expr("pmod(xxhash64(fileKey), parts)"))
-    newest_first = Window.partitionBy("shelf", "part", "fileKey").orderBy(*map(F.desc, LANDING_ORDER))
+    per_file = Window.partitionBy("shelf", "part", "fileKey")
+    newest_first = per_file.orderBy(*map(F.desc, LANDING_ORDER))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     attached = placed.repartition("shelf", "part").select(
         "parent", *(F.first(name).over(so_far).alias(name) for name in ("landingId", "body"))
     )
-    found = attached.where("parent IS NOT NULL AND landingId IS NOT NULL").select("parent.*", "body")
+    found = attached.dropna(subset=["parent", "landingId"]).select("parent.*", "body")
     if crowded is None:
         return found
-    bodies = current_landings(having_keys(landings, as_lookup(crowded.select("fileKey").distinct())))
+    hot_keys = as_lookup(crowded.select("fileKey").distinct())
+    bodies = current_landings(only_wanted(landings, hot_keys))
     return found.unionByName(crowded.join(as_lookup(bodies.select("fileKey", "body")), "fileKey"))

@@ -139,11 +139,11 @@ def _events(files: DataFrame) -> DataFrame:
 
 
 def _shapes(files: DataFrame) -> DataFrame:
-    return _events(files).select("fileKey", "matchDate", F.schema_of_variant("event").alias("shape"))
+    return _events(files).selectExpr("fileKey", "matchDate", "schema_of_variant(event) AS shape")
 
 
 def _with_leaves(shapes: DataFrame) -> DataFrame:
-    """Each distinct `shape` of an object, and the steps, path (none in lists) and kind of leaves."""
+    """Each distinct object `shape`, with each leaf's steps, path (outside lists) and kind."""
     token = re.compile(r"(?P<name>`(?:[^`]|``)*`|\w+): |(?P<type>\w+(?:\(\d+,\d+\))?)<?|>")
     is_huge = re.compile(r"DECIMAL\((19|[23]\d),0\)").fullmatch
     kinds = {
@@ -178,7 +178,8 @@ def _with_leaves(shapes: DataFrame) -> DataFrame:
         schema = pa.schema({"shape": pa.string(), "leaves": pa.list_(leaf)})
         for batch in batches:
             objects = [shape for shape in batch["shape"].to_pylist() if shape.startswith("OBJECT")]
-            yield pa.record_batch([objects, [[*leaves_of(each)] for each in objects]], schema=schema)
+            leaves = [list(leaves_of(shape)) for shape in objects]
+            yield pa.record_batch([objects, leaves], schema=schema)
 
     result = "shape STRING, leaves ARRAY<STRUCT<steps: STRING, path: STRING, kind: STRING>>"
     return shapes.select("shape").distinct().mapInArrow(expand, result)

@@ -24,7 +24,7 @@ def in_group(record: dict, group: str = "North") -> dict:
 def test_the_forecast_equals_the_enumeration_of_all_outcomes(spark, tmp_path):
     listed = [
         *(in_group(sw_record(f"p{n}", *match)) for n, match in enumerate(PLAYED)),
-        *(in_group(sw_record(f"r{n}", *match, status="Fixture")) for n, match in enumerate(REMAINING)),
+        *(in_group(sw_record(f"r{n}", *m, status="Fixture")) for n, m in enumerate(REMAINING)),
         in_group(sw_record("r0", *REMAINING[0], status="Postponed")),
         in_group(sw_record("off", "A", "B", status="Cancelled")),
         in_group(sw_record("self", "A", "A", status="Fixture")),
