@@ -7,6 +7,10 @@ original vectors. The rotation spreads lopsided data over all blocks, and change
 
 A pair is found in one cell of a block's grid, and counts only in the first block that finds it. So
 tasks can count links on their own, and pairs are never listed, shuffled or deduplicated.
+
+A vector visits many cells, so it travels as a *point* of one byte per coordinate. Clipping only
+shortens distances, and the budgets allow for rounding, so this loses no link. It also makes every
+task compute exactly the same distances. The originals go only where a point has a candidate.
 """
 
 from __future__ import annotations
@@ -19,16 +23,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pitchframe.llm.links import Forest, with_component_ids
-from pitchframe.llm.tasks import lists_as_matrix, map_batches, matrix_as_lists
+from pitchframe.llm.tasks import lists_as_matrix, map_batches, text_bytes
 from pitchframe.runtime import core_count, materialize
 
-# Rotated coordinates are rounded to this many steps per unit, so that every task computes exactly
-# the same block distances. The budget allows for the rounding.
-_STEPS = 1 << 14
 _TILES_PER_TASK = 256
 _VALUES_AT_ONCE = 1 << 20
 _CELL = ["scope", "block", "cell"]
@@ -88,19 +89,19 @@ class _Subspaces:
     seed: int
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
-        """Unit vectors, rotated into a whole number of blocks and rounded."""
+        """Unit vectors, rotated into a whole number of blocks and rounded to bytes."""
         rotation = _rotation(vectors.shape[1], self.dims, self.seed)
         scaled = _rescaled(vectors)
         units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        return np.rint(units @ rotation * _STEPS).astype(np.int16)
+        return np.rint(units @ rotation * _steps(rotation.shape[1])).clip(-127, 127).astype(np.int8)
 
-    def radius(self, blocks: int) -> int:
-        """The distance that a block may hold: its share of the budget, and the rounding error."""
-        share = math.sqrt((2 - 2 * self.threshold) / blocks)
-        return math.ceil(share * _STEPS + math.sqrt(self.dims) + 1)
+    def radius(self, part: int, width: int) -> float:
+        """The distance allowed in `part` of `width` coordinates: their share and rounding."""
+        share = math.sqrt((2 - 2 * self.threshold) * part / width)
+        return share * _steps(width) + math.sqrt(part) + 0.01
 
     def cells(
-        self, block: np.ndarray, axes: np.ndarray, radius: int
+        self, block: np.ndarray, axes: np.ndarray, radius: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, cell, moves) for each cell in which a point may have to meet a partner.
 
@@ -108,7 +109,7 @@ class _Subspaces:
         visits the lower cells within its reach, and `moves` has a bit for each axis that it moved
         on. A point's grid uses the first `axes` of the block's coordinates.
         """
-        width = max(2 * radius, _STEPS // 32)
+        width = max(math.ceil(2 * radius), 4)
         rows = np.arange(len(block))
         cells, moves, spent = np.zeros((3, len(block)), np.int64)
         for axis in range(axes.max()):
@@ -121,41 +122,51 @@ class _Subspaces:
             spent = np.append(spent, spent[near] + gap[near] ** 2)
         return rows, cells, moves
 
-    def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows that are within the budget here, and in no other tile before."""
-        points = lists_as_matrix(tile["point"]).reshape(len(tile), -1, self.dims).astype(np.float64)
-        budget = self.radius(points.shape[1]) ** 2
+    def candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows that are within the budget, and that this tile is the one to count."""
+        points = _as_points(tile["point"].combine_chunks(), self.dims)
+        width = points[0].size
+        budget, whole_budget = (int(self.radius(part, width) ** 2) for part in (self.dims, width))
         block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
         parts, moves = tile["part"].to_numpy(), tile["moves"].to_numpy()
         lefts, rights = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
 
-        a, b = points[lefts, block], points[rights, block]
+        # These sums are integers far below 2^24, which single precision holds exactly.
+        a, b = (points[rows, block].astype(np.float32) for rows in (lefts, rights))
         reach = 2 * a @ b.T
         reach -= (b * b).sum(axis=1)
-        left, right = np.nonzero(reach >= (a * a).sum(axis=1, keepdims=True) - budget)
-        left, right = lefts[left], rights[right]
+        near = np.flatnonzero(reach >= (a * a).sum(axis=1, keepdims=True) - budget)
+        left, right = lefts[near // max(len(b), 1)], rights[near % max(len(b), 1)]
         here = ((moves[left] & moves[right]) == 0) & ((left < right) | (low != high))
         left, right = left[here], right[here]
-        for earlier in range(block):
-            gaps = points[left, earlier] - points[right, earlier]
-            unseen = np.einsum("ij,ij->i", gaps, gaps) > budget
-            left, right = left[unseen], right[unseen]
-        return left, right
+
+        step = max(_VALUES_AT_ONCE // width, 1)
+        for at in range(0, len(left), step):
+            i, j = left[at : at + step], right[at : at + step]
+            gaps = np.subtract(points[i], points[j], dtype=np.int32)
+            squares = np.einsum("ijk,ijk->ij", gaps, gaps)
+            kept = (squares[:, :block] > budget).all(axis=1) & (squares.sum(axis=1) <= whole_budget)
+            yield i[kept], j[kept]
 
     def links(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The candidates whose cosine reaches the threshold."""
-        left, right = self.candidates(tile)
-        if not len(left):
-            return
         vectors = _rescaled(lists_as_matrix(tile["vector"]))
         norms = np.linalg.norm(vectors, axis=1)
-        step = max(_VALUES_AT_ONCE // vectors.shape[1], 1)
-        for at in range(0, len(left), step):
-            i, j = left[at : at + step], right[at : at + step]
+        for i, j in self.candidates(tile):
             cosines = np.einsum("ij,ij->i", vectors[i], vectors[j]) / (norms[i] * norms[j])
             yield i[cosines >= self.threshold], j[cosines >= self.threshold]
 
 
+def _steps(width: int) -> float:
+    """Steps per unit, so that a byte spans three standard deviations of a rotated coordinate."""
+    return 127 * max(math.sqrt(width) / 3, 1)
+
+
+def _as_points(column: pa.Array, block_dims: int) -> np.ndarray:
+    """Points of one length, by row, block and coordinate."""
+    return text_bytes(column)[0].view(np.int8).reshape(len(column), -1, block_dims)
+
+
 @lru_cache(maxsize=4)
 def _rotation(length: int, block_dims: int, seed: int) -> np.ndarray:
     """A random isometry from `length` coordinates to the next multiple of `block_dims`."""
@@ -198,10 +209,10 @@ def _points(classes: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFr
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _by_length(batches):
             points = subspaces.project(lists_as_matrix(batch["vector"]))
-            yield batch.append_column("point", matrix_as_lists(points))
+            yield batch.append_column("point", pa.array(map(bytes, points), pa.binary()))
 
     fields = ", ".join(f"{name} {kind}" for name, kind in scoped.dtypes)
-    return map_batches(scoped, project, f"{fields}, point array<short>")
+    return map_batches(scoped, project, f"{fields}, point binary")
 
 
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +226,8 @@ def _visits(points: DataFrame, subspaces: _Subspaces) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _by_length(batches):
-            blocks = lists_as_matrix(batch["point"]).reshape(len(batch), -1, subspaces.dims)
-            radius, axes = subspaces.radius(blocks.shape[1]), batch["axes"].to_numpy()
+            blocks, axes = _as_points(batch["point"], subspaces.dims), batch["axes"].to_numpy()
+            radius = subspaces.radius(subspaces.dims, blocks[0].size)
             for block in range(blocks.shape[1]):
                 rows, cells, moves = subspaces.cells(blocks[:, block], axes, radius)
                 yield pa.record_batch(
@@ -244,14 +255,23 @@ def _join_cells(points: DataFrame, subspaces: _Subspaces, tile_rows: int) -> Dat
     # Each part of a crowded cell meets each other part, and itself, in a tile of their own.
     members = (
         visits.join(cells, _CELL)
-        .join(points.select("node", "copies", "point", "vector"), "node")
+        .join(points.select("node", "point"), "node")
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
         .withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("parts", "other")
     )
 
-    def join(tile: pa.Table) -> pa.Table:
+    def in_tiles(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, *_TILE).groupBy(*_TILE)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        has_candidate = np.zeros(len(tile), bool)
+        for left, right in subspaces.candidates(tile):
+            has_candidate[left] = has_candidate[right] = True
+        return tile.filter(has_candidate)
+
+    def verify(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         forest, partners = Forest(len(tile)), np.zeros(len(tile), np.int64)
         for left, right in subspaces.links(tile):
@@ -261,5 +281,6 @@ def _join_cells(points: DataFrame, subspaces: _Subspaces, tile_rows: int) -> Dat
         found = pa.table({"node": nodes, "partners": partners, "parent": nodes[forest.roots]})
         return found.filter(partners > 0)
 
-    grouped = members.repartition(tasks, *_TILE).groupBy(*_TILE)
-    return grouped.applyInArrow(join, "node long, partners long, parent long")
+    suspects = in_tiles(members).applyInArrow(screen, members.schema)
+    suspects = suspects.join(points.select("node", "copies", "vector"), "node")
+    return in_tiles(suspects).applyInArrow(verify, "node long, partners long, parent long")
