@@ -74,9 +74,10 @@ def drop_near_duplicates(
     prints = materialize(docs.select(identity.alias("id"), node))
     key, copy = spare_name(), spare_name()
     groups = _groups(prints, max_distance, max_pair_rows)
-    keepers = materialize(groups.select(F.col("component_id").alias(key)).distinct())
+    keepers = materialize(groups.select(F.col("component_id").cast("string").alias(key)).distinct())
     # Spark limits each task to one copy of a row before the shuffle, which the join then reuses.
-    numbered = docs.withColumn(key, identity).withColumn(
+    # It would not for a struct, whose stored type differs in nullability, so the key is text.
+    numbered = docs.withColumn(key, identity.cast("string")).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
     )
     return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
