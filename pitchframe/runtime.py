@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.sources import files
@@ -119,13 +119,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     """`rows`, computed once and ready to be joined to large tables: broadcast only if small.
 
     Spark cannot estimate what comes out of parsed documents, and judges a stored table by its
-    compressed size. So the rows' bytes are counted while they are stored. Beyond the limit the
+    compressed size. So the bytes of the stored rows are counted. Beyond the limit the
     join shuffles, and a stored side is one that Spark can split hot keys against.
     """
-    size = Observation()
-    stored = materialize(rows.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS n")))
+    stored = materialize(rows)
     limit = int(rows.sparkSession.conf.get(MAX_LOOKUP_BYTES, str(32 << 20)))
-    lookup = stored.hint("broadcast" if (size.get["n"] or 0) <= limit else "merge")
+    # An `Observation` would save this job, but leaves a session that MLlib cannot serialize.
+    reader = stored.coalesce(int(input_bytes(stored)) // _SMALLEST_SPLIT_BYTES + 1)
+    [(size,)] = reader.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    lookup = stored.hint("broadcast" if size <= limit else "merge")
     _stage_folders[lookup] = _stage_folders.pop(stored)
     return lookup
 
