@@ -26,10 +26,10 @@ ODD_TEXTS = [
     "tab\tand\r\nbreaks\x0b\x0c\n\nEnd.\n",
     "it's we'll 'quoted' don't",
     "ÄÖÜ straße İ ǅ",
-    "no break    wide\u0085 \x1c x",
+    "no\u00a0break \u00a0 \u2003wide\u0085 \x1c x",
     "日本語のテキスト。次の文。",
-    "😀 emoji 👩‍👩‍👧 \U0010ffff",
-    "﻿mark \x00 nul",
+    "😀 emoji 👩\u200d👩\u200d👧 \U0010ffff",
+    "\ufeffmark \x00 nul",
     "12345 3.14 a1b2 <s> </s> <0x41>",
 ]
 

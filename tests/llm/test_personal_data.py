@@ -80,7 +80,7 @@ def test_the_classifier_adds_spans_and_leaves_clean_texts_alone(spark):
         "IBAN: DE89 3704 0044 0532 0130 00, thanks.": "IBAN: [ACCOUNT], thanks.",
         f'token = "{"0a1b2c3d" * 5}" here': 'token = "[SECRET]" here',
         "Dear Maria Examplova, hello.": "Dear [NAME], hello.",
-        "﻿😀 a@b.org﻿ 10.1.2.3é": "﻿😀 [EMAIL]﻿ [IP]é",
+        "\ufeff😀 a@b.org\ufeff 10.1.2.3é": "\ufeff😀 [EMAIL]\ufeff [IP]é",
         "10.1.2.3@example.org or +4111 1111 1111 1111": "[EMAIL] or [PHONE]",
     }
     clean = [

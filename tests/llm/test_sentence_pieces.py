@@ -110,7 +110,7 @@ def test_odd_ids_decode_to_defined_texts(spark, path, library):
     lists = [None, [], [1, *word, 2], [*word, None, -1, 10**6], [*word, half_a_character]]
     encoded = table(spark, enumerate(lists), doc_id=pa.int64(), ids=pa.list_(pa.int64()))
     texts = [text for _, text in sorted(rows(decode_pieces(encoded, path)))]
-    assert texts == ["", "", "word", "word ⁇  ⁇  ⁇ ", "word�"]
+    assert texts == ["", "", "word", "word ⁇  ⁇  ⁇ ", "word\ufffd"]
 
 
 def test_an_empty_table(spark, path):

@@ -22,7 +22,8 @@ from pitchframe.llm.segments import tokenizer_file
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\r  \x1c'.1aZé日", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\x1c'.1aZé日", "  ", "\n\n", "'s", "'ll", "the"]
+FRAGMENTS.append("<|endoftext|>")
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
