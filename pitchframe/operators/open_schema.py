@@ -133,7 +133,7 @@ def flatten_events(files: DataFrame, fields: dict[Steps, DataType] | None = None
 def _events(files: DataFrame) -> DataFrame:
     """Each `event` as a variant. Half a surrogate pair cannot be stored, and becomes U+FFFD."""
     body = F.col("body")
-    mended = F.when(body.contains("\\u"), F.regexp_replace(body, _LONE_SURROGATE, "$1�"))
+    mended = F.when(body.contains("\\u"), F.regexp_replace(body, _LONE_SURROGATE, "$1\ufffd"))
     storable = files.withColumn("body", mended.otherwise(body))
     return unnest(storable, json_elements("body", EVENT_LIST), "event")
 

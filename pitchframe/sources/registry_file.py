@@ -24,7 +24,7 @@ def read_registry(spark: SparkSession, path: str | None = None) -> list[tuple]:
         text = (resources.files(__package__) / "default_leagues.csv").read_text("utf-8")
     elif (text := files.read_text(spark, str(path))) is None:
         raise FileNotFoundError(f"There is no registry file at {path}.")
-    lines = io.StringIO(text.removeprefix("﻿"), newline="")
+    lines = io.StringIO(text.removeprefix("\ufeff"), newline="")
     reader = csv.DictReader(lines, quoting=csv.QUOTE_NOTNULL)
     if "league" not in (reader.fieldnames or ()) or set(reader.fieldnames) - set(COLUMNS):
         raise ValueError(f"The header of {path} must name league, and only columns of {COLUMNS}.")

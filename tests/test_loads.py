@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from pitchframe import FmReader, Landing, SwReader, read_table
+from pitchframe.functions.keys import KEY_FORMS
 from pitchframe.loads.events import EventLoad
 from pitchframe.loads.matches import MatchStore
 from pitchframe.loads.schedule import refresh_schedule
@@ -180,6 +181,40 @@ def test_a_download_cycle_plans_again_from_what_it_landed(spark, tmp_path):
     assert_same_rows(rows(from_store), rows(read_table(spark, tmp_path / "download_plan")))
 
 
+def plain_plan(tables: str, as_of: datetime) -> dict[tuple, tuple]:
+    """The kind and state of each wanted file, with nothing forced."""
+    plan = {}
+    for feed, key, kind, at, _ in rows(run_sql(tables, definition("fetch_plan"))):
+        is_stale = at and as_of - at > timedelta(days=30)
+        plan[feed, key] = kind, "stale" if is_stale else "fresh" if at else "missing"
+    due = rows(run_sql(tables, definition("sw_event_backlog")), "fileKey")
+    return plan | {("sw", key): ("events", "missing") for (key,) in due}
+
+
+def test_a_download_cycle_equals_planning_from_tables_with_the_downloads(
+    spark, small_tables, tmp_path
+):
+    contents = {name: read_rows(small_tables, name) for name in TABLE_SCHEMAS}
+    survivors = {id_ for *_, id_ in expected_store(small_tables)}
+    for row in brute_force.accepted_downloads(small_tables):
+        folder = row["file_key"].partition("/")[0] + "/"
+        kind = next((kind for kind, form in KEY_FORMS.items() if form[0] == folder), "catalog")
+        for name, place in FILE_TABLES.items():
+            if row["response_id"] in survivors and place in ((None, kind), (row["feed"], kind)):
+                landed = row | {"landing_id": 2**60 + row["response_id"], "body": row["payload"]}
+                contents[name].append({column: landed[column] for column in contents[name][0]})
+    listed = {name: [tuple(row.values()) for row in held] for name, held in contents.items()}
+    as_of, later = datetime(2025, 3, 15), write_tables(tmp_path / "later", **listed)
+
+    def plans(source) -> list[dict]:
+        cycle = rows(downloads.download_cycle(spark, source, tmp_path, as_of))
+        return [{row[:2]: (row[2], row[state]) for row in cycle if row[state]} for state in (3, 4)]
+
+    after = plain_plan(later, as_of)
+    assert plans(small_tables) == [plain_plan(small_tables, as_of), after]
+    assert plans(tmp_path / "payload_store") == [after, after]
+
+
 def test_a_relanded_page_leaves_other_leagues_matches_untouched(spark, tmp_path):
     pages = [sw_page(1, [sw_record("m1")]), sw_page(2, [sw_record("m2")], league=CROWN_2)]
     tables = write_tables(tmp_path, sw_season_files=[*pages, sw_page(3, [sw_record("m1")])])
