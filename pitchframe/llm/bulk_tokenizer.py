@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from pitchframe.llm.segments import SegmentCache
-from pitchframe.llm.tasks import text_bytes
+from pitchframe.llm.segments import ID_LISTS, SegmentCache
+from pitchframe.llm.tasks import as_lists, offsets_of, text_bytes
+
+_WORDS_PER_LINE = 64
 
 
 class BulkTokenizer:
@@ -69,10 +73,35 @@ class BulkTokenizer:
 
     @cached_property
     def _cache(self) -> SegmentCache:
-        encode = self._tokenizer.encode_batch_fast
-        return SegmentCache(
-            lambda segments: [each.ids for each in encode(segments, add_special_tokens=False)]
-        )
+        if not self._splits_like_byte_level:
+            return SegmentCache(partial(_encode_each, self._tokenizer))
+        # A byte-level token is written with one character per byte.
+        vocabulary = self._tokenizer.get_vocab()
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return SegmentCache(partial(_encode_in_lines, self._tokenizer, token_bytes))
+
+
+def _encode_each(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+def _encode_in_lines(
+    tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray, segments: pa.Array
+) -> pa.Array:
+    """The ids of each segment. Plain words go many to a text, as the pattern parts them again."""
+    is_word = pc.match_substring_regex(segments, r"\A \pL+\z").to_numpy(zero_copy_only=False)
+    data, offsets = text_bytes(segments.filter(is_word))
+    breaks = np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1])
+    lines = [data[start:end].tobytes() for start, end in pairwise(breaks)]
+    ids = _encode_each(tokenizer, pa.array(lines, pa.string())).flatten().to_numpy()
+    reached = offsets_of(token_bytes[ids])
+    if reached[-1] != len(data):
+        return _encode_each(tokenizer, segments)
+    words = as_lists(ids, np.searchsorted(reached, offsets))
+    both = pa.concat_arrays([_encode_each(tokenizer, segments.filter(~is_word)), words])
+    return both.take(np.argsort(np.argsort(is_word, kind="stable")))
 
 
 def _between(data: np.ndarray, least: int, most: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from pitchframe.llm.tasks import offsets_of
 
+ID_LISTS = pa.list_(pa.int32())
+
 _SEGMENTS_PER_CALL = 10_000
 
 
@@ -29,9 +31,7 @@ class SegmentCache:
     the others. What the cache holds changes the speed and never the ids.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], Sequence[Sequence[int]]], capacity: int = 1_200_000
-    ):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 1_200_000):
         self._encode = encode
         self._capacity = capacity
         self._segments = pa.array([], pa.large_string())
@@ -68,7 +68,7 @@ class SegmentCache:
         new = distinct.filter(slots < 0)
         slots[slots < 0] = len(self._segments) + np.arange(len(new))
         encoded = [
-            pa.array(self._encode(new[at : at + _SEGMENTS_PER_CALL].to_pylist()), self._ids.type)
+            self._encode(new[at : at + _SEGMENTS_PER_CALL]).cast(self._ids.type)
             for at in range(0, len(new), _SEGMENTS_PER_CALL)
         ]
         self._segments = pa.concat_arrays([self._segments, new])

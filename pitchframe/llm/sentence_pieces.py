@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.segments import SegmentCache
+from pitchframe.llm.segments import ID_LISTS, SegmentCache
 from pitchframe.llm.tasks import (
     SLICE_BYTES,
     as_lists,
@@ -175,8 +175,12 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> SegmentCache:
-        encode = self.lattice.encode
-        return SegmentCache(lambda segments: [list(encode(segment)) for segment in segments])
+        lattice = self.lattice
+
+        def encode(segments: pa.Array) -> pa.Array:
+            return pa.array([list(lattice.encode(text)) for text in segments.to_pylist()], ID_LISTS)
+
+        return SegmentCache(encode)
 
 
 def _fuse_runs(ids: np.ndarray, offsets: np.ndarray, fused: int) -> tuple[np.ndarray, np.ndarray]:

@@ -89,7 +89,10 @@ def test_ids_are_committed_within_a_few_piece_lengths(model, library, text):
 
 
 def test_a_full_cache_changes_no_ids():
-    cache = SegmentCache(lambda segments: [list(each.encode()) for each in segments], capacity=8)
+    def as_bytes(segments: pa.Array) -> pa.Array:
+        return pa.array([list(text.encode()) for text in segments.to_pylist()])
+
+    cache = SegmentCache(as_bytes, capacity=8)
     for seed in range(5):
         data, offsets = text_bytes(pa.array([prose(seed, 40), "", prose(seed + 1, 9)]))
         ids, ends = cache.encode(data, offsets, data[1:] == ord(" "))
