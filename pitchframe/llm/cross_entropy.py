@@ -36,6 +36,7 @@ _ID_BITS = 21
 _MAX_ORDER = 63 // _ID_BITS
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _CHUNK_BYTES = 16 << 20
+_TOKENS_AT_ONCE = 1 << 18
 
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -138,7 +139,7 @@ def _chunks(docs: DataFrame, vocabulary: Broadcast, order: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_batches(batches, _CHUNK_BYTES):
             streams, lengths = [], []
-            for part in text_batches([chunk]):
+            for part in text_batches([chunk], 1 << 20):
                 tokens, sizes = _tokens(part["text"])
                 places = pc.index_in(tokens, value_set=vocabulary.value)
                 ids = places.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
@@ -158,29 +159,45 @@ def _chunks(docs: DataFrame, vocabulary: Broadcast, order: int) -> DataFrame:
     return map_batches(docs, encode, schema)
 
 
-def _grams(stream: np.ndarray, order: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """For each order from 1: its distinct n-grams, and which of them ends at each position.
+def _longest_grams(stream: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """The n-gram of full order that ends at each position, a stretch of positions at a time.
 
     The stream is read as a ring, so an n-gram occurs as often as it is a longer one's context.
     """
-    grams = np.zeros(len(stream), np.int64)
-    for _ in range(order):
-        grams = np.roll(grams, 1) << _ID_BITS | stream
-        coded = pa.array(grams).dictionary_encode()
-        yield coded.dictionary, coded.indices.to_numpy()
+    for start in range(0, len(stream), _TOKENS_AT_ONCE):
+        stop = min(start + _TOKENS_AT_ONCE, len(stream))
+        ids = stream.take(np.arange(start - order + 1, stop), mode="wrap")
+        grams = np.zeros(stop - start, np.int64)
+        for place in range(order):
+            grams = grams << _ID_BITS | ids[place : place + len(grams)]
+        yield grams
+
+
+def _last_words(grams: np.ndarray, count: int) -> np.ndarray:
+    return grams & (1 << _ID_BITS * count) - 1
+
+
+def _counted_grams(stream: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, from the highest: its distinct n-grams, and how often each occurs."""
+    grams, counts = np.unique_counts(np.concatenate(list(_longest_grams(stream, order))))
+    yield grams, counts
+    for size in range(order - 1, 0, -1):
+        grams, codes = np.unique_inverse(_last_words(grams, size))
+        counts = np.bincount(codes, counts).astype(np.int64)
+        yield grams, counts
 
 
 def _distinct_grams(chunks: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, is_target, stream in zip(*batch.columns):
-                for grams, codes in _grams(unpack_ids(stream.as_py()), order):
+                for grams, counts in _counted_grams(unpack_ids(stream.as_py()), order):
                     yield pa.record_batch(
                         {
                             "chunk": pa.repeat(chunk, len(grams)),
                             "is_target": pa.repeat(is_target, len(grams)),
                             "gram": grams,
-                            "count": np.bincount(codes),
+                            "count": counts,
                         }
                     )
 
@@ -198,24 +215,33 @@ def _score_chunk(
 ) -> pa.Table:
     stream = unpack_ids(chunk["stream"][0].as_py())
     lengths = chunk["lengths"][0].values.to_numpy()
-    rows_by_order = [
-        pc.index_in(grams, value_set=known["gram"]).to_numpy()[codes]
-        for grams, codes in _grams(stream, order)
-    ]
-    starts, n_tokens = offsets_of(lengths + _padding(order))[:-1], lengths + 1
-    ranges = np.column_stack([starts, starts + n_tokens]).ravel()
-
-    def bits_per_token(model: str, size: int, own: int) -> np.ndarray:
-        scale = min(sizes) / max(size, 1)
-        counts = (known[model].to_numpy() - own) * scale
-        chance, contexts = 1 / outcomes, (size - own) * scale
-        for rows in rows_by_order:
-            seen = counts[rows]
-            chance = (seen + smoothing * chance) / (contexts + smoothing)
-            contexts = np.roll(seen, 1)
-        return -np.add.reduceat(np.append(np.log2(chance), 0.0), ranges)[::2] / n_tokens
-
-    target, background = map(bits_per_token, ("target", "background"), sizes, (0, 1))
+    known = known.take(np.argsort(known["gram"].to_numpy())).combine_chunks()
+    known_grams = known["gram"].to_numpy()
+    starts, n_tokens = offsets_of(lengths + _padding(order)), lengths + 1
+
+    def losses(grams: np.ndarray) -> Iterator[np.ndarray]:
+        """The bits that each n-gram's last word costs under the target, then the background."""
+        endings, contexts = (
+            [np.searchsorted(known_grams, _last_words(each, size + 1)) for size in range(longest)]
+            for each, longest in ((grams, order), (grams >> _ID_BITS, order - 1))
+        )
+        for model, size, own in zip(("target", "background"), sizes, (0, 1)):
+            counts, scale = known[model].to_numpy(), min(sizes) / max(size, 1)
+            chance = 1 / outcomes
+            for rows, total in zip(endings, [size, *(counts[rows] for rows in contexts)]):
+                seen, trials = (counts[rows] - own) * scale, (total - own) * scale
+                chance = (seen + smoothing * chance) / (trials + smoothing)
+            yield -np.log2(chance)
+
+    bits = np.zeros((2, len(lengths)))
+    for stretch, grams in enumerate(_longest_grams(stream, order)):
+        positions = stretch * _TOKENS_AT_ONCE + np.arange(len(grams))
+        owners = np.searchsorted(starts, positions, "right") - 1
+        scored = positions - starts[owners] < n_tokens[owners]
+        distinct, codes = np.unique(grams[scored], return_inverse=True)
+        for total, loss in zip(bits, losses(distinct)):
+            total += np.bincount(owners[scored], loss[codes], len(lengths))
+    target, background = bits / n_tokens
     return pa.table(
         {
             "doc_id": chunk["doc_ids"][0].values,

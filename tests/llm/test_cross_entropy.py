@@ -65,6 +65,14 @@ def test_scores_equal_plain_models(spark, order):
     assert_same_rows(rows(scored), list(plain_scores(corpus, TARGET, order)))
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_text_that_is_scored_in_several_stretches_keeps_its_contexts(spark, order):
+    corpus = list(enumerate([prose(1, 50), prose(2, 300_000), "", prose(3, 50, "de")]))
+    docs = documents(spark, corpus).coalesce(1)
+    scored = cross_entropy_difference(docs, documents(spark, enumerate(TARGET)), order=order)
+    assert_same_rows(rows(scored), list(plain_scores(corpus, TARGET, order)))
+
+
 def test_texts_like_the_target_score_lowest(spark):
     corpus = [(seed, prose(500 + seed, 120, "en" if seed < 10 else "fr")) for seed in range(40)]
     scored = cross_entropy_difference(documents(spark, corpus), documents(spark, enumerate(TARGET)))
