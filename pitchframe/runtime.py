@@ -99,18 +99,24 @@ def release(*stages: DataFrame) -> None:
             files.remove(stage.sparkSession, _stage_folders.pop(stage))
 
 
-def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Materialize `step(state)`, then release `state` and all that the step stored on its way."""
+def conclude(work: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize `work()`, then release all that it stored on its way."""
     helpers = []
     token = _step_folders.set(helpers)
     try:
-        rows = step(state)
+        rows = work()
     finally:
         _step_folders.reset(token)
     stored = materialize(rows)
-    release(state)
     for folder in helpers:
-        files.remove(state.sparkSession, folder)
+        files.remove(stored.sparkSession, folder)
+    return stored
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Conclude `step(state)`, then release `state` too."""
+    stored = conclude(lambda: step(state))
+    release(state)
     return stored
 
 
