@@ -18,7 +18,7 @@ from pitchframe.llm import (
     redact_personal_data,
 )
 from pitchframe.llm.segments import tokenizer_file
-from pitchframe.runtime import materialize
+from pitchframe.runtime import advance
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +76,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each reading the Parquet that the one before it wrote."""
+    """Apply all stages to `documents`, each reading the Parquet that the one before it wrote.
+
+    A stage's tables go once the next is written, so scratch space holds the corpus at most twice.
+    """
     docs = queries.read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = advance(docs, lambda kept: stage(spark, kept, sf_dir))
     return docs

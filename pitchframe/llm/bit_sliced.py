@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pitchframe.llm.tasks import lists_as_matrix, map_batches
-from pitchframe.runtime import core_count, materialize
+from pitchframe.runtime import conclude, core_count, materialize
 
 _BLOCK = "ids array<long>, floors array<long>, depth int, slices binary"
 _HITS = "query long, query_id long, vec_id long, score long"
@@ -47,7 +47,7 @@ def top_inner_products(
     """
     if min(k, block_rows, query_rows) < 1:
         raise ValueError("k and the block sizes must be positive.")
-    index = _index(materialize(_quantised(vectors, scale)), block_rows)
+    index = conclude(lambda: _index(materialize(_quantised(vectors, scale)), block_rows))
     asked = materialize(
         _quantised(queries, scale).withColumn("query", F.monotonically_increasing_id())
     )
@@ -210,7 +210,7 @@ def _index(rows: DataFrame, block_rows: int) -> DataFrame:
     # Bitmap arithmetic pays on long bitmaps, so small partitions are read together.
     tasks = max(math.ceil(rows.count() / block_rows), 1)
     places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    return materialize(map_batches(rows.coalesce(tasks), build, _BLOCK).withColumns(places))
+    return map_batches(rows.coalesce(tasks), build, _BLOCK).withColumns(places)
 
 
 def _numbered(index: DataFrame) -> DataFrame:

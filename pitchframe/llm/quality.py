@@ -25,7 +25,7 @@ from pitchframe.llm.tasks import (
     sum_over_batches,
     text_function,
 )
-from pitchframe.runtime import materialize
+from pitchframe.runtime import conclude, materialize, release
 
 # Classes of bytes whose shares describe a text. Bytes in none of them are the symbols.
 _BYTE_CLASSES = {
@@ -96,7 +96,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     Without any label every score is 0.5. Other columns are ignored, and no rows give no rows.
     """
     described = materialize(_described(docs))
-    model = fit_quality_model(_labelled(described, labels), **settings)
+    model = _fit_to_labels(described, labels, **settings)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
@@ -113,7 +113,7 @@ def drop_low_quality(
 
     The texts are read a second time instead of being joined to their scores, so they never shuffle.
     """
-    model = fit_quality_model(_labelled(_described(docs), labels), **settings)
+    model = _fit_to_labels(_described(docs), labels, **settings)
     score = text_function(
         docs.sparkSession, lambda texts: pa.array(model.score(text_statistics(texts))), "double"
     )
@@ -220,10 +220,13 @@ def _described(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), describe("text").alias("statistics"))
 
 
-def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
+def _fit_to_labels(described: DataFrame, labels: DataFrame, **settings) -> QualityModel:
     marks = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).dropna()
-    means = materialize(marks.groupBy("doc_id").agg(F.avg("quality").alias("label")))
-    return materialize(described.join(means, "doc_id").select("statistics", "label"))
+    means = marks.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    examples = conclude(lambda: described.join(materialize(means), "doc_id").drop("doc_id"))
+    model = fit_quality_model(examples, **settings)
+    release(examples)
+    return model
 
 
 def _small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:

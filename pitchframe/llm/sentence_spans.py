@@ -21,12 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from pitchframe.llm.tasks import ids_and_texts, map_batches, text_batches
-from pitchframe.runtime import materialize
+from pitchframe.runtime import conclude, materialize
 
 # A sentence ends with a line, an ideographic stop, or a stop and closing marks before white space.
 # It takes the white space after it along.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*+|["'”’»)\]]*+\s++)""")
 
+_DOCUMENT, _SPAN = ["place", "content"], ["digest", "size"]
 _RESULT = (
     "doc_id long, text string, n_sentences long, n_removed long, removed_chars long,"
     " removed array<struct<start: long, end: long>>"
@@ -82,23 +83,14 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     keyed = ids_and_texts(docs).selectExpr(
         "*", f"coalesce(doc_id, {2**63 - 1}L) AS place", "xxhash64(text) AS content"
     )
-    document, span = ["place", "content"], ["digest", "size"]
-    spans = materialize(_hashed_spans(keyed, rule))
-
-    # Both tables are stored, so Spark can split the join of a passage that is everywhere.
-    echoes, own = spans.where("is_echo"), spans.where("NOT is_echo")
-    origin = F.min(F.struct(*document)).alias("origin")
-    shared = materialize(own.groupBy(*span).agg(origin, F.count("*").alias("n")).where("n > 1"))
-    later = own.join(shared, span).where(F.struct(*document) != F.col("origin"))
-    cuts = later.unionByName(echoes, allowMissingColumns=True).groupBy(*document)
-    cuts = materialize(cuts.agg(F.expr("collect_set(shiftleft(bigint(first), 32) | end) AS cuts")))
+    cuts = conclude(lambda: _cuts(materialize(_hashed_spans(keyed, rule))))
     result = to_arrow_schema(DataType.fromDDL(_RESULT))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             yield pa.RecordBatch.from_pylist([_without(**row) for row in batch.to_pylist()], result)
 
-    marked = keyed.join(cuts, document, "left").select("doc_id", "text", "cuts")
+    marked = keyed.join(cuts, _DOCUMENT, "left").select("doc_id", "text", "cuts")
     return map_batches(marked, cut, _RESULT)
 
 
@@ -143,6 +135,17 @@ def _hashed_spans(keyed: DataFrame, rule: SpanRule) -> DataFrame:
     return map_batches(keyed, hash_spans, schema)
 
 
+def _cuts(spans: DataFrame) -> DataFrame:
+    """Each document's `cuts`, if it has any: those of its spans that have occurred before."""
+    # Both tables are stored, so Spark can split the join of a passage that is everywhere.
+    echoes, own = spans.where("is_echo"), spans.where("NOT is_echo")
+    origin = F.min(F.struct(*_DOCUMENT)).alias("origin")
+    shared = materialize(own.groupBy(*_SPAN).agg(origin, F.count("*").alias("n")).where("n > 1"))
+    later = own.join(shared, _SPAN).where(F.struct(*_DOCUMENT) != F.col("origin"))
+    repeats = later.unionByName(echoes, allowMissingColumns=True).groupBy(*_DOCUMENT)
+    return repeats.agg(F.expr("collect_set(shiftleft(bigint(first), 32) | end) AS cuts"))
+
+
 def _without(doc_id: int | None, text: str, cuts: Sequence[int] | None) -> dict:
     """A row of the result, for cuts that each hold a first and an end sentence in one long."""
     bounds = sentence_bounds(text)

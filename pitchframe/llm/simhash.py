@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchframe.llm.hamming_trie import hamming_edges
 from pitchframe.llm.links import with_component_ids
 from pitchframe.llm.tasks import spare_name, text_function
-from pitchframe.runtime import materialize
+from pitchframe.runtime import advance, conclude, materialize
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
@@ -52,7 +52,7 @@ def simhash_groups(
     """
     node = fingerprint(docs.sparkSession, "text", shingle_words).alias("node")
     prints = materialize(docs.select(F.col("doc_id").cast("long").alias("id"), node))
-    groups = materialize(_groups(prints, max_distance, max_pair_rows))
+    groups = conclude(lambda: _groups(prints, max_distance, max_pair_rows))
     return prints.join(groups, "node").selectExpr(
         "id AS doc_id", "node AS fingerprint", "component_id"
     )
@@ -71,10 +71,13 @@ def drop_near_duplicates(
     content = F.xxhash64(F.struct("*").cast("string"), F.col("text").isNull())
     identity = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), content.alias("content"))
     node = fingerprint(docs.sparkSession, "text", shingle_words).alias("node")
-    prints = materialize(docs.select(identity.alias("id"), node))
     key, copy = spare_name(), spare_name()
-    groups = _groups(prints, max_distance, max_pair_rows)
-    keepers = materialize(groups.select(F.col("component_id").cast("string").alias(key)).distinct())
+
+    def first_of_each_group(prints: DataFrame) -> DataFrame:
+        groups = _groups(prints, max_distance, max_pair_rows)
+        return groups.select(F.col("component_id").cast("string").alias(key)).distinct()
+
+    keepers = advance(materialize(docs.select(identity.alias("id"), node)), first_of_each_group)
     # Spark limits each task to one copy of a row before the shuffle, which the join then reuses.
     # It would not for a struct, whose stored type differs in nullability, so the key is text.
     numbered = docs.withColumn(key, identity.cast("string")).withColumn(

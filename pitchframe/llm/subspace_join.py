@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.links import Forest, with_component_ids
 from pitchframe.llm.tasks import lists_as_matrix, map_batches, text_bytes
-from pitchframe.runtime import core_count, materialize
+from pitchframe.runtime import conclude, core_count, materialize
 
 _TILES_PER_TASK = 256
 _VALUES_AT_ONCE = 1 << 20
@@ -60,21 +60,8 @@ def near_duplicate_vectors(
         raise ValueError("Needs 0 < threshold <= 1, 1 <= block_dims <= 8 and tile_rows >= 1.")
     subspaces = _Subspaces(threshold, block_dims, seed)
     rows = _linkable(vectors, within)
-    distinct = rows.where("usable").groupBy("label", "vector")
-    distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
-    classes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    points = materialize(_points(classes, subspaces, tile_rows))
-    found = materialize(_join_cells(points, subspaces, tile_rows))
-    edges = found.where("node != parent").select("node", "parent")
-    groups = with_component_ids(classes.select("node", "least_id"), edges)
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    outcome = classes.join(groups, "node").join(partners, "node", "left")
-    outcome = outcome.selectExpr(
-        "label", "vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
-    )
-
-    linked = rows.where("usable").join(materialize(outcome), ["label", "vector"])
+    outcome = conclude(lambda: _linked_classes(rows.where("usable"), subspaces, tile_rows))
+    linked = rows.where("usable").join(outcome, ["label", "vector"])
     alone = rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id AS component_id")
     result = linked.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -195,6 +182,23 @@ def _linkable(vectors: DataFrame, within: str | None) -> DataFrame:
     return rows.withColumn("usable", F.expr(f"coalesce({usable}, false)"))
 
 
+def _linked_classes(rows: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
+    """Each distinct label and vector of `rows`, with its n_links and component_id."""
+    distinct = rows.groupBy("label", "vector")
+    distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    classes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    points = materialize(_points(classes, subspaces, tile_rows))
+    found = materialize(_join_cells(points, subspaces, tile_rows))
+    edges = found.where("node != parent").select("node", "parent")
+    groups = with_component_ids(classes.select("node", "least_id"), edges)
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    outcome = classes.join(groups, "node").join(partners, "node", "left")
+    return outcome.selectExpr(
+        "label", "vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
+    )
+
+
 def _points(classes: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
     """Each distinct vector with its rotated `point`, and the `scope` that it is compared within.
 

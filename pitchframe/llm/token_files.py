@@ -36,7 +36,7 @@ from pitchframe.llm.tasks import (
     text_batches,
     unpack_ids,
 )
-from pitchframe.runtime import core_count, materialize
+from pitchframe.runtime import core_count, materialize, release
 from pitchframe.sources import files
 
 _SEGMENT_IDS = 1 << 20
@@ -85,6 +85,7 @@ def write_token_files(
     in_order = ranges.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     segments = _segments(in_order, code, block_ids)
     segments.write.options(**_SEGMENT_FILE_OPTIONS).parquet(f"{path}/segments")
+    release(tokenized)
 
     written = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
     sizes = written.groupBy("shard").agg(F.sum("size").alias("size"))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 from collections.abc import Hashable, Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.runtime import CHECKPOINT_DIR
+
 SYLLABLES = {
     "en": "th er an ing ou wh st".split(),
     "de": "sch ung ei keit ö zu ge".split(),
@@ -85,6 +88,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**extra, "parts": F.create_map(F.lit(1), F.lit(2))})
 
 
+def stored_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables in scratch space."""
+    return {folder.name for folder in Path(spark.conf.get(CHECKPOINT_DIR)).glob("stage-*")}
+
+
 def least_reachable(ids: Sequence, links: Iterable[tuple[int, int]]) -> list[Hashable]:
     """For each position, the least id that is not null among the positions linked to it."""
     groups = [{position} for position in range(len(ids))]

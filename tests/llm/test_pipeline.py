@@ -13,7 +13,7 @@ from pitchframe.llm import queries
 from pitchframe.llm.segments import tokenizer_file
 from pitchframe.runtime import materialize
 from tests.compare import assert_same_rows, records, rows
-from tests.llm.corpora import ODD_TEXTS, junk, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, junk, prose, stored_tables, table, with_clashing_columns
 
 LANGUAGES = ["en"] * 6 + ["de", "fr", "es"]
 CLEAN = {seed: prose(seed, 80 + seed % 200, LANGUAGES[seed % 9]) for seed in range(450)}
@@ -76,6 +76,8 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name):
 
 
 def test_the_pipeline_runs_on_the_sample(spark, small_tables):
+    before = stored_tables(spark)
     result = rows(corpus_pipeline.run(spark, small_tables), "doc_id", "round_trip")
+    assert len(stored_tables(spark) - before) == 1
     total = queries.read_input(spark, small_tables, "documents").count()
     assert 0.4 * total < len(set(result)) < 0.8 * total and all(exact for _, exact in result)
