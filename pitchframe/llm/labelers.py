@@ -25,7 +25,8 @@ def _any_of(words: str) -> str:
 
 # Gazetteers: mail domains, shared mailboxes, file types, public resolvers and unroutable addresses,
 # card issuer prefixes, calling codes, account countries, prefixes of access keys, given names,
-# words in the names of things, forms of address, and words that stand before impersonal numbers.
+# words in the names of things, kinds of street, forms of address, and words that stand before
+# impersonal numbers.
 _MAIL_ENDINGS = _any_of("com org net edu gov io de fr es it uk nl ch ca au in jp br")
 _SHARED_MAILBOXES = _any_of("noreply no-reply postmaster webmaster git root")
 _FILE_ENDINGS = _any_of("png jpg jpeg gif svg js css")
@@ -45,6 +46,8 @@ _THINGS = _any_of(
     "Avenue Bank Church City College Commons Company Foundation Hospital Hotel Inc Institute"
     " License Ltd Park Public Road School Software Street University"
 )
+_STREETS = _any_of("Ave Avenue Blvd Boulevard Lane Rd Road Street")
+_OTHER_WAYS = _any_of("Court Drive Place Square St Terrace Way")
 _TITLES = "Attn Dear Dr Frau Herr Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora"
 _IMPERSONAL_CUES = (
     "build checksum commit digest doi invoice isbn md5 order release section serial sha1 sha256 sku"
@@ -141,6 +144,8 @@ def _vote(text: Column, in_favour: str | None, against: str | None) -> Column:
 
 
 _DIGIT = "[0-9]"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_HOST_CUES = "address client host ip login server"
 _MAIL_CUES = "contact correo courriel e-?mail mail mailto write"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
 
@@ -162,7 +167,7 @@ RULES = (
         r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
         needs=_DIGIT,
         prior=0.6,
-        cues="address client host ip login server",
+        cues=_HOST_CUES,
         base=_parts_are_bytes,
         checksum=_parts_are_bytes,
         shape=r"^[1-9][0-9]{1,2}(?:\.[0-9]{1,3}){3}$",
@@ -254,6 +259,26 @@ RULES = (
         listed=f"(?:^| ){_GIVEN_NAMES} ",
         unlisted=rf"\b{_THINGS}\b",
     ),
+    Rule(
+        "ip",
+        rf"(?<![\w:]){_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+        r"(?!\w|:\w)",
+        needs=":[0-9A-Fa-f]",
+        prior=0.6,
+        cues=_HOST_CUES,
+        shape="^[23][0-9A-Fa-f]{3}:",
+        misshapen=r"^\D++$|^(?:\w{1,2}:){7}",
+        unlisted="(?i)^(?:fe80|ff0[0-9a-f]):",
+    ),
+    Rule(
+        "address",
+        r"[1-9](?<![\w.,-].)[0-9]{0,4}+(?: \p{Lu}\p{Ll}++){1,3}"
+        rf" (?:{_STREETS}|{_OTHER_WAYS})\b",
+        needs=_DIGIT,
+        prior=0.5,
+        cues="address deliver home lives? living moved resides? ship",
+        listed=f" {_STREETS}$",
+    ),
 )
 
 KINDS = tuple(dict.fromkeys(rule.kind for rule in RULES))

@@ -130,3 +130,18 @@ def test_the_job_equals_the_plain_patterns_on_the_sample(spark, small_tables):
         assert digest == hashlib.sha256(",".join(names).encode()).hexdigest()
         assert [name for name in listed.split(",") if name in names] == names
         assert not listed or re.search("[0-9]", texts[doc_id])
+
+
+def test_long_host_addresses_and_street_addresses_are_redacted(spark):
+    # The hosts and streets are made up for the test.
+    personal = {
+        "from 2001:db8:0:1:2:3:4:abcd today": "from [IP] today",
+        "client 2001:db8::8a2e:7334.": "client [IP].",
+        "send it to 221 Elmbrook Street, please": "send it to [ADDRESS], please",
+        "she lives at 7 Old Mill Way now": "she lives at [ADDRESS] now",
+    }
+    harmless = ["at 12:30:45", "call add::face()", "via fe80::1", "01:23:45:67:89:ab:cd:ef"]
+    harmless += ["the 2020 Supreme Court term", "a:" * 50_000, "1 Aa " * 5_000]
+    expected = personal | {text: text for text in harmless}
+    redacted = redact_personal_data(documents(spark, enumerate(expected)))
+    assert sorted(rows(redacted, "doc_id", "text")) == list(enumerate(expected.values()))
