@@ -28,9 +28,10 @@ from pitchframe.operators.registry import select_leagues, translate_league
 from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers.base import Reader
 from pitchframe.readers.sw_matches import WIDE_COLUMNS, parse_matches
-from pitchframe.runtime import spread
+from pitchframe.runtime import materialize, spread
 
 REVIEW_KEYS = ("league", "leagueId", "season", "seasonId", "match", "matchId", "matchDate")
+_REVIEW_INPUTS = (*REVIEW_KEYS, "matchVar", "reviews")
 
 
 class SwReader(Reader):
@@ -88,7 +89,7 @@ class SwReader(Reader):
 
     def reviews(self) -> DataFrame:
         """One row per video review, or a placeholder for a match with video refereeing only."""
-        return unnest_var(self.matches([*REVIEW_KEYS, "matchVar", "reviews"]))
+        return unnest_var(self.matches(_REVIEW_INPUTS))
 
     def event_candidates(self, matches: DataFrame | None = None) -> DataFrame:
         """The played matches that should have an event file, from `matches` if they are given."""
@@ -129,7 +130,10 @@ class SwReader(Reader):
         return clean_event_log(self.event_files(), columns)
 
     def _parsed_tables(self) -> dict[str, DataFrame]:
-        return {"matches": self.matches(), "reviews": self.reviews(), "events": self.events()}
+        # Matches and reviews come from the same pages, which are shuffled and parsed once.
+        parsed = materialize(self.matches([*WIDE_COLUMNS, "reviews"]))
+        reviews = unnest_var(parsed.select(*_REVIEW_INPUTS))
+        return {"matches": parsed.drop("reviews"), "reviews": reviews, "events": self.events()}
 
     def _derived_tables(self, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return {"backlog": self.backlog(stored["matches"])}

@@ -17,6 +17,8 @@ from pitchframe.operators.joins import salted_join, with_group_values
 from pitchframe.operators.ordering import Timeline
 from pitchframe.plans import jobs
 from pitchframe.runtime import CHECKPOINT_DIR, as_lookup, materialize, release, scratch_path
+from pitchframe.sources.tables import BatchLog
+from pitchframe.streaming.base import accept_newer_pages
 
 
 @pytest.fixture
@@ -161,6 +163,28 @@ def test_event_bodies_reach_the_payload_store_unshuffled(spark, small_tables, pl
     assert not any(re.search(rf"{body}\b", node) for node in nodes_with_bodies(plan, "Exchange"))
 
 
+def test_a_stored_run_reads_its_season_pages_once(spark, odd_tables, tmp_path, monkeypatch):
+    reader, calls = SwReader.open(spark, odd_tables), []
+    pages = reader.season_pages
+    monkeypatch.setattr(reader, "season_pages", lambda *given: calls.append(1) or pages(*given))
+    stored = reader.store(str(tmp_path))
+    assert len(calls) == 1
+    assert stored["reviews"].count() == reader.reviews().count() > 0
+
+
+def test_the_page_log_is_narrowed_to_a_batch_without_a_shuffle(spark, tmp_path, plan_of):
+    def landings(pages: int, day: int):
+        version = f"id + {100 * day} AS landingId", f"timestamp'2024-01-0{day}' AS fetchedAt"
+        return spark.range(pages).selectExpr("'a' AS fileKey", "id AS pageNo", *version)
+
+    log = BatchLog(spark, f"{tmp_path}/pages")
+    accept_newer_pages(landings(50, 2), log, 0)
+    assert accept_newer_pages(landings(2, 1), log, 1).isEmpty()
+    assert accept_newer_pages(landings(2, 3), log, 2).count() == 2
+    replayed = accept_newer_pages(landings(50, 2), log, 0)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(replayed) and replayed.count() == 48
+
+
 def test_no_python_operator_sees_an_event_body(spark, small_tables, monkeypatch):
     frame_type, inputs = type(spark.range(0)), []
     original = frame_type.mapInArrow
