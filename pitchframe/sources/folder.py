@@ -2,6 +2,7 @@
 
 Page n of a season has `.page-{n}` after its key. A key that no file can be named after lies in its
 kind's folder as `{any name}.body`, with the key itself as the text of `{the same name}.key`.
+A downloader writes that key first; a body without one is listed under its own name.
 
 Executors list the folder into a table and open the files through PyArrow. Spark's own file source
 would hold the whole listing in one process, skip empty files, and fail on a name with a colon.
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -31,11 +32,13 @@ KINDS = tuple(_FOLDERS)
 
 BODY_SUFFIX, KEY_SUFFIX = ".body", ".key"
 _PAGE = r"\.page-(-?[0-9]+)\z"
+_STAND_IN = r"(?s)\A(.+)\.body(?:\.page--?[0-9]+)?\z"
 _PLAIN_NAME = r"(?s)(?!.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
 
 _BYTES_PER_TASK = 32 << 20
 _OPEN_COST_BYTES = 4 << 10
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_PAYLOAD = ("feed", "fileKey", "pageNo", "kind", "bytes", "body", "fetchedAt")
 
 
 def file_name(kind: Column, key: Column, page: Column) -> Column:
@@ -62,30 +65,12 @@ def scan_payloads(
     uri = files.task_uri(spark, str(root))
     folders = [_FOLDERS[kind]] if kind else _FOLDERS.values()
     places = [(name, folder) for name in ([feed] if feed else FEEDS) for folder in folders]
-    listing = materialize(_listing(spark, uri, places))
+    names = _listing(spark, uri, places)
+    listing = materialize(_with_keys(names.repartition(core_count(names), "name"), uri))
     work = listing.agg(F.sum(F.col("bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-
-    @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        system, base = fs.FileSystem.from_uri(uri)
-        bodies = []
-        for path in paths.to_pylist():
-            with system.open_input_stream(f"{base}/{path}", compression=None) as file:
-                bodies.append(file.read())
-        return pa.array(bodies, pa.binary())
-
-    key = F.coalesce("spelledKey", F.regexp_replace("name", _PAGE, ""))
-    page = F.regexp_extract("name", _PAGE, 1).try_cast("long")
     tasks = max(core_count(listing), math.ceil(work / _BYTES_PER_TASK))
-    return listing.repartition(tasks, "name").select(
-        "feed",
-        key.alias("fileKey"),
-        F.coalesce(page, F.when(payload_kind(key) == "season", 1)).alias("pageNo"),
-        payload_kind(key).alias("kind"),
-        "bytes",
-        content(F.concat_ws("/", "feed", "name")).cast("string").alias("body"),
-        F.timestamp_micros("micros").alias("fetchedAt"),
-    )
+    body = _file_text(uri)(F.concat_ws("/", "feed", "name"))
+    return listing.repartition(tasks, "name").withColumn("body", body).select(*_PAYLOAD)
 
 
 def scan_event_files(
@@ -100,9 +85,10 @@ def scan_event_files(
 def stream_payloads(
     spark: SparkSession, root: str, feed: str, kind: str, max_files_per_batch: int = 100_000
 ) -> DataFrame:
-    """The files of one subfolder as a stream. A file that is overwritten is not seen again.
+    """The files of one subfolder as a stream, with the columns of `scan_payloads`.
 
-    This is Spark's file source, so it suits folders of plain keys and moderate size.
+    This is Spark's file source, so it suits folders of moderate size. It sees neither empty files
+    nor names that start with an underscore, and a file that is overwritten is not seen again.
     """
     folder, _ = KEY_FORMS[kind]
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
@@ -112,22 +98,57 @@ def stream_payloads(
         "fs.file.impl.disable.cache": "true",
     }
     arriving = reader.options(maxFilesPerTrigger=max_files_per_batch, **unchecked)
-    key = F.substring_index("path", f"/{feed}/", -1)
-    return arriving.load(f"{root}/{feed}/{folder}").select(
+    named = arriving.load(f"{root}/{feed}/{folder}").select(
         F.lit(feed).alias("feed"),
-        key.alias("fileKey"),
-        payload_kind(key).alias("kind"),
+        F.concat(F.lit(folder), F.substring_index("path", "/", -1)).alias("name"),
         F.col("length").alias("bytes"),
         F.col("content").cast("string").alias("body"),
         F.col("modificationTime").alias("fetchedAt"),
     )
+    return _with_keys(named, files.task_uri(spark, str(root))).select(*_PAYLOAD)
+
+
+def _with_keys(named: DataFrame, uri: str) -> DataFrame:
+    """The payloads among files given by `feed` and `name`, with their fileKey, pageNo and kind."""
+    name, stem = F.col("name"), F.regexp_extract("name", _STAND_IN, 1)
+    in_place = name.contains("/") | name.isin(*CATALOG_KEYS.values()) | (stem != "")
+    key_file = F.when(stem != "", F.concat("feed", F.lit("/"), stem, F.lit(KEY_SUFFIX)))
+    key = F.coalesce(_file_text(uri, missing_ok=True)(key_file), F.regexp_replace(name, _PAGE, ""))
+    page = F.regexp_extract(name, _PAGE, 1).try_cast("long")
+    return (
+        named.where(in_place & ~name.endswith(KEY_SUFFIX))
+        .withColumn("fileKey", key)
+        .withColumn("kind", payload_kind(F.col("fileKey")))
+        .withColumn("pageNo", F.coalesce(page, F.when(F.col("kind") == "season", 1)))
+    )
+
+
+def _file_text(uri: str, missing_ok: bool = False) -> Callable[[Column], Column]:
+    """A column function that reads the file at each path below `uri`. A null path opens nothing."""
+
+    def read(system: fs.FileSystem, path: str) -> bytes | None:
+        try:
+            with system.open_input_stream(path, compression=None) as file:
+                return file.read()
+        except FileNotFoundError:
+            if missing_ok:
+                return None
+            raise
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        if paths.null_count == len(paths):
+            return pa.nulls(len(paths), pa.binary())
+        system, base = fs.FileSystem.from_uri(uri)
+        found = [path and read(system, f"{base}/{path}") for path in paths.to_pylist()]
+        return pa.array(found, pa.binary())
+
+    return lambda path: content(path).cast("string")
 
 
 def _listing(spark: SparkSession, uri: str, places: list[tuple[str, str]]) -> DataFrame:
     """The files in some (feed, folder) places, each place listed by a task of its own."""
-    catalogs, body_suffix, key_suffix = set(CATALOG_KEYS.values()), BODY_SUFFIX, KEY_SUFFIX
-    text, number = pa.string(), pa.int64()
-    types = {"feed": text, "name": text, "spelledKey": text, "bytes": number, "micros": number}
+    types = {"feed": pa.string(), "name": pa.string(), "bytes": pa.int64(), "micros": pa.int64()}
 
     def entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
         if system.get_file_info(folder).type != fs.FileType.Directory:
@@ -142,23 +163,15 @@ def _listing(spark: SparkSession, uri: str, places: list[tuple[str, str]]) -> Da
 
     def rows(feed: str, folder: str) -> Iterator[tuple]:
         system, base = fs.FileSystem.from_uri(uri)
-        place = f"{base}/{feed}/{folder}"
-        for entry in entries(system, place.rstrip("/")):
-            name, key = entry.base_name, None
-            if not entry.is_file or name.startswith(".") or name.endswith(key_suffix):
-                continue
-            stem, suffix, page = name.rpartition(body_suffix)
-            if suffix and (not page or page.removeprefix(".page-").lstrip("-").isdigit()):
-                with system.open_input_stream(place + stem + key_suffix) as file:
-                    key = file.read().decode()
-            elif not folder and name not in catalogs:
-                continue
-            yield feed, folder + name, key, entry.size, entry.mtime_ns // 1000
+        for entry in entries(system, f"{base}/{feed}/{folder}".rstrip("/")):
+            if entry.is_file and not entry.base_name.startswith("."):
+                yield feed, folder + entry.base_name, entry.size, entry.mtime_ns // 1000
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in (place for batch in batches for place in batch["id"].to_pylist()):
             for some in batched(rows(*places[place]), 10_000):
                 yield pa.record_batch(list(map(list, zip(*some))), schema=pa.schema(types))
 
-    schema = "feed STRING, name STRING, spelledKey STRING, bytes BIGINT, micros BIGINT"
-    return spark.range(0, len(places), 1, len(places)).mapInArrow(list_places, schema)
+    schema = "feed STRING, name STRING, bytes BIGINT, micros BIGINT"
+    listed = spark.range(0, len(places), 1, len(places)).mapInArrow(list_places, schema)
+    return listed.withColumn("fetchedAt", F.timestamp_micros("micros")).drop("micros")
