@@ -4,20 +4,23 @@ Two n-gram models are counted, one on a target sample and one on the whole corpu
 in vocabulary, order, smoothing and effective size, so a token's losses differ only by what the two
 texts differ in.
 
-The counts stay a distributed table. The corpus is cut into chunks of word ids; each chunk joins
-its distinct n-grams to that table once, and scores all its tokens from the answers. So the most
-frequent n-gram costs one row per chunk, and no row per token is ever shuffled.
+The vocabulary and the counts stay distributed. The texts are cut into chunks; each chunk sends the
+hashes of its distinct words, and later of its n-grams, to the buckets that add them up, and works
+from the answers. So the most frequent n-gram costs one entry per chunk, and no row per token is
+ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.tasks import (
@@ -29,18 +32,19 @@ from pitchframe.llm.tasks import (
     text_bytes,
     unpack_ids,
 )
-from pitchframe.runtime import materialize
+from pitchframe.runtime import advance, core_count, materialize
 
-# An n-gram is its word ids side by side in one long. No id is 0, so orders cannot be confused.
-_ID_BITS = 21
-_MAX_ORDER = 63 // _ID_BITS
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# No token is spelt like these two, because punctuation marks are tokens of their own.
+_BOUNDARY, _UNKNOWN = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"<end>", b"<unk>"))
+_MAX_ORDER = 3
 _CHUNK_BYTES = 16 << 20
 _TOKENS_AT_ONCE = 1 << 18
+_GRAMS_PER_BUCKET = 1 << 21
 
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
 
+_CHUNK = "doc_ids array<long>, lengths array<long>, words binary, stream binary, size long"
 _SCORES = "doc_id long, n_tokens long, target_bits double, background_bits double, score double"
 
 
@@ -51,7 +55,6 @@ def cross_entropy_difference(
     order: int = 2,
     smoothing: float = 1000.0,
     min_count: int = 2,
-    min_share: float = 1e-5,
 ) -> DataFrame:
     """Score every row of `docs` (doc_id, text) by how much it resembles the texts of `target`.
 
@@ -59,43 +62,36 @@ def cross_entropy_difference(
     target_bits - background_bits: the lower, the more like the target.
 
     Tokens are lower-cased words, single ASCII punctuation marks, and one end mark per text. The
-    vocabulary is the tokens with at least `min_count` occurrences and `min_share` of the target,
-    which bounds its broadcast to 1 / `min_share` entries; all others count as one unknown token.
-    Each order is interpolated with the next lower by a Dirichlet prior of weight `smoothing`. Every
-    n-gram of both tables is counted, and the larger one's counts are scaled to the smaller's size.
-    A token is left out of the background counts that score it. A text that is itself in `target`
-    scores lower for that.
+    vocabulary is every token with at least `min_count` occurrences in the target or in the corpus,
+    however many there are; all others count as one unknown token. Words and n-grams are told by a
+    64-bit hash. Each order is interpolated with the next lower by a Dirichlet prior of weight
+    `smoothing`. Every n-gram of both tables is counted, and the larger one's counts are scaled to
+    the smaller's size. A token is left out of the background counts that score it. A text that is
+    itself in `target` scores lower for that.
 
     A null or empty text is just its end mark. Repeated rows count and score once each, null ids are
     ordinary ids, and other columns are ignored. An empty corpus gives no rows, and an empty target
     gives every row the score 0.
     """
-    if not 1 <= order <= _MAX_ORDER or smoothing <= 0 or min_share < 2 / (1 << _ID_BITS):
-        raise ValueError(f"Needs 1 <= order <= {_MAX_ORDER}, smoothing > 0 and min_share >= 1e-6.")
+    if not 1 <= order <= _MAX_ORDER or smoothing <= 0:
+        raise ValueError(f"Needs 1 <= order <= {_MAX_ORDER} and smoothing > 0.")
     target = ids_and_texts(target.select(F.lit(None).alias("doc_id"), "text"))
-    words = _vocabulary(target, min_count, min_share)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
     of_target, of_corpus = (
-        _chunks(texts, vocabulary, order).withColumn("is_target", F.lit(texts is target))
+        _chunks(texts, order).withColumn("is_target", F.lit(texts is target))
         for texts in (target, ids_and_texts(docs))
     )
     chunks = of_target.union(of_corpus).withColumn("chunk", F.monotonically_increasing_id())
     chunks = materialize(chunks)
+    by_model = dict(chunks.groupBy("is_target").sum("size").collect())
+    sizes = by_model.get(True, 0), by_model.get(False, 0)
 
-    def by_model(column: str) -> list[Column]:
-        return [
-            F.expr(f"coalesce(sum(if(is_target, {column}, 0)), 0) AS target"),
-            F.expr(f"coalesce(sum(if(is_target, 0, {column})), 0) AS background"),
-        ]
-
-    sizes = tuple(chunks.agg(*by_model("size")).first())
-    counts = materialize(_distinct_grams(chunks, order).groupBy("gram").agg(*by_model("count")))
+    chunks = advance(chunks, lambda raw: _in_shared_vocabulary(raw, sum(sizes), min_count))
+    outcomes = round(chunks.agg(F.sum("vocabulary_part")).first()[0] or 0) + 1
     corpus = chunks.where("NOT is_target")
-    answers = _distinct_grams(corpus, order).select("chunk", "gram").join(counts, "gram")
-    outcomes = len(words) + _FIRST_WORD - 1
+    answers = _totals(chunks, order, sum(sizes)).where("NOT is_target")
 
-    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        return _score_chunk(chunk, known, sizes, outcomes, order, smoothing)
+    def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        return _score_chunk(chunk, _read_totals(answered), sizes, outcomes, order, smoothing)
 
     return corpus.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
@@ -115,132 +111,199 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.diff(np.searchsorted(np.flatnonzero(starts), offsets))
 
 
-def _vocabulary(target: DataFrame, min_count: int, min_share: float) -> pa.Array:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words, counts = _tokens(batch["text"])[0].value_counts().flatten()
-            yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
-
-    partial = map_batches(target, count, "word string, count long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    least = max(min_count, min_share * (counts.agg(F.sum("count")).first()[0] or 0))
-    frequent = counts.where(F.col("count") >= least).select("word").toArrow()
-    return frequent["word"].combine_chunks().cast(pa.large_string()).sort()
-
-
 def _padding(order: int) -> int:
     """The boundary marks after each text: its end mark, which is also the next text's context."""
     return max(order - 1, 1)
 
 
-def _chunks(docs: DataFrame, vocabulary: Broadcast, order: int) -> DataFrame:
-    """One row for each stretch of whole documents, with their token ids end to end."""
+def _chunks(docs: DataFrame, order: int) -> DataFrame:
+    """One row for each stretch of whole documents.
+
+    `words` has the hashes of its distinct tokens, and `stream` each token's place among them.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_batches(batches, _CHUNK_BYTES):
-            streams, lengths = [], []
-            for part in text_batches([chunk], 1 << 20):
-                tokens, sizes = _tokens(part["text"])
-                places = pc.index_in(tokens, value_set=vocabulary.value)
-                ids = places.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-                streams.append(np.insert(ids, np.cumsum(sizes).repeat(_padding(order)), _BOUNDARY))
-                lengths.append(sizes)
-            stream = np.concatenate(streams)
+            parts = text_batches([chunk], 1 << 20)
+            tokens, lengths = zip(*(_tokens(part["text"]) for part in parts))
+            tokens, lengths = pa.concat_arrays(tokens).dictionary_encode(), np.concatenate(lengths)
+            spellings = tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+            ends = np.cumsum(lengths).repeat(_padding(order))
+            stream = np.insert(tokens.indices.to_numpy() + 1, ends, 0)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-                    "lengths": pa.array([np.concatenate(lengths)]),
+                    "lengths": pa.array([lengths]),
+                    "words": pa.array([np.insert(words, 0, _BOUNDARY).tobytes()]),
                     "stream": pa.array([pack_ids(stream)]),
                     "size": pa.array([len(stream)]),
                 }
             )
 
-    schema = "doc_ids array<long>, lengths array<long>, stream binary, size long"
-    return map_batches(docs, encode, schema)
+    return map_batches(docs, encode, _CHUNK)
+
+
+def _read_chunk(chunk: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words, stream = (chunk[name][0].as_py() for name in ("words", "stream"))
+    return np.frombuffer(words, np.uint64), unpack_ids(stream)
+
+
+def _in_shared_vocabulary(chunks: DataFrame, tokens: int, min_count: int) -> DataFrame:
+    """The chunks with the unknown token in place of each word that is rare in both tables.
+
+    A chunk owns each known word by its share of the occurrences, so the chunks' `vocabulary_part`
+    adds up to the size of the vocabulary.
+    """
+
+    def rename(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        words, stream = _read_chunk(chunk)
+        distinct, counts = _counted_grams(words, stream, 1)
+        totals = _read_totals(answered)
+        known = (totals.max(axis=0) >= min_count) | (distinct == _BOUNDARY)
+        words = np.where(known[np.searchsorted(distinct, words)], words, _UNKNOWN)
+        chunk = chunk.set_column(chunk.column_names.index("words"), "words", [[words.tobytes()]])
+        part = (counts / totals.sum(axis=0))[known].sum()
+        return chunk.append_column("vocabulary_part", [[part]])
+
+    answers = _totals(chunks, 1, tokens)
+    schema = f"{_CHUNK}, is_target boolean, chunk long, vocabulary_part double"
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(rename, schema)
+
 
+def _scrambled(hashes: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, which makes an n-gram's hash depend on the order of its words."""
+    hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
+    hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
+    return hashes ^ hashes >> 31
 
-def _longest_grams(stream: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The n-gram of full order that ends at each position, a stretch of positions at a time.
+
+def _grams(words: np.ndarray, stream: np.ndarray, order: int) -> Iterator[list[np.ndarray]]:
+    """The n-grams of each order that end in a stretch of positions, or at the one before it.
 
     The stream is read as a ring, so an n-gram occurs as often as it is a longer one's context.
     """
     for start in range(0, len(stream), _TOKENS_AT_ONCE):
         stop = min(start + _TOKENS_AT_ONCE, len(stream))
-        ids = stream.take(np.arange(start - order + 1, stop), mode="wrap")
-        grams = np.zeros(stop - start, np.int64)
-        for place in range(order):
-            grams = grams << _ID_BITS | ids[place : place + len(grams)]
-        yield grams
+        grams = [words[stream.take(np.arange(start - order, stop), mode="wrap")]]
+        for size in range(1, order):
+            grams.append(_scrambled(grams[-1][:-1]) + grams[0][size:])
+        yield [each[start - stop - 1 :] for each in grams]
+
 
+def _counted_grams(
+    words: np.ndarray, stream: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all orders, sorted, and how often each occurs."""
+    grams = np.concatenate([each[1:] for found in _grams(words, stream, order) for each in found])
+    grams.sort()
+    bounds = _run_bounds(grams)
+    return grams[bounds[:-1]], np.diff(bounds)
 
-def _last_words(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & (1 << _ID_BITS * count) - 1
 
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
-def _counted_grams(stream: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, from the highest: its distinct n-grams, and how often each occurs."""
-    grams, counts = np.unique_counts(np.concatenate(list(_longest_grams(stream, order))))
-    yield grams, counts
-    for size in range(order - 1, 0, -1):
-        grams, codes = np.unique_inverse(_last_words(grams, size))
-        counts = np.bincount(codes, counts).astype(np.int64)
-        yield grams, counts
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit counts or gaps between sorted hashes, compressed a byte plane at a time."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    blocks = [
+        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in planes
+    ]
+    return b"".join([*blocks, stream.flush()])
 
-def _distinct_grams(chunks: DataFrame, order: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, is_target, stream in zip(*batch.columns):
-                for grams, counts in _counted_grams(unpack_ids(stream.as_py()), order):
-                    yield pa.record_batch(
-                        {
-                            "chunk": pa.repeat(chunk, len(grams)),
-                            "is_target": pa.repeat(is_target, len(grams)),
-                            "gram": grams,
-                            "count": counts,
-                        }
-                    )
 
-    schema = "chunk long, is_target boolean, gram long, count long"
-    return map_batches(chunks.select("chunk", "is_target", "stream"), count, schema)
+def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The packed numbers of each row."""
+    parts = map(zstandard.decompress, column.to_pylist())
+    return [np.frombuffer(part, np.uint8).reshape(8, -1).T.ravel().view("<i8") for part in parts]
+
+
+def _totals(chunks: DataFrame, order: int, tokens: int) -> DataFrame:
+    """How often the target and the corpus have each chunk's n-grams, in one row per bucket.
+
+    A bucket is a range of hashes. Their number grows with the `tokens` of all chunks.
+    """
+    buckets = max(core_count(chunks), tokens * order // _GRAMS_PER_BUCKET)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            grams, counts = _counted_grams(*_read_chunk(chunk), order)
+            homes = ((grams >> 32) * buckets >> 32).astype(np.int32)
+            bounds = _run_bounds(homes)
+            parts = [slice(*ends) for ends in pairwise(bounds)]
+            yield pa.record_batch(
+                {
+                    "chunk": pa.repeat(chunk["chunk"][0], len(parts)),
+                    "is_target": pa.repeat(chunk["is_target"][0], len(parts)),
+                    "bucket": homes[bounds[:-1]],
+                    "grams": [_pack(np.diff(grams[part], prepend=np.uint64(0))) for part in parts],
+                    "counts": [_pack(counts[part]) for part in parts],
+                }
+            )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        grams = [gaps.view(np.uint64).cumsum() for gaps in _unpack(asked["grams"])]
+        lengths, counts = list(map(len, grams)), np.concatenate(_unpack(asked["counts"]))
+        _, codes = np.unique_inverse(np.concatenate(grams))
+        in_target = asked["is_target"].to_numpy().repeat(lengths)
+        answers = asked.select(["chunk", "is_target", "bucket"])
+        for model, counted in (("target", in_target), ("background", ~in_target)):
+            totals = np.split(np.bincount(codes, counts * counted)[codes], np.cumsum(lengths)[:-1])
+            answers = answers.append_column(model, [list(map(_pack, totals))])
+        return answers
+
+    keys = "chunk long, is_target boolean, bucket int"
+    texts = chunks.select("chunk", "is_target", "words", "stream")
+    questions = map_batches(texts, ask, f"{keys}, grams binary, counts binary")
+    by_bucket = questions.repartitionById(buckets, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(answer, f"{keys}, target binary, background binary")
+
+
+def _read_totals(answered: pa.Table) -> np.ndarray:
+    """One chunk's rows of `_totals`, as target and background counts of its sorted n-grams."""
+    answered = answered.sort_by("bucket")
+    return np.stack([np.hstack(_unpack(answered[model])) for model in ("target", "background")])
 
 
 def _score_chunk(
     chunk: pa.Table,
-    known: pa.Table,
+    totals: np.ndarray,
     sizes: tuple[int, int],
     outcomes: int,
     order: int,
     smoothing: float,
 ) -> pa.Table:
-    stream = unpack_ids(chunk["stream"][0].as_py())
+    words, stream = _read_chunk(chunk)
     lengths = chunk["lengths"][0].values.to_numpy()
-    known = known.take(np.argsort(known["gram"].to_numpy())).combine_chunks()
-    known_grams = known["gram"].to_numpy()
+    known_grams = _counted_grams(words, stream, order)[0]
     starts, n_tokens = offsets_of(lengths + _padding(order)), lengths + 1
 
-    def losses(grams: np.ndarray) -> Iterator[np.ndarray]:
-        """The bits that each n-gram's last word costs under the target, then the background."""
-        endings, contexts = (
-            [np.searchsorted(known_grams, _last_words(each, size + 1)) for size in range(longest)]
-            for each, longest in ((grams, order), (grams >> _ID_BITS, order - 1))
-        )
-        for model, size, own in zip(("target", "background"), sizes, (0, 1)):
-            counts, scale = known[model].to_numpy(), min(sizes) / max(size, 1)
-            chance = 1 / outcomes
+    def losses(grams: list[np.ndarray], scored: np.ndarray) -> Iterator[np.ndarray]:
+        """The bits that each scored token costs under the target, then the background."""
+        places = [
+            np.searchsorted(known_grams, distinct)[codes]
+            for distinct, codes in map(np.unique_inverse, grams)
+        ]
+        endings = [rows[1:][scored] for rows in places]
+        contexts = [rows[:-1][scored] for rows in places[:-1]]
+        for counts, size, own in zip(totals, sizes, (0, 1)):
+            scale, chance = min(sizes) / max(size, 1), 1 / outcomes
             for rows, total in zip(endings, [size, *(counts[rows] for rows in contexts)]):
                 seen, trials = (counts[rows] - own) * scale, (total - own) * scale
                 chance = (seen + smoothing * chance) / (trials + smoothing)
             yield -np.log2(chance)
 
     bits = np.zeros((2, len(lengths)))
-    for stretch, grams in enumerate(_longest_grams(stream, order)):
-        positions = stretch * _TOKENS_AT_ONCE + np.arange(len(grams))
+    for stretch, grams in enumerate(_grams(words, stream, order)):
+        positions = stretch * _TOKENS_AT_ONCE + np.arange(len(grams[0]) - 1)
         owners = np.searchsorted(starts, positions, "right") - 1
         scored = positions - starts[owners] < n_tokens[owners]
-        distinct, codes = np.unique(grams[scored], return_inverse=True)
-        for total, loss in zip(bits, losses(distinct)):
-            total += np.bincount(owners[scored], loss[codes], len(lengths))
+        for total, loss in zip(bits, losses(grams, scored)):
+            total += np.bincount(owners[scored], loss, len(lengths))
     target, background = bits / n_tokens
     return pa.table(
         {

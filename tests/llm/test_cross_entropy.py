@@ -21,8 +21,9 @@ def plain_scores(corpus, target, order, smoothing=1000.0):
     def words(text):
         return re.findall(r"[0-9a-z\x80-\U0010ffff]+|[^ \t-\r]", (text or "").lower())
 
-    seen = Counter(word for text in target for word in words(text))
-    vocabulary = {word for word, count in seen.items() if count >= 2}
+    tables = target, [text for _, text in corpus]
+    seen = [Counter(word for text in texts for word in words(text)) for texts in tables]
+    vocabulary = {word for counts in seen for word, count in counts.items() if count >= 2}
     marks = ["<end>"] * max(order - 1, 1)
 
     def padded(text):
@@ -73,6 +74,16 @@ def test_a_text_that_is_scored_in_several_stretches_keeps_its_contexts(spark, or
     assert_same_rows(rows(scored), list(plain_scores(corpus, TARGET, order)))
 
 
+def test_rare_words_stay_apart_however_large_the_target_is(spark):
+    target = [*(prose(seed, 25_000) for seed in range(10)), "seldom seldom"]
+    corpus = list(enumerate(["seldom", "seldom", "elsewhere", "elsewhere", "once", prose(20, 500)]))
+    scored = cross_entropy_difference(documents(spark, corpus), documents(spark, enumerate(target)))
+    found = sorted(rows(scored))
+    in_target, only_in_corpus, unknown = (found[doc_id][-1] for doc_id in (0, 2, 4))
+    assert in_target < only_in_corpus != unknown
+    assert_same_rows(found, list(plain_scores(corpus, target, 2)))
+
+
 def test_texts_like_the_target_score_lowest(spark):
     corpus = [(seed, prose(500 + seed, 120, "en" if seed < 10 else "fr")) for seed in range(40)]
     scored = cross_entropy_difference(documents(spark, corpus), documents(spark, enumerate(TARGET)))
