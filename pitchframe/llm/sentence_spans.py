@@ -10,7 +10,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,33 +39,43 @@ class SpanRule:
     """Which runs of sentences are long enough that a repeat is no accident.
 
     A run needs `sentences` sentences with `min_words` words together, since a few very short ones
-    recur by chance. Fewer sentences do if they have `long_words` words.
+    recur by chance. Fewer sentences do if they have `long_words` words, counting those that follow
+    or precede them in a neighbouring sentence. Only the whole sentences of a span are ever cut.
     """
 
     sentences: int = 3
-    min_words: int = 16
-    long_words: int = 25
+    min_words: int = 8
+    long_words: int = 16
 
     def __post_init__(self):
         if self.sentences < 1 or self.long_words < 1:
             raise ValueError("A span needs at least one sentence and one word.")
 
-    def spans(self, words: Sequence[int]) -> list[tuple[int, int]]:
-        """(first, end) of the shortest such run from each sentence, and up to each sentence.
+    def spans(self, words: Sequence[int]) -> list[tuple[int, int, int, int]]:
+        """The shortest such run from each sentence, and up to each sentence.
 
-        Together they cover every sentence of any longer run, so a repeated passage goes whole.
+        Each is the (start, stop) of its words and the (first, end) of its whole sentences. Together
+        they cover every sentence of any longer run, and every whole sentence of a passage of twice
+        `long_words` words, even if that begins and ends in mid-sentence.
         """
         before = [0, *accumulate(words)]
         spans = set()
-        for at, count in enumerate(before):
-            end = max(at + self.sentences, bisect_left(before, count + self.min_words))
-            end = min(end, bisect_left(before, count + self.long_words))
-            if end < len(before):
-                spans.add((at, end))
-            first = min(at - self.sentences, bisect_right(before, count - self.min_words) - 1)
-            first = max(first, bisect_right(before, count - self.long_words) - 1)
-            if first >= 0:
-                spans.add((first, at))
+        for at, (start, stop) in enumerate(pairwise(before)):
+            if stop - start >= self.long_words:
+                spans.add((start, stop, at, at + 1))
+                continue
+            end = max(at + self.sentences, bisect_left(before, start + self.min_words))
+            reach = start + self.long_words
+            if end < len(before) and before[end] <= reach:
+                spans.add((start, before[end], at, end))
+            elif reach <= before[-1]:
+                spans.add((start, reach, at, bisect_right(before, reach) - 1))
+            first = min(at + 1 - self.sentences, bisect_right(before, stop - self.min_words) - 1)
+            reach = stop - self.long_words
+            if first >= 0 and before[first] >= reach:
+                spans.add((before[first], stop, first, at + 1))
+            elif reach >= 0:
+                spans.add((reach, stop, bisect_left(before, reach), at + 1))
         return sorted(spans)
 
 
@@ -106,10 +116,10 @@ def _hashed_spans(keyed: DataFrame, rule: SpanRule) -> DataFrame:
 
     def spans_of(text: str) -> Iterator[tuple[int, int, int, int, bool]]:
         sentences = [text[start:end].split() for start, end in pairwise(sentence_bounds(text))]
-        contents = [" ".join(words).encode() for words in sentences]
+        words = list(chain.from_iterable(sentences))
         seen = set()
-        for first, end in rule.spans(list(map(len, sentences))):
-            content = b" ".join(contents[first:end])
+        for start, stop, first, end in rule.spans(list(map(len, sentences))):
+            content = " ".join(words[start:stop]).encode()
             key = xxhash.xxh3_64_intdigest(content), len(content)
             yield *key, first, end, key in seen
             seen.add(key)

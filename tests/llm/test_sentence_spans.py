@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 from pitchframe.llm import queries, remove_repeated_spans
 from pitchframe.llm.sentence_spans import SpanRule, sentence_bounds
@@ -26,6 +26,13 @@ def plain_texts(corpus, rule=SpanRule()):
             if several or len(words) >= rule.long_words:
                 gone.update(range(first, end) if words in seen else ())
                 seen.add(words)
+        edges = [0, *accumulate(len(each.split()) for each in sentences)]
+        for start in range(edges[-1] - rule.long_words + 1):
+            stop = start + rule.long_words
+            words = " ".join(text.split()[start:stop])
+            inside = [at for at, (a, b) in enumerate(pairwise(edges)) if start <= a and b <= stop]
+            gone.update(inside if words in seen else ())
+            seen.add(words)
         kept = "".join(each for at, each in enumerate(sentences) if at not in gone)
         yield doc_id, text[: len(text) - len(text.lstrip())] + kept, len(sentences), len(gone)
 
@@ -60,6 +67,34 @@ def test_a_shared_passage_stays_only_where_it_is_first(spark):
         assert result[seed]["removed_chars"] == len(passage) + 1
 
 
+def test_a_repeated_line_of_three_short_sentences_goes(spark):
+    line = "All rights are kept here. Share. Sign up.\n"
+    parts = [(f"{prose(seed, 40)}\n", prose(100 + seed, 30)) for seed in range(10)]
+    corpus = list(enumerate(map(line.join, parts)))
+    result = remove_repeated_spans(documents(spark, corpus))
+    expected = [corpus[0], *enumerate(map("".join, parts[1:]), 1)]
+    assert_same_rows(rows(result, "doc_id", "text"), expected)
+
+
+def test_a_passage_that_begins_and_ends_in_mid_sentence_loses_its_whole_sentences(spark):
+    def clause(seed: int, words: int) -> str:
+        return prose(seed, words).replace(".", "").lower()
+
+    corpus = [(1000 + seed, prose(1000 + seed, 200)) for seed in range(40)]
+    expected = list(corpus)
+    for size in range(1, 41):
+        around, whole = 51 + size % 10 - size, f"{clause(size, size)}. "
+        ahead = random.Random(size).randrange(1, around)
+        opening, closing = clause(100 + size, ahead), clause(200 + size, around - ahead)
+        for doc_id, stays in ((300 + size, whole), (400 + size, "")):
+            head = f"{clause(doc_id, 7)} {opening}. "
+            tail = f"{closing} {prose(200 + doc_id, 30)}"
+            corpus.append((doc_id, head + whole + tail))
+            expected.append((doc_id, head + stays + tail))
+    result = remove_repeated_spans(documents(spark, corpus))
+    assert_same_rows(rows(result, "doc_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     passage, long = prose(1, 60), prose(2, 150_000)
     untouched = [*enumerate(ODD_TEXTS), (50, passage), (50, passage), (60, long)]
