@@ -2,7 +2,7 @@
 
 Document i has n_i tokens and posteriors p_i. Taken at the rate r_i, it adds r_i n_i p_i to the
 domains' expected token totals. The rates minimise the squared gap between those totals and their
-targets, subject to 0 <= r_i <= max_rate, by accelerated projected gradient descent.
+targets, subject to r_i >= 0, by accelerated projected gradient descent.
 
 A gradient step moves every rate by p_i . step, where the step has one entry per domain. So the
 list of steps is the whole state of the solver: tasks replay it to get their rates, and nothing per
@@ -11,6 +11,8 @@ document is rewritten, shuffled or collected.
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -89,7 +91,7 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_iterations: int = 50,
     seed: int = 0,
@@ -99,8 +101,8 @@ def fit_mixture(
     The mix is to have `size` times the corpus's tokens, counted as words between ASCII white space.
     A class without a weight keeps its natural share, and the others divide the rest. The solver
     stops when no total is off by more than `tolerance` of all tokens, or when it gains no more.
-    Targets that `max_rate` puts out of reach are approached as far as possible; compare `expected`
-    with `target` to see it.
+    Rates have no upper bound unless `max_rate` gives one. Targets that are out of reach are
+    approached as far as possible, and a warning states the gap between `expected` and `target`.
 
     A null text is empty. An empty text has the priors as posteriors and adds no tokens. Repeated
     rows count once each and draw the same number of copies, null ids are ordinary ids, other
@@ -133,6 +135,9 @@ def fit_mixture(
         [expected] = token_totals(lambda posteriors: _replay(steps, posteriors, max_rate), 1)
         if abs(expected - target).max() <= slack or abs(expected - earlier).max() <= slack / 10:
             break
+    if (gap := abs(expected - target).max()) > slack:
+        message = f"The mix misses a domain's target by {gap:.1f} of {target.sum():.0f} tokens."
+        warnings.warn(message, stacklevel=2)
     return Mixture(classifier, memberships, tuple(steps), max_rate, seed, natural, target, expected)
 
 

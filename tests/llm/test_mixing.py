@@ -56,9 +56,17 @@ def test_expected_totals_meet_the_targets(spark, classifier):
     assert reached[3] == pytest.approx(0.8 * mixture.natural[3], rel=1e-2)
 
 
+def test_a_rare_domain_reaches_its_weight(spark, classifier):
+    mixture = fit_mixture(documents(spark, enumerate(TEXTS[:173])), classifier, WEIGHTS)
+    assert mixture.natural[2] < 0.03 * mixture.natural.sum()
+    reached = totals(mixture)[:3]
+    assert reached / reached.sum() == pytest.approx(list(WEIGHTS.values()), abs=1e-3)
+
+
 def test_rates_stay_in_bounds_when_the_targets_are_out_of_reach(spark, classifier):
     docs, weights = documents(spark, enumerate(TEXTS)), {"en": 0, "de": 0, "fr": 1}
-    mixture = fit_mixture(docs, classifier, weights, max_rate=2.0)
+    with pytest.warns(UserWarning, match="misses a domain's target"):
+        mixture = fit_mixture(docs, classifier, weights, max_rate=2.0)
     rates = [rate for _, rate in sorted(rows(mixture.rates(), "doc_id", "rate"))]
     wanted = [{"fr": 2.0, "es": 1.0}.get(lang, 0.0) for lang in LANGUAGES]
     assert 0 <= min(rates) and max(rates) <= 2 and rates == pytest.approx(wanted, abs=0.01)
