@@ -21,6 +21,10 @@ from pitchframe.operators.results import (
 )
 from pitchframe.runtime import as_lookup, materialize
 
+_DRAWS_PER_BLOCK = 10_000_000
+# Each block gets a copy of its group's pairings, which fewer seasons would not be worth.
+_LEAST_SEASONS_PER_BLOCK = 250
+
 
 def season_forecast(matches: DataFrame, simulations: int = 25_000) -> DataFrame:
     """Per team of each group with matches to play: its expected points and chances at both ends.
@@ -28,7 +32,8 @@ def season_forecast(matches: DataFrame, simulations: int = 25_000) -> DataFrame:
     `matches` has the `RESULT_INPUTS`. A remaining match is drawn as often as its league's results
     are, and otherwise won as the teams' latest Elo ratings expect. Expected points are exact. The
     chances come from simulated seasons, with a standard error of at most 0.5 / sqrt(`simulations`);
-    teams level on points share a place. A task gets one row per pairing, not per match.
+    teams level on points share a place. A task gets one row per pairing, not per match, and the
+    seasons of a group with many matches are simulated in blocks, by many tasks.
     """
     identified = matches.where("matchId IS NOT NULL")
     latest = materialize(keep_latest(identified, ["matchId"], RECORD_ORDER))
@@ -46,10 +51,27 @@ def season_forecast(matches: DataFrame, simulations: int = 25_000) -> DataFrame:
         F.expr("coalesce(sum(remaining), 0) AS remaining"),
         F.expr("coalesce(sum(points), 0) + coalesce(sum(gain), 0) AS expectedPoints"),
     )
-    stacked = union_batches(teams, pairings).withColumn("seed", F.xxhash64(*TABLE_KEYS))
+    blocks = as_lookup(_blocks(pairings, simulations))
+    stacked = union_batches(teams, pairings).join(blocks, list(TABLE_KEYS))
     columns = ", ".join(f"{name} {kind}" for name, kind in teams.dtypes)
     schema = f"{columns}, firstChance DOUBLE, lastChance DOUBLE"
-    return apply_to_bundles(materialize(stacked), "seed", _simulator(teams, simulations), schema)
+    shares = apply_to_bundles(materialize(stacked), "seed", _simulator(teams, simulations), schema)
+    return shares.groupBy(*TABLE_KEYS, "teamId").agg(
+        *(F.max(name).alias(name) for name in ("points", "remaining", "expectedPoints")),
+        *(F.sum(name).alias(name) for name in ("firstChance", "lastChance")),
+    )
+
+
+def _blocks(pairings: DataFrame, simulations: int) -> DataFrame:
+    """Each group's blocks, with a `seed` each and `seasons` that add up to `simulations`."""
+    wanted = F.ceil(F.sum("remaining") * simulations / _DRAWS_PER_BLOCK)
+    most = F.lit(max(simulations // _LEAST_SEASONS_PER_BLOCK, 1))
+    groups = pairings.groupBy(*TABLE_KEYS).agg(F.least(wanted, most).alias("blocks"))
+    return groups.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").select(
+        *TABLE_KEYS,
+        F.xxhash64(*TABLE_KEYS, "block").alias("seed"),
+        F.expr(f"({simulations} + block) DIV blocks AS seasons"),
+    )
 
 
 def _pairings(latest: DataFrame, results: DataFrame) -> DataFrame:
@@ -78,7 +100,7 @@ def _pairings(latest: DataFrame, results: DataFrame) -> DataFrame:
 
 def _simulator(teams: DataFrame, simulations: int):
     """The task function, for bundles that stack the rows of `teams` and their pairings."""
-    keys, columns, win, draw = list(TABLE_KEYS), teams.columns, POINTS_FOR_WIN, POINTS_FOR_DRAW
+    keys, columns, win, draw = [*TABLE_KEYS, "seed"], teams.columns, POINTS_FOR_WIN, POINTS_FOR_DRAW
 
     def forecast(group: pd.DataFrame) -> pd.DataFrame:
         table = group[group["teamId"].notna()].sort_values("teamId")[columns]
@@ -86,9 +108,9 @@ def _simulator(teams: DataFrame, simulations: int):
         seats = {team: seat for seat, team in enumerate(table["teamId"])}
         chance = np.random.default_rng(int(group["seed"].iloc[0]) % 2**64)
         first, last = np.zeros((2, len(table)))
-        at_once = max(4_000_000 // len(table), 1)
-        for done in range(0, simulations, at_once):
-            seasons = min(at_once, simulations - done)
+        in_block, at_once = int(group["seasons"].iloc[0]), max(4_000_000 // len(table), 1)
+        for done in range(0, in_block, at_once):
+            seasons = min(at_once, in_block - done)
             points = np.repeat(table["points"].to_numpy(np.int64)[:, None], seasons, axis=1)
             for pairing in fixtures.itertuples():
                 for _ in range(pairing.remaining):

@@ -8,6 +8,8 @@ from itertools import product
 
 import pytest
 
+from pitchframe.analytics import forecast
+from pitchframe.operators.groups import apply_to_bundles
 from pitchframe.plans import results
 from tests.builders import sw_page, sw_record, write_tables
 from tests.compare import rows
@@ -59,3 +61,22 @@ def test_the_forecast_equals_the_enumeration_of_all_outcomes(spark, tmp_path):
     for _, team, _, _, mean, *chances in found:
         assert mean == pytest.approx(expected[team][0])
         assert chances == pytest.approx(expected[team][1:], abs=0.015)
+
+
+def test_a_group_with_many_matches_is_simulated_in_blocks(spark, tmp_path, monkeypatch):
+    units = []
+
+    def counting_units(stacked, key, *arguments):
+        units.append(stacked.select(key).distinct().count())
+        return apply_to_bundles(stacked, key, *arguments)
+
+    monkeypatch.setattr(forecast, "apply_to_bundles", counting_units)
+    fixtures = [("A", "B"), ("B", "A")] * 500
+    listed = [in_group(sw_record(f"r{n}", *m, status="Fixture")) for n, m in enumerate(fixtures)]
+    tables = write_tables(tmp_path, sw_season_files=[sw_page(1, listed)])
+    figures = "remaining", "expectedPoints", "firstChance", "lastChance"
+    remaining, means, *ends = zip(*rows(results.season_forecast(spark, tables), *figures))
+    assert units[0] > 1
+    assert remaining == (1000, 1000) and means == pytest.approx([1500, 1500])
+    for chances in ends:
+        assert sum(chances) == pytest.approx(1) and chances == pytest.approx([0.5, 0.5], abs=0.015)
