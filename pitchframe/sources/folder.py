@@ -38,6 +38,7 @@ _PLAIN_NAME = r"(?s)(?!.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
 _BYTES_PER_TASK = 32 << 20
 _OPEN_COST_BYTES = 4 << 10
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LISTED = "feed STRING, name STRING, bytes BIGINT, micros BIGINT"
 _PAYLOAD = ("feed", "fileKey", "pageNo", "kind", "bytes", "body", "fetchedAt")
 
 
@@ -66,7 +67,8 @@ def scan_payloads(
     folders = [_FOLDERS[kind]] if kind else _FOLDERS.values()
     places = [(name, folder) for name in ([feed] if feed else FEEDS) for folder in folders]
     names = _listing(spark, uri, places)
-    listing = materialize(_with_keys(names.repartition(core_count(names), "name"), uri))
+    landed = _with_status(names.repartition(core_count(names), "name"), uri)
+    listing = materialize(_with_keys(landed, uri))
     work = listing.agg(F.sum(F.col("bytes") + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(core_count(listing), math.ceil(work / _BYTES_PER_TASK))
     body = _file_text(uri)(F.concat_ws("/", "feed", "name"))
@@ -147,31 +149,52 @@ def _file_text(uri: str, missing_ok: bool = False) -> Callable[[Column], Column]
 
 
 def _listing(spark: SparkSession, uri: str, places: list[tuple[str, str]]) -> DataFrame:
-    """The files in some (feed, folder) places, each place listed by a task of its own."""
+    """The names in some (feed, folder) places, each place listed by a task of its own.
+
+    Sizes and times are null unless the listing brings them along, as a remote one does.
+    """
     types = {"feed": pa.string(), "name": pa.string(), "bytes": pa.int64(), "micros": pa.int64()}
 
-    def entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    def entries(system: fs.FileSystem, folder: str) -> Iterator[tuple]:
         if system.get_file_info(folder).type != fs.FileType.Directory:
             return
         if not isinstance(system, fs.LocalFileSystem):
-            yield from system.get_file_info(fs.FileSelector(folder))
+            for entry in system.get_file_info(fs.FileSelector(folder)):
+                if entry.is_file:
+                    yield entry.base_name, entry.size, entry.mtime_ns // 1000
             return
         # A mounted folder can be read a piece at a time.
         with os.scandir(folder) as found:
-            for some in batched(found, 10_000):
-                yield from system.get_file_info([entry.path for entry in some])
+            yield from ((entry.name, None, None) for entry in found)
 
     def rows(feed: str, folder: str) -> Iterator[tuple]:
         system, base = fs.FileSystem.from_uri(uri)
-        for entry in entries(system, f"{base}/{feed}/{folder}".rstrip("/")):
-            if entry.is_file and not entry.base_name.startswith("."):
-                yield feed, folder + entry.base_name, entry.size, entry.mtime_ns // 1000
+        for name, *status in entries(system, f"{base}/{feed}/{folder}".rstrip("/")):
+            if not name.startswith("."):
+                yield feed, folder + name, *status
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in (place for batch in batches for place in batch["id"].to_pylist()):
             for some in batched(rows(*places[place]), 10_000):
                 yield pa.record_batch(list(map(list, zip(*some))), schema=pa.schema(types))
 
-    schema = "feed STRING, name STRING, bytes BIGINT, micros BIGINT"
-    listed = spark.range(0, len(places), 1, len(places)).mapInArrow(list_places, schema)
+    return spark.range(0, len(places), 1, len(places)).mapInArrow(list_places, _LISTED)
+
+
+def _with_status(names: DataFrame, uri: str) -> DataFrame:
+    """The files among some listed names, all with their `bytes` and `fetchedAt`."""
+
+    def described(batch: pa.RecordBatch) -> Iterator[dict]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for row in batch.to_pylist():
+            if row["bytes"] is not None:
+                yield row
+            elif (entry := system.get_file_info(f"{base}/{row['feed']}/{row['name']}")).is_file:
+                yield row | {"bytes": entry.size, "micros": entry.mtime_ns // 1000}
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(described(batch)), batch.schema)
+
+    listed = names.mapInArrow(describe, _LISTED)
     return listed.withColumn("fetchedAt", F.timestamp_micros("micros")).drop("micros")

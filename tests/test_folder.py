@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 from pitchframe import SwReader
+from pitchframe.runtime import materialize
+from pitchframe.sources import folder
 from pitchframe.sources.folder import scan_payloads, stream_payloads
 from pitchframe.streaming import events
 from tests.builders import event, event_file_key, write_tables
@@ -53,6 +55,21 @@ def test_only_catalogues_count_at_the_top_of_a_feed(spark, tmp_path):
     assert dict(rows(scanned, "fileKey", "body")) == {"leagues.json": "{}", "other.json": "[]"}
 
 
+def test_sizes_are_asked_for_only_after_the_names_are_listed(spark, tmp_path, monkeypatch):
+    root = land(tmp_path, {"events/a": "1", "events/empty": "", "events/nested/b": "2"})
+    (tmp_path / "sw/events/dangling").symlink_to(tmp_path / "nowhere")
+    list_names = folder._listing
+
+    def list_then_grow(*arguments):
+        names = materialize(list_names(*arguments))
+        land(tmp_path, {"events/a": "12345"})
+        return names
+
+    monkeypatch.setattr(folder, "_listing", list_then_grow)
+    scanned = scan_payloads(spark, root, "sw", "events")
+    assert dict(rows(scanned, "fileKey", "bytes")) == {"events/a": 5, "events/empty": 0}
+
+
 def test_a_stream_ingests_the_events_of_a_match_with_a_very_long_name(spark, tmp_path):
     match = "Long " * 60 + "Name vs B"
     contents = {
