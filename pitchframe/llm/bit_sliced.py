@@ -3,25 +3,31 @@
 The index keeps, for each block of rows, one bitmap per bit of each quantised attribute. A query's
 scores come out in the same form, by adding shifted bitmaps with AND, OR and XOR. The best rows are
 then found from the most significant slice downwards, and only their scores are ever read out.
-
-Queries come in batches, and a block meets a batch in one task. Neither side is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pitchframe.llm.tasks import lists_as_matrix, map_batches
-from pitchframe.runtime import conclude, core_count, materialize
+from pitchframe.llm.vector_tiles import (
+    as_queries,
+    best_hits,
+    build_index,
+    long_or_null,
+    quantised,
+    scaled_vectors,
+    score_key,
+    search_tiles,
+    unbounded_integers,
+)
 
-_BLOCK = "ids array<long>, floors array<long>, depth int, slices binary"
-_HITS = "query long, query_id long, vec_id long, score long"
+_BLOCK = "ids array<long>, floors array<double>, depth int, slices binary"
+_HITS = "query long, query_id long, vec_id long, key binary, score long"
 
 
 def top_inner_products(
@@ -32,52 +38,38 @@ def top_inner_products(
     scale: float = 256.0,
     exclude_self: bool = True,
     block_rows: int = 16_384,
-    query_rows: int = 256,
+    query_rows: int = 2_048,
 ) -> DataFrame:
     """The `k` rows of `vectors` with the highest inner product, for each row of `queries`.
 
     Both tables have (vec_id, embedding), and a component x counts as floor(`scale` * x). Returns
     query_id, rank from 1, vec_id and the exact integer score. Ties go to the lesser vec_id, and of
     fewer than `k` candidates all are returned. `exclude_self` leaves out rows with the query's id.
+    At the default sizes a block of the index and a batch of queries have about as many bytes.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its
-    quantised length reaches 2^31, beyond which a score might not fit a long. Shorter vectors count
-    as padded with zeros. Repeated rows are separate candidates and separate queries. Other columns
-    are ignored, and if either table is empty there are no rows.
+    Vectors of any magnitude are ranked exactly; a score that no long can hold is shown as null. A
+    row takes no part if its id or vector is null, or a scaled component is null or not finite.
+    Shorter vectors count as padded with zeros. Repeated rows are separate candidates and separate
+    queries. Other columns are ignored, and if either table is empty there are no rows.
     """
     if min(k, block_rows, query_rows) < 1:
         raise ValueError("k and the block sizes must be positive.")
-    index = conclude(lambda: _index(materialize(_quantised(vectors, scale)), block_rows))
-    asked = materialize(
-        _quantised(queries, scale).withColumn("query", F.monotonically_increasing_id())
-    )
-    blocks, batches = max(index.count(), 1), max(math.ceil(asked.count() / query_rows), 1)
-
-    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
-        hits = [np.zeros((4, 0), np.int64)]
-        if len(block) and len(batch):
-            sliced = SlicedBlock.from_row(block)
-            weights = lists_as_matrix(batch["values"], len(sliced.floors))[:, : len(sliced.floors)]
-            for query, id_, row in zip(batch["query"].to_numpy(), batch["id"].to_numpy(), weights):
-                ids, scores = sliced.top(row, k, id_ if exclude_self else None)
-                hits.append(np.array(np.broadcast_arrays(query, id_, ids, scores)))
-        return pa.table(list(np.hstack(hits)), ["query", "query_id", "vec_id", "score"])
-
-    def in_tiles(rows: DataFrame, **places: Column) -> GroupedData:
-        # The rows are few for the work in them, so Spark must not merge their partitions by size.
-        placed = rows.withColumns(places).withColumn("tile", F.expr(f"batch * {blocks}L + block"))
-        tasks = min(blocks * batches, 64 * core_count(rows))
-        return placed.repartition(tasks, "tile").groupBy("tile")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    tiles = in_tiles(_numbered(index), batch=every(batches)).cogroup(
-        in_tiles(asked, block=every(blocks), batch=F.pmod(F.xxhash64("query"), F.lit(batches)))
-    )
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    ranked = tiles.applyInArrow(search, _HITS).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return SlicedBlock.from_values(rows["id"].to_numpy(), _integers(quantised(rows))).to_row()
+
+    def search(block: pa.Table, batch: pa.Table) -> Iterator[tuple]:
+        sliced = SlicedBlock.from_row(block)
+        asked = batch["query"].to_pylist(), batch["id"].to_pylist()
+        for query, id_, weights in zip(*asked, quantised(batch, len(sliced.floors))):
+            found = sliced.top(_integers(weights), k, id_ if exclude_self else None)
+            for vec_id, score in zip(*found):
+                yield query, id_, vec_id, score_key(score), long_or_null(score)
+
+    index = build_index(scaled_vectors(vectors, scale), block_rows, pack, _BLOCK)
+    numbered = as_queries(scaled_vectors(queries, scale))
+    hits = search_tiles(index, numbered, query_rows, search, _HITS)
+    return best_hits(hits, k, "query").select("query_id", "rank", "vec_id", "score")
 
 
 class SlicedBlock:
@@ -103,22 +95,21 @@ class SlicedBlock:
         """The inverse of `to_row`."""
         ids, floors = (table[name][0].values.to_numpy() for name in ("ids", "floors"))
         shape = len(floors), table["depth"][0].as_py(), math.ceil(len(ids) / 64)
-        return cls(ids, floors, np.frombuffer(table["slices"][0].as_py(), "<u8").reshape(shape))
+        slices = np.frombuffer(table["slices"][0].as_py(), "<u8").reshape(shape)
+        return cls(ids, _integers(floors), slices)
 
     def to_row(self) -> pa.RecordBatch:
         """The block as one row of the index table."""
         return pa.record_batch(
             {
                 "ids": [self.ids],
-                "floors": [self.floors],
+                "floors": [self.floors.astype(float)],
                 "depth": pa.array([self.slices.shape[1]], pa.int32()),
                 "slices": [self.slices.tobytes()],
             }
         )
 
-    def top(
-        self, weights: np.ndarray, k: int, excluded: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, weights: np.ndarray, k: int, excluded: int | None) -> tuple[list[int], list[int]]:
         """The ids and scores of the `k` rows with the highest weighted sum, in no order."""
         total, constant = self._weighted_sum(weights)
         undecided = _bitmaps(self.ids != excluded)
@@ -134,7 +125,7 @@ class SlicedBlock:
         digits = total[:, rows >> 6] >> (rows & 63).view(np.uint64) & np.uint64(1)
         packed = np.packbits(digits.T.astype(bool), axis=1, bitorder="little")
         scores = [int.from_bytes(number.tobytes(), "little") + constant for number in packed]
-        return self.ids[rows], np.array(scores, np.int64)
+        return self.ids[rows].tolist(), scores
 
     def _weighted_sum(self, weights: np.ndarray) -> tuple[np.ndarray, int]:
         """The slices of all scores less a constant, least significant first, and the constant."""
@@ -190,44 +181,7 @@ def _rows(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool))
 
 
-def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), scaled.alias("scaled"))
-    # The sum is null, NaN or infinite if a component is, and none of these is below the bound.
-    usable = "aggregate(scaled, 0D, (sum, x) -> sum + pow(abs(x) + 1, 2)) < pow(2, 62)"
-    usable_rows = rows.where(f"id IS NOT NULL AND {usable}")
-    return usable_rows.selectExpr("id", "transform(scaled, x -> floor(x)) AS values")
-
-
-def _index(rows: DataFrame, block_rows: int) -> DataFrame:
-    """One row per block of the stored table `rows`, built where the rows lie."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _in_blocks(batches, block_rows):
-            values = lists_as_matrix(block["values"])
-            yield SlicedBlock.from_values(block["id"].to_numpy(), values).to_row()
-
-    # Bitmap arithmetic pays on long bitmaps, so small partitions are read together.
-    tasks = max(math.ceil(rows.count() / block_rows), 1)
-    places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    return map_batches(rows.coalesce(tasks), build, _BLOCK).withColumns(places)
-
-
-def _numbered(index: DataFrame) -> DataFrame:
-    """Number the blocks from 0. Only one row per partition meets in the running sum."""
-    parts = index.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    shift = F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("first")
-    shifts = F.broadcast(parts.select("part", shift.alias("shift")))
-    numbered = index.join(shifts, "part").withColumn("block", F.expr("serial + shift"))
-    return numbered.drop("part", "serial", "shift")
-
-
-def _in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        while len(held) >= rows:
-            yield held[:rows]
-            held = held[rows:]
-    if held is not None and len(held):
-        yield held
+def _integers(values: np.ndarray) -> np.ndarray:
+    """Whole doubles as longs, unless a difference or a triple of them might overflow."""
+    fit = np.abs(values).max(initial=0) < 2**60
+    return values.astype(np.int64) if fit else unbounded_integers(values)

@@ -103,6 +103,20 @@ def text_batches(
             yield batch[part]
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of exactly `rows` but for the last."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            joined, count = pa.concat_batches(waiting), count % rows
+            yield from (joined[at : at + rows] for at in range(0, len(joined) - count, rows))
+            waiting = [joined[len(joined) - count :]]
+    if count:
+        yield pa.concat_batches(waiting)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, not copied, and the offsets that part them."""
     texts = texts.cast(pa.large_binary())

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections.abc import Hashable, Iterable, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,13 @@ ODD_TEXTS = [
     "12345 3.14 a1b2 <s> </s> <0x41>",
 ]
 
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
+
+BROKEN = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
+
+# Finite vectors whose scores need more bits than a single, a double or a long has.
+HUGE = [[size, 1.0] for size in (1e4, 1e7, 2.0**45, 2.0**100, -(2.0**127))] + [[2.0**100, 2.0]]
+
 # Names that the operators use for their own columns.
 _CLASHING = (
     "id node parent count key score rate copies draw content place chunk spans candidates ids"
@@ -66,6 +76,24 @@ def junk(seed: int, words: int) -> str:
     ][seed % 4]
 
 
+def plain_words(text: str | None) -> list[str]:
+    """The words of a text, with only A to Z lower-cased."""
+    return WORD.findall((text or "").encode().lower().decode())
+
+
+def is_finite(vector) -> bool:
+    return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+
+
+def singles(matrix: np.ndarray) -> list[list[float]]:
+    """The rows of a matrix as they come back from a column of floats."""
+    return matrix.astype(np.float32).tolist()
+
+
+def as_long(score: int) -> int | None:
+    return score if score in range(-(2**63), 2**63) else None
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], **types: pa.DataType) -> DataFrame:
     """The rows as a frame of several partitions."""
     named = [dict(zip(types, row)) for row in rows]

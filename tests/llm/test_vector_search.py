@@ -14,21 +14,13 @@ from hypothesis import strategies as st
 
 from pitchframe.llm import near_duplicate_vectors, queries, top_inner_products
 from pitchframe.llm.bit_sliced import SlicedBlock
+from pitchframe.llm.vector_tiles import score_key, score_of_key
 from tests.compare import assert_same_rows, rows
-from tests.llm.corpora import embeddings, least_reachable
+from tests.llm.corpora import BROKEN, HUGE, as_long, embeddings, is_finite, least_reachable, singles
 
-BROKEN = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
 MAGNITUDES = st.sampled_from([1, 300, 2**28])
 
 
-def is_finite(vector) -> bool:
-    return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
-
-
-def singles(matrix: np.ndarray) -> list[list[float]]:
-    return matrix.astype(np.float32).tolist()
-
-
 @settings(deadline=None)
 @given(st.integers(0, 10**6), st.integers(1, 150), st.integers(0, 9), MAGNITUDES)
 def test_a_block_finds_the_best_rows_and_breaks_ties_by_id(seed, count, width, largest):
@@ -37,30 +29,45 @@ def test_a_block_finds_the_best_rows_and_breaks_ties_by_id(seed, count, width, l
     ids, weights = chance.permutation(count), values[-1]
     found_ids, scores = SlicedBlock.from_values(ids, values[:-1]).top(weights, 5, excluded=3)
     expected = sorted((-int(row @ weights), id_) for id_, row in zip(ids, values) if id_ != 3)
-    assert sorted(zip(-scores, found_ids)) == expected[:5]
+    assert sorted((-score, id_) for score, id_ in zip(scores, found_ids)) == expected[:5]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_rows": 70, "query_rows": 9}], ids=["whole", "tiled"])
 def test_search_equals_brute_force_on_odd_rows(spark, sizes):
     normal = singles(np.random.default_rng(0).normal(0, 0.3, (200, 6)))
-    vectors = [*normal, *[normal[0]] * 12, *BROKEN, [], [0.0] * 6, [2.5], [900.0] * 9, [1e30]]
+    vectors = [*normal, *[normal[0]] * 12, *BROKEN, [], [0.0] * 6, [2.5], [900.0] * 9, *HUGE]
     data = [(vec_id, vector, 0) for vec_id, vector in [*enumerate(vectors), (5, normal[5])]]
     usable = [
         (vec_id, [math.floor(256 * x) for x in vector])
         for vec_id, vector, _ in data
-        if is_finite(vector) and vector != [1e30]
+        if is_finite(vector)
     ]
     expected = []
     for query_id, query in (row for row in usable if row[0] % 5 == 0 or row[0] > 210):
         scored = ((-sum(map(math.prod, zip(query, vector))), id_) for id_, vector in usable)
         others = [(loss, id_) for loss, id_ in scored if id_ != query_id]
         best = enumerate(sorted(others)[:5], 1)
-        expected += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in best]
+        expected += [(query_id, rank, vec_id, as_long(-loss)) for rank, (loss, vec_id) in best]
     table = embeddings(spark, [*data, (None, normal[1], 0)])
     asked = table.where("vec_id % 5 = 0 OR vec_id > 210 OR vec_id IS NULL")
     assert_same_rows(rows(top_inner_products(table, asked, **sizes)), expected)
 
 
+def test_a_large_vector_is_both_a_candidate_and_a_query(spark):
+    table = embeddings(spark, [(0, [1.0, 0.5], 0), (1, [1e7, 0.0], 0), (2, [0.5, 0.5], 0)])
+    assert sorted(rows(top_inner_products(table, table.where("vec_id < 2")))) == [
+        (0, 1, 1, 655_360_000_000),
+        (0, 2, 2, 49_152),
+        (1, 1, 0, 655_360_000_000),
+        (1, 2, 2, 327_680_000_000),
+    ]
+
+
+@given(st.lists(st.integers() | st.integers(-(2**300), 2**300)))
+def test_score_keys_sort_as_their_scores_do(scores):
+    assert list(map(score_of_key, sorted(map(score_key, scores)))) == sorted(scores)
+
+
 def test_search_with_few_rows_or_none(spark):
     two, none = embeddings(spark, [(1, [1.0], 0), (2, [-0.5], 0)]), embeddings(spark, [])
     found = rows(top_inner_products(two, two.where("vec_id = 1"), scale=2, exclude_self=False))
