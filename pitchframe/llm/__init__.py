@@ -6,6 +6,9 @@ Nothing else in the library depends on this package. `README.md` beside this fil
 from pitchframe.llm.bit_sliced import top_inner_products
 from pitchframe.llm.cross_entropy import cross_entropy_difference
 from pitchframe.llm.domains import fit_domain_classifier
+from pitchframe.llm.hard_negatives import mine_hard_negatives
+from pitchframe.llm.importance import importance_ranks, resample_towards
+from pitchframe.llm.licenses import scan_licenses
 from pitchframe.llm.mixing import fit_mixture
 from pitchframe.llm.personal_data import find_personal_data, redact_personal_data
 from pitchframe.llm.quality import drop_low_quality, score_quality
@@ -24,10 +27,14 @@ __all__ = [
     "find_personal_data",
     "fit_domain_classifier",
     "fit_mixture",
+    "importance_ranks",
+    "mine_hard_negatives",
     "near_duplicate_vectors",
     "read_token_files",
     "redact_personal_data",
     "remove_repeated_spans",
+    "resample_towards",
+    "scan_licenses",
     "score_quality",
     "simhash_groups",
     "top_inner_products",

@@ -1,7 +1,7 @@
 """The operators as ready-made jobs. Each takes a session and the folder of the input tables.
 
-The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality) and `embeddings`
-(vec_id, embedding, label). Every job returns its full result for the whole table.
+The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality), `benchmark` (text) and
+`embeddings` (vec_id, embedding, label). Every job returns its full result for the whole table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pitchframe.llm.bit_sliced import top_inner_products
 from pitchframe.llm.cross_entropy import cross_entropy_difference
 from pitchframe.llm.domains import fit_domain_classifier, labelled_examples
+from pitchframe.llm.importance import importance_ranks
 from pitchframe.llm.labelers import BASE_KINDS
+from pitchframe.llm.licenses import scan_licenses
 from pitchframe.llm.mixing import Mixture, fit_mixture
 from pitchframe.llm.personal_data import find_personal_data
 from pitchframe.llm.quality import score_quality
@@ -155,3 +157,48 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance for `benchmark`, and its rank if it is in the tenth drawn."""
+    docs, target = (read_input(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return importance_ranks(docs, target, percent=10, min_words=20, seed=2024)
+
+
+LICENSE_PHRASES_SQL = r"""
+WITH phrases(phrase, label) AS (
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
+        ('cc by', 'cc-by'), ('mit license', 'mit')
+), split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, label, unnest(list_filter(range(len(words)),
+        lambda i: words[i + 1] = sought[1] AND words[i + 1 : i + len(sought)] = sought)) AS place
+    FROM split
+    JOIN (SELECT string_split(phrase, ' ') AS sought, label FROM phrases)
+        ON list_contains(words, sought[1])
+)
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN places USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and where it names one in so many words: its base findings."""
+    scanned = scan_licenses(read_input(spark, data_dir, "documents"), threshold=0.8)
+    named = F.filter("findings", lambda finding: finding["is_phrase"])
+    return scanned.withColumn("base", named).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )

@@ -33,8 +33,10 @@ def vectors(spark):
         (texts, lambda docs: llm.score_quality(docs, docs.selectExpr("doc_id", "1 AS quality")), 6),
         (vectors, llm.near_duplicate_vectors, 6),
         (vectors, lambda stored: llm.top_inner_products(stored, stored, k=2), 12),
+        (vectors, lambda stored: llm.mine_hard_negatives(stored, stored), 0),
+        (texts, lambda docs: llm.importance_ranks(docs, docs), 6),
     ],
-    ids=["groups", "unique", "spans", "quality", "near_vectors", "search"],
+    ids=["groups", "unique", "spans", "quality", "near_vectors", "search", "mining", "ranks"],
 )
 def test_only_the_tables_behind_the_result_stay(spark, table, operator, count):
     given = materialize(table(spark))
