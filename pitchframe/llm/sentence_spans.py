@@ -10,7 +10,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,45 +36,40 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are long enough that a repeat is no accident.
+    """Which stretches of a text are hashed.
 
-    A run needs `sentences` sentences with `min_words` words together, since a few very short ones
-    recur by chance. Fewer sentences do if they have `long_words` words, counting those that follow
-    or precede them in a neighbouring sentence. Only the whole sentences of a span are ever cut.
+    Every run of `sentences` sentences is a span, however short. So is anything shorter that has
+    `long_words` words from or up to the edge of a sentence, which finds passages of few, long
+    sentences. Only the whole sentences of a span are ever cut. `min_chars` spares spans of fewer
+    characters, for corpora in which very short sentences recur by chance.
     """
 
     sentences: int = 3
-    min_words: int = 8
     long_words: int = 16
+    min_chars: int = 0
 
     def __post_init__(self):
         if self.sentences < 1 or self.long_words < 1:
             raise ValueError("A span needs at least one sentence and one word.")
 
     def spans(self, words: Sequence[int]) -> list[tuple[int, int, int, int]]:
-        """The shortest such run from each sentence, and up to each sentence.
+        """The spans of a text whose sentences have that many `words`.
 
         Each is the (start, stop) of its words and the (first, end) of its whole sentences. Together
         they cover every sentence of any longer run, and every whole sentence of a passage of twice
         `long_words` words, even if that begins and ends in mid-sentence.
         """
         before = [0, *accumulate(words)]
-        spans = set()
+        spans = set(zip(before, before[self.sentences :], count(), count(self.sentences)))
         for at, (start, stop) in enumerate(pairwise(before)):
             if stop - start >= self.long_words:
                 spans.add((start, stop, at, at + 1))
                 continue
-            end = max(at + self.sentences, bisect_left(before, start + self.min_words))
             reach = start + self.long_words
-            if end < len(before) and before[end] <= reach:
-                spans.add((start, before[end], at, end))
-            elif reach <= before[-1]:
+            if reach <= before[min(at + self.sentences, len(words))]:
                 spans.add((start, reach, at, bisect_right(before, reach) - 1))
-            first = min(at + 1 - self.sentences, bisect_right(before, stop - self.min_words) - 1)
             reach = stop - self.long_words
-            if first >= 0 and before[first] >= reach:
-                spans.add((before[first], stop, first, at + 1))
-            elif reach >= 0:
+            if reach >= before[max(at + 1 - self.sentences, 0)]:
                 spans.add((reach, stop, bisect_left(before, reach), at + 1))
         return sorted(spans)
 
@@ -86,9 +81,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     and `removed`, the (start, end) code point ranges that were cut. All else stays as it was. Spans
     are equal if their words are, and the first is in the least doc_id, then earliest in the text.
 
-    A null text is empty, and a text too short for a span is never cut. Null ids come last. Among
-    rows with one id a hash of the text decides, and rows equal in id and text are one document, so
-    they get the same result. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are read whole. A null text is empty, and a text too short for a span is
+    never cut. Null ids come last. Among rows with one id a hash of the text decides, and rows equal
+    in id and text are one document, so they get the same result. Other columns are ignored, and an
+    empty table gives no rows.
     """
     keyed = ids_and_texts(docs).selectExpr(
         "*", f"coalesce(doc_id, {2**63 - 1}L) AS place", "xxhash64(text) AS content"
@@ -119,10 +115,11 @@ def _hashed_spans(keyed: DataFrame, rule: SpanRule) -> DataFrame:
         words = list(chain.from_iterable(sentences))
         seen = set()
         for start, stop, first, end in rule.spans(list(map(len, sentences))):
-            content = " ".join(words[start:stop]).encode()
-            key = xxhash.xxh3_64_intdigest(content), len(content)
-            yield *key, first, end, key in seen
-            seen.add(key)
+            content = " ".join(words[start:stop])
+            if len(content) >= rule.min_chars:
+                key = xxhash.xxh3_64_intdigest(content.encode()), len(content)
+                yield *key, first, end, key in seen
+                seen.add(key)
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):

@@ -15,20 +15,19 @@ def sentences_of(text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise(sentence_bounds(text))]
 
 
-def plain_texts(corpus, rule=SpanRule()):
-    """Each text without the sentences in any long enough run that has been seen before."""
+def plain_texts(corpus):
+    """Each text without the sentences of any three sentences or 16 words seen before."""
     seen = set()
     for doc_id, text in sorted(corpus):
         sentences, gone = sentences_of(text), set()
         for first, end in combinations(range(len(sentences) + 1), 2):
             words = tuple(" ".join(sentences[first:end]).split())
-            several = end - first >= rule.sentences and len(words) >= rule.min_words
-            if several or len(words) >= rule.long_words:
+            if end - first >= 3 or len(words) >= 16:
                 gone.update(range(first, end) if words in seen else ())
                 seen.add(words)
         edges = [0, *accumulate(len(each.split()) for each in sentences)]
-        for start in range(edges[-1] - rule.long_words + 1):
-            stop = start + rule.long_words
+        for start in range(edges[-1] - 16 + 1):
+            stop = start + 16
             words = " ".join(text.split()[start:stop])
             inside = [at for at, (a, b) in enumerate(pairwise(edges)) if start <= a and b <= stop]
             gone.update(inside if words in seen else ())
@@ -57,7 +56,7 @@ def test_a_shared_passage_stays_only_where_it_is_first(spark):
     passage = prose(0, 55)
     parts = {seed: (prose(seed, 40), prose(1000 + seed, 30)) for seed in range(1, 60)}
     corpus = [(seed, f"{head}\n{passage} {tail}") for seed, (head, tail) in parts.items()]
-    clean = [(seed, f"Yes. No. Yes. {prose(seed, 200)}") for seed in range(100, 140)]
+    clean = [(seed, f"Yes. No. {prose(seed, 200)}") for seed in range(100, 140)]
     cleaned = remove_repeated_spans(documents(spark, corpus + clean))
     result = {row["doc_id"]: row for row in records(cleaned)}
     assert all(result[doc_id]["text"] == text for doc_id, text in [corpus[0], *clean])
@@ -76,6 +75,18 @@ def test_a_repeated_line_of_three_short_sentences_goes(spark):
     assert_same_rows(rows(result, "doc_id", "text"), expected)
 
 
+def test_short_sentences_and_text_without_spaces_go_unless_a_floor_spares_them(spark):
+    short = "Sign up. Log in. Read more."
+    unspaced = "".join(f"这是为了测试而编写的第{number}个没有空格的句子。" for number in "一二三四五")
+    docs = documents(spark, enumerate([short, unspaced, short, unspaced]))
+
+    def texts(*rule) -> list[str]:
+        return [row[1] for row in sorted(rows(remove_repeated_spans(docs, *rule)))]
+
+    assert texts() == [short, unspaced, "", ""]
+    assert texts(SpanRule(min_chars=40)) == [short, unspaced, short, ""]
+
+
 def test_a_passage_that_begins_and_ends_in_mid_sentence_loses_its_whole_sentences(spark):
     def clause(seed: int, words: int) -> str:
         return prose(seed, words).replace(".", "").lower()
