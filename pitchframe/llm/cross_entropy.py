@@ -4,47 +4,50 @@ Two n-gram models are counted, one on a target sample and one on the whole corpu
 in vocabulary, order, smoothing and effective size, so a token's losses differ only by what the two
 texts differ in.
 
-The vocabulary and the counts stay distributed. The texts are cut into chunks; each chunk sends the
-hashes of its distinct words, and later of its n-grams, to the buckets that add them up, and works
-from the answers. So the most frequent n-gram costs one entry per chunk, and no row per token is
-ever shuffled.
+The vocabulary and the counts stay distributed. The texts are cut into chunks, and each chunk learns
+the totals of its distinct words, and later of its n-grams, from a `CountExchange`. So the most
+frequent n-gram costs one entry per chunk, and no row per token is ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pitchframe.llm.count_exchange import CountExchange, Tally, read_totals, run_bounds, scrambled
 from pitchframe.llm.tasks import (
     ids_and_texts,
     map_batches,
     offsets_of,
     pack_ids,
+    slices_by_size,
     text_batches,
     text_bytes,
     unpack_ids,
 )
-from pitchframe.runtime import advance, core_count, materialize
+from pitchframe.operators.joins import never_broadcast
+from pitchframe.runtime import materialize
 
 # No token is spelt like these two, because punctuation marks are tokens of their own.
 _BOUNDARY, _UNKNOWN = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"<end>", b"<unk>"))
 _MAX_ORDER = 3
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 8 << 20
 _TOKENS_AT_ONCE = 1 << 18
-_GRAMS_PER_BUCKET = 1 << 21
 
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
 
-_CHUNK = "doc_ids array<long>, lengths array<long>, words binary, stream binary, size long"
+_CHUNK = (
+    "doc_ids array<long>, lengths array<long>, digests binary, words binary, word_counts binary,"
+    " stream binary, size long"
+)
 _SCORES = "doc_id long, n_tokens long, target_bits double, background_bits double, score double"
 
 
@@ -55,6 +58,7 @@ def cross_entropy_difference(
     order: int = 2,
     smoothing: float = 1000.0,
     min_count: int = 2,
+    exchange: CountExchange = CountExchange(),
 ) -> DataFrame:
     """Score every row of `docs` (doc_id, text) by how much it resembles the texts of `target`.
 
@@ -63,37 +67,47 @@ def cross_entropy_difference(
 
     Tokens are lower-cased words, single ASCII punctuation marks, and one end mark per text. The
     vocabulary is every token with at least `min_count` occurrences in the target or in the corpus,
-    however many there are; all others count as one unknown token. Words and n-grams are told by a
-    64-bit hash. Each order is interpolated with the next lower by a Dirichlet prior of weight
+    however many there are; all others count as one unknown token. Texts, words and n-grams are told
+    by a 64-bit hash. Each order is interpolated with the next lower by a Dirichlet prior of weight
     `smoothing`. Every n-gram of both tables is counted, and the larger one's counts are scaled to
-    the smaller's size. A token is left out of the background counts that score it. A text that is
-    itself in `target` scores lower for that.
+    the smaller's size.
+
+    No text vouches for itself, so the target may be a part of the corpus: a row is scored by the
+    corpus without that row, and by the target without any text that equals the row's.
 
-    A null or empty text is just its end mark. Repeated rows count and score once each, null ids are
-    ordinary ids, and other columns are ignored. An empty corpus gives no rows, and an empty target
-    gives every row the score 0.
+    Texts of any length are scored whole. A null or empty text is just its end mark. Repeated rows
+    count and score once each, null ids are ordinary ids, and other columns are ignored. An empty
+    corpus gives no rows, and an empty target gives every row the score 0.
     """
     if not 1 <= order <= _MAX_ORDER or smoothing <= 0:
         raise ValueError(f"Needs 1 <= order <= {_MAX_ORDER} and smoothing > 0.")
     target = ids_and_texts(target.select(F.lit(None).alias("doc_id"), "text"))
-    of_target, of_corpus = (
-        _chunks(texts, order).withColumn("is_target", F.lit(texts is target))
-        for texts in (target, ids_and_texts(docs))
-    )
-    chunks = of_target.union(of_corpus).withColumn("chunk", F.monotonically_increasing_id())
-    chunks = materialize(chunks)
-    by_model = dict(chunks.groupBy("is_target").sum("size").collect())
-    sizes = by_model.get(True, 0), by_model.get(False, 0)
-
-    chunks = advance(chunks, lambda raw: _in_shared_vocabulary(raw, sum(sizes), min_count))
-    outcomes = round(chunks.agg(F.sum("vocabulary_part")).first()[0] or 0) + 1
-    corpus = chunks.where("NOT is_target")
-    answers = _totals(chunks, order, sum(sizes)).where("NOT is_target")
-
-    def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        return _score_chunk(chunk, _read_totals(answered), sizes, outcomes, order, smoothing)
-
-    return corpus.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
+    # The target's chunks have the negative numbers.
+    serial = F.monotonically_increasing_id()
+    of_target = _chunks(target, order).withColumn("chunk", -1 - serial)
+    of_corpus = _chunks(ids_and_texts(docs), order).withColumn("chunk", serial)
+    chunks = materialize(of_target.union(of_corpus))
+    sums = (f"coalesce(sum(size) FILTER (WHERE chunk {side} 0), 0)" for side in ("<", ">="))
+    tasks, *sizes = chunks.selectExpr("greatest(count(*), 1)", *sums).first()
+
+    def by_chunk(rows: DataFrame, key: str = "chunk") -> GroupedData:
+        return rows.repartition(tasks, key).groupBy(key)
+
+    def judge_words(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _known_words(chunk, read_totals(answers), min_count)
+
+    words = chunks.select("chunk", "words", "word_counts")
+    word_totals = by_chunk(exchange.totals(words, _word_tally, sum(sizes)), "sender")
+    judged = by_chunk(words).cogroup(word_totals)
+    known = materialize(judged.applyInArrow(judge_words, "chunk long, known binary, part double"))
+    models = _Models(order, smoothing, sizes, round(known.agg(F.sum("part")).first()[0] or 0) + 1)
+
+    # Counting and scoring both read this one shuffle of the chunks.
+    texts = chunks.drop("word_counts").repartition(tasks, "chunk")
+    texts = texts.join(never_broadcast(known.repartition(tasks, "chunk")), "chunk")
+    totals = exchange.totals(texts, models.tally, order * sum(sizes)).where("sender >= 0")
+    answered = texts.groupBy("chunk").cogroup(by_chunk(totals, "sender"))
+    return answered.applyInArrow(lambda chunk, answers: models.score(chunk, answers), _SCORES)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -116,10 +130,16 @@ def _padding(order: int) -> int:
     return max(order - 1, 1)
 
 
+def _hashes(values: pa.Array) -> np.ndarray:
+    spellings = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
+
 def _chunks(docs: DataFrame, order: int) -> DataFrame:
     """One row for each stretch of whole documents.
 
-    `words` has the hashes of its distinct tokens, and `stream` each token's place among them.
+    `words` has the hashes of its distinct tokens, and `stream` each token's place among
+    them. `digests` has a hash of each whole text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,190 +147,128 @@ def _chunks(docs: DataFrame, order: int) -> DataFrame:
             parts = text_batches([chunk], 1 << 20)
             tokens, lengths = zip(*(_tokens(part["text"]) for part in parts))
             tokens, lengths = pa.concat_arrays(tokens).dictionary_encode(), np.concatenate(lengths)
-            spellings = tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+            words = np.insert(_hashes(tokens.dictionary), 0, _BOUNDARY)
             ends = np.cumsum(lengths).repeat(_padding(order))
             stream = np.insert(tokens.indices.to_numpy() + 1, ends, 0)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-                    "lengths": pa.array([lengths]),
-                    "words": pa.array([np.insert(words, 0, _BOUNDARY).tobytes()]),
-                    "stream": pa.array([pack_ids(stream)]),
-                    "size": pa.array([len(stream)]),
+                    "lengths": [lengths],
+                    "digests": [scrambled(_hashes(chunk["text"])).tobytes()],
+                    "words": [words.tobytes()],
+                    "word_counts": [pack_ids(np.bincount(stream))],
+                    "stream": [pack_ids(stream)],
+                    "size": [len(stream)],
                 }
             )
 
     return map_batches(docs, encode, _CHUNK)
 
 
-def _read_chunk(chunk: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    words, stream = (chunk[name][0].as_py() for name in ("words", "stream"))
-    return np.frombuffer(words, np.uint64), unpack_ids(stream)
-
-
-def _in_shared_vocabulary(chunks: DataFrame, tokens: int, min_count: int) -> DataFrame:
-    """The chunks with the unknown token in place of each word that is rare in both tables.
+def _stored_hashes(chunk: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return np.frombuffer(chunk[name][0].as_py(), np.uint64)
 
-    A chunk owns each known word by its share of the occurrences, so the chunks' `vocabulary_part`
-    adds up to the size of the vocabulary.
-    """
-
-    def rename(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        words, stream = _read_chunk(chunk)
-        distinct, counts = _counted_grams(words, stream, 1)
-        totals = _read_totals(answered)
-        known = (totals.max(axis=0) >= min_count) | (distinct == _BOUNDARY)
-        words = np.where(known[np.searchsorted(distinct, words)], words, _UNKNOWN)
-        chunk = chunk.set_column(chunk.column_names.index("words"), "words", [[words.tobytes()]])
-        part = (counts / totals.sum(axis=0))[known].sum()
-        return chunk.append_column("vocabulary_part", [[part]])
 
-    answers = _totals(chunks, 1, tokens)
-    schema = f"{_CHUNK}, is_target boolean, chunk long, vocabulary_part double"
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(rename, schema)
+def _by_model(chunk: pa.Table | pa.RecordBatch, counts: np.ndarray) -> np.ndarray:
+    """A chunk's counts as what it adds to the target, and what it adds to the background."""
+    added = np.zeros((2, len(counts)), np.int64)
+    added[int(chunk["chunk"][0].as_py() >= 0)] = counts
+    return added
 
 
-def _scrambled(hashes: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, which makes an n-gram's hash depend on the order of its words."""
-    hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
-    hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
-    return hashes ^ hashes >> 31
+def _word_tally(chunk: pa.Table | pa.RecordBatch) -> Tally:
+    words, places = np.unique_inverse(_stored_hashes(chunk, "words"))
+    counts = np.bincount(places, unpack_ids(chunk["word_counts"][0].as_py()))
+    return words, _by_model(chunk, counts)
 
 
-def _grams(words: np.ndarray, stream: np.ndarray, order: int) -> Iterator[list[np.ndarray]]:
-    """The n-grams of each order that end in a stretch of positions, or at the one before it.
+def _known_words(chunk: pa.Table, totals: np.ndarray, min_count: int) -> pa.Table:
+    """A bit for each of a chunk's words that tells whether it is in the vocabulary.
 
-    The stream is read as a ring, so an n-gram occurs as often as it is a longer one's context.
+    A chunk owns each known word by its share of the occurrences, so every chunk's `part` adds up
+    to the size of the vocabulary.
     """
-    for start in range(0, len(stream), _TOKENS_AT_ONCE):
-        stop = min(start + _TOKENS_AT_ONCE, len(stream))
-        grams = [words[stream.take(np.arange(start - order, stop), mode="wrap")]]
-        for size in range(1, order):
-            grams.append(_scrambled(grams[-1][:-1]) + grams[0][size:])
-        yield [each[start - stop - 1 :] for each in grams]
-
+    words, counts = _word_tally(chunk)
+    known = (totals.max(axis=0) >= min_count) | (words == _BOUNDARY)
+    bits = np.packbits(known[np.searchsorted(words, _stored_hashes(chunk, "words"))])
+    part = (counts.sum(axis=0) / totals.sum(axis=0))[known].sum()
+    return pa.table({"chunk": chunk["chunk"], "known": [bits.tobytes()], "part": [part]})
 
-def _counted_grams(
-    words: np.ndarray, stream: np.ndarray, order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of all orders, sorted, and how often each occurs."""
-    grams = np.concatenate([each[1:] for found in _grams(words, stream, order) for each in found])
-    grams.sort()
-    bounds = _run_bounds(grams)
-    return grams[bounds[:-1]], np.diff(bounds)
 
+@dataclass(frozen=True)
+class _Stretch:
+    """Some whole texts of a chunk, each read as a ring: its end marks are its first context.
 
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit counts or gaps between sorted hashes, compressed a byte plane at a time."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join([*blocks, stream.flush()])
-
-
-def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
-    """The packed numbers of each row."""
-    parts = map(zstandard.decompress, column.to_pylist())
-    return [np.frombuffer(part, np.uint8).reshape(8, -1).T.ravel().view("<i8") for part in parts]
-
-
-def _totals(chunks: DataFrame, order: int, tokens: int) -> DataFrame:
-    """How often the target and the corpus have each chunk's n-grams, in one row per bucket.
-
-    A bucket is a range of hashes. Their number grows with the `tokens` of all chunks.
+    For each token `owners` has its text, `previous` the token before it, and `grams` the hash of
+    the n-gram of each order that ends in it. An n-gram thus occurs as often as it is a context.
     """
-    buckets = max(core_count(chunks), tokens * order // _GRAMS_PER_BUCKET)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            grams, counts = _counted_grams(*_read_chunk(chunk), order)
-            homes = ((grams >> 32) * buckets >> 32).astype(np.int32)
-            bounds = _run_bounds(homes)
-            parts = [slice(*ends) for ends in pairwise(bounds)]
-            yield pa.record_batch(
-                {
-                    "chunk": pa.repeat(chunk["chunk"][0], len(parts)),
-                    "is_target": pa.repeat(chunk["is_target"][0], len(parts)),
-                    "bucket": homes[bounds[:-1]],
-                    "grams": [_pack(np.diff(grams[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
-                }
-            )
 
-    def answer(asked: pa.Table) -> pa.Table:
-        grams = [gaps.view(np.uint64).cumsum() for gaps in _unpack(asked["grams"])]
-        lengths, counts = list(map(len, grams)), np.concatenate(_unpack(asked["counts"]))
-        _, codes = np.unique_inverse(np.concatenate(grams))
-        in_target = asked["is_target"].to_numpy().repeat(lengths)
-        answers = asked.select(["chunk", "is_target", "bucket"])
-        for model, counted in (("target", in_target), ("background", ~in_target)):
-            totals = np.split(np.bincount(codes, counts * counted)[codes], np.cumsum(lengths)[:-1])
-            answers = answers.append_column(model, [list(map(_pack, totals))])
-        return answers
-
-    keys = "chunk long, is_target boolean, bucket int"
-    texts = chunks.select("chunk", "is_target", "words", "stream")
-    questions = map_batches(texts, ask, f"{keys}, grams binary, counts binary")
-    by_bucket = questions.repartitionById(buckets, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(answer, f"{keys}, target binary, background binary")
-
-
-def _read_totals(answered: pa.Table) -> np.ndarray:
-    """One chunk's rows of `_totals`, as target and background counts of its sorted n-grams."""
-    answered = answered.sort_by("bucket")
-    return np.stack([np.hstack(_unpack(answered[model])) for model in ("target", "background")])
-
-
-def _score_chunk(
-    chunk: pa.Table,
-    totals: np.ndarray,
-    sizes: tuple[int, int],
-    outcomes: int,
-    order: int,
-    smoothing: float,
-) -> pa.Table:
-    words, stream = _read_chunk(chunk)
-    lengths = chunk["lengths"][0].values.to_numpy()
-    known_grams = _counted_grams(words, stream, order)[0]
-    starts, n_tokens = offsets_of(lengths + _padding(order)), lengths + 1
-
-    def losses(grams: list[np.ndarray], scored: np.ndarray) -> Iterator[np.ndarray]:
-        """The bits that each scored token costs under the target, then the background."""
-        places = [
-            np.searchsorted(known_grams, distinct)[codes]
-            for distinct, codes in map(np.unique_inverse, grams)
-        ]
-        endings = [rows[1:][scored] for rows in places]
-        contexts = [rows[:-1][scored] for rows in places[:-1]]
-        for counts, size, own in zip(totals, sizes, (0, 1)):
-            scale, chance = min(sizes) / max(size, 1), 1 / outcomes
-            for rows, total in zip(endings, [size, *(counts[rows] for rows in contexts)]):
-                seen, trials = (counts[rows] - own) * scale, (total - own) * scale
-                chance = (seen + smoothing * chance) / (trials + smoothing)
-            yield -np.log2(chance)
-
-    bits = np.zeros((2, len(lengths)))
-    for stretch, grams in enumerate(_grams(words, stream, order)):
-        positions = stretch * _TOKENS_AT_ONCE + np.arange(len(grams[0]) - 1)
-        owners = np.searchsorted(starts, positions, "right") - 1
-        scored = positions - starts[owners] < n_tokens[owners]
-        for total, loss in zip(bits, losses(grams, scored)):
-            total += np.bincount(owners[scored], loss, len(lengths))
-    target, background = bits / n_tokens
-    return pa.table(
-        {
-            "doc_id": chunk["doc_ids"][0].values,
-            "n_tokens": n_tokens,
-            "target_bits": target,
-            "background_bits": background,
-            "score": target - background,
-        }
-    )
+    texts: slice
+    owners: np.ndarray
+    previous: np.ndarray
+    is_scored: np.ndarray
+    grams: list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Models:
+    """All that the two models share or that is small. `sizes` are their numbers of tokens."""
+
+    order: int
+    smoothing: float
+    sizes: list[int]
+    outcomes: int
+
+    def tally(self, chunk: pa.Table | pa.RecordBatch) -> Tally:
+        """A chunk's n-grams of all orders, and its whole texts."""
+        grams = (each for stretch in self._stretches(chunk) for each in stretch.grams)
+        hashes = np.concatenate([_stored_hashes(chunk, "digests"), *grams])
+        hashes.sort()
+        bounds = run_bounds(hashes)
+        return hashes[bounds[:-1]], _by_model(chunk, np.diff(bounds))
+
+    def score(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        """The result for the texts of a chunk. A target's chunk has no answers and gives none."""
+        n_tokens = chunk["lengths"][0].values.to_numpy() + 1
+        bits = np.zeros((2, len(n_tokens)))
+        if len(answers):
+            hashes, totals = self.tally(chunk)[0], read_totals(answers)
+            in_target = totals[0, np.searchsorted(hashes, _stored_hashes(chunk, "digests"))]
+            left_out = np.stack([in_target, np.ones_like(in_target)])
+            for part in self._stretches(chunk):
+                bits[:, part.texts] = self._bits(part, hashes, totals, left_out[:, part.texts])
+        target, background = bits / n_tokens
+        columns = chunk["doc_ids"][0].values, n_tokens, target, background, target - background
+        scored = pa.table(list(columns), [field.split()[0] for field in _SCORES.split(",")])
+        return scored if len(answers) else scored[:0]
+
+    def _stretches(self, chunk: pa.Table | pa.RecordBatch) -> Iterator[_Stretch]:
+        words, stream = _stored_hashes(chunk, "words"), unpack_ids(chunk["stream"][0].as_py())
+        known = np.unpackbits(np.frombuffer(chunk["known"][0].as_py(), np.uint8), count=len(words))
+        words, lengths = np.where(known, words, _UNKNOWN), chunk["lengths"][0].values.to_numpy()
+        offsets = offsets_of(lengths + _padding(self.order))
+        for texts in slices_by_size(offsets, _TOKENS_AT_ONCE):
+            bounds = offsets[texts.start : texts.stop + 1] - offsets[texts.start]
+            owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            previous = np.arange(-1, len(owners) - 1)
+            is_scored = previous - bounds[owners] < lengths[texts][owners]
+            previous[bounds[:-1]] = bounds[1:] - 1
+            grams = [words[stream[offsets[texts.start] : offsets[texts.stop]]]]
+            while len(grams) < self.order:
+                grams.append(scrambled(grams[-1][previous]) + grams[0])
+            yield _Stretch(texts, owners, previous, is_scored, grams)
+
+    def _bits(
+        self, stretch: _Stretch, hashes: np.ndarray, totals: np.ndarray, left_out: np.ndarray
+    ) -> list[np.ndarray]:
+        """What each text costs under each model, once that has lost `left_out` copies of it."""
+        owners, sizes = stretch.owners, np.array(self.sizes)[:, None]
+        copies, scale = left_out[:, owners], sizes.min() / np.maximum(sizes, 1)
+        trials, chance = sizes - copies * np.bincount(owners)[owners], 1 / self.outcomes
+        for grams in stretch.grams:
+            distinct, codes = np.unique_inverse(grams)
+            _, pairs, own = np.unique(owners << 32 | codes, return_inverse=True, return_counts=True)
+            seen = totals[:, np.searchsorted(hashes, distinct)][:, codes] - copies * own[pairs]
+            chance = (seen * scale + self.smoothing * chance) / (trials * scale + self.smoothing)
+            trials = seen[:, stretch.previous]
+        return [np.bincount(owners, loss) for loss in -np.log2(chance) * stretch.is_scored]

@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from pitchframe.llm import cross_entropy_difference, queries
+from pitchframe.llm.count_exchange import CountExchange, read_totals
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -40,19 +42,19 @@ def plain_scores(corpus, target, order, smoothing=1000.0):
 
     models = count(target), count(text for _, text in corpus)
 
-    def bits(model, tokens):
+    def bits(model, left_out, tokens):
         scale, losses = min(each[()] for each in models) / model[()], []
-        own = model is models[1]
         for end in range(len(marks) + 1, len(tokens) - len(marks) + 2):
             chance = 1 / (len(vocabulary) + 2)
             for gram in (tuple(tokens[end - size : end]) for size in range(1, order + 1)):
-                mass = scale * (model[gram[:-1]] - own) + smoothing
-                chance = (scale * (model[gram] - own) + smoothing * chance) / mass
+                seen, trials = (scale * (model[key] - left_out[key]) for key in (gram, gram[:-1]))
+                chance = (seen + smoothing * chance) / (trials + smoothing)
             losses.append(-math.log2(chance))
         return sum(losses) / len(losses)
 
     for doc_id, text in corpus:
-        own, background = (bits(model, padded(text)) for model in models)
+        left_out = count(each for each in target if (each or "") == (text or "")), count([text])
+        own, background = (bits(*pair, padded(text)) for pair in zip(models, left_out))
         yield doc_id, len(words(text)) + 1, own, background, own - background
 
 
@@ -60,7 +62,7 @@ def plain_scores(corpus, target, order, smoothing=1000.0):
 def test_scores_equal_plain_models(spark, order):
     texts = [prose(100 + seed, 60, lang) for seed in range(15) for lang in ("en", "de")]
     texts += [text for text in ODD_TEXTS if "İ" not in (text or "")] + [prose(9, 30_000)]
-    corpus = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    corpus = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (99, TARGET[0])]
     target = documents(spark, enumerate(TARGET)).drop("doc_id")
     scored = cross_entropy_difference(documents(spark, corpus), target, order=order)
     assert_same_rows(rows(scored), list(plain_scores(corpus, TARGET, order)))
@@ -84,6 +86,28 @@ def test_rare_words_stay_apart_however_large_the_target_is(spark):
     assert_same_rows(found, list(plain_scores(corpus, target, 2)))
 
 
+def test_scores_do_not_depend_on_the_levels_of_the_exchange(spark):
+    corpus = [(seed, prose(seed, 80)) for seed in range(30, 70)]
+    tables = documents(spark, corpus), documents(spark, enumerate(TARGET))
+    scored = cross_entropy_difference(*tables, exchange=CountExchange(fan_out=3))
+    assert_same_rows(rows(scored), list(plain_scores(corpus, TARGET, 2)))
+
+
+def test_a_chunk_talks_to_a_bounded_number_of_nodes(spark):
+    hashes = np.unique(np.random.default_rng(0).integers(0, 2**64, 3000, np.uint64))
+
+    def tally(row):
+        own = hashes[:: row["chunk"][0].as_py()]
+        return own, np.ones((1, len(own)), np.int64)
+
+    chunks = spark.range(1, 13, 1, 3).toDF("chunk")
+    answers = CountExchange(hashes_per_node=150, fan_out=4).totals(chunks, tally, 9000).toArrow()
+    expected = sum(np.arange(len(hashes)) % step == 0 for step in range(1, 13))
+    for step in range(1, 13):
+        own = answers.filter(pc.field("sender") == step)
+        assert len(own) == 4 and read_totals(own).tolist() == [expected[::step].tolist()]
+
+
 def test_texts_like_the_target_score_lowest(spark):
     corpus = [(seed, prose(500 + seed, 120, "en" if seed < 10 else "fr")) for seed in range(40)]
     scored = cross_entropy_difference(documents(spark, corpus), documents(spark, enumerate(TARGET)))
@@ -96,9 +120,14 @@ def test_empty_tables(spark):
     assert rows(cross_entropy_difference(some, none), "score") == [(0.0,)] * 3
 
 
-def test_the_job_ranks_held_out_good_documents_before_bad_ones(spark, large_tables):
+def test_the_job_ranks_good_documents_first_whether_or_not_it_learnt_from_them(spark, large_tables):
     labels = queries.read_input(spark, large_tables, "labels")
-    held_out = labels.where(queries.is_held_out(F.col("doc_id")))
-    scored = queries.target_likeness(spark, large_tables).join(held_out, "doc_id")
-    scores, quality = np.array(rows(scored, "score", "quality")).T
-    assert (scores[quality == 1, None] < scores[quality == 0]).mean() > 0.8
+    scored = queries.target_likeness(spark, large_tables).join(labels, "doc_id")
+    found = rows(scored.select("score", "quality", queries.is_held_out(F.col("doc_id"))))
+    scores, quality, held_out = np.array(sorted(found)).T
+    learnt, good, bad = (
+        scores[(quality == label) & (held_out == out)] for label, out in ((1, 0), (1, 1), (0, 1))
+    )
+    assert (good[:, None] < bad).mean() > 0.8
+    assert abs(learnt.mean() - good.mean()) < 0.2
+    assert held_out[:500].mean() == pytest.approx(held_out.mean(), abs=0.06)
