@@ -2,15 +2,16 @@
 
 Unit vectors with cosine at least t are within the squared distance 2 - 2t. Rotate them and split
 the coordinates into blocks: some block must then hold no more than its proportional share of that.
-So each block is range-joined on a grid under its share, and the candidates are verified on the
-original vectors. The rotation spreads lopsided data over all blocks, and changes no result.
+So each block is range-joined under its share, as `range_join` describes, and the candidates are
+verified on the original vectors. The rotation spreads lopsided data over all blocks, and changes no
+result.
 
-A pair is found in one cell of a block's grid, and counts only in the first block that finds it. So
+A pair is found in one region of a block, and counts only in the first block that finds it. So
 tasks can count links on their own, and pairs are never listed, shuffled or deduplicated.
 
-A vector visits many cells, so it travels as a *point* of one byte per coordinate. Clipping only
-shortens distances, and the budgets allow for rounding, so this loses no link. It also makes every
-task compute exactly the same distances. The originals go only where a point has a candidate.
+A vector visits several regions, so it travels as a *point* of one byte per coordinate. Clipping
+only shortens distances, and the budgets allow for rounding, so this loses no link. It also makes
+every task compute exactly the same distances. The originals go only where a point has a candidate.
 """
 
 from __future__ import annotations
@@ -23,17 +24,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pitchframe.llm.links import Forest, with_component_ids
+from pitchframe.llm.range_join import close_pairs, region_cuts, visited_regions
 from pitchframe.llm.tasks import lists_as_matrix, map_batches, text_bytes
-from pitchframe.runtime import conclude, core_count, materialize
+from pitchframe.runtime import as_lookup, conclude, core_count, materialize
 
-_TILES_PER_TASK = 256
+_ROWS_PER_TASK = 1 << 16
+_SAMPLE_ROWS = 4096
 _VALUES_AT_ONCE = 1 << 20
-_CELL = ["scope", "block", "cell"]
-_TILE = [*_CELL, "low", "high"]
+_REGION = ["scope", "block", "region"]
+_TILE = [*_REGION, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -42,7 +45,7 @@ def near_duplicate_vectors(
     *,
     within: str | None = "label",
     block_dims: int = 8,
-    tile_rows: int = 512,
+    tile_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of `vectors` (vec_id, embedding): vec_id, n_links, component_id and kept.
@@ -50,7 +53,7 @@ def near_duplicate_vectors(
     Two rows link if their column `within` is equal and their cosine, in double precision, is at
     least `threshold`. All such links are found. `n_links` counts the other rows linked directly,
     `component_id` is the least vec_id reachable, and a row is kept if that is its own. Equal
-    vectors are compared as one, and a crowded cell is cut into tiles of about `tile_rows` a side.
+    vectors are compared as one, and a crowded region is cut into tiles of about `tile_rows` a side.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or
     holds a null or non-finite component. Vectors of different lengths never link. Repeated rows are
@@ -61,7 +64,7 @@ def near_duplicate_vectors(
     subspaces = _Subspaces(threshold, block_dims, seed)
     rows = _linkable(vectors, within)
     outcome = conclude(lambda: _linked_classes(rows.where("usable"), subspaces, tile_rows))
-    linked = rows.where("usable").join(outcome, ["label", "vector"])
+    linked = rows.where("usable").select("vec_id", _digest()).join(outcome, "digest")
     alone = rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id AS component_id")
     result = linked.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -87,27 +90,15 @@ class _Subspaces:
         share = math.sqrt((2 - 2 * self.threshold) * part / width)
         return share * _steps(width) + math.sqrt(part) + 0.01
 
-    def cells(
-        self, block: np.ndarray, axes: np.ndarray, radius: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row, cell, moves) for each cell in which a point may have to meet a partner.
-
-        Two points meet in the cell that is the lower of theirs along each axis. So a point also
-        visits the lower cells within its reach, and `moves` has a bit for each axis that it moved
-        on. A point's grid uses the first `axes` of the block's coordinates.
-        """
-        width = max(math.ceil(2 * radius), 4)
-        rows = np.arange(len(block))
-        cells, moves, spent = np.zeros((3, len(block)), np.int64)
-        for axis in range(axes.max()):
-            on_grid = axis < axes[rows]
-            home, gap = np.divmod(block[rows, axis].astype(np.int64), width)
-            cells = cells << 7 | np.where(on_grid, home + 64, 0)
-            near = on_grid & (spent + gap**2 <= radius**2)
-            rows, cells = np.append(rows, rows[near]), np.append(cells, cells[near] - 1)
-            moves = np.append(moves, moves[near] | 1 << axis)
-            spent = np.append(spent, spent[near] + gap[near] ** 2)
-        return rows, cells, moves
+    def cuts(self, sample: pa.Table, region_rows: int) -> list[list[list[int]]]:
+        """The cuts of each axis of each block, for the scope that a `sample` was drawn from."""
+        points = _as_points(sample["point"].combine_chunks(), self.dims)
+        overload, radius = sample["size"][0].as_py() / region_rows, self.block_radius(points)
+        return [region_cuts(block, overload, radius) for block in points.swapaxes(0, 1)]
+
+    def block_radius(self, points: np.ndarray) -> float:
+        """The distance allowed in one block of these points."""
+        return self.radius(self.dims, points[0].size)
 
     def candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of rows that are within the budget, and that this tile is the one to count."""
@@ -116,24 +107,18 @@ class _Subspaces:
         budget, whole_budget = (int(self.radius(part, width) ** 2) for part in (self.dims, width))
         block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
         parts, moves = tile["part"].to_numpy(), tile["moves"].to_numpy()
-        lefts, rights = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-
-        # These sums are integers far below 2^24, which single precision holds exactly.
-        a, b = (points[rows, block].astype(np.float32) for rows in (lefts, rights))
-        reach = 2 * a @ b.T
-        reach -= (b * b).sum(axis=1)
-        near = np.flatnonzero(reach >= (a * a).sum(axis=1, keepdims=True) - budget)
-        left, right = lefts[near // max(len(b), 1)], rights[near % max(len(b), 1)]
-        here = ((moves[left] & moves[right]) == 0) & ((left < right) | (low != high))
-        left, right = left[here], right[here]
-
+        lefts = np.flatnonzero(parts == low)
+        rights = lefts if low == high else np.flatnonzero(parts == high)
         step = max(_VALUES_AT_ONCE // width, 1)
-        for at in range(0, len(left), step):
-            i, j = left[at : at + step], right[at : at + step]
-            gaps = np.subtract(points[i], points[j], dtype=np.int32)
-            squares = np.einsum("ijk,ijk->ij", gaps, gaps)
-            kept = (squares[:, :block] > budget).all(axis=1) & (squares.sum(axis=1) <= whole_budget)
-            yield i[kept], j[kept]
+        for left, right in close_pairs(points[:, block], lefts, rights, budget):
+            here = np.flatnonzero((moves[left] & moves[right]) == 0)
+            for at in range(0, len(here), step):
+                i, j = left[here[at : at + step]], right[here[at : at + step]]
+                gaps = np.subtract(points[i], points[j], dtype=np.int32)
+                squares = np.einsum("ijk,ijk->ij", gaps, gaps)
+                is_first = (squares[:, :block] > budget).all(axis=1)
+                kept = is_first & (squares.sum(axis=1) <= whole_budget)
+                yield i[kept], j[kept]
 
     def links(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The candidates whose cosine reaches the threshold."""
@@ -183,35 +168,37 @@ def _linkable(vectors: DataFrame, within: str | None) -> DataFrame:
 
 
 def _linked_classes(rows: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
-    """Each distinct label and vector of `rows`, with its n_links and component_id."""
+    """The digest of each distinct label and vector of `rows`, with its n_links and component_id."""
     distinct = rows.groupBy("label", "vector")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     classes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    points = materialize(_points(classes, subspaces, tile_rows))
-    found = materialize(_join_cells(points, subspaces, tile_rows))
+    points = materialize(_points(classes, subspaces))
+    found = materialize(_join_regions(points, subspaces, tile_rows))
     edges = found.where("node != parent").select("node", "parent")
     groups = with_component_ids(classes.select("node", "least_id"), edges)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    outcome = classes.join(groups, "node").join(partners, "node", "left")
-    return outcome.selectExpr(
-        "label", "vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id"
-    )
+    named = classes.select("node", "copies", _digest())
+    outcome = named.join(groups, "node").join(partners, "node", "left")
+    n_links = F.expr("copies - 1 + coalesce(partners, 0) AS n_links")
+    return outcome.select("digest", n_links, "component_id")
 
 
-def _points(classes: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
-    """Each distinct vector with its rotated `point`, and the `scope` that it is compared within.
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that joins need not move the vector."""
+    return F.array(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in (0, 1))).alias("digest")
 
-    A grid has more `axes` the more vectors its scope has, as each axis about halves a cell's rows.
-    """
+
+def _points(classes: DataFrame, subspaces: _Subspaces) -> DataFrame:
+    """Each distinct vector with its rotated `point`, and the `scope` that it is compared within."""
     sized = classes.withColumn("length", F.size("vector"))
-    axes = F.least(F.floor(F.log2(F.count("*") / tile_rows + 1)), F.lit(subspaces.dims))
-    scopes = sized.groupBy("label", "length").agg(F.min("node").alias("scope"), axes.alias("axes"))
+    scopes = sized.groupBy("label", "length")
+    scopes = scopes.agg(F.min("node").alias("scope"), F.count("*").alias("size"))
     scoped = sized.join(materialize(scopes), ["label", "length"])
-    scoped = scoped.select("node", "copies", "scope", "axes", "length", "vector")
+    scoped = scoped.select("node", "copies", "scope", "size", "length", "vector")
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_length(batches):
+        for batch in _alike(batches, "length"):
             points = subspaces.project(lists_as_matrix(batch["vector"]))
             yield batch.append_column("point", pa.array(map(bytes, points), pa.binary()))
 
@@ -219,47 +206,56 @@ def _points(classes: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFr
     return map_batches(scoped, project, f"{fields}, point binary")
 
 
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for length in batch["length"].unique():
-            yield batch.filter(pc.equal(batch["length"], length))
+        for value in batch[column].unique():
+            yield batch.filter(pc.equal(batch[column], value))
+
 
+def _visits(points: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
+    """A row for each region that each point visits in each block.
+
+    A scope that fits a tile is one region. A larger one is cut where a sample of it suggests, which
+    decides how evenly the work is spread and never what is found.
+    """
 
-def _visits(points: DataFrame, subspaces: _Subspaces) -> DataFrame:
-    """A narrow row for each cell that each point visits in each block."""
+    def plan(sample: pa.Table) -> pa.Table:
+        by_block_and_axis = pa.list_(pa.list_(pa.list_(pa.int32())))
+        cuts = pa.array([subspaces.cuts(sample, tile_rows)], by_block_and_axis)
+        return sample[:1].select(["scope"]).append_column("cuts", cuts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_length(batches):
-            blocks, axes = _as_points(batch["point"], subspaces.dims), batch["axes"].to_numpy()
-            radius = subspaces.radius(subspaces.dims, blocks[0].size)
-            for block in range(blocks.shape[1]):
-                rows, cells, moves = subspaces.cells(blocks[:, block], axes, radius)
-                yield pa.record_batch(
-                    {
-                        "node": batch["node"].take(rows),
-                        "scope": batch["scope"].take(rows),
-                        "block": np.full(len(rows), block),
-                        "cell": cells,
-                        "moves": moves,
-                    }
-                )
-
-    schema = "node long, scope long, block long, cell long, moves long"
-    return map_batches(points.drop("vector", "copies"), place, schema)
-
-
-def _join_cells(points: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
+        for batch in _alike(_alike(batches, "length"), "cut_like"):
+            blocks, cuts = _as_points(batch["point"], subspaces.dims), batch["cuts"][0].as_py()
+            radius = subspaces.block_radius(blocks)
+            for block, borders in enumerate(cuts or [()] * blocks.shape[1]):
+                rows, *places = visited_regions(blocks[:, block], borders, radius)
+                visitors = batch.select(["node", "point", "scope"]).take(rows)
+                columns = *visitors.columns, np.full(len(rows), block), *places
+                yield pa.record_batch(list(columns), ["node", "point", *_REGION, "moves"])
+
+    narrow = points.drop("vector", "copies")
+    sample = narrow.where(f"size > {tile_rows} AND pmod(xxhash64(node), size) < {_SAMPLE_ROWS}")
+    plans = sample.groupBy("scope").applyInArrow(plan, "scope long, cuts array<array<array<int>>>")
+    planned = narrow.join(as_lookup(plans), "scope", "left")
+    planned = planned.withColumn("cut_like", F.expr("if(cuts IS NULL, -1, scope)"))
+    schema = "node long, point binary, scope long, block long, region long, moves long"
+    return map_batches(planned, place, schema)
+
+
+def _join_regions(points: DataFrame, subspaces: _Subspaces, tile_rows: int) -> DataFrame:
     """(node, partners, parent) from each tile: its share of a node's links, and a spanning edge."""
-    visits = materialize(_visits(points, subspaces))
-    cells = materialize(visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_rows).alias("parts")))
-    tiles = cells.agg(F.expr("sum(parts * (parts + 1) / 2)")).first()[0] or 0
+    visits = _visits(points, subspaces, tile_rows)
+    sizes = visits.groupBy(*_REGION).count().withColumn("parts", F.ceil(F.col("count") / tile_rows))
+    regions = materialize(sizes)
+    shuffled = regions.agg(F.expr("sum(count * parts)")).first()[0] or 0
     cores = core_count(points)
-    tasks = min(max(math.ceil(tiles / _TILES_PER_TASK), cores), 64 * cores)
+    tasks = min(max(math.ceil(shuffled / _ROWS_PER_TASK), cores), 64 * cores)
 
-    # Each part of a crowded cell meets each other part, and itself, in a tile of their own.
+    # Each part of a crowded region meets each other part, and itself, in a tile of their own.
     members = (
-        visits.join(cells, _CELL)
-        .join(points.select("node", "point"), "node")
+        visits.join(as_lookup(regions.where("parts > 1").drop("count")), _REGION, "left")
+        .fillna({"parts": 1})
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
         .withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from pitchframe.llm import near_duplicate_vectors, queries, top_inner_products
 from pitchframe.llm.bit_sliced import SlicedBlock
+from pitchframe.llm.range_join import close_pairs, leaf_pairs, region_cuts, visited_regions
 from pitchframe.llm.vector_tiles import score_key, score_of_key
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import BROKEN, HUGE, as_long, embeddings, is_finite, least_reachable, singles
@@ -126,8 +127,37 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()
 
 
-def test_the_near_duplicate_job_has_a_row_for_every_vector(spark, small_tables):
-    found = queries.near_duplicate_embeddings(spark, small_tables)
+def test_the_job_equals_brute_force_on_pairs_around_its_threshold(spark, tmp_path):
+    chance, data = np.random.default_rng(2), []
+    for pair, cosine in enumerate(np.linspace(0.979, 0.981, 40)):
+        first, across = np.linalg.qr(chance.normal(size=(64, 2)))[0].T
+        both = singles(np.stack([first, cosine * first + math.sqrt(1 - cosine**2) * across]))
+        data += [(2 * pair + side, both[side], side * (pair % 9 == 0)) for side in (0, 1)]
+    embeddings(spark, data).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path))
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
-    ids = rows(queries.read_input(spark, small_tables, "embeddings"), "vec_id")
-    assert_same_rows(rows(found, "vec_id"), ids)
+    assert_same_rows(rows(found), plain_groups(data, 0.98))
+
+
+@pytest.mark.parametrize("overload", [1, 6, 1000])
+def test_regions_and_their_trees_find_each_close_pair_once(overload):
+    points = np.random.default_rng(3).normal(0, 25, (2500, 4)).clip(-127, 127).astype(np.int8)
+    points[:300] = points[0]
+    visitors, regions, moves = visited_regions(points, region_cuts(points, overload, 12.5), 12.5)
+    found = []
+    for region in np.unique(regions):
+        inside = np.flatnonzero(regions == region)
+        for left, right in close_pairs(points[visitors], inside, inside, int(12.5**2)):
+            pairs = np.sort([visitors[left], visitors[right]], axis=0)
+            found += pairs.T[(moves[left] & moves[right]) == 0].tolist()
+    distances = sum((axis[:, None] - axis) ** 2 for axis in points.T.astype(np.int32))
+    assert sorted(found) == np.argwhere(np.triu(distances <= 12.5**2, 1)).tolist()
+
+
+def test_the_tree_compares_a_falling_share_of_all_pairs():
+    def share(count: int) -> float:
+        points, everyone = np.random.default_rng(4).normal(0, 42, (count, 8)), np.arange(count)
+        leaves = leaf_pairs(points, everyone, everyone, 27**2)
+        return sum(len(a) * len(b) for a, b in leaves) / math.comb(count, 2)
+
+    assert share(20_000) < share(2_000) / 3
