@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.labelers import LABELERS, RULES, TRAITS
 
-# Each rule's spans weigh up to 1 together, so that frequent kinds do not drown rare ones. The first
-# guesses weigh about as much, which decides whatever the votes leave open.
-_SPANS_FOR_HALF_WEIGHT = 20
+# The n spans of a rule weigh n / sqrt(n + 400) together. So frequent kinds do not drown rare ones,
+# yet 20 spans weigh as much as a first guess, and more leave it only what the votes do not decide.
+_DAMPING = 400
 _FIRST_RELIABILITY = 0.85
 _GUESS_WEIGHT = 1.0
 _RIDGE = 0.05
@@ -50,7 +50,7 @@ def fit_span_classifier(spans: DataFrame) -> SpanClassifier:
     counts = np.array([row["count"] for row in patterns], float)
     evidence = np.array([row["evidence"] for row in patterns], float)
     evidence = evidence.reshape(len(patterns), len(LABELERS) + len(TRAITS))
-    shares = counts / (np.bincount(rules, counts)[rules] + _SPANS_FOR_HALF_WEIGHT)
+    shares = counts / np.sqrt(np.bincount(rules, counts)[rules] + _DAMPING)
 
     by_rule = np.eye(len(RULES))[rules]
     priors, reliabilities, soft_labels = estimate_reliabilities(
@@ -68,14 +68,19 @@ def fit_span_classifier(spans: DataFrame) -> SpanClassifier:
 def estimate_reliabilities(
     by_rule: np.ndarray, votes: np.ndarray, weights: np.ndarray, first_priors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each rule's share of true spans, each labeler's reliability, and each pattern's posterior."""
+    """Each rule's share of true spans, each labeler's reliability, and each pattern's posterior.
+
+    A labeler is judged only where another votes too. Alone, it would just confirm itself.
+    """
+    witnessed = votes * (np.count_nonzero(votes, axis=1, keepdims=True) > 1)
+    in_favour, against = witnessed > 0, witnessed < 0
     priors, reliabilities = first_priors, np.full(votes.shape[1], _FIRST_RELIABILITY)
     for _ in range(_MOST_ITERATIONS):
         posteriors = _sigmoid(by_rule @ _logit(priors) + votes @ _logit(reliabilities))
-        right = (weights * posteriors) @ (votes > 0) + (weights * (1 - posteriors)) @ (votes < 0)
+        right = (weights * posteriors) @ in_favour + (weights * (1 - posteriors)) @ against
         earlier = np.concatenate([priors, reliabilities])
         priors = _blend((weights * posteriors) @ by_rule, weights @ by_rule, first_priors)
-        reliabilities = _blend(right, weights @ (votes != 0), _FIRST_RELIABILITY)
+        reliabilities = _blend(right, weights @ (in_favour | against), _FIRST_RELIABILITY)
         if np.allclose(earlier, np.concatenate([priors, reliabilities]), rtol=0, atol=1e-9):
             break
     return priors, reliabilities, posteriors

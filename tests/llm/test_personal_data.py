@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchframe.llm import find_personal_data, queries, redact_personal_data
-from pitchframe.llm.label_model import estimate_reliabilities
+from pitchframe.llm.label_model import fit_span_classifier
+from pitchframe.llm.labelers import RULES
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose
 
@@ -103,16 +105,16 @@ def test_no_python_runs_on_the_executors_and_no_text_is_shuffled(spark, small_ta
     assert not re.search("Python|Pandas|Arrow|Exchange|ExistingRDD", plan)
 
 
-def test_reliabilities_are_recovered_from_agreement_alone():
-    chance, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
+@pytest.mark.parametrize("rules", [1, len(RULES)])
+def test_reliabilities_are_recovered_from_agreement_alone(spark, rules):
+    chance, truth = np.random.default_rng(0), [0.95, 0.85, 0.7, 0.55]
     labels = np.where(chance.random(40_000) < 0.3, 1, -1)[:, None]
     votes = np.where(chance.random((len(labels), 4)) < truth, labels, -labels)
     votes[chance.random(votes.shape) < 0.3] = 0
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    one_rule = np.ones((len(patterns), 1))
-    priors, reliabilities, _ = estimate_reliabilities(one_rule, patterns, counts, np.array([0.6]))
-    assert reliabilities == pytest.approx(truth, abs=0.02)
-    assert priors == pytest.approx([0.3], abs=0.02)
+    evidence = np.hstack([votes, np.zeros_like(votes)]).tolist()
+    spans = pa.table({"rule": np.arange(len(votes)) % rules, "evidence": evidence})
+    fitted = fit_span_classifier(spark.createDataFrame(spans))
+    assert list(fitted.reliabilities.values()) == pytest.approx(truth, abs=0.02)
 
 
 def test_an_empty_table(spark):
