@@ -3,7 +3,7 @@
 A response's `varName` says what to take from it. It may stand in a JSON script of a web page, in
 the page's season selector, or in a JSONP call. Without a `varName` the body is the payload.
 
-Copies of a response are dropped after parsing, so only what a caller keeps is shuffled.
+Copies of a response are found by their ids and dropped before anything is parsed.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pitchframe.functions.markup import jsonp_argument, option_values, script_co
 from pitchframe.functions.values import if_present, let, let_sql
 from pitchframe.operators.landings import FILE_IDENTITY, keep_latest
 from pitchframe.operators.reshape import unnest
+from pitchframe.operators.scans import choose_at_scan
 
 SEASON_SELECTOR_ID = "seasonlist"
 
@@ -28,6 +29,11 @@ REJECTED = "rejected"
 RESPONSE_KEYS = ("responseId", *FILE_IDENTITY, "fetchedAt")
 
 
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """One row per responseId. Of a Parquet table only the ids are shuffled for that."""
+    return choose_at_scan(responses, lambda rows: keep_latest(rows, ["responseId"], ["responseId"]))
+
+
 def extract_embedded_json(responses: DataFrame) -> DataFrame:
     """Per page, merge the JSON scripts that have `varName` as a top-level key.
 
@@ -41,24 +47,23 @@ def extract_embedded_json(responses: DataFrame) -> DataFrame:
         F.array_join(F.sort_array("merged.key"), ",").alias("topKeys"),
         _merged_items().alias("items"),
         _merged_text().alias("payload"),
-    ).dropDuplicates(["responseId"])
+    )
 
 
 def extract_season_links(responses: DataFrame) -> DataFrame:
     """One row per option of each page's season selector, in page order."""
     pages = _asking(responses).select("responseId", if_present(_links()).alias("links"))
-    links = unnest(pages.dropDuplicates(["responseId"]), "links", "link")
+    links = unnest(pages, "links", "link")
     return links.select("responseId", "position", "link")
 
 
 def unwrap_jsonp(responses: DataFrame) -> DataFrame:
     """The match list or event list of each sound JSONP response, as `{varName: list}`."""
-    calls = responses.where(F.col("varName").isin(*JSONP_LISTS))
+    calls = distinct_responses(responses.where(F.col("varName").isin(*JSONP_LISTS)))
     sound = calls.withColumn("argument", jsonp_argument("body", "callback")).withColumn(
         "items", if_present(_argument_items())
     )
-    payloads = sound.select("responseId", "varName", "items", _argument_text().alias("payload"))
-    return payloads.dropDuplicates(["responseId"])
+    return sound.select("responseId", "varName", "items", _argument_text().alias("payload"))
 
 
 def extract_payloads(responses: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def extract_payloads(responses: DataFrame) -> DataFrame:
         WHEN listed IS NOT NULL THEN 'jsonp'
         ELSE '{REJECTED}' END"""
     tried = (
-        _with_scripts(responses)
+        _with_scripts(distinct_responses(responses))
         .withColumn("links", F.when(asks & F.isnull("merged"), _links()))
         .withColumn("argument", F.when(undecided, jsonp_argument("body", "callback")))
         .withColumn("listed", _argument_items())
@@ -88,14 +93,16 @@ def extract_payloads(responses: DataFrame) -> DataFrame:
         .when(F.isnotnull("links"), _under_var_name(F.to_json("links")))
         .when(F.isnotnull("listed"), _argument_text())
     )
-    return tried.select(
+    extracted = F.struct(
         *RESPONSE_KEYS,
         "method",
         F.coalesce(_merged_items(), F.array_size("links"), "listed").alias("items"),
         F.expr(f"if(method = '{REJECTED}', if(body != '', 'no_payload', 'empty'), NULL) AS error"),
         payload.alias("payload"),
         F.expr(f"if(method = '{REJECTED}', body, NULL) AS body"),
-    ).dropDuplicates(["responseId"])
+    )
+    # Behind a generator, a caller's filter cannot make Spark parse a body a second time.
+    return tried.select(F.inline_outer(F.array(extracted)))
 
 
 def with_outcome(extracted: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def latest_downloads(extracted: DataFrame, identity: Sequence[str] = FILE_IDENTI
 
 
 def _asking(responses: DataFrame) -> DataFrame:
-    return responses.where("varName IS NOT NULL")
+    return distinct_responses(responses.where("varName IS NOT NULL"))
 
 
 def _with_scripts(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.values import ColumnOrName
 from pitchframe.operators.groups import split_by_size
+from pitchframe.operators.scans import choose_at_scan
 from pitchframe.runtime import as_lookup
 
 FILE_IDENTITY = ("feed", "fileKey", "pageNo")
@@ -37,20 +38,30 @@ def current_landings(landings: DataFrame) -> DataFrame:
     return keep_latest(landings, identity, LANDING_ORDER)
 
 
+def newer_landings(landings: DataFrame, known: DataFrame) -> DataFrame:
+    """The landings that are later than all `known` ones of their file or page."""
+    same_file = (f"{name} = other.{name}" for name in FILE_IDENTITY if name in landings.columns)
+    not_later = "(fetchedAt, landingId) <= (other.fetchedAt, other.landingId)"
+    outdated = F.expr(" AND ".join([*same_file, not_later]))
+    return landings.join(known.selectExpr("struct(*) AS other"), outdated, "left_anti")
+
+
 def only_wanted(landings: DataFrame, parents: DataFrame) -> DataFrame:
     """The landings of files that some parent asks for.
 
     With few parents this is a broadcast join, which keeps all other bodies out of later shuffles.
     """
-    return landings.join(parents, "fileKey", "left_semi")
+    wanted = parents.selectExpr("fileKey AS _wanted")
+    return landings.join(wanted, F.expr("fileKey = _wanted"), "left_semi")
 
 
 def attach_payloads(parents: DataFrame, landings: DataFrame) -> DataFrame:
     """Pair each league, season or match with the current landing of every page of its `fileKey`.
 
     A parent whose file has not landed gives no row; a parent listed twice gives its rows twice.
+    The landings are chosen by their keys and times alone, so with few parents no body is shuffled.
     """
-    return current_landings(landings).join(parents, "fileKey")
+    return choose_at_scan(landings, current_landings).join(parents, "fileKey")
 
 
 def attach_by_season(matches: DataFrame, landings: DataFrame) -> DataFrame:

@@ -177,4 +177,4 @@ def _plan(
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Landing.open(spark, data_dir)["raw_responses"])
+    return spread(Landing.open(spark, data_dir)["raw_responses"], "responseId")

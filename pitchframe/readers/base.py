@@ -25,7 +25,7 @@ from pitchframe.operators.registry import (
     select_seasons,
 )
 from pitchframe.operators.reshape import union_batches
-from pitchframe.runtime import as_lookup, concurrently
+from pitchframe.runtime import as_lookup, concurrently, lasting
 from pitchframe.sources.landing import FILE_TABLES, Landing, Source
 from pitchframe.sources.tables import write_table
 
@@ -120,6 +120,7 @@ class Reader(ABC):
         return attach_payloads(self.keyed_seasons, wanted)
 
     @cached_property
+    @lasting()
     def keyed_seasons(self) -> DataFrame:
         """The season table with each season's `fileKey`, ready to be joined to large tables."""
         key = payload_key("season", "league", "season")

@@ -38,7 +38,7 @@ from pitchframe.operators.reshape import (
     unnest_records,
 )
 from pitchframe.readers.base import Reader
-from pitchframe.runtime import as_lookup, concurrently, materialize
+from pitchframe.runtime import as_lookup, concurrently, lasting, materialize
 from pitchframe.sources.landing import Landing
 
 MATCH_LIST = "matches.allMatches"
@@ -107,6 +107,7 @@ class FmReader(Reader):
         return translate_league(entries, self.registry, level="code")
 
     @cached_property
+    @lasting()
     def aliases(self) -> DataFrame:
         """The (alias, team) pairs of all alias files, ready to be joined to large tables."""
         return as_lookup(team_aliases(self.landing["alias_files"]))

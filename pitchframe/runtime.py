@@ -6,9 +6,10 @@ import math
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import ContextVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pitchframe.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.pitchframe.maxGroupRows"
 MAX_LOOKUP_BYTES = "spark.pitchframe.maxLookupBytes"
+MIN_BYTES_PER_CORE = "spark.pitchframe.minBytesPerCore"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -99,14 +101,32 @@ def release(*stages: DataFrame) -> None:
             files.remove(stage.sparkSession, _stage_folders.pop(stage))
 
 
-def conclude(work: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize `work()`, then release all that it stored on its way."""
-    helpers = []
-    token = _step_folders.set(helpers)
+@contextmanager
+def lasting() -> Iterator[list[str]]:
+    """Keep what is stored within from any enclosing scope, as something that is cached must be."""
+    folders = []
+    token = _step_folders.set(folders)
     try:
-        rows = work()
+        yield folders
     finally:
         _step_folders.reset(token)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release on leaving, also by an error, every scratch table that was stored within."""
+    with lasting() as folders:
+        try:
+            yield
+        finally:
+            for folder in folders:
+                files.remove(spark, folder)
+
+
+def conclude(work: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize `work()`, then release all that it stored on its way."""
+    with lasting() as helpers:
+        rows = work()
     stored = materialize(rows)
     for folder in helpers:
         files.remove(stored.sparkSession, folder)
@@ -145,14 +165,20 @@ def input_bytes(rows: DataFrame) -> float:
     return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal documents out evenly before parsing, if their scan would leave cores idle.
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are too small to give every core a part of their scan."""
+    least = int(rows.sparkSession.conf.get(MIN_BYTES_PER_CORE, str(_SMALLEST_SPLIT_BYTES)))
+    return input_bytes(rows) < core_count(rows) * least
+
+
+def spread(documents: DataFrame, *keys: str) -> DataFrame:
+    """Deal documents out before parsing, evenly or by `keys`, if their scan leaves cores idle.
 
     Spark sizes tasks by compressed bytes, which understates the work in JSON about tenfold.
     """
-    cores = core_count(documents)
-    idle_cores = input_bytes(documents) < cores * _SMALLEST_SPLIT_BYTES
-    return documents.repartition(cores) if idle_cores else documents
+    if not leaves_cores_idle(documents):
+        return documents
+    return documents.repartition(core_count(documents), *keys)
 
 
 def core_count(rows: DataFrame) -> int:
@@ -163,5 +189,6 @@ def core_count(rows: DataFrame) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run a few independent Spark actions side by side, so that one's tail idles no cores."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in started]

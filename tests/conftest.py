@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pitchframe import build_session
-from pitchframe.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, MAX_LOOKUP_BYTES
+from pitchframe.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, MAX_LOOKUP_BYTES, MIN_BYTES_PER_CORE
 from tests.odd_tables import write_odd_tables
 
 
@@ -35,6 +35,7 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "12")
     session.conf.set(MAX_LOOKUP_BYTES, "24")
+    session.conf.set(MIN_BYTES_PER_CORE, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "12")
