@@ -5,7 +5,7 @@ A *sighting* is a match as one landing lists it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.landings import LANDING_ORDER, current_landings, keep_latest
@@ -61,8 +61,8 @@ def as_match_states(seen: DataFrame) -> DataFrame:
     )
 
 
-def combine_match_states(states: DataFrame) -> DataFrame:
-    """One state per match, with all values from its latest sighting.
+def combine_match_states(states: DataFrame, *more: Column) -> DataFrame:
+    """One state per match, with all values from its latest sighting, and `more` aggregates.
 
     The fold is associative and commutative, so neither batching nor order of arrival matters.
     """
@@ -73,5 +73,6 @@ def combine_match_states(states: DataFrame) -> DataFrame:
         F.expr("max(lastSeen) AS lastSeen"),
         F.expr("sum(landings) AS landings"),
         F.expr("max(batch) AS batch"),
+        *more,
     )
-    return combined.select("matchId", "latest.*", "firstSeen", "lastSeen", "landings", "batch")
+    return combined.selectExpr("matchId", "latest.*", "* EXCEPT (matchId, latest)")

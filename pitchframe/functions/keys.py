@@ -73,11 +73,6 @@ def payload_kind(key: ColumnOrName) -> Column:
     return kind.otherwise("other")
 
 
-def season_of_key(key: ColumnOrName) -> Column:
-    """The label that ends a season file's key, null if it is no year or span of years."""
-    return F.regexp_substr(key, F.lit(r"(?<=_)\d{4}(-\d{4})?(?=\.html\z)"))
-
-
 def league_of_key(key: ColumnOrName) -> Column:
     """The league that a season, match or event file's key starts with, null if there is none."""
     return F.regexp_substr(key, F.lit(r"(?<=/)[^_/]{1,60}(?=_)"))

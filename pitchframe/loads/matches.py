@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchframe.analytics.history import (
     LATEST_VALUES,
@@ -10,10 +11,10 @@ from pitchframe.analytics.history import (
     combine_match_states,
     sightings,
 )
-from pitchframe.functions.keys import league_of_key, season_of_key
+from pitchframe.functions.keys import league_of_key
 from pitchframe.operators.landings import RECORD_ORDER
 from pitchframe.readers.sw_matches import parse_matches
-from pitchframe.runtime import spread
+from pitchframe.runtime import scratch_scope, spread
 from pitchframe.sources.tables import BatchLog, Table
 
 
@@ -27,34 +28,40 @@ class MatchStore:
 
     Counting landings must not be done twice. New ones are therefore first logged as a batch in
     `{out_dir}/sightings`, and the table records the last batch that it has absorbed.
+
+    A match stays with the league and on the shelf where it was first seen. Landings and matches are
+    looked up by key, so a batch costs about the same however much is stored.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self._log = BatchLog(spark, f"{out_dir}/sightings")
-        self._table = Table(spark, f"{out_dir}/matches", ["league", "season"])
+        self._table = Table(spark, f"{out_dir}/matches", ["league", "shelf"])
 
     def merge(self, landings: DataFrame) -> None:
         """Absorb sw season landings, in any order. Those seen before change nothing."""
-        seen = sightings_in(landings)
-        self._table.check_layout(_combine(as_match_states(seen.selectExpr("*", "0L AS batch"))))
-        known = self._log.read("landingId BIGINT").select("landingId").distinct()
-        logged = self._log.append(seen.join(known, "landingId", "left_anti"))
-        states = _placed(as_match_states(self._log.read(logged.schema)))
-        if self._table.exists():
-            stored = self._table.read_for_update()
-            (absorbed,) = stored.selectExpr("coalesce(max(batch), -1)").first()
-            states = states.where(f"batch > {absorbed}")
-        self._table.merge(states, ["matchId"], _combine)
+        self._table.check_layout()
+        with scratch_scope(landings.sparkSession):
+            known = self._log.rows_with(landings.select("landingId"), "landingId BIGINT")
+            logged = self._log.append(sightings_in(landings).join(known, "landingId", "left_anti"))
+        states = as_match_states(self._log.read(logged.schema, after=self._absorbed()))
+        placed = self._table.with_shelf(states, ["matchId"])
+        placed = placed.withColumn("league", league_of_key("fileKey"))
+        self._table.merge(placed, ["matchId"], _combine)
+        self._table.remember("absorbed", self._log.next_batch() - 1)
 
     def read(self) -> DataFrame:
         """Each match's latest values, when it was first and last listed, and how often."""
-        return self._table.read().drop("landingId", "batch", "league", "season")
-
+        return self._table.read().drop("landingId", "batch", "league", "shelf")
 
-def _combine(states: DataFrame) -> DataFrame:
-    return _placed(combine_match_states(states))
+    def _absorbed(self) -> int:
+        """The last batch that is in the table. Only after a crash must its rows tell."""
+        if not self._table.exists():
+            return -1
+        if (noted := self._table.recall("absorbed")) is not None:
+            return noted
+        return self._table.read().selectExpr("coalesce(max(batch), -1)").first()[0]
 
 
-def _placed(states: DataFrame) -> DataFrame:
-    partition = {"league": league_of_key("fileKey"), "season": season_of_key("fileKey")}
-    return states.withColumns(partition)
+def _combine(states: DataFrame) -> DataFrame:
+    combined = combine_match_states(states, F.expr("min(struct(shelf, league)) AS home"))
+    return combined.selectExpr("* EXCEPT (home)", "home.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of some paths that exist, spelt so that Spark's readers take none for a pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths if exists(spark, path)]
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that has few entries; none if the folder is absent."""
     system, location = _locate(spark, folder)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +18,19 @@ from pyspark.sql.types import StructType
 
 from pitchframe.operators.joins import having_keys, lacking_keys
 from pitchframe.operators.reshape import quoted_path
-from pitchframe.runtime import materialize
+from pitchframe.runtime import materialize, max_group_rows, scratch_scope
 from pitchframe.sources import files
+from pitchframe.sources.key_index import KeyIndex
 
 Scope = DataFrame | Literal["all"] | None
 
 # Spark gives empty text the folder of null, so it is stored under this name instead.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
+# Up to this many partitions are opened by name, without a listing of the whole table.
+_FEW_PARTITIONS = 32
+_NAMEABLE_TYPES = {"string", "int", "bigint", "date"}
+
 
 class LayoutError(FileExistsError, ValueError):
     """A folder holds something else than what a job was about to write there."""
@@ -40,6 +46,9 @@ class Table:
     Spark swaps overwritten partitions one by one, so a job that dies then could lose some.
     Changes to an existing table are therefore written in full to `{path}.pending` first, and the
     next writer finishes a swap that was cut short.
+
+    Rows are found by key through a `KeyIndex` in `{path}.keys`, which names each key's partitions.
+    It is built when those columns are first searched by, and changes by key then keep it current.
     """
 
     def __init__(
@@ -56,6 +65,7 @@ class Table:
         self.file_format = file_format
         self.cluster = cluster
         self._pending = f"{self.path}.pending"
+        self._indexes = f"{self.path}.keys"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -84,20 +94,50 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        schema = self._schema()
-        stored = self.spark.read.load(self.path, format=self.file_format, schema=schema)
-        in_order = stored.select(*(quoted_path([name]) for name in schema.names))
-        return self._respell_partitions(in_order, _EMPTY_TEXT, "")
+        return self._load([self.path])
 
     def read_for_update(self, like: DataFrame | None = None) -> DataFrame:
         """The stored rows, after completing any change that was cut short.
 
         Given `like`, a table that does not exist yet reads as empty, with those columns.
         """
-        self.check_layout()
-        self._publish_pending()
+        self._recover()
         return self.read() if like is None or self.exists() else like.limit(0)
 
+    def rows_with(self, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """As `read_for_update`, but just the rows that agree with a row of `keys`.
+
+        Null equals null. Only the partitions that hold such rows are read. `keys` is read twice.
+        """
+        self._recover()
+        if like is not None and not self.exists():
+            return like.limit(0)
+        return having_keys(self._read_partitions(self._locate(keys)), keys)
+
+    def remember(self, name: str, value: object) -> None:
+        """Keep a small JSON value that describes the table as it is now."""
+        files.write_text(self.spark, f"{self.path}/_{name}", json.dumps([self._version(), value]))
+
+    def recall(self, name: str) -> object:
+        """A value that was remembered, or None if the table has changed since."""
+        self._recover()
+        note = files.read_text(self.spark, f"{self.path}/_{name}")
+        version, value = json.loads(note or "[null, null]")
+        return value if version == self._version() else None
+
+    def with_shelf(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add a `shelf` to the stored frame `rows`, for a table that is partitioned by one.
+
+        Shelves are filled one after another, each with as many rows as one task should take. So
+        partitions do not grow with the table, and what arrives together lies together. Rows with
+        equal `keys` share a shelf. The number decides where a row lies and nothing else.
+        """
+        counter, count = f"{self._indexes}/_shelved", rows.count()
+        before = int(files.read_text(self.spark, counter) or 0)
+        files.write_text(self.spark, counter, str(before + count))
+        place = F.pmod(F.xxhash64(*keys), max(count, 1)) + before
+        return rows.withColumn("shelf", F.floor(place / max_group_rows(self.spark)))
+
     def replace(self, rows: DataFrame, scope: Scope = None) -> None:
         """Replace the partitions that `rows` fall in, and empty the other partitions in `scope`.
 
@@ -109,39 +149,37 @@ class Table:
             return
         if not self.partition_by:
             # The old rows go first in an unpartitioned overwrite, so the new ones must be safe.
-            self._create(materialize(rows))
+            with scratch_scope(self.spark):
+                self._create(materialize(rows))
             return
         stored = self.read_for_update()
         if isinstance(scope, DataFrame):
             stored = stored.join(scope, scope.columns, "left_semi")
-        self._rewrite(rows, [] if scope is None else self._partitions_of(stored), others_too=True)
+        self._stage(rows, [] if scope is None else self._partitions_of(stored), others_too=True)
+        self._publish_pending()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching any stored file."""
+        """Add rows without touching any stored file. Each index of the table reads them too."""
         if not self.exists():
             self._create(rows)
             return
         self.check_layout(rows)
         self._publish_pending()
-        self._write(rows, "append")
+        with self._indexing(rows):
+            self._write(rows, "append")
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Put `rows` in the place of the stored rows that agree with a row of `keys`.
 
-        Null equals null. Only partitions that gain or lose a row are rewritten. If `keys` has the
-        partition columns, it tells which those are, and no other partition is even read.
+        Null equals null. Only partitions that gain or lose a row are read and rewritten. If `keys`
+        has the partition columns, it tells which those are, and `rows` must lie in them.
         """
         if not self.exists():
             self._create(rows)
             return
-        stored = self.read_for_update()
-        located = set(self.partition_by) <= set(keys.columns)
-        touched = self._partitions_of(
-            keys if located else having_keys(stored, keys).unionByName(rows)
-        )
-        if touched:
-            kept = lacking_keys(stored.where(self._partition().isin(touched)), keys)
-            self._rewrite(kept.unionByName(rows), touched)
+        self._recover()
+        touched = self._locate(keys, None if self._names_partitions(keys) else rows)
+        self._revise(touched, lambda old: lacking_keys(old, keys).unionByName(rows))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -154,11 +192,17 @@ class Table:
         if not self.exists():
             self._create(combine(rows))
             return
-        stored = self.read_for_update()
-        touched = self._partitions_of(having_keys(stored, rows.select(*keys)).unionByName(rows))
-        if touched:
-            neighbours = stored.where(self._partition().isin(touched))
-            self._rewrite(combine(neighbours.unionByName(rows)), touched)
+        self._recover()
+        touched = self._locate(rows.select(*keys), rows)
+        self._revise(touched, lambda old: combine(old.unionByName(rows)))
+
+    def _recover(self) -> None:
+        self.check_layout()
+        self._publish_pending()
+
+    def _version(self) -> str:
+        """A token that every write replaces before it changes a file."""
+        return files.read_text(self.spark, f"{self.path}/_version") or ""
 
     def _description(self) -> dict:
         text = files.read_text(self.spark, f"{self.path}/_table.json")
@@ -182,11 +226,62 @@ class Table:
         return F.to_json(F.struct(*self.partition_by), {"ignoreNullFields": "false"})
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """One value per folder, so no more than a listing of the table holds."""
+        return _partition_list(self._entries(rows.select(*self.partition_by).distinct()))
+
+    def _entries(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Each row's `keys` and the `partition` that it belongs in."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions, so it can only be replaced whole.")
-        values = rows.select(*self.partition_by).distinct().select(self._partition())
-        return [value for (value,) in values.collect()]
+        return rows.select(*keys, self._partition().alias("partition"))
+
+    def _names_partitions(self, keys: DataFrame) -> bool:
+        return set(self.partition_by) <= set(keys.columns)
+
+    def _locate(self, keys: DataFrame, arriving: DataFrame | None = None) -> list[str]:
+        """The partitions that may hold rows with these `keys`, and those of `arriving` rows."""
+        with scratch_scope(self.spark):
+            if self._names_partitions(keys):
+                places = self._entries(keys)
+            else:
+                index = KeyIndex(self.spark, self._indexes, keys.columns)
+                if index.version() != self._version():
+                    entries = self._entries(self.read(), index.keys)
+                    index.rebuild(materialize(entries.distinct()), self._version())
+                places = index.find(keys).select("partition")
+            if arriving is not None:
+                places = places.union(self._entries(arriving))
+            return _partition_list(places)
+
+    @contextmanager
+    def _indexing(self, rows: DataFrame, old: DataFrame | None = None) -> Iterator[None]:
+        """Keep the current indexes so, across a write that stores `rows` in place of `old` ones."""
+        indexes = KeyIndex.all_in(self.spark, self._indexes)
+        current = [index for index in indexes if index.version() == self._version()]
+        for index in current:
+            known = self._entries(rows.limit(0) if old is None else old, index.keys)
+            index.extend(self._entries(rows, index.keys).subtract(known))
+        yield
+        for index in current:
+            index.stamp(self._version())
+
+    def _load(self, folders: list[str], **options: str) -> DataFrame:
+        schema = self._schema()
+        stored = self.spark.read.load(folders, format=self.file_format, schema=schema, **options)
+        in_order = stored.select(*(quoted_path([name]) for name in schema.names))
+        return self._respell_partitions(in_order, _EMPTY_TEXT, "")
+
+    def _read_partitions(self, partitions: list[str]) -> DataFrame:
+        types = {self._schema()[name].dataType.simpleString() for name in self.partition_by}
+        if len(partitions) > _FEW_PARTITIONS or not types <= _NAMEABLE_TYPES:
+            return self.read().where(self._partition().isin(partitions))
+        folders = files.existing(self.spark, map(self._folder_of, partitions))
+        return self._load(folders, basePath=self.path)
+
+    def _folder_of(self, partition: str) -> str:
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        values = _stored_values(partition).items()
+        steps = (naming.getPartitionPathString(n, "" if v is None else str(v)) for n, v in values)
+        return "/".join([self.path, *steps])
 
     def _create(self, rows: DataFrame) -> None:
         self.check_layout()
@@ -199,6 +294,7 @@ class Table:
         return rows.withColumns({n: F.expr(f"if(`{n}` = '{old}', '{new}', `{n}`)") for n in texts})
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        files.write_text(self.spark, f"{self.path}/_version", secrets.token_hex(16))
         rows = self._respell_partitions(rows, "", _EMPTY_TEXT)
         if self.cluster and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -208,8 +304,16 @@ class Table:
             self.path, format=self.file_format, mode=mode, partitionBy=self.partition_by
         )
 
-    def _rewrite(self, rows: DataFrame, partitions: list[str], others_too: bool = False) -> None:
-        """Make `rows` the whole content of `partitions`. Only with `others_too` may they stray."""
+    def _revise(self, partitions: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by what `change` makes of them."""
+        if partitions:
+            old = self._read_partitions(partitions)
+            self._stage(change(old), partitions)
+            with self._indexing(self._pending_rows(), old):
+                self._publish_pending()
+
+    def _stage(self, rows: DataFrame, partitions: list[str], others_too: bool = False) -> None:
+        """Pledge `rows` as the content of `partitions`. Only with `others_too` may they stray."""
         self.check_layout(rows)
         rows.write.parquet(self._pending, mode="overwrite")
         filled = set(self._partitions_of(self._pending_rows()))
@@ -219,7 +323,6 @@ class Table:
             )
         emptied = sorted(set(partitions) - filled)
         files.write_text(self.spark, f"{self._pending}/_READY", json.dumps(emptied))
-        self._publish_pending()
 
     def _pending_rows(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(self._pending)
@@ -229,10 +332,10 @@ class Table:
         if not ready or files.exists(self.spark, f"{self._pending}/_PUBLISHED"):
             return
         self._write(self._pending_rows(), "overwrite")
-        self._empty([json.loads(partition) for partition in json.loads(ready)])
+        self._empty(json.loads(ready))
         files.write_text(self.spark, f"{self._pending}/_PUBLISHED")
 
-    def _empty(self, partitions: list[dict]) -> None:
+    def _empty(self, partitions: list[str]) -> None:
         """A dynamic overwrite skips partitions that get no rows, so these are named one by one."""
         if not partitions:
             return
@@ -241,9 +344,18 @@ class Table:
         nothing = self._pending_rows().drop(*self.partition_by).limit(0)
         spec = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
         statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
-        for values in partitions:
-            stored = {name: _EMPTY_TEXT if value == "" else value for name, value in values.items()}
-            self.spark.sql(statement, args=stored, target=target, nothing=nothing)
+        for values in map(_stored_values, partitions):
+            self.spark.sql(statement, args=values, target=target, nothing=nothing)
+
+
+def _partition_list(entries: DataFrame) -> list[str]:
+    """One value per folder, so no more than a listing of the table holds."""
+    return [value for (value,) in entries.distinct().collect()]
+
+
+def _stored_values(partition: str) -> dict:
+    values = json.loads(partition).items()
+    return {name: _EMPTY_TEXT if value == "" else value for name, value in values}
 
 
 class BatchLog:
@@ -257,7 +369,7 @@ class BatchLog:
     def check_layout(self) -> None:
         """Raise LayoutError if the folder holds anything but batches."""
         for name in files.child_names(self.spark, self.path):
-            if name != "_committed" and not name.startswith("batch="):
+            if name not in ("_committed", "_keys") and not name.startswith("batch="):
                 raise LayoutError(f"{self.path} is not a log of batches: it holds {name!r}.")
 
     def batches(self) -> list[int]:
@@ -280,15 +392,29 @@ class BatchLog:
             files.write_text(self.spark, marker)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The given columns of all complete batches, and their `batch` number."""
+    def read(self, schema: StructType | str, after: int = -1) -> DataFrame:
+        """The given columns and the `batch` number of the complete batches that come `after`."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        numbered = StructType([*columns]).add("batch", "long")
-        reader = self.spark.read.schema(numbered)
-        complete = self.batches()
-        if not complete:
-            return reader.parquet()
-        return reader.parquet(self.path).where(F.col("batch") <= complete[-1])
+        reader = self.spark.read.schema(StructType([*columns]).add("batch", "long"))
+        folders = [f"{self.path}/batch={batch}" for batch in self.batches() if batch > after]
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+
+    def rows_with(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
+        """As `read`, but just the rows that agree with a row of `keys`, each once or more.
+
+        They come from a `KeyIndex`, which first takes in the batches added since its last search.
+        It keeps the columns of that first search, so all searches by these keys need one `schema`.
+        """
+        last = self.next_batch() - 1
+        if last < 0:
+            return self.read(schema)
+        index = KeyIndex(self.spark, f"{self.path}/_keys", keys.columns)
+        if (indexed := index.version()) is None:
+            index.rebuild(self.read(schema).distinct(), last)
+        elif indexed < last:
+            index.extend(self.read(schema, after=indexed).distinct())
+            index.stamp(last)
+        return having_keys(index.find(keys), keys)
 
 
 def write_table(

@@ -9,7 +9,7 @@ from pitchframe.operators.incremental import event_manifest, high_water_marks
 from pitchframe.readers import SwReader
 from pitchframe.sources.files import child_names
 from pitchframe.sources.tables import LayoutError, Table
-from pitchframe.streaming.base import start
+from pitchframe.streaming.base import start, start_batches
 
 
 def ingest_events(
@@ -42,4 +42,4 @@ def track_marks(files: DataFrame, out_dir: str, every: str | None = None) -> Str
     """
     table = Table(files.sparkSession, f"{out_dir}/marks")
     writer = high_water_marks(event_manifest(files)).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda marks, _: table.replace(marks)), table.path, every)
+    return start_batches(writer, lambda marks, _: table.replace(marks), table.path, every)

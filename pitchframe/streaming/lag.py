@@ -16,10 +16,10 @@ from pitchframe.operators.reshape import union_batches
 from pitchframe.readers.sw_matches import parse_matches
 from pitchframe.runtime import materialize
 from pitchframe.sources.tables import Table, read_table
-from pitchframe.streaming.base import start
+from pitchframe.streaming.base import start_batches
 
-# A match stays with the league and the year in which it was first seen.
-_PARTITION = ("league", "firstYear")
+# A match stays with the league and on the shelf where it was first seen.
+_PARTITION = ("league", "shelf")
 
 
 def watch_event_lag(
@@ -44,15 +44,12 @@ def watch_event_lag(
     combine = partial(_combine, max_lag_days)
 
     def fold(batch: DataFrame, _: int) -> None:
-        table.merge(materialize(combine(batch)), ["matchId"], combine)
+        matches = materialize(combine(batch.withColumn("shelf", F.lit(0))))
+        table.merge(table.with_shelf(matches, ["matchId"]), ["matchId"], combine)
 
-    both = union_batches(results.dropna(), arrivals.dropna()).withColumns(
-        {
-            "league": league_of_key("fileKey"),
-            "firstYear": F.year(utc_date(F.coalesce("resultAt", "eventsAt"))),
-        }
-    )
-    return start(both.writeStream.foreachBatch(fold), table.path, every)
+    both = union_batches(results.dropna(), arrivals.dropna())
+    writer = both.withColumn("league", league_of_key("fileKey")).writeStream
+    return start_batches(writer, fold, table.path, every)
 
 
 def event_lag(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -73,7 +70,7 @@ def _combine(max_lag_days: int, sides: DataFrame) -> DataFrame:
             F.expr("max(matchDate) AS matchDate"),
             F.expr("min(resultAt) AS resultAt"),
             F.expr("min(eventsAt) AS eventsAt"),
-            F.expr("min(struct(firstYear, league)) AS home"),
+            F.expr("min(struct(shelf, league)) AS home"),
         )
         .withColumn("lagDays", F.datediff(utc_date("eventsAt"), "matchDate"))
         .withColumn("state", F.expr(state))

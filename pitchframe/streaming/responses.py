@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchframe.functions.values import utc_hour
 from pitchframe.operators.extract import extract_payloads, with_outcome
 from pitchframe.sources.tables import BatchLog
-from pitchframe.streaming.base import start
+from pitchframe.streaming.base import start_batches
 
 _HOURLY = "feed STRING, hourStart TIMESTAMP, responses BIGINT, rejected BIGINT, items BIGINT"
 
@@ -24,8 +24,8 @@ def extract_responses(
     The partition `rejected` is the quarantine: it keeps the body and the reason.
     """
     BatchLog(responses.sparkSession, f"{out_dir}/payloads").check_layout()
-    writer = responses.writeStream.foreachBatch(partial(apply_responses, out_dir))
-    return start(writer, f"{out_dir}/payloads", every)
+    apply = partial(apply_responses, out_dir)
+    return start_batches(responses.writeStream, apply, f"{out_dir}/payloads", every)
 
 
 def apply_responses(out_dir: str, responses: DataFrame, batch: int) -> None:

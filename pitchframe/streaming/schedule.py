@@ -15,7 +15,7 @@ from pitchframe.streaming.base import (
     PAGE_PARTITION,
     accept_newer_pages,
     page_keys,
-    start,
+    start_batches,
     with_page_range,
 )
 
@@ -25,8 +25,8 @@ def maintain_schedule(
 ) -> StreamingQuery:
     """Keep `{out_dir}/schedule` equal to the schedule of all fm season landings seen so far."""
     Table(reader.spark, f"{out_dir}/schedule", PAGE_PARTITION).check_layout()
-    writer = landings.writeStream.foreachBatch(partial(apply_landings, reader, out_dir))
-    return start(writer, f"{out_dir}/schedule", every)
+    apply = partial(apply_landings, reader, out_dir)
+    return start_batches(landings.writeStream, apply, f"{out_dir}/schedule", every)
 
 
 def apply_landings(reader: FmReader, out_dir: str, landings: DataFrame, batch: int) -> None:

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchframe.analytics.competitions import standings
+from pitchframe.analytics.competitions import TABLE_KEYS, standings
+from pitchframe.operators.joins import having_keys
 from pitchframe.operators.results import RESULT_INPUTS, usable_results
 from pitchframe.readers import SwReader
 from pitchframe.runtime import materialize
@@ -17,7 +18,7 @@ from pitchframe.streaming.base import (
     PAGE_PARTITION,
     accept_newer_pages,
     page_keys,
-    start,
+    start_batches,
     with_page_range,
 )
 
@@ -26,35 +27,33 @@ def maintain_standings(
     reader: SwReader, landings: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `{out_dir}/standings` equal to the standings of all sw season landings seen so far."""
-    writer = landings.writeStream.foreachBatch(partial(apply_landings, reader, out_dir))
-    return start(writer, f"{out_dir}/standings", every)
+    apply = partial(apply_landings, reader, out_dir)
+    return start_batches(landings.writeStream, apply, f"{out_dir}/standings", every)
 
 
 def apply_landings(reader: SwReader, out_dir: str, landings: DataFrame, batch: int) -> None:
-    """Recompute the tables of the league seasons that a batch of landings affects.
+    """Recompute the tables of the groups that a batch of landings affects.
 
-    The records of all current pages are kept beside the standings, so no body is parsed twice. The
-    affected seasons are logged before those change, as a replay could not find them afterwards.
+    The records of all current pages are kept beside the standings, so no body is parsed twice, and
+    are looked up by page, match and group. The affected groups are logged before those records
+    change, as a replay could not find them afterwards.
     """
-    spark, path, season = reader.spark, f"{out_dir}/standings", ["league", "season"]
+    spark, path = reader.spark, f"{out_dir}/standings"
     pages = accept_newer_pages(landings, BatchLog(spark, f"{path}.pages"), batch)
+    keys = page_keys(pages, reader.keyed_seasons)
     newer = landings.join(pages, "landingId", "left_semi")
     fresh = materialize(with_page_range(reader.matches([*RESULT_INPUTS, *PAGE], newer)))
     records = Table(spark, f"{path}.records", PAGE_PARTITION)
-    before = records.read_for_update(like=fresh)
 
-    # A match can be listed in several seasons, and only its latest record anywhere counts.
-    changed = before.join(pages, list(PAGE), "left_semi").unionByName(fresh)
-    listings = _of_matches(before, changed).unionByName(fresh)
-    affected = BatchLog(spark, f"{path}.seasons").append(listings.select(*season).distinct(), batch)
-    records.upsert(fresh, page_keys(pages, reader.keyed_seasons))
+    def all_listings(some: DataFrame) -> DataFrame:
+        # A match can be listed in several groups, and only its latest record anywhere counts.
+        return records.rows_with(some.select("matchId").dropna(), like=fresh)
 
-    after = records.read()
-    rivals = _of_matches(after, after.join(affected, season, "left_semi"))
-    tables = standings(usable_results(rivals).join(affected, season, "left_semi"))
-    Table(spark, path, season).upsert(tables, affected)
+    changed = all_listings(records.rows_with(keys, like=fresh).unionByName(fresh))
+    groups = changed.unionByName(fresh).select(*TABLE_KEYS).distinct()
+    affected = BatchLog(spark, f"{path}.groups").append(groups, batch)
+    records.upsert(fresh, keys)
 
-
-def _of_matches(records: DataFrame, others: DataFrame) -> DataFrame:
-    """Stored, the ids have a known size, so the records are not shuffled for a few of them."""
-    return records.join(materialize(others.select("matchId").distinct()), "matchId", "left_semi")
+    results = having_keys(usable_results(all_listings(records.rows_with(affected))), affected)
+    table = Table(spark, path, ["league", "season", "shelf"])
+    table.upsert(table.with_shelf(materialize(standings(results)), TABLE_KEYS), affected)
