@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from pitchframe.runtime import materialize
 # No token is spelt like these two, because punctuation marks are tokens of their own.
 _BOUNDARY, _UNKNOWN = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"<end>", b"<unk>"))
 _MAX_ORDER = 3
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 10 << 20
 _TOKENS_AT_ONCE = 1 << 18
 
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -90,15 +91,14 @@ def cross_entropy_difference(
     sums = (f"coalesce(sum(size) FILTER (WHERE chunk {side} 0), 0)" for side in ("<", ">="))
     tasks, *sizes = chunks.selectExpr("greatest(count(*), 1)", *sums).first()
 
-    def by_chunk(rows: DataFrame, key: str = "chunk") -> GroupedData:
-        return rows.repartition(tasks, key).groupBy(key)
+    def by_sender(answers: DataFrame) -> GroupedData:
+        return answers.repartition(tasks, "sender").groupBy("sender")
 
-    def judge_words(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return _known_words(chunk, read_totals(answers), min_count)
+    def judge_words(answers: pa.Table) -> pa.Table:
+        return _known_words(answers, min_count)
 
     words = chunks.select("chunk", "words", "word_counts")
-    word_totals = by_chunk(exchange.totals(words, _word_tally, sum(sizes)), "sender")
-    judged = by_chunk(words).cogroup(word_totals)
+    judged = by_sender(exchange.totals(words, partial(_word_tally, min_count), sum(sizes)))
     known = materialize(judged.applyInArrow(judge_words, "chunk long, known binary, part double"))
     models = _Models(order, smoothing, sizes, round(known.agg(F.sum("part")).first()[0] or 0) + 1)
 
@@ -106,7 +106,7 @@ def cross_entropy_difference(
     texts = chunks.drop("word_counts").repartition(tasks, "chunk")
     texts = texts.join(never_broadcast(known.repartition(tasks, "chunk")), "chunk")
     totals = exchange.totals(texts, models.tally, order * sum(sizes)).where("sender >= 0")
-    answered = texts.groupBy("chunk").cogroup(by_chunk(totals, "sender"))
+    answered = texts.groupBy("chunk").cogroup(by_sender(totals))
     return answered.applyInArrow(lambda chunk, answers: models.score(chunk, answers), _SCORES)
 
 
@@ -176,23 +176,23 @@ def _by_model(chunk: pa.Table | pa.RecordBatch, counts: np.ndarray) -> np.ndarra
     return added
 
 
-def _word_tally(chunk: pa.Table | pa.RecordBatch) -> Tally:
+def _word_tally(min_count: int, chunk: pa.RecordBatch) -> Tally:
+    """A chunk's words, by model and once each. The end mark is always frequent enough."""
     words, places = np.unique_inverse(_stored_hashes(chunk, "words"))
     counts = np.bincount(places, unpack_ids(chunk["word_counts"][0].as_py()))
-    return words, _by_model(chunk, counts)
+    counts[words == _BOUNDARY] += min_count
+    return words, np.vstack([_by_model(chunk, counts), np.ones(len(words), np.int64)])
 
 
-def _known_words(chunk: pa.Table, totals: np.ndarray, min_count: int) -> pa.Table:
-    """A bit for each of a chunk's words that tells whether it is in the vocabulary.
+def _known_words(answers: pa.Table, min_count: int) -> pa.Table:
+    """A bit for each of a chunk's words, in the order of their hashes: is it in the vocabulary?
 
-    A chunk owns each known word by its share of the occurrences, so every chunk's `part` adds up
-    to the size of the vocabulary.
+    The chunks that have a known word own it equally, so their `part` adds up to the vocabulary.
     """
-    words, counts = _word_tally(chunk)
-    known = (totals.max(axis=0) >= min_count) | (words == _BOUNDARY)
-    bits = np.packbits(known[np.searchsorted(words, _stored_hashes(chunk, "words"))])
-    part = (counts.sum(axis=0) / totals.sum(axis=0))[known].sum()
-    return pa.table({"chunk": chunk["chunk"], "known": [bits.tobytes()], "part": [part]})
+    in_target, in_corpus, owners = read_totals(answers)
+    known = np.maximum(in_target, in_corpus) >= min_count
+    bits, part = np.packbits(known).tobytes(), (1 / owners[known]).sum()
+    return pa.table({"chunk": answers["sender"][:1], "known": [bits], "part": [part]})
 
 
 @dataclass(frozen=True)
@@ -245,7 +245,8 @@ class _Models:
     def _stretches(self, chunk: pa.Table | pa.RecordBatch) -> Iterator[_Stretch]:
         words, stream = _stored_hashes(chunk, "words"), unpack_ids(chunk["stream"][0].as_py())
         known = np.unpackbits(np.frombuffer(chunk["known"][0].as_py(), np.uint8), count=len(words))
-        words, lengths = np.where(known, words, _UNKNOWN), chunk["lengths"][0].values.to_numpy()
+        words = np.where(known[np.unique_inverse(words)[1]], words, _UNKNOWN)
+        lengths = chunk["lengths"][0].values.to_numpy()
         offsets = offsets_of(lengths + _padding(self.order))
         for texts in slices_by_size(offsets, _TOKENS_AT_ONCE):
             bounds = offsets[texts.start : texts.stop + 1] - offsets[texts.start]
