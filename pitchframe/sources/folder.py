@@ -1,46 +1,51 @@
-"""Reading a landing folder, where each payload is the file `{feed}/{file key}`.
+"""Landing folders, in which each payload is the file `{feed}/{file key}`.
 
 Page n of a season has `.page-{n}` after its key. A key that no file can be named after lies in its
 kind's folder as `{any name}.body`, with the key itself as the text of `{the same name}.key`.
-A downloader writes that key first; a body without one is listed under its own name.
+A downloader writes that key first; a body without one is listed under its own name. Names that
+start with a dot are no payloads, so a file can be written under one and then renamed.
 
-Executors list the folder into a table and open the files through PyArrow. Spark's own file source
-would hold the whole listing in one process, skip empty files, and fail on a name with a colon.
+A file system lists a folder only as a whole. So that many tasks can share the work, a kind's files
+may lie in subfolders named `shard={anything}`, nested to any depth. These are no part of a key, and
+if a name is found twice, the deeper file counts. `write_folder` makes such shards by hash.
 """
 
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.keys import CATALOG_KEYS, KEY_FORMS, parse_event_key, payload_kind
 from pitchframe.functions.values import has_form
-from pitchframe.runtime import core_count, materialize
-from pitchframe.sources import files
+from pitchframe.operators.landings import keep_latest
+from pitchframe.runtime import conclude, core_count, materialize, scratch_scope, spread
+from pitchframe.sources import folder_tasks
+from pitchframe.sources.folder_tasks import Opener, file_text
+from pitchframe.sources.tables import Table
 
 # The folder of each kind of payload, below a feed's folder.
 _FOLDERS = {"catalog": "", **{kind: folder for kind, (folder, _) in KEY_FORMS.items()}}
 FEEDS = tuple(CATALOG_KEYS)
 KINDS = tuple(_FOLDERS)
 
-BODY_SUFFIX, KEY_SUFFIX = ".body", ".key"
+BODY_SUFFIX, KEY_SUFFIX, SHARD_PREFIX = ".body", ".key", "shard="
 _PAGE = r"\.page-(-?[0-9]+)\z"
 _STAND_IN = r"(?s)\A(.+)\.body(?:\.page--?[0-9]+)?\z"
-_PLAIN_NAME = r"(?s)(?!.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
+_PLAIN_NAME = r"(?s)(?!shard=|.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
 
-_BYTES_PER_TASK = 32 << 20
-_OPEN_COST_BYTES = 4 << 10
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_LISTED = "feed STRING, name STRING, bytes BIGINT, micros BIGINT"
+_FILES_PER_TASK = 1024
 _PAYLOAD = ("feed", "fileKey", "pageNo", "kind", "bytes", "body", "fetchedAt")
 
+_MANIFEST = (
+    "feed STRING, name STRING, path STRING, fileKey STRING, pageNo BIGINT, kind STRING,"
+    " bytes BIGINT, fetchedAt TIMESTAMP"
+)
+_MANIFEST_BYTES_PER_FILE = 64
+_FILES_PER_MANIFEST_PART = 32_768
+
 
 def file_name(kind: Column, key: Column, page: Column) -> Column:
     """The path below its feed's folder at which a downloader should land a payload."""
@@ -52,149 +57,163 @@ def file_name(kind: Column, key: Column, page: Column) -> Column:
     return F.concat_ws(".page-", F.when(is_plain, key).otherwise(stand_in), page.cast("string"))
 
 
+def write_folder(payloads: DataFrame, root: str, shard_digits: int = 0) -> None:
+    """Land `payloads` (feed, kind, fileKey, body, fetchedAt, perhaps pageNo), one row per file.
+
+    A null body is an empty file. Match and event files are dealt into 16^`shard_digits` shards, two
+    digits to a level. A feed that this library does not know gets a folder that no scan reads.
+    """
+    page = F.col("pageNo") if "pageNo" in payloads.columns else F.lit(None).cast("long")
+    name = file_name(F.col("kind"), F.col("fileKey"), page)
+    digits = F.left(F.md5(name), F.lit(shard_digits))
+    shards = F.regexp_replace(digits, "..?", f"{SHARD_PREFIX}$0/")
+    sharded = F.replace(name, F.lit("/"), F.concat(F.lit("/"), shards))
+    placed = F.when(F.col("kind").isin("match", "events"), sharded).otherwise(name)
+    unknown = F.concat(F.lit("other-"), F.sha2("feed", 256))
+    feed = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise(unknown)
+    named = payloads.withColumn("path", F.concat_ws("/", feed, placed))
+
+    key_first = F.stack(F.lit(2), _key_file(), "fileKey", "path", F.coalesce("body", F.lit("")))
+    contents = spread(named).select(key_first, F.unix_micros("fetchedAt"))
+    contents = contents.toDF("path", "text", "micros").dropna(subset="path")
+    folder_tasks.write_files(contents, folder_tasks.opener_of(payloads.sparkSession, root))
+
+
 def scan_payloads(
     spark: SparkSession, root: str, feed: str | None = None, kind: str | None = None
 ) -> DataFrame:
     """One row per landed file: feed, fileKey, pageNo, kind, bytes, body and fetchedAt.
 
     Each file is read whole, an empty one too, and its modification time is its fetch time. `feed`
-    and `kind` decide which folders are listed at all; absent folders give no rows. Files are opened
-    only if `body` is used. Names that start with a dot are no payloads.
+    and `kind` decide which folders are listed at all; absent folders give no rows. Only the names
+    are listed now. A file is inspected or opened when a plan needs that of it, after its filters.
     """
-    if feed not in (None, *FEEDS) or kind not in (None, *KINDS):
-        raise ValueError(f"Expected a feed in {FEEDS} and a kind in {KINDS}: {feed!r}, {kind!r}.")
-    uri = files.task_uri(spark, str(root))
-    folders = [_FOLDERS[kind]] if kind else _FOLDERS.values()
-    places = [(name, folder) for name in ([feed] if feed else FEEDS) for folder in folders]
-    names = _listing(spark, uri, places)
-    landed = _with_status(names.repartition(core_count(names), "name"), uri)
-    listing = materialize(_with_keys(landed, uri))
-    work = listing.agg(F.sum(F.col("bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(core_count(listing), math.ceil(work / _BYTES_PER_TASK))
-    body = _file_text(uri)(F.concat_ws("/", "feed", "name"))
-    return listing.repartition(tasks, "name").withColumn("body", body).select(*_PAYLOAD)
+    opener = folder_tasks.opener_of(spark, root)
+    listing = conclude(lambda: _with_keys(_listing(spark, opener, feed, kind), opener))
+    described = folder_tasks.with_status(_dealt_out(listing), opener)
+    return _with_bodies(described, opener)
 
 
 def scan_event_files(
-    spark: SparkSession, root: str, leagues: Iterable[str] | None = None
+    spark: SparkSession,
+    root: str,
+    leagues: Iterable[str] | None = None,
+    manifest_dir: str | None = None,
 ) -> DataFrame:
-    """The landed event files and the keys that their names carry, from the listing alone."""
-    listing = scan_payloads(spark, root, "sw", "events").select("fileKey", "fetchedAt", "bytes")
-    manifest = listing.withColumns(parse_event_key("fileKey"))
-    return manifest if leagues is None else manifest.where(F.col("league").isin(*leagues))
+    """The landed event files and the keys that their names carry. No file is opened.
+
+    Only the files of `leagues` are asked for their size and time. With a `manifest_dir`, the
+    answers are kept there, and later scans ask only about files that are new to it.
+    """
+    league = parse_event_key("fileKey")["league"]
+    chosen = F.lit(True) if leagues is None else league.isin(*leagues)
+    if manifest_dir is None:
+        landed = scan_payloads(spark, root, "sw", "events")
+    else:
+        manifest = Manifest(spark, root, "sw", "events", manifest_dir)
+        manifest.refresh(chosen)
+        landed = manifest.payloads()
+    listing = landed.where(chosen).select("fileKey", "fetchedAt", "bytes")
+    return listing.withColumns(parse_event_key("fileKey"))
 
 
 def stream_payloads(
-    spark: SparkSession, root: str, feed: str, kind: str, max_files_per_batch: int = 100_000
+    spark: SparkSession, root: str, feed: str, kind: str, manifest_dir: str | None = None
 ) -> DataFrame:
-    """The files of one subfolder as a stream, with the columns of `scan_payloads`.
+    """The files of one kind as a stream, from their `Manifest`, which is refreshed first."""
+    manifest = Manifest(spark, root, feed, kind, manifest_dir)
+    manifest.refresh()
+    return manifest.stream()
+
+
+class Manifest:
+    """A stored list of the files of one feed and kind, which grows by their new names.
 
-    This is Spark's file source, so it suits folders of moderate size. It sees neither empty files
-    nor names that start with an underscore, and a file that is overwritten is not seen again.
+    It lies below `manifest_dir`, or else hidden in the landing folder. Each name is entered once,
+    with the size and time that its file had then, so it suits files that are never overwritten.
+    Empty files and any names count. What the table holds is all its state, so a refresh can be
+    stopped anywhere. Only one may run at a time.
     """
-    folder, _ = KEY_FORMS[kind]
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # The checksum layer over local files cannot name its side file if the name has a colon.
-    unchecked = {
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-    }
-    arriving = reader.options(maxFilesPerTrigger=max_files_per_batch, **unchecked)
-    named = arriving.load(f"{root}/{feed}/{folder}").select(
-        F.lit(feed).alias("feed"),
-        F.concat(F.lit(folder), F.substring_index("path", "/", -1)).alias("name"),
-        F.col("length").alias("bytes"),
-        F.col("content").cast("string").alias("body"),
-        F.col("modificationTime").alias("fetchedAt"),
+
+    def __init__(
+        self, spark: SparkSession, root: str, feed: str, kind: str, manifest_dir: str | None = None
+    ):
+        self.spark, self.feed, self.kind = spark, feed, kind
+        self.table = Table(spark, f"{manifest_dir or f'{root}/.manifests'}/{feed}_{kind}")
+        self._opener = folder_tasks.opener_of(spark, root)
+
+    def refresh(self, wanted: Column | bool = True) -> int:
+        """Enter the new files, or just those whose keys are `wanted`, and return their number."""
+        if not self.table.exists():
+            self.table.replace(self.spark.read.schema(_MANIFEST).parquet())
+        known = self.table.read()
+        with scratch_scope(self.spark):
+            listed = _listing(self.spark, self._opener, self.feed, self.kind)
+            new = _with_keys(listed.join(known, ["feed", "name"], "left_anti"), self._opener)
+            new = materialize(new.where(F.lit(wanted)))
+            if count := new.count():
+                described = folder_tasks.with_status(_dealt_out(new), self._opener)
+                entries = described.select(*known.columns)
+                self.table.append(entries.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
+        return count
+
+    def payloads(self) -> DataFrame:
+        """The files entered so far, with the columns of `scan_payloads`."""
+        return _with_bodies(_dealt_out(self.table.read()), self._opener)
+
+    def stream(self) -> DataFrame:
+        """The same as a stream, which gets each file once, after the refresh that enters it.
+
+        Spark follows the few parts of the manifest, and never lists the landing folder.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        batch_bytes = cores * _FILES_PER_TASK * _MANIFEST_BYTES_PER_FILE
+        reader = self.spark.readStream.schema(_MANIFEST).option("maxBytesPerTrigger", batch_bytes)
+        return _with_bodies(reader.parquet(self.table.path).repartition(cores), self._opener)
+
+
+def _listing(spark: SparkSession, opener: Opener, feed: str | None, kind: str | None) -> DataFrame:
+    """Each file's feed, its `name` below that without shards, its path, and any known status."""
+    if feed not in (None, *FEEDS) or kind not in (None, *KINDS):
+        raise ValueError(f"Expected a feed in {FEEDS} and a kind in {KINDS}: {feed!r}, {kind!r}.")
+    folders = [
+        f"{each}/{folder}".rstrip("/")
+        for each in ([feed] if feed else FEEDS)
+        for folder in ([_FOLDERS[kind]] if kind else _FOLDERS.values())
+    ]
+    named = folder_tasks.list_files(spark, opener, folders, SHARD_PREFIX).withColumns(
+        {
+            "feed": F.substring_index("path", "/", 1),
+            "name": F.regexp_replace("path", rf"\A[^/]*/|(?<=/){SHARD_PREFIX}[^/]*/", ""),
+        }
     )
-    return _with_keys(named, files.task_uri(spark, str(root))).select(*_PAYLOAD)
+    return keep_latest(named, ["feed", "name"], [F.regexp_count("path", F.lit("/")), "path"])
+
+
+def _key_file() -> Column:
+    """The file that holds the key of the one at `path`, null unless that has a stand-in name."""
+    stem = F.regexp_extract("path", _STAND_IN, 1)
+    return F.when(stem != "", F.concat(stem, F.lit(KEY_SUFFIX)))
 
 
-def _with_keys(named: DataFrame, uri: str) -> DataFrame:
-    """The payloads among files given by `feed` and `name`, with their fileKey, pageNo and kind."""
-    name, stem = F.col("name"), F.regexp_extract("name", _STAND_IN, 1)
-    in_place = name.contains("/") | name.isin(*CATALOG_KEYS.values()) | (stem != "")
-    key_file = F.when(stem != "", F.concat("feed", F.lit("/"), stem, F.lit(KEY_SUFFIX)))
-    key = F.coalesce(_file_text(uri, missing_ok=True)(key_file), F.regexp_replace(name, _PAGE, ""))
+def _with_keys(listed: DataFrame, opener: Opener) -> DataFrame:
+    """The payloads among listed files, with their fileKey, pageNo and kind."""
+    name = F.col("name")
+    in_place = name.contains("/") | name.isin(*CATALOG_KEYS.values()) | F.isnotnull(_key_file())
+    written_out = file_text(_key_file(), opener, missing_ok=True)
     page = F.regexp_extract(name, _PAGE, 1).try_cast("long")
     return (
-        named.where(in_place & ~name.endswith(KEY_SUFFIX))
-        .withColumn("fileKey", key)
+        listed.where(in_place & ~name.endswith(KEY_SUFFIX))
+        .withColumn("fileKey", F.coalesce(written_out, F.regexp_replace(name, _PAGE, "")))
         .withColumn("kind", payload_kind(F.col("fileKey")))
         .withColumn("pageNo", F.coalesce(page, F.when(F.col("kind") == "season", 1)))
     )
 
 
-def _file_text(uri: str, missing_ok: bool = False) -> Callable[[Column], Column]:
-    """A column function that reads the file at each path below `uri`. A null path opens nothing."""
+def _dealt_out(listing: DataFrame) -> DataFrame:
+    """A stored listing in as many partitions as the work on its files needs."""
+    return listing.repartition(max(core_count(listing), listing.count() // _FILES_PER_TASK), "path")
 
-    def read(system: fs.FileSystem, path: str) -> bytes | None:
-        try:
-            with system.open_input_stream(path, compression=None) as file:
-                return file.read()
-        except FileNotFoundError:
-            if missing_ok:
-                return None
-            raise
 
-    @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        if paths.null_count == len(paths):
-            return pa.nulls(len(paths), pa.binary())
-        system, base = fs.FileSystem.from_uri(uri)
-        found = [path and read(system, f"{base}/{path}") for path in paths.to_pylist()]
-        return pa.array(found, pa.binary())
-
-    return lambda path: content(path).cast("string")
-
-
-def _listing(spark: SparkSession, uri: str, places: list[tuple[str, str]]) -> DataFrame:
-    """The names in some (feed, folder) places, each place listed by a task of its own.
-
-    Sizes and times are null unless the listing brings them along, as a remote one does.
-    """
-    types = {"feed": pa.string(), "name": pa.string(), "bytes": pa.int64(), "micros": pa.int64()}
-
-    def entries(system: fs.FileSystem, folder: str) -> Iterator[tuple]:
-        if system.get_file_info(folder).type != fs.FileType.Directory:
-            return
-        if not isinstance(system, fs.LocalFileSystem):
-            for entry in system.get_file_info(fs.FileSelector(folder)):
-                if entry.is_file:
-                    yield entry.base_name, entry.size, entry.mtime_ns // 1000
-            return
-        # A mounted folder can be read a piece at a time.
-        with os.scandir(folder) as found:
-            yield from ((entry.name, None, None) for entry in found)
-
-    def rows(feed: str, folder: str) -> Iterator[tuple]:
-        system, base = fs.FileSystem.from_uri(uri)
-        for name, *status in entries(system, f"{base}/{feed}/{folder}".rstrip("/")):
-            if not name.startswith("."):
-                yield feed, folder + name, *status
-
-    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place in (place for batch in batches for place in batch["id"].to_pylist()):
-            for some in batched(rows(*places[place]), 10_000):
-                yield pa.record_batch(list(map(list, zip(*some))), schema=pa.schema(types))
-
-    return spark.range(0, len(places), 1, len(places)).mapInArrow(list_places, _LISTED)
-
-
-def _with_status(names: DataFrame, uri: str) -> DataFrame:
-    """The files among some listed names, all with their `bytes` and `fetchedAt`."""
-
-    def described(batch: pa.RecordBatch) -> Iterator[dict]:
-        system, base = fs.FileSystem.from_uri(uri)
-        for row in batch.to_pylist():
-            if row["bytes"] is not None:
-                yield row
-            elif (entry := system.get_file_info(f"{base}/{row['feed']}/{row['name']}")).is_file:
-                yield row | {"bytes": entry.size, "micros": entry.mtime_ns // 1000}
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(described(batch)), batch.schema)
-
-    listed = names.mapInArrow(describe, _LISTED)
-    return listed.withColumn("fetchedAt", F.timestamp_micros("micros")).drop("micros")
+def _with_bodies(described: DataFrame, opener: Opener) -> DataFrame:
+    return described.withColumn("body", file_text(F.col("path"), opener)).select(*_PAYLOAD)

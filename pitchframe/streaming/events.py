@@ -17,9 +17,9 @@ def ingest_events(
 ) -> StreamingQuery:
     """Append the events of each arriving file to `{out_dir}/events`, exactly once.
 
-    `files` comes from `stream_table` or `stream_payloads`. The job has no state and no shuffle; the
-    file sink's commit log hides whatever a failed batch has written. That log would also hide an
-    event table stored by a batch job, so a folder that holds one is refused.
+    `files` comes from `stream_table` or `stream_payloads`. The job has no state and shuffles no
+    body; the file sink's commit log hides whatever a failed batch has written. That log would also
+    hide an event table stored by a batch job, so a folder that holds one is refused.
     """
     path = f"{out_dir}/events"
     found = child_names(reader.spark, path)

@@ -1,16 +1,32 @@
-"""A landing folder gives the same keys whether it is scanned or streamed."""
+"""Landing folders, flat or in shards: written, scanned, kept in a manifest and streamed."""
 
 from __future__ import annotations
 
 import json
-
-from pitchframe import SwReader
-from pitchframe.runtime import materialize
-from pitchframe.sources import folder
-from pitchframe.sources.folder import scan_payloads, stream_payloads
+from collections import Counter
+from datetime import date
+
+import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
+
+from pitchframe import SwReader, read_table
+from pitchframe.operators.landings import current_landings
+from pitchframe.plans.definitions import definition
+from pitchframe.sources import folder_tasks
+from pitchframe.sources.folder import (
+    Manifest,
+    scan_event_files,
+    scan_payloads,
+    stream_payloads,
+    write_folder,
+)
+from pitchframe.sources.tables import Table
 from pitchframe.streaming import events
-from tests.builders import event, event_file_key, write_tables
-from tests.compare import assert_same_rows, rows
+from pitchframe.streaming.base import keep_refreshing
+from tests.builders import CROWN, CROWN_2, event, event_file_key, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.crashes import crash
 
 SEASON = "seasons/AVL-Crown League_2024.html"
 LONG_SEASON = f"seasons/AVL-{'Très ' * 60}Long/League_2024.html"
@@ -55,21 +71,109 @@ def test_only_catalogues_count_at_the_top_of_a_feed(spark, tmp_path):
     assert dict(rows(scanned, "fileKey", "body")) == {"leagues.json": "{}", "other.json": "[]"}
 
 
-def test_sizes_are_asked_for_only_after_the_names_are_listed(spark, tmp_path, monkeypatch):
+def test_sizes_are_asked_for_only_after_the_names_are_listed(spark, tmp_path):
     root = land(tmp_path, {"events/a": "1", "events/empty": "", "events/nested/b": "2"})
     (tmp_path / "sw/events/dangling").symlink_to(tmp_path / "nowhere")
-    list_names = folder._listing
-
-    def list_then_grow(*arguments):
-        names = materialize(list_names(*arguments))
-        land(tmp_path, {"events/a": "12345"})
-        return names
-
-    monkeypatch.setattr(folder, "_listing", list_then_grow)
     scanned = scan_payloads(spark, root, "sw", "events")
+    land(tmp_path, {"events/a": "12345"})
     assert dict(rows(scanned, "fileKey", "bytes")) == {"events/a": 5, "events/empty": 0}
 
 
+@pytest.mark.parametrize("remote", [False, True], ids=["mounted", "remote"])
+def test_shards_are_listed_by_several_tasks_beside_flat_files(spark, tmp_path, monkeypatch, remote):
+    sharded = {f"events/shard={n % 5}/shard={n % 12}/{n}": "new" for n in range(120)}
+    root = land(tmp_path, {**sharded, "events/0": "moved", "events/flat": "", "events/.draft": ""})
+
+    def like_an_object_store():
+        return fs.SubTreeFileSystem("/", fs.LocalFileSystem()), root.lstrip("/")
+
+    if remote:
+        monkeypatch.setattr(folder_tasks, "opener_of", lambda *_: like_an_object_store)
+    opener = folder_tasks.opener_of(spark, root)
+    listed = folder_tasks.list_files(spark, opener, ["sw/events"], descend_into="shard=")
+    by_task = Counter(rows(listed.select(F.input_file_name())))
+    assert by_task.total() == 122 and max(by_task.values()) <= 61
+    found = rows(scan_payloads(spark, root, "sw", "events"), "fileKey", "bytes", "body")
+    expected = [(f"events/{n}", 3, "new") for n in range(120)]
+    assert_same_rows(found, [*expected, ("events/flat", 0, "")])
+
+
+@pytest.mark.parametrize("shard_digits", [0, 3])
+def test_a_written_folder_gives_back_every_key_however_awkward(
+    spark, large_tables, tmp_path, shard_digits
+):
+    stray = spark.read.parquet(f"{large_tables}/stray_event_files.parquet").selectExpr(
+        *("'sw' AS feed", "'events' AS kind", "file_key AS fileKey", "coalesce(body, '') AS body"),
+        *("timestamp(fetched_at) AS fetchedAt", "landing_id AS landingId"),
+    )
+    write_folder(current_landings(stray), tmp_path, shard_digits)
+    compared = "feed", "fileKey", "body", "fetchedAt"
+    expected = rows(current_landings(stray), *compared)
+    assert_same_rows(rows(scan_payloads(spark, tmp_path), *compared), expected)
+    assert any(tmp_path.glob("sw/events/shard=??/shard=?/*.key")) == bool(shard_digits)
+
+
+def test_only_chosen_and_new_files_are_asked_for_their_status(spark, tmp_path, monkeypatch):
+    keys = [event_file_key(f"m{n}", league) for n, league in enumerate([CROWN, CROWN_2, CROWN])]
+    root, calls = land(tmp_path / "landed", dict.fromkeys(keys[:2], "")), tmp_path / "calls"
+
+    def recording():
+        class Recording(fs.LocalFileSystem):
+            def get_file_info(self, path):
+                with calls.open("a") as log:
+                    log.write(f"{path}\n")
+                return super().get_file_info(path)
+
+        return Recording(), root
+
+    def scan(*choice) -> tuple[list[str], list[str]]:
+        calls.write_text("")
+        found = rows(scan_event_files(spark, root, *choice), "fileKey")
+        asked = [path.rpartition("/sw/")[2] for path in calls.read_text().splitlines()]
+        return [key for key in keys if (key,) in found], [key for key in asked if key != "events"]
+
+    monkeypatch.setattr(folder_tasks, "opener_of", lambda *_: recording)
+    assert scan([CROWN]) == scan([CROWN], tmp_path) == (keys[:1], keys[:1])
+    assert scan(None, tmp_path) == (keys[:2], keys[1:2])
+    land(tmp_path / "landed", {keys[2]: ""})
+    with crash(Table, "append"):
+        scan(None, tmp_path)
+    assert scan(None, tmp_path) == (keys, keys[2:])
+    assert scan(None, tmp_path) == (keys, [])
+
+
+def test_streams_over_a_growing_folder_equal_the_batch_jobs(spark, odd_tables, tmp_path):
+    reader, root = SwReader.open(spark, odd_tables), tmp_path / "landed"
+    files = reader.landing["event_files"].selectExpr("*", "'sw' AS feed", "'events' AS kind")
+    for wave, shard_digits in (("hash(fileKey) % 2 = 0", 0), ("true", 1), ("false", 0)):
+        write_folder(files.where(wave), root, shard_digits)
+        arriving = stream_payloads(spark, root, "sw", "events", tmp_path)
+        events.ingest_events(reader, arriving, tmp_path).awaitTermination()
+        events.track_marks(arriving, tmp_path).awaitTermination()
+    stored = events.ingested_events(reader, tmp_path).drop("event")
+    assert_matches_sql(stored, odd_tables, definition("sw_events"))
+    marks = read_table(spark, tmp_path / "marks")
+    assert_matches_sql(marks, odd_tables, definition("high_water_marks"))
+
+
+def test_a_running_stream_sees_empty_files_and_names_with_an_underscore(spark, tmp_path):
+    manifest = Manifest(spark, tmp_path / "landed", "sw", "events", tmp_path)
+    hidden = {"events/_x.key": event_file_key("m2", CROWN_2, "2024-06-01"), "events/_x.body": ""}
+    assert manifest.refresh() == 0
+    tracking = events.track_marks(manifest.stream(), tmp_path, every="100 milliseconds")
+    land(tmp_path / "landed", {event_file_key("m1", date="2024-05-01"): "", **hidden})
+    refreshing = keep_refreshing(manifest, every="1 hour")
+    try:
+        while refreshing.lastProgress is None:
+            refreshing.awaitTermination(0.1)
+        tracking.processAllAvailable()
+    finally:
+        refreshing.stop()
+        tracking.stop()
+    marks = dict(rows(read_table(spark, tmp_path / "marks"), "league", "latestDate"))
+    assert marks == {CROWN: date(2024, 5, 1), CROWN_2: date(2024, 6, 1)}
+
+
 def test_a_stream_ingests_the_events_of_a_match_with_a_very_long_name(spark, tmp_path):
     match = "Long " * 60 + "Name vs B"
     contents = {
