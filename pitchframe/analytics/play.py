@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchframe.functions.pitch import (
@@ -25,6 +25,8 @@ from pitchframe.functions.pitch import (
     zone_x,
     zone_y,
 )
+from pitchframe.operators.sequences import frequent_subsequences
+from pitchframe.runtime import materialize
 
 _PASS_PATH = ("x", "y", "endX", "endY")
 
@@ -59,6 +61,16 @@ def possessions(events: DataFrame, max_gap_seconds: int = 30) -> DataFrame:
 
     A possession ends with a shot, a change of team or period, or a pause over `max_gap_seconds`.
     """
+    return _by_possession(events, max_gap_seconds).agg(
+        F.expr("min(clock) AS startClock"),
+        F.expr("max(clock) AS endClock"),
+        F.expr("count(*) AS events"),
+        *tallies("passes"),
+        _ending(),
+    )
+
+
+def _by_possession(events: DataFrame, max_gap_seconds: int) -> GroupedData:
     on_ball = events.where(f"typeId IN {(PASS, TACKLE, *SHOTS)}").dropna(
         subset=["teamId", "periodId", "clock"]
     )
@@ -66,19 +78,47 @@ def possessions(events: DataFrame, max_gap_seconds: int = 30) -> DataFrame:
     continues = f"""before.teamId = teamId AND before.periodId = periodId
         AND clock - before.clock <= {max_gap_seconds} AND before.typeId NOT IN {SHOTS}"""
     starts = F.expr(f"({continues}) IS NOT TRUE")
-    ending = f"""CASE max_by(typeId, seq)
-        WHEN {GOAL} THEN 'goal' WHEN {MISS} THEN 'shot' ELSE 'lost' END"""
     return (
         on_ball.withColumn("before", previous)
         .withColumn("possession", F.count_if(starts).over(as_played()).cast("int"))
         .groupBy("matchId", "possession", "teamId", "periodId")
-        .agg(
-            F.expr("min(clock) AS startClock"),
-            F.expr("max(clock) AS endClock"),
-            F.expr("count(*) AS events"),
-            *tallies("passes"),
-            F.expr(f"{ending} AS ending"),
-        )
+    )
+
+
+def _ending() -> Column:
+    last = F.max_by("typeId", "seq")
+    return F.when(last == GOAL, "goal").when(last == MISS, "shot").otherwise("lost").alias("ending")
+
+
+ROUTE_INPUTS = (*POSSESSION_INPUTS, "x", "y")
+
+
+def route_patterns(
+    events: DataFrame, min_routes: int = 5, one_in: int = 5000, max_gap_seconds: int = 30
+) -> DataFrame:
+    """The sequences of two or more zones that recur in possessions, and how those possessions end.
+
+    A possession's route lists the zones of its passes, without immediate repeats, and contains a
+    pattern if it has those zones in that order, gaps allowed. A pattern must be in `min_routes`
+    routes and in `one_in` that many of all. `lift` is its share of shots over that of all routes.
+    """
+    zone = F.when(F.col("typeId") == PASS, zone_x("x") * ZONES_Y + zone_y("y"))
+    steps = F.collect_list(F.when(zone.isNotNull(), F.struct("seq", zone.alias("zone"))))
+    in_order = F.sort_array(steps).alias("steps")
+    listed = _by_possession(events, max_gap_seconds).agg(in_order, _ending())
+    moves = F.expr("filter(steps.zone, (zone, i) -> NOT zone <=> get(steps, i - 1).zone) AS route")
+    outcomes = {"possessions": "true", "shots": "ending != 'lost'", "goals": "ending = 'goal'"}
+    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in outcomes.items()]
+    routes = materialize(listed.where("size(steps) > 0").groupBy(moves).agg(*counts))
+
+    total, shots = (sum_ or 0 for sum_ in routes.agg(F.sum("possessions"), F.sum("shots")).first())
+    support = max(min_routes, -(-total // one_in))
+    patterns = frequent_subsequences(routes, "route", list(outcomes), support)
+    return patterns.where("size(pattern) > 1").selectExpr(
+        "array_join(cast(pattern AS ARRAY<STRING>), '>') AS pattern",
+        "size(pattern) AS length",
+        *outcomes,
+        f"try_divide(shots / possessions, {shots}L / {max(total, 1)}L) AS lift",
     )
 
 

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.plans import jobs
 from pitchframe.readers import FmReader, SwReader
 from pitchframe.runtime import build_session
-from pitchframe.sources.landing import Landing, read_responses, stream_table
+from pitchframe.sources.folder import Manifest
+from pitchframe.sources.landing import Landing, is_landing_folder, read_responses, stream_table
 from pitchframe.sources.tables import write_table
+from pitchframe.streaming.base import keep_refreshing
 from pitchframe.streaming.events import ingest_events, track_marks
 from pitchframe.streaming.lag import watch_event_lag
 from pitchframe.streaming.responses import extract_responses
@@ -46,13 +47,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "run":
         _run_job(args, _job_options(parser, args))
     elif args.command == "read":
-        landing = _with_settings(Landing.from_folder(build_session(), args.input), args)
-        landing = landing.with_downloads(args.output)
-        reader = _READERS[args.feed](landing, args.leagues, args.seasons)
+        landing = Landing.from_folder(build_session(), args.input, manifest_dir=args.manifests)
+        landing = _with_settings(landing, args).with_downloads(args.output)
+        reader = _READERS[args.feed](landing, args.leagues, args.seasons, store=not args.no_store)
         for name, stored in reader.store(args.output).items():
             print(f"{name}: {stored.count()} rows")
     else:
-        _start_stream(build_session(), args).awaitTermination()
+        _run_stream(build_session(), parser, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -64,18 +65,25 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--registry", help="a CSV file of leagues, in place of the input's")
     settings.add_argument("--aliases", nargs="+", default=[], help="JSON files of team aliases")
     settings.add_argument("--site", help="what fm links start with, such as https://fm.example")
+    settings.add_argument("--manifests", help="where to keep the list of a folder's event files")
 
-    run = commands.add_parser("run", parents=[settings], help="run a batch job")
+    batch = argparse.ArgumentParser(add_help=False, parents=[settings])
+    batch.add_argument("--no-store", action="store_true", help="show the result and write nothing")
+
+    run = commands.add_parser("run", parents=[batch], help="run a batch job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument(
         "--input", required=True, help="a folder of tables, a landing folder or a payload store"
     )
     run.add_argument("--responses", help="a Parquet table of downloads, in place of the input's")
+    run.add_argument(
+        "--complete-logs", action="store_true", help="prefer full_event_files to event_files"
+    )
     run.add_argument("--output", help="where to store tables; without it the first rows are shown")
     run.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job parameters")
 
     read = commands.add_parser(
-        "read", parents=[settings], help="store all tables of a feed from a landing folder"
+        "read", parents=[batch], help="store all tables of a feed from a landing folder"
     )
     read.add_argument("feed", choices=_READERS)
     read.add_argument("--input", required=True, help="the landing folder")
@@ -87,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
         "stream", parents=[settings], help="keep a table current as input files arrive"
     )
     stream.add_argument("stream", choices=_STREAMS)
-    stream.add_argument("--input", required=True, help="the folder of the input tables")
+    stream.add_argument("--input", required=True, help="a folder of tables or a landing folder")
     stream.add_argument("--output", required=True)
     stream.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
     return parser
@@ -103,6 +111,10 @@ def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> d
                 f"cannot set {setting!r}; {args.job} takes: {', '.join(accepted) or 'nothing'}"
             )
         options[name] = _value(text)
+    if args.no_store and "out_dir" in accepted:
+        if "store" not in accepted:
+            parser.error(f"{args.job} exists to store tables, so it takes no --no-store")
+        options["store"] = False
     if "as_of" in accepted and not isinstance(options.get("as_of"), datetime):
         parser.error(f"{args.job} needs the time to plan for: --set as_of=YYYY-MM-DDTHH:MM")
     return options
@@ -124,19 +136,35 @@ def _with_settings(landing: Landing, args: argparse.Namespace) -> Landing:
 
 def _run_job(args: argparse.Namespace, options: dict) -> None:
     spark = build_session()
-    landing = _with_settings(Landing.open(spark, args.input), args)
+    landing = _with_settings(Landing.open(spark, args.input, args.manifests), args)
     if args.responses:
         landing = landing.replacing(raw_responses=read_responses(spark, args.responses))
+    if args.complete_logs:
+        landing = landing.with_complete_logs()
     result = jobs()[args.job](spark, landing, **options)
-    if args.output and "out_dir" not in options:
+    if args.output and "out_dir" not in options and not args.no_store:
         write_table(result, f"{args.output}/{args.job}")
     else:
         result.show(truncate=40)
 
 
-def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+def _run_stream(
+    spark: SparkSession, parser: argparse.ArgumentParser, args: argparse.Namespace
+) -> None:
     job, reader_type, tables = _STREAMS[args.stream]
-    landing = _with_settings(Landing.from_tables(spark, args.input), args)
+    landing = _with_settings(Landing.open(spark, args.input), args)
     readers = [reader_type(landing)] if reader_type else []
-    arriving = [stream_table(spark, f"{args.input}/{table}.parquet", table) for table in tables]
-    return job(*readers, *arriving, args.output, args.every)
+    spark.streams.resetTerminated()
+    if not is_landing_folder(spark, args.input):
+        arriving = [stream_table(spark, f"{args.input}/{table}.parquet", table) for table in tables]
+    elif tables == ["event_files"]:
+        manifest_dir = args.manifests or f"{args.output}/{args.stream}.manifests"
+        manifest = Manifest(spark, args.input, "sw", "events", manifest_dir)
+        manifest.refresh()
+        arriving = [manifest.stream()]
+        if args.every:
+            keep_refreshing(manifest, args.every)
+    else:
+        parser.error(f"the stream {args.stream} follows a folder of tables, not a landing folder")
+    job(*readers, *arriving, args.output, args.every)
+    spark.streams.awaitAnyTermination()

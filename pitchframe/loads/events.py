@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.loads.event_store import EventStore
 from pitchframe.operators.extract import extract_payloads, latest_downloads
-from pitchframe.operators.incremental import event_backlog, event_manifest, high_water_marks
+from pitchframe.operators.incremental import since_high_water, skip_landed
 from pitchframe.operators.landings import only_wanted
+from pitchframe.operators.registry import select_leagues
 from pitchframe.operators.reshape import union_batches
 from pitchframe.readers import SwReader
 from pitchframe.runtime import as_lookup, concurrently, materialize
 from pitchframe.sources.landing import event_downloads
-from pitchframe.sources.tables import BatchLog, Table
 
 
 class EventLoad:
     """Keeps `{out_dir}/events`, the table that a full rebuild writes too, complete by appending.
 
-    Downloads land in `{out_dir}/files`, apart from the input. The table itself tells which files
-    are loaded: each of its parts has all events of its files, so whatever a crash or a rebuild
-    leaves, the next run adds exactly what is missing. Files without events are noted beside it.
+    Downloads land in `{out_dir}/files`, apart from the input. The backlog and the report come from
+    the ledger and marks of the `EventStore`, so a load reads no stored event. Whatever a crash or a
+    rebuild leaves, the next run adds exactly what is missing.
     """
 
     def __init__(self, reader: SwReader, out_dir: str):
         self.reader = reader
         self._out_dir = out_dir
         self._downloads = event_downloads(reader.spark, out_dir)
-        self._table = Table(reader.spark, f"{out_dir}/events", ["league"], cluster=False)
-        self._eventless = BatchLog(reader.spark, f"{out_dir}/events.none")
+        self._store = EventStore(reader, out_dir)
 
     def files(self) -> DataFrame:
         """The event files of the input and of all earlier runs."""
@@ -37,7 +37,7 @@ class EventLoad:
     def events(self) -> DataFrame:
         """The stored events. `added` marks those from files that a load has downloaded."""
         downloaded = self._downloads.read("fileKey STRING").selectExpr("fileKey", "true AS added")
-        stored = self._table.read()
+        stored = self._store.table.read()
         marked = stored.join(as_lookup(downloaded), "fileKey", "left")
         return marked.select(*stored.columns, F.isnotnull("added").alias("added"))
 
@@ -46,61 +46,42 @@ class EventLoad:
     ) -> tuple[DataFrame, DataFrame]:
         """Land the backlog's downloads and append their events. Returns backlog and new files.
 
-        Given a table of `matches`, only they are candidates, and no season payload is read.
+        Given a table of `matches`, only those of the chosen leagues are candidates, and no season
+        payload is read.
         """
-        self._table.check_layout()
-        files = self.files()
-        _, backlog = concurrently(
+        self._store.table.check_layout()
+        chosen = self.reader.chosen_registry()
+        _, candidates = concurrently(
             self.reader.spark,
-            lambda: self._append_missing(files),
-            lambda: materialize(
-                event_backlog(self.reader.event_candidates(matches), event_manifest(files))
-            ),
+            lambda: self._store.add(self.files()),
+            lambda: materialize(select_leagues(self.reader.event_candidates(matches), chosen)),
         )
+        backlog = materialize(self._still_due(candidates))
         answers = extract_payloads(only_wanted(responses.where("feed = 'sw'"), backlog))
         wanted = backlog.select("fileKey", "league").dropDuplicates(["fileKey"])
         downloads = latest_downloads(answers, ["fileKey"]).join(wanted, "fileKey")
         added = self._downloads.append(downloads.select("league", "fileKey", "body", "fetchedAt"))
-        self._append_missing(added.drop("league"))
+        self._store.add(added.drop("league"))
         return backlog, added
 
     def run(self, responses: DataFrame, matches: DataFrame | None = None) -> DataFrame:
         """`load`, and report each league's files, events, backlog and mark before and after."""
-        before = event_manifest(self.files())
         backlog, added = self.load(responses, matches)
-        after = event_manifest(self.files())
-        per_file = self._table.read().groupBy("league", "fileKey").count()
-        events = per_file.join(added.selectExpr("fileKey", "true AS isNew"), "fileKey", "left")
+        earlier = self._store.ledger().join(added, "fileKey", "left_anti")
+        marks = self._store.marks()
         report = _report(
             self.reader.chosen_registry(),
             added.selectExpr("league", "1L AS filesAdded"),
-            events.selectExpr(
-                "league", "if(isNew, 0, count) AS eventsBefore", "count AS eventsAfter"
-            ),
+            earlier.selectExpr("league", "events AS eventsBefore", "matchDate AS markBefore"),
+            marks.selectExpr("league", "events AS eventsAfter", "latestDate AS markAfter"),
             backlog.selectExpr("league", "1L AS backlogBefore"),
-            event_backlog(backlog, after).selectExpr("league", "1L AS backlogAfter"),
-            high_water_marks(before).selectExpr("league", "latestDate AS markBefore"),
-            high_water_marks(after).selectExpr("league", "latestDate AS markAfter"),
+            self._still_due(backlog).selectExpr("league", "1L AS backlogAfter"),
         )
         # The report must not change when the table does.
         return materialize(report)
 
-    def _append_missing(self, files: DataFrame) -> None:
-        if not self._table.exists():
-            self._table.replace(self.reader.events(files))
-            return
-        names = self.reader.event_files(files.drop("body")).select("fileKey", "fetchedAt")
-        known = self._table.read_for_update().select("fileKey").distinct()
-        known = known.union(self._eventless.read("fileKey STRING").drop("batch"))
-        new = as_lookup(names.join(known, "fileKey", "left_anti"))
-        oldest = new.agg(F.min(F.unix_micros("fetchedAt"))).first()[0]
-        if oldest is None:
-            return
-        # The time bound reaches the scan, which then skips the bodies of long-loaded files.
-        missing = only_wanted(files.where(f"fetchedAt >= timestamp_micros({oldest})"), new)
-        self._table.append(self.reader.events(missing))
-        loaded = only_wanted(self._table.read().select("fileKey"), new).distinct()
-        self._eventless.append(new.select("fileKey").join(loaded, "fileKey", "left_anti"))
+    def _still_due(self, matches: DataFrame) -> DataFrame:
+        return skip_landed(since_high_water(matches, self._store.marks()), self._store.ledger())
 
 
 def _report(leagues: DataFrame, *figures: DataFrame) -> DataFrame:

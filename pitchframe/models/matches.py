@@ -14,6 +14,8 @@ from pitchframe.operators.joins import with_group_values
 from pitchframe.operators.results import team_results
 from pitchframe.runtime import materialize
 
+CHANCES = ("pHome", "pDraw", "pAway")
+
 # A team's record starts as this many goalless matches, so a short one counts for little.
 _NEUTRAL_MATCHES = 6
 
@@ -24,25 +26,12 @@ def predict_outcomes(results: DataFrame, test_from: date = TEST_FROM) -> DataFra
     The inputs are both teams' records up to the day before. There are no rows without earlier
     matches.
     """
-    results = materialize(results)
-    matches = results.select("matchId", "matchDate", "homeTeamId", "awayTeamId", "result")
-    records = _records_before(results)
-    for side in ("home", "away"):
-        own = records.toDF(f"{side}TeamId", "matchDate", side)
-        matches = matches.join(own, [f"{side}TeamId", "matchDate"])
-    matches = materialize(
-        matches.selectExpr(
-            *("matchId", "matchDate", "result"),
-            "home.margin - away.margin AS marginEdge",
-            "home.balance - away.balance AS winEdge",
-        )
-    )
+    matches = materialize(with_edges(results))
     later = F.col("matchDate") >= test_from
     training, test = matches.where(~later), matches.where(later)
-    chances = ("pHome", "pDraw", "pAway")
     if training.isEmpty():
         return test.limit(0).selectExpr(
-            "matchId", "result", *(f"double(NULL) AS {p}" for p in chances)
+            "matchId", "result", *(f"double(NULL) AS {p}" for p in CHANCES)
         )
     binned = training.selectExpr(
         "rint(marginEdge * 50) / 50 AS marginEdge",
@@ -52,7 +41,22 @@ def predict_outcomes(results: DataFrame, test_from: date = TEST_FROM) -> DataFra
     examples = binned.groupBy(*binned.columns).agg(F.expr("count(*) AS weight"))
     features = [F.col("marginEdge"), F.abs("marginEdge"), F.col("winEdge")]
     model = Classifier.fit(examples, features, classes=3, penalty=1e-3)
-    return model.predict(test, *chances).select("matchId", "result", *chances)
+    return model.predict(test, *CHANCES).select("matchId", "result", *CHANCES)
+
+
+def with_edges(results: DataFrame) -> DataFrame:
+    """Each match's teams and result, and by how much the home team's earlier record is better."""
+    results = materialize(results)
+    matches = results.select("matchId", "matchDate", "homeTeamId", "awayTeamId", "result")
+    records = _records_before(results)
+    for side in ("home", "away"):
+        own = records.toDF(f"{side}TeamId", "matchDate", side)
+        matches = matches.join(own, [f"{side}TeamId", "matchDate"])
+    return matches.selectExpr(
+        "* EXCEPT (home, away)",
+        "home.margin - away.margin AS marginEdge",
+        "home.balance - away.balance AS winEdge",
+    )
 
 
 def _records_before(results: DataFrame) -> DataFrame:

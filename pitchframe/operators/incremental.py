@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from pitchframe.runtime import as_lookup
 # What identifies a match in the backlog, in the order in which matches are fetched.
 BACKLOG_KEYS = ("league", "season", "matchDate", "matchTime", "match", "matchId")
 
+# The feed's own ids, by which a file is asked for.
+REQUEST_IDS = ("leagueId", "seasonId", "matchId")
+
 
 def event_manifest(event_files: DataFrame) -> DataFrame:
     """The landed event files with the keys in their names. No body is read."""
@@ -60,11 +64,13 @@ def skip_landed(matches: DataFrame, manifest: DataFrame) -> DataFrame:
     return matches.join(manifest, "fileKey", "left_anti").select(*matches.columns)
 
 
-def event_candidates(matches: DataFrame, registry: DataFrame) -> DataFrame:
+def event_candidates(
+    matches: DataFrame, registry: DataFrame, columns: Sequence[str] = BACKLOG_KEYS
+) -> DataFrame:
     """Each played and covered match, once, with the `fileKey` that its events belong under."""
     covered = event_coverage(completed_matches(matches, "sw"), registry)
     keyed = covered.select(
-        *BACKLOG_KEYS, event_key("league", "matchDate", "match", "matchId").alias("fileKey")
+        *columns, event_key("league", "matchDate", "match", "matchId").alias("fileKey")
     )
     return keyed.dropna(subset=["matchDate", "match", "matchId"]).distinct()
 
@@ -111,3 +117,21 @@ def stale_payloads(
     identity = [name for name in landed.columns if name != "fetchedAt"]
     latest = landed.groupBy(*identity).agg(F.expr("max(fetchedAt) AS fetchedAt"))
     return wanted.join(latest, identity, "left").withColumn("state", state)
+
+
+def least_values(names: Iterable[str]) -> Column:
+    """An aggregate: the struct of these columns that is least, by each in turn with nulls last."""
+    columns = list(map(F.col, names))
+    order = [part for column in columns for part in (column.isNull(), column)]
+    return F.min_by(F.struct(*columns), F.struct(*order))
+
+
+def as_requests(due: DataFrame, forms: Mapping[str, tuple[str, str | None]]) -> DataFrame:
+    """Add the `request` and `varName` that `forms` has for each file's kind, and any absent ids."""
+    absent = [name for name in (*REQUEST_IDS, "url") if name not in due.columns]
+    request = var_name = F.lit(None).cast("string")
+    complete = due.withColumns(dict.fromkeys(absent, request))
+    for kind, (text, name) in forms.items():
+        request = F.when(F.col("kind") == kind, F.expr(text)).otherwise(request)
+        var_name = F.when(F.col("kind") == kind, name).otherwise(var_name)
+    return complete.withColumns({"request": request, "varName": var_name}).drop("url")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.values import ColumnOrName
+from pitchframe.functions.values import ColumnOrName, instant
 from pitchframe.operators.groups import split_by_size
 from pitchframe.operators.scans import choose_at_scan
 from pitchframe.runtime import as_lookup
@@ -38,6 +39,15 @@ def current_landings(landings: DataFrame) -> DataFrame:
     return keep_latest(landings, identity, LANDING_ORDER)
 
 
+def cut_by_fetch_time(landings: DataFrame, ends: Iterable[datetime]) -> Iterator[DataFrame]:
+    """All landings, in batches: those fetched before each of `ends` in turn, and then the rest."""
+    for end in sorted(ends):
+        in_batch = F.col("fetchedAt") < instant(end)
+        yield landings.where(in_batch)
+        landings = landings.where(~in_batch)
+    yield landings
+
+
 def newer_landings(landings: DataFrame, known: DataFrame) -> DataFrame:
     """The landings that are later than all `known` ones of their file or page."""
     same_file = (f"{name} = other.{name}" for name in FILE_IDENTITY if name in landings.columns)
@@ -55,6 +65,19 @@ def only_wanted(landings: DataFrame, parents: DataFrame) -> DataFrame:
     return landings.join(wanted, F.expr("fileKey = _wanted"), "left_semi")
 
 
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame | None:
+    """The files that agree with no row of `seen` in its columns, or None if there are none.
+
+    They are found by their keys. Their earliest fetch time then reaches the scan of the bodies,
+    which skips the parts that hold only older files.
+    """
+    new = as_lookup(files.join(seen, seen.columns, "left_anti").select("fileKey", "fetchedAt"))
+    oldest = new.agg(F.min(F.unix_micros("fetchedAt"))).first()[0]
+    if oldest is None:
+        return None
+    return only_wanted(files.where(f"fetchedAt >= timestamp_micros({oldest})"), new)
+
+
 def attach_payloads(parents: DataFrame, landings: DataFrame) -> DataFrame:
     """Pair each league, season or match with the current landing of every page of its `fileKey`.
 

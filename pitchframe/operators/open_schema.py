@@ -63,14 +63,25 @@ def schema_profile(files: DataFrame) -> DataFrame:
     )
 
 
+def field_kinds(files: DataFrame) -> DataFrame:
+    """Per league, the `steps` to each field of any event and each `kind` of value that it has."""
+    uses = materialize(_shapes(files).select("league", "shape").distinct())
+    leaves = uses.join(_with_leaves(uses), "shape").select("league", F.inline("leaves"))
+    return leaves.select("league", "steps", "kind").distinct()
+
+
 def infer_fields(files: DataFrame) -> dict[Steps, DataType]:
-    """The type of every field that occurs in any event, however many. Declared fields come first.
+    """The `typed_fields` of all events of some files."""
+    return typed_fields(_with_leaves(_shapes(files)).select(F.inline("leaves")))
+
+
+def typed_fields(census: DataFrame) -> dict[Steps, DataType]:
+    """The type of every field in rows of `field_kinds`, however many. Declared fields come first.
 
     A declared field keeps its type. Any other is a BIGINT, DOUBLE, BOOLEAN or typed list if all its
     values are, and else text, so that no value is lost.
     """
-    census = _with_leaves(_shapes(files)).select(F.inline("leaves")).groupBy("steps")
-    found = census.agg(F.collect_set("kind")).collect()
+    found = census.groupBy("steps").agg(F.collect_set("kind")).collect()
     kinds = {tuple(json.loads(steps)): set(seen) - {"null"} for steps, seen in found}
     members = defaultdict(set)
     for steps in kinds:
@@ -139,7 +150,8 @@ def _events(files: DataFrame) -> DataFrame:
 
 
 def _shapes(files: DataFrame) -> DataFrame:
-    return _events(files).selectExpr("fileKey", "matchDate", "schema_of_variant(event) AS shape")
+    shape = "schema_of_variant(event) AS shape"
+    return _events(files).selectExpr("league", "fileKey", "matchDate", shape)
 
 
 def _with_leaves(shapes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the jobs return, stated a second time in DuckDB's SQL.
 
 Each file in `sql/` defines one table over the input tables and over other files' tables. They share
-no code with the Spark jobs, which the tests compare with them.
+no code with the Spark jobs, which the tests compare with them. After a table's name,
+`_of_all_files` stands for that table over all event files, complete logs included.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ import re
 from functools import cache
 from importlib.resources import files
 
+_OF_ALL_FILES = "_of_all_files"
+_TABLE_USE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -23,10 +27,10 @@ def standalone(query: str) -> str:
     needed: dict[str, str] = {}
 
     def include(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if name in definitions() and name not in needed:
-                include(definitions()[name])
-                needed[name] = definitions()[name]
+        for name in _TABLE_USE.findall(text):
+            if name not in needed and (own := _text_of(name)):
+                include(own)
+                needed[name] = own
 
     include(query)
     tables = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
@@ -36,3 +40,12 @@ def standalone(query: str) -> str:
 def definition(name: str) -> str:
     """The statement that gives the rows of the job `name`."""
     return standalone(definitions()[name])
+
+
+def _text_of(name: str) -> str | None:
+    if not name.endswith(_OF_ALL_FILES):
+        return definitions().get(name)
+    text = definitions()[name.removesuffix(_OF_ALL_FILES)]
+    for table in set(_TABLE_USE.findall(text)) & set(definitions()):
+        text = re.sub(rf"\b{table}\b", table + _OF_ALL_FILES, text)
+    return re.sub(r"\bevent_files\b", "all_event_files", text)

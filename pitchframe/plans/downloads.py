@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from pitchframe.loads.events import EventLoad
 from pitchframe.loads.payloads import PayloadStore
 from pitchframe.operators import extract
-from pitchframe.operators.incremental import BACKLOG_KEYS
+from pitchframe.operators.incremental import BACKLOG_KEYS, REQUEST_IDS
 from pitchframe.operators.landings import FILE_IDENTITY
 from pitchframe.operators.ordering import number_rows
 from pitchframe.operators.registry import Selection, as_choices
 from pitchframe.operators.reshape import union_batches
-from pitchframe.readers import FmReader, SwReader
+from pitchframe.readers import FmReader, SwReader, readers_of
 from pitchframe.runtime import concurrently, materialize, output_folder, spread
+from pitchframe.sources.folder import KINDS
 from pitchframe.sources.landing import Landing
 from pitchframe.sources.tables import read_table, write_table
 
@@ -37,8 +39,40 @@ def fetch_plan(
 
     The files of `running_seasons` are forced, since their results still change.
     """
-    forced = F.expr("kind = 'season'") & F.col("season").isin(as_choices(running_seasons) or [])
-    return _plan(Landing.open(spark, data_dir), as_of, max_age, forced)
+    return _plan(Landing.open(spark, data_dir), as_of, max_age, _in_seasons(running_seasons))
+
+
+def download_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    leagues: Selection = None,
+    seasons: Selection = None,
+    as_of: datetime = PLANNING_TIME,
+    max_age: int | timedelta | None = 30,
+    running_seasons: Selection = "2024-2025",
+    force_all: bool = False,
+) -> DataFrame:
+    """The downloader's work: one request per file that is due, with its ids and what to extract.
+
+    The stored `download_queue` numbers them so that a file comes before those that it leads to, and
+    event files come in the backlog's order. Files that lack an id or a link have no `request`, and
+    are stored as `unrequestable` instead. Nothing is fetched.
+    """
+    landing, out_dir = Landing.open(spark, data_dir), output_folder(spark, out_dir)
+    readers = readers_of(landing, leagues, seasons)
+    forced = force_all or _in_seasons(running_seasons)
+    parts = [partial(reader.requests, as_of, max_age, forced) for reader in readers]
+    parts += [reader.event_requests for reader in readers if isinstance(reader, SwReader)]
+    due = materialize(union_batches(*concurrently(spark, *parts)))
+
+    columns = ("feed", "fileKey", "kind", "state", *REQUEST_IDS, "request", "varName")
+    depth = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("depth")
+    turn = [f"turn.{name}" for name in BACKLOG_KEYS if "turn" in due.columns]
+    possible = due.where("request IS NOT NULL").select("*", depth)
+    queue = number_rows(possible, ["depth", *turn, "feed", "fileKey"]).select("position", *columns)
+    stuck = write_table(due.where("request IS NULL").select(*columns), f"{out_dir}/unrequestable")
+    return write_table(queue, f"{out_dir}/download_queue").drop("position").union(stuck)
 
 
 def sw_event_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +191,10 @@ def download_cycle(
     return outcome.where("kind IS NOT NULL")
 
 
+def _in_seasons(seasons: Selection) -> Column:
+    return F.expr("kind = 'season'") & F.col("season").isin(as_choices(seasons) or [])
+
+
 def _plan(
     landing: Landing,
     as_of: datetime,

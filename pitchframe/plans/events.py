@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe.loads.complete_logs import CompleteLogLoad
 from pitchframe.operators.events import unnest_qualifiers
 from pitchframe.operators.incremental import event_manifest, high_water_marks, with_marks
-from pitchframe.operators.open_schema import flatten_events, schema_profile
+from pitchframe.operators.landings import cut_by_fetch_time
+from pitchframe.operators.open_schema import schema_profile
 from pitchframe.operators.registry import Selection
 from pitchframe.readers import SwReader
 from pitchframe.runtime import output_folder
@@ -14,17 +19,39 @@ from pitchframe.sources.landing import Landing
 
 
 def sw_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, leagues: Selection = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    leagues: Selection = None,
+    store: bool = True,
 ) -> DataFrame:
     """Every landed event, keyed from its file's name. The stored `events` keeps each whole too.
 
     The files that incremental loads have landed in `out_dir` count, so a rebuild loses no event.
     """
     out_dir = output_folder(spark, out_dir)
-    reader = SwReader(Landing.open(spark, data_dir).with_downloads(out_dir), leagues)
+    reader = SwReader(Landing.open(spark, data_dir).with_downloads(out_dir), leagues, store=store)
     return reader.store_table("events", reader.events(), out_dir).drop("event")
 
 
+def complete_log_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_ends: Sequence[datetime] = (datetime(2024, 1, 1, tzinfo=UTC),),
+) -> DataFrame:
+    """Merge the complete match logs into the stored `events`, and return that whole table.
+
+    A log's latest landing replaces all events of its file, and `landingId` tells which that was.
+    The landings are merged in batches, cut at the fetch times `batch_ends`.
+    """
+    reader = SwReader.open(spark, data_dir)
+    load = CompleteLogLoad(reader, output_folder(spark, out_dir))
+    for batch in cut_by_fetch_time(reader.landing["full_event_files"], batch_ends):
+        load.merge(batch)
+    return load.events().drop("event")
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, ordered log per match, without doubled files or outdated versions of events."""
     return SwReader.open(spark, data_dir).clean_events()
@@ -35,9 +62,14 @@ def event_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest_qualifiers(SwReader.open(spark, data_dir).event_files())
 
 
-def events_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All events with a dotted, typed column for every field that any file has."""
-    return flatten_events(SwReader.open(spark, data_dir).event_files())
+def events_flattened(
+    spark: SparkSession, data_dir: str, census_dir: str | None = None
+) -> DataFrame:
+    """All events with a dotted, typed column for every field that any file has.
+
+    With a `census_dir` the fields are kept there, and later runs look for more only in new files.
+    """
+    return SwReader.open(spark, data_dir).flat_events(census_dir)
 
 
 def event_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,7 @@ def fm_schedule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store: bool = True
 ) -> DataFrame:
     """All fixtures and results under canonical names, stored as `schedule` unless told not to."""
-    reader = FmReader.open(spark, data_dir)
-    if not store:
-        return reader.schedule()
+    reader = FmReader.open(spark, data_dir, store=store)
     return reader.store_table("schedule", reader.schedule(), output_folder(spark, out_dir))
 
 
@@ -41,9 +39,11 @@ def fm_schedule_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(schedule, SCHEDULE_ORDER)
 
 
-def fm_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fm_games(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store: bool = True
+) -> DataFrame:
     """The detail document of every completed match. The stored `games` also has it as a variant."""
-    reader = FmReader.open(spark, data_dir)
+    reader = FmReader.open(spark, data_dir, store=store)
     stored = reader.store_table("games", reader.games(), output_folder(spark, out_dir))
     return stored.select(*GAME_KEYS, "details")
 

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.analytics.players import PROFILE_INPUTS, playing_profiles
-from pitchframe.models import actions, matches, roles, shots
+from pitchframe.models import actions, in_play, matches, roles, shots
 from pitchframe.models.classifier import TEST_FROM
 from pitchframe.readers import SwReader
+from pitchframe.sources.landing import Landing
 
 
 def expected_goals_model(
@@ -27,6 +28,18 @@ def match_outcome_model(
     return matches.predict_outcomes(SwReader.open(spark, data_dir).results(), test_from)
 
 
+def in_play_win_probability(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
+    """Each side's chances minute by minute in each later match, from what has happened so far.
+
+    Complete logs are read wherever they have landed.
+    """
+    reader = SwReader(Landing.open(spark, data_dir).with_complete_logs())
+    events = reader.clean_events(in_play.IN_PLAY_INPUTS)
+    return in_play.win_probabilities(reader.results(), events, test_from)
+
+
 def attendance_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Predicted attendance for later matches, and for those whose figure is missing or unusable."""
     results = SwReader.open(spark, data_dir).results("matchAttendance")

@@ -10,6 +10,7 @@ from pitchframe.analytics import play, players
 from pitchframe.operators.events import EVENT_FIELDS, unnest_events
 from pitchframe.operators.neighbours import nearest_neighbours
 from pitchframe.readers import SwReader
+from pitchframe.sources.landing import Landing
 
 
 def team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,17 @@ def possession_sequences(
     return play.possessions(_log(spark, data_dir, play.POSSESSION_INPUTS), max_gap_seconds)
 
 
+def attack_patterns(
+    spark: SparkSession, data_dir: str, min_routes: int = 5, one_in: int = 5000
+) -> DataFrame:
+    """The routes across the pitch that recur in possessions, and how often each leads to a shot.
+
+    Complete logs are read wherever they have landed.
+    """
+    landing = Landing.open(spark, data_dir).with_complete_logs()
+    return play.route_patterns(_log(spark, landing, play.ROUTE_INPUTS), min_routes, one_in)
+
+
 def pass_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who passes to whom in each team, how often and how far."""
     return play.pass_links(_log(spark, data_dir, play.PASS_LINK_INPUTS))

@@ -1,17 +1,7 @@
 -- Each match's on-ball events cut into possessions.
-WITH marked AS (
-    SELECT *, coalesce(
-        teamId != lag(teamId) OVER play OR periodId != lag(periodId) OVER play
-        OR clock - lag(clock) OVER play > 30 OR lag(typeId) OVER play IN (4, 5), true) AS starts
-    FROM clean_events
-    WHERE typeId IN (1, 2, 4, 5) AND teamId IS NOT NULL AND periodId IS NOT NULL
-        AND clock IS NOT NULL
-    WINDOW play AS (PARTITION BY matchId ORDER BY seq)
-)
 SELECT matchId, possession, teamId, periodId,
     arg_min(clock, seq) AS startClock, arg_max(clock, seq) AS endClock,
     count(*) AS events, count(*) FILTER (typeId = 1) AS passes,
     CASE arg_max(typeId, seq) WHEN 5 THEN 'goal' WHEN 4 THEN 'shot' ELSE 'lost' END AS ending
-FROM (SELECT *, (sum(starts::INT) OVER (PARTITION BY matchId ORDER BY seq))::INT AS possession
-    FROM marked)
+FROM possession_events
 GROUP BY ALL

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchframe.analytics.history import change_history, no_longer_listed
-from pitchframe.functions.values import instant
 from pitchframe.loads.matches import MatchStore, sightings_in
+from pitchframe.operators.landings import cut_by_fetch_time
 from pitchframe.operators.matches import CORE_COLUMNS, unnest_officials, unnest_periods
 from pitchframe.readers import SwReader
 from pitchframe.runtime import output_folder
@@ -67,12 +66,8 @@ def sw_matches_upsert(
     is committed in parts.
     """
     store = MatchStore(spark, output_folder(spark, out_dir))
-    remaining = Landing.open(spark, data_dir)["sw_season_files"]
-    for end in sorted(batch_ends):
-        in_batch = F.col("fetchedAt") < instant(end)
-        store.merge(remaining.where(in_batch))
-        remaining = remaining.where(~in_batch)
-    store.merge(remaining)
+    for batch in cut_by_fetch_time(Landing.open(spark, data_dir)["sw_season_files"], batch_ends):
+        store.merge(batch)
     return store.read()
 
 

@@ -1,6 +1,7 @@
 """One reader per feed, each following the chain from catalogue to leagues, seasons and matches."""
 
+from pitchframe.readers.feeds import readers_of
 from pitchframe.readers.fm import FmReader
 from pitchframe.readers.sw import SwReader
 
-__all__ = ["FmReader", "SwReader"]
+__all__ = ["FmReader", "SwReader", "readers_of"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.keys import CATALOG_KEYS, KEY_FORMS, payload_key
 from pitchframe.operators.catalog import unnest_seasons
-from pitchframe.operators.incremental import stale_payloads
+from pitchframe.operators.incremental import REQUEST_IDS, as_requests, least_values, stale_payloads
 from pitchframe.operators.landings import LANDING_ORDER, attach_payloads, only_wanted
 from pitchframe.operators.registry import (
     Selection,
@@ -37,7 +37,8 @@ class Reader(ABC):
     raises ValueError. Bodies of other leagues and seasons are neither shuffled nor parsed.
 
     The `read_*` methods return tables in presentation order. Each has an unsorted counterpart,
-    which is the one to build further jobs on.
+    which is the one to build further jobs on. With `store` off, the methods that store tables
+    return the same rows and write nothing.
     """
 
     feed: ClassVar[str]
@@ -45,7 +46,18 @@ class Reader(ABC):
     # Tables whose documents are grouped before they are parsed, so writing needs no shuffle.
     bulk_tables: ClassVar[tuple[str, ...]] = ()
 
-    def __init__(self, landing: Landing, leagues: Selection = None, seasons: Selection = None):
+    # For each kind of file: what to ask the feed for, as SQL over the ids, and what to extract.
+    request_forms: ClassVar[dict[str, tuple[str, str | None]]]
+
+    def __init__(
+        self,
+        landing: Landing,
+        leagues: Selection = None,
+        seasons: Selection = None,
+        *,
+        store: bool = True,
+    ):
+        self.is_storing = store
         self.landing = landing
         self.spark = landing.spark
         self.registry = league_registry(landing["league_registry"], self.feed)
@@ -127,14 +139,16 @@ class Reader(ABC):
         return as_lookup(self.season_table().withColumn("fileKey", key))
 
     def wanted_files(self) -> DataFrame:
-        """The kind, fileKey, league and season of every file that this reader's tables need."""
+        """The kind, fileKey, league, season and ids of each file that this reader's tables need."""
         catalog = self.spark.sql(
             "SELECT 'catalog' AS kind, :key AS fileKey", args={"key": CATALOG_KEYS[self.feed]}
         )
         leagues = self.league_table().select(
-            F.expr("'league' AS kind"), payload_key("league", "league").alias("fileKey"), "league"
+            F.expr("'league' AS kind"), payload_key("league", "league").alias("fileKey"), "*"
+        )
+        seasons = self.keyed_seasons.selectExpr(
+            "'season' AS kind", "fileKey", "league", "season", "leagueId", "seasonId"
         )
-        seasons = self.keyed_seasons.selectExpr("'season' AS kind", "fileKey", "league", "season")
         return union_batches(catalog, leagues, seasons)
 
     def fetch_plan(
@@ -147,21 +161,23 @@ class Reader(ABC):
 
         `refresh` forces all files, or is a condition on their kind, fileKey, league and season.
         """
-        wanted = (
-            self.wanted_files()
-            .where("fileKey IS NOT NULL")
-            .groupBy("fileKey", "kind")
-            .agg(F.bool_or(F.lit(refresh)).alias("forced"))
-        )
-        landed = union_batches(
-            *(
-                self._own(table).selectExpr("fileKey", f"'{kind}' AS kind", "fetchedAt")
-                for table, (feed, kind) in FILE_TABLES.items()
-                if feed in (None, self.feed) and kind != "events"
-            )
-        )
-        plan = stale_payloads(wanted, landed, as_of, max_age, F.col("forced"))
-        return plan.selectExpr(f"'{self.feed}' AS feed", "fileKey", "kind", "fetchedAt", "state")
+        plan = self._file_states(as_of, max_age, refresh)
+        return plan.select("feed", "fileKey", "kind", "fetchedAt", "state")
+
+    def requests(
+        self,
+        as_of: datetime,
+        max_age: int | timedelta | None = None,
+        refresh: bool | Column = False,
+    ) -> DataFrame:
+        """What to ask the feed for, and what to extract, for each planned file that is not fresh.
+
+        Of the rows that want a file, the one with the least ids speaks for it. `request` is null if
+        an id or link that it needs is.
+        """
+        due = self._file_states(as_of, max_age, refresh).where("state != 'fresh'")
+        asked = due.select("feed", "fileKey", "kind", "state", "asker.*")
+        return as_requests(asked, self.request_forms)
 
     def store(self, out_dir: str) -> dict[str, DataFrame]:
         """Write all of the feed's tables below `out_dir`; return what is stored for the choice."""
@@ -178,6 +194,8 @@ class Reader(ABC):
 
     def store_table(self, name: str, rows: DataFrame, out_dir: str) -> DataFrame:
         """Write one table by league and season, replacing only the partitions of the choice."""
+        if not self.is_storing:
+            return rows
         partition_by = [key for key in ("league", "season") if key in rows.columns]
         scope = self._leagues_behind(name).select("league")
         if "season" in partition_by and self.seasons is not None:
@@ -187,6 +205,25 @@ class Reader(ABC):
         seasons = self.seasons if "season" in partition_by else None
         return select_seasons(self._of_chosen_leagues(stored), seasons)
 
+    def _file_states(
+        self, as_of: datetime, max_age: int | timedelta | None, refresh: bool | Column
+    ) -> DataFrame:
+        """Each wanted file once, with its state, and the ids and link of its `asker`."""
+        wanting = self.wanted_files().where("fileKey IS NOT NULL")
+        asker = least_values(name for name in (*REQUEST_IDS, "url") if name in wanting.columns)
+        wanted = wanting.groupBy("fileKey", "kind").agg(
+            F.bool_or(F.lit(refresh)).alias("forced"), asker.alias("asker")
+        )
+        landed = union_batches(
+            *(
+                self._own(table).selectExpr("fileKey", f"'{kind}' AS kind", "fetchedAt")
+                for table, (feed, kind) in FILE_TABLES.items()
+                if feed in (None, self.feed) and kind != "events"
+            )
+        )
+        states = stale_payloads(wanted, landed, as_of, max_age, F.col("forced"))
+        return states.withColumn("feed", F.lit(self.feed))
+
     def _leagues_behind(self, table: str) -> DataFrame:
         """The leagues whose stored rows a rebuild of `table` replaces."""
         return self.chosen_registry()

@@ -57,6 +57,7 @@ MATCH_FIELDS = {
 }
 
 GAME_KEYS = ("league", "season", "match", "matchId")
+GAME_COLUMNS = (*GAME_KEYS, "matchDate", "homeTeam", "awayTeam")
 
 
 class FmReader(Reader):
@@ -67,6 +68,12 @@ class FmReader(Reader):
 
     feed = "fm"
     bulk_tables = ("games",)
+    request_forms = {
+        "catalog": ("'allLeagues'", None),
+        "league": ("'leagues?id=' || leagueId", None),
+        "season": ("'leagues?id=' || leagueId || '&season=' || seasonId", None),
+        "match": ("'matchDetails?matchId=' || matchId", None),
+    }
 
     def __init__(
         self,
@@ -75,8 +82,10 @@ class FmReader(Reader):
         seasons: Selection = None,
         site: str | None = None,
         kickoff_patterns: Sequence[str] = KICKOFF_PATTERNS,
+        *,
+        store: bool = True,
     ):
-        super().__init__(landing, leagues, seasons)
+        super().__init__(landing, leagues, seasons, store=store)
         self.site = site or landing.site
         self.kickoff_patterns = kickoff_patterns
 
@@ -138,19 +147,25 @@ class FmReader(Reader):
         titled = typed.withColumn("match", game_id("matchDate", "homeTeam", "awayTeam"))
         return titled.select(*columns)
 
-    def games(self, team: Selection = None, schedule: DataFrame | None = None) -> DataFrame:
-        """Completed matches whose file has landed, taken from `schedule` if one is given.
+    def games(
+        self,
+        team: Selection = None,
+        schedule: DataFrame | None = None,
+        columns: Sequence[str] = GAME_COLUMNS,
+    ) -> DataFrame:
+        """Some `columns` of the completed matches whose file has landed, from `schedule` if given.
 
         `details` is the file's body and `document` the same as a variant, in which `variant_get`
         reaches any field. Both are null unless the body is sound JSON.
         """
         completed = _completed(self.schedule() if schedule is None else schedule, team)
-        wanted, landings = materialize(_with_match_key(completed)), self._match_files()
+        wanted = materialize(_with_match_key(completed).select(*columns, "fileKey"))
+        landings = self._match_files()
         if team is not None:
             landings = only_wanted(landings, as_lookup(wanted.select("fileKey")))
         games = attach_by_season(wanted, landings).withColumn("document", json_document("body"))
         details = F.when(F.isnotnull("document"), F.col("body"))
-        return games.select(*completed.columns, details.alias("details"), "document")
+        return games.select(*columns, details.alias("details"), "document")
 
     def with_details(self, matches: DataFrame) -> DataFrame:
         """Each distinct row of `matches` whose detail file has landed, with its current `body`."""
@@ -159,7 +174,9 @@ class FmReader(Reader):
 
     def wanted_files(self) -> DataFrame:
         completed = _with_match_key(completed_matches(self.records(), self.feed))
-        details = completed.selectExpr("'match' AS kind", "fileKey", "league", "season")
+        details = completed.selectExpr(
+            "'match' AS kind", "fileKey", "league", "season", "leagueId", "seasonId", "matchId"
+        )
         return union_batches(super().wanted_files(), details)
 
     def _match_files(self) -> DataFrame:
@@ -182,8 +199,7 @@ class FmReader(Reader):
 
 
 def _completed(schedule: DataFrame, team: Selection) -> DataFrame:
-    completed = filter_by_team(completed_matches(schedule, FmReader.feed), team)
-    return completed.select(*GAME_KEYS, "matchDate", "homeTeam", "awayTeam")
+    return filter_by_team(completed_matches(schedule, FmReader.feed), team)
 
 
 def _with_match_key(matches: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.matches import parse_season_url
+from pitchframe.loads.field_census import FieldCensus
 from pitchframe.operators.catalog import dedupe_leagues, unnest_sw_catalog
 from pitchframe.operators.events import (
     CLEAN_COLUMNS,
@@ -17,9 +18,12 @@ from pitchframe.operators.events import (
 )
 from pitchframe.operators.incremental import (
     BACKLOG_KEYS,
+    REQUEST_IDS,
+    as_requests,
     event_backlog,
     event_candidates,
     event_manifest,
+    least_values,
 )
 from pitchframe.operators.matches import CORE_COLUMNS, truncate_games, unnest_var
 from pitchframe.operators.open_schema import flatten_events
@@ -39,6 +43,12 @@ class SwReader(Reader):
 
     feed = "sw"
     bulk_tables = ("events",)
+    request_forms = {
+        "catalog": ("'/en_GB/soccer/competitions'", "continents"),
+        "league": ("replace(url, 'fixtures', 'results')", "allAvailableSeasons"),
+        "season": ("'match?tmcl=' || seasonId", "allMatches"),
+        "events": ("'matchevent/' || matchId", "allEvents"),
+    }
 
     truncate_games = staticmethod(truncate_games)
 
@@ -69,9 +79,9 @@ class SwReader(Reader):
         """The event files to download, in the order to fetch them."""
         return order_table(self.backlog(matches, backfill), "backlog")
 
-    def read_events(self) -> DataFrame:
-        """Every landed event of the chosen leagues by file and position, a column per field."""
-        return order_table(flatten_events(self.event_files()), "events")
+    def read_events(self, census_dir: str | None = None) -> DataFrame:
+        """Every landed event of the chosen leagues by file and position, from `flat_events`."""
+        return order_table(self.flat_events(census_dir), "events")
 
     def catalog(self) -> DataFrame:
         entries = dedupe_leagues(unnest_sw_catalog(self._catalog_payload()))
@@ -104,6 +114,17 @@ class SwReader(Reader):
         """
         return event_backlog(self.event_candidates(matches), self.manifest(), backfill)
 
+    def event_requests(self) -> DataFrame:
+        """As `requests`, for each file of the backlog. `turn` has the keys that order those."""
+        columns = list(dict.fromkeys([*BACKLOG_KEYS, *REQUEST_IDS]))
+        matches = self.matches([*columns, "matchStatus"])
+        backlog = event_backlog(event_candidates(matches, self.registry, columns), self.manifest())
+        due = backlog.groupBy("fileKey").agg(
+            least_values(REQUEST_IDS).alias("asker"), least_values(BACKLOG_KEYS).alias("turn")
+        )
+        state = f"'{self.feed}' AS feed", "'events' AS kind", "'missing' AS state"
+        return as_requests(due.selectExpr("fileKey", *state, "asker.*", "turn"), self.request_forms)
+
     def manifest(self) -> DataFrame:
         """All landed event files, of any league, with the keys in their names."""
         return event_manifest(self.landing["event_files"])
@@ -125,6 +146,17 @@ class SwReader(Reader):
         grouped = chosen if chosen.isStreaming else chosen.hint("rebalance", "league")
         return unnest_events(grouped, keep_json=True)
 
+    def flat_events(self, census_dir: str | None = None) -> DataFrame:
+        """The events with a column for every field that any of them has.
+
+        Finding the fields takes a pass over the files. With a `census_dir` they are kept there, and
+        later calls search only the files that have landed since.
+        """
+        files = self.event_files()
+        if census_dir is None:
+            return flatten_events(files)
+        return flatten_events(files, FieldCensus(self.spark, census_dir).fields(files))
+
     def clean_events(self, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
         """One ordered log per match, without doubled files or repeated events."""
         return clean_event_log(self.event_files(), columns)

@@ -15,14 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.matches import FM_SITE
-from pitchframe.runtime import materialize
+from pitchframe.operators.landings import current_landings
+from pitchframe.operators.scans import choose_at_scan
+from pitchframe.runtime import lasting, materialize
 from pitchframe.sources import files
-from pitchframe.sources.folder import FEEDS, scan_payloads
+from pitchframe.sources.folder import FEEDS, Manifest, scan_payloads
 from pitchframe.sources.registry_file import read_registry
 from pitchframe.sources.tables import BatchLog, Table, read_table, write_table
 
 _PER_FEED = "landing_id BIGINT, feed STRING, file_key STRING, body STRING, fetched_at TIMESTAMP"
 _PAGED = "landing_id BIGINT, file_key STRING, page_no BIGINT, body STRING, fetched_at TIMESTAMP"
+_SINGLE = "landing_id BIGINT, file_key STRING, body STRING, fetched_at TIMESTAMP"
+
+# The columns in which `merged_logs` keeps a landing of `full_event_files`.
+MERGED_LOG = "landingId BIGINT, fileKey STRING, body STRING, fetchedAt TIMESTAMP"
 
 TABLE_SCHEMAS = {
     "league_registry": (
@@ -34,8 +40,9 @@ TABLE_SCHEMAS = {
     "league_files": _PER_FEED,
     "fm_season_files": _PAGED,
     "sw_season_files": _PAGED,
-    "match_files": "landing_id BIGINT, file_key STRING, body STRING, fetched_at TIMESTAMP",
+    "match_files": _SINGLE,
     "event_files": "file_key STRING, body STRING, fetched_at TIMESTAMP",
+    "full_event_files": _SINGLE,
     "raw_responses": (
         "response_id BIGINT, feed STRING, file_key STRING, page_no BIGINT, "
         "var_name STRING, callback STRING, body STRING, fetched_at TIMESTAMP"
@@ -68,6 +75,7 @@ class Landing:
         self._load = load
         self._loaded: dict[str, DataFrame] = {}
 
+    @lasting()
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._loaded:
             self._loaded[table] = self._load(table)
@@ -96,14 +104,27 @@ class Landing:
             tables["alias_files"] = _alias_files(self.spark, aliases)
         return Landing(self.spark, self.replacing(**tables).__getitem__, site or self.site)
 
+    def with_complete_logs(self, logs: DataFrame | None = None) -> Landing:
+        """The same inputs with *all event files*: a complete log in place of the file of its key.
+
+        `logs` stands in for `full_event_files`. A log's current landing counts, even if it is
+        broken.
+        """
+        logs = self["full_event_files"] if logs is None else logs
+        others = _except_files(self["event_files"], logs)
+        complete = choose_at_scan(logs, current_landings).select(*others.columns)
+        return self.replacing(event_files=others.union(complete))
+
     def with_downloads(self, out_dir: str) -> Landing:
-        """The same inputs, and the event files that incremental loads have landed in `out_dir`."""
-        log = event_downloads(self.spark, out_dir)
-        if not log.batches():
-            return self
-        given = self["event_files"]
-        added = log.read(given.schema).drop("batch").join(given, "fileKey", "left_anti")
-        return self.replacing(event_files=given.unionByName(added))
+        """The same inputs, and the event files and complete logs that loads keep in `out_dir`."""
+        landing = self
+        if (downloads := event_downloads(self.spark, out_dir)).batches():
+            given = self["event_files"]
+            added = _except_files(downloads.read(given.schema).drop("batch"), given)
+            landing = self.replacing(event_files=given.unionByName(added))
+        if (logs := merged_logs(self.spark, out_dir)).batches():
+            landing = landing.with_complete_logs(logs.read(MERGED_LOG))
+        return landing
 
     def store_settings(self, store: str) -> None:
         """Keep the registry and the aliases beside the payload table `store`, for `open`."""
@@ -111,7 +132,7 @@ class Landing:
             write_table(self[name], f"{store}.{name}")
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source) -> Landing:
+    def open(cls, spark: SparkSession, source: Source, manifest_dir: str | None = None) -> Landing:
         """The inputs at a path, be it a payload table, a landing folder or a folder of tables."""
         if isinstance(source, Landing):
             return source
@@ -121,9 +142,8 @@ class Landing:
             # Copies, because landing more responses in the store writes these again.
             settings = {name: materialize(read_table(spark, f"{path}.{name}")) for name in kept}
             return cls.from_payloads(read_table(spark, path)).replacing(**settings)
-        has_tables = files.exists(spark, f"{path}/league_registry.parquet")
-        if not has_tables and any(files.exists(spark, f"{path}/{feed}") for feed in FEEDS):
-            return cls.from_folder(spark, path)
+        if is_landing_folder(spark, path):
+            return cls.from_folder(spark, path, manifest_dir=manifest_dir)
         return cls.from_tables(spark, path)
 
     @classmethod
@@ -138,13 +158,25 @@ class Landing:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, root: str, alias_paths: Sequence[str] = ()
+        cls,
+        spark: SparkSession,
+        root: str,
+        alias_paths: Sequence[str] = (),
+        manifest_dir: str | None = None,
     ) -> Landing:
         """Inputs that lie as one file per payload below `{root}/fm` and `{root}/sw`.
 
         The default registry applies. Of `alias_paths` later files win and absent ones are skipped.
+        With a `manifest_dir`, an event file's size and time are asked for once and then kept there.
         """
-        scan = partial(scan_payloads, spark, root)
+
+        def scan(feed: str | None, kind: str) -> DataFrame:
+            if kind != "events" or manifest_dir is None:
+                return scan_payloads(spark, root, feed, kind)
+            manifest = Manifest(spark, root, feed, kind, manifest_dir)
+            manifest.refresh()
+            return manifest.payloads()
+
         return cls(spark, partial(_from_payloads, spark, scan, alias_paths))
 
     @classmethod
@@ -163,11 +195,22 @@ class Landing:
 Source = str | PathLike | Landing
 
 
+def is_landing_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds one file per payload, and not the input tables."""
+    has_tables = files.exists(spark, f"{path}/league_registry.parquet")
+    return not has_tables and any(files.exists(spark, f"{path}/{feed}") for feed in FEEDS)
+
+
 def event_downloads(spark: SparkSession, out_dir: str) -> BatchLog:
     """Where incremental loads into `out_dir` land their event files."""
     return BatchLog(spark, f"{out_dir}/files")
 
 
+def merged_logs(spark: SparkSession, out_dir: str) -> BatchLog:
+    """Where the complete logs are kept that were merged into the event table in `out_dir`."""
+    return BatchLog(spark, f"{out_dir}/logs")
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of downloads with the columns of `raw_responses`."""
     return _camel_cased(spark.read.schema(TABLE_SCHEMAS["raw_responses"]).parquet(str(path)))
@@ -182,6 +225,11 @@ def stream_table(
     return _camel_cased(arriving.parquet(folder))
 
 
+def _except_files(rows: DataFrame, others: DataFrame) -> DataFrame:
+    keys = others.select("fileKey").distinct()
+    return choose_at_scan(rows, lambda given: given.join(keys, "fileKey", "left_anti"))
+
+
 def _from_payloads(
     spark: SparkSession,
     select: Callable[[str | None, str], DataFrame],
@@ -193,7 +241,7 @@ def _from_payloads(
         return _literal_table(spark, table, read_registry(spark))
     if table == "alias_files":
         return _alias_files(spark, alias_paths)
-    if table == "raw_responses":
+    if table not in FILE_TABLES:
         return _literal_table(spark, table, ())
     payloads = select(*FILE_TABLES[table])
     if "pageNo" not in payloads.columns:

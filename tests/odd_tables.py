@@ -201,6 +201,21 @@ class _Generator:
             for key, fixture in zip(keys, played * 3)
         ]
 
+    def complete_logs(self) -> list[tuple]:
+        """Logs that land up to three times, and that all have one rehearsed move."""
+        landings = []
+        for fixture in self.fixtures[::3] + self.fixtures[::6] * 2:
+            team = fixture["home"].lower()
+            move = [
+                builders.event(900 + step, type_id, 4000 + step, team, x=x, zone=step, Zone="far")
+                for step, (type_id, x) in enumerate([(1, 5), (1, 55), (1, 5), (1, 95), (5, 99)])
+            ]
+            misnamed = self.pick([{}] * 4 + [{"match": "Other"}, {"league": "Unknown"}])
+            key = self.event_key(fixture, **misnamed)
+            body = self.body({"allEvents": self.events(fixture) + move})
+            landings.append((len(landings), key, body, self.fetch_time()))
+        return self.with_copies(landings)
+
     def match_files(self) -> list[tuple]:
         landings = []
         for number, fixture in enumerate(self.fixtures[::2] + self.fixtures[::5]):
@@ -281,4 +296,5 @@ class _Generator:
             "match_files": self.match_files(),
             "event_files": self.event_files(),
             "raw_responses": self.responses(),
+            "full_event_files": self.complete_logs(),
         }

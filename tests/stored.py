@@ -1,4 +1,4 @@
-"""Watching which files of a stored table a job replaces."""
+"""Watching which files of a stored table a job replaces or reads."""
 
 from __future__ import annotations
 
@@ -15,3 +15,15 @@ def rewrites_only(league: str, *tables: Path):
         own = {part for part in parts if f"league={league}" in part.parts}
         assert parts - own and all(part.exists() for part in parts - own)
         assert not all(part.exists() for part in own)
+
+
+@contextmanager
+def unreadable(table: Path):
+    """Spoil the table's files for the length of the body, so that reading any of them fails."""
+    contents = {part: part.read_bytes() for part in table.rglob("part-*")}
+    assert contents
+    for part, content in contents.items():
+        part.write_bytes(bytes(len(content)))
+    yield
+    for part, content in contents.items():
+        part.write_bytes(content)

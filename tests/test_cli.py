@@ -8,7 +8,7 @@ import pytest
 
 from pitchframe import cli, read_table
 from pitchframe.plans import jobs
-from tests.builders import CROWN, CUP, event_file, fm_record, write_rows
+from tests.builders import CROWN, CUP, event_file, event_file_key, fm_record, write_rows
 from tests.compare import rows
 
 
@@ -83,3 +83,19 @@ def test_a_stream_stops_when_it_has_caught_up(run, spark, tmp_path):
     write_rows(tmp_path / "event_files.parquet/1.parquet", "event_files", [event_file("m1", None)])
     run("stream", "marks", "--input", tmp_path, "--output", tmp_path)
     assert rows(read_table(spark, tmp_path / "marks"), "league", "files") == [(CROWN, 1)]
+
+
+def test_a_stream_follows_a_landing_folder(run, spark, tmp_path):
+    (tmp_path / "in/sw/events").mkdir(parents=True)
+    (tmp_path / "in/sw" / event_file_key("m1")).touch()
+    run("stream", "marks", "--input", tmp_path / "in", "--output", tmp_path)
+    assert rows(read_table(spark, tmp_path / "marks"), "league", "files") == [(CROWN, 1)]
+
+
+def test_no_store_writes_nothing_and_is_refused_by_loads(run, odd_tables, tmp_path):
+    options = "--input", odd_tables, "--output", tmp_path / "out", "--no-store"
+    assert CROWN in run("run", "fm_leagues", *options)
+    assert "fileKey" in run("run", "sw_events", *options, "--complete-logs")
+    with pytest.raises(SystemExit):
+        run("run", "land_responses", *options)
+    assert not list(tmp_path.iterdir())

@@ -20,7 +20,8 @@ SIZE_AWARE = [
     *("league_standings", "team_form", "team_streaks", "player_team_spells"),
     *("match_change_history", "team_identity_clusters", "similar_team_names"),
     *("match_quality_checks", "event_file_audit", "payload_health"),
-    *("alias_suggestions", "fm_games"),
+    *("alias_suggestions", "fm_games", "fm_schedule", "sw_matches", "attach_payloads"),
+    *("attack_patterns", "complete_log_load", "sw_matches_upsert"),
 ]
 
 
@@ -73,6 +74,7 @@ def test_paths_for_large_data_give_the_same_rows(case, outputs, odd_tables):
 @cases(list(jobs()), "spark", "empty_tables")
 def test_empty_input_gives_a_typed_empty_table(case, outputs):
     output = outputs[case].result()
-    missing_catalogues = 2 if case[0] in ("fetch_plan", "download_cycle") else 0
+    plans = ("fetch_plan", "download_cycle", "download_requests")
+    missing_catalogues = 2 if case[0] in plans else 0
     assert output.num_rows == missing_catalogues
     assert output.schema.names and "null" not in map(str, output.schema.types)

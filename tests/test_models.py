@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe import SwReader
 from pitchframe.analytics.players import PROFILE
-from pitchframe.models import actions, matches, shots
+from pitchframe.models import actions, in_play, matches, shots
 from pitchframe.models.classifier import TEST_FROM
 from pitchframe.plans import models
 from pitchframe.plans.definitions import definition, standalone
@@ -71,6 +71,35 @@ def test_outcomes_beat_the_overall_shares(spark, request, tables, gain):
     assert np.log(of_truth).mean() / np.log(baseline).mean() <= 1 - gain
 
 
+def test_in_play_chances_beat_the_shares_by_quarter_hour_and_lead(spark, large_tables):
+    known = run_sql(large_tables, definition("in_play_states")).to_pandas()
+    known = known.assign(quarter=known["minute"] // 15, band=known["lead"].clip(-2, 2))
+    training, test = split(known.sort_values(["matchId", "minute"]))
+    found = models.in_play_win_probability(spark, large_tables).toArrow().to_pandas()
+    found, shown = found.sort_values(["matchId", "minute"]), ["matchId", "minute", "lead", "result"]
+    assert np.array_equal(found[shown], test[shown])
+
+    chances = found[list(matches.CHANCES)].to_numpy()
+    assert ((0 < chances) & (chances < 1)).all() and np.allclose(chances.sum(axis=1), 1)
+    cases = ["quarter", "band", "result"]
+    hits, trials = (
+        test.join(training.groupby(keys).size().rename("n"), keys)["n"].fillna(0)
+        for keys in (cases, cases[:2])
+    )
+    given = chances[np.arange(len(found)), found["result"].map("HDA".index)]
+    assert -np.log(given).mean() < -np.log((hits + 1) / (trials + 3)).mean()
+
+
+def test_in_play_chances_ignore_what_happens_later_in_the_match(results, events):
+    def first_half(log) -> list[tuple]:
+        return rows(in_play.win_probabilities(results, log).where("minute <= 45"))
+
+    so_far = events.withColumn(
+        "typeId", F.expr(f"if(matchDate >= '{TEST_FROM}' AND clock >= 2700, 1, typeId)")
+    )
+    assert_same_rows(first_half(so_far), first_half(events), tolerance=1e-3)
+
+
 def test_attendance_beats_the_home_teams_usual_crowd(spark, small_tables):
     crowds = "SELECT matchId, matchDate, homeTeamId, matchAttendance FROM wide_results"
     known = table(run_sql(small_tables, standalone(crowds)))

@@ -6,12 +6,14 @@ import itertools
 import json
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from pitchframe import FmReader, Landing, SwReader, read_table
 from pitchframe.plans import jobs
 from pitchframe.plans.definitions import definition
+from pitchframe.runtime import CHECKPOINT_DIR
 from pitchframe.sources import files
 from pitchframe.sources.folder import stream_payloads
 from pitchframe.sources.landing import stream_table
@@ -25,6 +27,7 @@ from tests.builders import (
     event,
     event_file,
     event_file_key,
+    event_response,
     fm_page,
     fm_record,
     read_rows,
@@ -214,6 +217,28 @@ def test_a_relanded_page_leaves_the_files_of_other_leagues_untouched(spark, inbo
         deliver((3, CROWN))
 
 
+def test_no_stream_leaves_scratch_tables_behind(spark, inbox, tmp_path):
+    landing = Landing.open(spark, write_tables(tmp_path))
+    fm, sw, scratch = FmReader(landing), SwReader(landing), Path(spark.conf.get(CHECKPOINT_DIR))
+
+    def stages_after(batch: int) -> set[Path]:
+        fm_pages = inbox.deliver("fm_season_files", fm_page(batch, [fm_record(batch)]))
+        sw_pages = inbox.deliver("sw_season_files", sw_page(batch, [sw_record(batch)]))
+        event_files = inbox.deliver("event_files", event_file(batch, []))
+        answers = inbox.deliver("raw_responses", event_response(batch, "key", []))
+        for query in (
+            schedule.maintain_schedule(fm, fm_pages, tmp_path),
+            standings.maintain_standings(sw, sw_pages, tmp_path),
+            lag.watch_event_lag(sw_pages, event_files, tmp_path),
+            events.track_marks(event_files, tmp_path),
+            responses.extract_responses(answers, tmp_path),
+        ):
+            query.awaitTermination()
+        return set(scratch.glob("stage-*"))
+
+    assert stages_after(1) == stages_after(2) == stages_after(3)
+
+
 def test_streams_and_batch_jobs_refuse_each_others_tables(spark, odd_tables, inbox, tmp_path):
     fm, sw = FmReader.open(spark, odd_tables), SwReader.open(spark, odd_tables)
     arriving = inbox.deliver("event_files", event_file("m1", [event(1)]))
