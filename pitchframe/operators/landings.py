@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.values import ColumnOrName, instant
 from pitchframe.operators.groups import split_by_size
-from pitchframe.operators.scans import choose_at_scan
+from pitchframe.operators.scans import can_choose_at_scan, choose_at_scan
 from pitchframe.runtime import as_lookup
 
 FILE_IDENTITY = ("feed", "fileKey", "pageNo")
@@ -92,8 +92,11 @@ def attach_by_season(matches: DataFrame, landings: DataFrame) -> DataFrame:
 
     A body moves once. Matches and landings are stacked and shuffled by league season, a large one
     in several parts, and a single window there both picks the landing and hands it to the matches.
-    The rows are then already grouped for writing. A key with very many matches is joined apart.
+    The rows are then already grouped for writing. A key with very many matches is joined apart, and
+    a large table loses its outdated landings at the scan, so a file may land any number of times.
     """
+    if can_choose_at_scan(landings):
+        landings = choose_at_scan(landings, current_landings)
     usual, crowded = split_by_size(matches, "fileKey")
     season = F.substring_index("fileKey", "_", 2).alias("shelf")
     parts = F.ceil(F.count("*") / _DOCUMENTS_PER_PART).alias("parts")

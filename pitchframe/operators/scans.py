@@ -8,10 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.operators.reshape import quoted_path
 from pitchframe.runtime import as_lookup, leaves_cores_idle
 
 # The size of Spark's bitmaps.
 _ROWS_PER_BITMAP = 32_768
+_OWN_COLUMNS = ("_metadata", "_file", "_stretch", "_bit", "_chosen")
 
 
 def choose_at_scan(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -24,18 +26,25 @@ def choose_at_scan(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
     Rows that do not come straight from Parquet files have no places, and `choose` gets them as they
     are. So it does with few rows, which need its shuffle to keep all cores busy.
     """
-    placed = None if leaves_cores_idle(rows) else _with_places(rows)
+    placed, columns = _with_places(rows), [quoted_path([name]) for name in rows.columns]
     if placed is None:
-        return choose(rows).select(*rows.columns)
+        return choose(rows).select(*columns)
     bitmap = "substring(bitmap_construct_agg(_bit), 1, max(_bit) div 8 + 1) AS _chosen"
     bitmaps = as_lookup(choose(placed).groupBy("_file", "_stretch").agg(F.expr(bitmap)))
     byte = "int(conv(hex(substring(_chosen, _bit div 8 + 1, 1)), 16, 10))"
     chosen = placed.join(bitmaps, ["_file", "_stretch"]).where(f"getbit({byte}, _bit % 8) = 1")
-    return chosen.select(*rows.columns)
+    return chosen.select(*columns)
+
+
+def can_choose_at_scan(rows: DataFrame) -> bool:
+    """Whether `choose_at_scan` spares these rows a shuffle."""
+    return _with_places(rows) is not None
 
 
 def _with_places(rows: DataFrame) -> DataFrame | None:
-    """Add where each row is stored, if that tells it from all others."""
+    """Add where each row is stored, if that tells it from all others and is worth knowing."""
+    if leaves_cores_idle(rows) or any(name.lower() in _OWN_COLUMNS for name in rows.columns):
+        return None
     if not _is_filtered_scan(rows._jdf.queryExecution().analyzed()):
         return None
     try:

@@ -72,30 +72,30 @@ class KeyIndex:
         # Hashes do not compress, so the size of their files bounds their number.
         listed = hashes.collect() if input_bytes(hashes) <= _FEW_KEYS_BYTES else None
         if listed is not None and len(listed) <= _FEW_KEYS:
-            is_wanted = " OR ".join(f"hash = {value}L" for (value,) in listed) or "false"
+            is_wanted = " OR ".join(f"_hash = {value}L" for (value,) in listed) or "false"
             found = self._read({value % count for (value,) in listed}, schema).where(is_wanted)
         else:
-            used = hashes.select(F.pmod("hash", count)).distinct()
+            used = hashes.select(F.pmod("_hash", count)).distinct()
             buckets = [0] if count == 1 else [bucket for (bucket,) in used.collect()]
-            found = self._read(buckets, schema).join(hashes, "hash", "left_semi")
+            found = self._read(buckets, schema).join(hashes, "_hash", "left_semi")
         return found.select(*schema.names)
 
     def _hash(self, schema: StructType) -> Column:
         as_stored = (F.col(key).cast(schema[key].dataType) for key in self.keys)
-        return F.xxhash64(*as_stored).alias("hash")
+        return F.xxhash64(*as_stored).alias("_hash")
 
     def _write(self, entries: DataFrame, mode: str) -> None:
         hashed = entries.select("*", self._hash(entries.schema))
-        placed = hashed.withColumn("bucket", F.pmod("hash", self._state()["buckets"]))
-        writer = placed.repartition("bucket").sortWithinPartitions("bucket", "hash").write
+        placed = hashed.withColumn("_bucket", F.pmod("_hash", self._state()["buckets"]))
+        writer = placed.repartition("_bucket").sortWithinPartitions("_bucket", "_hash").write
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode=mode, partitionBy="bucket")
+        writer.parquet(self.path, mode=mode, partitionBy="_bucket")
 
     def _read(self, buckets: Collection[int], schema: StructType) -> DataFrame:
         """Some buckets. They are a fair sample of all, so they also tell when to rebuild."""
-        folders = files.existing(self.spark, (f"{self.path}/bucket={each}" for each in buckets))
-        with_hash = StructType([*schema]).add("hash", "long")
+        folders = files.existing(self.spark, (f"{self.path}/_bucket={each}" for each in buckets))
+        with_hash = StructType([*schema]).add("_hash", "long")
         entries = self.spark.read.schema(with_hash).parquet(*folders)
         has_many_files = len(entries.inputFiles()) > _MOST_FILES_PER_BUCKET * len(folders)
         if has_many_files or input_bytes(entries) > _MOST_BYTES_PER_BUCKET * max(len(folders), 1):

@@ -229,10 +229,10 @@ class Table:
         return _partition_list(self._entries(rows.select(*self.partition_by).distinct()))
 
     def _entries(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Each row's `keys` and the `partition` that it belongs in."""
+        """Each row's `keys` and the partition that it belongs in."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions, so it can only be replaced whole.")
-        return rows.select(*keys, self._partition().alias("partition"))
+        return rows.select(*keys, self._partition().alias("_partition"))
 
     def _names_partitions(self, keys: DataFrame) -> bool:
         return set(self.partition_by) <= set(keys.columns)
@@ -247,7 +247,7 @@ class Table:
                 if index.version() != self._version():
                     entries = self._entries(self.read(), index.keys)
                     index.rebuild(materialize(entries.distinct()), self._version())
-                places = index.find(keys).select("partition")
+                places = index.find(keys).select("_partition")
             if arriving is not None:
                 places = places.union(self._entries(arriving))
             return _partition_list(places)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.functions.values import utc_hour
 from pitchframe.operators.extract import extract_payloads, with_outcome
+from pitchframe.runtime import as_lookup
 from pitchframe.sources.tables import BatchLog
 from pitchframe.streaming.base import start_batches
 
@@ -31,13 +32,12 @@ def extract_responses(
 def apply_responses(out_dir: str, responses: DataFrame, batch: int) -> None:
     """Store the responses that no earlier batch had, and their counts per feed and hour.
 
-    Earlier copies are looked up in the table itself, within the batch's range of ids. Unlike the
-    state of a streaming deduplication without a watermark, that does not grow in memory.
+    Earlier copies are looked up by id in the table's index. Unlike the state of a streaming
+    deduplication without a watermark, that does not grow in memory.
     """
     spark = responses.sparkSession
     payloads = BatchLog(spark, f"{out_dir}/payloads", ["outcome"])
-    low, high = responses.agg(F.min("responseId"), F.max("responseId")).first()
-    seen = payloads.read("responseId BIGINT").where(F.col("responseId").between(low, high))
+    seen = as_lookup(payloads.rows_with(responses.select("responseId"), "responseId BIGINT"))
     unseen = responses.join(seen, "responseId", "left_anti")
     added = payloads.append(with_outcome(extract_payloads(unseen)), batch)
     counts = added.groupBy("feed", utc_hour("fetchedAt").alias("hourStart")).agg(
