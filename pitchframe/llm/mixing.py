@@ -73,7 +73,12 @@ class Mixture:
         )
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """Each row of `docs`, with all its columns, as many times as is drawn. Nothing shuffles."""
+        """Each row of `docs`, with all its columns, as many times as is drawn. Nothing shuffles.
+
+        Texts of any length are classified whole. A null or empty text has the rate of the priors.
+        Rows equal in id and text, null ids included, are drawn equally often. Columns of any name
+        pass through, and no rows give no rows.
+        """
         classifier, steps, max_rate = self.classifier, self.steps, self.max_rate
         rate = text_function(
             docs.sparkSession,
@@ -104,9 +109,9 @@ def fit_mixture(
     Rates have no upper bound unless `max_rate` gives one. Targets that are out of reach are
     approached as far as possible, and a warning states the gap between `expected` and `target`.
 
-    A null text is empty. An empty text has the priors as posteriors and adds no tokens. Repeated
-    rows count once each and draw the same number of copies, null ids are ordinary ids, other
-    columns are ignored, and an empty table gives no rates.
+    Texts of any length are read whole. A null text is empty. An empty text has the priors as
+    posteriors and adds no tokens. Repeated rows count once each and draw the same number of copies,
+    null ids are ordinary ids, other columns are ignored, and an empty table gives no rates.
     """
     if size < 0 or max_rate <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("Needs size >= 0, weights >= 0 and max_rate > 0.")

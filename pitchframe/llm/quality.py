@@ -112,6 +112,10 @@ def drop_low_quality(
     """The rows of `docs`, with all their columns, whose `score_quality` is at least `threshold`.
 
     The texts are read a second time instead of being joined to their scores, so they never shuffle.
+
+    Texts of any length are judged whole, and a null text as an empty one. Repeated rows stay or go
+    together, null ids are judged like any other, and without any label every score is 0.5. Columns
+    of any name pass through, and no rows give no rows.
     """
     model = _fit_to_labels(_described(docs), labels, **settings)
     score = text_function(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,51 @@ def totals(mixture) -> np.ndarray:
     )
 
 
+def plain_posteriors(labelled, texts) -> np.ndarray:
+    """Naive Bayes on byte pairs with a class for each language, a text weighing as 12 pairs."""
+    counts, sizes = {lang: Counter() for lang in SYLLABLES}, Counter(lang for _, lang in labelled)
+    for text, lang in labelled:
+        counts[lang].update(pairwise(text.encode()))
+    pooled = sum(counts.values(), Counter())
+    pairs = {lang: counted.total() for lang, counted in counts.items()}
+
+    def log_chance(pair, lang: str) -> float:
+        anywhere = (pooled[pair] + 0.01) / (sum(pairs.values()) + 0.01 * 256**2)
+        return math.log(0.98 * counts[lang][pair] / pairs[lang] + 0.02 * anywhere)
+
+    def odds(text: str, lang: str) -> float:
+        logs = [log_chance(pair, lang) for pair in pairwise(text.encode())]
+        return (sizes[lang] + 1) * math.exp(sum(logs) * 12 / max(len(logs), 12))
+
+    found = np.array([[odds(text or "", lang) for lang in SYLLABLES] for text in texts])
+    return found / found.sum(axis=1, keepdims=True)
+
+
+def plain_rates(posteriors: np.ndarray, tokens: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The rates nearest to 1, token for token, that are not negative and meet the target."""
+    free = np.ones(len(tokens), bool)
+    for _ in range(50):
+        added = (posteriors * (tokens * free)[:, None]).T
+        shift = np.linalg.lstsq(added @ posteriors, target - added.sum(axis=1))[0]
+        free = posteriors @ shift > -1
+    return (1 + posteriors @ shift).clip(0)
+
+
+def test_rates_equal_a_plain_classifier_with_a_dense_solver(spark):
+    labelled = [(prose(1000 + seed, 60, lang), lang) for seed, lang in enumerate(LANGUAGES[::5])]
+    texts = [*TEXTS, *BLENDS, *ODD_TEXTS]
+    fitted = fit_domain_classifier(examples(spark, labelled), list(WEIGHTS))
+    mixture = fit_mixture(documents(spark, enumerate(texts)), fitted, WEIGHTS, tolerance=1e-7)
+    _, shares, rates = zip(*sorted(rows(mixture.rates(), "doc_id", "posteriors", "rate")))
+
+    posteriors = plain_posteriors(labelled, texts)
+    tokens = np.array([len((text or "").encode().split()) for text in texts])
+    *weighted, unlisted = tokens @ posteriors
+    target = np.array([*(sum(weighted) * weight for weight in WEIGHTS.values()), unlisted])
+    assert np.allclose([list(dict(row).values()) for row in shares], posteriors)
+    assert rates == pytest.approx(plain_rates(posteriors, tokens, target), abs=1e-5)
+
+
 def test_unseen_texts_are_classified_and_blends_are_soft(classifier):
     assert classifier.domains == ("en", "de", "fr", None)
     best = classifier.posteriors(pa.array(TEXTS)).argmax(axis=1)

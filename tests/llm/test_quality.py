@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,55 @@ def labels(spark, marks):
     return table(spark, marks, doc_id=pa.int64(), quality=pa.int32())
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    content = (text or "").encode()
+    words, lines = content.split(), [line.strip() for line in content.splitlines() if line.strip()]
+    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
+    of_words = [
+        len(words) - len(set(words)),
+        max(map(words.count, words), default=1) - 1,
+        sum(first == second for first, second in pairwise(words)),
+        sum(len(word) <= 3 for word in words),
+    ]
+    of_lines = [len(lines) - len(set(lines)), sum(line[-1] not in b'.?!"' for line in lines)]
+    classes = b"a-z", b"A-Z", b"0-9", b" \t\r\n", b".,;:", b"!?", b"\"'()-", b"\x80-\xff"
+    of_bytes = [len(re.findall(b"[%s]" % members, content)) for members in classes]
+    of_bytes.append(len(content) - sum(of_bytes))
+    counted = (of_words, n_words), (of_lines, n_lines), (of_bytes, max(len(content), 1))
+    sizes = len(words), sum(map(len, words)) / n_words, len(words) / n_lines
+    return [*np.log1p(sizes), *((n / total) ** 0.5 for counts, total in counted for n in counts)]
+
+
+def plain_scores(texts, marks: np.ndarray) -> np.ndarray:
+    """The scores of all texts, the first of which have `marks`. Each is left out by a refit."""
+    statistics = np.array(list(map(plain_statistics, texts)))
+    known = statistics[: len(marks)]
+    waves = np.random.default_rng(0).standard_normal((18, 16)) / 18**0.5
+    angles = (statistics - known.mean(axis=0)) / known.std(axis=0).clip(0.05) @ waves
+    mapped = np.column_stack([np.cos(angles) / 4, np.sin(angles) / 4, np.ones(len(texts))])
+
+    def ridge(used: np.ndarray) -> np.ndarray:
+        penalised = np.vstack([mapped[used], 0.1**0.5 * np.eye(33)])
+        return np.linalg.lstsq(penalised, np.append(marks[used], np.zeros(33)))[0]
+
+    everyone = np.arange(len(marks))
+    unseen = np.array([mapped[at] @ ridge(np.delete(everyone, at)) for at in everyone])
+    bins = np.ceil(unseen * 200)
+    pools = [everyone[bins == each] for each in np.unique(bins)]
+    while len(falls := np.flatnonzero(np.diff([marks[pool].mean() for pool in pools]) < 0)):
+        pools[falls[0]] = np.append(pools[falls[0]], pools.pop(falls[0] + 1))
+    knots, chances = ([values[pool].mean() for pool in pools] for values in (unseen, marks))
+    return np.interp(mapped @ ridge(everyone), knots, chances)
+
+
+def test_scores_equal_a_plain_version_from_text_to_chance(spark):
+    texts = [*(text for _, text in CORPUS), *ODD_TEXTS]
+    marks = [int((seed % 3 > 0) != (seed % 11 == 0)) for seed in range(240)]
+    tables = documents(spark, enumerate(texts)), labels(spark, enumerate(marks))
+    expected = list(enumerate(plain_scores(texts, np.array(marks)).tolist()))
+    assert_same_rows(rows(score_quality(*tables, frequencies=16)), expected, tolerance=1e-6)
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     chance = np.random.default_rng(0)
     points = chance.normal(size=(20, 3))
