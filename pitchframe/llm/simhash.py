@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchframe.llm.hamming_trie import hamming_edges
 from pitchframe.llm.links import with_component_ids
 from pitchframe.llm.tasks import spare_name, text_function
+from pitchframe.operators.scans import choose_at_scan
 from pitchframe.runtime import advance, conclude, materialize
 
 _SEED = 42
@@ -64,7 +65,8 @@ def drop_near_duplicates(
     """Exactly one row of each group of `simhash_groups`, with all its columns.
 
     The row with the least doc_id stays. Null ids come last, a hash of the row decides between equal
-    ids, and of a row that is repeated one copy stays.
+    ids, and of a row that is repeated one copy stays. The texts of a large Parquet table are
+    filtered as they are read, and never shuffled.
     """
     # A row is told by its id and content, not its position, which may change between two scans.
     doc_id = F.col("doc_id").cast("long")
@@ -78,12 +80,14 @@ def drop_near_duplicates(
         return groups.select(F.col("component_id").cast("string").alias(key)).distinct()
 
     keepers = advance(materialize(docs.select(identity.alias("id"), node)), first_of_each_group)
-    # Spark limits each task to one copy of a row before the shuffle, which the join then reuses.
-    # It would not for a struct, whose stored type differs in nullability, so the key is text.
-    numbered = docs.withColumn(key, identity.cast("string")).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
-    return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        # Spark limits each task to one copy of a row before the shuffle, which the join reuses.
+        # It would not for a struct, whose stored type differs in nullability, so the key is text.
+        numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi")
+
+    return choose_at_scan(docs.withColumn(key, identity.cast("string")), keep).drop(key)
 
 
 def _groups(prints: DataFrame, max_distance: int, max_pair_rows: int) -> DataFrame:

@@ -12,9 +12,10 @@ import xxhash
 
 from pitchframe.llm import drop_near_duplicates, queries, simhash_groups
 from pitchframe.llm.hamming_trie import hamming_edges
-from pitchframe.runtime import materialize
+from pitchframe.runtime import MIN_BYTES_PER_CORE, materialize
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, least_reachable, prose, table
+from tests.work import measured
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -80,6 +81,17 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(rows(kept, "doc_id", "text"), [(id_, dict(corpus)[id_]) for id_ in groups])
 
 
+def test_a_large_stored_table_keeps_the_same_rows_without_a_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_BYTES_PER_CORE, "0")
+    docs = documents(session, odd_corpus())
+    kept = drop_near_duplicates(materialize(docs))
+    with measured(session) as work:
+        found = rows(kept)
+    assert work.bytes_shuffled == 0 and kept.columns == docs.columns
+    assert_same_rows(found, rows(drop_near_duplicates(docs)))
+
+
 def test_an_empty_table(spark):
     assert simhash_groups(documents(spark, [])).isEmpty()
 
