@@ -42,6 +42,9 @@ _MAX_ORDER = 3
 _CHUNK_BYTES = 10 << 20
 _TOKENS_AT_ONCE = 1 << 18
 
+# With this many bits beyond those that number the n-grams, one in 60 million shares its hash.
+_SPARE_HASH_BITS = 26
+
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -69,9 +72,9 @@ def cross_entropy_difference(
     Tokens are lower-cased words, single ASCII punctuation marks, and one end mark per text. The
     vocabulary is every token with at least `min_count` occurrences in the target or in the corpus,
     however many there are; all others count as one unknown token. Texts, words and n-grams are told
-    by a 64-bit hash. Each order is interpolated with the next lower by a Dirichlet prior of weight
-    `smoothing`. Every n-gram of both tables is counted, and the larger one's counts are scaled to
-    the smaller's size.
+    by hashes of up to 64 bits. Each order is interpolated with the next lower by a Dirichlet prior
+    of weight `smoothing`. Every n-gram of both tables is counted, and the larger one's counts are
+    scaled to the smaller's size.
 
     No text vouches for itself, so the target may be a part of the corpus: a row is scored by the
     corpus without that row, and by the target without any text that equals the row's.
@@ -222,7 +225,7 @@ class _Models:
     def tally(self, chunk: pa.Table | pa.RecordBatch) -> Tally:
         """A chunk's n-grams of all orders, and its whole texts."""
         grams = (each for stretch in self._stretches(chunk) for each in stretch.grams)
-        hashes = np.concatenate([_stored_hashes(chunk, "digests"), *grams])
+        hashes = np.concatenate([self._digests(chunk), *grams])
         hashes.sort()
         bounds = run_bounds(hashes)
         return hashes[bounds[:-1]], _by_model(chunk, np.diff(bounds))
@@ -233,7 +236,7 @@ class _Models:
         bits = np.zeros((2, len(n_tokens)))
         if len(answers):
             hashes, totals = self.tally(chunk)[0], read_totals(answers)
-            in_target = totals[0, np.searchsorted(hashes, _stored_hashes(chunk, "digests"))]
+            in_target = totals[0, np.searchsorted(hashes, self._digests(chunk))]
             left_out = np.stack([in_target, np.ones_like(in_target)])
             for part in self._stretches(chunk):
                 bits[:, part.texts] = self._bits(part, hashes, totals, left_out[:, part.texts])
@@ -242,6 +245,15 @@ class _Models:
         scored = pa.table(list(columns), [field.split()[0] for field in _SCORES.split(",")])
         return scored if len(answers) else scored[:0]
 
+    def _shortened(self, hashes: np.ndarray) -> np.ndarray:
+        """Hashes without the low bits that a corpus of this size does not need."""
+        needed = (self.order * sum(self.sizes)).bit_length() + _SPARE_HASH_BITS
+        unused = max(64 - needed, 0)
+        return hashes >> unused << unused
+
+    def _digests(self, chunk: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return self._shortened(_stored_hashes(chunk, "digests"))
+
     def _stretches(self, chunk: pa.Table | pa.RecordBatch) -> Iterator[_Stretch]:
         words, stream = _stored_hashes(chunk, "words"), unpack_ids(chunk["stream"][0].as_py())
         known = np.unpackbits(np.frombuffer(chunk["known"][0].as_py(), np.uint8), count=len(words))
@@ -257,7 +269,7 @@ class _Models:
             grams = [words[stream[offsets[texts.start] : offsets[texts.stop]]]]
             while len(grams) < self.order:
                 grams.append(scrambled(grams[-1][previous]) + grams[0])
-            yield _Stretch(texts, owners, previous, is_scored, grams)
+            yield _Stretch(texts, owners, previous, is_scored, list(map(self._shortened, grams)))
 
     def _bits(
         self, stretch: _Stretch, hashes: np.ndarray, totals: np.ndarray, left_out: np.ndarray
