@@ -45,7 +45,8 @@ class EventStore:
                 self.table.replace(self.reader.events(files))
                 self._recount(also_loaded=chosen)
                 return
-            if not self.table.recall("counted"):
+            has_books = self._ledger.exists() and self._marks.exists()
+            if not (self.table.recall("counted") and has_books):
                 self._recount(also_loaded=chosen.limit(0))
             if (new := unseen_files(chosen, self.ledger().select("fileKey"))) is not None:
                 self._append(new)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from pitchframe.operators.landings import unseen_files
-from pitchframe.operators.open_schema import Steps, field_kinds, typed_fields
+from pitchframe.operators.open_schema import Steps, field_kinds, json_type, typed_fields
 from pitchframe.operators.reshape import union_batches
 from pitchframe.runtime import scratch_scope
 from pitchframe.sources.tables import BatchLog
 
-_ENTRY = "league STRING, steps STRING, kind STRING, fileKey STRING, fetchedAt TIMESTAMP"
+# The `part` of an entry tells whether it records a field or a file.
+_ENTRY = (
+    "league STRING, steps STRING, path STRING, kind STRING, fileKey STRING, fetchedAt TIMESTAMP,"
+    " part STRING"
+)
 _VERSION = ["fileKey", "fetchedAt"]
 
 
@@ -26,15 +31,25 @@ class FieldCensus:
     def __init__(self, spark: SparkSession, path: str):
         self._log = BatchLog(spark, path, ["part"])
 
-    def fields(self, files: DataFrame) -> dict[Steps, DataType]:
-        """The typed fields of the leagues of some event `files`, after searching the new ones."""
+    def update(self, files: DataFrame) -> None:
+        """Search those of some event `files`, with their match keys, that are new to the census."""
         with scratch_scope(files.sparkSession):
             new = unseen_files(files, self._read("files").select(*_VERSION))
             if new is not None:
                 found = field_kinds(new).selectExpr("*", "'fields' AS part")
                 self._log.append(union_batches(found, new.selectExpr(*_VERSION, "'files' AS part")))
+
+    def fields(self, files: DataFrame) -> dict[Steps, DataType]:
+        """The typed fields of the leagues of `files`, after an `update` with them."""
+        self.update(files)
         leagues = files.select("league").distinct()
         return typed_fields(self._read("fields").join(leagues, "league", "left_semi"))
 
+    def first_uses(self) -> DataFrame:
+        """Per league, dotted path and JSON type: when the first file with it was fetched."""
+        named = self._read("fields").where("path IS NOT NULL")
+        uses = named.groupBy("league", "path", F.expr(f"{json_type('kind')} AS jsonType"))
+        return uses.agg(F.min("fetchedAt").alias("firstFetchedAt"))
+
     def _read(self, part: str) -> DataFrame:
-        return self._log.read(f"{_ENTRY}, part STRING").where(f"part = '{part}'")
+        return self._log.read(_ENTRY).where(f"part = '{part}'")

@@ -40,15 +40,20 @@ _LONE_SURROGATE = (
 )
 
 
+def json_type(kind: str) -> str:
+    """SQL for the JSON type of a kind of value. Kinds also tell numbers apart."""
+    return f"if({kind} IN ('integer', 'fraction', 'huge'), 'number', {kind})"
+
+
 def schema_profile(files: DataFrame) -> DataFrame:
     """Per dotted path and JSON type: the events and files that have it, and between which dates.
 
     Objects are entered to any depth and lists are not. An explicit null counts as a type.
     """
     uses = materialize(_shapes(files).groupBy("fileKey", "matchDate", "shape").count())
-    json_type = "if(leaf.kind IN ('integer', 'fraction', 'huge'), 'number', leaf.kind)"
-    fields = f"""array_distinct(transform(filter(leaves, leaf -> leaf.path IS NOT NULL),
-        leaf -> named_struct('path', leaf.path, 'jsonType', {json_type}))) AS fields"""
+    field = f"named_struct('path', leaf.path, 'jsonType', {json_type('leaf.kind')})"
+    fields = f"""array_distinct(
+        transform(filter(leaves, leaf -> leaf.path IS NOT NULL), leaf -> {field})) AS fields"""
     paths = as_lookup(_with_leaves(uses).selectExpr("shape", fields))
     return (
         uses.join(paths, "shape")
@@ -64,10 +69,15 @@ def schema_profile(files: DataFrame) -> DataFrame:
 
 
 def field_kinds(files: DataFrame) -> DataFrame:
-    """Per league, the `steps` to each field of any event and each `kind` of value that it has."""
-    uses = materialize(_shapes(files).select("league", "shape").distinct())
-    leaves = uses.join(_with_leaves(uses), "shape").select("league", F.inline("leaves"))
-    return leaves.select("league", "steps", "kind").distinct()
+    """Per league, each field of any event with each `kind` of value that it has.
+
+    `steps` lead to the field, `path` is their dotted form unless they enter a list, and `fetchedAt`
+    is the time of the first file that had it.
+    """
+    first = F.min("fetchedAt").alias("fetchedAt")
+    uses = materialize(_shapes(files).groupBy("league", "shape").agg(first))
+    leaves = uses.join(_with_leaves(uses), "shape").select("*", F.inline("leaves"))
+    return leaves.groupBy("league", "steps", "path", "kind").agg(first)
 
 
 def infer_fields(files: DataFrame) -> dict[Steps, DataType]:
@@ -150,8 +160,7 @@ def _events(files: DataFrame) -> DataFrame:
 
 
 def _shapes(files: DataFrame) -> DataFrame:
-    shape = "schema_of_variant(event) AS shape"
-    return _events(files).selectExpr("league", "fileKey", "matchDate", shape)
+    return _events(files).selectExpr("* EXCEPT (event)", "schema_of_variant(event) AS shape")
 
 
 def _with_leaves(shapes: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.loads.complete_logs import CompleteLogLoad
+from pitchframe.loads.event_store import EventStore
+from pitchframe.loads.field_census import FieldCensus
 from pitchframe.operators.events import unnest_qualifiers
 from pitchframe.operators.incremental import event_manifest, high_water_marks, with_marks
 from pitchframe.operators.landings import cut_by_fetch_time
@@ -17,6 +19,9 @@ from pitchframe.readers import SwReader
 from pitchframe.runtime import output_folder
 from pitchframe.sources.landing import Landing
 
+# The fetch times at which a long history is cut, so that it is committed in parts.
+BATCH_ENDS = (datetime(2024, 1, 1, tzinfo=UTC),)
+
 
 def sw_events(
     spark: SparkSession,
@@ -38,7 +43,7 @@ def complete_log_load(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    batch_ends: Sequence[datetime] = (datetime(2024, 1, 1, tzinfo=UTC),),
+    batch_ends: Sequence[datetime] = BATCH_ENDS,
 ) -> DataFrame:
     """Merge the complete match logs into the stored `events`, and return that whole table.
 
@@ -77,6 +82,41 @@ def event_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile(SwReader.open(spark, data_dir).event_files())
 
 
+def event_field_census(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_ends: Sequence[datetime] = BATCH_ENDS,
+) -> DataFrame:
+    """When each league's events first had each field and type, complete logs included.
+
+    The findings are kept in `census`, so a later run searches only the files that are new.
+    """
+    files = SwReader(Landing.open(spark, data_dir).with_complete_logs()).event_files()
+    census = FieldCensus(spark, f"{output_folder(spark, out_dir)}/census")
+    for batch in cut_by_fetch_time(files, batch_ends):
+        census.update(batch)
+    return census.first_uses()
+
+
+def event_file_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_ends: Sequence[datetime] = BATCH_ENDS,
+) -> DataFrame:
+    """Append newly landed files to the stored `events`, and list each loaded file's events.
+
+    `latestDate` is the mark of the file's league. Both figures are kept beside the table.
+    """
+    out_dir = output_folder(spark, out_dir)
+    landing = Landing.open(spark, data_dir).with_downloads(out_dir)
+    store = EventStore(SwReader(landing), out_dir)
+    for batch in cut_by_fetch_time(landing["event_files"], batch_ends):
+        store.add(batch)
+    return with_marks(store.ledger(), store.marks())
+
+
 def event_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed event files with the keys in their names and their league's high-water mark."""
     manifest = event_manifest(Landing.open(spark, data_dir)["event_files"])

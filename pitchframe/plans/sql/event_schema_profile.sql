@@ -1,13 +1,4 @@
 -- The paths and JSON types that occur in events.
-WITH RECURSIVE nodes (fileKey, matchDate, path, node) AS (
-    SELECT fileKey, matchDate, NULL::VARCHAR, e FROM event_documents WHERE json_type(e) = 'OBJECT'
-    UNION ALL
-    SELECT fileKey, matchDate, concat_ws('.', path, unnest(json_keys(node))), unnest(node -> '$.*')
-    FROM nodes WHERE json_type(node) = 'OBJECT'
-)
-SELECT path,
-    CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-         WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE lower(json_type(node)) END AS jsonType,
-    count(*) AS events, count(DISTINCT fileKey) AS files,
+SELECT path, jsonType, count(*) AS events, count(DISTINCT fileKey) AS files,
     min(matchDate) AS firstDate, max(matchDate) AS lastDate
-FROM nodes WHERE json_type(node) != 'OBJECT' GROUP BY ALL
+FROM event_values GROUP BY ALL

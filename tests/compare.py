@@ -10,17 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchframe.sources.landing import TABLE_SCHEMAS
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the input tables in `data_dir`."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(pattern)).create_view(table)
+            database.read_parquet(str(pattern)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
