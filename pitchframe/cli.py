@@ -9,17 +9,25 @@ import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.plans import jobs
 from pitchframe.readers import FmReader, SwReader
 from pitchframe.runtime import build_session
 from pitchframe.sources.folder import Manifest
-from pitchframe.sources.landing import Landing, is_landing_folder, read_responses, stream_table
+from pitchframe.sources.landing import (
+    FILE_TABLES,
+    Landing,
+    as_landings,
+    is_landing_folder,
+    read_responses,
+    stream_table,
+)
 from pitchframe.sources.tables import write_table
 from pitchframe.streaming.base import keep_refreshing
 from pitchframe.streaming.events import ingest_events, track_marks
 from pitchframe.streaming.lag import watch_event_lag
+from pitchframe.streaming.payloads import maintain_store
 from pitchframe.streaming.responses import extract_responses
 from pitchframe.streaming.schedule import maintain_schedule
 from pitchframe.streaming.standings import maintain_standings
@@ -65,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--registry", help="a CSV file of leagues, in place of the input's")
     settings.add_argument("--aliases", nargs="+", default=[], help="JSON files of team aliases")
     settings.add_argument("--site", help="what fm links start with, such as https://fm.example")
-    settings.add_argument("--manifests", help="where to keep the list of a folder's event files")
+    settings.add_argument("--manifests", help="where to keep the lists of a folder's files")
 
     batch = argparse.ArgumentParser(add_help=False, parents=[settings])
     batch.add_argument("--no-store", action="store_true", help="show the result and write nothing")
@@ -94,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser(
         "stream", parents=[settings], help="keep a table current as input files arrive"
     )
-    stream.add_argument("stream", choices=_STREAMS)
+    stream.add_argument("stream", choices=[*_STREAMS, "store"])
     stream.add_argument("--input", required=True, help="a folder of tables or a landing folder")
     stream.add_argument("--output", required=True)
     stream.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
@@ -151,20 +159,33 @@ def _run_job(args: argparse.Namespace, options: dict) -> None:
 def _run_stream(
     spark: SparkSession, parser: argparse.ArgumentParser, args: argparse.Namespace
 ) -> None:
-    job, reader_type, tables = _STREAMS[args.stream]
     landing = _with_settings(Landing.open(spark, args.input), args)
-    readers = [reader_type(landing)] if reader_type else []
+    in_folder = is_landing_folder(spark, args.input)
+    if args.stream == ("responses" if in_folder else "store"):
+        needed = "a folder of tables" if in_folder else "a landing folder"
+        parser.error(f"the stream {args.stream} follows only {needed}")
+
+    def arriving(table: str) -> DataFrame:
+        if in_folder:
+            return as_landings(_follow_folder(spark, args, *FILE_TABLES[table]), table)
+        return stream_table(spark, f"{args.input}/{table}.parquet", table)
+
     spark.streams.resetTerminated()
-    if not is_landing_folder(spark, args.input):
-        arriving = [stream_table(spark, f"{args.input}/{table}.parquet", table) for table in tables]
-    elif tables == ["event_files"]:
-        manifest_dir = args.manifests or f"{args.output}/{args.stream}.manifests"
-        manifest = Manifest(spark, args.input, "sw", "events", manifest_dir)
-        manifest.refresh()
-        arriving = [manifest.stream()]
-        if args.every:
-            keep_refreshing(manifest, args.every)
+    if args.stream == "store":
+        maintain_store(landing, _follow_folder(spark, args), args.output, args.every)
     else:
-        parser.error(f"the stream {args.stream} follows a folder of tables, not a landing folder")
-    job(*readers, *arriving, args.output, args.every)
+        job, reader_type, tables = _STREAMS[args.stream]
+        readers = [reader_type(landing)] if reader_type else []
+        job(*readers, *map(arriving, tables), args.output, args.every)
     spark.streams.awaitAnyTermination()
+
+
+def _follow_folder(
+    spark: SparkSession, args: argparse.Namespace, feed: str | None = None, kind: str | None = None
+) -> DataFrame:
+    manifest_dir = args.manifests or f"{args.output}/{args.stream}.manifests"
+    manifest = Manifest(spark, args.input, feed, kind, manifest_dir)
+    manifest.refresh()
+    if args.every:
+        keep_refreshing(manifest, args.every)
+    return manifest.stream()

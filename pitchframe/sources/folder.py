@@ -37,6 +37,7 @@ _STAND_IN = r"(?s)\A(.+)\.body(?:\.page--?[0-9]+)?\z"
 _PLAIN_NAME = r"(?s)(?!shard=|.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
 
 _FILES_PER_TASK = 1024
+_FILE = ["feed", "name"]
 _PAYLOAD = ("feed", "fileKey", "pageNo", "kind", "bytes", "body", "fetchedAt")
 
 _MANIFEST = (
@@ -118,51 +119,70 @@ def scan_event_files(
 
 
 def stream_payloads(
-    spark: SparkSession, root: str, feed: str, kind: str, manifest_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    feed: str | None = None,
+    kind: str | None = None,
+    manifest_dir: str | None = None,
 ) -> DataFrame:
-    """The files of one kind as a stream, from their `Manifest`, which is refreshed first."""
+    """The files of `scan_payloads` as a stream, from their `Manifest`, which is refreshed first."""
     manifest = Manifest(spark, root, feed, kind, manifest_dir)
     manifest.refresh()
     return manifest.stream()
 
 
 class Manifest:
-    """A stored list of the files of one feed and kind, which grows by their new names.
+    """A stored list of what has landed in a folder, perhaps of just one feed and kind.
+
+    It lies below `manifest_dir`, or else hidden in the landing folder. Event files, which are the
+    bulk, never change or move, so a name that is known is not looked at again. Any other file is
+    entered again whenever its modification time is new, and all its entries lead to its present
+    body.
 
-    It lies below `manifest_dir`, or else hidden in the landing folder. Each name is entered once,
-    with the size and time that its file had then, so it suits files that are never overwritten.
     Empty files and any names count. What the table holds is all its state, so a refresh can be
     stopped anywhere. Only one may run at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, feed: str, kind: str, manifest_dir: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        feed: str | None = None,
+        kind: str | None = None,
+        manifest_dir: str | None = None,
     ):
         self.spark, self.feed, self.kind = spark, feed, kind
-        self.table = Table(spark, f"{manifest_dir or f'{root}/.manifests'}/{feed}_{kind}")
+        folder = manifest_dir or f"{root}/.manifests"
+        self.table = Table(spark, f"{folder}/{feed or 'all'}_{kind or 'all'}")
         self._opener = folder_tasks.opener_of(spark, root)
 
     def refresh(self, wanted: Column | bool = True) -> int:
-        """Enter the new files, or just those whose keys are `wanted`, and return their number."""
+        """Enter the new landings, or just those whose keys are `wanted`, and count them."""
         if not self.table.exists():
             self.table.replace(self.spark.read.schema(_MANIFEST).parquet())
-        known = self.table.read()
+        known, is_event_file = self.table.read(), F.col("name").startswith(_FOLDERS["events"])
         with scratch_scope(self.spark):
             listed = _listing(self.spark, self._opener, self.feed, self.kind)
-            new = _with_keys(listed.join(known, ["feed", "name"], "left_anti"), self._opener)
-            new = materialize(new.where(F.lit(wanted)))
+            unsettled = listed.join(known.where(is_event_file), _FILE, "left_anti")
+            asked = materialize(_with_keys(unsettled, self._opener).where(F.lit(wanted)))
+            if asked.isEmpty():
+                return 0
+            described = materialize(folder_tasks.with_status(_dealt_out(asked), self._opener))
+            present = described.where("fetchedAt IS NOT NULL")
+            new = present.join(known, [*_FILE, "fetchedAt"], "left_anti").select(*known.columns)
             if count := new.count():
-                described = folder_tasks.with_status(_dealt_out(new), self._opener)
-                entries = described.select(*known.columns)
-                self.table.append(entries.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
+                self.table.append(new.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
         return count
 
     def payloads(self) -> DataFrame:
-        """The files entered so far, with the columns of `scan_payloads`."""
-        return _with_bodies(_dealt_out(self.table.read()), self._opener)
+        """The files entered so far, once each, with the columns of `scan_payloads`."""
+        entries = self.table.read()
+        if self.kind != "events":
+            entries = keep_latest(entries, _FILE, ["fetchedAt"])
+        return _with_bodies(_dealt_out(entries), self._opener)
 
     def stream(self) -> DataFrame:
-        """The same as a stream, which gets each file once, after the refresh that enters it.
+        """A stream with the same columns, which gets each entry once, after its refresh.
 
         Spark follows the few parts of the manifest, and never lists the landing folder.
         """
@@ -187,7 +207,7 @@ def _listing(spark: SparkSession, opener: Opener, feed: str | None, kind: str |
             "name": F.regexp_replace("path", rf"\A[^/]*/|(?<=/){SHARD_PREFIX}[^/]*/", ""),
         }
     )
-    return keep_latest(named, ["feed", "name"], [F.regexp_count("path", F.lit("/")), "path"])
+    return keep_latest(named, _FILE, [F.regexp_count("path", F.lit("/")), "path"])
 
 
 def _key_file() -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchframe.runtime import input_bytes, materialize, max_group_rows
+from pitchframe.runtime import input_bytes, materialize, max_group_rows, scratch_scope
 from pitchframe.sources import files
 
 # Up to this many hashes become a filter, with which Parquet reads just one short page for each.
@@ -18,7 +19,7 @@ _FEW_KEYS = 256
 _FEW_KEYS_BYTES = 16 << 10
 _ROWS_PER_PAGE = 128
 
-# An index is built afresh once its buckets have more than this on average.
+# A bucket with more files is merged into one. Buckets that outgrow the bytes are dealt afresh.
 _MOST_FILES_PER_BUCKET = 32
 _MOST_BYTES_PER_BUCKET = 64 << 20
 
@@ -27,7 +28,8 @@ class KeyIndex:
     """Narrow *entries* in plain Parquet, bucketed and sorted by a hash of their columns `keys`.
 
     Buckets have a bounded size and their number grows with the entries, so what a search reads
-    depends on the keys sought and not on the size of the index.
+    depends on the keys sought and not on the size of the index. A change is appended with a weight,
+    1 for an entry that comes and -1 for one that goes, and searches add those up.
 
     An index only repeats what its owner holds, and records which version of the owner it reflects.
     The owner rebuilds one that is out of date, so no crash can make it wrong, and it can be
@@ -54,56 +56,94 @@ class KeyIndex:
         self._save(self._state() | {"version": version})
 
     def rebuild(self, entries: DataFrame, version: str | int) -> None:
-        """Start again from all `entries`, in buckets that are half full."""
+        """Start again from all `entries`, which are distinct, in buckets that are half full."""
         buckets = max(math.ceil(2 * entries.count() / max_group_rows(self.spark)), 1)
         self._save({"buckets": buckets, "schema": entries.schema.jsonValue()})
-        self._write(entries, "overwrite")
+        self._overwrite(self.spark.range(buckets), _weighted(entries, 1))
         self.stamp(version)
 
-    def extend(self, entries: DataFrame) -> None:
-        """Add entries, as one more file in each bucket that gets any."""
-        self._write(entries, "append")
+    def extend(self, entries: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Add `entries` in the place of `replaced` ones. The index then needs a new `stamp`.
+
+        Only the difference is written, as one more file in each bucket that it falls in.
+        """
+        changes = _weighted(entries, 1)
+        if replaced is not None:
+            changes = changes.unionByName(_weighted(replaced, -1))
+        weight = F.expr("(min(_weight) + max(_weight)) div 2 AS _weight")
+        difference = changes.groupBy(*entries.columns).agg(weight).where("_weight != 0")
+        self.stamp(None)
+        self._write(difference.select("*", self._hash()), "append")
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """Every entry with the keys of a row of `wanted`, and perhaps repeated or outdated ones."""
-        state = self._state()
-        schema, count = StructType.fromJson(state["schema"]), state["buckets"]
-        hashes = materialize(wanted.select(self._hash(schema)).distinct())
+        """Every entry with the keys of a row of `wanted`, once, and any that shares their hash."""
+        count = self._state()["buckets"]
+        hashes = materialize(wanted.select(self._hash()).distinct())
         # Hashes do not compress, so the size of their files bounds their number.
         listed = hashes.collect() if input_bytes(hashes) <= _FEW_KEYS_BYTES else None
         if listed is not None and len(listed) <= _FEW_KEYS:
             is_wanted = " OR ".join(f"_hash = {value}L" for (value,) in listed) or "false"
-            found = self._read({value % count for (value,) in listed}, schema).where(is_wanted)
+            found = self._tidied({value % count for (value,) in listed}).where(is_wanted)
         else:
             used = hashes.select(F.pmod("_hash", count)).distinct()
             buckets = [0] if count == 1 else [bucket for (bucket,) in used.collect()]
-            found = self._read(buckets, schema).join(hashes, "_hash", "left_semi")
-        return found.select(*schema.names)
+            found = self._tidied(buckets).join(hashes, "_hash", "left_semi")
+        return self._remaining(found).drop("_weight")
+
+    def _remaining(self, changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy(*self._schema().names).agg(F.sum("_weight").alias("_weight"))
+        return totals.where("_weight > 0")
 
-    def _hash(self, schema: StructType) -> Column:
+    def _hash(self) -> Column:
+        schema = self._schema()
         as_stored = (F.col(key).cast(schema[key].dataType) for key in self.keys)
         return F.xxhash64(*as_stored).alias("_hash")
 
-    def _write(self, entries: DataFrame, mode: str) -> None:
-        hashed = entries.select("*", self._hash(entries.schema))
+    def _overwrite(self, buckets: DataFrame, entries: DataFrame) -> None:
+        """Spark overwrites only a bucket that gets a row, so each gets one without weight."""
+        blanks = _weighted(buckets.toDF("_hash"), 0)
+        hashed = entries.select("*", self._hash())
+        self._write(hashed.unionByName(blanks, allowMissingColumns=True), "overwrite")
+
+    def _write(self, hashed: DataFrame, mode: str) -> None:
         placed = hashed.withColumn("_bucket", F.pmod("_hash", self._state()["buckets"]))
         writer = placed.repartition("_bucket").sortWithinPartitions("_bucket", "_hash").write
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode=mode, partitionBy="_bucket")
 
-    def _read(self, buckets: Collection[int], schema: StructType) -> DataFrame:
-        """Some buckets. They are a fair sample of all, so they also tell when to rebuild."""
+    def _read(self, buckets: Collection[int]) -> DataFrame:
         folders = files.existing(self.spark, (f"{self.path}/_bucket={each}" for each in buckets))
-        with_hash = StructType([*schema]).add("_hash", "long")
-        entries = self.spark.read.schema(with_hash).parquet(*folders)
-        has_many_files = len(entries.inputFiles()) > _MOST_FILES_PER_BUCKET * len(folders)
-        if has_many_files or input_bytes(entries) > _MOST_BYTES_PER_BUCKET * max(len(folders), 1):
+        stored = self._schema().add("_weight", "long").add("_hash", "long")
+        return self.spark.read.schema(stored).parquet(*folders)
+
+    def _tidied(self, buckets: Collection[int]) -> DataFrame:
+        """Some buckets, in few files each. Being a fair sample, they also tell when to rebuild."""
+        changes = self._read(buckets)
+        parts = Counter(int(path.split("/")[-2].partition("=")[2]) for path in changes.inputFiles())
+        if scattered := [bucket for bucket in parts if parts[bucket] > _MOST_FILES_PER_BUCKET]:
+            self._compact(scattered)
+            changes = self._read(buckets)
+        if input_bytes(changes) > _MOST_BYTES_PER_BUCKET * max(len(parts), 1):
+            self.stamp(None)
+        return changes
+
+    def _compact(self, buckets: list[int]) -> None:
+        with scratch_scope(self.spark):
+            remaining, version = materialize(self._remaining(self._read(buckets))), self.version()
             self.stamp(None)
-        return entries
+            self._overwrite(self.spark.tvf.explode(F.lit(buckets)), remaining)
+            self.stamp(version)
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._state()["schema"])
 
     def _state(self) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/_index.json") or "{}")
 
     def _save(self, state: dict) -> None:
         files.write_text(self.spark, f"{self.path}/_index.json", json.dumps(state))
+
+
+def _weighted(entries: DataFrame, weight: int) -> DataFrame:
+    return entries.withColumn("_weight", F.lit(weight).cast("long"))

@@ -225,6 +225,14 @@ def stream_table(
     return _camel_cased(arriving.parquet(folder))
 
 
+def as_landings(payloads: DataFrame, table: str) -> DataFrame:
+    """A table or stream of a folder's files, with the columns of the input table that they fill."""
+    if "pageNo" not in payloads.columns:
+        payloads = payloads.withColumn("pageNo", F.expr("1L"))
+    landings = payloads.withColumn("landingId", F.xxhash64("fileKey", "pageNo", "fetchedAt"))
+    return landings.select(*map(_camel_case, _column_names(table)))
+
+
 def _except_files(rows: DataFrame, others: DataFrame) -> DataFrame:
     keys = others.select("fileKey").distinct()
     return choose_at_scan(rows, lambda given: given.join(keys, "fileKey", "left_anti"))
@@ -243,11 +251,7 @@ def _from_payloads(
         return _alias_files(spark, alias_paths)
     if table not in FILE_TABLES:
         return _literal_table(spark, table, ())
-    payloads = select(*FILE_TABLES[table])
-    if "pageNo" not in payloads.columns:
-        payloads = payloads.withColumn("pageNo", F.expr("1L"))
-    landings = payloads.withColumn("landingId", F.xxhash64("fileKey", "pageNo", "fetchedAt"))
-    return landings.select(*map(_camel_case, _column_names(table)))
+    return as_landings(select(*FILE_TABLES[table]), table)
 
 
 def _camel_case(name: str) -> str:

@@ -125,14 +125,15 @@ class Table:
         version, value = json.loads(note or "[null, null]")
         return value if version == self._version() else None
 
-    def with_shelf(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def with_shelf(self, rows: DataFrame, keys: Sequence[str], bulk: int = 1) -> DataFrame:
         """Add a `shelf` to the stored frame `rows`, for a table that is partitioned by one.
 
         Shelves are filled one after another, each with as many rows as one task should take. So
         partitions do not grow with the table, and what arrives together lies together. Rows with
-        equal `keys` share a shelf. The number decides where a row lies and nothing else.
+        equal `keys` share a shelf, and each takes the room of `bulk` ordinary rows. The number
+        decides where a row lies and nothing else.
         """
-        counter, count = f"{self._indexes}/_shelved", rows.count()
+        counter, count = f"{self._indexes}/_shelved", bulk * rows.count()
         before = int(files.read_text(self.spark, counter) or 0)
         files.write_text(self.spark, counter, str(before + count))
         place = F.pmod(F.xxhash64(*keys), max(count, 1)) + before
@@ -258,8 +259,8 @@ class Table:
         indexes = KeyIndex.all_in(self.spark, self._indexes)
         current = [index for index in indexes if index.version() == self._version()]
         for index in current:
-            known = self._entries(rows.limit(0) if old is None else old, index.keys)
-            index.extend(self._entries(rows, index.keys).subtract(known))
+            replaced = None if old is None else self._entries(old, index.keys)
+            index.extend(self._entries(rows, index.keys), replaced)
         yield
         for index in current:
             index.stamp(self._version())
@@ -400,7 +401,7 @@ class BatchLog:
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
     def rows_with(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
-        """As `read`, but just the rows that agree with a row of `keys`, each once or more.
+        """As `read`, but just the distinct rows that agree with a row of `keys`.
 
         They come from a `KeyIndex`, which first takes in the batches added since its last search.
         It keeps the columns of that first search, so all searches by these keys need one `schema`.
@@ -412,7 +413,7 @@ class BatchLog:
         if (indexed := index.version()) is None:
             index.rebuild(self.read(schema).distinct(), last)
         elif indexed < last:
-            index.extend(self.read(schema, after=indexed).distinct())
+            index.extend(self.read(schema, after=indexed))
             index.stamp(last)
         return having_keys(index.find(keys), keys)
 
