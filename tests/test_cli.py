@@ -8,7 +8,16 @@ import pytest
 
 from pitchframe import cli, read_table
 from pitchframe.plans import jobs
-from tests.builders import CROWN, CUP, event_file, event_file_key, fm_record, write_rows
+from tests.builders import (
+    CROWN,
+    CUP,
+    event_file,
+    event_file_key,
+    fm_record,
+    sw_page,
+    sw_record,
+    write_rows,
+)
 from tests.compare import rows
 
 
@@ -92,6 +101,21 @@ def test_a_stream_follows_a_landing_folder(run, spark, tmp_path):
     assert rows(read_table(spark, tmp_path / "marks"), "league", "files") == [(CROWN, 1)]
 
 
+def test_streams_follow_several_kinds_of_file_in_a_folder(run, spark, tmp_path):
+    _, season, _, page, _ = sw_page(1, [sw_record("m1"), sw_record("m2")])
+    for key, document in ((season, page), (event_file_key("m1"), {})):
+        (tmp_path / "in/sw" / key).parent.mkdir(parents=True)
+        (tmp_path / "in/sw" / key).write_text(json.dumps(document))
+    places = "--input", tmp_path / "in", "--output", tmp_path
+    run("stream", "lag", *places)
+    states = dict(rows(read_table(spark, tmp_path / "event_lag"), "matchId", "state"))
+    assert states == {"m1": "late", "m2": "missing"}
+    run("stream", "store", *places)
+    assert read_table(spark, tmp_path / "payload_store").count() == 2
+    with pytest.raises(SystemExit):
+        run("stream", "responses", *places)
+
+
 def test_no_store_writes_nothing_and_is_refused_by_loads(run, odd_tables, tmp_path):
     options = "--input", odd_tables, "--output", tmp_path / "out", "--no-store"
     assert CROWN in run("run", "fm_leagues", *options)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import shutil
 from collections import Counter
 from datetime import date
 
@@ -10,8 +12,11 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from pitchframe import SwReader, read_table
-from pitchframe.operators.landings import current_landings
+from pitchframe import FmReader, Landing, SwReader, read_table
+from pitchframe.loads.payloads import PayloadStore, current_files
+from pitchframe.operators.landings import current_landings, cut_by_fetch_time
+from pitchframe.operators.matches import CORE_COLUMNS
+from pitchframe.plans import jobs
 from pitchframe.plans.definitions import definition
 from pitchframe.sources import folder_tasks
 from pitchframe.sources.folder import (
@@ -21,10 +26,23 @@ from pitchframe.sources.folder import (
     stream_payloads,
     write_folder,
 )
+from pitchframe.sources.landing import as_landings
 from pitchframe.sources.tables import Table
 from pitchframe.streaming import events
 from pitchframe.streaming.base import keep_refreshing
-from tests.builders import CROWN, CROWN_2, event, event_file_key, write_tables
+from pitchframe.streaming.payloads import maintain_store
+from pitchframe.streaming.schedule import maintain_schedule
+from pitchframe.streaming.standings import maintain_standings
+from tests.builders import (
+    CROWN,
+    CROWN_2,
+    day,
+    event,
+    event_file_key,
+    frame,
+    write_rows,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.crashes import crash
 
@@ -32,11 +50,12 @@ SEASON = "seasons/AVL-Crown League_2024.html"
 LONG_SEASON = f"seasons/AVL-{'Très ' * 60}Long/League_2024.html"
 
 
-def land(root, contents: dict[str, str]) -> str:
+def land(root, contents: dict[str, str], second: int = 0) -> str:
     for name, content in contents.items():
         file = root / "sw" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(content, encoding="utf-8")
+        os.utime(file, (second, second))
     return str(root)
 
 
@@ -184,3 +203,72 @@ def test_a_stream_ingests_the_events_of_a_match_with_a_very_long_name(spark, tmp
     reader = SwReader.from_tables(spark, write_tables(tmp_path))
     events.ingest_events(reader, arriving, tmp_path).awaitTermination()
     assert rows(events.ingested_events(reader, tmp_path), "matchId", "match") == [("m1", match)]
+
+
+def test_an_overwritten_file_is_entered_again_unless_it_holds_events(spark, tmp_path):
+    manifest, names = Manifest(spark, tmp_path), [SEASON, "leagues.json", event_file_key("m1")]
+    land(tmp_path, dict.fromkeys(names, "old"))
+    assert manifest.refresh() == 3
+    land(tmp_path, {names[0]: "newer", names[2]: "newer"}, second=1)
+    assert (manifest.refresh(), manifest.refresh()) == (1, 0)
+    assert_same_rows(rows(manifest.payloads(), "fileKey", "bytes"), list(zip(names, [5, 3, 3])))
+
+
+@pytest.mark.parametrize(
+    "reader_type, stream, table, job",
+    [
+        (FmReader, maintain_schedule, "schedule", "fm_schedule"),
+        (SwReader, maintain_standings, "standings", "league_standings"),
+    ],
+)
+def test_streams_over_overwritten_pages_equal_the_batch_jobs(
+    spark, odd_tables, tmp_path, reader_type, stream, table, job
+):
+    reader, source = reader_type.open(spark, odd_tables), f"{reader_type.feed}_season_files"
+    pages = reader.landing[source].selectExpr("*", f"'{reader.feed}' AS feed", "'season' AS kind")
+    manifest, entered = Manifest(spark, tmp_path / "landed", reader.feed, "season"), 0
+    for wave in cut_by_fetch_time(pages, [day(2)]):
+        write_folder(current_landings(wave), tmp_path / "landed")
+        entered += manifest.refresh()
+        stream(reader, as_landings(manifest.stream(), source), tmp_path).awaitTermination()
+    assert entered > current_landings(pages).count()
+    stored = read_table(spark, tmp_path / table).drop("shelf")
+    shown = stored.select(*CORE_COLUMNS) if table == "schedule" else stored
+
+    # Pages of one instant are ordered by their landing ids, and a folder gives them its own.
+    tables = shutil.copytree(odd_tables, tmp_path / "tables")
+    landed = Landing.from_folder(spark, tmp_path / "landed")[source]
+    write_rows(tables / f"{source}.parquet", source, rows(landed))
+    assert_matches_sql(shown, tables, definition(job))
+
+
+def test_the_store_takes_only_changed_files_and_survives_a_crash(spark, tmp_path):
+    root, store = tmp_path / "landed", PayloadStore(spark, tmp_path / "payload_store")
+    first, second = event_file_key("m1"), event_file_key("m2")
+
+    def catch_up() -> None:
+        payloads = stream_payloads(spark, root)
+        maintain_store(Landing.open(spark, root), payloads, tmp_path).awaitTermination()
+
+    land(root, {SEASON: "old", "leagues.json": "same", first: "first"})
+    catch_up()
+    (root / "sw" / first).unlink()
+    land(root, {"leagues.json": "not opened again"})
+    land(root, {SEASON: "new", second: ""}, second=1)
+    with crash(Table, "_empty"):
+        catch_up()
+    catch_up()
+    schema = "feed STRING, fileKey STRING, pageNo LONG, body STRING, fetchedAt TIMESTAMP"
+    store.land(frame(spark, f"{schema}, responseId LONG", ("sw", first, None, "late", day(0), 1)))
+    expected = [(SEASON, "new"), ("leagues.json", "same"), (first, "first"), (second, "")]
+    assert_same_rows(rows(store.table.read(), "fileKey", "body"), expected)
+
+
+def test_jobs_read_the_streamed_store_in_place_of_the_folder(spark, odd_tables, tmp_path):
+    landing = Landing.open(spark, odd_tables)
+    write_folder(current_files(landing), tmp_path / "landed", shard_digits=1)
+    payloads = stream_payloads(spark, tmp_path / "landed")
+    maintain_store(landing, payloads, tmp_path).awaitTermination()
+    for job in ("fm_schedule", "sw_events"):
+        found = jobs()[job](spark, tmp_path / "payload_store", store=False)
+        assert_matches_sql(found, odd_tables, definition(job))

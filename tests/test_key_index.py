@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from pitchframe import Landing
 from pitchframe.loads.matches import MatchStore
+from pitchframe.loads.payloads import PayloadStore
 from pitchframe.runtime import MAX_GROUP_ROWS
 from pitchframe.sources.key_index import KeyIndex
 from pitchframe.sources.tables import BatchLog, Table
 from tests.builders import frame, sw_page, sw_record, write_tables
 from tests.compare import assert_same_rows, rows
 from tests.crashes import crash
+from tests.stored import unreadable
 from tests.work import measured
 
 SCHEMA = "id INT, place STRING, version INT"
@@ -59,7 +61,9 @@ def test_changes_by_key_keep_the_index_right_without_rebuilding_it(spark, tmp_pa
     assert len(rebuilds) == 1
 
 
-@pytest.mark.parametrize("step", [(KeyIndex, "extend"), (Table, "_empty"), (KeyIndex, "stamp")])
+@pytest.mark.parametrize(
+    "step", [(KeyIndex, "extend"), (Table, "_write"), (Table, "_empty"), (KeyIndex, "stamp", 2)]
+)
 def test_no_crash_or_other_writer_makes_the_index_miss_a_row(spark, tmp_path, step):
     table, key = Table(spark, tmp_path / "table", ["place"]), frame(spark, "id INT", (1,))
     table.replace(frame(spark, SCHEMA, (1, "first", 0)))
@@ -71,16 +75,56 @@ def test_no_crash_or_other_writer_makes_the_index_miss_a_row(spark, tmp_path, st
     assert rows(table.rows_with(key), "place") == [("rebuilt",)]
 
 
+def test_a_row_that_moves_on_is_not_sought_where_it_was(spark, tmp_path, monkeypatch, rebuilds):
+    monkeypatch.setattr("pitchframe.sources.key_index._MOST_FILES_PER_BUCKET", 2)
+    session = session_with(spark, 2)
+    table, key = Table(session, tmp_path / "table", ["place"]), frame(session, "id INT", (1,))
+    table.replace(frame(session, SCHEMA, (1, "a", 0), (2, "a", 0), (3, "b", 0), (4, "c", 0)))
+    table.rows_with(key)
+    first_parts = set(tmp_path.glob("table.keys/**/part-*"))
+    for version, place in enumerate("bcab"):
+        table.upsert(frame(session, SCHEMA, (1, place, version)), key)
+    with unreadable(tmp_path / "table/place=a"), unreadable(tmp_path / "table/place=c"):
+        assert rows(table.rows_with(key)) == [(1, "b", 3)]
+    assert len(rebuilds) == 1 and [part.exists() for part in first_parts].count(False) == 1
+
+
 def test_the_index_of_a_log_catches_up_and_is_compacted(spark, tmp_path, monkeypatch, rebuilds):
     monkeypatch.setattr("pitchframe.sources.key_index._MOST_FILES_PER_BUCKET", 2)
     log, key = BatchLog(spark, tmp_path), frame(spark, "id INT", (1,))
-    for batch in range(5):
+    for batch in range(6):
+        if batch == 3:
+            with crash(KeyIndex, "_overwrite"):
+                log.rows_with(key, "id INT")
         found = rows(log.rows_with(key, "id INT"))
         assert sorted(found) == [(1, earlier) for earlier in range(batch)]
-        log.append(frame(spark, "id INT", (1,), (10 + batch,)))
+        log.append(frame(spark, "id INT", (1,), (1,), (10 + batch,)))
     assert len(rebuilds) == 2 and len(list(tmp_path.glob("_keys/**/part-*"))) == 1
 
 
+def test_a_download_costs_the_same_in_a_store_of_ten_times_the_files(spark, tmp_path):
+    session = session_with(spark, 50_000)
+
+    def downloads(count: int, version: int):
+        return session.range(count).selectExpr(
+            *("'fm' AS feed", "concat('matches/A_2024_', id, '.html') AS fileKey", "'{}' AS body"),
+            *("bigint(NULL) AS pageNo", f"timestamp_seconds({version}) AS fetchedAt"),
+            "id AS responseId",
+        )
+
+    def rows_read(count: int) -> int:
+        store = PayloadStore(session, tmp_path / str(count))
+        store.land(downloads(count, 0))
+        store.land(downloads(1, 1))
+        with measured(session) as work:
+            store.land(downloads(2, 2))
+        actions = store.table.read().groupBy("action").count()
+        assert dict(rows(actions)) == {"inserted": count - 2, "replaced": 2}
+        return work.rows_read
+
+    assert rows_read(20_000) < 1.5 * rows_read(2_000)
+
+
 def test_a_page_costs_the_same_in_a_store_of_ten_times_the_matches(spark, tmp_path):
     session = session_with(spark, 500)
 
