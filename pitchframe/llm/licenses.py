@@ -16,25 +16,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchframe.llm.containment_join import Blocks, PrefixIndex, TokenSets, ranges
 from pitchframe.llm.license_templates import TEMPLATES, Notice, Phrase, Template
 from pitchframe.llm.tasks import ids_and_texts, map_batches, sum_over_batches, text_batches
 from pitchframe.llm.words import Words, words_of
-
-# Every task gets all templates, so their size has a limit.
-MAX_TEMPLATE_WORDS = 1_000_000
+from pitchframe.runtime import advance
 
 _SHORTEST_STRIDE = 8
 _BYTES_AT_ONCE = 1 << 20
 
-_SCANNED = """doc_id long, n_words long, findings array<struct<
-    label: string, is_phrase: boolean, confirmed: boolean, containment: double,
-    first_word: long, end_word: long, start: long, end: long>>"""
+_FINDINGS = """array<struct<label: string, is_phrase: boolean, confirmed: boolean,
+    containment: double, first_word: long, end_word: long, start: long, end: long>>"""
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    threshold: float = 0.8,
+    *,
+    words_per_pass: int = 250_000,
 ) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, n_words, findings, labels and score.
 
@@ -47,37 +49,70 @@ def scan_licenses(
     in code points, from 0 and without the end. `labels` are the distinct ones of confirmed
     findings, sorted, and `score` is their highest containment, or 0.
 
+    A task gets templates of at most `words_per_pass` words, and no single one may be longer. Any
+    others follow in further passes, with the same result.
+
     Texts of any length are scanned whole. A null or empty text has no words and no findings. Null
     ids and repeated rows are ordinary rows, other columns are ignored, and an empty table gives no
     rows.
     """
-    lengths = [len(words_of(template.text)) for template in templates]
-    used = [word for template in templates for part in _word_lists(template) for word in part]
-    if not 0 < threshold <= 1 or not min(lengths, default=0) or len(used) > MAX_TEMPLATE_WORDS:
-        raise ValueError(
-            "Needs a threshold above 0 and up to 1, and templates that each have a word"
-            f" and together at most {MAX_TEMPLATE_WORDS}."
-        )
-    texts = ids_and_texts(docs)
-    vocabulary = rarest_first(texts, sorted(set(used)))
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    *earlier, last = _in_passes(templates, words_per_pass)
+    rows = ids_and_texts(docs).withColumn("findings", F.array().cast(_FINDINGS))
+    for group in earlier:
+        rows = advance(rows, lambda texts: _joined(texts, group, threshold, "text").drop("n_words"))
+    confirmed = "filter(findings, finding -> finding.confirmed)"
+    return _joined(rows, last, threshold).selectExpr(
+        "*",
+        f"array_sort(array_distinct({confirmed}.label)) AS labels",
+        f"coalesce(array_max({confirmed}.containment), 0D) AS score",
+    )
+
+
+def _in_passes(templates: Sequence[Template], limit: int) -> list[list[Template]]:
+    """The templates in groups of at most `limit` words."""
+    groups, room = [], 0
+    for template in templates:
+        wording, *tests = _word_lists(template)
+        size = len(wording) + sum(map(len, tests))
+        if not wording or size > limit:
+            raise ValueError(f"All templates need 1 to {limit} words, also {template.label!r}.")
+        if size > room:
+            groups.append([])
+            room = limit
+        groups[-1].append(template)
+        room -= size
+    if not groups:
+        raise ValueError("There are no templates.")
+    return groups
+
+
+def _joined(
+    rows: DataFrame, templates: Sequence[Template], threshold: float, *carried: str
+) -> DataFrame:
+    """Add to the `findings` of `rows` those of some more templates."""
+    used = {word for template in templates for part in _word_lists(template) for word in part}
+    vocabulary = rarest_first(rows, sorted(used))
     by_stride = defaultdict(list)
-    for template, length in zip(templates, lengths):
+    for template in templates:
+        length = len(words_of(template.text))
         by_stride[max(1 << (length - 1).bit_length(), _SHORTEST_STRIDE)].append(template)
     matchers = [Matcher(*group, vocabulary, threshold) for group in by_stride.items()]
+    kept = ["doc_id", *carried, "findings"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BYTES_AT_ONCE):
             words = Words(batch["text"])
             tokens = _tokens(words, vocabulary)
             found = pa.concat_batches([matcher.find(words, tokens) for matcher in matchers])
-            columns = [batch["doc_id"], words.counts, _per_text(found, words)]
-            yield pa.record_batch(columns, ["doc_id", "n_words", "findings"])
+            columns = [*batch.select(kept).columns, words.counts, _per_text(found, words)]
+            yield pa.record_batch(columns, [*kept, "n_words", "found"])
 
-    confirmed = "filter(findings, finding -> finding.confirmed)"
-    return map_batches(texts, scan, _SCANNED).selectExpr(
-        "*",
-        f"array_sort(array_distinct({confirmed}.label)) AS labels",
-        f"coalesce(array_max({confirmed}.containment), 0D) AS score",
+    schema = f"{rows.select(*kept).schema.toDDL()}, n_words long, found {_FINDINGS}"
+    keyed = "transform(findings || found, it -> struct(it.first_word, it.end_word, it AS it))"
+    return map_batches(rows, scan, schema).selectExpr(
+        "doc_id", *carried, "n_words", f"sort_array({keyed}).it AS findings"
     )
 
 
@@ -159,7 +194,7 @@ def _tokens(words: Words, vocabulary: pa.Array) -> np.ndarray:
 
 def _per_text(found: pa.RecordBatch, words: Words) -> pa.ListArray:
     """The findings as one list per text, with extents that count from its start."""
-    found = found.sort_by([(name, "ascending") for name in ("first_word", "end_word", "label")])
+    found = found.sort_by("first_word")
     first, end = found["first_word"].to_numpy(), found["end_word"].to_numpy()
     origin = words.offsets[words.owners[first]]
     columns = dict(zip(found.column_names, found.columns))

@@ -92,6 +92,13 @@ def test_each_notice_gets_its_own_label_and_no_relatives(spark):
     assert sorted(found) == [(at, [notice.label], 1.0) for at, notice in enumerate(NOTICES)]
 
 
+def test_templates_that_need_several_passes_give_the_same_findings(spark):
+    texts = [*ODD_TEXTS, " ".join(template.text for template in reversed(TEMPLATES))]
+    docs = documents(spark, enumerate(texts))
+    in_passes = scan_licenses(docs, words_per_pass=200)
+    assert sorted(rows(in_passes)) == sorted(rows(scan_licenses(docs)))
+
+
 def test_a_reworded_notice_is_found_at_the_end_of_a_very_long_text(spark):
     reworded = (
         "Use and redistribution, in binary or source form, with or without modification, is"
