@@ -10,6 +10,8 @@ import json
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from pitchframe.operators.joins import having_keys, lacking_keys
 from pitchframe.operators.reshape import quoted_path
-from pitchframe.runtime import materialize, max_group_rows, scratch_scope
+from pitchframe.runtime import concurrently, materialize, max_group_rows, scratch_scope
 from pitchframe.sources import files
 from pitchframe.sources.key_index import KeyIndex
 
@@ -28,8 +30,9 @@ Scope = DataFrame | Literal["all"] | None
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
 # Up to this many partitions are opened by name, without a listing of the whole table.
-_FEW_PARTITIONS = 32
-_NAMEABLE_TYPES = {"string", "int", "bigint", "date"}
+_FEW_PARTITIONS = 256
+
+_JOBS_AT_ONCE = 16
 
 
 class LayoutError(FileExistsError, ValueError):
@@ -223,8 +226,8 @@ class Table:
         files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(description))
 
     def _partition(self) -> Column:
-        """A row's partition as JSON text. A filter on it prunes partitions."""
-        return F.to_json(F.struct(*self.partition_by), {"ignoreNullFields": "false"})
+        """The texts that name a row's folder, as JSON. A filter on it prunes partitions."""
+        return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return _partition_list(self._entries(rows.select(*self.partition_by).distinct()))
@@ -272,17 +275,15 @@ class Table:
         return self._respell_partitions(in_order, _EMPTY_TEXT, "")
 
     def _read_partitions(self, partitions: list[str]) -> DataFrame:
-        types = {self._schema()[name].dataType.simpleString() for name in self.partition_by}
-        if len(partitions) > _FEW_PARTITIONS or not types <= _NAMEABLE_TYPES:
+        if len(partitions) > _FEW_PARTITIONS:
             return self.read().where(self._partition().isin(partitions))
         folders = files.existing(self.spark, map(self._folder_of, partitions))
         return self._load(folders, basePath=self.path)
 
     def _folder_of(self, partition: str) -> str:
         naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        values = _stored_values(partition).items()
-        steps = (naming.getPartitionPathString(n, "" if v is None else str(v)) for n, v in values)
-        return "/".join([self.path, *steps])
+        values = (_EMPTY_TEXT if value == "" else value for value in json.loads(partition))
+        return "/".join([self.path, *map(naming.getPartitionPathString, self.partition_by, values)])
 
     def _create(self, rows: DataFrame) -> None:
         self.check_layout()
@@ -337,16 +338,16 @@ class Table:
         files.write_text(self.spark, f"{self._pending}/_PUBLISHED")
 
     def _empty(self, partitions: list[str]) -> None:
-        """A dynamic overwrite skips partitions that get no rows, so these are named one by one."""
+        """A dynamic overwrite skips partitions that get no rows, so each gets a file of none."""
         if not partitions:
             return
-        reader = self.spark.read.option("partitionOverwriteMode", "static")
-        target = reader.load(self.path, format=self.file_format, schema=self._schema())
         nothing = self._pending_rows().drop(*self.partition_by).limit(0)
-        spec = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
-        statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
-        for values in map(_stored_values, partitions):
-            self.spark.sql(statement, args=values, target=target, nothing=nothing)
+
+        def overwrite(partition: str) -> None:
+            nothing.write.save(self._folder_of(partition), self.file_format, "overwrite")
+
+        for some in batched(partitions, _JOBS_AT_ONCE):
+            concurrently(self.spark, *(partial(overwrite, partition) for partition in some))
 
 
 def _partition_list(entries: DataFrame) -> list[str]:
@@ -354,11 +355,6 @@ def _partition_list(entries: DataFrame) -> list[str]:
     return [value for (value,) in entries.distinct().collect()]
 
 
-def _stored_values(partition: str) -> dict:
-    values = json.loads(partition).items()
-    return {name: _EMPTY_TEXT if value == "" else value for name, value in values}
-
-
 class BatchLog:
     """Rows that arrive in numbered batches, each of which appears completely or not at all."""
 

@@ -44,6 +44,22 @@ def test_types_and_column_order_survive(spark, tmp_path, file_format):
     assert rows(read_table(spark, tmp_path)) == [("007", 1, "a")]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_partitions_of_any_type_and_name_can_be_emptied(spark, tmp_path, file_format):
+    given = spark.range(20).selectExpr(
+        "id",
+        "array('a}b{c*', '', NULL, '../..', 'é 100%')[id % 5] AS name",
+        "id % 2 = 0 AS even",
+        "timestamp_millis(id) AS time",
+    )
+    stored = Table(spark, tmp_path / "table", ["name", "even", "time"], file_format)
+    stored.replace(given)
+    stored.upsert(given.limit(0), given.where("id > 0").select("id"))
+    assert rows(stored.read()) == rows(given.where("id = 0"))
+    stored.append(given.where("id > 0"))
+    assert sorted(rows(stored.read())) == rows(given)
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, tmp_path)
