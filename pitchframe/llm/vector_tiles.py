@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from pitchframe.llm.tasks import in_blocks, lists_as_matrix, map_batches
-from pitchframe.runtime import conclude, core_count, materialize
+from pitchframe.llm.tasks import lists_as_matrix, map_batches
+from pitchframe.runtime import core_count, materialize
 
 
 def scaled_vectors(vectors: DataFrame, scale: float, *carried: Column) -> DataFrame:
@@ -59,19 +59,15 @@ def long_or_null(score: int) -> int | None:
 def build_index(
     rows: DataFrame, block_rows: int, pack: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """A stored table of the one row that `pack` makes of each block, built where the rows lie."""
+    """A stored table of the one row that `pack` makes of each `block` of about `block_rows`."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pack, in_blocks(batches, block_rows))
+        if filled := list(filter(len, batches)):
+            yield pack(pa.concat_batches(filled))
 
-    def blocks() -> DataFrame:
-        # Work on a block pays if the block is long, so small partitions are read together.
-        stored = materialize(rows)
-        tasks = max(math.ceil(stored.count() / block_rows), 1)
-        places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        return map_batches(stored.coalesce(tasks), build, schema).withColumns(places)
-
-    return conclude(blocks)
+    dealt = rows.repartition(max(math.ceil(rows.count() / block_rows), 1))
+    packed = map_batches(dealt, build, schema)
+    return materialize(packed.withColumn("block", F.spark_partition_id()))
 
 
 def as_queries(rows: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def search_tiles(
 
     Batches have about `batch_rows` queries, or fewer if cores would otherwise stay idle.
     """
-    blocks, cores = max(index.count(), 1), core_count(index)
+    blocks, cores = (index.agg(F.max("block")).first()[0] or 0) + 1, core_count(index)
     batches = max(math.ceil(queries.count() / batch_rows), math.ceil(cores / blocks))
     columns = to_arrow_schema(DataType.fromDDL(schema))
 
@@ -106,7 +102,7 @@ def search_tiles(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    tiles = in_tiles(_numbered(index), batch=every(batches)).cogroup(
+    tiles = in_tiles(index, batch=every(batches)).cogroup(
         in_tiles(queries, block=every(blocks), batch=F.pmod(F.xxhash64("query"), F.lit(batches)))
     )
     return tiles.applyInArrow(search_tile, schema)
@@ -119,12 +115,3 @@ def best_hits(hits: DataFrame, k: int, *group: str) -> DataFrame:
     """
     best_first = Window.partitionBy(*group).orderBy(F.desc("key"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-
-def _numbered(index: DataFrame) -> DataFrame:
-    """Number the blocks from 0. Only one row per partition meets in the running sum."""
-    parts = index.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    shift = F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("first")
-    shifts = F.broadcast(parts.select("part", shift.alias("shift")))
-    numbered = index.join(shifts, "part").withColumn("block", F.expr("serial + shift"))
-    return numbered.drop("part", "serial", "shift")
