@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.reshape import quoted_path
-from pitchframe.runtime import as_lookup, leaves_cores_idle
+from pitchframe.runtime import leaves_cores_idle, materialize, may_broadcast, release, stage_path
+from pitchframe.sources.folder_tasks import is_reachable, opener_of
 
 # The size of Spark's bitmaps.
 _ROWS_PER_BITMAP = 32_768
-_OWN_COLUMNS = ("_metadata", "_file", "_stretch", "_bit", "_chosen")
+_BITMAPS_PER_FETCH = 64
+
+_STRETCH = ["_file", "_stretch"]
+_OWN_COLUMNS = ("_metadata", *_STRETCH, "_bit", "_chosen")
 
 
 def choose_at_scan(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -21,7 +29,8 @@ def choose_at_scan(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
 
     `choose` may shuffle as it likes, but must only drop rows. It runs first, on the rows' places in
     their Parquet files, which leaves one bit per row. A second scan reads whole rows and keeps
-    those whose bit is set. The bitmaps are broadcast if their size allows.
+    those whose bit is set. The bitmaps are broadcast if their size allows. Otherwise each task
+    fetches those of its own files from scratch space, or where PyArrow cannot, a join brings them.
 
     Rows that do not come straight from Parquet files have no places, and `choose` gets them as they
     are. So it does with few rows, which need its shuffle to keep all cores busy.
@@ -30,9 +39,14 @@ def choose_at_scan(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
     if placed is None:
         return choose(rows).select(*columns)
     bitmap = "substring(bitmap_construct_agg(_bit), 1, max(_bit) div 8 + 1) AS _chosen"
-    bitmaps = as_lookup(choose(placed).groupBy("_file", "_stretch").agg(F.expr(bitmap)))
-    byte = "int(conv(hex(substring(_chosen, _bit div 8 + 1, 1)), 16, 10))"
-    chosen = placed.join(bitmaps, ["_file", "_stretch"]).where(f"getbit({byte}, _bit % 8) = 1")
+    bitmaps = materialize(choose(placed).groupBy(_STRETCH).agg(F.expr(bitmap)))
+    if may_broadcast(bitmaps):
+        chosen = _joined(placed, bitmaps.hint("broadcast"))
+    elif is_reachable(rows.sparkSession, folder := stage_path(rows.sparkSession)):
+        chosen = placed.where(_fetched_bit(bitmaps, folder))
+        release(bitmaps)
+    else:
+        chosen = _joined(placed, bitmaps.hint("merge"))
     return chosen.select(*columns)
 
 
@@ -41,6 +55,40 @@ def can_choose_at_scan(rows: DataFrame) -> bool:
     return _with_places(rows) is not None
 
 
+def _joined(placed: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    byte = "int(conv(hex(substring(_chosen, _bit div 8 + 1, 1)), 16, 10))"
+    return placed.join(bitmaps, _STRETCH).where(f"getbit({byte}, _bit % 8) = 1")
+
+
+def _fetched_bit(bitmaps: DataFrame, folder: str) -> Column:
+    """Deal the bitmaps into small parts in `folder`, and look each row's bit up in its own part.
+
+    Only the places pass through Python. Every part gets a file, so a lost one is an error.
+    """
+    spark, parts = bitmaps.sparkSession, math.ceil(bitmaps.count() / _BITMAPS_PER_FETCH)
+    part, opener = F.pmod(F.xxhash64(*_STRETCH), parts), opener_of(spark, folder)
+    blanks = spark.range(parts).toDF("part")
+    dealt = bitmaps.withColumn("part", part).unionByName(blanks, allowMissingColumns=True)
+    dealt.repartition("part").write.parquet(folder, partitionBy="part")
+
+    def fetch(number: int, file: str, stretch: int) -> np.ndarray:
+        system, base = opener()
+        own = [("_file", "=", file), ("_stretch", "=", stretch)]
+        found = pq.read_table(f"{base}/part={number}", filesystem=system, filters=own)
+        bitmap = b"".join(found["_chosen"].to_pylist()).ljust(_ROWS_PER_BITMAP // 8, b"\0")
+        return np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+
+    @F.arrow_udf("boolean")
+    def is_set(numbers: pa.Array, files: pa.Array, stretches: pa.Array, bits: pa.Array) -> pa.Array:
+        places = pa.table([numbers, files, stretches], ["part", *_STRETCH]).to_pandas()
+        answers, bits = np.zeros(len(bits), bool), bits.to_numpy()
+        for place, members in places.groupby(list(places)).indices.items():
+            answers[members] = fetch(*place)[bits[members]]
+        return pa.array(answers)
+
+    return is_set(part, *_STRETCH, "_bit")
+
+
 def _with_places(rows: DataFrame) -> DataFrame | None:
     """Add where each row is stored, if that tells it from all others and is worth knowing."""
     if leaves_cores_idle(rows) or any(name.lower() in _OWN_COLUMNS for name in rows.columns):

@@ -76,6 +76,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_path(spark, "output")
 
 
+def stage_path(spark: SparkSession) -> str:
+    """A fresh place for a scratch table, which any enclosing scope will release."""
+    path = scratch_path(spark, "stage")
+    _step_folders.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in shared scratch space.
 
@@ -83,11 +90,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size to choose join strategies by.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    path = stage_path(spark)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _stage_folders[stored] = path
-    _step_folders.get([]).append(path)
     return stored
 
 
@@ -143,18 +149,26 @@ def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFra
 def as_lookup(rows: DataFrame) -> DataFrame:
     """`rows`, computed once and ready to be joined to large tables: broadcast only if small.
 
-    Spark cannot estimate what comes out of parsed documents, and judges a stored table by its
-    compressed size. So the bytes of the stored rows are counted. Beyond the limit the
-    join shuffles, and a stored side is one that Spark can split hot keys against.
+    Beyond the limit the join shuffles, and a stored side is one that Spark can split hot keys
+    against.
     """
     stored = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(MAX_LOOKUP_BYTES, str(32 << 20)))
+    lookup = stored.hint("broadcast" if may_broadcast(stored) else "merge")
+    _stage_folders[lookup] = _stage_folders.pop(stored)
+    return lookup
+
+
+def may_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the limit for lookups.
+
+    Spark cannot estimate what comes out of parsed documents, and judges a stored table by its
+    compressed size. So the bytes of the rows are counted.
+    """
+    limit = int(stored.sparkSession.conf.get(MAX_LOOKUP_BYTES, str(32 << 20)))
     # An `Observation` would save this job, but leaves a session that MLlib cannot serialize.
     reader = stored.coalesce(int(input_bytes(stored)) // _SMALLEST_SPLIT_BYTES + 1)
     [(size,)] = reader.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
-    lookup = stored.hint("broadcast" if size <= limit else "merge")
-    _stage_folders[lookup] = _stage_folders.pop(stored)
-    return lookup
+    return size <= limit
 
 
 def input_bytes(rows: DataFrame) -> float:

@@ -33,6 +33,15 @@ def opener_of(spark: SparkSession, root: str) -> Opener:
     return partial(fs.FileSystem.from_uri, files.task_uri(spark, str(root)))
 
 
+def is_reachable(spark: SparkSession, root: str) -> bool:
+    """Whether PyArrow has a client for the file system of a path."""
+    try:
+        opener_of(spark, root)()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def list_files(
     spark: SparkSession, opener: Opener, folders: Sequence[str], descend_into: str
 ) -> DataFrame:

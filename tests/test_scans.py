@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PythonException
 
 from pitchframe import FmReader, Landing, SwReader
 from pitchframe.operators.extract import extract_payloads
 from pitchframe.operators.landings import current_landings
 from pitchframe.operators.scans import choose_at_scan
-from pitchframe.runtime import MIN_BYTES_PER_CORE
+from pitchframe.runtime import MAX_LOOKUP_BYTES, MIN_BYTES_PER_CORE, scratch_scope
+from pitchframe.sources.folder_tasks import is_reachable
 from tests.compare import assert_same_rows, rows
 from tests.work import measured
 
@@ -42,6 +44,37 @@ def test_the_same_rows_are_chosen_across_files_and_bitmaps(at_scale, tmp_path, f
     assert sorted(rows(chosen)) == sorted(rows(current_landings(given.where("pageNo != 5"))))
 
 
+@pytest.mark.parametrize("reachable", [True, False])
+def test_bitmaps_too_large_to_broadcast_are_fetched_or_joined(
+    spark, tmp_path, monkeypatch, reachable
+):
+    monkeypatch.setattr("pitchframe.operators.scans._BITMAPS_PER_FETCH", 2)
+    monkeypatch.setattr("pitchframe.operators.scans.is_reachable", lambda *_: reachable)
+    session = spark.newSession()
+    session.conf.set(MIN_BYTES_PER_CORE, "0")
+    session.conf.set(MAX_LOOKUP_BYTES, "1000")
+    landings(session, 140_000).write.parquet(f"{tmp_path}/land ings é")
+    stored = session.read.parquet(f"{tmp_path}/land ings é")
+
+    def choose(given):
+        return current_landings(given).where("landingId > 40000")
+
+    with scratch_scope(session):
+        chosen = choose_at_scan(stored, choose)
+        with measured(session) as work:
+            found = sorted(rows(chosen))
+    assert found == sorted(rows(choose(stored))) and (work.bytes_shuffled == 0) == reachable
+    if reachable:
+        with pytest.raises(PythonException, match="FileNotFoundError"):
+            chosen.count()
+
+
+def test_pyarrow_does_not_reach_every_file_system_of_spark(spark, tmp_path, monkeypatch):
+    assert is_reachable(spark, tmp_path)
+    monkeypatch.setattr("pitchframe.sources.files.task_uri", lambda _, path: path)
+    assert not is_reachable(spark, "viewfs://cluster/scratch")
+
+
 def test_rows_that_share_a_stored_row_are_not_taken_for_one(at_scale, tmp_path):
     landings(at_scale, 60).write.parquet(f"{tmp_path}/landings")
     stored = at_scale.read.parquet(f"{tmp_path}/landings")
