@@ -25,6 +25,7 @@ from pitchframe.llm.tasks import (
     sum_over_batches,
     text_function,
 )
+from pitchframe.operators.scans import can_choose_at_scan, choose_at_scan
 from pitchframe.runtime import conclude, materialize, release
 
 # Classes of bytes whose shares describe a text. Bytes in none of them are the symbols.
@@ -117,7 +118,7 @@ def drop_low_quality(
     together, null ids are judged like any other, and without any label every score is 0.5. Columns
     of any name pass through, and no rows give no rows.
     """
-    model = _fit_to_labels(_described(docs), labels, **settings)
+    model = _fit_to_labels(_described(_perhaps_labelled(docs, labels)), labels, **settings)
     score = text_function(
         docs.sparkSession, lambda texts: pa.array(model.score(text_statistics(texts))), "double"
     )
@@ -217,6 +218,14 @@ def _statistics(content: bytes) -> list[float]:
     ]
 
 
+def _perhaps_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`docs` without the rows that have no label, if those can be skipped as they are read."""
+    if not can_choose_at_scan(docs):
+        return docs
+    ids = labels.select("doc_id").distinct()
+    return choose_at_scan(docs, lambda rows: rows.join(ids, "doc_id", "left_semi"))
+
+
 def _described(docs: DataFrame) -> DataFrame:
     describe = text_function(
         docs.sparkSession, lambda texts: matrix_as_lists(text_statistics(texts)), "array<double>"

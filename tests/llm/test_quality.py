@@ -117,6 +117,14 @@ def test_unlabelled_junk_is_dropped_and_odd_rows_are_scored(spark):
     assert_same_rows(rows(kept, "doc_id"), [(id_,) for id_, score in scored if score >= 0.3])
 
 
+def test_a_stored_corpus_is_fitted_on_its_labelled_texts_alone(cramped, tmp_path):
+    documents(cramped, CORPUS).write.parquet(f"{tmp_path}/docs")
+    docs = cramped.read.parquet(f"{tmp_path}/docs")
+    marks = labels(cramped, [(seed, int(seed % 3 > 0)) for seed in range(240)])
+    good = score_quality(docs, marks).where("score >= 0.3")
+    assert_same_rows(rows(drop_low_quality(docs, marks), "doc_id"), rows(good, "doc_id"))
+
+
 def test_empty_tables(spark):
     assert score_quality(documents(spark, []), labels(spark, [(1, 1)])).isEmpty()
     untaught = score_quality(documents(spark, CORPUS[:2]), labels(spark, []))
