@@ -168,8 +168,8 @@ class Manifest:
             if asked.isEmpty():
                 return 0
             described = materialize(folder_tasks.with_status(_dealt_out(asked), self._opener))
-            present = described.where("fetchedAt IS NOT NULL")
-            new = present.join(known, [*_FILE, "fetchedAt"], "left_anti").select(*known.columns)
+            present = described.where("fetchedAt IS NOT NULL").select(*known.columns)
+            new = present.join(known.where(~is_event_file), [*_FILE, "fetchedAt"], "left_anti")
             if count := new.count():
                 self.table.append(new.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
         return count
@@ -184,7 +184,8 @@ class Manifest:
     def stream(self) -> DataFrame:
         """A stream with the same columns, which gets each entry once, after its refresh.
 
-        Spark follows the few parts of the manifest, and never lists the landing folder.
+        Spark follows the few parts of the manifest, and never lists the landing folder. A batch
+        fails if one of its files is gone, so that nothing is lost unnoticed.
         """
         cores = self.spark.sparkContext.defaultParallelism
         batch_bytes = cores * _FILES_PER_TASK * _MANIFEST_BYTES_PER_FILE

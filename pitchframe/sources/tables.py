@@ -156,10 +156,9 @@ class Table:
             with scratch_scope(self.spark):
                 self._create(materialize(rows))
             return
-        stored = self.read_for_update()
-        if isinstance(scope, DataFrame):
-            stored = stored.join(scope, scope.columns, "left_semi")
-        self._stage(rows, [] if scope is None else self._partitions_of(stored), others_too=True)
+        self._recover()
+        outdated = [] if scope is None else self._partitions_of(self._within(scope))
+        self._stage(rows, outdated, others_too=True)
         self._publish_pending()
 
     def append(self, rows: DataFrame) -> None:
@@ -232,6 +231,13 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return _partition_list(self._entries(rows.select(*self.partition_by).distinct()))
 
+    def _within(self, scope: DataFrame | Literal["all"]) -> DataFrame:
+        if not isinstance(scope, DataFrame):
+            return self.read()
+        if self._names_partitions(scope):
+            return self.rows_with(scope)
+        return self.read().join(scope, scope.columns, "left_semi")
+
     def _entries(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Each row's `keys` and the partition that it belongs in."""
         if not self.partition_by:

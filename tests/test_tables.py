@@ -12,6 +12,7 @@ from pitchframe.sources.tables import BatchLog, Table, write_table
 from tests.builders import frame
 from tests.compare import rows
 from tests.crashes import crash
+from tests.stored import unreadable
 
 SCHEMA = "season STRING, id INT, note STRING"
 
@@ -60,6 +61,13 @@ def test_partitions_of_any_type_and_name_can_be_emptied(spark, tmp_path, file_fo
     assert sorted(rows(stored.read())) == rows(given)
 
 
+def test_a_scope_that_names_partitions_opens_no_others(spark, table):
+    scope = frame(spark, "season STRING", ("2024",), ("2025",), (None,))
+    with unreadable(Path(table.path, "season=2023")):
+        table.replace(frame(spark, SCHEMA, ("2024", 5, "b")), scope)
+    assert dict(rows(table.read(), "season", "id")) == {"2023": 1, "2024": 5, "it's 20/25": None}
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, tmp_path)
