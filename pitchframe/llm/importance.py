@@ -35,6 +35,7 @@ from pitchframe.llm.tasks import (
     text_slices,
 )
 from pitchframe.llm.words import Words
+from pitchframe.operators.scans import choose_at_scan
 from pitchframe.runtime import advance, as_lookup, materialize
 
 _PER_NAT = 1000
@@ -152,7 +153,8 @@ def resample_towards(docs: DataFrame, target: DataFrame, **settings) -> DataFram
     drawn_id = spare_name()
     drawn = importance_ranks(docs, target, **settings).where("rank IS NOT NULL")
     ids = as_lookup(drawn.select(F.col("doc_id").alias(drawn_id)).distinct())
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(drawn_id)), "left_semi")
+    is_drawn = F.col("doc_id").eqNullSafe(F.col(drawn_id))
+    return choose_at_scan(docs, lambda rows: rows.join(ids, is_drawn, "left_semi"))
 
 
 def _gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
