@@ -362,12 +362,16 @@ def _partition_list(entries: DataFrame) -> list[str]:
 
 
 class BatchLog:
-    """Rows that arrive in numbered batches, each of which appears completely or not at all."""
+    """Rows that arrive in numbered batches, each of which appears completely or not at all.
+
+    Appending, searching by key and reading the latest batches list none of the earlier ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
+        self._markers = f"{self.path}/_committed"
 
     def check_layout(self) -> None:
         """Raise LayoutError if the folder holds anything but batches."""
@@ -375,31 +379,43 @@ class BatchLog:
             if name not in ("_committed", "_keys") and not name.startswith("batch="):
                 raise LayoutError(f"{self.path} is not a log of batches: it holds {name!r}.")
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        names = files.child_names(self.spark, f"{self.path}/_committed")
+    def batches(self, after: int = -1) -> list[int]:
+        """The numbers of the complete batches that come `after`, ascending."""
+        if after >= 0:
+            return list(filter(self._is_complete, range(after + 1, self.next_batch())))
+        names = files.child_names(self.spark, self._markers)
         return sorted(int(name) for name in names if name.isdigit())
 
     def next_batch(self) -> int:
-        """The number that the next batch gets, counting from 0."""
+        """The number that the next batch gets, counting from 0.
+
+        The highest number is noted just before its batch completes, so only a crash in between
+        calls for a listing.
+        """
+        noted = int(files.read_text(self.spark, f"{self._markers}/highest") or -1)
+        if self._is_complete(noted) and not self._is_complete(noted + 1):
+            return noted + 1
         return max(self.batches(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store `rows` as a batch, unless that batch is complete already, and return its rows."""
-        self.check_layout()
-        batch = self.next_batch() if batch is None else batch
-        folder, marker = f"{self.path}/batch={batch}", f"{self.path}/_committed/{batch}"
-        if not files.exists(self.spark, marker):
+        if (following := self.next_batch()) == 0:
+            self.check_layout()
+        batch = following if batch is None else batch
+        folder = f"{self.path}/batch={batch}"
+        if not self._is_complete(batch):
             writer = rows.write.option("partitionOverwriteMode", "static")
             writer.parquet(folder, mode="overwrite", partitionBy=self.partition_by)
-            files.write_text(self.spark, marker)
+            if batch >= following:
+                files.write_bytes(self.spark, f"{self._markers}/highest", b"%d" % batch)
+            files.write_text(self.spark, f"{self._markers}/{batch}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, schema: StructType | str, after: int = -1) -> DataFrame:
         """The given columns and the `batch` number of the complete batches that come `after`."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         reader = self.spark.read.schema(StructType([*columns]).add("batch", "long"))
-        folders = [f"{self.path}/batch={batch}" for batch in self.batches() if batch > after]
+        folders = [f"{self.path}/batch={batch}" for batch in self.batches(after)]
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
     def rows_with(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
@@ -419,6 +435,9 @@ class BatchLog:
             index.stamp(last)
         return having_keys(index.find(keys), keys)
 
+    def _is_complete(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._markers}/{batch}")
+
 
 def write_table(
     rows: DataFrame,

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from pitchframe import read_table
+from pitchframe.sources import files
 from pitchframe.sources.tables import BatchLog, Table, write_table
 from tests.builders import frame
 from tests.compare import rows
@@ -157,3 +158,19 @@ def test_a_log_hides_unfinished_batches_and_keeps_finished_ones(spark, tmp_path)
     log.append(frame(spark, "id INT", (2,)))
     assert rows(log.append(frame(spark, "id INT", (3,)), batch=0)) == [(1,)]
     assert sorted(rows(log.read("id INT"))) == [(1, 0), (2, 1)]
+
+
+def test_a_log_lists_its_batches_only_after_a_crash(spark, tmp_path, monkeypatch):
+    log, row = BatchLog(spark, tmp_path), frame(spark, "id INT", (1,))
+    log.append(row)
+    log.rows_with(row, "id INT")
+    with crash(files, "write_text"):
+        log.append(row, batch=9)
+    assert log.next_batch() == 1
+    log.append(row, batch=4)
+
+    monkeypatch.setattr(files, "child_names", lambda *_: pytest.fail("The log was listed."))
+    log.append(row, batch=2)
+    log.append(row)
+    assert sorted(rows(log.read("id INT", after=2), "batch")) == [(4,), (5,)]
+    assert sorted(rows(log.rows_with(row, "id INT"), "batch")) == [(0,), (2,), (4,), (5,)]
