@@ -6,7 +6,9 @@ bound every row's score, and rows that cannot be among the best of any score win
 candidate bitmap.
 
 One scan finds the positives, in a window without limits. A second finds the negatives, in one
-window per positive.
+window per positive. Each takes the blocks in waves of growing size, and the rows found so far
+raise the lower ends of the windows for the next wave. So later blocks are pruned sooner, and what
+an anchor's blocks return grows only with the logarithm of their number.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +43,12 @@ ScoreWindow = tuple[float, float]
 _ANY_SCORE = (-math.inf, math.inf)
 _DIMENSIONS_PER_STEP = 8
 
+# The blocks of the first wave, and the factor by which each further wave multiplies those read.
+_WAVE_GROWTH = 8
+
 _BLOCK = "ids array<long>, labels array<string>, number_type string, columns binary"
-_POSITIVES = "query long, vec_id long, key binary"
-_NEGATIVES = (
-    "query long, positive int, key binary, anchor_id long, positive_id long, vec_id long,"
-    " positive_score long, negative_score long"
-)
+_HIT = "query long, window int, vec_id long, key binary"
+_TRIPLET = f"{_HIT}, anchor_id long, positive_id long, positive_score long, negative_score long"
 
 
 def mine_hard_negatives(
@@ -79,18 +82,20 @@ def mine_hard_negatives(
     if min(positives, negatives, block_rows, anchor_rows) < 1 or percent[0] >= percent[1]:
         raise ValueError("Counts and block sizes must be positive, and `percent` must ascend.")
     index = build_index(_labelled(vectors, scale), block_rows, _pack, _BLOCK)
+    scan = partial(_scan_in_waves, _waves(index), anchor_rows)
 
     def find_positives(stored: pa.Table, batch: pa.Table) -> Iterator[tuple]:
         block = ColumnBlock.from_row(stored)
         for anchor, weights in _anchors(batch, block):
             candidates = block.has_label(anchor["label"]) & (block.ids != anchor["id"])
-            [found] = block.best_in_windows(weights, candidates, [_ANY_SCORE], positives)
-            yield from ((anchor["query"], vec_id, score_key(score)) for vec_id, score in found)
+            found = _improvements(block, anchor, weights, candidates, [_ANY_SCORE], positives)
+            for window, vec_id, score in found:
+                yield anchor["query"], window, vec_id, score_key(score)
 
     def with_positives(asked: DataFrame) -> DataFrame:
-        hits = search_tiles(index, asked, anchor_rows, find_positives, _POSITIVES)
+        best = scan(asked, positives, find_positives, _HIT)
         listed = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "key"))).alias("positives")
-        return asked.join(best_hits(hits, positives, "query").groupBy("query").agg(listed), "query")
+        return asked.join(best.groupBy("query").agg(listed), "query")
 
     def find_negatives(stored: pa.Table, batch: pa.Table) -> Iterator[tuple]:
         block = ColumnBlock.from_row(stored)
@@ -98,21 +103,73 @@ def mine_hard_negatives(
             scores = [score_of_key(positive["key"]) for positive in anchor["positives"]]
             windows = [(-(-percent[0] * each // 100), percent[1] * each // 100) for each in scores]
             candidates = ~block.has_label(anchor["label"])
-            found = block.best_in_windows(weights, candidates, windows, negatives)
-            for positive, positive_score, best in zip(anchor["positives"], scores, found):
-                for vec_id, score in best:
-                    ids = anchor["id"], positive["vec_id"], vec_id
-                    shown = long_or_null(positive_score), long_or_null(score)
-                    yield anchor["query"], positive["rank"], score_key(score), *ids, *shown
+            found = _improvements(block, anchor, weights, candidates, windows, negatives)
+            for window, vec_id, score in found:
+                pair = anchor["id"], anchor["positives"][window]["vec_id"]
+                shown = long_or_null(scores[window]), long_or_null(score)
+                yield anchor["query"], window, vec_id, score_key(score), *pair, *shown
 
     paired = advance(as_queries(_labelled(anchors, scale)), with_positives)
-    hits = search_tiles(index, paired, anchor_rows, find_negatives, _NEGATIVES)
-    return best_hits(hits, negatives, "query", "positive").selectExpr(
+    return scan(paired, negatives, find_negatives, _TRIPLET).selectExpr(
         *("anchor_id", "positive_id", "rank", "vec_id AS negative_id"),
         *("positive_score", "negative_score"),
     )
 
 
+def _waves(index: DataFrame) -> list[DataFrame]:
+    """The index in parts of growing size, each with its blocks numbered from 0."""
+    blocks, ends = (index.agg(F.max("block")).first()[0] or 0) + 1, [0]
+    while ends[-1] < blocks:
+        ends.append(_WAVE_GROWTH ** len(ends))
+    block = F.col("block")
+    return [
+        index.where(block.between(start, end - 1)).withColumn("block", block - start)
+        for start, end in pairwise(ends)
+    ]
+
+
+def _scan_in_waves(
+    waves: Sequence[DataFrame],
+    anchor_rows: int,
+    anchors: DataFrame,
+    k: int,
+    search: Callable[[pa.Table, pa.Table], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The `k` best hits that `search` has in each window of each anchor, with their `rank`.
+
+    An anchor reaches `search` with `to_beat`: the last hit of each window that is full already.
+    """
+
+    def after(wave: DataFrame, best: DataFrame) -> DataFrame:
+        last = F.collect_list(F.struct("window", "vec_id", "key")).alias("to_beat")
+        bars = best.where(F.col("rank") == k).groupBy("query").agg(last)
+        hits = search_tiles(wave, anchors.join(bars, "query", "left"), anchor_rows, search, schema)
+        return best_hits(hits.union(best.drop("rank")), k, "query", "window")
+
+    best = anchors.sparkSession.createDataFrame([], f"{schema}, rank int").limit(0)
+    for wave in waves[:-1]:
+        best = advance(best, partial(after, wave))
+    return after(waves[-1], best)
+
+
+def _improvements(
+    block: ColumnBlock,
+    anchor: dict,
+    weights: np.ndarray,
+    candidates: np.ndarray,
+    windows: Sequence[ScoreWindow],
+    k: int,
+) -> Iterator[tuple[int, int, int]]:
+    """The window, id and score of those of a block's best rows that can displace an earlier hit."""
+    bars = [(low, -math.inf) for low, _ in windows]
+    for last in anchor["to_beat"] or ():
+        bars[last["window"]] = score_of_key(last["key"]), -last["vec_id"]
+    narrowed = [(low, high) for (low, _), (_, high) in zip(bars, windows)]
+    for window, best in enumerate(block.best_in_windows(weights, candidates, narrowed, k)):
+        yield from ((window, id_, score) for id_, score in best if (score, -id_) > bars[window])
+
+
 class ColumnBlock:
     """Rows in order of id. `columns[d]` holds their dimension d, as whole numbers."""
 

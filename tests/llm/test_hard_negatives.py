@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchframe.llm import mine_hard_negatives
+from pitchframe.llm import hard_negatives, mine_hard_negatives
 from pitchframe.llm.hard_negatives import ColumnBlock
+from pitchframe.llm.vector_tiles import search_tiles
+from pitchframe.runtime import materialize
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import BROKEN, HUGE, as_long, embeddings, is_finite, singles
 
@@ -69,7 +71,8 @@ def test_large_dimensions_are_read_first_and_spare_most_of_the_others(monkeypatc
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_rows": 70, "anchor_rows": 20}], ids=["whole", "cut"])
-def test_triplets_equal_brute_force_on_odd_rows(spark, sizes):
+def test_triplets_equal_brute_force_on_odd_rows(spark, monkeypatch, sizes):
+    monkeypatch.setattr(hard_negatives, "_WAVE_GROWTH", 3)
     chance = np.random.default_rng(1)
     normal = singles(chance.normal(0, 0.2, (240, 20)))
     vectors = [*normal, *[normal[0]] * 40, *BROKEN, [], [], [0.0] * 20, [2.5], *HUGE, *HUGE[::-1]]
@@ -82,6 +85,24 @@ def test_triplets_equal_brute_force_on_odd_rows(spark, sizes):
     assert_same_rows(rows(mine_hard_negatives(table, anchors, **sizes)), expected)
 
 
+def test_later_waves_return_few_rows_although_a_third_of_all_are_copies(spark, monkeypatch):
+    normal = singles(np.random.default_rng(2).normal(0, 0.2, (2700, 12)))
+    data = [(vec_id, normal[vec_id if vec_id % 3 else 0], vec_id % 2) for vec_id in range(2700)]
+    table, returned = embeddings(spark, data), []
+
+    def counted(wave, *others):
+        hits = materialize(search_tiles(wave, *others))
+        returned.append(hits.count() / wave.count())
+        return hits
+
+    monkeypatch.setattr(hard_negatives, "search_tiles", counted)
+    monkeypatch.setattr(hard_negatives, "_WAVE_GROWTH", 3)
+    found = mine_hard_negatives(table, table.where("vec_id % 50 = 0"), block_rows=100)
+    assert_same_rows(rows(found), list(plain_triplets(data, lambda vec_id: vec_id % 50 == 0)))
+    for first, second, third in (returned[:3], returned[3:]):
+        assert third < second < first / 2
+
+
 def test_both_ends_of_the_window_count_and_a_positive_below_zero_has_none(spark):
     others = [(10 + at, [float(score)], 1) for at, score in enumerate([96, 95, 50, 49, -60])]
     table = embeddings(spark, [(0, [1.0], 0), (1, [100.0], 0), (2, [-100.0], 0), *others])
