@@ -8,7 +8,7 @@ from pitchframe.llm.cross_entropy import cross_entropy_difference
 from pitchframe.llm.domains import fit_domain_classifier
 from pitchframe.llm.hard_negatives import mine_hard_negatives
 from pitchframe.llm.importance import importance_ranks, resample_towards
-from pitchframe.llm.licenses import scan_licenses
+from pitchframe.llm.licenses import keep_licensed, scan_licenses
 from pitchframe.llm.mixing import fit_mixture
 from pitchframe.llm.personal_data import find_personal_data, redact_personal_data
 from pitchframe.llm.quality import drop_low_quality, score_quality
@@ -28,6 +28,7 @@ __all__ = [
     "fit_domain_classifier",
     "fit_mixture",
     "importance_ranks",
+    "keep_licensed",
     "mine_hard_negatives",
     "near_duplicate_vectors",
     "read_token_files",

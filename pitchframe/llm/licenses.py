@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.containment_join import Blocks, PrefixIndex, TokenSets, ranges
 from pitchframe.llm.license_templates import TEMPLATES, Notice, Phrase, Template
-from pitchframe.llm.tasks import ids_and_texts, map_batches, sum_over_batches, text_batches
+from pitchframe.llm.tasks import (
+    ids_and_texts,
+    map_batches,
+    spare_name,
+    sum_over_batches,
+    text_batches,
+)
 from pitchframe.llm.words import Words, words_of
-from pitchframe.runtime import advance
+from pitchframe.operators.scans import choose_at_scan
+from pitchframe.runtime import advance, as_lookup
 
 _SHORTEST_STRIDE = 8
 _BYTES_AT_ONCE = 1 << 20
@@ -70,6 +77,34 @@ def scan_licenses(
     )
 
 
+def keep_licensed(
+    docs: DataFrame,
+    allowed: Collection[str],
+    templates: Sequence[Template] = TEMPLATES,
+    *,
+    keep_unlabelled: bool = True,
+    **settings,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `scan_licenses` gives only `allowed` labels.
+
+    One other label is enough to drop a row, so allowing `cc-by` does not let `cc-by-nc` in. A text
+    without any label, such as a null or empty one, stays unless `keep_unlabelled` is off.
+
+    Texts of any length are scanned whole. Rows that share an id, a null one too, all go if one of
+    them does. An empty table gives no rows, and a label that no template has is refused.
+    """
+    if unknown := set(allowed) - {template.label for template in templates}:
+        raise ValueError(f"No templates have the labels {sorted(unknown)}.")
+    is_refused = F.exists("labels", lambda label: ~label.isin(*allowed))
+    if not keep_unlabelled:
+        is_refused |= F.size("labels") == 0
+    refused_id = spare_name()
+    refused = scan_licenses(docs, templates, **settings).where(is_refused)
+    ids = as_lookup(refused.select(F.col("doc_id").alias(refused_id)).distinct())
+    same_id = F.col("doc_id").eqNullSafe(F.col(refused_id))
+    return choose_at_scan(docs, lambda rows: rows.join(ids, same_id, "left_anti"))
+
+
 def _in_passes(templates: Sequence[Template], limit: int) -> list[list[Template]]:
     """The templates in groups of at most `limit` words."""
     groups, room = [], 0

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchframe.llm import queries, scan_licenses
+from pitchframe.llm import keep_licensed, queries, scan_licenses
 from pitchframe.llm.containment_join import PrefixIndex, TokenSets
 from pitchframe.llm.license_templates import NOTICES, TEMPLATES, Notice, Phrase
 from tests.compare import assert_same_rows, records, rows
@@ -110,9 +110,25 @@ def test_a_reworded_notice_is_found_at_the_end_of_a_very_long_text(spark):
     assert found == [(1, ["bsd"], 17 / 19), (2, [], 0.0), (3, [], 0.0)]
 
 
+@pytest.mark.parametrize(
+    "allowed, keep_unlabelled, kept",
+    [({"mit", "cc-by"}, True, [1, 2, 5, 6, 7]), (["mit"], False, [1]), ((), True, [5, 6, 7])],
+)
+def test_only_documents_under_allowed_licenses_are_kept(spark, allowed, keep_unlabelled, kept):
+    mit, by = "Released under the MIT License.", "Licensed under CC BY 4.0."
+    texts = [mit, by, "Licensed under CC BY-NC 4.0.", f"{mit} All rights reserved.", prose(1, 50)]
+    corpus = [*enumerate([*texts, "", None], 1), (1, mit), (None, mit), (None, texts[2])]
+    docs = documents(spark, corpus)
+    found = keep_licensed(docs, allowed, keep_unlabelled=keep_unlabelled)
+    assert found.columns == docs.columns
+    assert_same_rows(rows(found, "doc_id", "text"), [row for row in corpus if row[0] in kept])
+
+
 def test_an_empty_table_and_unusable_templates(spark):
     none = documents(spark, [])
-    assert scan_licenses(none).isEmpty()
+    assert scan_licenses(none).isEmpty() and keep_licensed(none, ["mit"]).isEmpty()
+    with pytest.raises(ValueError, match="MIT"):
+        keep_licensed(none, ["MIT"])
     for templates in ([], [Notice("blank", "...")]):
         with pytest.raises(ValueError, match="templates"):
             scan_licenses(none, templates)
