@@ -15,6 +15,7 @@ from pitchframe.plans import jobs
 from pitchframe.readers import FmReader, SwReader
 from pitchframe.runtime import build_session
 from pitchframe.sources.folder import Manifest
+from pitchframe.sources.inventory import read_inventory, stream_notices
 from pitchframe.sources.landing import (
     FILE_TABLES,
     Landing,
@@ -24,7 +25,7 @@ from pitchframe.sources.landing import (
     stream_table,
 )
 from pitchframe.sources.tables import write_table
-from pitchframe.streaming.base import keep_refreshing
+from pitchframe.streaming.base import follow_notices, keep_refreshing
 from pitchframe.streaming.events import ingest_events, track_marks
 from pitchframe.streaming.lag import watch_event_lag
 from pitchframe.streaming.payloads import maintain_store
@@ -55,7 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "run":
         _run_job(args, _job_options(parser, args))
     elif args.command == "read":
-        landing = Landing.from_folder(build_session(), args.input, manifest_dir=args.manifests)
+        spark = build_session()
+        landing = Landing.from_folder(
+            spark, args.input, manifest_dir=args.manifests, inventory=_inventory(spark, args)
+        )
         landing = _with_settings(landing, args).with_downloads(args.output)
         reader = _READERS[args.feed](landing, args.leagues, args.seasons, store=not args.no_store)
         for name, stored in reader.store(args.output).items():
@@ -74,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--aliases", nargs="+", default=[], help="JSON files of team aliases")
     settings.add_argument("--site", help="what fm links start with, such as https://fm.example")
     settings.add_argument("--manifests", help="where to keep the lists of a folder's files")
+    settings.add_argument("--inventory", help="a Parquet table of the files, in place of a listing")
 
     batch = argparse.ArgumentParser(add_help=False, parents=[settings])
     batch.add_argument("--no-store", action="store_true", help="show the result and write nothing")
@@ -106,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", required=True, help="a folder of tables or a landing folder")
     stream.add_argument("--output", required=True)
     stream.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
+    stream.add_argument(
+        "--notices", help="a folder where notices of new files arrive; the input is never listed"
+    )
     return parser
 
 
@@ -142,9 +150,14 @@ def _with_settings(landing: Landing, args: argparse.Namespace) -> Landing:
     return landing.with_settings(args.registry, args.aliases, args.site)
 
 
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return read_inventory(spark, args.inventory) if args.inventory else None
+
+
 def _run_job(args: argparse.Namespace, options: dict) -> None:
     spark = build_session()
-    landing = _with_settings(Landing.open(spark, args.input, args.manifests), args)
+    landing = Landing.open(spark, args.input, args.manifests, _inventory(spark, args))
+    landing = _with_settings(landing, args)
     if args.responses:
         landing = landing.replacing(raw_responses=read_responses(spark, args.responses))
     if args.complete_logs:
@@ -185,7 +198,13 @@ def _follow_folder(
 ) -> DataFrame:
     manifest_dir = args.manifests or f"{args.output}/{args.stream}.manifests"
     manifest = Manifest(spark, args.input, feed, kind, manifest_dir)
-    manifest.refresh()
-    if args.every:
+    if args.inventory or not args.notices:
+        manifest.refresh(inventory=_inventory(spark, args))
+    if args.notices:
+        following = follow_notices(manifest, stream_notices(spark, args.notices), args.every)
+        if not args.every:
+            following.awaitTermination()
+            spark.streams.resetTerminated()
+    elif args.every:
         keep_refreshing(manifest, args.every)
     return manifest.stream()

@@ -8,6 +8,7 @@ start with a dot are no payloads, so a file can be written under one and then re
 A file system lists a folder only as a whole. So that many tasks can share the work, a kind's files
 may lie in subfolders named `shard={anything}`, nested to any depth. These are no part of a key, and
 if a name is found twice, the deeper file counts. `write_folder` makes such shards by hash.
+A folder of any layout is not listed at all if its store reports its files, as `inventory` tells.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pitchframe.operators.landings import keep_latest
 from pitchframe.runtime import conclude, core_count, materialize, scratch_scope, spread
 from pitchframe.sources import folder_tasks
 from pitchframe.sources.folder_tasks import Opener, file_text
+from pitchframe.sources.inventory import key_prefix, reported_files
+from pitchframe.sources.key_index import KeyIndex
 from pitchframe.sources.tables import Table
 
 # The folder of each kind of payload, below a feed's folder.
@@ -38,6 +41,7 @@ _PLAIN_NAME = r"(?s)(?!shard=|.*\.(page--?[0-9]+|body|key)\z)[^./\x00][^/\x00]*"
 
 _FILES_PER_TASK = 1024
 _FILE = ["feed", "name"]
+_VERSION = [*_FILE, "fetchedAt"]
 _PAYLOAD = ("feed", "fileKey", "pageNo", "kind", "bytes", "body", "fetchedAt")
 
 _MANIFEST = (
@@ -58,11 +62,12 @@ def file_name(kind: Column, key: Column, page: Column) -> Column:
     return F.concat_ws(".page-", F.when(is_plain, key).otherwise(stand_in), page.cast("string"))
 
 
-def write_folder(payloads: DataFrame, root: str, shard_digits: int = 0) -> None:
+def write_folder(payloads: DataFrame, root: str, shard_digits: int = 0) -> DataFrame:
     """Land `payloads` (feed, kind, fileKey, body, fetchedAt, perhaps pageNo), one row per file.
 
     A null body is an empty file. Match and event files are dealt into 16^`shard_digits` shards, two
     digits to a level. A feed that this library does not know gets a folder that no scan reads.
+    Returns a notice of each file written. Using those reads `payloads` once more.
     """
     page = F.col("pageNo") if "pageNo" in payloads.columns else F.lit(None).cast("long")
     name = file_name(F.col("kind"), F.col("fileKey"), page)
@@ -78,19 +83,31 @@ def write_folder(payloads: DataFrame, root: str, shard_digits: int = 0) -> None:
     contents = spread(named).select(key_first, F.unix_micros("fetchedAt"))
     contents = contents.toDF("path", "text", "micros").dropna(subset="path")
     folder_tasks.write_files(contents, folder_tasks.opener_of(payloads.sparkSession, root))
+    return contents.select(
+        F.concat(F.lit(key_prefix(payloads.sparkSession, root)), "path").alias("key"),
+        F.octet_length("text").cast("long").alias("size"),
+        F.timestamp_micros("micros").alias("last_modified_date"),
+    )
 
 
 def scan_payloads(
-    spark: SparkSession, root: str, feed: str | None = None, kind: str | None = None
+    spark: SparkSession,
+    root: str,
+    feed: str | None = None,
+    kind: str | None = None,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """One row per landed file: feed, fileKey, pageNo, kind, bytes, body and fetchedAt.
 
     Each file is read whole, an empty one too, and its modification time is its fetch time. `feed`
     and `kind` decide which folders are listed at all; absent folders give no rows. Only the names
     are listed now. A file is inspected or opened when a plan needs that of it, after its filters.
+
+    With an `inventory`, names, sizes and times come from that, and files that it lacks are not
+    seen. Opening a file that has gone since is an error, so that nothing is lost unnoticed.
     """
     opener = folder_tasks.opener_of(spark, root)
-    listing = conclude(lambda: _with_keys(_listing(spark, opener, feed, kind), opener))
+    listing = conclude(lambda: _with_keys(_listing(spark, root, feed, kind, inventory), opener))
     described = folder_tasks.with_status(_dealt_out(listing), opener)
     return _with_bodies(described, opener)
 
@@ -100,19 +117,21 @@ def scan_event_files(
     root: str,
     leagues: Iterable[str] | None = None,
     manifest_dir: str | None = None,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """The landed event files and the keys that their names carry. No file is opened.
 
     Only the files of `leagues` are asked for their size and time. With a `manifest_dir`, the
-    answers are kept there, and later scans ask only about files that are new to it.
+    answers are kept there, and later scans ask only about files that are new to it. An `inventory`
+    takes the place of the listing and of those questions.
     """
     league = parse_event_key("fileKey")["league"]
     chosen = F.lit(True) if leagues is None else league.isin(*leagues)
     if manifest_dir is None:
-        landed = scan_payloads(spark, root, "sw", "events")
+        landed = scan_payloads(spark, root, "sw", "events", inventory)
     else:
         manifest = Manifest(spark, root, "sw", "events", manifest_dir)
-        manifest.refresh(chosen)
+        manifest.refresh(chosen, inventory)
         landed = manifest.payloads()
     listing = landed.where(chosen).select("fileKey", "fetchedAt", "bytes")
     return listing.withColumns(parse_event_key("fileKey"))
@@ -140,7 +159,8 @@ class Manifest:
     body.
 
     Empty files and any names count. What the table holds is all its state, so a refresh can be
-    stopped anywhere. Only one may run at a time.
+    stopped anywhere. Only one may run at a time. Listings, inventories and notices can be mixed: a
+    daily inventory, for one, makes up for any notice that was lost.
     """
 
     def __init__(
@@ -151,27 +171,44 @@ class Manifest:
         kind: str | None = None,
         manifest_dir: str | None = None,
     ):
-        self.spark, self.feed, self.kind = spark, feed, kind
+        self.spark, self.root, self.feed, self.kind = spark, root, feed, kind
         folder = manifest_dir or f"{root}/.manifests"
         self.table = Table(spark, f"{folder}/{feed or 'all'}_{kind or 'all'}")
         self._opener = folder_tasks.opener_of(spark, root)
 
-    def refresh(self, wanted: Column | bool = True) -> int:
-        """Enter the new landings, or just those whose keys are `wanted`, and count them."""
+    def entries(self) -> DataFrame:
+        """The stored table, which is first created without rows if there is none."""
         if not self.table.exists():
             self.table.replace(self.spark.read.schema(_MANIFEST).parquet())
-        known, is_event_file = self.table.read(), F.col("name").startswith(_FOLDERS["events"])
+        return self.table.read()
+
+    def refresh(self, wanted: Column | bool = True, inventory: DataFrame | None = None) -> int:
+        """Enter the new landings, or just those whose keys are `wanted`, and count them.
+
+        They are found in the `inventory`, or without one by listing the folder.
+        """
+        known = self.entries()
         with scratch_scope(self.spark):
-            listed = _listing(self.spark, self._opener, self.feed, self.kind)
-            unsettled = listed.join(known.where(is_event_file), _FILE, "left_anti")
-            asked = materialize(_with_keys(unsettled, self._opener).where(F.lit(wanted)))
-            if asked.isEmpty():
-                return 0
-            described = materialize(folder_tasks.with_status(_dealt_out(asked), self._opener))
-            present = described.where("fetchedAt IS NOT NULL").select(*known.columns)
-            new = present.join(known.where(~is_event_file), [*_FILE, "fetchedAt"], "left_anti")
-            if count := new.count():
-                self.table.append(new.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
+            listed = _listing(self.spark, self.root, self.feed, self.kind, inventory)
+            return self._append(self._new_entries(listed, known, wanted))
+
+    def take_notices(self, notices: DataFrame) -> int:
+        """Enter the new landings among the files that some `notices` name, and count them.
+
+        Nothing is listed, and the names are looked up in an index of the manifest, so the cost
+        follows the notices and not the folder. Repeating a notice changes nothing. The index is
+        built again if the manifest has changed without it, by a `refresh` or in a crash.
+        """
+        index = KeyIndex(self.spark, f"{self.table.path}.names", _FILE)
+        if not (index.version() and self.table.recall("indexed")):
+            index.rebuild(self.entries().select(_VERSION), "current")
+        with scratch_scope(self.spark):
+            listed = materialize(_listing(self.spark, self.root, self.feed, self.kind, notices))
+            new = self._new_entries(listed, materialize(index.find(listed)))
+            if (count := self._append(new)) and index.version():
+                index.extend(new.select(_VERSION))
+                index.stamp("current")
+        self.table.remember("indexed", True)
         return count
 
     def payloads(self) -> DataFrame:
@@ -192,8 +229,28 @@ class Manifest:
         reader = self.spark.readStream.schema(_MANIFEST).option("maxBytesPerTrigger", batch_bytes)
         return _with_bodies(reader.parquet(self.table.path).repartition(cores), self._opener)
 
+    def _new_entries(
+        self, listed: DataFrame, known: DataFrame, wanted: Column | bool = True
+    ) -> DataFrame:
+        """An entry for each of the `listed` files that is not among the `known` versions."""
+        none, is_event_file = self.entries().limit(0), F.col("name").startswith(_FOLDERS["events"])
+        unsettled = listed.join(known.where(is_event_file), _FILE, "left_anti")
+        asked = materialize(_with_keys(unsettled, self._opener).where(F.lit(wanted)))
+        if asked.isEmpty():
+            return none
+        described = materialize(folder_tasks.with_status(_dealt_out(asked), self._opener))
+        present = described.where("fetchedAt IS NOT NULL").select(none.columns)
+        return present.join(known.where(~is_event_file), _VERSION, "left_anti")
+
+    def _append(self, new: DataFrame) -> int:
+        if count := new.count():
+            self.table.append(new.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
+        return count
+
 
-def _listing(spark: SparkSession, opener: Opener, feed: str | None, kind: str | None) -> DataFrame:
+def _listing(
+    spark: SparkSession, root: str, feed: str | None, kind: str | None, reports: DataFrame | None
+) -> DataFrame:
     """Each file's feed, its `name` below that without shards, its path, and any known status."""
     if feed not in (None, *FEEDS) or kind not in (None, *KINDS):
         raise ValueError(f"Expected a feed in {FEEDS} and a kind in {KINDS}: {feed!r}, {kind!r}.")
@@ -202,7 +259,12 @@ def _listing(spark: SparkSession, opener: Opener, feed: str | None, kind: str |
         for each in ([feed] if feed else FEEDS)
         for folder in ([_FOLDERS[kind]] if kind else _FOLDERS.values())
     ]
-    named = folder_tasks.list_files(spark, opener, folders, SHARD_PREFIX).withColumns(
+    if reports is None:
+        opener = folder_tasks.opener_of(spark, root)
+        found = folder_tasks.list_files(spark, opener, folders, SHARD_PREFIX)
+    else:
+        found = reported_files(reports, root, folders, SHARD_PREFIX)
+    named = found.withColumns(
         {
             "feed": F.substring_index("path", "/", 1),
             "name": F.regexp_replace("path", rf"\A[^/]*/|(?<=/){SHARD_PREFIX}[^/]*/", ""),

@@ -132,7 +132,13 @@ class Landing:
             write_table(self[name], f"{store}.{name}")
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, manifest_dir: str | None = None) -> Landing:
+    def open(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        manifest_dir: str | None = None,
+        inventory: DataFrame | None = None,
+    ) -> Landing:
         """The inputs at a path, be it a payload table, a landing folder or a folder of tables."""
         if isinstance(source, Landing):
             return source
@@ -143,7 +149,7 @@ class Landing:
             settings = {name: materialize(read_table(spark, f"{path}.{name}")) for name in kept}
             return cls.from_payloads(read_table(spark, path)).replacing(**settings)
         if is_landing_folder(spark, path):
-            return cls.from_folder(spark, path, manifest_dir=manifest_dir)
+            return cls.from_folder(spark, path, manifest_dir=manifest_dir, inventory=inventory)
         return cls.from_tables(spark, path)
 
     @classmethod
@@ -163,18 +169,20 @@ class Landing:
         root: str,
         alias_paths: Sequence[str] = (),
         manifest_dir: str | None = None,
+        inventory: DataFrame | None = None,
     ) -> Landing:
         """Inputs that lie as one file per payload below `{root}/fm` and `{root}/sw`.
 
         The default registry applies. Of `alias_paths` later files win and absent ones are skipped.
         With a `manifest_dir`, an event file's size and time are asked for once and then kept there.
+        With the store's `inventory` of its files, no folder is listed.
         """
 
         def scan(feed: str | None, kind: str) -> DataFrame:
             if kind != "events" or manifest_dir is None:
-                return scan_payloads(spark, root, feed, kind)
+                return scan_payloads(spark, root, feed, kind, inventory)
             manifest = Manifest(spark, root, feed, kind, manifest_dir)
-            manifest.refresh()
+            manifest.refresh(inventory=inventory)
             return manifest.payloads()
 
         return cls(spark, partial(_from_payloads, spark, scan, alias_paths))

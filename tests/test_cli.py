@@ -8,12 +8,14 @@ import pytest
 
 from pitchframe import cli, read_table
 from pitchframe.plans import jobs
+from pitchframe.sources.inventory import key_prefix
 from tests.builders import (
     CROWN,
     CUP,
     event_file,
     event_file_key,
     fm_record,
+    frame,
     sw_page,
     sw_record,
     write_rows,
@@ -101,6 +103,19 @@ def test_a_stream_follows_a_landing_folder(run, spark, tmp_path):
     assert rows(read_table(spark, tmp_path / "marks"), "league", "files") == [(CROWN, 1)]
 
 
+def test_an_inventory_and_notices_take_the_place_of_a_listing(run, spark, tmp_path):
+    (tmp_path / "in/sw/events").mkdir(parents=True)
+    for source in ("inventory", "notices", "unread"):
+        (tmp_path / "in/sw" / event_file_key(source)).touch()
+        key = key_prefix(spark, tmp_path / "in/sw") + event_file_key(source)
+        frame(spark, "key STRING", (key,)).write.parquet(f"{tmp_path}/{source}")
+    given = "--input", tmp_path / "in", "--inventory", tmp_path / "inventory", "--output", tmp_path
+    run("run", "event_file_manifest", *given)
+    assert rows(read_table(spark, tmp_path / "event_file_manifest"), "matchId") == [("inventory",)]
+    run("stream", "marks", *given, "--notices", tmp_path / "notices")
+    assert rows(read_table(spark, tmp_path / "marks"), "league", "files") == [(CROWN, 2)]
+
+
 def test_streams_follow_several_kinds_of_file_in_a_folder(run, spark, tmp_path):
     _, season, _, page, _ = sw_page(1, [sw_record("m1"), sw_record("m2")])
     for key, document in ((season, page), (event_file_key("m1"), {})):
