@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, read a landing folder, or start a stream."""
+"""The command line: list or run jobs, read a landing folder, start a stream, compact tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchframe.plans import jobs
 from pitchframe.readers import FmReader, SwReader
 from pitchframe.runtime import build_session
+from pitchframe.sources.compaction import SMALL_PART_BYTES, compact
 from pitchframe.sources.folder import Manifest
 from pitchframe.sources.inventory import read_inventory, stream_notices
 from pitchframe.sources.landing import (
@@ -24,7 +25,7 @@ from pitchframe.sources.landing import (
     read_responses,
     stream_table,
 )
-from pitchframe.sources.tables import write_table
+from pitchframe.sources.tables import Table, write_table
 from pitchframe.streaming.base import follow_notices, keep_refreshing
 from pitchframe.streaming.events import ingest_events, track_marks
 from pitchframe.streaming.lag import watch_event_lag
@@ -64,6 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         reader = _READERS[args.feed](landing, args.leagues, args.seasons, store=not args.no_store)
         for name, stored in reader.store(args.output).items():
             print(f"{name}: {stored.count()} rows")
+    elif args.command == "compact":
+        spark = build_session()
+        for path in args.tables:
+            print(f"{path}: {compact(Table.open(spark, path), args.small_bytes)} partitions merged")
     else:
         _run_stream(build_session(), parser, args)
 
@@ -114,6 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--notices", help="a folder where notices of new files arrive; the input is never listed"
     )
+
+    merge = commands.add_parser("compact", help="merge the small parts of stored tables")
+    merge.add_argument("tables", nargs="+", help="partitioned tables that no job is writing to")
+    merge.add_argument(
+        "--small-bytes", type=int, default=SMALL_PART_BYTES, help="the mean size of parts to merge"
+    )
     return parser
 
 

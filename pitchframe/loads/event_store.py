@@ -10,6 +10,7 @@ from pitchframe.operators.events import EVENT_LIST
 from pitchframe.operators.landings import unseen_files
 from pitchframe.readers import SwReader
 from pitchframe.runtime import materialize, scratch_scope
+from pitchframe.sources.compaction import SMALL_PART_BYTES, compact
 from pitchframe.sources.tables import Table
 
 _FILE = ("league", "fileKey", "matchDate")
@@ -51,6 +52,11 @@ class EventStore:
             if (new := unseen_files(chosen, self.ledger().select("fileKey"))) is not None:
                 self._append(new)
 
+    def compact(self, small_bytes: int = SMALL_PART_BYTES) -> None:
+        """Merge the small parts that loads have left. The next load need not count them again."""
+        if compact(self.table, small_bytes) and self._ledger.exists():
+            self._ledger.replace(self.ledger().hint("rebalance"))
+
     def _append(self, files: DataFrame) -> None:
         events = F.zeroifnull(list_length("body", EVENT_LIST)).cast("long").alias("events")
         entries = materialize(files.select(*_FILE, events))

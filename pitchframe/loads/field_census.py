@@ -10,13 +10,12 @@ from pitchframe.operators.landings import unseen_files
 from pitchframe.operators.open_schema import Steps, field_kinds, json_type, typed_fields
 from pitchframe.operators.reshape import union_batches
 from pitchframe.runtime import scratch_scope
+from pitchframe.sources.compaction import LogSummary
 from pitchframe.sources.tables import BatchLog
 
 # The `part` of an entry tells whether it records a field or a file.
-_ENTRY = (
-    "league STRING, steps STRING, path STRING, kind STRING, fileKey STRING, fetchedAt TIMESTAMP,"
-    " part STRING"
-)
+_FIELD = "league STRING, steps STRING, path STRING, kind STRING, fetchedAt TIMESTAMP, part STRING"
+_FILE = "fileKey STRING, fetchedAt TIMESTAMP"
 _VERSION = ["fileKey", "fetchedAt"]
 
 
@@ -26,30 +25,37 @@ class FieldCensus:
     Kinds merge as sets, so neither batching nor order matters. A batch's files and findings are
     committed together. A file that is fetched again is searched again, and what its earlier version
     had stays on record, so no column ever disappears.
+
+    Files are looked up by key and fields come from a summary, so neither opens all earlier batches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._log = BatchLog(spark, path, ["part"])
+        self._fields = LogSummary(self._log, _FIELD, _earliest_uses)
 
     def update(self, files: DataFrame) -> None:
         """Search those of some event `files`, with their match keys, that are new to the census."""
         with scratch_scope(files.sparkSession):
-            new = unseen_files(files, self._read("files").select(*_VERSION))
+            searched = self._log.rows_with(files.select("fileKey"), _FILE)
+            new = unseen_files(files, searched.select(*_VERSION))
             if new is not None:
                 found = field_kinds(new).selectExpr("*", "'fields' AS part")
                 self._log.append(union_batches(found, new.selectExpr(*_VERSION, "'files' AS part")))
+        self._fields.catch_up()
 
     def fields(self, files: DataFrame) -> dict[Steps, DataType]:
         """The typed fields of the leagues of `files`, after an `update` with them."""
         self.update(files)
         leagues = files.select("league").distinct()
-        return typed_fields(self._read("fields").join(leagues, "league", "left_semi"))
+        return typed_fields(self._fields.read().join(leagues, "league", "left_semi"))
 
     def first_uses(self) -> DataFrame:
         """Per league, dotted path and JSON type: when the first file with it was fetched."""
-        named = self._read("fields").where("path IS NOT NULL")
+        named = self._fields.read().where("path IS NOT NULL")
         uses = named.groupBy("league", "path", F.expr(f"{json_type('kind')} AS jsonType"))
         return uses.agg(F.min("fetchedAt").alias("firstFetchedAt"))
 
-    def _read(self, part: str) -> DataFrame:
-        return self._log.read(_ENTRY).where(f"part = '{part}'")
+
+def _earliest_uses(entries: DataFrame) -> DataFrame:
+    uses = entries.where("part = 'fields'").groupBy("league", "steps", "path", "kind", "part")
+    return uses.agg(F.min("fetchedAt").alias("fetchedAt"))

@@ -17,6 +17,7 @@ from pitchframe.operators.open_schema import schema_profile
 from pitchframe.operators.registry import Selection
 from pitchframe.readers import SwReader
 from pitchframe.runtime import output_folder
+from pitchframe.sources.compaction import SMALL_PART_BYTES
 from pitchframe.sources.landing import Landing
 
 # The fetch times at which a long history is cut, so that it is committed in parts.
@@ -109,16 +110,40 @@ def event_file_ledger(
 
     `latestDate` is the mark of the file's league. Both figures are kept beside the table.
     """
-    out_dir = output_folder(spark, out_dir)
-    landing = Landing.open(spark, data_dir).with_downloads(out_dir)
-    store = EventStore(SwReader(landing), out_dir)
-    for batch in cut_by_fetch_time(landing["event_files"], batch_ends):
-        store.add(batch)
+    store = _loaded_store(spark, data_dir, out_dir, batch_ends)
     return with_marks(store.ledger(), store.marks())
 
 
+def compacted_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_ends: Sequence[datetime] = BATCH_ENDS,
+    small_bytes: int = SMALL_PART_BYTES,
+) -> DataFrame:
+    """Append newly landed files to the stored `events`, merge its small parts, and return it.
+
+    Every load adds a part to each league that it touches. A league is rewritten only if its parts
+    have under `small_bytes` on average.
+    """
+    store = _loaded_store(spark, data_dir, out_dir, batch_ends)
+    store.compact(small_bytes)
+    return store.table.read().drop("event")
+
+
 def event_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed event files with the keys in their names and their league's high-water mark."""
     manifest = event_manifest(Landing.open(spark, data_dir)["event_files"])
     marked = with_marks(manifest, high_water_marks(manifest))
     return marked.select("fileKey", "league", "matchDate", "match", "matchId", "latestDate")
+
+
+def _loaded_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None, batch_ends: Sequence[datetime]
+) -> EventStore:
+    out_dir = output_folder(spark, out_dir)
+    landing = Landing.open(spark, data_dir).with_downloads(out_dir)
+    store = EventStore(SwReader(landing), out_dir)
+    for batch in cut_by_fetch_time(landing["event_files"], batch_ends):
+        store.add(batch)
+    return store

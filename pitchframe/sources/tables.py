@@ -199,6 +199,17 @@ class Table:
         touched = self._locate(rows.select(*keys), rows)
         self._revise(touched, lambda old: combine(old.unionByName(rows)))
 
+    def repack(self, folders: Sequence[str]) -> None:
+        """Write the rows in some partitions' folders again, in as few parts as their size allows.
+
+        No row changes, so indexes and remembered values stay valid.
+        """
+        self._recover()
+        version = self._version()
+        rows = self._load(files.existing(self.spark, folders), basePath=self.path)
+        Table(self.spark, self.path, self.partition_by, self.file_format).replace(rows)
+        files.write_text(self.spark, f"{self.path}/_version", version)
+
     def _recover(self) -> None:
         self.check_layout()
         self._publish_pending()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchframe.functions.values import utc_hour
 from pitchframe.operators.extract import extract_payloads, with_outcome
 from pitchframe.runtime import as_lookup
+from pitchframe.sources.compaction import LogSummary
 from pitchframe.sources.tables import BatchLog
 from pitchframe.streaming.base import start_batches
 
@@ -45,16 +46,26 @@ def apply_responses(out_dir: str, responses: DataFrame, batch: int) -> None:
         F.expr("count(error) AS rejected"),
         F.expr("coalesce(sum(items), 0) AS items"),
     )
-    BatchLog(spark, f"{out_dir}/hourly").append(counts, batch)
+    hourly = _hourly_counts(spark, out_dir)
+    hourly.log.append(counts, batch)
+    hourly.catch_up()
 
 
 def hourly_failure_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per feed and UTC hour: the responses so far, accepted and rejected, and their items."""
-    counts = BatchLog(spark, f"{out_dir}/hourly").read(_HOURLY)
-    return counts.groupBy("feed", "hourStart").agg(
-        F.expr("sum(responses) AS responses"),
-        F.expr("sum(responses - rejected) AS accepted"),
-        F.expr("sum(rejected) AS rejected"),
-        F.expr("sum(rejected) / sum(responses) AS rejectRate"),
-        F.expr("sum(items) AS items"),
+    """Per feed and UTC hour: the responses so far, accepted and rejected, and their items.
+
+    It reads a bounded number of batches, however long the stream has run, and can run beside it.
+    """
+    counts = _hourly_counts(spark, out_dir).read()
+    return counts.selectExpr(
+        *("feed", "hourStart", "responses", "responses - rejected AS accepted", "rejected"),
+        *("rejected / responses AS rejectRate", "items"),
     )
+
+
+def _hourly_counts(spark: SparkSession, out_dir: str) -> LogSummary:
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("responses", "rejected", "items"))
+        return counts.groupBy("feed", "hourStart").agg(*totals)
+
+    return LogSummary(BatchLog(spark, f"{out_dir}/hourly"), _HOURLY, add_up)
