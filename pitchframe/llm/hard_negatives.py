@@ -3,7 +3,7 @@
 Vectors are kept by dimension, in blocks. An anchor reads a block's dimensions a few at a time,
 those where it is largest first. The least and the most that the unread dimensions can add then
 bound every row's score, and rows that cannot be among the best of any score window leave the
-candidate bitmap.
+candidate bitmap. Whole columns are read while that is dense, and single values once it is sparse.
 
 One scan finds the positives, in a window without limits. A second finds the negatives, in one
 window per positive. Each takes the blocks in waves of growing size, and the rows found so far
@@ -43,6 +43,9 @@ ScoreWindow = tuple[float, float]
 _ANY_SCORE = (-math.inf, math.inf)
 _DIMENSIONS_PER_STEP = 8
 
+# Picking a value out of a column costs about as much as reading this many in a row.
+_COST_OF_PICKING = 4
+
 # The blocks of the first wave, and the factor by which each further wave multiplies those read.
 _WAVE_GROWTH = 8
 
@@ -204,16 +207,19 @@ class ColumnBlock:
         windows = [(max(low, least), min(high, most)) for low, high in windows]
         reachable = {(low, high) for low, high in windows if low <= high}
 
-        rows = np.flatnonzero(candidates & bool(reachable))
+        rows, alive = np.arange(len(self.ids)), candidates & bool(reachable)
         sums = exactly(np.zeros(len(rows)))
         for start in range(0, len(order), _DIMENSIONS_PER_STEP):
+            if _COST_OF_PICKING * np.count_nonzero(alive) < len(self.ids):
+                kept = np.flatnonzero(alive)
+                rows, sums, alive = rows[kept], sums[kept], alive[kept]
             if not len(rows):
                 break
             step = slice(start, start + _DIMENSIONS_PER_STEP)
             sums += weights[step] @ exactly(self.read(order[step], rows))
             unread = map(int, contributions[:, step.stop :].sum(axis=1))
-            alive = _still_candidates(sums, *unread, reachable, k)
-            rows, sums = rows[alive], sums[alive]
+            alive = _still_candidates(sums, alive, *unread, reachable, k)
+        rows, sums = rows[alive], sums[alive]
 
         def best(low: int, high: int) -> list[tuple[int, int]]:
             inside = np.flatnonzero((low <= sums) & (sums <= high))
@@ -223,24 +229,41 @@ class ColumnBlock:
         return [best(*window) if window in reachable else [] for window in windows]
 
     def read(self, dimensions: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The values of some rows in some dimensions."""
+        """The values of some rows, which ascend, in some dimensions."""
+        if len(rows) == len(self.ids):
+            return self.columns[dimensions]
         return np.stack([self.columns[dimension].take(rows) for dimension in dimensions])
 
 
 def _still_candidates(
-    sums: np.ndarray, least: int, most: int, windows: set[ScoreWindow], k: int
+    sums: np.ndarray, alive: np.ndarray, least: int, most: int, windows: set[ScoreWindow], k: int
 ) -> np.ndarray:
-    """Which rows can be among the `k` best of a window, if each gains `least` to `most` more.
+    """Which `alive` rows can be among a window's `k` best, if each gains `least` to `most` more.
 
     Once `k` rows are sure to end inside a window, its lower end rises to the least they can score.
     """
-    alive = np.zeros(len(sums), bool)
+    promising = []
     for low, high in windows:
-        sure = sums[(sums >= low - least) & (sums <= high - most)]
-        if len(sure) >= k:
-            low = int(np.partition(sure, -k)[-k]) + least
-        alive |= (sums >= low - most) & (sums <= high - least)
-    return alive
+        if most - least <= high - low:
+            sure = sums[alive & (sums >= low - least) & (sums <= high - most)]
+            if len(sure) >= k:
+                low = int(np.partition(sure, -k)[-k]) + least
+        promising.append((low - most, high - least))
+    within_reach = np.zeros(len(sums), bool)
+    for low, high in _united(promising):
+        within_reach |= (sums >= low) & (sums <= high)
+    return alive & within_reach
+
+
+def _united(windows: Sequence[ScoreWindow]) -> list[ScoreWindow]:
+    """The same scores, in windows that do not overlap."""
+    united = []
+    for low, high in sorted(windows):
+        if united and low <= united[-1][1]:
+            united[-1] = united[-1][0], max(united[-1][1], high)
+        else:
+            united.append((low, high))
+    return united
 
 
 def _exact_form(weights: np.ndarray, extremes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

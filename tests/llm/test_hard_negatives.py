@@ -70,6 +70,20 @@ def test_large_dimensions_are_read_first_and_spare_most_of_the_others(monkeypatc
     assert sum(len(dimensions) * len(alive) for dimensions, alive in reads) < 4000 * 64 / 4
 
 
+@pytest.mark.parametrize("share", [0.0, 0.05, 0.3, 1.0])
+def test_rows_outside_a_dense_or_sparse_bitmap_never_displace_a_candidate(share):
+    chance = np.random.default_rng(3)
+    values, weights = chance.integers(-50, 51, (2000, 40)), chance.integers(-9, 10, 40) ** 3
+    scores = values @ weights
+    candidates = np.argsort(np.argsort(scores)) < share * len(scores)
+    windows = [(-math.inf, math.inf), (-90_000, -60_000), (-80_000, -70_000), (-20_000, 10_000)]
+    for wanted in (windows[:1], windows[1:]):
+        found = block_of(values).best_in_windows(weights.astype(float), candidates, wanted, 3)
+        for (low, high), best in zip(wanted, found, strict=True):
+            inside = np.flatnonzero(candidates & (low <= scores) & (scores <= high))
+            assert best == sorted(zip(inside, scores[inside]), key=lambda row: -row[1])[:3]
+
+
 @pytest.mark.parametrize("sizes", [{}, {"block_rows": 70, "anchor_rows": 20}], ids=["whole", "cut"])
 def test_triplets_equal_brute_force_on_odd_rows(spark, monkeypatch, sizes):
     monkeypatch.setattr(hard_negatives, "_WAVE_GROWTH", 3)
