@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.values import ColumnOrName, instant
 from pitchframe.operators.groups import split_by_size
 from pitchframe.operators.scans import can_choose_at_scan, choose_at_scan
-from pitchframe.runtime import as_lookup
+from pitchframe.runtime import as_lookup, concurrently
 
 FILE_IDENTITY = ("feed", "fileKey", "pageNo")
 LANDING_ORDER = ("fetchedAt", "landingId")
@@ -97,13 +97,17 @@ def attach_by_season(matches: DataFrame, landings: DataFrame) -> DataFrame:
     """
     if can_choose_at_scan(landings):
         landings = choose_at_scan(landings, current_landings)
-    usual, crowded = split_by_size(matches, "fileKey")
     season = F.substring_index("fileKey", "_", 2).alias("shelf")
     parts = F.ceil(F.count("*") / _DOCUMENTS_PER_PART).alias("parts")
+    (usual, crowded), shelves = concurrently(
+        matches.sparkSession,
+        lambda: split_by_size(matches, "fileKey"),
+        lambda: as_lookup(matches.groupBy(season).agg(parts)),
+    )
     stacked = landings.select("fileKey", *LANDING_ORDER, "body").unionByName(
         usual.selectExpr("fileKey", "struct(*) AS parent"), allowMissingColumns=True
     )
-    placed = stacked.select("*", season).join(as_lookup(usual.groupBy(season).agg(parts)), "shelf")
+    placed = stacked.select("*", season).join(shelves, "shelf")
     placed = placed.withColumn("part", F.expr("pmod(xxhash64(fileKey), parts)"))
     per_file = Window.partitionBy("shelf", "part", "fileKey")
     newest_first = per_file.orderBy(*map(F.desc, LANDING_ORDER))

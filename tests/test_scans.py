@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from pitchframe import FmReader, Landing, SwReader
+from pitchframe.loads.payloads import current_files
 from pitchframe.operators.extract import extract_payloads
 from pitchframe.operators.landings import current_landings
 from pitchframe.operators.scans import choose_at_scan
 from pitchframe.runtime import MAX_LOOKUP_BYTES, MIN_BYTES_PER_CORE, scratch_scope
 from pitchframe.sources.folder_tasks import is_reachable
+from tests.builders import day, frame, write_tables
 from tests.compare import assert_same_rows, rows
 from tests.work import measured
 
@@ -100,3 +102,27 @@ def test_copies_of_responses_are_dropped_for_a_shuffle_of_their_ids(spark, at_sc
 
     (in_place, few_bytes), (shuffled, many_bytes) = extract(at_scale), extract(spark)
     assert in_place == shuffled and few_bytes < 0.04 * many_bytes
+
+
+def test_the_current_files_are_gathered_without_moving_their_bodies(spark, at_scale, large_tables):
+    def gather(session) -> tuple[list, int]:
+        files = current_files(Landing.open(session, large_tables))
+        with measured(session) as work:
+            found = rows(files.selectExpr("feed", "fileKey", "pageNo", "landingId", "md5(body)"))
+        return found, work.bytes_shuffled
+
+    (in_place, few_bytes), (shuffled, many_bytes) = gather(at_scale), gather(spark)
+    assert_same_rows(in_place, shuffled)
+    assert few_bytes < 0.05 * many_bytes
+
+
+def test_a_file_that_two_tables_have_counts_once_in_its_latest_version(spark, tmp_path):
+    schema = "landingId BIGINT, fileKey STRING, body STRING, fetchedAt TIMESTAMP"
+    keys = "older", "tied", "newer"
+    matches = frame(spark, schema, *((1, key, "match", day(n)) for n, key in enumerate(keys)))
+    leagues = frame(spark, schema, *((1, key, "league", day(1)) for key in keys))
+    landing = Landing.open(spark, write_tables(tmp_path)).replacing(
+        match_files=matches, league_files=leagues.selectExpr("*", "'fm' AS feed")
+    )
+    found = current_files(landing).where(f"fileKey IN {keys}")
+    assert_same_rows(rows(found, "fileKey", "body"), list(zip(keys, ["league", "match", "match"])))
