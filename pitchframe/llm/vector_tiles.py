@@ -1,17 +1,19 @@
 """What the exact vector searches share: integer vectors, tiles of work, and scores of any size.
 
-An index has one row per block of vectors. Queries come in batches, and a block meets a batch in one
-task, a tile. Neither side is broadcast.
+An index has one row per block of vectors, and queries come in batches. Some blocks meet as many
+batches in one task, a tile, so each copy that is shuffled is used many times. Neither side is
+broadcast.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -19,6 +21,9 @@ from pyspark.sql.types import DataType
 from pitchframe.llm.tasks import lists_as_matrix, map_batches
 from pitchframe.runtime import core_count, materialize
 
+_TILE_BYTES = 64 << 20
+_LEAST_TILES_PER_CORE, _MOST_TASKS_PER_CORE = 4, 64
+
 
 def scaled_vectors(vectors: DataFrame, scale: float, *carried: Column) -> DataFrame:
     """The `id` and `scaled` embedding of each row that has both, with all components finite."""
@@ -88,24 +93,45 @@ def search_tiles(
     """
     blocks, cores = (index.agg(F.max("block")).first()[0] or 0) + 1, core_count(index)
     batches = max(math.ceil(queries.count() / batch_rows), math.ceil(cores / blocks))
+    side = _tile_side(index, queries, blocks, batches)
+    across, down = math.ceil(blocks / side), math.ceil(batches / side)
+    tasks = min(across * down, _MOST_TASKS_PER_CORE * cores)
     columns = to_arrow_schema(DataType.fromDDL(schema))
 
-    def search_tile(block: pa.Table, batch: pa.Table) -> pa.Table:
-        found = list(search(block, batch)) if len(block) and len(batch) else []
-        return pa.table(list(map(list, zip(*found))), columns) if found else columns.empty_table()
-
-    def in_tiles(rows: DataFrame, **places: Column) -> GroupedData:
-        # The rows are few for the work in them, so Spark must not merge their partitions by size.
-        placed = rows.withColumns(places).withColumn("tile", F.expr(f"batch * {blocks}L + block"))
-        return placed.repartition(min(blocks * batches, 64 * cores), "tile").groupBy("tile")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    tiles = in_tiles(index, batch=every(batches)).cogroup(
-        in_tiles(queries, block=every(blocks), batch=F.pmod(F.xxhash64("query"), F.lit(batches)))
+    def search_tile(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(received)
+        sides = tile["stored"].drop_null(), tile["asked"].drop_null()
+        if not all(map(len, sides)):
+            return
+        stored, asked = map(pa.Table.from_struct_array, sides)
+        size = math.ceil(len(asked) / max(round(len(asked) / batch_rows), 1))
+        for block, first in product(range(len(stored)), range(0, len(asked), size)):
+            if found := list(search(stored.slice(block, 1), asked.slice(first, size))):
+                yield pa.record_batch(list(map(list, zip(*found))), schema=columns)
+
+    def copies(rows: DataFrame, name: str, first: str, count: int, step: int) -> DataFrame:
+        tiles = f"sequence({first}, {first} + {(count - 1) * step}L, {step}L)"
+        return rows.selectExpr(f"explode({tiles}) AS tile", f"struct(*) AS {name}")
+
+    placed = copies(index, "stored", f"block % {across}L", down, across).unionByName(
+        copies(queries, "asked", f"pmod(xxhash64(query), {down}) * {across}", across, 1),
+        allowMissingColumns=True,
     )
-    return tiles.applyInArrow(search_tile, schema)
+    # Tiles are few for the work in them, so they go to the tasks in turn and not by size or hash.
+    dealt = placed.withColumn("task", F.expr(f"int(tile % {tasks})")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "tile").applyInArrow(search_tile, schema)
+
+
+def _tile_side(index: DataFrame, queries: DataFrame, blocks: int, batches: int) -> int:
+    """How many blocks, and as many batches, fit a task's memory and leave work for every core."""
+    affordable = math.isqrt(blocks * batches // (_LEAST_TILES_PER_CORE * core_count(index)))
+    if affordable < 2:
+        return 1
+    size = F.octet_length(F.to_json(F.struct("*")))
+    [block_bytes], [query_bytes] = index.agg(F.max(size)).first(), queries.agg(F.sum(size)).first()
+    # A component takes at least four bytes as JSON, and eight in a task.
+    pair_bytes = (block_bytes or 1) + 2 * (query_bytes or 0) // batches
+    return max(min(affordable, _TILE_BYTES // pair_bytes), 1)
 
 
 def best_hits(hits: DataFrame, k: int, *group: str) -> DataFrame:

@@ -10,12 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchframe.llm import hard_negatives, mine_hard_negatives
+from pitchframe.llm import hard_negatives, mine_hard_negatives, vector_tiles
 from pitchframe.llm.hard_negatives import ColumnBlock
 from pitchframe.llm.vector_tiles import search_tiles
 from pitchframe.runtime import materialize
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import BROKEN, HUGE, as_long, embeddings, is_finite, singles
+from tests.work import measured
 
 
 def plain_triplets(data, is_anchor):
@@ -117,6 +118,23 @@ def test_later_waves_return_few_rows_although_a_third_of_all_are_copies(spark, m
         assert third < second < first / 2
 
 
+def test_larger_tiles_give_the_same_triplets_for_a_fraction_of_the_shuffle(spark, monkeypatch):
+    normal = singles(np.random.default_rng(4).normal(0, 0.2, (1200, 64)))
+    data = [(vec_id, vector, vec_id // 2) for vec_id, vector in enumerate(normal)]
+    table, expected = embeddings(spark, data), list(plain_triplets(data, lambda id_: id_ % 30 == 0))
+    monkeypatch.setattr(vector_tiles, "core_count", lambda _: 1)
+
+    def bytes_shuffled(tile_bytes: int) -> int:
+        monkeypatch.setattr(vector_tiles, "_TILE_BYTES", tile_bytes)
+        anchors = table.where("vec_id % 30 = 0")
+        found = mine_hard_negatives(table, anchors, block_rows=180, anchor_rows=1)
+        with measured(spark) as work:
+            assert_same_rows(rows(found), expected)
+        return work.bytes_shuffled
+
+    assert expected and 4 * bytes_shuffled(1 << 20) < bytes_shuffled(1)
+
+
 def test_both_ends_of_the_window_count_and_a_positive_below_zero_has_none(spark):
     others = [(10 + at, [float(score)], 1) for at, score in enumerate([96, 95, 50, 49, -60])]
     table = embeddings(spark, [(0, [1.0], 0), (1, [100.0], 0), (2, [-100.0], 0), *others])
