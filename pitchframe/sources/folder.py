@@ -174,6 +174,7 @@ class Manifest:
         self.spark, self.root, self.feed, self.kind = spark, root, feed, kind
         folder = manifest_dir or f"{root}/.manifests"
         self.table = Table(spark, f"{folder}/{feed or 'all'}_{kind or 'all'}")
+        self._index = KeyIndex(spark, f"{self.table.path}.names", _FILE)
         self._opener = folder_tasks.opener_of(spark, root)
 
     def entries(self) -> DataFrame:
@@ -196,20 +197,15 @@ class Manifest:
         """Enter the new landings among the files that some `notices` name, and count them.
 
         Nothing is listed, and the names are looked up in an index of the manifest, so the cost
-        follows the notices and not the folder. Repeating a notice changes nothing. The index is
-        built again if the manifest has changed without it, by a `refresh` or in a crash.
+        follows the notices and not the folder. Repeating a notice changes nothing. A `refresh`
+        keeps that index current too. It is built again after a crash, or when its buckets are full.
         """
-        index = KeyIndex(self.spark, f"{self.table.path}.names", _FILE)
-        if not (index.version() and self.table.recall("indexed")):
-            index.rebuild(self.entries().select(_VERSION), "current")
+        if not self._is_indexed():
+            self._index.rebuild(self.entries().select(_VERSION), "current")
+            self.table.remember("indexed", True)
         with scratch_scope(self.spark):
             listed = materialize(_listing(self.spark, self.root, self.feed, self.kind, notices))
-            new = self._new_entries(listed, materialize(index.find(listed)))
-            if (count := self._append(new)) and index.version():
-                index.extend(new.select(_VERSION))
-                index.stamp("current")
-        self.table.remember("indexed", True)
-        return count
+            return self._append(self._new_entries(listed, materialize(self._index.find(listed))))
 
     def payloads(self) -> DataFrame:
         """The files entered so far, once each, with the columns of `scan_payloads`."""
@@ -244,9 +240,17 @@ class Manifest:
 
     def _append(self, new: DataFrame) -> int:
         if count := new.count():
+            was_indexed = self._is_indexed()
             self.table.append(new.repartition(math.ceil(count / _FILES_PER_MANIFEST_PART)))
+            if was_indexed:
+                self._index.extend(new.select(_VERSION))
+                self._index.stamp("current")
+                self.table.remember("indexed", True)
         return count
 
+    def _is_indexed(self) -> bool:
+        return bool(self._index.version() and self.table.recall("indexed"))
+
 
 def _listing(
     spark: SparkSession, root: str, feed: str | None, kind: str | None, reports: DataFrame | None

@@ -106,6 +106,14 @@ def test_a_landing_is_entered_once_whatever_reports_it_and_despite_a_crash(spark
     assert sorted(rows(manifest.entries(), "name")) == list(zip(names))
 
 
+def test_an_inventory_between_notices_keeps_the_index_current(spark, tmp_path, monkeypatch):
+    manifest, catalogue = Manifest(spark, tmp_path), "sw/leagues.json"
+    assert manifest.take_notices(reports(spark, tmp_path, (catalogue, 1, day(1), None))) == 1
+    monkeypatch.setattr(KeyIndex, "rebuild", lambda *_: pytest.fail("The index was built again."))
+    later = reports(spark, tmp_path, (catalogue, 1, day(2), None), ("sw/events/a", 1, day(2), None))
+    assert (manifest.refresh(inventory=later), manifest.take_notices(later)) == (2, 0)
+
+
 def test_notices_cost_the_same_in_a_folder_of_ten_times_the_files(spark, tmp_path):
     def landed(start: int, end: int):
         key = F.concat(F.lit(key_prefix(spark, tmp_path / "sw/events")), "id").alias("key")
