@@ -6,6 +6,8 @@ import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextmanager
 def measured(spark):
@@ -19,6 +21,16 @@ def measured(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(id_) for id_ in {id_ for job in jobs for id_ in job.stageIds}]
+    stages = list(_recorded_stages(store, {id_ for job in jobs for id_ in job.stageIds}))
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def _recorded_stages(store, ids: set[int]):
+    """Spark keeps 1,000 stages, and first forgets those that it skipped, which did no work."""
+    for id_ in ids:
+        try:
+            yield store.lastStageAttempt(id_)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
