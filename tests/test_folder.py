@@ -18,6 +18,7 @@ from pitchframe.operators.landings import current_landings, cut_by_fetch_time
 from pitchframe.operators.matches import CORE_COLUMNS
 from pitchframe.plans import jobs
 from pitchframe.plans.definitions import definition
+from pitchframe.runtime import MIN_BYTES_PER_CORE
 from pitchframe.sources import folder_tasks
 from pitchframe.sources.folder import (
     Manifest,
@@ -26,10 +27,11 @@ from pitchframe.sources.folder import (
     stream_payloads,
     write_folder,
 )
+from pitchframe.sources.inventory import key_prefix
 from pitchframe.sources.landing import as_landings
 from pitchframe.sources.tables import Table
 from pitchframe.streaming import events
-from pitchframe.streaming.base import keep_refreshing
+from pitchframe.streaming.base import keep_refreshing, start
 from pitchframe.streaming.payloads import maintain_store
 from pitchframe.streaming.schedule import maintain_schedule
 from pitchframe.streaming.standings import maintain_standings
@@ -45,6 +47,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.crashes import crash
+from tests.work import measured
 
 SEASON = "seasons/AVL-Crown League_2024.html"
 LONG_SEASON = f"seasons/AVL-{'Très ' * 60}Long/League_2024.html"
@@ -272,3 +275,41 @@ def test_jobs_read_the_streamed_store_in_place_of_the_folder(spark, odd_tables,
     for job in ("fm_schedule", "sw_events"):
         found = jobs()[job](spark, tmp_path / "payload_store", store=False)
         assert_matches_sql(found, odd_tables, definition(job))
+
+
+def test_a_backlog_of_many_manifest_parts_is_one_batch(spark, tmp_path):
+    manifest, count = Manifest(spark, tmp_path / "landed"), 70_000
+    folder = key_prefix(spark, tmp_path / "landed/sw/seasons")
+    inventory = spark.range(count).select(
+        F.concat(F.lit(folder), F.expr("sha2(string(id), 256)")).alias("key"),
+        F.lit(1).alias("size"),
+        F.lit(day(1)).alias("last_modified_date"),
+    )
+    assert manifest.refresh(inventory=inventory) == count
+    sizes, writer = [], manifest.stream().select("fileKey").writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    start(writer, tmp_path / "sizes", every=None).awaitTermination()
+    assert sizes == [count]
+
+
+def test_the_store_shuffles_the_latest_bodies_once_and_no_others(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MIN_BYTES_PER_CORE, "0")
+    store = PayloadStore(session, tmp_path / "store")
+
+    def pages(first: int, end: int, second: int):
+        noise = f"transform(sequence(1, 500), n -> sha2(concat(id, ' ', n, ' {second}'), 256))"
+        return session.range(first, end).selectExpr(
+            *("'sw' AS feed", f"'{SEASON}' AS fileKey", "id AS pageNo", "'season' AS kind"),
+            *(f"timestamp_seconds({second}) AS fetchedAt", f"array_join({noise}, '') AS body"),
+        )
+
+    with measured(session) as work:
+        store.land_files(pages(0, 50, 1).union(pages(0, 50, 2)))
+    assert work.bytes_shuffled < 1.2 * 50 * 500 * 64
+    store.land_files(pages(0, 10, 1).union(pages(40, 60, 3)))
+    spans = [(0, 40, 2, "inserted"), (40, 50, 3, "replaced"), (50, 60, 3, "inserted")]
+    expected = [
+        (*row, action) for *span, action in spans for row in rows(pages(*span), "pageNo", "body")
+    ]
+    assert_same_rows(rows(store.table.read(), "pageNo", "body", "action"), expected)
