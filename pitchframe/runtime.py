@@ -8,7 +8,7 @@ import uuid
 import weakref
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,9 @@ DOCUMENT_CODEC = "zstd"
 # Spark does not cut a scan into splits smaller than this, however well the files compress.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# A task of a scan gets at most this many files, given Spark's default split size and open cost.
+_MOST_OPEN_PARTS = 32
+
 # The scratch folder that this process wrote for each intermediate frame.
 _stage_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _step_folders: ContextVar[list[str]] = ContextVar("step_folders")
@@ -57,6 +60,27 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Tune the jobs and streams that start within, unless the session has its own value."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a part open for each of a few partitions, and not sort its rows by them.
+
+    Parsed documents are many times the size of their files, so that sort would spill them all.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MOST_OPEN_PARTS)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may take; larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))

@@ -59,6 +59,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path on the same file system, in a folder that exists."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder with all that it holds. Only for folders that this process has made."""
     system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from itertools import batched
 from typing import Literal
@@ -23,9 +23,11 @@ from pitchframe.operators.reshape import quoted_path
 from pitchframe.runtime import (
     DOCUMENT_CODEC,
     concurrently,
+    input_bytes,
     materialize,
     max_group_rows,
     scratch_scope,
+    unsorted_writes,
 )
 from pitchframe.sources import files
 from pitchframe.sources.key_index import KeyIndex
@@ -40,6 +42,9 @@ _FEW_PARTITIONS = 256
 
 _JOBS_AT_ONCE = 16
 
+# From this size on, writing a partition a second time costs more than a job of its own.
+_LARGE_PARTITION_BYTES = 1 << 20
+
 
 class LayoutError(FileExistsError, ValueError):
     """A folder holds something else than what a job was about to write there."""
@@ -54,7 +59,8 @@ class Table:
 
     Spark swaps overwritten partitions one by one, so a job that dies then could lose some.
     Changes to an existing table are therefore written in full to `{path}.pending` first, and the
-    next writer finishes a swap that was cut short.
+    next writer finishes a swap that was cut short. Large partitions that are changed by key are
+    written only there, in the table's layout, and their parts are then moved in.
 
     Rows are found by key through a `KeyIndex` in `{path}.keys`, which names each key's partitions.
     It is built when those columns are first searched by, and changes by key then keep it current.
@@ -303,10 +309,11 @@ class Table:
         folders = files.existing(self.spark, map(self._folder_of, partitions))
         return self._load(folders, basePath=self.path)
 
-    def _folder_of(self, partition: str) -> str:
+    def _folder_of(self, partition: str, root: str | None = None) -> str:
         naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         values = (_EMPTY_TEXT if value == "" else value for value in json.loads(partition))
-        return "/".join([self.path, *map(naming.getPartitionPathString, self.partition_by, values)])
+        levels = map(naming.getPartitionPathString, self.partition_by, values)
+        return "/".join([root or self.path, *levels])
 
     def _create(self, rows: DataFrame) -> None:
         self.check_layout()
@@ -318,8 +325,14 @@ class Table:
         texts = [name for name in self.partition_by if (name, "string") in rows.dtypes]
         return rows.withColumns({n: F.expr(f"if(`{n}` = '{old}', '{new}', `{n}`)") for n in texts})
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _renew_version(self) -> None:
         files.write_text(self.spark, f"{self.path}/_version", secrets.token_hex(16))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._renew_version()
+        self._lay_out(rows, self.path, mode, partitionOverwriteMode="dynamic")
+
+    def _lay_out(self, rows: DataFrame, root: str, mode: str, **options: str) -> None:
         rows = self._respell_partitions(rows, "", _EMPTY_TEXT)
         if self.cluster and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -327,23 +340,34 @@ class Table:
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         if self.file_format == "parquet":
             writer.option("compression", DOCUMENT_CODEC)
-        writer.option("partitionOverwriteMode", "dynamic").save(
-            self.path, format=self.file_format, mode=mode, partitionBy=self.partition_by
-        )
+        with nullcontext() if self.cluster else unsorted_writes(rows.sparkSession):
+            writer.save(root, self.file_format, mode, self.partition_by, **options)
 
     def _revise(self, partitions: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by what `change` makes of them."""
         if partitions:
             old = self._read_partitions(partitions)
-            self._stage(change(old), partitions)
+            are_large = input_bytes(old) >= _LARGE_PARTITION_BYTES * len(partitions)
+            self._stage(change(old), partitions, movable=are_large)
             with self._indexing(self._pending_rows(), old):
                 self._publish_pending()
 
-    def _stage(self, rows: DataFrame, partitions: list[str], others_too: bool = False) -> None:
+    def _stage(
+        self,
+        rows: DataFrame,
+        partitions: list[str],
+        others_too: bool = False,
+        movable: bool = False,
+    ) -> None:
         """Pledge `rows` as the content of `partitions`. Only with `others_too` may they stray."""
         self.check_layout(rows)
-        rows.write.parquet(self._pending, mode="overwrite", compression=DOCUMENT_CODEC)
-        filled = set(self._partitions_of(self._pending_rows()))
+        if movable:
+            self._lay_out(rows, self._pending, "overwrite", partitionOverwriteMode="static")
+            filled = set(self._partitions_of(self._load([self._pending])))
+            files.write_text(self.spark, f"{self._pending}/_MOVABLE", json.dumps(sorted(filled)))
+        else:
+            rows.write.parquet(self._pending, mode="overwrite", compression=DOCUMENT_CODEC)
+            filled = set(self._partitions_of(self._pending_rows()))
         if not others_too and not filled <= set(partitions):
             raise ValueError(
                 f"Rows fall outside their keys' partitions: {filled - set(partitions)}."
@@ -352,27 +376,43 @@ class Table:
         files.write_text(self.spark, f"{self._pending}/_READY", json.dumps(emptied))
 
     def _pending_rows(self) -> DataFrame:
+        if files.exists(self.spark, f"{self._pending}/_MOVABLE"):
+            return self._load([self._pending])
         return self.spark.read.schema(self._schema()).parquet(self._pending)
 
     def _publish_pending(self) -> None:
         ready = files.read_text(self.spark, f"{self._pending}/_READY")
         if not ready or files.exists(self.spark, f"{self._pending}/_PUBLISHED"):
             return
-        self._write(self._pending_rows(), "overwrite")
+        if movable := files.read_text(self.spark, f"{self._pending}/_MOVABLE"):
+            self._renew_version()
+            self._for_each(json.loads(movable), self._move_in)
+        else:
+            self._write(self._pending_rows(), "overwrite")
         self._empty(json.loads(ready))
         files.write_text(self.spark, f"{self._pending}/_PUBLISHED")
 
+    def _move_in(self, partition: str) -> None:
+        """Put a partition's pending parts in the place of its rows, from wherever that stopped."""
+        source, target = self._folder_of(partition, self._pending), self._folder_of(partition)
+        parts = [name for name in files.child_names(self.spark, source) if name[0] not in "._"]
+        if parts and not files.exists(self.spark, f"{source}/_MOVING"):
+            self._write_nothing(partition)
+            files.write_text(self.spark, f"{source}/_MOVING")
+        for name in parts:
+            files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
     def _empty(self, partitions: list[str]) -> None:
         """A dynamic overwrite skips partitions that get no rows, so each gets a file of none."""
-        if not partitions:
-            return
-        nothing = self._pending_rows().drop(*self.partition_by).limit(0)
+        self._for_each(partitions, self._write_nothing)
 
-        def overwrite(partition: str) -> None:
-            nothing.write.save(self._folder_of(partition), self.file_format, "overwrite")
+    def _write_nothing(self, partition: str) -> None:
+        nothing = self._load([]).drop(*self.partition_by).limit(0)
+        nothing.write.save(self._folder_of(partition), self.file_format, "overwrite")
 
+    def _for_each(self, partitions: list[str], action: Callable[[str], None]) -> None:
         for some in batched(partitions, _JOBS_AT_ONCE):
-            concurrently(self.spark, *(partial(overwrite, partition) for partition in some))
+            concurrently(self.spark, *(partial(action, partition) for partition in some))
 
 
 def _partition_list(entries: DataFrame) -> list[str]:

@@ -11,9 +11,10 @@ from pitchframe import read_table
 from pitchframe.sources import files
 from pitchframe.sources.tables import BatchLog, Table, write_table
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 from tests.crashes import crash
 from tests.stored import unreadable
+from tests.work import measured
 
 SCHEMA = "season STRING, id INT, note STRING"
 
@@ -149,6 +150,42 @@ def test_the_next_writer_finishes_an_interrupted_change(spark, table):
     assert rows(table.read_for_update().where("id = 1")) == [("2024", 1, "moved")]
 
 
+def test_large_partitions_are_written_once_and_not_sorted(spark, tmp_path):
+    given = spark.range(100_000).selectExpr("id % 2 AS half", "id", "sha2(string(id), 256) AS note")
+    stored = Table(spark, tmp_path / "table", ["half"], cluster=False)
+    with measured(spark) as creation:
+        stored.replace(given)
+    changed = given.where("id < 2").selectExpr("half", "id", "'new' AS note")
+    with measured(spark) as change:
+        stored.upsert(changed, changed.select("half", "id"))
+    assert change.bytes_written < 1.1 * creation.bytes_written
+    assert creation.bytes_buffered == 0
+    assert sorted(rows(stored.read())) == sorted(rows(given.where("id >= 2").union(changed)))
+
+
+@pytest.mark.parametrize(
+    "file_format, step",
+    [
+        ("parquet", (Table, "_write_nothing", 2)),
+        ("parquet", (files, "move", 4)),
+        ("json", (Table, "_empty")),
+    ],
+)
+def test_the_next_writer_finishes_moving_parts_in(spark, tmp_path, monkeypatch, file_format, step):
+    monkeypatch.setattr("pitchframe.sources.tables._LARGE_PARTITION_BYTES", 0)
+    stored = Table(spark, tmp_path / "table", ["season"], file_format, cluster=False)
+    kept = [("2023", -1, "a"), ("", -2, "a")]
+    stored.replace(frame(spark, SCHEMA, *kept, ("emptied", 0, "a"), (None, 1, "a")))
+    new = [(["", None, "it's {20/25}*"][number % 3], number, "b") for number in range(12)]
+    arriving = frame(spark, SCHEMA, *new).repartition(4)
+    with crash(*step):
+        stored.upsert(arriving, arriving.select("id"))
+    assert_same_rows(rows(stored.read_for_update()), kept + new)
+    assert_same_rows(rows(stored.rows_with(arriving.select("id"))), new)
+    stored.replace(frame(spark, SCHEMA, *kept), scope="all")
+    assert_same_rows(rows(stored.read()), kept)
+
+
 def test_a_log_hides_unfinished_batches_and_keeps_finished_ones(spark, tmp_path):
     log = BatchLog(spark, tmp_path)
     assert log.read("id INT").isEmpty()

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's tasks read from files, and the bytes that they shuffle."""
+"""Counting the rows that Spark's tasks read from files, and the bytes that they move."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 @contextmanager
 def measured(spark):
-    """Yields an object that afterwards has the `rows_read` and `bytes_shuffled` of the body."""
+    """Yields an object that afterwards tells what the body read, shuffled, buffered and wrote."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -24,6 +24,8 @@ def measured(spark):
     stages = list(_recorded_stages(store, {id_ for job in jobs for id_ in job.stageIds}))
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.bytes_buffered = sum(stage.peakExecutionMemory() for stage in stages)
+    work.bytes_written = sum(stage.outputBytes() for stage in stages)
 
 
 def _recorded_stages(store, ids: set[int]):
