@@ -62,6 +62,10 @@ class KeyIndex:
         self._overwrite(self.spark.range(buckets), _weighted(entries, 1))
         self.stamp(version)
 
+    def can_take(self, count: int) -> bool:
+        """Whether `extend`, which has a task per bucket, has enough of them for so many entries."""
+        return count <= self._state()["buckets"] * max_group_rows(self.spark)
+
     def extend(self, entries: DataFrame, replaced: DataFrame | None = None) -> None:
         """Add `entries` in the place of `replaced` ones. The index then needs a new `stamp`.
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.operators.incremental import event_manifest, high_water_marks
 from pitchframe.readers import SwReader
+from pitchframe.runtime import DOCUMENT_CODEC
 from pitchframe.sources.files import child_names
 from pitchframe.sources.tables import LayoutError, Table
 from pitchframe.streaming.base import start, start_batches
@@ -26,7 +27,7 @@ def ingest_events(
     if found and "_spark_metadata" not in found:
         raise LayoutError(f"{path} was not written by this stream: it holds {max(found)!r}.")
     writer = reader.events(files).writeStream.format("parquet").partitionBy("league")
-    return start(writer.option("path", path), path, every)
+    return start(writer.options(path=path, compression=DOCUMENT_CODEC), path, every)
 
 
 def ingested_events(reader: SwReader, out_dir: str) -> DataFrame:

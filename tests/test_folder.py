@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from pitchframe import FmReader, Landing, SwReader, read_table
+from pitchframe.functions.keys import league_of_key
 from pitchframe.loads.payloads import PayloadStore, current_files
 from pitchframe.operators.landings import current_landings, cut_by_fetch_time
 from pitchframe.operators.matches import CORE_COLUMNS
@@ -313,3 +314,17 @@ def test_the_store_shuffles_the_latest_bodies_once_and_no_others(spark, tmp_path
         (*row, action) for *span, action in spans for row in rows(pages(*span), "pageNo", "body")
     ]
     assert_same_rows(rows(store.table.read(), "pageNo", "body", "action"), expected)
+
+
+def test_a_task_of_a_stream_gets_few_leagues_and_a_large_league_many_tasks(spark, tmp_path):
+    leagues = [CROWN] * 1000 + [f"League {number}" for number in range(20)] * 50
+    keys = [event_file_key(f"m{number}", league) for number, league in enumerate(leagues)]
+    root = land(tmp_path / "landed", dict.fromkeys(keys, ""))
+    arriving = stream_payloads(spark, root, "sw", "events")
+    placed = arriving.select(league_of_key("fileKey"), F.spark_partition_id())
+    out, writer = f"{tmp_path}/out", placed.toDF("league", "task").writeStream
+    start(writer.option("path", out), out, every=None).awaitTermination()
+    parts = Counter(rows(spark.read.parquet(out)))
+    tasks = {task for _, task in parts}
+    assert parts.total() == len(keys) and len(parts) < len(tasks) + len(set(leagues))
+    assert max(parts.values()) <= len(keys) / spark.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchframe import SwReader
 from pitchframe.operators.landings import current_landings
 from pitchframe.plans.definitions import definition
+from pitchframe.runtime import MAX_GROUP_ROWS
 from pitchframe.sources import folder_tasks
 from pitchframe.sources.folder import Manifest, scan_payloads, write_folder
 from pitchframe.sources.inventory import REPORT, key_prefix, read_inventory, stream_notices
@@ -114,6 +115,15 @@ def test_an_inventory_between_notices_keeps_the_index_current(spark, tmp_path, m
     assert (manifest.refresh(inventory=later), manifest.take_notices(later)) == (2, 0)
 
 
+def test_a_flood_of_notices_is_not_indexed_by_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "10")
+    manifest = Manifest(session, tmp_path)
+    flood = reports(session, tmp_path, *((f"sw/events/{n}", 1, day(1), None) for n in range(40)))
+    assert (manifest.take_notices(flood), manifest.take_notices(flood)) == (40, 0)
+    assert len(list(tmp_path.glob(".manifests/*.names/*/_bucket=*"))) == 8
+
+
 def test_notices_cost_the_same_in_a_folder_of_ten_times_the_files(spark, tmp_path):
     def landed(start: int, end: int):
         key = F.concat(F.lit(key_prefix(spark, tmp_path / "sw/events")), "id").alias("key")
