@@ -246,7 +246,8 @@ class Manifest:
         asked = materialize(_with_keys(unsettled, self._opener).where(F.lit(wanted)))
         if asked.isEmpty():
             return none
-        described = materialize(folder_tasks.with_status(_dealt_out(asked), self._opener))
+        dealt = _dealt_out(asked, most_tasks=_TASKS_PER_CORE * core_count(asked))
+        described = materialize(folder_tasks.with_status(dealt, self._opener))
         present = described.where("fetchedAt IS NOT NULL").select(none.columns)
         return present.join(known.where(~is_event_file), _VERSION, "left_anti")
 
@@ -309,9 +310,10 @@ def _with_keys(listed: DataFrame, opener: Opener) -> DataFrame:
     )
 
 
-def _dealt_out(listing: DataFrame) -> DataFrame:
+def _dealt_out(listing: DataFrame, most_tasks: float = math.inf) -> DataFrame:
     """A stored listing in as many partitions as the work on its files needs."""
-    return listing.repartition(max(core_count(listing), listing.count() // _FILES_PER_TASK), "path")
+    needed = min(listing.count() // _FILES_PER_TASK, most_tasks)
+    return listing.repartition(max(core_count(listing), needed), "path")
 
 
 def _with_bodies(described: DataFrame, opener: Opener) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from contextlib import ExitStack
+from functools import cache, partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -137,28 +138,40 @@ def write_files(rows: DataFrame, opener: Opener) -> None:
 
     No reader sees a part of a file. On a mounted file system `micros` becomes its modification
     time.
+
+    A file system creates the files of one folder one at a time. So each task writes its drafts in
+    a hidden folder of its own, and tasks wait for each other only to move them into place.
     """
 
     def put(system: fs.FileSystem, place: str, text: str, micros: int) -> None:
-        # An object appears whole anyway, and renaming it would copy it.
-        renames = system.type_name in ("local", "hdfs")
-        draft = f"{place.rpartition('/')[0]}/.{uuid.uuid4().hex}" if renames else place
-        with system.open_output_stream(draft, compression=None) as file:
+        with system.open_output_stream(place, compression=None) as file:
             file.write(text.encode())
         if isinstance(system, fs.LocalFileSystem):
-            os.utime(draft, ns=(micros * 1000,) * 2)
-        if renames:
-            system.move(draft, place)
+            os.utime(place, ns=(micros * 1000,) * 2)
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = opener()
-        made = set()
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            place = f"{base}/{row['path']}"
-            if (folder := place.rpartition("/")[0]) not in made:
-                system.create_dir(folder)
-                made.add(folder)
-            put(system, place, row["text"], row["micros"])
+        make_folder, tidying = cache(system.create_dir), ExitStack()
+        # An object appears whole anyway, and renaming it would copy it.
+        renames = system.type_name in ("local", "hdfs")
+
+        @cache
+        def draft_below(*folders: str) -> str:
+            own = "/".join([base, *folders, f".{uuid.uuid4().hex}"])
+            system.create_dir(own)
+            tidying.callback(system.delete_dir, own)
+            return f"{own}/.draft"
+
+        with tidying:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                path, text, micros = row["path"], row["text"], row["micros"]
+                place, folders = f"{base}/{path}", path.split("/")[:-1]
+                make_folder(place.rpartition("/")[0])
+                # The shards of a kind are many, so they share their drafts' folder.
+                draft = draft_below(*folders[:2]) if renames else place
+                put(system, draft, text, micros)
+                if renames:
+                    system.move(draft, place)
         return iter(())
 
     rows.mapInArrow(write_each, "path STRING").write.save(format="noop", mode="append")

@@ -328,3 +328,35 @@ def test_a_task_of_a_stream_gets_few_leagues_and_a_large_league_many_tasks(spark
     tasks = {task for _, task in parts}
     assert parts.total() == len(keys) and len(parts) < len(tasks) + len(set(leagues))
     assert max(parts.values()) <= len(keys) / spark.sparkContext.defaultParallelism
+
+
+def test_drafts_are_written_outside_the_shared_folder_and_leave_no_trace(spark, tmp_path):
+    def watching():
+        class Watching(fs.LocalFileSystem):
+            def open_output_stream(self, path, **options):
+                assert os.path.dirname(path) != f"{tmp_path}/sw/events"
+                return super().open_output_stream(path, **options)
+
+        return Watching(), str(tmp_path)
+
+    columns = "concat('sw/events/', id) AS path", "string(id) AS text", "id * 1000000 AS micros"
+    folder_tasks.write_files(spark.range(50).selectExpr(*columns), watching)
+    landed = (tmp_path / "sw/events").iterdir()
+    found = {(file.name, file.read_text(), file.stat().st_mtime) for file in landed}
+    assert found == {(str(number), str(number), number) for number in range(50)}
+
+
+def test_a_refresh_takes_no_more_tasks_for_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchframe.sources.folder._FILES_PER_TASK", 1)
+    tasks, with_status = [], folder_tasks.with_status
+
+    def counting(listed, opener):
+        tasks.append(listed.rdd.getNumPartitions())
+        return with_status(listed, opener)
+
+    monkeypatch.setattr(folder_tasks, "with_status", counting)
+    for per_core in (5, 15):
+        names = [f"events/{n}" for n in range(per_core * spark.sparkContext.defaultParallelism)]
+        root = land(tmp_path / str(per_core), dict.fromkeys(names, ""))
+        assert Manifest(spark, root, "sw", "events").refresh() == len(names)
+    assert tasks[0] == tasks[1]
