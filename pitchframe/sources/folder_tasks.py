@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.runtime import core_count, materialize
+from pitchframe.runtime import core_count, materialize, setting
 from pitchframe.sources import files
 
 # Gives a task the file system, and the path of the root in it.
@@ -28,6 +28,9 @@ _TASKS_PER_CORE = 2
 _STATUS = "STRUCT<bytes: BIGINT, micros: BIGINT>"
 _ARROW_STATUS = pa.struct({"bytes": pa.int64(), "micros": pa.int64()})
 
+# Contents pass between Spark and Python in batches of about this size, or of one larger file.
+_BATCH_BYTES = 4 << 20
+
 
 def opener_of(spark: SparkSession, root: str) -> Opener:
     """How tasks reach a folder on any file system that both Spark and PyArrow know."""
@@ -113,9 +116,9 @@ def with_status(listed: DataFrame, opener: Opener) -> DataFrame:
 def file_text(path: Column, opener: Opener, missing_ok: bool = False) -> Column:
     """The whole content of the file at each path. A null path opens nothing."""
 
-    def read(system: fs.FileSystem, place: str) -> bytes | None:
+    def read(system: fs.FileSystem, base: str, place: str) -> bytes | None:
         try:
-            with system.open_input_stream(place, compression=None) as file:
+            with system.open_input_stream(f"{base}/{place}", compression=None) as file:
                 return file.read()
         except FileNotFoundError:
             if missing_ok:
@@ -123,12 +126,17 @@ def file_text(path: Column, opener: Opener, missing_ok: bool = False) -> Column:
             raise
 
     @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        if paths.null_count == len(paths):
-            return pa.nulls(len(paths), pa.binary())
-        system, base = opener()
-        found = [each and read(system, f"{base}/{each}") for each in paths.to_pylist()]
-        return pa.array(found, pa.binary())
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        opened = cache(opener)
+        for paths in batches:
+            found, size = [], 0
+            for each in paths.to_pylist():
+                if size >= _BATCH_BYTES:
+                    yield pa.array(found, pa.binary())
+                    found, size = [], 0
+                found.append(each and read(*opened(), each))
+                size += len(found[-1] or b"")
+            yield pa.array(found, pa.binary())
 
     return content(path).cast("string")
 
@@ -143,12 +151,16 @@ def write_files(rows: DataFrame, opener: Opener) -> None:
     a hidden folder of its own, and tasks wait for each other only to move them into place.
     """
 
-    def put(system: fs.FileSystem, place: str, text: str, micros: int) -> None:
+    def put(system: fs.FileSystem, place: str, text: pa.Buffer, micros: int) -> None:
         with system.open_output_stream(place, compression=None) as file:
-            file.write(text.encode())
+            file.write(text)
         if isinstance(system, fs.LocalFileSystem):
             os.utime(place, ns=(micros * 1000,) * 2)
 
+    def files_in(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer, int]]:
+        texts = (text.as_buffer() for text in batch["text"])
+        return zip(batch["path"].to_pylist(), texts, batch["micros"].to_pylist())
+
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = opener()
         make_folder, tidying = cache(system.create_dir), ExitStack()
@@ -163,8 +175,7 @@ def write_files(rows: DataFrame, opener: Opener) -> None:
             return f"{own}/.draft"
 
         with tidying:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                path, text, micros = row["path"], row["text"], row["micros"]
+            for path, text, micros in (file for batch in batches for file in files_in(batch)):
                 place, folders = f"{base}/{path}", path.split("/")[:-1]
                 make_folder(place.rpartition("/")[0])
                 # The shards of a kind are many, so they share their drafts' folder.
@@ -174,4 +185,5 @@ def write_files(rows: DataFrame, opener: Opener) -> None:
                     system.move(draft, place)
         return iter(())
 
-    rows.mapInArrow(write_each, "path STRING").write.save(format="noop", mode="append")
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        rows.mapInArrow(write_each, "path STRING").write.save(format="noop", mode="append")

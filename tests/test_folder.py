@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import os
 import shutil
+import tracemalloc
+import weakref
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -360,3 +363,27 @@ def test_a_refresh_takes_no_more_tasks_for_more_files(spark, tmp_path, monkeypat
         root = land(tmp_path / str(per_core), dict.fromkeys(names, ""))
         assert Manifest(spark, root, "sw", "events").refresh() == len(names)
     assert tasks[0] == tasks[1]
+
+
+def test_a_task_holds_only_a_few_of_the_bodies_that_it_writes_or_reads(spark, tmp_path):
+    def weighing():
+        class Weighing(fs.LocalFileSystem):
+            def open_output_stream(self, path, **options):
+                assert 0 < tracemalloc.get_traced_memory()[0] < 16 << 20
+                return super().open_output_stream(path, **options)
+
+            def open_input_stream(self, path, **options):
+                assert 0 < tracemalloc.get_traced_memory()[0] < 16 << 20
+                return super().open_input_stream(path, **options)
+
+        # PyArrow loads more modules for its first array, and those should not count.
+        pa.array([])
+        tracemalloc.start()
+        weakref.finalize(system := Weighing(), tracemalloc.stop)
+        return system, str(tmp_path)
+
+    text = "concat(id, repeat('é😀', 50000)) AS text"
+    given = spark.range(0, 160, 1, 1).selectExpr("string(id) AS path", text, "0L AS micros")
+    folder_tasks.write_files(given, weighing)
+    is_same = folder_tasks.file_text(F.col("path"), weighing) == F.col("text")
+    assert rows(given.select(is_same.alias("same"))) == [(True,)] * 160
